@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwing.operators import index
-from wordwing.plans.ordering import latest_per_key, top_per_group
+from wordwing.plans.ordering import latest_per_key
 from wordwing.plans.scratch import materialize
 from wordwing.plans.skew import lookup_join
 from wordwing.sources.documents import read_documents
@@ -67,8 +67,8 @@ def read_index(spark: SparkSession, index_path: str) -> DataFrame:
     _, terms = _tables(spark, index_path)
     version = terms.version()
     present = terms.read(version).where(F.col("df") > 0)
-    n_docs = F.lit(terms.commit(version).notes["n_docs"])
-    return present.select("term", "df", index.idf(n_docs).alias("idf"), "top_keys")
+    idf = index.idf(F.lit(terms.commit(version).notes["n_docs"]))
+    return present.select("term", "df", idf.alias("idf"), F.col("best").alias("top_keys"))
 
 
 def _catch_up(documents: KeyedTable, terms: KeyedTable) -> None:
@@ -91,6 +91,4 @@ def _catch_up(documents: KeyedTable, terms: KeyedTable) -> None:
 
 
 def _term_rows(entries: DataFrame) -> DataFrame:
-    best = top_per_group(entries, ["term"], [F.col("tf").desc(), "doc_key"], index.DOCS_PER_TERM)
-    lists = best.groupBy("term").agg(index.in_rank_order("doc_key").alias("top_keys"))
-    return entries.groupBy("term").agg(F.count("*").alias("df")).join(lists, "term")
+    return index.term_lists(entries, "doc_key", tie_break=["doc_key"])

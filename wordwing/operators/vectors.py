@@ -34,15 +34,6 @@ def unit_vectors(forward: DataFrame) -> DataFrame:
     )
 
 
-def count_vectors(forward: DataFrame) -> DataFrame:
-    """Vectors of ``ln(1 + freq)``. They depend on no other document, and may be empty."""
-    return forward.select(
-        "line_id",
-        F.transform("counts.term", lambda term: term_id(term)).alias("term_ids"),
-        F.transform("counts.freq", lambda freq: F.log1p(freq)).alias("weights"),
-    )
-
-
 def vocabulary(forward: DataFrame) -> DataFrame:
     """Every ``term`` with its ``id``, to put names to results that are keyed by id."""
     terms = forward.select(F.explode("counts.term").alias("term")).distinct()

@@ -5,8 +5,9 @@ Nothing is held only on an executor, so losing one never loses a result.
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from wordwing.functions.numeric import or_zero
 from wordwing.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -35,3 +36,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for results that are used more than once."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Materialize ``rows`` and take numeric aggregates over them in the same pass; 0 for no rows."""
+    observation = Observation()
+    named = [or_zero(measure).alias(name) for name, measure in measures.items()]
+    return materialize(rows.observe(observation, *named)), observation.get

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordwing.functions.numeric import not_null, sum_or_zero, sums
+from wordwing.functions.numeric import not_null, sums
 from wordwing.plans import limits
-from wordwing.plans.scratch import materialize
+from wordwing.plans.scratch import materialize, materialize_and_measure
 
 # Only the heaviest keys are cut, which bounds their broadcast list at three numbers for each.
 # Any key beyond them holds less than a ten-thousandth of the work.
@@ -101,9 +101,9 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join with a table that is usually small: broadcast if it measures small, else in tiles."""
-    lookup = materialize(lookup)
-    n_bytes = lookup.select(sum_or_zero(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    if n_bytes <= limits.broadcast_bytes(rows.sparkSession):
+    row_bytes = F.octet_length(F.to_json(F.struct(*lookup.columns)))
+    lookup, size = materialize_and_measure(lookup, bytes=F.sum(row_bytes))
+    if size["bytes"] <= limits.broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if how == "inner":
         return tiled_join(rows, lookup, keys)

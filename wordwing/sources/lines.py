@@ -30,8 +30,7 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
     them, so there both are null unless ``numbered`` is set.
     """
     if is_parquet(path):
-        table = spread(spark.read.schema(LINES).parquet(path), "line_id")
-        return table.select("line_id", "file_name", F.col("line_id").alias("position"), "line")
+        return with_position(spread(spark.read.schema(LINES).parquet(path), "line_id"))
     text = spark.read.text(path)
     if numbered:
         return _number_lines(text)
@@ -44,6 +43,11 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
     )
 
 
+def with_position(table: DataFrame) -> DataFrame:
+    """A table of lines with ``position``. Its line ids never change, so they serve as that too."""
+    return table.select("line_id", "file_name", F.col("line_id").alias("position"), "line")
+
+
 def _number_lines(text: DataFrame) -> DataFrame:
     """Number lines from 1 by file path and place in the file, however the files are split.
 

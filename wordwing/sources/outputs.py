@@ -49,7 +49,12 @@ def publish_table(
         write_parquet(rows, draft, partition_by)
         if rejects is not None:
             write_parquet(rejects, f"{draft}/{REJECTED}")
-    return spark.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
+    return read_parquet(spark, path, rows.schema)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what ``write_parquet`` wrote, with partition columns back in their place."""
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
 def read_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
