@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from tests.samples import awkward_tables, write_tables
 from wordwing.plans import limits
 from wordwing.session import build_session
 
@@ -33,6 +34,11 @@ def sample_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -5,9 +5,10 @@ Expressions are put together as SQL text because a typed record has hundreds of
 one string reaches Spark far faster than as many Column calls.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordwing.functions.evaluation import once
 from wordwing.sources.schemas import FLIGHT_FIELDS
 
 # A number as flight files write it: up to nine digits and an optional fraction.
@@ -61,14 +62,32 @@ def field_value(name: str) -> Column:
 
 
 def typed_fields(*names: str) -> list[Column]:
-    """The named fields, or all 55, as typed columns under their names."""
-    return [
-        F.expr(f"{_parse_sql(_text_sql(name), FLIGHT_FIELDS[name])} as {name}")
-        for name in names or FLIGHT_FIELDS
+    """Some fields as typed columns under their names."""
+    return [field_value(name).alias(name) for name in names]
+
+
+def _number_texts_sql() -> str:
+    return f"array({', '.join(map(_text_sql, NUMBER_FIELDS))})"
+
+
+def with_types(records: DataFrame) -> DataFrame:
+    """Replace ``fields`` by all 55 typed columns.
+
+    The numbers are parsed in one loop. Written out for every column, the generated code is too
+    long for the JVM to compile, and runs at half the speed.
+    """
+    numbers = F.expr(f"transform({_number_texts_sql()}, t -> {_parse_sql('t', 'int')})")
+    columns = [
+        f"cast(get(numbers, {NUMBER_FIELDS.index(name)}) as {kind}) as {name}"
+        if name in NUMBER_FIELDS
+        else f"{_parse_sql(_text_sql(name), kind)} as {name}"
+        for name, kind in FLIGHT_FIELDS.items()
     ]
+    typed = records.withColumn("numbers", once(numbers)).selectExpr("*", *columns)
+    return typed.drop("fields", "numbers")
 
 
 def has_unreadable_number() -> Column:
     """Whether some numeric field holds a text that is neither empty nor a number."""
-    texts = ", ".join(_text_sql(name) for name in NUMBER_FIELDS)
-    return F.expr(f"exists(array({texts}), t -> t <> '' and t not rlike r'{NUMBER_PATTERN}')")
+    unreadable = f"t <> '' and t not rlike r'{NUMBER_PATTERN}'"
+    return F.expr(f"exists({_number_texts_sql()}, t -> {unreadable})")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wordwing.functions.fields import field_text, field_value, typed_fields
+from wordwing.functions.fields import field_text, field_value, typed_fields, with_types
 from wordwing.operators import connections
 from wordwing.operators.flights import ORD_TO_JFK, Market, flown
 from wordwing.sources import files
@@ -47,6 +47,7 @@ def two_leg_delay(
             read_lines(spark, input_path),
             [date_text, *typed_fields(*LEG_FIELDS, "cancelled", "diverted")],
             keep=(leaves | reaches) & market.covers(_date_from_parts()),
+            mentioning=market.codes,
         )
         legs = connections.tag_legs(flown(delivery.records), *market.codes)
         totals = connections.two_leg_totals(legs)
@@ -80,6 +81,7 @@ def two_leg_delay_between(
             read_lines(spark, input_path),
             typed_fields("flight_date", *LEG_FIELDS),
             keep=in_market & in_range & _not_flagged(),
+            mentioning=[origin, dest],
         )
         legs = connections.tag_legs(delivery.records, origin, dest)
         totals = connections.with_whole_average(connections.two_leg_totals(legs))
@@ -100,12 +102,14 @@ def export_first_legs(
     with files.new_output(spark, output_path) as draft:
         delivery = sift(
             read_lines(spark, input_path),
-            ["line_id", *typed_fields()],
+            ["line_id", "fields"],
             keep=first_leg & _not_flagged(),
+            mentioning=[origin],
         )
-        write_text(delivery.records.drop("line_id"), draft)
+        legs = with_types(delivery.records)
+        write_text(legs.drop("line_id"), draft)
         write_parquet(delivery.rejects, f"{draft}/{REJECTED}")
-    return delivery.records
+    return legs
 
 
 def _not_flagged() -> Column:

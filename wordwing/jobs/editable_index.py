@@ -55,9 +55,9 @@ def apply_edits(spark: SparkSession, edits_path: str, index_path: str) -> DataFr
         .join(applied, "doc_key", "left")
         .where(F.col("applied").isNull() | (F.col("edit") > F.col("applied")))
     )
-    changed = index.stored_forward_index(fresh)
-    if not changed.isEmpty():
-        documents.upsert(changed)
+    changed = index.Corpus.of(fresh)
+    if changed.n_docs:
+        documents.upsert(changed.forward)
     _catch_up(documents, terms)
     return read_index(spark, index_path)
 
@@ -67,7 +67,7 @@ def read_index(spark: SparkSession, index_path: str) -> DataFrame:
     _, terms = _tables(spark, index_path)
     version = terms.version()
     present = terms.read(version).where(F.col("df") > 0)
-    idf = index.idf(F.lit(terms.commit(version).notes["n_docs"]))
+    idf = index.idf(terms.commit(version).notes["n_docs"])
     return present.select("term", "df", idf.alias("idf"), F.col("best").alias("top_keys"))
 
 

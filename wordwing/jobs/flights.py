@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordwing.functions.fields import typed_fields
+from wordwing.functions.fields import with_types
 from wordwing.operators import delays, flights, monthly_report, quality
 from wordwing.operators.flights import REPORT_YEAR
 from wordwing.plans.scratch import materialize
@@ -33,16 +33,17 @@ def validate_files(spark: SparkSession, input_path: str, quarantine_path: str) -
 def load_typed(spark: SparkSession, input_path: str, table_path: str) -> DataFrame:
     """Load flight files into a typed table that is partitioned by year and month.
 
-    Unreadable values become null and broken lines go to the table's quarantine. Lines that the
-    table holds already are skipped, so a load can be repeated.
+    Unreadable values become null and broken lines go to the table's quarantine. Lines that
+    either holds already are skipped, so a load can be repeated.
     """
     table = KeyedTable(spark, table_path, LINE_KEY, partition_by=["flight_year", "flight_month"])
+    quarantine = open_quarantine(spark, table_path)
     lines = read_lines(spark, input_path, numbered=True)
-    if table.exists():
-        lines = lines.join(table.read().select(*LINE_KEY), list(LINE_KEY), "left_anti")
-    delivery = sift(lines, ["line_id", *typed_fields(), *LINE_KEY])
-    open_quarantine(spark, table_path).upsert(delivery.rejects)
-    table.upsert(delivery.records)
+    for earlier in filter(KeyedTable.exists, (table, quarantine)):
+        lines = lines.join(earlier.read().select(*LINE_KEY), list(LINE_KEY), "left_anti")
+    delivery = sift(lines, [*LINE_KEY, "line_id", "fields"])
+    quarantine.upsert(delivery.rejects)
+    table.upsert(with_types(delivery.records).hint("rebalance", *table.partition_by))
     return table.read().drop(*LINE_KEY)
 
 
@@ -60,7 +61,12 @@ def carrier_monthly_report(
     """
     operated = monthly_report.in_year(year) & monthly_report.not_cancelled(numeric_flag)
     with files.new_output(spark, output_path) as draft:
-        delivery = sift(read_lines(spark, input_path), monthly_report.delay_columns(), operated)
+        delivery = sift(
+            read_lines(spark, input_path),
+            monthly_report.delay_columns(),
+            keep=operated,
+            mentioning=[str(year)],
+        )
         report = monthly_report.report_lines(monthly_report.totals(delivery.records))
         write_text(report.orderBy("airline"), draft)
         write_parquet(delivery.rejects, f"{draft}/{REJECTED}")
@@ -79,4 +85,4 @@ def sort_by_carrier(
 ) -> DataFrame:
     """Write a year's flights with each carrier's together, in month order, with running delay."""
     sequence = delays.carrier_sequence(read_as(spark, flights_path, "flights"), year)
-    return publish_table(sequence.orderBy("unique_carrier", "pos"), output_path)
+    return publish_table(sequence.sortWithinPartitions("unique_carrier", "pos"), output_path)

@@ -25,10 +25,10 @@ def validate_dump(spark: SparkSession, input_path: str, output_path: str) -> Dat
     Returns each line's verdict and, for a document, its length and how many share its id.
     """
     lines = read_lines(spark, input_path, numbered=True)
-    judged = lines.select("line_id", "file_name", "line", line_verdict().alias("verdict"))
+    verdicts = lines.select("line_id", "file_name", "line", line_verdict().alias("verdict"))
     parts = {
         "documents": parse_documents(lines),
-        "quarantine": judged.where(F.col("verdict") != "ok"),
+        "quarantine": verdicts.where(F.col("verdict") != "ok"),
     }
     with files.new_output(spark, output_path) as draft:
         for name, rows in parts.items():
@@ -98,8 +98,10 @@ def build_index(
 ) -> DataFrame:
     """Write the weighted index as a table, with the document count from a count file if given."""
     n_docs = read_document_count(spark, count_path) if count_path else None
-    forward = index.stored_forward_index(read_documents(spark, input_path))
-    weighted = index.weighted_index(forward, docs_per_term, n_docs=n_docs)
+    corpus = index.Corpus.of(read_documents(spark, input_path))
+    if n_docs is not None:
+        corpus = index.Corpus(corpus.forward, n_docs)
+    weighted = index.weighted_index(corpus, docs_per_term)
     return publish_table(weighted.select(*INDEX_COLUMNS), output_path)
 
 
@@ -120,7 +122,7 @@ def build_full_index(
     spark: SparkSession, input_path: str, output_path: str, block_size: int = 1000
 ) -> DataFrame:
     """Write the index with no limit per term, as a table of ranked blocks of postings."""
-    forward = index.stored_forward_index(read_documents(spark, input_path))
+    forward = index.Corpus.of(read_documents(spark, input_path)).forward
     return publish_table(index.posting_blocks(forward, block_size), output_path)
 
 

@@ -75,7 +75,7 @@ def classify_topics(
     """
     labels = read_as(spark, labels_path, "doc_topics")
     with files.new_output(spark, output_path) as draft:
-        forward = index.stored_forward_index(read_documents(spark, input_path))
+        forward = index.Corpus.of(read_documents(spark, input_path)).forward
         model = _store(topic_classifier.fit(forward, labels), f"{draft}/model")
         others = topic_classifier.without_training(forward, labels)
         predictions = _store(topic_classifier.predict(others, model), f"{draft}/predictions")
@@ -84,8 +84,8 @@ def classify_topics(
 
 
 def _matrix_and_vocabulary(spark: SparkSession, input_path: str) -> tuple[TermMatrix, DataFrame]:
-    forward = index.stored_forward_index(read_documents(spark, input_path))
-    return TermMatrix.of(vectors.unit_vectors(forward)), vectors.vocabulary(forward)
+    corpus = index.Corpus.of(read_documents(spark, input_path))
+    return TermMatrix.of(vectors.unit_vectors(corpus)), vectors.vocabulary(corpus).hint("merge")
 
 
 def reduce_dimensions(
@@ -123,7 +123,9 @@ def cluster_documents(
     return read_parquet(spark, f"{output_path}/documents", documents.schema)
 
 
-def discover_topics(spark: SparkSession, input_path: str, output_path: str, k: int = 12) -> DataFrame:
+def discover_topics(
+    spark: SparkSession, input_path: str, output_path: str, k: int = 12
+) -> DataFrame:
     """Discover ``k`` topics without labels.
 
     Writes the ``topics`` with their leading terms, the ``terms`` with their probability in each,

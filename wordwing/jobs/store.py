@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordwing.functions.fields import typed_fields
+from wordwing.functions.fields import with_types
 from wordwing.operators import monthly_report, store
 from wordwing.operators.flights import REPORT_YEAR
 from wordwing.plans.skew import lookup_join
@@ -26,6 +26,7 @@ from wordwing.sources.outputs import (
     write_parquet,
     write_text,
 )
+from wordwing.sources.tables import spread
 
 
 def _winning_rows(spark: SparkSession, input_path: str, store_path: str) -> DataFrame:
@@ -88,8 +89,8 @@ def store_monthly_report(
 
 def unpack_store(spark: SparkSession, store_path: str, output_path: str) -> DataFrame:
     """Migrate the store to a table of 55 typed columns, partitioned by ``flight_year``."""
-    rows = read_store(spark, store_path)
-    typed = unpack(rows).select("row_key", *typed_fields())
+    rows = spread(read_store(spark, store_path), "row_key")
+    typed = with_types(unpack(rows).select("row_key", "fields"))
     return publish_table(typed, output_path, ["flight_year"], rejects=damaged(rows))
 
 
@@ -142,7 +143,7 @@ def reconcile_report(
     source = files.fingerprint(spark, input_path)
     if last is None or last.upserted or last.notes.get("built_from") != source:
         replace_store(spark, input_path, store_path)
-    records = flight_csv.records(read_lines(spark, input_path))
+    records = flight_csv.records(read_lines(spark, input_path), mentioning=[str(year)])
     stored = unpack(table.read().where(F.col("year") == year))
     return monthly_report.reconcile(
         monthly_report.year_totals(records, year), monthly_report.year_totals(stored, year)

@@ -76,7 +76,9 @@ def _cosines(matrix: TermMatrix, term_sums: DataFrame, k: int) -> DataFrame:
     )
 
 
-def leading_terms(term_vectors: DataFrame, vocabulary: DataFrame, name: str, n: int = 10) -> DataFrame:
+def leading_terms(
+    term_vectors: DataFrame, vocabulary: DataFrame, name: str, n: int = 10
+) -> DataFrame:
     """For each position of the term vectors, numbered in ``name``, its ``n`` ``leading_terms``.
 
     A term's weight there is scaled by the share of its whole weight that lies there, so that

@@ -19,13 +19,14 @@ def forecast_routes(
 
     A route's series has one value per day flown, so the calendar bounds the array that holds it.
     """
+    in_date_order = F.sort_array(F.collect_list(F.struct("flight_date", "delay")))
     series = (
         flown(flights)
         .groupBy("origin", "dest", "flight_date")
         .agg(F.avg("arr_delay_minutes").alias("delay"))
         .repartition(limits.task_count(flights.sparkSession), "origin", "dest")
         .groupBy("origin", "dest")
-        .agg(F.sort_array(F.collect_list(F.struct("flight_date", "delay")))["delay"].alias("series"))
+        .agg(in_date_order["delay"].alias("series"))
         .withColumn("n_days", F.size("series"))
         .where(F.col("n_days") >= max(min_days, 2))
     )
@@ -36,7 +37,7 @@ def forecast_routes(
 
 
 def _smooth(alpha: Column) -> Column:
-    """Run through ``series`` with one weight. Results order by error at six decimals, then alpha."""
+    """Smooth ``series`` with one weight. Results order by error at six decimals, then alpha."""
 
     def step(state: Column, value: Column) -> Column:
         error = value - state["level"]

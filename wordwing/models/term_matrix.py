@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from wordwing.functions.arrays import to_lists, to_matrix
 from wordwing.plans import limits
 from wordwing.plans.scratch import materialize, materialize_and_measure
-from wordwing.plans.skew import salted_join
 
 VECTOR_ROWS = "id bigint, vector array<double>"
 
@@ -38,7 +37,9 @@ class Block:
         """The block, or one like it with other ``weights``, times a matrix with a row per term."""
         return self._product(per_term, weights, self.columns, self.rows, len(self.line_ids))
 
-    def transposed_times(self, per_doc: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+    def transposed_times(
+        self, per_doc: np.ndarray, weights: np.ndarray | None = None
+    ) -> np.ndarray:
         """The transposed block times a matrix with a row per document."""
         return self._product(per_doc, weights, self.rows, self.columns, len(self.term_ids))
 
@@ -88,7 +89,7 @@ class TermMatrix:
         self, per_term: DataFrame, width: int, step: Callable[[Block, np.ndarray], pa.Table]
     ) -> DataFrame:
         """The vector rows that ``step`` makes of each block and the vectors of its terms."""
-        routed = salted_join(self.routes, per_term, ["id"])
+        routed = self.routes.join(per_term.hint("merge"), "id")
         return self._per_block(routed, width, step, lambda block: block.term_ids)
 
     def with_documents(

@@ -207,8 +207,8 @@ def three_leg_totals(flights: DataFrame, market: Market = ORD_TO_JFK) -> DataFra
     n_in, n, n_out = F.col("n_in"), F.col("n"), F.col("n_out")
     delay = F.col("delay_in") * n * n_out + n_in * (F.col("delay") * n_out + n * F.col("delay_out"))
     totals = (
-        middles.join(feeding, leaves)
-        .join(onward, lands)
+        middles.join(feeding.hint("merge"), leaves)
+        .join(onward.hint("merge"), lands)
         .withColumns({"n_trips": n_in * n * n_out, "total_delay": delay})
         .groupBy(month_start())
         .agg(*sums("n_trips", "total_delay"))

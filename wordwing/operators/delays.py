@@ -165,7 +165,8 @@ def worst_routes(flights: DataFrame, k: int = 10, min_flights: int = 5) -> DataF
 
 def rolling_airport_delay(flights: DataFrame, days: int = 7) -> DataFrame:
     """Per origin and date, the mean arrival delay of that day and of the last ``days`` days."""
-    span = Window.partitionBy("origin").orderBy(F.unix_date("flight_date")).rangeBetween(1 - days, 0)
+    by_date = Window.partitionBy("origin").orderBy(F.unix_date("flight_date"))
+    span = by_date.rangeBetween(1 - days, 0)
     daily = flown(flights).groupBy("origin", "flight_date").agg(*_count_and_total())
     n_week = F.sum("n_flights").over(span)
     return daily.select(

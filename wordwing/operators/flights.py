@@ -75,7 +75,7 @@ def current_records(flights: DataFrame) -> DataFrame:
     """
     keyed = flights.where(not_null(*FLIGHT_KEY))
     versions = keyed.groupBy(*FLIGHT_KEY).agg(F.count_distinct("record_id").alias("n_versions"))
-    return latest_per_key(keyed, FLIGHT_KEY, RECENCY).join(versions, list(FLIGHT_KEY))
+    return latest_per_key(keyed, FLIGHT_KEY, RECENCY).join(versions.hint("merge"), list(FLIGHT_KEY))
 
 
 def without_key(flights: DataFrame) -> DataFrame:

@@ -5,16 +5,17 @@ the forward index, which has one row per document and is built without a shuffle
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordwing.functions.evaluation import once
-from wordwing.functions.numeric import not_null, whole_quotient
+from wordwing.functions.numeric import whole_quotient
 from wordwing.functions.text import STANDARD_ANALYZER, Analyzer, tally
-from wordwing.plans.ordering import running_totals, top_per_group
-from wordwing.plans.scratch import materialize
-from wordwing.plans.skew import salted_join, with_group_totals
+from wordwing.plans.ordering import is_small_limit, running_totals, top_per_group
+from wordwing.plans.scratch import materialize_and_measure
+from wordwing.plans.skew import lookup_join, with_group_totals
 
 # How many documents the index lists for a term.
 DOCS_PER_TERM = 20
@@ -30,9 +31,17 @@ def forward_index(documents: DataFrame, analyzer: Analyzer = STANDARD_ANALYZER)
     return documents.withColumn("counts", once(counts)).drop("text")
 
 
-def stored_forward_index(documents: DataFrame, analyzer: Analyzer = STANDARD_ANALYZER) -> DataFrame:
-    """The forward index, checkpointed so that several passes split the text only once."""
-    return materialize(forward_index(documents, analyzer))
+class Corpus(NamedTuple):
+    """A checkpointed forward index and its number of documents, those without terms too."""
+
+    forward: DataFrame
+    n_docs: int
+
+    @classmethod
+    def of(cls, documents: DataFrame, analyzer: Analyzer = STANDARD_ANALYZER) -> "Corpus":
+        """Split the documents' text a single time, for analyses that take several passes."""
+        forward, size = materialize_and_measure(forward_index(documents, analyzer), n=F.count("*"))
+        return cls(forward, size["n"])
 
 
 def postings(forward: DataFrame) -> DataFrame:
@@ -48,18 +57,13 @@ def postings(forward: DataFrame) -> DataFrame:
     )
 
 
-def document_count(documents: DataFrame) -> Column:
-    """The number of documents, those without terms too, as a scalar subquery."""
-    return documents.select(F.count("*")).scalar()
-
-
-def idf(n_docs: Column, real_division: bool = False) -> Column:
+def idf(n_docs: Column | int, real_division: bool = False) -> Column:
     """The inverse document frequency of a term held by ``df`` documents.
 
     By default ``n_docs / df`` is cut to a whole number first, which gives every term in more than
     half of the documents the weight 0.
     """
-    return F.ln(n_docs / F.col("df") if real_division else whole_quotient(n_docs, "df"))
+    return F.ln(n_docs / F.col("df") if real_division else whole_quotient(F.lit(n_docs), "df"))
 
 
 def term_totals(forward: DataFrame) -> DataFrame:
@@ -75,29 +79,25 @@ def term_statistics(documents: DataFrame, analyzer: Analyzer = STANDARD_ANALYZER
     """The dictionary: the term totals with ``n_docs``, ``idf`` and the uncut ``idf_real``."""
     totals = term_totals(forward_index(documents, analyzer))
     n_docs = F.col("n_docs")
-    return totals.withColumn("n_docs", document_count(documents)).withColumns(
+    return totals.withColumn("n_docs", documents.select(F.count("*")).scalar()).withColumns(
         {"idf": idf(n_docs), "idf_real": idf(n_docs, real_division=True)}
     )
 
 
-def weigh(
-    entries: DataFrame, forward: DataFrame, n_docs: int | None = None, real_division: bool = False
-) -> DataFrame:
-    """Add ``df``, ``idf`` and ``tfidf`` to some or all of the postings of ``forward``.
+def dictionary(corpus: Corpus, real_division: bool = False) -> DataFrame:
+    """Every ``term`` with its ``df`` and ``idf``."""
+    weight = idf(corpus.n_docs, real_division)
+    return term_totals(corpus.forward).select("term", "df", weight.alias("idf"))
 
-    ``n_docs`` is counted unless it is given.
-    """
-    frequencies = term_totals(forward).select("term", "df").where(not_null("term"))
-    counts = frequencies.withColumnRenamed("df", "n_rows")
-    total = document_count(forward) if n_docs is None else F.lit(n_docs)
-    weights = frequencies.withColumn("idf", idf(total, real_division))
-    weighted = salted_join(entries, weights, ["term"], "left", counts)
-    return weighted.withColumn("tfidf", F.col("tf") * F.col("idf"))
+
+def _with_tfidf(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 
-def weighted_postings(forward: DataFrame) -> DataFrame:
+def weighted_postings(corpus: Corpus) -> DataFrame:
     """All postings that have a positive ``tfidf``: the documents' sparse vectors."""
-    return weigh(postings(forward), forward).where(F.col("idf") > 0)
+    weighted = lookup_join(postings(corpus.forward), dictionary(corpus), ["term"], counted_in="df")
+    return _with_tfidf(weighted).where(F.col("idf") > 0)
 
 
 def top_postings(
@@ -108,16 +108,20 @@ def top_postings(
 
 
 def weighted_index(
-    forward: DataFrame,
+    corpus: Corpus,
     k: int = DOCS_PER_TERM,
     tie_break: Sequence[str] = TIE_BREAK,
-    n_docs: int | None = None,
     real_division: bool = False,
     drop_zero_idf: bool = False,
 ) -> DataFrame:
-    """The top postings with their weights; ``df`` is counted before the cut."""
-    index = weigh(top_postings(forward, k, tie_break), forward, n_docs, real_division)
-    return index.where(F.col("idf") > 0) if drop_zero_idf else index
+    """The top postings with ``df``, ``idf`` and ``tfidf``; ``df`` is counted before the cut."""
+    top, terms = top_postings(corpus.forward, k, tie_break), dictionary(corpus, real_division)
+    if is_small_limit(top.sparkSession, k):
+        # No term is hot after the cut, and both sides are partitioned by term already.
+        index = top.join(terms.hint("merge"), "term")
+    else:
+        index = lookup_join(top, terms, ["term"], counted_in="df")
+    return _with_tfidf(index.where(F.col("idf") > 0) if drop_zero_idf else index)
 
 
 def in_rank_order(entry: Column | str) -> Column:
@@ -127,10 +131,10 @@ def in_rank_order(entry: Column | str) -> Column:
 
 
 def term_lists(entries: DataFrame, entry: Column | str, tie_break: Sequence[str]) -> DataFrame:
-    """From postings, one row per term: its ``df``, and ``entry`` of its top postings as ``best``."""
+    """From postings, a row per term with its ``df`` and, as ``best``, its top ``entry`` values."""
     top = top_per_group(entries, ["term"], [F.col("tf").desc(), *tie_break], DOCS_PER_TERM)
     lists = top.groupBy("term").agg(in_rank_order(entry).alias("best"))
-    return entries.groupBy("term").agg(F.count("*").alias("df")).join(lists, "term")
+    return entries.groupBy("term").agg(F.count("*").alias("df")).join(lists.hint("merge"), "term")
 
 
 def posting_lines(ranked: DataFrame, entries_per_line: int = MAX_ENTRIES_PER_LINE) -> DataFrame:

@@ -36,7 +36,9 @@ def fewest_legs(flights: DataFrame) -> DataFrame:
     return legs if large is None else legs.unionByName(_fewest_legs_by_joins(large))
 
 
-def _fewest_legs_in_task(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fewest_legs_in_task(
+    key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     airports, origins, dests = number_nodes(pa.Table.from_batches(batches), "origin", "dest")
     for source in np.unique(origins):
         legs = np.full(len(airports), -1, np.int32)
@@ -65,6 +67,7 @@ def _fewest_legs_by_joins(routes: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             return known
         longer = tiled_join(frontier, onward, ["month_start", "stop"]).drop("stop")
+        longer = longer.where(F.col("origin") != F.col("dest"))
         known = materialize(
             known.unionByName(longer.withColumn("n_legs", F.lit(n_legs + 1)))
             .groupBy("month_start", "origin", "dest")
@@ -173,7 +176,9 @@ def delay_by_legs(flights: DataFrame, market: Market = ORD_TO_JFK) -> DataFrame:
     )
 
 
-def _arrival_slots(hops: pa.Table, origins: np.ndarray, dests: np.ndarray) -> tuple[np.ndarray, ...]:
+def _arrival_slots(
+    hops: pa.Table, origins: np.ndarray, dests: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Number each airport's distinct arrival times from 1, and place every hop among them.
 
     Returns the slot that a hop lands in, and the last slot at its origin before it leaves.
@@ -217,7 +222,8 @@ def _trips_in_task(day: pa.Scalar, hops: pa.Table, start: str, end: str) -> pa.T
 def _trips_by_joins(hops: DataFrame, start: str, end: str) -> DataFrame:
     combined = [*sums("n", "total"), F.min("least").alias("least")]
     gate = ["flight_date", "origin", "dep_time"]
-    earlier = Window.partitionBy(*gate[:2]).orderBy(gate[2]).rowsBetween(Window.unboundedPreceding, -1)
+    airport_day = Window.partitionBy("flight_date", "origin").orderBy("dep_time")
+    earlier = airport_day.rowsBetween(Window.unboundedPreceding, -1)
     departures = materialize(hops.select(*gate).distinct())
     taken, finished = hops.where(F.col("origin") == start), []
     for n_legs in count(1):

@@ -83,7 +83,7 @@ def connections_by_kind(
     time, n, n_in = F.col("time"), F.col("n"), F.col("n_in")
     return (
         departures.withColumn("span", _span(time))
-        .join(steps, [*STOP_DAY, "span"])
+        .join(steps.hint("merge"), [*STOP_DAY, "span"])
         .where((time > F.col("since")) & (time <= F.coalesce("until", time)))
         .select(
             *STOP_DAY,

@@ -7,6 +7,7 @@ off by more than the share e, which is what ``tolerance`` bounds.
 """
 
 import logging
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from wordwing.functions.numeric import or_zero
 from wordwing.operators.flights import flown
 from wordwing.plans import limits
 from wordwing.plans.scratch import materialize, materialize_and_measure
-from wordwing.plans.skew import salted_join, split_by_group_size, with_group_totals
+from wordwing.plans.skew import lookup_join, split_by_group_size, with_group_totals
 
 log = logging.getLogger(__name__)
 
@@ -46,24 +47,25 @@ def airport_scores(flights: DataFrame, tolerance: float = TOLERANCE) -> DataFram
     if large is None:
         return scores
     ends = [F.struct("month_start", F.col(end).alias("airport")) for end in ("origin", "dest")]
-    links = large.select(*ends, "weight").toDF("node", "target", "weight")
-    solved = _solve_directed(links, tolerance).select("node.*", "y")
+    graph = Graph.of(large.select(*ends, "weight").toDF("name", "target", "weight"))
+    solved = graph.named(_solve_directed(graph, tolerance)).select("name.*", "y")
     scaled = with_group_totals(solved, ["month_start"], total=F.sum("y"))
     return scores.union(scaled.select("month_start", "airport", F.col("y") / F.col("total")))
 
 
 def term_scores(neighbours: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Each term's score in the undirected graph of ``index.neighbour_counts``."""
-    both_ways = F.stack(F.lit(2), "term", "next_term", "next_term", "term").alias("node", "target")
-    links = (
+    both_ways = F.stack(F.lit(2), "term", "next_term", "next_term", "term").alias("name", "target")
+    graph = Graph.of(
         neighbours.where(F.col("term") != F.col("next_term"))
         .select(both_ways, "n")
-        .groupBy("node", "target")
+        .groupBy("name", "target")
         .agg(F.sum("n").cast("double").alias("weight"))
     )
-    solved = _solve_undirected(links, tolerance)
+    solved = _solve_undirected(graph, tolerance)
     score = F.col("y") / solved.select(F.sum("y")).scalar()
-    return solved.select("node", "n_links", score).toDF("term", "n_neighbours", "score")
+    scores = graph.named(solved).select("name", "n_links", score)
+    return scores.toDF("term", "n_neighbours", "score")
 
 
 def _solve_month(key: tuple[pa.Scalar], routes: pa.Table) -> pa.Table:
@@ -78,65 +80,96 @@ def _solve_month(key: tuple[pa.Scalar], routes: pa.Table) -> pa.Table:
     return pa.table({"month_start": month, "airport": airports, "score": y / y.sum()})
 
 
-def _lay_out(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes with their outgoing weight, and their links packed into chunks of bounded size."""
-    spark = links.sparkSession
-    links = materialize(links)
-    chunk_size = min(LINKS_PER_CHUNK, limits.rows_per_task(spark))
-    nodes = materialize(
-        links.select(F.stack(F.lit(2), "node", "weight", "target").alias("node", "weight"))
-        .groupBy("node")
-        .agg(F.sum("weight").alias("degree"), F.count("weight").alias("n_links"))
-        .withColumn("n_chunks", F.greatest(F.ceil(F.col("n_links") / chunk_size), F.lit(1)))
-    )
-    counts = nodes.withColumnRenamed("n_links", "n_rows")
-    chunks = (
-        salted_join(links, nodes.select("node", "n_chunks"), ["node"], counts=counts)
-        .groupBy("node", F.pmod(F.xxhash64("target"), "n_chunks").alias("chunk"))
-        .agg(F.collect_list(F.struct("target", "weight")).alias("links"))
-    )
-    return nodes, materialize(chunks)
-
-
-def _with_inflow(state: DataFrame, chunks: DataFrame, amount: str) -> DataFrame:
-    """Add the damped ``inflow`` that each node gets when all spread their ``amount`` over links."""
-    chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_chunks") - 1)).alias("chunk")
-    flows = (
-        state.select("node", (DAMPING * F.col(amount) / F.col("degree")).alias("rate"), chunk)
-        .join(chunks, ["node", "chunk"])
-        .select("rate", F.inline("links"))
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.sum(F.col("rate") * F.col("weight")).alias("inflow"))
-    )
-    return state.join(flows, "node", "left").withColumn("inflow", or_zero("inflow"))
+@dataclass(frozen=True)
+class Graph:
+    """A graph laid out for repeated passes. A ``node`` is the hash of its name.
+
+    A node's links are packed into ``chunks`` of bounded size, which go to different tasks, so a
+    node that is linked to everything holds up nothing.
+    """
+
+    nodes: DataFrame
+    chunks: DataFrame
+    n_nodes: int
+
+    @classmethod
+    def of(cls, named_links: DataFrame) -> "Graph":
+        """Lay out distinct links from ``name`` to ``target`` with their ``weight``."""
+        links = materialize(named_links)
+        chunk_size = min(LINKS_PER_CHUNK, limits.rows_per_task(links.sparkSession))
+        both_ends = F.stack(F.lit(2), "name", "weight", "target", F.lit(None))
+        nodes, size = materialize_and_measure(
+            links.select(both_ends.alias("name", "weight"))
+            .groupBy("name")
+            .agg(F.sum("weight").alias("degree"), F.count("weight").alias("n_links"))
+            .withColumn("node", F.xxhash64("name"))
+            .withColumn("n_chunks", F.floor(F.col("n_links") / chunk_size) + 1),
+            nodes=F.count("*"),
+        )
+        hashed = links.select(F.xxhash64("name"), F.xxhash64("target"), "weight")
+        cut = nodes.where(F.col("n_chunks") > 1).select("node", "n_links", "n_chunks")
+        chunk = or_zero(F.pmod("target", "n_chunks")).alias("chunk")
+        chunks = (
+            lookup_join(hashed.toDF("node", "target", "weight"), cut, ["node"], "left", "n_links")
+            .groupBy("node", chunk)
+            .agg(F.collect_list(F.struct("target", "weight")).alias("links"))
+            .select("node", "chunk", "links.target", "links.weight")
+        )
+        return cls(nodes, materialize(chunks), size["nodes"])
+
+    def start(self, **values: float) -> DataFrame:
+        """A solver's first state: every node with the same ``values``."""
+        columns = {name: F.lit(value) for name, value in values.items()}
+        return self.nodes.select("node", "degree", "n_chunks").withColumns(columns)
+
+    def with_inflow(self, state: DataFrame, amount: str) -> DataFrame:
+        """Add the damped ``inflow`` that each node gets when all spread their ``amount``."""
+        chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_chunks") - 1))
+        rate = DAMPING * F.col(amount) / F.col("degree")
+        rates = state.select("node", chunk.alias("chunk"), rate.alias("rate"))
+        flows = (
+            self.chunks.join(self._join_side(rates), ["node", "chunk"])
+            .select("rate", F.inline(F.arrays_zip("target", "weight")))
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(F.col("rate") * F.col("weight")).alias("inflow"))
+        )
+        return state.join(flows.hint("merge"), "node", "left").fillna({"inflow": 0.0})
+
+    def named(self, state: DataFrame) -> DataFrame:
+        """The nodes' ``name`` and ``n_links`` with their ``y`` in a state."""
+        return self.nodes.join(self._join_side(state.select("node", "y")), "node")
+
+    def _join_side(self, per_node: DataFrame) -> DataFrame:
+        """A few numbers per node, to be broadcast if the counted nodes are few enough."""
+        n_bytes = self.n_nodes * 8 * len(per_node.columns)
+        small = n_bytes <= limits.broadcast_bytes(per_node.sparkSession)
+        return per_node.hint("broadcast" if small else "merge")
 
 
-def _solve_directed(links: DataFrame, tolerance: float) -> DataFrame:
+def _solve_directed(graph: Graph, tolerance: float) -> DataFrame:
     """The nodes with ``y``, by letting score flow on until what is left of it is negligible."""
-    nodes, chunks = _lay_out(links)
-    state, left = nodes.withColumns({"y": F.lit(1.0), "flowing": F.lit(1.0)}), 1.0
+    state, left = graph.start(y=1.0, flowing=1.0), 1.0
     while left > tolerance:
-        moved = _with_inflow(state, chunks, "flowing")
+        moved = graph.with_inflow(state, "flowing")
         moved = moved.withColumns({"y": F.col("y") + F.col("inflow"), "flowing": F.col("inflow")})
         state, measured = materialize_and_measure(moved.drop("inflow"), left=F.max("flowing"))
         left = measured["left"]
     return state
 
 
-def _solve_undirected(links: DataFrame, tolerance: float) -> DataFrame:
+def _solve_undirected(graph: Graph, tolerance: float) -> DataFrame:
     """The nodes with ``y``, by conjugate gradients, in about a third of the passes of plain flow.
 
     Dividing by the degrees makes an undirected graph's equations symmetric. The form used is that
     of Chronopoulos and Gear (1989), whose sums can all be taken while a pass is checkpointed.
     """
-    nodes, chunks = _lay_out(links)
-    zero, residual = F.lit(0.0), F.col("residual")
-    state = nodes.withColumns({"y": zero, "residual": F.lit(1.0), "heading": zero, "effect": zero})
+    state = graph.start(y=0.0, residual=1.0, heading=0.0, effect=0.0)
+    residual = F.col("residual")
     residual_effect = residual - F.col("inflow")
     last_size = step = None
     while True:
         state, measured = materialize_and_measure(
-            _with_inflow(state, chunks, "residual"),
+            graph.with_inflow(state, "residual"),
             size=F.sum(residual * residual / F.col("degree")),
             curvature=F.sum(residual * residual_effect / F.col("degree")),
             left=F.max(F.abs("inflow")),

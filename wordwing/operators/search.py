@@ -8,7 +8,7 @@ from wordwing.functions.text import STANDARD_ANALYZER, Analyzer
 from wordwing.operators import index
 from wordwing.plans.ordering import top_per_group
 from wordwing.plans.scratch import materialize
-from wordwing.plans.skew import lookup_join, salted_join
+from wordwing.plans.skew import fan_out_join, salted_join
 
 
 def _distinct_terms(text: str, analyzer: Analyzer) -> Column:
@@ -55,35 +55,32 @@ def search_index(
 
 
 def cosine_search(
-    forward: DataFrame, saved: DataFrame, k: int = 20, analyzer: Analyzer = STANDARD_ANALYZER
+    corpus: index.Corpus, saved: DataFrame, k: int = 20, analyzer: Analyzer = STANDARD_ANALYZER
 ) -> DataFrame:
     """Per saved search, the ``k`` documents of highest cosine over the full tf-idf vectors.
 
     A phrase weighs each of its known terms by idf.
     """
-    dictionary = (
-        index.term_totals(forward)
-        .select("term", index.idf(index.document_count(forward)).alias("idf"))
-        .where(F.col("idf") > 0)
-    )
+    dictionary = index.dictionary(corpus).where(F.col("idf") > 0)
     squared_idf = F.col("idf") * F.col("idf")
     phrase_length = F.sqrt(F.sum(squared_idf).over(Window.partitionBy("saved_id")))
     # What one unit of a document's tf adds to its dot product with the phrase's unit vector.
     gains = salted_join(wanted_terms(saved, analyzer), dictionary, ["term"]).select(
         "saved_id", "term", (squared_idf / phrase_length).alias("gain")
     )
+    postings = index.postings(corpus.forward).select("line_id", "term", "tf")
     products = (
-        lookup_join(index.postings(forward).select("line_id", "term", "tf"), gains, ["term"])
+        fan_out_join(postings, gains, ["term"])
         .groupBy("saved_id", "line_id")
         .agg(F.sum(F.col("tf") * F.col("gain")).alias("product"))
     )
     lengths = (
-        index.weighted_postings(forward)
+        index.weighted_postings(corpus)
         .groupBy("line_id")
         .agg(F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("length"))
     )
     cosine = F.col("product") / F.col("length")
-    scores = products.join(lengths, "line_id").select("saved_id", "line_id", cosine.alias("score"))
+    scores = products.join(lengths.hint("merge"), "line_id").withColumn("score", cosine)
     return _best_documents(scores, "saved_id", k)
 
 
@@ -97,7 +94,7 @@ def term_matches(
     ids = documents.drop("text").columns
     held = documents.select(*ids, F.explode(_distinct_terms("text", analyzer)).alias("term"))
     return (
-        lookup_join(held, wanted_terms(saved, analyzer), ["term"])
+        fan_out_join(held, wanted_terms(saved, analyzer), ["term"])
         .groupBy(*ids, "saved_id")
         .agg((F.count("*") == F.max("n_terms")).alias("has_all"))
     )
@@ -106,7 +103,7 @@ def term_matches(
 def match_counts(
     documents: DataFrame, saved: DataFrame, analyzer: Analyzer = STANDARD_ANALYZER
 ) -> DataFrame:
-    """Per saved search, how many documents hold any and all of its terms, and the first of those."""
+    """Per saved search, how many documents hold any of its terms and how many hold all."""
     counts = (
         term_matches(documents.select("line_id", "text"), saved, analyzer)
         .groupBy("saved_id")
@@ -144,7 +141,7 @@ def phrase_hits(
     sequence = index.term_sequence(documents.select("line_id", "text"), analyzer).drop("n_terms")
     start = F.col("pos") - F.col("step") + 1
     return (
-        lookup_join(sequence, steps, ["term"])
+        fan_out_join(sequence, steps, ["term"])
         .where(F.col("wanted_next").isNull() | (F.col("wanted_next") == F.col("next_term")))
         .groupBy("saved_id", "line_id", "n_steps", start.alias("start"))
         .count()

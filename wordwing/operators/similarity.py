@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from wordwing.functions.numeric import or_zero
 from wordwing.plans import limits
 from wordwing.plans.ordering import top_per_group
-from wordwing.plans.scratch import materialize
-from wordwing.plans.skew import key_counts, salted_join, tiled_join
+from wordwing.plans.scratch import materialize, materialize_and_measure
+from wordwing.plans.skew import fan_out_join, key_counts, lookup_join
 
 # Min-hashes per document. Every band is a few of them, drawn at random.
 N_HASHES = 192
@@ -60,15 +60,16 @@ def similar_pairs(
         raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
     digest = F.array(F.xxhash64("term_ids", "weights"), F.xxhash64("weights", "term_ids"))
     vectors = materialize(vectors.withColumn("digest", digest))
-    distinct = materialize(
+    distinct, size = materialize_and_measure(
         vectors.groupBy("digest", "term_ids", "weights")
         .agg(F.min("line_id").alias("id"), F.count("*").alias("n_copies"))
-        .repartition(limits.task_count(vectors.sparkSession), "id")
+        .repartition(limits.task_count(vectors.sparkSession), "id"),
+        vectors=F.count("*"),
     )
-    bands = choose_bands(distinct.count(), threshold, recall, seed)
+    bands = choose_bands(size["vectors"], threshold, recall, seed)
     close = _cosines(_candidates(distinct, bands), distinct).where(F.col("cosine") >= threshold)
     equal = distinct.where(F.col("n_copies") > 1).select("digest", "digest", F.lit(1.0))
-    return _document_pairs(materialize(close.union(equal)), vectors.select("digest", "line_id"))
+    return _document_pairs(close.union(equal), vectors.select("digest", "line_id"))
 
 
 def choose_bands(n_documents: int, threshold: float, recall: float, seed: int) -> np.ndarray:
@@ -131,8 +132,11 @@ def _candidates(distinct: DataFrame, bands: np.ndarray) -> DataFrame:
             partial(_buckets, bands), "id bigint, bucket bigint"
         )
     )
-    met = tiled_join(buckets, buckets.withColumnRenamed("id", "other_id"), ["bucket"])
-    return materialize(met.where(F.col("id") < F.col("other_id")).drop("bucket").distinct())
+    sizes = key_counts(buckets, ["bucket"]).where(F.col("n_rows") > 1)
+    in_company = lookup_join(buckets, sizes, ["bucket"], counted_in="n_rows")
+    shared = materialize(in_company.drop("n_rows"))
+    met = fan_out_join(shared, shared.withColumnRenamed("id", "other_id"), ["bucket"])
+    return met.where(F.col("id") < F.col("other_id")).drop("bucket").distinct()
 
 
 def _dot(left: str, right: str) -> Column:
@@ -145,15 +149,14 @@ def _cosines(candidates: DataFrame, distinct: DataFrame) -> DataFrame:
     """The exact cosine of every candidate pair, under the digests of its two vectors."""
     vectors = distinct.select("id", "digest", F.struct("term_ids", "weights").alias("vector"))
     others = vectors.toDF("other_id", "other_digest", "other_vector")
-    paired = salted_join(candidates, vectors, ["id"])
-    paired = salted_join(paired, others, ["other_id"], counts=key_counts(candidates, ["other_id"]))
+    paired = fan_out_join(others, fan_out_join(vectors, candidates, ["id"]), ["other_id"])
     return paired.select("digest", "other_digest", _dot("vector", "other_vector").alias("cosine"))
 
 
 def _document_pairs(vector_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Turn pairs of vectors into pairs of the documents that have them."""
-    half = tiled_join(vector_pairs, members, ["digest"])
-    both = tiled_join(half, members.toDF("other_digest", "other_line_id"), ["other_digest"])
+    half = fan_out_join(members, vector_pairs, ["digest"])
+    both = fan_out_join(members.toDF("other_digest", "other_line_id"), half, ["other_digest"])
     one, other = F.col("line_id"), F.col("other_line_id")
     return both.where((F.col("digest") != F.col("other_digest")) | (one < other)).select(
         F.least(one, other).alias("line_id"),

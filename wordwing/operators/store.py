@@ -1,6 +1,6 @@
 """What a delivery does to the flight store: winners, collisions, changes and versions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordwing.functions.evaluation import let
@@ -57,7 +57,7 @@ def key_collisions(records: DataFrame) -> DataFrame:
 
 
 def change_log(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """Per delivered row key: ``insert``, ``unchanged``, or ``update`` with the fields that differ."""
+    """Per delivered key: ``insert``, ``unchanged``, or ``update`` with the fields that differ."""
     delivered = last_writes(records.select(row_key(), "line_id", "fields"))
     before = stored.select(
         "row_key", F.col("year_cell").alias("old_year"), F.col("packed").alias("old_packed")
@@ -66,13 +66,7 @@ def change_log(stored: DataFrame, records: DataFrame) -> DataFrame:
     kind = (
         F.when(F.col("old_packed").isNull(), "insert").when(same, "unchanged").otherwise("update")
     )
-    differing = let(
-        split_packed("old_packed"),
-        lambda old: F.filter(
-            field_names(),
-            lambda _, i: (F.size(old) != len(FLIGHT_FIELDS)) | (F.get(old, i) != F.get("fields", i)),
-        ),
-    )
+    differing = let(split_packed("old_packed"), _differing_names)
     changed = F.when(F.col("change_kind") == "update", differing).otherwise(F.array())
     return (
         delivered.join(before, "row_key", "left")
@@ -82,6 +76,12 @@ def change_log(stored: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _differing_names(old: Column) -> Column:
+    """The names of the ``fields`` that differ from the ``old`` texts; all if those are damaged."""
+    damaged = F.size(old) != len(FLIGHT_FIELDS)
+    return F.filter(field_names(), lambda _, i: damaged | (F.get(old, i) != F.get("fields", i)))
+
+
 def version_history(writes: DataFrame) -> DataFrame:
     """Number each row key's versions, with the lines that began and ended them.
 
@@ -93,8 +93,10 @@ def version_history(writes: DataFrame) -> DataFrame:
     """
     piece = ["row_key", BLOCK]
     in_order = Window.partitionBy(*piece).orderBy("line_id")
+    order = ["row_key", "line_id"]
+    blocks, n_blocks = range_blocks(writes.select(*order, "packed"), order)
     changes = materialize(
-        range_blocks(writes.select("row_key", "line_id", "packed"), ["row_key", "line_id"])
+        blocks.repartitionById(n_blocks, BLOCK)
         .withColumn("repeats", F.lag("packed").over(in_order).eqNullSafe(F.col("packed")))
         .where(~F.col("repeats"))
         .withColumns(

@@ -15,13 +15,13 @@ def term_id(term: Column | str = "term") -> Column:
     return F.xxhash64(term)
 
 
-def unit_vectors(forward: DataFrame) -> DataFrame:
+def unit_vectors(corpus: index.Corpus) -> DataFrame:
     """The non-zero tf-idf vectors, scaled to length 1, with ids ascending.
 
     The length is summed in id order, so equal documents get bit-for-bit equal vectors.
     """
     entries = (
-        index.weighted_postings(forward)
+        index.weighted_postings(corpus)
         .select("line_id", F.struct(term_id().alias("id"), "tfidf").alias("entry"))
         .groupBy("line_id")
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
@@ -34,7 +34,7 @@ def unit_vectors(forward: DataFrame) -> DataFrame:
     )
 
 
-def vocabulary(forward: DataFrame) -> DataFrame:
+def vocabulary(corpus: index.Corpus) -> DataFrame:
     """Every ``term`` with its ``id``, to put names to results that are keyed by id."""
-    terms = forward.select(F.explode("counts.term").alias("term")).distinct()
+    terms = corpus.forward.select(F.explode("counts.term").alias("term")).distinct()
     return terms.withColumn("id", term_id())

@@ -2,21 +2,24 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordwing.functions.numeric import or_zero
-from wordwing.plans.scratch import materialize
+from wordwing.plans.scratch import materialize_and_measure
 
 BLOCK = "_block"
 
 
-def range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
     """Cut rows into numbered blocks of similar size that follow each other in ``order``.
 
     The cuts come from a sample, so the result is checkpointed to give every reader the same ones.
+    Returns the rows with their block, and the number of blocks.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+    blocks = rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
+    blocks, measured = materialize_and_measure(blocks, last=F.max(BLOCK))
+    return blocks, measured["last"] + 1
 
 
 def running_totals(
@@ -31,10 +34,11 @@ def running_totals(
     ``order`` must have no ties and ``keys`` no nulls. A large group spreads over many blocks,
     each of which sums its own rows and adds what the other blocks carry in. Only the first and
     last group of a block can reach beyond it, so at most two carries per block are broadcast.
+    The result has a partition for each block, so its partitions follow each other in order.
     """
     values = {**running, **(overall or {})}
     piece = [*keys, BLOCK]
-    blocks = range_blocks(rows, [*keys, *order])
+    blocks, n_blocks = range_blocks(rows, [*keys, *order])
 
     group = Window.partitionBy(*keys)
     earlier_pieces = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -64,7 +68,8 @@ def running_totals(
         for name, value in values.items()
     }
     return (
-        blocks.withColumns(local)
+        blocks.repartitionById(n_blocks, BLOCK)
+        .withColumns(local)
         .join(F.broadcast(carries), piece, "left")
         .select(
             *rows.columns,
@@ -73,6 +78,11 @@ def running_totals(
     )
 
 
+def is_small_limit(spark: SparkSession, k: int) -> bool:
+    """Whether Spark applies a limit of ``k`` rows per group before it shuffles."""
+    return 0 < k <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:
@@ -83,8 +93,7 @@ def top_per_group(
     """
     if k < 0:
         raise ValueError(f"the number of rows per group cannot be negative, got {k}")
-    small = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if 0 < k <= small:
+    if is_small_limit(rows.sparkSession, k):
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         ranked = rows.withColumn("rank", place)
     else:

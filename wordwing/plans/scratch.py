@@ -38,8 +38,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Materialize ``rows`` and take numeric aggregates over them in the same pass; 0 for no rows."""
+def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+    """Materialize ``rows`` and take numeric aggregates in the same pass; 0 for no rows."""
     observation = Observation()
     named = [or_zero(measure).alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get

@@ -2,7 +2,10 @@
 
 Spark's own skew handling splits a join only when both sides come straight from a shuffle, and it
 looks at input bytes, not at the number of matches. The joins here count their keys first and cut
-the heavy ones into tiles. Light keys get a single tile and cost nothing extra.
+the heavy ones into tiles. Light keys get a single tile and are not copied.
+
+Spark also estimates an exploded table at the size that it had before, and would broadcast it on
+that guess. So a side is broadcast here only after it has been measured.
 """
 
 import math
@@ -10,8 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from wordwing.functions.numeric import not_null, sums
+from wordwing.functions.numeric import sums
 from wordwing.plans import limits
 from wordwing.plans.scratch import materialize, materialize_and_measure
 
@@ -75,7 +79,7 @@ def salted_join(
     grid = _tile_grid(sizes, keys, limits.rows_per_task(rows.sparkSession))
     left = _deal(rows, keys, grid, "left", "right")
     right = _deal(lookup, keys, grid, "right", "left")
-    return left.join(right, [*keys, "_left", "_right"], how).drop("_left", "_right")
+    return left.join(right.hint("merge"), [*keys, "_left", "_right"], how).drop("_left", "_right")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,31 +102,64 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counted_in: str | None = None,
 ) -> DataFrame:
-    """Join with a table that is usually small: broadcast if it measures small, else in tiles."""
-    row_bytes = F.octet_length(F.to_json(F.struct(*lookup.columns)))
-    lookup, size = materialize_and_measure(lookup, bytes=F.sum(row_bytes))
-    if size["bytes"] <= limits.broadcast_bytes(rows.sparkSession):
+    """Join with few ``lookup`` rows per key: by broadcast if they measure small, else salted.
+
+    ``counted_in`` names a column of ``lookup`` that tells how many of ``rows`` have each key.
+    """
+    lookup, small = _measured(lookup)
+    if small:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if how == "inner":
-        return tiled_join(rows, lookup, keys)
-    return salted_join(rows, lookup, keys, how)
+    counts = lookup.select(*keys, F.col(counted_in).alias("n_rows")) if counted_in else None
+    return salted_join(rows, lookup, keys, how, counts)
+
+
+def fan_out_join(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join with many ``matches`` per key: by broadcast if they measure small, else in tiles."""
+    matches, small = _measured(matches)
+    if small:
+        return rows.join(F.broadcast(matches), list(keys))
+    return tiled_join(rows, matches, keys)
+
+
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """A table, checkpointed, and whether it turned out small enough to broadcast."""
+    row_bytes = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in table.schema)
+    table, size = materialize_and_measure(table, bytes=F.expr(f"sum({row_bytes})"))
+    return table, size["bytes"] <= limits.broadcast_bytes(table.sparkSession)
+
+
+def _size_sql(value: str, kind: DataType) -> str:
+    """An expression for roughly the bytes that a value takes in a row."""
+    if isinstance(kind, StructType):
+        return " + ".join(_size_sql(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        item = _size_sql("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 16L, (n, item) -> n + {item}), 8)"
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    return "8L"
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates over each row's group, like a window but without gathering the group."""
     rows = materialize(rows)
     named = [total.alias(name) for name, total in totals.items()]
-    groups = rows.where(not_null(*keys)).groupBy(*keys).agg(F.count("*").alias("n_rows"), *named)
-    return salted_join(rows, groups.drop("n_rows"), keys, "left", counts=groups)
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("_n_rows"), *named)
+    return lookup_join(rows, groups, keys, "left", counted_in="_n_rows").drop("_n_rows")
 
 
 def split_by_group_size(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit one task, and those of larger groups (``None`` if none)."""
-    rows = materialize(rows)
-    large = key_counts(rows, [key]).where(F.col("n_rows") > limits.rows_per_task(rows.sparkSession))
-    if large.isEmpty():
+    rows, size = materialize_and_measure(rows, rows=F.count("*"))
+    limit = limits.rows_per_task(rows.sparkSession)
+    large = key_counts(rows, [key]).where(F.col("n_rows") > limit)
+    if size["rows"] <= limit or large.isEmpty():
         return rows, None
     marked = lookup_join(rows, large.select(key, F.lit(True).alias("_large")), [key], "left")
     return (

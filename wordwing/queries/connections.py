@@ -25,12 +25,14 @@ pairs AS (
 season_pairs AS (FROM pairs WHERE flight_date >= '2007-06-01' AND flight_date < '2008-06-01'),
 trips AS (FROM season_pairs WHERE origin = 'ord' AND dest = 'jfk')"""
 
-PAIR_TOTALS = "count(*) AS n_pairs, sum(delay)::BIGINT AS total_delay, sum(delay) / count(*) AS avg_delay"
+PAIR_TOTALS = """
+count(*) AS n_pairs, sum(delay)::BIGINT AS total_delay, sum(delay) / count(*) AS avg_delay"""
 
 PLANNED_MINUTE = """
 CASE WHEN regexp_full_match(crs_dep_time, '[0-9]{2}[0-5][0-9]') AND crs_dep_time <= '2400'
      THEN (flight_date - DATE '1970-01-01') * 1440
-          + try_cast(crs_dep_time[1:2] AS BIGINT) * 60 + try_cast(crs_dep_time[3:4] AS BIGINT) END"""
+          + try_cast(crs_dep_time[1:2] AS BIGINT) * 60 + try_cast(crs_dep_time[3:4] AS BIGINT)
+END"""
 
 
 def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +128,8 @@ SELECT request_id, count(delay) AS n_pairs, coalesce(sum(delay), 0)::BIGINT AS t
        avg(delay) AS avg_delay
 FROM trip_requests r LEFT JOIN (FROM pairs WHERE origin <> dest) p
   ON p.origin = lower(r.origin) AND p.dest = lower(r.dest)
- AND flight_date >= coalesce(start_date, '-infinity') AND flight_date < coalesce(end_date, 'infinity')
+ AND flight_date >= coalesce(start_date, '-infinity')
+ AND flight_date < coalesce(end_date, 'infinity')
 GROUP BY request_id
 """
 

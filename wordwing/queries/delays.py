@@ -43,7 +43,8 @@ WITH checked AS (
            (year(flight_date) = flight_year AND month(flight_date) = flight_month
             AND day(flight_date) = day_of_month) IS NOT TRUE AS date_parts,
            (lower(origin) IN (SELECT lower(airport) FROM airports)
-            AND lower(dest) IN (SELECT lower(airport) FROM airports)) IS NOT TRUE AS unknown_airport,
+            AND lower(dest) IN (SELECT lower(airport) FROM airports)) IS NOT TRUE
+               AS unknown_airport,
            dep_time NOT BETWEEN 0 AND 2400 OR dep_time % 100 > 59
                OR arr_time NOT BETWEEN 0 AND 2400 OR arr_time % 100 > 59 AS bad_clock,
            (cancelled IN (0, 1) AND diverted IN (0, 1)) IS NOT TRUE AS bad_flag,
@@ -53,8 +54,9 @@ WITH checked AS (
     FROM flights
 )
 SELECT airline, rule, count(*) AS n_rows, min(record_id) AS first_record_id
-FROM checked UNPIVOT (broken FOR rule IN (date_parts, unknown_airport, bad_clock, bad_flag,
-                                          cancelled_with_delay, flown_without_delay, delay_mismatch))
+FROM checked
+UNPIVOT (broken FOR rule IN (date_parts, unknown_airport, bad_clock, bad_flag,
+                             cancelled_with_delay, flown_without_delay, delay_mismatch))
 WHERE broken GROUP BY ALL
 """
 

@@ -15,7 +15,9 @@ from wordwing.sources.schemas import FLIGHT_FIELDS
 from wordwing.sources.tables import table_path
 
 # How a text {0} becomes a value of each type.
-WHOLE_PART = "if(regexp_full_match({0}, '-?[0-9]{{1,9}}([.][0-9]+)?'), split_part({0}, '.', 1), NULL)"
+WHOLE_PART = (
+    "if(regexp_full_match({0}, '-?[0-9]{{1,9}}([.][0-9]+)?'), split_part({0}, '.', 1), NULL)"
+)
 VALUE_OF = {
     "string": "nullif({0}, '')",
     "int": f"{WHOLE_PART}::INT",

@@ -75,7 +75,7 @@ def dump_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_top_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best documents of every word in ``documents``, with tf, idf and their product."""
     documents = spread(read_table(spark, data_dir, "documents"), "doc_id").select("doc_id", "text")
-    best = index.weighted_index(index.stored_forward_index(documents), tie_break=["doc_id"])
+    best = index.weighted_index(index.Corpus.of(documents), tie_break=["doc_id"])
     return best.select(F.col("term").alias("word"), "rank", "doc_id", "freq", "tf", "idf", "tfidf")
 
 
@@ -201,7 +201,7 @@ FROM neighbours GROUP BY term, next_term
 
 def doc_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ten terms of highest tf-idf."""
-    return index.keywords(index.stored_forward_index(dump_documents(spark, data_dir)))
+    return index.keywords(index.Corpus.of(dump_documents(spark, data_dir)))
 
 
 KEYWORDS_SQL = f"""
@@ -228,7 +228,8 @@ last_edits AS (
     QUALIFY row_number() OVER (PARTITION BY doc_key ORDER BY edited_at DESC, edit_id DESC) = 1
 ),
 docs AS (
-    SELECT 'line ' || line_id AS line_id, doc_key, text FROM dump ANTI JOIN last_edits USING (doc_key)
+    SELECT 'line ' || line_id AS line_id, doc_key, text
+    FROM dump ANTI JOIN last_edits USING (doc_key)
     UNION ALL
     SELECT 'edit ' || edit_id, doc_key, body FROM last_edits WHERE body IS NOT NULL
 ),

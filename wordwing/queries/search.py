@@ -43,8 +43,8 @@ FROM scores WHERE score > 0 QUALIFY rank <= 10
 
 def cosine_ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents closest by cosine to every saved search."""
-    forward = index.stored_forward_index(dump_documents(spark, data_dir))
-    return search.cosine_search(forward, read_table(spark, data_dir, "saved_searches"))
+    corpus = index.Corpus.of(dump_documents(spark, data_dir))
+    return search.cosine_search(corpus, read_table(spark, data_dir, "saved_searches"))
 
 
 COSINE_SEARCH_SQL = f"""
@@ -114,8 +114,8 @@ SELECT saved_id, line_id, count(*) AS n_hits, min(hit)::INT AS first_pos FROM hi
 
 def related_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five related documents for each document, from the top-20 lists that they share."""
-    forward = index.stored_forward_index(dump_documents(spark, data_dir))
-    return similarity.related_documents(index.weighted_index(forward, drop_zero_idf=True))
+    corpus = index.Corpus.of(dump_documents(spark, data_dir))
+    return similarity.related_documents(index.weighted_index(corpus, drop_zero_idf=True))
 
 
 RELATED_DOCS_SQL = f"""
@@ -135,5 +135,5 @@ FROM scores WHERE score > 0 QUALIFY rank <= 5
 
 def approx_similar_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of documents whose tf-idf vectors have a cosine of 0.7 or more."""
-    forward = index.stored_forward_index(dump_documents(spark, data_dir))
-    return similarity.similar_pairs(vectors.unit_vectors(forward))
+    corpus = index.Corpus.of(dump_documents(spark, data_dir))
+    return similarity.similar_pairs(vectors.unit_vectors(corpus))

@@ -26,7 +26,7 @@ def stream_index_top_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-20 index after all of ``doc_lines`` has arrived."""
     output = scratch_path(spark, "index")
     text.follow_index(spark, table_path(data_dir, "doc_lines"), output).awaitTermination()
-    return text.read_index(spark, output)
+    return text.read_followed_index(spark, output)
 
 
 STREAMED_INDEX_SQL = f"""
@@ -121,7 +121,8 @@ WITH reports AS (
     FROM flights WHERE origin IS NOT NULL AND planned_at IS NOT NULL
 )
 SELECT origin, window_start, count(*) FILTER (NOT late) AS n_flights,
-       count(*) FILTER (late) AS n_late, count(*) FILTER (NOT late AND cancelled = 1) AS n_cancelled,
+       count(*) FILTER (late) AS n_late,
+       count(*) FILTER (NOT late AND cancelled = 1) AS n_cancelled,
        avg(dep_delay_minutes) FILTER (NOT late) AS avg_dep_delay
 FROM (SELECT *, date_trunc('hour', planned_at) - to_hours(unnest([0, 1, 2])) AS window_start
       FROM reports)

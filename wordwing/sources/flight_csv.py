@@ -1,72 +1,77 @@
 """Parsing delivered flight lines as strict 55-field CSV."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordwing.functions.evaluation import let, once
-from wordwing.functions.fields import field_text, field_value, has_unreadable_number, typed_fields
+from wordwing.functions.evaluation import once
+from wordwing.functions.fields import field_text, field_value, has_unreadable_number, with_types
 from wordwing.plans.scratch import materialize
 from wordwing.sources.lines import read_lines
 from wordwing.sources.schemas import FLIGHT_FIELDS
 
 # A line whose first field is this name is a header.
 HEADER_START = "flight_year"
-# Every field is free of quotes, or wholly in quotes with inner quotes doubled.
-WELL_QUOTED = r'\A(?>[^"]*)(?:(?<![^,"])"(?>[^"]*)"(?![^,"])(?>[^"]*))*+\z'
-
-
-def _csv_fields() -> Column:
-    """The 55 texts of a well-quoted line by Spark's CSV parser; null for another count."""
-    schema = ", ".join(f"{name} string" for name in (*FLIGHT_FIELDS, "misfit"))
-    options = """map('escape', '"', 'columnNameOfCorruptRecord', 'misfit')"""
-    texts = ", ".join(f"coalesce(r.{name}, '')" for name in FLIGHT_FIELDS)
-    record = f"from_csv(line, '{schema}', {options})"
-    return F.expr(f"transform(array({record}), r -> if(r.misfit is null, array({texts}), null))[0]")
+# A field is wholly in quotes, with inner quotes doubled, or free of quotes and commas.
+FIELD = r'(?:"[^"]*")++|[^",]*'
+WELL_QUOTED = rf"\A(?>(?:{FIELD}),)*+(?:{FIELD})\z"
+WHOLE_RECORD = rf"\A(?>(?:{FIELD}),){{{len(FLIGHT_FIELDS) - 1}}}+(?:{FIELD})\z"
+# Spark's CSV parser drops NUL inside quotes, and takes U+FFFF for the end of a record.
+PARSER_BLIND_SPOTS = (chr(0), chr(0xFFFF))
+
+
+def _fields() -> Column:
+    """The unquoted texts of a line that is known to be a whole record."""
+    schema = ", ".join(f"{name} string" for name in FLIGHT_FIELDS)
+    record = f"""from_csv(line, '{schema}', map('escape', '"'))"""
+    texts = ", ".join(f"coalesce(record.{name}, '')" for name in FLIGHT_FIELDS)
+    by_parser = F.expr(f"transform(array({record}), record -> array({texts}))[0]")
+    by_pattern = F.transform(
+        F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({FIELD}),")),
+        lambda raw: F.replace(F.regexp_replace(raw, r'\A"|"\z', ""), F.lit('""'), F.lit('"')),
+    )
+    return F.when(_contains_any(F.col("line"), PARSER_BLIND_SPOTS), by_pattern).otherwise(by_parser)
 
 
-def _regex_fields() -> Column:
-    """The same as ``_csv_fields``, more slowly, for any characters."""
-    raw = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(r'((?:"[^"]*")++|[^",]*),'))
-    texts = F.transform(
-        raw, lambda text: F.replace(F.regexp_replace(text, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    )
-    return let(texts, lambda fields: F.when(F.size(fields) == len(FLIGHT_FIELDS), fields))
+def _contains_any(text: Column, parts: Sequence[str]) -> Column:
+    return reduce(operator.or_, map(text.contains, parts))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, mentioning: Sequence[str] = ()) -> DataFrame:
     """Add ``fields`` (the 55 unquoted texts) and ``problem`` (null for a record) to lines.
 
     ``problem`` is the first that applies of ``blank``, ``bad_quoting``, ``field_count`` and
-    ``header``. Quoting is checked apart because Spark's parser repairs it silently.
+    ``header``. A pattern decides this, because Spark's parser would repair such lines silently.
+
+    With ``mentioning``, a record that holds none of those texts in any case is not split, and gets
+    no fields. Splitting is the larger part of the cost.
     """
-    line = F.col("line")
-    # Spark's parser drops NUL inside quotes, and takes U+FFFF for the end of a record.
-    upsets_parser = line.contains("\x00") | line.contains("\uffff")
-    fields = F.when(
-        (line != "") & line.rlike(WELL_QUOTED),
-        F.when(upsets_parser, _regex_fields()).otherwise(_csv_fields()),
-    )
+    line, fields = F.col("line"), _fields()
+    if mentioning:
+        mentions = _contains_any(F.lower(line), [text.lower() for text in mentioning])
+        fields = F.when(mentions, fields).otherwise(F.array())
+    header = F.when(field_text("flight_year") == HEADER_START, "header")
     problem = (
-        F.when(
-            F.col("fields").isNotNull(), F.when(field_text("flight_year") == HEADER_START, "header")
-        )
+        F.when(F.col("fields").isNotNull(), header)
         .when(line == "", "blank")
         .when(~line.rlike(WELL_QUOTED), "bad_quoting")
         .otherwise("field_count")
     )
-    return lines.withColumn("fields", once(fields)).withColumn("problem", problem)
+    parsed = lines.withColumn("fields", once(F.when(line.rlike(WHOLE_RECORD), fields)))
+    return parsed.withColumn("problem", problem)
 
 
 def _is_record() -> Column:
     return field_text("flight_year") != HEADER_START
 
 
-def records(lines: DataFrame) -> DataFrame:
+def records(lines: DataFrame, mentioning: Sequence[str] = ()) -> DataFrame:
     """The lines that are flight records, with ``fields`` in place of ``line``."""
-    return parse_lines(lines).where(_is_record()).drop("line", "problem")
+    return parse_lines(lines, mentioning).where(_is_record()).drop("line", "problem")
 
 
 class Sifted(NamedTuple):
@@ -76,7 +81,12 @@ class Sifted(NamedTuple):
     rejects: DataFrame
 
 
-def sift(lines: DataFrame, columns: Sequence[Column | str], keep: Column | None = None) -> Sifted:
+def sift(
+    lines: DataFrame,
+    columns: Sequence[Column | str],
+    keep: Column | None = None,
+    mentioning: Sequence[str] = (),
+) -> Sifted:
     """Part records from broken lines with one pass of the parser.
 
     Parsing costs far more than storing its outcome, so ``columns`` of the records that meet
@@ -85,22 +95,20 @@ def sift(lines: DataFrame, columns: Sequence[Column | str], keep: Column | None
     wanted = _is_record() if keep is None else _is_record() & keep
     broken = F.col("fields").isNull()
     reject = F.when(broken, F.struct(*lines.columns, "problem")).alias("_reject")
-    both = materialize(parse_lines(lines).where(broken | wanted).select(reject, *columns))
+    parsed = parse_lines(lines, mentioning)
+    both = materialize(parsed.where(broken | wanted).select(reject, *columns))
     rejected = F.col("_reject").isNotNull()
-    return Sifted(both.where(~rejected).drop("_reject"), both.where(rejected).select("_reject.*"))
+    rejects = both.where(rejected).select("_reject.*").hint("rebalance")
+    return Sifted(both.where(~rejected).drop("_reject"), rejects)
 
 
 def value_problem() -> Column:
     """Why a record's values cannot be trusted, or null if they can."""
-    key_gap = (
-        (field_text("unique_carrier") == "")
-        | (field_text("origin") == "")
-        | (field_text("flight_num") == "")
-    )
+    key_texts = F.array(*map(field_text, ("unique_carrier", "origin", "flight_num")))
     return (
         F.when(has_unreadable_number(), "bad_number")
         .when(field_value("flight_date").isNull(), "bad_date")
-        .when(key_gap, "missing_key")
+        .when(F.array_contains(key_texts, ""), "missing_key")
     )
 
 
@@ -116,4 +124,4 @@ def read_flight_csv(spark: SparkSession, path: str, strict: bool = False) -> Dat
         message = F.concat_ws(": ", problem, "file_name", "line")
         checked = F.when(problem != "header", F.raise_error(message)).otherwise(F.col("fields"))
         parsed = parsed.withColumn("fields", once(checked))
-    return parsed.where(_is_record()).select("file_name", *typed_fields())
+    return with_types(parsed.where(_is_record()).select("file_name", "fields"))

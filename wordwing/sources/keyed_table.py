@@ -138,11 +138,9 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
-        if self.partition_by:
-            # Rebalancing splits large partitions; sorting lets key ranges skip row groups.
-            rows = rows.hint("rebalance", *self.partition_by)
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.keys)
-        rows.write.partitionBy(*self.partition_by).parquet(self._data_path(folder))
+        # Sorted files let a read of a key range skip most row groups.
+        in_order = rows.sortWithinPartitions(*self.partition_by, *self.keys)
+        in_order.write.partitionBy(*self.partition_by).parquet(self._data_path(folder))
         return folder
 
     def _record(self, commit: Commit) -> None:

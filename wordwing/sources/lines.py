@@ -4,7 +4,7 @@ A path that ends in ``.parquet`` is a table of ``line_id``, ``file_name`` and ``
 path is a text file, a folder of text files or a glob. Every job takes both kinds.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwing.plans.ordering import running_totals
@@ -37,7 +37,7 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
     unknown = F.lit(None).cast("bigint")
     return text.select(
         unknown.alias("line_id"),
-        "_metadata.file_name",
+        _file_name(),
         unknown.alias("position"),
         F.col("value").alias("line"),
     )
@@ -48,6 +48,12 @@ def with_position(table: DataFrame) -> DataFrame:
     return table.select("line_id", "file_name", F.col("line_id").alias("position"), "line")
 
 
+def _file_name() -> Column:
+    """The name of a row's file. Spark gives it as in a URI, where a plus sign is not a space."""
+    escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")
+
+
 def _number_lines(text: DataFrame) -> DataFrame:
     """Number lines from 1 by file path and place in the file, however the files are split.
 
@@ -57,7 +63,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
     lines = text.select(
         "_metadata.file_path",
         "_metadata.file_block_start",
-        "_metadata.file_name",
+        _file_name(),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )

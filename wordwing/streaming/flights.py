@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordwing.functions.clock import moment, month_start
-from wordwing.functions.numeric import not_null, sum_or_zero, sums, whole_quotient
+from wordwing.functions.numeric import not_null, sum_or_zero, whole_quotient
 from wordwing.operators import connections, store
 from wordwing.operators.flights import ORD_TO_JFK, RECENCY, Market
 from wordwing.plans import limits
@@ -23,15 +23,6 @@ from wordwing.streaming import runner
 from wordwing.streaming.runner import CATCH_UP, Pace
 
 
-def _plus_stored(increments: DataFrame, table: KeyedTable) -> DataFrame:
-    """Each row of ``increments`` with the table's row of the same key added to it."""
-    if not table.exists():
-        return increments
-    keys = list(table.keys)
-    stored = table.read().join(increments, keys, "left_semi")
-    return increments.unionByName(stored).groupBy(*keys).agg(*sums(*stored.drop(*keys).columns))
-
-
 def _carrier_months(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/totals", ["unique_carrier", "month_start"])
 
@@ -55,8 +46,9 @@ def follow_carrier_months(
             (F.count("delay") - F.count("old_delay")).alias("n_flights"),
             (sum_or_zero("delay") - sum_or_zero("old_delay")).alias("total_delay"),
         )
-        runner.upsert_once(totals, _plus_stored(increments, totals), batch_id)
-        runner.upsert_once(current, newer.drop("old_delay"), batch_id)
+        runner.upsert_once(totals, runner.plus_stored(increments, totals), batch_id)
+        by_month = newer.drop("old_delay").hint("rebalance", *current.partition_by)
+        runner.upsert_once(current, by_month, batch_id)
 
     delay = F.when(F.col("cancelled") == 0, F.col("arr_delay_minutes"))
     reports = (
@@ -107,18 +99,17 @@ def follow_two_leg_totals(
     timelines = KeyedTable(spark, f"{output_path}/timelines", connections.STOP_TIME)
     totals = _two_leg_totals(spark, output_path)
 
-    def apply_batch(updated: DataFrame, batch_id: int) -> None:
-        runner.upsert_once(timelines, updated, batch_id)
-        days = runner.touched_rows(timelines, updated, "flight_date")
+    def apply_batch(movements: DataFrame, batch_id: int) -> None:
+        increments = connections.timeline(movements)
+        runner.upsert_once(timelines, runner.plus_stored(increments, timelines), batch_id)
+        days = runner.touched_rows(timelines, movements, "flight_date")
         runner.upsert_once(totals, connections.pair_totals(days, "flight_date"), batch_id)
 
     legs = connections.market_legs(runner.table_stream(spark, input_path, "flights", pace), market)
-    movements = (
-        connections.leg_movements(legs)
-        .select("record_id", *connections.STOP_TIME, "arriving", "arr_delay_minutes")
-        .dropDuplicates(["record_id"])
+    movements = connections.leg_movements(legs).select(
+        "record_id", *connections.STOP_TIME, "arriving", "arr_delay_minutes"
     )
-    return runner.start(connections.timeline(movements), output_path, apply_batch, pace)
+    return runner.start_without_repeats(movements, "record_id", output_path, apply_batch, pace)
 
 
 def read_two_leg_totals(spark: SparkSession, output_path: str) -> DataFrame:
@@ -160,7 +151,7 @@ def follow_airport_windows(
             sum_or_zero(delay).alias("total_delay"),
         )
         runner.upsert_once(late_reports, reports.where(late), batch_id)
-        runner.upsert_once(windows, _plus_stored(increments, windows), batch_id)
+        runner.upsert_once(windows, runner.plus_stored(increments, windows), batch_id)
 
     reports = (
         runner.table_stream(spark, input_path, "flights", pace)
@@ -168,9 +159,8 @@ def follow_airport_windows(
         .withColumn("planned_at", moment("flight_date", "crs_dep_time"))
         .select(*RECENCY, "origin", "planned_at", "cancelled", "dep_delay_minutes")
         .where(not_null("origin", "planned_at"))
-        .dropDuplicates(["record_id"])
     )
-    return runner.start(reports, output_path, apply_batch, pace)
+    return runner.start_without_repeats(reports, "record_id", output_path, apply_batch, pace)
 
 
 def read_airport_windows(spark: SparkSession, output_path: str) -> DataFrame:

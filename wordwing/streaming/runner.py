@@ -9,8 +9,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from wordwing.functions.numeric import sums
+from wordwing.plans.scratch import materialize, materialize_and_measure
 from wordwing.plans.skew import lookup_join
 from wordwing.sources import files
 from wordwing.sources.keyed_table import KeyedTable
@@ -20,6 +23,8 @@ from wordwing.sources.tables import is_parquet
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+BatchFunction = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -58,28 +63,17 @@ def line_stream(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     return _reader(spark, pace).text(_watchable(spark, path)).toDF("line")
 
 
-def start(
-    stream: DataFrame, folder: str, apply_batch: Callable[[DataFrame, int], None], pace: Pace
-) -> StreamingQuery:
-    """Start passing a stream's new and updated rows to ``apply_batch``, resuming where it stopped."""
-
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
-        # Counting runs the batch to its end, which commits its state even if every table skips it.
-        batch.persist().count()
-        try:
-            apply_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
+def start(stream: DataFrame, folder: str, apply_batch: BatchFunction, pace: Pace) -> StreamingQuery:
+    """Pass a stream's new and updated rows to ``apply_batch``, from where it last stopped."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
     with _state_on_disk(stream.sparkSession):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Use RocksDB unless the session names a store: no row is ever too late, so state only grows."""
+    """Use RocksDB unless the session names a store, so that state is not bound by the heap."""
     if spark.conf.get(STATE_STORE_SETTING, None):
         yield
         return
@@ -104,3 +98,39 @@ def upsert_once(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
 def touched_rows(table: KeyedTable, batch: DataFrame, column: str) -> DataFrame:
     """The table's rows whose value in ``column`` occurs in the batch."""
     return lookup_join(table.read(), batch.select(column).distinct(), [column])
+
+
+def plus_stored(increments: DataFrame, table: KeyedTable) -> DataFrame:
+    """Each row of ``increments`` with the table's row of the same key added to it."""
+    if not table.exists():
+        return increments
+    keys = list(table.keys)
+    stored = table.read().join(increments, keys, "left_semi")
+    return increments.unionByName(stored).groupBy(*keys).agg(*sums(*stored.drop(*keys).columns))
+
+
+def start_without_repeats(
+    stream: DataFrame, id_column: str, folder: str, apply_batch: BatchFunction, pace: Pace
+) -> StreamingQuery:
+    """Like ``start``, but ``apply_batch`` gets a row only the first time that its id arrives.
+
+    A repeat may come after any time, so every id must be remembered. A table does that far more
+    compactly than streaming state: only the batch's range of ids is read from it, and copies are
+    merged before the shuffle rather than all sent to one task. The ids are recorded last, so a
+    replayed batch finds the same rows new.
+    """
+    seen = KeyedTable(stream.sparkSession, f"{folder}/seen", [id_column])
+
+    def apply_new_rows(batch: DataFrame, batch_id: int) -> None:
+        if not is_due(seen, batch_id):
+            return
+        rows, ids = materialize_and_measure(
+            batch.distinct(), first=F.min(id_column), last=F.max(id_column)
+        )
+        if seen.exists():
+            in_range = seen.read().where(F.col(id_column).between(ids["first"], ids["last"]))
+            rows = materialize(rows.join(in_range, id_column, "left_anti"))
+        apply_batch(rows, batch_id)
+        seen.upsert(rows.select(id_column), batch=batch_id)
+
+    return start(stream, folder, apply_new_rows, pace)

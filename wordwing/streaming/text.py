@@ -1,7 +1,5 @@
 """Word counts, the index, search alerts and search trends, kept current as files arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,8 +25,13 @@ def follow_word_counts(
 ) -> StreamingQuery:
     """Keep a table of word counts up to date while text files arrive."""
     table = _word_counts(spark, output_path)
+
+    def apply_batch(updated: DataFrame, batch_id: int) -> None:
+        # These are totals, not increments, so a replayed batch can simply be written again.
+        table.upsert(updated, batch=batch_id)
+
     counts = words.word_counts(runner.line_stream(spark, input_path, pace))
-    return runner.start(counts, output_path, partial(runner.upsert_once, table), pace)
+    return runner.start(counts, output_path, apply_batch, pace)
 
 
 def read_word_counts(spark: SparkSession, output_path: str) -> DataFrame:
@@ -50,18 +53,19 @@ def follow_index(
     """
     table = _index(spark, output_path)
 
-    def apply_batch(forward: DataFrame, batch_id: int) -> None:
+    def apply_batch(lines: DataFrame, batch_id: int) -> None:
         if not runner.is_due(table, batch_id):
             return
+        forward, n_docs = index.Corpus.of(parse_documents(lines))
         standing = F.struct((-F.col("tf")).alias("minus_tf"), *index.TIE_BREAK)
         terms = index.term_lists(index.postings(forward), standing, index.TIE_BREAK)
         if table.exists():
             terms = _merge_term_lists(terms, table.read())
-        table.upsert(terms, batch=batch_id, n_docs=table.notes().get("n_docs", 0) + forward.count())
+        table.upsert(terms, batch=batch_id, n_docs=table.notes().get("n_docs", 0) + n_docs)
 
     lines = runner.table_stream(spark, input_path, "doc_lines", pace)
-    documents = parse_documents(lines.repartition(limits.task_count(spark), "line_id"))
-    return runner.start(index.forward_index(documents), output_path, apply_batch, pace)
+    spread = lines.repartition(limits.task_count(spark), "line_id")
+    return runner.start(spread, output_path, apply_batch, pace)
 
 
 def _merge_term_lists(new: DataFrame, stored: DataFrame) -> DataFrame:
@@ -73,12 +77,12 @@ def _merge_term_lists(new: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def read_index(spark: SparkSession, output_path: str) -> DataFrame:
+def read_followed_index(spark: SparkSession, output_path: str) -> DataFrame:
     """Every term so far with its ``df``, ``idf`` and best documents, ``top_line_ids``."""
     table = _index(spark, output_path)
     version = table.version()
     terms = table.read(version)
-    idf = index.idf(F.lit(table.commit(version).notes["n_docs"]))
+    idf = index.idf(table.commit(version).notes["n_docs"])
     return terms.select("term", "df", idf.alias("idf"), F.col("best.line_id").alias("top_line_ids"))
 
 
@@ -99,8 +103,8 @@ def follow_alerts(
         runner.upsert_once(table, alerts, batch_id)
 
     edits = runner.table_stream(spark, edits_path, "doc_edits", pace)
-    versions = edits.where(F.col("body").isNotNull()).dropDuplicates(["edit_id"])
-    return runner.start(versions, output_path, apply_batch, pace)
+    versions = edits.where(F.col("body").isNotNull())
+    return runner.start_without_repeats(versions, "edit_id", output_path, apply_batch, pace)
 
 
 def read_alerts(spark: SparkSession, output_path: str) -> DataFrame:
@@ -124,21 +128,19 @@ def follow_search_trends(
     counts = KeyedTable(spark, f"{output_path}/counts", ["window_start", "term"])
     trends = _trends(spark, output_path)
 
-    def apply_batch(updated: DataFrame, batch_id: int) -> None:
-        runner.upsert_once(counts, updated, batch_id)
-        windows = runner.touched_rows(counts, updated, "window_start")
+    def apply_batch(searches: DataFrame, batch_id: int) -> None:
+        term = F.explode(F.array_distinct(STANDARD_ANALYZER.terms("phrase")))
+        terms = searches.withColumn("term", term)
+        increments = terms.groupBy(*counts.keys).agg(F.count("*").alias("n"))
+        runner.upsert_once(counts, runner.plus_stored(increments, counts), batch_id)
+        windows = runner.touched_rows(counts, searches, "window_start")
         best = top_per_group(windows, ["window_start"], [F.col("n").desc(), "term"], k)
         runner.upsert_once(trends, best.select("window_start", "rank", "term", "n"), batch_id)
 
-    term_counts = (
-        runner.table_stream(spark, input_path, "searches", pace)
-        .dropDuplicates(["search_id"])
-        .withColumn("term", F.explode(F.array_distinct(STANDARD_ANALYZER.terms("phrase"))))
-        .groupBy(F.window("searched_at", window), "term")
-        .agg(F.count("*").alias("n"))
-        .select(F.col("window.start").alias("window_start"), "term", "n")
+    searches = runner.table_stream(spark, input_path, "searches", pace).select(
+        "search_id", F.window("searched_at", window)["start"].alias("window_start"), "phrase"
     )
-    return runner.start(term_counts, output_path, apply_batch, pace)
+    return runner.start_without_repeats(searches, "search_id", output_path, apply_batch, pace)
 
 
 def read_search_trends(spark: SparkSession, output_path: str) -> DataFrame:
