@@ -121,6 +121,13 @@ def test_typed_load_adds_only_new_lines(spark, tmp_path):
     assert list(tmp_path.glob("typed/data/*/flight_year=2008/flight_month=2"))
 
 
+def test_typed_load_tells_apart_files_of_one_name_in_different_folders(spark, tmp_path):
+    for month in (1, 2):
+        source = delivery(tmp_path / str(month), flight(month))
+        loaded = flights.load_typed(spark, source, f"{tmp_path}/typed")
+    assert_rows(loaded.select("flight_num"), [(1,), (2,)])
+
+
 def test_validation_quarantines_every_line_that_is_not_ok(spark, tmp_path):
     source = delivery(tmp_path / "in", flight(), flight(delay="NA"), flight(origin=""))
     flights.validate_files(spark, source, f"{tmp_path}/quarantine")

@@ -110,11 +110,12 @@ def test_phrase_hits_overlap_and_skip_dropped_words(spark):
 
 def test_validation_writes_documents_and_quarantine(spark, tmp_path):
     source = text_files(tmp_path / "in", dump=["a\tx", "a\tx\ty", "none"])
+    name = f"file:{source}/dump.txt"
     jobs.validate_dump(spark, source, str(tmp_path / "out"))
     assert_rows(spark.read.parquet(f"{tmp_path}/out/documents"), [(1, "a", "x")])
     assert_rows(
         spark.read.parquet(f"{tmp_path}/out/quarantine"),
-        [(2, "dump.txt", "a\tx\ty", "extra_tabs"), (3, "dump.txt", "none", "no_content")],
+        [(2, name, "a\tx\ty", "extra_tabs"), (3, name, "none", "no_content")],
     )
 
 
@@ -170,3 +171,12 @@ def test_a_stopped_edit_leaves_the_old_index_and_is_finished_later(
         editable_index.apply_edits(spark, edits, index_path)
     assert_rows(editable_index.read_index(spark, index_path), before)
     assert_rows(editable_index.apply_edits(spark, edits, index_path), EDITED_INDEX)
+
+
+def test_unlisted_documents_move_up_when_listed_ones_go(spark, tmp_path):
+    keys, path = [f"{n:02}" for n in range(22)], f"{tmp_path}/index"
+    dump = text_files(tmp_path / "in", dump=[f"{key}\tcat" for key in keys])
+    editable_index.create_index(spark, dump, path)
+    edits = [(1, "00", MONDAY, None), (2, "01", MONDAY, "dog dog cat")]
+    edited = editable_index.apply_edits(spark, add_rows(tmp_path, "doc_edits", edits), path)
+    assert_rows(edited.drop("idf"), [("cat", 21, keys[2:]), ("dog", 1, ["01"])])

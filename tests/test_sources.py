@@ -23,7 +23,7 @@ def test_text_lines_get_the_same_numbers_however_files_are_split(spark, tmp_path
     contents = {name: [f"{name} line {n}" for n in range(1, 41)] for name in ("b", "a", "c d+%")}
     source = text_files(tmp_path, empty=[], **contents)
     in_order = [
-        (f"{name}.txt", position, line)
+        (f"file:{tmp_path}/{name}.txt", position, line)
         for name in sorted(contents)
         for position, line in enumerate(contents[name], 1)
     ]
@@ -86,7 +86,7 @@ def test_strict_reading_fails_on_the_first_fault(spark, tmp_path, line, problem)
     source = text_files(tmp_path, good=[CSV_HEADER, csv_line(flight())])
     assert flight_csv.read_flight_csv(spark, source, strict=True).count() == 1
     text_files(tmp_path, bad=[line])
-    with pytest.raises(PySparkException, match=f"{problem}: bad.txt"):
+    with pytest.raises(PySparkException, match=f"{problem}: .*bad.txt"):
         flight_csv.read_flight_csv(spark, source, strict=True).count()
 
 

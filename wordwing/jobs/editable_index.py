@@ -9,9 +9,9 @@ index or the new one, and a run that stopped between the two writes is made good
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordwing.operators import index
+from wordwing.operators import index, term_lists
 from wordwing.plans.ordering import latest_per_key
-from wordwing.plans.scratch import materialize
+from wordwing.plans.scratch import materialize_and_measure
 from wordwing.plans.skew import lookup_join
 from wordwing.sources.documents import read_documents
 from wordwing.sources.keyed_table import KeyedTable
@@ -68,27 +68,42 @@ def read_index(spark: SparkSession, index_path: str) -> DataFrame:
     version = terms.version()
     present = terms.read(version).where(F.col("df") > 0)
     idf = index.idf(terms.commit(version).notes["n_docs"])
-    return present.select("term", "df", idf.alias("idf"), F.col("best").alias("top_keys"))
+    return present.select("term", "df", idf.alias("idf"), F.col("best.doc_key").alias("top_keys"))
 
 
 def _catch_up(documents: KeyedTable, terms: KeyedTable) -> None:
-    """Bring ``terms`` in line with ``documents``, redoing only the terms that an edit touched."""
-    version, reflected = documents.version(), terms.notes().get("reflects", 0)
-    if reflected == version:
+    """Bring ``terms`` in line with ``documents``, rewriting only the terms that edits touched."""
+    version, noted = documents.version(), terms.notes()
+    if noted.get("reflects") == version:
         return
-    current = documents.read(version)
-    notes = {"reflects": version, "n_docs": current.where(~F.col("deleted")).count()}
-    entries = index.postings(current).select("term", "doc_key", "tf")
-    edited = documents.keys_upserted_since(reflected)
+    current = _present(documents, version)
+    edited = documents.keys_upserted_since(noted.get("reflects", 0))
     if edited is None:
-        terms.replace(_term_rows(entries), **notes)
+        terms.replace(_lists(index.postings(current)), reflects=version, n_docs=current.count())
         return
-    old_and_new = documents.read(reflected).union(current).select("doc_key", "counts.term")
-    touched = lookup_join(old_and_new, edited, ["doc_key"]).select(F.explode("term").alias("term"))
-    touched = materialize(touched.distinct())
-    redone = _term_rows(lookup_join(entries, touched, ["term"]))
-    terms.upsert(touched.join(redone, "term", "left").fillna({"df": 0}), **notes)
+
+    earlier = _present(documents, noted["reflects"])
+    both = earlier.withColumn("sign", F.lit(-1)).union(current.withColumn("sign", F.lit(1)))
+    changed, growth = materialize_and_measure(
+        lookup_join(both, edited, ["doc_key"]), n_docs=F.sum("sign")
+    )
+    removed, added = (
+        _lists(index.postings(changed.where(F.col("sign") == sign))) for sign in (-1, 1)
+    )
+    revised, found = materialize_and_measure(
+        term_lists.revise(terms.read(), removed, added), unsure=F.count_if("unsure")
+    )
+    rows = revised.where(~F.col("unsure")).drop("unsure")
+    if found["unsure"]:
+        unsure = revised.where("unsure").select("term", "df")
+        postings = lookup_join(index.postings(current), unsure, ["term"], counted_in="df")
+        rows = rows.unionByName(_lists(postings))
+    terms.upsert(rows, reflects=version, n_docs=noted["n_docs"] + growth["n_docs"])
+
+
+def _present(documents: KeyedTable, version: int) -> DataFrame:
+    return documents.read(version).where(~F.col("deleted")).select("doc_key", "counts")
 
 
-def _term_rows(entries: DataFrame) -> DataFrame:
-    return index.term_lists(entries, "doc_key", tie_break=["doc_key"])
+def _lists(postings: DataFrame) -> DataFrame:
+    return term_lists.build(postings, tie_break=["doc_key"])

@@ -11,13 +11,7 @@ from wordwing.sources import files
 from wordwing.sources.flight_csv import sift
 from wordwing.sources.keyed_table import KeyedTable
 from wordwing.sources.lines import LINE_KEY, open_quarantine, read_lines
-from wordwing.sources.outputs import (
-    REJECTED,
-    publish_table,
-    read_text,
-    write_parquet,
-    write_text,
-)
+from wordwing.sources.outputs import REJECTED, publish_table, write_parquet, write_text
 from wordwing.sources.tables import read_as
 
 
@@ -67,10 +61,10 @@ def carrier_monthly_report(
             keep=operated,
             mentioning=[str(year)],
         )
-        report = monthly_report.report_lines(monthly_report.totals(delivery.records))
+        report = materialize(monthly_report.report_lines(monthly_report.totals(delivery.records)))
         write_text(report.orderBy("airline"), draft)
         write_parquet(delivery.rejects, f"{draft}/{REJECTED}")
-    return read_text(spark, output_path, report.schema)
+    return report
 
 
 def keep_current_records(spark: SparkSession, flights_path: str, output_path: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from wordwing.functions.fields import with_types
 from wordwing.operators import monthly_report, store
 from wordwing.operators.flights import REPORT_YEAR
-from wordwing.plans.skew import lookup_join
+from wordwing.plans.scratch import materialize
+from wordwing.plans.skew import lookup_join, semi_join
 from wordwing.sources import files, flight_csv
 from wordwing.sources.flight_store import (
     damaged,
@@ -19,13 +20,7 @@ from wordwing.sources.flight_store import (
 )
 from wordwing.sources.keyed_table import KeyedTable
 from wordwing.sources.lines import LINE_KEY, open_quarantine, read_lines
-from wordwing.sources.outputs import (
-    REJECTED,
-    publish_table,
-    read_text,
-    write_parquet,
-    write_text,
-)
+from wordwing.sources.outputs import REJECTED, publish_table, write_parquet, write_text
 from wordwing.sources.tables import spread
 
 
@@ -80,11 +75,11 @@ def store_monthly_report(
     rows = read_store(spark, store_path, year)
     operated = unpack(rows).where(monthly_report.not_cancelled(numeric_flag))
     delays = operated.select(*monthly_report.delay_columns(key_piece("unique_carrier")))
-    report = monthly_report.report_lines(monthly_report.totals(delays))
+    report = materialize(monthly_report.report_lines(monthly_report.totals(delays)))
     with files.new_output(spark, output_path) as draft:
         write_text(report.orderBy("airline"), draft)
         write_parquet(damaged(rows), f"{draft}/{REJECTED}")
-    return read_text(spark, output_path, report.schema)
+    return report
 
 
 def unpack_store(spark: SparkSession, store_path: str, output_path: str) -> DataFrame:
@@ -177,7 +172,7 @@ def _catch_up_totals(table: KeyedTable, totals: KeyedTable, year: int) -> None:
         updated = monthly_report.year_totals(unpack(table.read(version)), year)
     else:
         removed, added = (
-            monthly_report.year_totals(unpack(table.read(v).join(keys, "row_key", "semi")), year)
+            monthly_report.year_totals(unpack(semi_join(table.read(v), keys)), year)
             for v in (reflected, version)
         )
         updated = monthly_report.adjusted_totals(totals.read(), removed, added)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wordwing.functions.numeric import not_null
 from wordwing.plans.scratch import materialize
-from wordwing.plans.skew import lookup_join, salted_join
+from wordwing.plans.skew import lookup_join
 
 # How many occurrences of each term are assumed before any is seen.
 SMOOTHING = 12.0
@@ -53,7 +53,7 @@ def _in_millionths(value: Column) -> Column:
 def predict(forward: DataFrame, model: DataFrame) -> DataFrame:
     """Each document's most likely ``topic``; null only if the model is empty."""
     return (
-        salted_join(_evidence(forward, "line_id"), model, ["term"], "left")
+        lookup_join(_evidence(forward, "line_id"), model, ["term"], "left")
         .groupBy("line_id", "topic")
         .agg(F.sum(_in_millionths(F.col("strength") * F.col("weight"))).alias("score"))
         .groupBy("line_id")

@@ -130,13 +130,6 @@ def in_rank_order(entry: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.struct("rank", value.alias("entry"))))["entry"]
 
 
-def term_lists(entries: DataFrame, entry: Column | str, tie_break: Sequence[str]) -> DataFrame:
-    """From postings, a row per term with its ``df`` and, as ``best``, its top ``entry`` values."""
-    top = top_per_group(entries, ["term"], [F.col("tf").desc(), *tie_break], DOCS_PER_TERM)
-    lists = top.groupBy("term").agg(in_rank_order(entry).alias("best"))
-    return entries.groupBy("term").agg(F.count("*").alias("df")).join(lists.hint("merge"), "term")
-
-
 def posting_lines(ranked: DataFrame, entries_per_line: int = MAX_ENTRIES_PER_LINE) -> DataFrame:
     """Ranked postings as text: per term, ``id:tf`` entries joined by tabs, in ``postings``.
 

@@ -43,15 +43,17 @@ def _tile_grid(sizes: DataFrame, keys: Sequence[str], tile_side: int) -> DataFra
 def _deal(rows: DataFrame, keys: Sequence[str], grid: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row in one band of its own side and copy it to every band of the other side.
 
-    The partition number is hashed along with the row so that exact copies spread out too.
+    The partition number is hashed along with the row so that exact copies spread out too. Floats
+    are left out: a sum may differ in its last bit when a lost task is run again.
     """
+    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
     own_bands, other_bands = (F.coalesce(f"_{side}_bands", F.lit(1)) for side in (own, other))
     return (
         rows.withColumn("_key", F.xxhash64(*keys))
         .join(F.broadcast(grid), "_key", "left")
         .select(
             *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), own_bands).alias(f"_{own}"),
+            F.pmod(F.xxhash64(*exact, F.spark_partition_id()), own_bands).alias(f"_{own}"),
             F.explode(F.sequence(F.lit(0).cast("bigint"), other_bands - 1)).alias(f"_{other}"),
         )
     )
@@ -127,6 +129,12 @@ def fan_out_join(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> Da
     return tiled_join(rows, matches, keys)
 
 
+def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows``, one per key, whose key is ``wanted``; unshuffled if that measures small."""
+    wanted, small = _measured(wanted)
+    return rows.join(wanted.hint("broadcast" if small else "merge"), wanted.columns, "left_semi")
+
+
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     """A table, checkpointed, and whether it turned out small enough to broadcast."""
     row_bytes = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in table.schema)

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +10,7 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -37,6 +37,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return fs.getContentSummary(location).getLength()
 
 
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, from its footer."""
+    fs, location = _locate(spark, path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(location, fs.getConf())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getRowGroups().size()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when the files at ``path``, which may be a glob, do."""
     fs, location = _locate(spark, path)
@@ -72,22 +81,16 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small text file, such as a commit record."""
     fs, location = _locate(spark, path)
-    stream = fs.open(location)
-    try:
+    with closing(fs.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, which readers see whole or not at all."""
     with _draft_of(spark, path) as draft:
         fs, location = _locate(spark, draft)
-        stream = fs.create(location, False)
-        try:
+        with closing(fs.create(location, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
 
 @contextmanager

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwing.plans.ordering import running_totals
+from wordwing.plans.scratch import materialize
 from wordwing.plans.skew import lookup_join
 from wordwing.sources.keyed_table import KeyedTable
 from wordwing.sources.schemas import LINES
@@ -26,7 +27,7 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
     """The lines at ``path`` as ``line_id``, ``file_name``, ``position`` and ``line``.
 
     ``line_id`` orders the whole delivery. ``position`` identifies a line within its file and
-    stays the same when other files come or go. Numbering text files takes a second pass over
+    stays the same when other files come or go. Numbering text files takes a checkpoint of
     them, so there both are null unless ``numbered`` is set.
     """
     if is_parquet(path):
@@ -49,24 +50,23 @@ def with_position(table: DataFrame) -> DataFrame:
 
 
 def _file_name() -> Column:
-    """The name of a row's file. Spark gives it as in a URI, where a plus sign is not a space."""
-    escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    """The full name of a row's file, which tells apart files of one name in different folders.
+
+    Spark gives it as a URI, where a plus sign does not stand for a space.
+    """
+    escaped = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
     return F.url_decode(escaped).alias("file_name")
 
 
 def _number_lines(text: DataFrame) -> DataFrame:
     """Number lines from 1 by file path and place in the file, however the files are split.
 
-    Rows of one split get consecutive serial numbers, so only the splits need to be ordered.
+    Rows of one split get consecutive serial numbers, so only the splits need to be ordered. The
+    lines are checkpointed because a second scan could be split differently.
     """
-    split = ["file_path", "file_block_start"]
-    lines = text.select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        _file_name(),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
-    )
+    split = ["file_name", "file_block_start"]
+    serial, line = F.monotonically_increasing_id().alias("serial"), F.col("value").alias("line")
+    lines = materialize(text.select(_file_name(), "_metadata.file_block_start", serial, line))
     splits = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("serial").alias("last"))
     splits = running_totals(splits, [], split, {"last_id": F.col("n")})
     splits = running_totals(splits, split[:1], split[1:], {"last_position": F.col("n")})

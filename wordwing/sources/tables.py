@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordwing.sources import files
 from wordwing.sources.schemas import TABLES
 
-ROW_GROUP_BYTES = 128 * 1024 * 1024
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,13 +33,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(scan: DataFrame, id_column: str) -> DataFrame:
     """Give every core a share of a small Parquet scan whose rows are costly to parse.
 
-    Parquet splits only between row groups, so a table with fewer row groups than cores would
-    leave cores idle. Larger tables are returned as they are and never shuffled here.
+    Spark splits Parquet only between row groups, and not into very small pieces. A table that has
+    enough splits for all cores is returned as it is, so large ones are never shuffled here.
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    paths = [unquote(uri) for uri in scan.inputFiles()]
-    if len(paths) >= cores:
-        return scan
-    row_groups = sum(files.size_in_bytes(spark, path) // ROW_GROUP_BYTES + 1 for path in paths)
-    return scan.repartition(cores, id_column) if row_groups < cores else scan
+    paths = [unquote(uri) for uri in scan.inputFiles()[:cores]]
+    n_splits = sum(_split_count(spark, path) for path in paths) if len(paths) < cores else cores
+    return scan.repartition(cores, id_column) if n_splits < cores else scan
+
+
+def _split_count(spark: SparkSession, path: str) -> int:
+    by_size = files.size_in_bytes(spark, path) // SMALLEST_SPLIT_BYTES + 1
+    return by_size if by_size == 1 else min(by_size, files.row_group_count(spark, path))

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wordwing.functions.numeric import sums
 from wordwing.plans.scratch import materialize, materialize_and_measure
-from wordwing.plans.skew import lookup_join
+from wordwing.plans.skew import lookup_join, semi_join
 from wordwing.sources import files
 from wordwing.sources.keyed_table import KeyedTable
 from wordwing.sources.schemas import TABLES
@@ -42,7 +42,8 @@ CATCH_UP = Pace()
 
 
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
+    # By default Spark skips a file that is over a week older than the newest that it has seen.
+    return spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
 
 
 def _watchable(spark: SparkSession, path: str) -> str:
@@ -105,7 +106,7 @@ def plus_stored(increments: DataFrame, table: KeyedTable) -> DataFrame:
     if not table.exists():
         return increments
     keys = list(table.keys)
-    stored = table.read().join(increments, keys, "left_semi")
+    stored = semi_join(table.read(), increments.select(*keys))
     return increments.unionByName(stored).groupBy(*keys).agg(*sums(*stored.drop(*keys).columns))
 
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordwing.functions.numeric import or_zero
 from wordwing.functions.text import STANDARD_ANALYZER
-from wordwing.operators import index, search, words
+from wordwing.operators import index, search, term_lists, words
 from wordwing.plans import limits
 from wordwing.plans.ordering import top_per_group
 from wordwing.sources.documents import parse_documents
@@ -57,10 +56,9 @@ def follow_index(
         if not runner.is_due(table, batch_id):
             return
         forward, n_docs = index.Corpus.of(parse_documents(lines))
-        standing = F.struct((-F.col("tf")).alias("minus_tf"), *index.TIE_BREAK)
-        terms = index.term_lists(index.postings(forward), standing, index.TIE_BREAK)
+        terms = term_lists.build(index.postings(forward), index.TIE_BREAK)
         if table.exists():
-            terms = _merge_term_lists(terms, table.read())
+            terms = term_lists.extend(table.read(), terms)
         table.upsert(terms, batch=batch_id, n_docs=table.notes().get("n_docs", 0) + n_docs)
 
     lines = runner.table_stream(spark, input_path, "doc_lines", pace)
@@ -68,15 +66,6 @@ def follow_index(
     return runner.start(spread, output_path, apply_batch, pace)
 
 
-def _merge_term_lists(new: DataFrame, stored: DataFrame) -> DataFrame:
-    both = F.sort_array(F.concat("best", F.coalesce("old_best", F.array())))
-    return new.join(stored.toDF("term", "old_df", "old_best"), "term", "left").select(
-        "term",
-        (F.col("df") + or_zero("old_df")).alias("df"),
-        F.slice(both, 1, index.DOCS_PER_TERM).alias("best"),
-    )
-
-
 def read_followed_index(spark: SparkSession, output_path: str) -> DataFrame:
     """Every term so far with its ``df``, ``idf`` and best documents, ``top_line_ids``."""
     table = _index(spark, output_path)
