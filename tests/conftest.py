@@ -1,12 +1,11 @@
 """Shared fixtures. The sample tables are found through the TEST_DATA_DIR variable."""
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from tests.samples import awkward_tables, write_tables
-from wordwing.plans import limits
+from tests.settings import AS_IF_HUGE, session_settings
 from wordwing.session import build_session
 
 
@@ -15,6 +14,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.host": "127.0.0.1",
         "spark.driver.bindAddress": "127.0.0.1",
     }
@@ -39,30 +39,7 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @pytest.fixture
 def as_if_huge(spark):
-    """Make a few rows take the paths meant for huge input: tiles, blocks and no broadcasts."""
-    settings = {
-        limits.ROWS_PER_TASK: "3",
-        limits.BROADCAST_BYTES: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_HUGE):
         yield

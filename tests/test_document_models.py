@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_rows, rows_of, sql_rows
-from tests.conftest import session_settings
 from tests.samples import add_rows, frame, numbered, text_files
+from tests.settings import session_settings
 from wordwing.jobs import models as jobs
 from wordwing.operators import index, similarity, vectors
 from wordwing.plans import limits
@@ -88,7 +88,7 @@ def check_latent_space(spark, data_dir, output):
 
 
 def test_latent_directions_are_orthonormal_and_nearly_the_best(spark, sample_dir, tmp_path):
-    with session_settings(spark, {limits.ROWS_PER_TASK: "5000"}):
+    with session_settings(spark, {limits.ROWS_PER_TASK: "1000"}):
         check_latent_space(spark, sample_dir, f"{tmp_path}/out")
 
 

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, sql_rows
-from tests.conftest import session_settings
 from tests.samples import flight, frame
+from tests.settings import session_settings
 from wordwing.operators import itineraries, pagerank
 from wordwing.plans import limits
 from wordwing.queries import networks

@@ -1,8 +1,12 @@
 """Every query that SQL can state gives the same columns, types and rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 
 from tests.compare import assert_matches_sql, sql_rows
+from tests.settings import AS_IF_HUGE, session_settings
 from wordwing.queries import (
     connections,
     delays,
@@ -100,11 +104,40 @@ CASES = [
 pytestmark = pytest.mark.parametrize("query, sql", CASES, ids=[case[0].__name__ for case in CASES])
 
 
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
+@contextmanager
+def comparing(request, spark, data_dir):
+    """Start the comparisons of a class's selected tests, a few at a time.
+
+    On small tables a query spends its time planning, on one core, so this is much faster.
+    """
+
+    def compare(query, sql):
+        assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case["query"]: pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def comparisons(request, spark, sample_dir):
+        with comparing(request, spark, sample_dir) as started:
+            yield started
+
+    def test_matches(self, comparisons, query, sql):
+        comparisons[query].result()
+
 
+class TestOnAwkwardTablesWithThePlansForHugeInput:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def comparisons(request, spark, awkward_dir):
+        with session_settings(spark, AS_IF_HUGE), comparing(request, spark, awkward_dir) as started:
+            yield started
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_on_awkward_tables_with_the_plans_for_huge_input(spark, awkward_dir, query, sql):
-    assert sql_rows(awkward_dir, sql), "the made-up tables should give this query some work"
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+    def test_matches(self, comparisons, awkward_dir, query, sql):
+        assert sql_rows(awkward_dir, sql), "the made-up tables should give this query some work"
+        comparisons[query].result()

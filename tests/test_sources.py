@@ -9,9 +9,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.compare import assert_rows
-from tests.conftest import session_settings
 from tests.faults import Stopped, stop_before_commit
 from tests.samples import CSV_HEADER, csv_line, flight, frame, numbered, text_files
+from tests.settings import session_settings
 from wordwing.sources import files, flight_csv, keyed_table
 from wordwing.sources.keyed_table import KeyedTable
 from wordwing.sources.lines import read_lines

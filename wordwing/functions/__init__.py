@@ -1 +1 @@
-"""Column expressions: words and terms, raw field parsing, clock times and arithmetic."""
+"""Column expressions for text, raw fields, clock times and arithmetic, and array helpers."""

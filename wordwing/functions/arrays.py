@@ -1,4 +1,4 @@
-"""Moving between Arrow columns and numpy arrays inside tasks."""
+"""Small Arrow and numpy helpers for the code that runs inside tasks."""
 
 import numpy as np
 import pyarrow as pa
@@ -23,3 +23,29 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     """A matrix as a column with one list for each row."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """For every position up to the length, the sum of the values before it."""
+    return np.concatenate([[0], np.cumsum(values)])
+
+
+def weights_above(
+    values: np.ndarray, weights: np.ndarray, ranges: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """For each range of positions, the summed weight of its values that exceed its limit.
+
+    ``ranges`` has a row of starts and a row of ends; all numbers are integers from 0. The values
+    are parted bit by bit from the top, as in a wavelet matrix, and every range follows the bits of
+    its limit. Where the limit has a 0, the values with a 1 are the larger and are counted.
+    """
+    totals = np.zeros(len(limits), np.int64)
+    for bit in reversed(range(int(max(values.max(initial=0), limits.max(initial=0))).bit_length())):
+        ones, limit_has_one = ((numbers >> bit) & 1 == 1 for numbers in (values, limits))
+        weight_to_start, weight_to_end = prefix_sums(weights * ones)[ranges]
+        totals += (weight_to_end - weight_to_start) * ~limit_has_one
+        n_ones = prefix_sums(ones)[ranges]
+        ranges = np.where(limit_has_one, (~ones).sum() + n_ones, ranges - n_ones)
+        zeros_first = np.argsort(ones, kind="stable")
+        values, weights = values[zeros_first], weights[zeros_first]
+    return totals

@@ -10,10 +10,10 @@ from wordwing.plans.scratch import materialize
 from wordwing.plans.skew import lookup_join, semi_join
 from wordwing.sources import files, flight_csv
 from wordwing.sources.flight_store import (
-    damaged,
     key_piece,
     open_store,
     read_store,
+    sift_stored,
     stored_columns,
     unpack,
     with_year,
@@ -21,7 +21,6 @@ from wordwing.sources.flight_store import (
 from wordwing.sources.keyed_table import KeyedTable
 from wordwing.sources.lines import LINE_KEY, open_quarantine, read_lines
 from wordwing.sources.outputs import REJECTED, publish_table, write_parquet, write_text
-from wordwing.sources.tables import spread
 
 
 def _winning_rows(spark: SparkSession, input_path: str, store_path: str) -> DataFrame:
@@ -72,21 +71,22 @@ def store_monthly_report(
 
     The carrier is taken from the row key. Rows that cannot be unpacked go to ``_rejected``.
     """
-    rows = read_store(spark, store_path, year)
-    operated = unpack(rows).where(monthly_report.not_cancelled(numeric_flag))
-    delays = operated.select(*monthly_report.delay_columns(key_piece("unique_carrier")))
-    report = materialize(monthly_report.report_lines(monthly_report.totals(delays)))
     with files.new_output(spark, output_path) as draft:
+        delays, rejects = sift_stored(
+            read_store(spark, store_path, year),
+            monthly_report.delay_columns(key_piece("unique_carrier")),
+            keep=monthly_report.not_cancelled(numeric_flag),
+        )
+        report = materialize(monthly_report.report_lines(monthly_report.totals(delays)))
         write_text(report.orderBy("airline"), draft)
-        write_parquet(damaged(rows), f"{draft}/{REJECTED}")
+        write_parquet(rejects, f"{draft}/{REJECTED}")
     return report
 
 
 def unpack_store(spark: SparkSession, store_path: str, output_path: str) -> DataFrame:
     """Migrate the store to a table of 55 typed columns, partitioned by ``flight_year``."""
-    rows = spread(read_store(spark, store_path), "row_key")
-    typed = with_types(unpack(rows).select("row_key", "fields"))
-    return publish_table(typed, output_path, ["flight_year"], rejects=damaged(rows))
+    unpacked, rejects = sift_stored(read_store(spark, store_path), ["row_key", "fields"])
+    return publish_table(with_types(unpacked), output_path, ["flight_year"], rejects)
 
 
 def log_changes(

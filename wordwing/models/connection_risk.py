@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordwing.functions.numeric import sum_or_zero, sums
-from wordwing.operators.layovers import planned_connections
+from wordwing.operators import planned_connections
 
 # The ranges of planned layover, in minutes, both ends included.
 LAYOVERS = ((30, 44), (45, 59), (60, 89), (90, 119), (120, 149), (150, 180))
@@ -25,11 +25,10 @@ COUNTS = ("n_learned", "missed_learned", "n_held_out", "missed_held_out")
 
 def _counts(flights: DataFrame, cutoff: date) -> DataFrame:
     """Connections and misses before and from ``cutoff``, for every layover at every stop."""
-    kept = F.col("n_planned") - F.col("n_disrupted")
     past = F.col("day") < F.lit(cutoff)
-    values = [F.when(period, n) for period in (past, ~past) for n in (kept, F.col("n_missed"))]
+    values = [F.when(period, F.col(n)) for period in (past, ~past) for n in ("n_kept", "n_missed")]
     seen = (
-        planned_connections(flights, LAYOVERS)
+        planned_connections.daily_counts(flights, LAYOVERS)
         .groupBy("stop", "shortest")
         .agg(*(F.sum(value).alias(name) for name, value in zip(COUNTS, values)))
     )

@@ -6,7 +6,6 @@ needs and does its share in numpy. No dense matrix is ever collected or broadcas
 term is no heavier than others: it comes once per block.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -20,6 +19,8 @@ from wordwing.plans import limits
 from wordwing.plans.scratch import materialize, materialize_and_measure
 
 VECTOR_ROWS = "id bigint, vector array<double>"
+# A matrix entry is this much lighter than a row, so a task takes that many more of them.
+ENTRIES_PER_ROW = 4
 
 
 class Block:
@@ -75,12 +76,10 @@ class TermMatrix:
     @classmethod
     def of(cls, vectors: DataFrame) -> "TermMatrix":
         """Checkpoint and lay out document vectors such as those of ``vectors.unit_vectors``."""
-        spark = vectors.sparkSession
         vectors, size = materialize_and_measure(
             vectors, documents=F.count("*"), entries=F.sum(F.size("term_ids"))
         )
-        needed = math.ceil(size["entries"] / limits.rows_per_task(spark))
-        n_blocks = max(needed, spark.sparkContext.defaultParallelism)
+        n_blocks = limits.tasks_for(vectors.sparkSession, size["entries"] // ENTRIES_PER_ROW)
         documents = vectors.withColumn("block", _block_of("line_id", n_blocks))
         routes = documents.select(F.explode("term_ids").alias("id"), "block").distinct()
         return cls(documents, materialize(routes), n_blocks, size["documents"])
@@ -147,8 +146,11 @@ def _vector_sum(width: int) -> Column:
 
 
 def add_up(parts: DataFrame, width: int) -> DataFrame:
-    """Add the vectors that several blocks gave for the same id."""
-    return parts.groupBy("id").agg(_vector_sum(width))
+    """Add the vectors that several blocks gave for the same id.
+
+    A block gives each id once, so there is nothing to combine before the shuffle.
+    """
+    return parts.repartition("id").groupBy("id").agg(_vector_sum(width))
 
 
 def summarize(

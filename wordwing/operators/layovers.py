@@ -5,35 +5,25 @@ arrival minutes within the allowed wait. The look back runs one day at a time, w
 day before copied in, so a window never holds more than a couple of days' minutes.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wordwing.functions.clock import MINUTES_PER_DAY, epoch_minute
-from wordwing.functions.evaluation import once
-from wordwing.functions.numeric import not_null, or_zero, sum_or_zero, sums
-from wordwing.operators.flights import lower_codes
+from wordwing.functions.numeric import not_null, or_zero, sum_or_zero
 
 # Minutes that a traveller needs between two flights.
 TRANSFER_MINUTES = 30
-PLANNED_WAIT = (TRANSFER_MINUTES, 180)
 
 
-def _by_day(minutes: DataFrame, keys: Sequence[str], longest: int) -> tuple[DataFrame, WindowSpec]:
-    """Copy each minute to every ``day`` that looks back to it, and give the window over a day.
+def by_day(rows: DataFrame, reach: Column | int) -> DataFrame:
+    """Give each row its ``day``, and a copy for every day that begins within ``reach`` minutes.
 
     ``minute`` then counts from the start of that day, and is negative for the copies.
     """
     minute = F.col("minute")
-    days = F.sequence(
-        F.floor(minute / MINUTES_PER_DAY), F.floor((minute + longest) / MINUTES_PER_DAY)
-    )
-    copies = minutes.withColumn("day", F.explode(days))
-    return (
-        copies.withColumn("minute", minute - F.col("day") * MINUTES_PER_DAY),
-        Window.partitionBy(*keys, "day").orderBy("minute"),
-    )
+    first, last = (F.floor(end / MINUTES_PER_DAY) for end in (minute, minute + reach))
+    copies = rows.withColumn("day", F.explode(F.sequence(first, last)))
+    return copies.withColumn("minute", minute - F.col("day") * MINUTES_PER_DAY)
 
 
 def _sum_within(value: Column | str, day: WindowSpec, shortest: int, longest: int) -> Column:
@@ -67,14 +57,14 @@ def timed_connections(
             sum_or_zero(F.when(~arriving, delay)).alias("delay_out"),
         )
     )
-    minutes, day = _by_day(minutes, ["stop", "on_date"], longest)
 
+    day = Window.partitionBy("stop", "on_date", "day").orderBy("minute")
     minute, n_out = F.col("minute"), F.col("n_out")
     n_in, delay_in, minutes_in = (
         _sum_within(value, day, shortest, longest)
         for value in ("n_in", "delay_in", minute * F.col("n_in"))
     )
-    pairs = minutes.withColumns(
+    pairs = by_day(minutes, longest).withColumns(
         {
             "n": n_in * n_out,
             "delay": delay_in * n_out + n_in * F.col("delay_out"),
@@ -95,114 +85,3 @@ def timed_connections(
             (total_wait / n_pairs).alias("avg_layover"),
         )
     )
-
-
-def _planned_movements(flights: DataFrame) -> DataFrame:
-    """Every flight as seen from both ends: its planned ``minute`` there and its ``actual`` one.
-
-    For an arrival, ``actual`` is when its travellers can board again. It is null for a flight
-    that was cancelled or diverted.
-    """
-    planned = (
-        lower_codes(flights)
-        .withColumn("leaves", once(epoch_minute("flight_date", "crs_dep_time")))
-        .where(not_null("unique_carrier", "origin", "dest", "crs_elapsed_time", "leaves"))
-    )
-    leaves = F.col("leaves")
-    lands = leaves + F.col("crs_elapsed_time")
-    kept = ~(F.col("cancelled").eqNullSafe(1) | F.col("diverted").eqNullSafe(1))
-    ready = F.when(kept, lands + or_zero("arr_delay") + TRANSFER_MINUTES)
-    gone = F.when(kept, leaves + or_zero("dep_delay"))
-    both_ends = F.stack(
-        F.lit(2),
-        *(F.lit(True), "dest", "origin", lands, ready),
-        *(F.lit(False), "origin", "dest", leaves, gone),
-    )
-    return planned.select(
-        "unique_carrier", both_ends.alias("arriving", "stop", "far_end", "minute", "actual")
-    )
-
-
-def _planned_minutes(movements: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per planned minute and direction: all flights, those kept, and a histogram of the latter."""
-    entry = F.struct("actual", (~F.col("arriving")).alias("leaving"), "n")
-    measures = []
-    for direction, applies in (("in", F.col("arriving")), ("out", ~F.col("arriving"))):
-        kept = applies & F.col("actual").isNotNull()
-        measures += [
-            sum_or_zero(F.when(applies, F.col("n"))).alias(f"n_{direction}"),
-            sum_or_zero(F.when(kept, F.col("n"))).alias(f"kept_{direction}"),
-            F.sort_array(F.collect_list(F.when(kept, entry))).alias(f"actual_{direction}"),
-        ]
-    counted = movements.groupBy(*keys, "minute", "arriving", "actual").agg(F.count("*").alias("n"))
-    return counted.groupBy(*keys, "minute").agg(*measures)
-
-
-def _count_missed(arrivals: Column, departures: Column) -> Column:
-    """The pairs in which the departure is gone before the arrival is ready, from two histograms.
-
-    The two are merged by time and walked once. On a tie the arrival sorts first and is in time.
-    """
-    at_risk = F.filter(arrivals, lambda entry: entry["actual"] > F.get(departures, 0)["actual"])
-
-    def step(state: Column, entry: Column) -> Column:
-        n_leaving = entry["leaving"].cast("int") * entry["n"]
-        missed = state["missed"] + (entry["n"] - n_leaving) * state["gone"]
-        return F.struct((state["gone"] + n_leaving).alias("gone"), missed.alias("missed"))
-
-    nothing = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in ("gone", "missed")))
-    return F.aggregate(F.sort_array(F.concat(at_risk, departures)), nothing, step)["missed"]
-
-
-def planned_connections(
-    flights: DataFrame, waits: Sequence[tuple[int, int]] = (PLANNED_WAIT,)
-) -> DataFrame:
-    """Partial counts of the connections that carriers planned between their own flights.
-
-    For each stop, carrier, ``day`` of departure and range of planned ``waits`` (named by its
-    ``shortest``): ``n_planned``; ``n_disrupted`` by a cancellation or diversion; and ``n_missed``
-    through delay. The caller adds the rows up. Some are negative: they take back the connections
-    that would return to the airport where the trip began.
-    """
-    keys = ["stop", "unique_carrier", "far_end"]
-    movements = _planned_movements(flights).withColumn(
-        "far_end", F.explode(F.array(F.lit(None), "far_end"))
-    )
-    longest_wait = max(longest for _, longest in waits)
-    minutes, day = _by_day(_planned_minutes(movements, keys), keys, longest_wait)
-    feeders = [
-        F.struct(
-            F.lit(shortest).alias("shortest"),
-            _sum_within("n_in", day, shortest, longest).alias("n"),
-            _sum_within("kept_in", day, shortest, longest).alias("kept"),
-            F.collect_list("actual_in").over(day.rangeBetween(-longest, -shortest)).alias("actual"),
-        )
-        for shortest, longest in waits
-    ]
-    fed = (
-        minutes.withColumn("feeders", F.array(*feeders))
-        .where((F.col("minute") >= 0) & (F.col("n_out") > 0))
-        .select(*keys, "day", "n_out", "kept_out", "actual_out", F.inline("feeders"))
-        .where(F.col("n") > 0)
-    )
-    sign = F.when(F.col("far_end").isNull(), 1).otherwise(-1)
-    n_planned = F.col("n") * F.col("n_out")
-    return fed.select(
-        "stop",
-        "unique_carrier",
-        F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
-        "shortest",
-        (sign * n_planned).alias("n_planned"),
-        (sign * (n_planned - F.col("kept") * F.col("kept_out"))).alias("n_disrupted"),
-        (sign * _count_missed(F.flatten("actual"), F.col("actual_out"))).alias("n_missed"),
-    )
-
-
-def missed_connections(flights: DataFrame) -> DataFrame:
-    """Per stop and carrier, the planned connections and how many were disrupted or missed."""
-    return (
-        planned_connections(flights)
-        .groupBy("stop", "unique_carrier")
-        .agg(*sums("n_planned", "n_disrupted", "n_missed"))
-        .where(F.col("n_planned") > 0)
-    )

@@ -10,15 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordwing.functions.numeric import or_zero
-from wordwing.plans import limits
 from wordwing.plans.ordering import top_per_group
 from wordwing.plans.scratch import materialize, materialize_and_measure
-from wordwing.plans.skew import fan_out_join, key_counts, lookup_join
+from wordwing.plans.skew import fan_out_join, fill_cores, key_counts, lookup_join
 
-# Min-hashes per document. Every band is a few of them, drawn at random.
+# The most min-hashes per document. Every band is a few of them, drawn at random.
 N_HASHES = 192
 # The rough chance that two unrelated documents agree on one min-hash.
-CHANCE_AGREEMENT = 0.03
+CHANCE_AGREEMENT = 0.015
 # Bands are made wide enough that a document meets this many strangers in each, on average.
 STRANGERS_PER_BAND = 0.05
 
@@ -62,8 +61,7 @@ def similar_pairs(
     vectors = materialize(vectors.withColumn("digest", digest))
     distinct, size = materialize_and_measure(
         vectors.groupBy("digest", "term_ids", "weights")
-        .agg(F.min("line_id").alias("id"), F.count("*").alias("n_copies"))
-        .repartition(limits.task_count(vectors.sparkSession), "id"),
+        .agg(F.min("line_id").alias("id"), F.count("*").alias("n_copies")),
         vectors=F.count("*"),
     )
     bands = choose_bands(size["vectors"], threshold, recall, seed)
@@ -93,8 +91,8 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _min_hashes(batch: pa.RecordBatch) -> np.ndarray:
-    """Per hash and document, a term drawn with the chance of its squared weight.
+def _min_hashes(batch: pa.RecordBatch, numbers: np.ndarray) -> np.ndarray:
+    """Per numbered hash and document, a term drawn with the chance of its squared weight.
 
     Every term has the same exponential waiting time in all documents, sped up by its weight
     there, and the first to finish is drawn (Moulton and Jiang, 2018).
@@ -105,8 +103,8 @@ def _min_hashes(batch: pa.RecordBatch) -> np.ndarray:
     terms, slots = np.unique(ids, return_inverse=True)
     slowness = batch["weights"].flatten().to_numpy() ** -2.0
     slot_bits = np.int64((1 << len(terms).bit_length()) - 1)
-    drawn = np.empty((N_HASHES, len(lengths)), np.uint64)
-    for row, salt in enumerate(_scramble(np.arange(1, N_HASHES + 1, dtype=np.uint64))):
+    drawn = np.zeros((N_HASHES, len(lengths)), np.uint64)
+    for row, salt in zip(numbers, _scramble(numbers.astype(np.uint64) + 1)):
         uniform = ((_scramble(terms ^ salt) >> np.uint64(12)) + 0.5) / 2.0**52
         finish = (-np.log(uniform))[slots] * slowness
         # Positive floats order as their bits do; the lowest bits are given over to the term.
@@ -117,7 +115,7 @@ def _min_hashes(batch: pa.RecordBatch) -> np.ndarray:
 
 def _buckets(bands: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        drawn = _min_hashes(batch)
+        drawn = _min_hashes(batch, np.unique(bands))
         for number, band in enumerate(bands):
             bucket = np.full(batch.num_rows, number, np.uint64)
             for row in band:
@@ -127,11 +125,8 @@ def _buckets(bands: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def _candidates(distinct: DataFrame, bands: np.ndarray) -> DataFrame:
     """The pairs of vectors, ``id`` below ``other_id``, that agree on a whole band."""
-    buckets = materialize(
-        distinct.select("id", "term_ids", "weights").mapInArrow(
-            partial(_buckets, bands), "id bigint, bucket bigint"
-        )
-    )
+    vectors = fill_cores(distinct.select("id", "term_ids", "weights"), "id")
+    buckets = materialize(vectors.mapInArrow(partial(_buckets, bands), "id bigint, bucket bigint"))
     sizes = key_counts(buckets, ["bucket"]).where(F.col("n_rows") > 1)
     in_company = lookup_join(buckets, sizes, ["bucket"], counted_in="n_rows")
     shared = materialize(in_company.drop("n_rows"))

@@ -26,3 +26,9 @@ def task_count(spark: SparkSession) -> int:
     """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks that each can hold its share of ``n_rows``, in whole waves over the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * (n_rows // (cores * rows_per_task(spark)) + 1)

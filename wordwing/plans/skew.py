@@ -162,6 +162,12 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return lookup_join(rows, groups, keys, "left", counted_in="_n_rows").drop("_n_rows")
 
 
+def fill_cores(rows: DataFrame, id_column: str) -> DataFrame:
+    """Deal a checkpoint or a stream's batch over all cores, if it has too few partitions."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, id_column) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def split_by_group_size(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit one task, and those of larger groups (``None`` if none)."""
     rows, size = materialize_and_measure(rows, rows=F.count("*"))

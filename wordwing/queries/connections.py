@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordwing.operators import connections, layovers, markets
+from wordwing.operators import connections, layovers, markets, planned_connections
 from wordwing.queries.delays import FLOWN_CTE, read_flights
 from wordwing.sources.tables import read_table
 
@@ -206,7 +206,7 @@ WHERE a.leg = 1 AND b.leg = 2 GROUP BY a.stop
 
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airport and airline, the planned connections that delays or disruptions broke."""
-    return layovers.missed_connections(read_flights(spark, data_dir))
+    return planned_connections.totals(read_flights(spark, data_dir))
 
 
 PLANNED_CONNECTIONS_CTE = f"""

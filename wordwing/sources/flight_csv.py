@@ -3,16 +3,15 @@
 import operator
 from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwing.functions.evaluation import once
 from wordwing.functions.fields import field_text, field_value, has_unreadable_number, with_types
-from wordwing.plans.scratch import materialize
 from wordwing.sources.lines import read_lines
 from wordwing.sources.schemas import FLIGHT_FIELDS
+from wordwing.sources.sifting import Sifted, set_aside
 
 # A line whose first field is this name is a header.
 HEADER_START = "flight_year"
@@ -74,32 +73,16 @@ def records(lines: DataFrame, mentioning: Sequence[str] = ()) -> DataFrame:
     return parse_lines(lines, mentioning).where(_is_record()).drop("line", "problem")
 
 
-class Sifted(NamedTuple):
-    """A delivery's records, and its lines that are neither records nor headers."""
-
-    records: DataFrame
-    rejects: DataFrame
-
-
 def sift(
     lines: DataFrame,
     columns: Sequence[Column | str],
     keep: Column | None = None,
     mentioning: Sequence[str] = (),
 ) -> Sifted:
-    """Part records from broken lines with one pass of the parser.
-
-    Parsing costs far more than storing its outcome, so ``columns`` of the records that meet
-    ``keep`` are checkpointed together with the rejects.
-    """
+    """``columns`` of the records to ``keep``, and the lines that are neither record nor header."""
     wanted = _is_record() if keep is None else _is_record() & keep
-    broken = F.col("fields").isNull()
-    reject = F.when(broken, F.struct(*lines.columns, "problem")).alias("_reject")
-    parsed = parse_lines(lines, mentioning)
-    both = materialize(parsed.where(broken | wanted).select(reject, *columns))
-    rejected = F.col("_reject").isNotNull()
-    rejects = both.where(rejected).select("_reject.*").hint("rebalance")
-    return Sifted(both.where(~rejected).drop("_reject"), rejects)
+    reject = F.when(F.col("fields").isNull(), F.struct(*lines.columns, "problem"))
+    return set_aside(parse_lines(lines, mentioning), reject, wanted, columns)
 
 
 def value_problem() -> Column:

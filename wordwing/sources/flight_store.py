@@ -4,6 +4,8 @@ A row is ``row_key``, ``year_cell`` and ``packed``, which holds the 55 field tex
 the ``line_id`` of the line that it came from, where that is known.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from wordwing.functions.fields import field_text
 from wordwing.functions.numeric import or_zero
 from wordwing.sources.keyed_table import KeyedTable
 from wordwing.sources.schemas import FLIGHT_FIELDS, FLIGHT_KEY
-from wordwing.sources.tables import is_parquet, read_as
+from wordwing.sources.sifting import Sifted, set_aside
+from wordwing.sources.tables import is_parquet, read_as, spread
 
 # The stored format: key pieces are joined by "_"; field texts by "~~", with one "~" at the end.
 KEY_SEPARATOR = "_"
@@ -45,15 +48,22 @@ def split_packed(packed: str = "packed") -> Column:
     return F.split(F.left(packed, F.length(packed) - n_closing), FIELD_SEPARATOR)
 
 
+def _is_whole() -> Column:
+    return F.size("fields") == len(FLIGHT_FIELDS)
+
+
 def unpack(rows: DataFrame) -> DataFrame:
     """The stored rows that hold exactly 55 texts, with those as ``fields``."""
-    with_fields = rows.withColumn("fields", once(split_packed()))
-    return with_fields.where(F.size("fields") == len(FLIGHT_FIELDS))
+    return rows.withColumn("fields", once(split_packed())).where(_is_whole())
 
 
-def damaged(rows: DataFrame) -> DataFrame:
-    """The stored rows that cannot be unpacked."""
-    return rows.where(F.size(split_packed()) != len(FLIGHT_FIELDS))
+def sift_stored(
+    rows: DataFrame, columns: Sequence[Column | str], keep: Column | None = None
+) -> Sifted:
+    """``columns`` of the unpacked rows to ``keep``, and the rows that cannot be unpacked."""
+    split = spread(rows, "row_key").withColumn("fields", once(split_packed()))
+    reject = F.when(~_is_whole(), F.struct(*rows.columns))
+    return set_aside(split, reject, F.lit(True) if keep is None else keep, columns)
 
 
 def open_store(spark: SparkSession, path: str) -> KeyedTable:

@@ -11,9 +11,9 @@ from wordwing.functions.clock import moment, month_start
 from wordwing.functions.numeric import not_null, sum_or_zero, whole_quotient
 from wordwing.operators import connections, store
 from wordwing.operators.flights import ORD_TO_JFK, RECENCY, Market
-from wordwing.plans import limits
 from wordwing.plans.ordering import latest_per_key
 from wordwing.plans.scratch import materialize
+from wordwing.plans.skew import fill_cores
 from wordwing.sources.flight_csv import sift
 from wordwing.sources.flight_store import STORE_COLUMNS, open_store, stored_columns, with_year
 from wordwing.sources.keyed_table import KeyedTable
@@ -187,7 +187,7 @@ def follow_store(
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
         if not runner.is_due(table, batch_id):
             return
-        delivery = sift(with_position(lines), stored_columns())
+        delivery = sift(with_position(fill_cores(lines, "line_id")), stored_columns())
         rows = store.last_writes(delivery.records)
         if table.exists():
             stored = table.read().select("row_key", F.col("line_id").alias("stored_line"))
@@ -198,8 +198,7 @@ def follow_store(
         runner.upsert_once(table, with_year(rows), batch_id)
 
     lines = runner.table_stream(spark, input_path, "flight_csv", pace)
-    spread = lines.repartition(limits.task_count(spark), "line_id")
-    return runner.start(spread, store_path, apply_batch, pace)
+    return runner.start(lines, store_path, apply_batch, pace)
 
 
 def read_followed_store(spark: SparkSession, store_path: str) -> DataFrame:

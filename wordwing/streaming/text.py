@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordwing.functions.text import STANDARD_ANALYZER
 from wordwing.operators import index, search, term_lists, words
-from wordwing.plans import limits
 from wordwing.plans.ordering import top_per_group
+from wordwing.plans.skew import fill_cores
 from wordwing.sources.documents import parse_documents
 from wordwing.sources.keyed_table import KeyedTable
 from wordwing.sources.tables import read_as
@@ -55,15 +55,14 @@ def follow_index(
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
         if not runner.is_due(table, batch_id):
             return
-        forward, n_docs = index.Corpus.of(parse_documents(lines))
+        forward, n_docs = index.Corpus.of(parse_documents(fill_cores(lines, "line_id")))
         terms = term_lists.build(index.postings(forward), index.TIE_BREAK)
         if table.exists():
             terms = term_lists.extend(table.read(), terms)
         table.upsert(terms, batch=batch_id, n_docs=table.notes().get("n_docs", 0) + n_docs)
 
     lines = runner.table_stream(spark, input_path, "doc_lines", pace)
-    spread = lines.repartition(limits.task_count(spark), "line_id")
-    return runner.start(spread, output_path, apply_batch, pace)
+    return runner.start(lines, output_path, apply_batch, pace)
 
 
 def read_followed_index(spark: SparkSession, output_path: str) -> DataFrame:
