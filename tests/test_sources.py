@@ -139,6 +139,7 @@ def test_merging_change_folders_keeps_the_content(spark, table, monkeypatch, cha
         changed = {key: (key, number % 2, number) for key in keys}
         table.upsert(rows(spark, *changed.values()))
         expected |= changed
+        assert table.version() == number + 1
         assert len(table.commit().changes) < 3
     assert_rows(table.read(), expected.values())
 

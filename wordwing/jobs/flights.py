@@ -17,6 +17,7 @@ from wordwing.sources.tables import read_as
 
 def validate_files(spark: SparkSession, input_path: str, quarantine_path: str) -> DataFrame:
     """Give every flight line a verdict, quarantine those not ``ok``, and count them per file."""
+    files.require_unused(spark, quarantine_path)
     verdicts = quality.line_verdicts(read_lines(spark, input_path, numbered=True))
     faulty = F.col("verdict") != "ok"
     verdicts = materialize(verdicts.withColumn("line", F.when(faulty, F.col("line"))))
@@ -78,5 +79,6 @@ def sort_by_carrier(
     spark: SparkSession, flights_path: str, output_path: str, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Write a year's flights with each carrier's together, in month order, with running delay."""
+    files.require_unused(spark, output_path)
     sequence = delays.carrier_sequence(read_as(spark, flights_path, "flights"), year)
     return publish_table(sequence.sortWithinPartitions("unique_carrier", "pos"), output_path)

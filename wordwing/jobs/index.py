@@ -24,6 +24,7 @@ def validate_dump(spark: SparkSession, input_path: str, output_path: str) -> Dat
 
     Returns each line's verdict and, for a document, its length and how many share its id.
     """
+    files.require_unused(spark, output_path)
     lines = read_lines(spark, input_path, numbered=True)
     verdicts = lines.select("line_id", "file_name", "line", line_verdict().alias("verdict"))
     parts = {
@@ -97,6 +98,7 @@ def build_index(
     docs_per_term: int = DOCS_PER_TERM,
 ) -> DataFrame:
     """Write the weighted index as a table, with the document count from a count file if given."""
+    files.require_unused(spark, output_path)
     n_docs = read_document_count(spark, count_path) if count_path else None
     corpus = index.Corpus.of(read_documents(spark, input_path))
     if n_docs is not None:
@@ -113,6 +115,7 @@ def count_then_index(
     docs_per_term: int = DOCS_PER_TERM,
 ) -> DataFrame:
     """Count the documents, then index them from the stored count. A finished count is reused."""
+    files.require_unused(spark, output_path)
     if not files.is_complete(spark, count_path):
         count_documents(spark, input_path, count_path)
     return build_index(spark, input_path, output_path, count_path, docs_per_term)
@@ -122,6 +125,7 @@ def build_full_index(
     spark: SparkSession, input_path: str, output_path: str, block_size: int = 1000
 ) -> DataFrame:
     """Write the index with no limit per term, as a table of ranked blocks of postings."""
+    files.require_unused(spark, output_path)
     forward = index.Corpus.of(read_documents(spark, input_path)).forward
     return publish_table(index.posting_blocks(forward, block_size), output_path)
 

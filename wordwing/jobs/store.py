@@ -85,6 +85,7 @@ def store_monthly_report(
 
 def unpack_store(spark: SparkSession, store_path: str, output_path: str) -> DataFrame:
     """Migrate the store to a table of 55 typed columns, partitioned by ``flight_year``."""
+    files.require_unused(spark, output_path)
     unpacked, rejects = sift_stored(read_store(spark, store_path), ["row_key", "fields"])
     return publish_table(with_types(unpacked), output_path, ["flight_year"], rejects)
 
@@ -93,6 +94,7 @@ def log_changes(
     spark: SparkSession, input_path: str, store_path: str, output_path: str
 ) -> DataFrame:
     """Write what a delivery would change in the store, without loading it."""
+    files.require_unused(spark, output_path)
     records = flight_csv.records(read_lines(spark, input_path, numbered=True))
     return publish_table(store.change_log(read_store(spark, store_path), records), output_path)
 

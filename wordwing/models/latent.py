@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 # Text has a flat spectrum, so this many times the wanted directions are carried along.
 OVERSAMPLING = 3
 # Passes go on while they raise the leading singular values by more than this share. That measure
-# lags a pass behind; on text the directions then hold about 97% of the most that any can.
+# lags a pass behind; on text the directions then hold 95% or more of the most that any can.
 MIN_GAIN = 0.12
 
 

@@ -25,7 +25,7 @@ from wordwing.plans.skew import lookup_join, split_by_group_size, with_group_tot
 log = logging.getLogger(__name__)
 
 DAMPING = 0.85
-TOLERANCE = 1e-8
+TOLERANCE = 1e-10
 # A node's links are packed into rows of about this many.
 LINKS_PER_CHUNK = 10_000
 

@@ -169,14 +169,16 @@ def fill_cores(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 def split_by_group_size(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit one task, and those of larger groups (``None`` if none)."""
+    """The groups that fit one task, dealt over all cores, and any larger ones (else ``None``)."""
+    spark = rows.sparkSession
     rows, size = materialize_and_measure(rows, rows=F.count("*"))
-    limit = limits.rows_per_task(rows.sparkSession)
+    limit, n_tasks = limits.rows_per_task(spark), limits.tasks_for(spark, size["rows"])
     large = key_counts(rows, [key]).where(F.col("n_rows") > limit)
     if size["rows"] <= limit or large.isEmpty():
-        return rows, None
-    marked = lookup_join(rows, large.select(key, F.lit(True).alias("_large")), [key], "left")
+        return rows.repartition(n_tasks, key), None
+    marked = lookup_join(rows, large, [key], "left", counted_in="n_rows")
+    is_large = F.col("n_rows").isNotNull()
     return (
-        marked.where(F.col("_large").isNull()).drop("_large"),
-        materialize(marked.where(F.col("_large")).drop("_large")),
+        marked.where(~is_large).drop("n_rows").repartition(n_tasks, key),
+        materialize(marked.where(is_large).drop("n_rows")),
     )

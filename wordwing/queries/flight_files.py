@@ -117,7 +117,7 @@ TYPED_RECORDS_SQL = f"WITH {RECORDS_CTE} FROM typed"
 
 
 def carrier_monthly_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airline's average arrival delay per month of 2008, read back from the text report."""
+    """Each airline's average arrival delay per month of 2008, as written to the report."""
     output = scratch_path(spark, "monthly_report")
     return flight_jobs.carrier_monthly_report(spark, csv_path(data_dir), output)
 

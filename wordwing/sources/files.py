@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
+def require_unused(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that exists. Jobs call this first, so that they waste no work."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names one file, rather than a folder or a glob."""
     fs, location = _locate(spark, path)
@@ -110,9 +116,8 @@ def new_output(spark: SparkSession, folder: str) -> Iterator[str]:
 @contextmanager
 def _draft_of(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden sibling of ``path`` and rename it to ``path`` afterwards."""
+    require_unused(spark, path)
     fs, target = _locate(spark, path)
-    if fs.exists(target):
-        raise FileExistsError(f"{path} exists already")
     parent = fs.makeQualified(target).getParent().toString()
     draft = f"{parent}/.{target.getName()}.{uuid.uuid4().hex}.draft"
     yield draft

@@ -7,9 +7,11 @@ just the changed rows; reading lays them over the base with an anti join.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,9 +54,16 @@ class KeyedTable:
     partition_by: Sequence[str] = ()
 
     def version(self) -> int:
-        """The number of the latest commit; 0 if the table was never written."""
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        return max((int(name) for name in names if name.isdigit()), default=0)
+        """The number of the latest commit; 0 if the table was never written.
+
+        Commits have no gaps, so a few probes find it. A stream makes far too many to list.
+        """
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(version))
+
+        beyond = next(filter(is_missing, (2**power for power in count())))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def commit(self, version: int | None = None) -> Commit | None:
         """The given or else the latest commit; ``None`` if the table was never written."""
