@@ -119,3 +119,14 @@ def test_trips_are_counted_far_beyond_what_could_be_listed(spark):
 )
 def test_solving_inside_tasks_copes_with_awkward_flights(spark, awkward_dir, query, sql):
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_passes_over_a_large_graph_do_not_shuffle_its_links(spark, capsys):
+    links = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], ["name", "target", "weight"])
+    with pagerank.Graph.of(links).in_place() as graph:
+        graph.chunks.count()
+        graph.with_inflow(graph.start(y=1.0), "y").explain()
+    plan = capsys.readouterr().out
+    above_links = plan[plan.rindex("SortMergeJoin") : plan.index("InMemoryTableScan")]
+    assert above_links and "Exchange" not in above_links

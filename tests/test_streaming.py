@@ -1,6 +1,7 @@
 """Streams reach the batch result whatever the arrival order, and across stops and replays."""
 
 from collections.abc import Callable
+from pathlib import Path
 from typing import NamedTuple
 
 import pytest
@@ -9,8 +10,10 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_matches_sql, assert_rows
 from tests.faults import stop_before_commit
 from tests.samples import add_rows, awkward_tables, text_files
+from wordwing.jobs import editable_index
 from wordwing.jobs.store import import_store
 from wordwing.queries import streams
+from wordwing.queries.index import EDITED_INDEX_SQL
 from wordwing.streaming import flights, text
 from wordwing.streaming.runner import STATE_STORE_SETTING, Pace
 
@@ -30,6 +33,12 @@ def follow_alerts(spark, source, output, pace):
     return text.follow_alerts(spark, source, saved, output, pace)
 
 
+def follow_edits(spark, source, output, pace):
+    if not Path(output).exists():
+        editable_index.create_index(spark, source.replace("doc_edits", "doc_lines"), output)
+    return text.follow_edits(spark, source, output, pace)
+
+
 def follow_store(spark, source, output, pace):
     import_store(spark, source.replace("flight_csv", "flight_store"), output)
     return flights.follow_store(spark, source, output, pace)
@@ -50,6 +59,9 @@ CASES = [
         streams.STREAMED_INDEX_SQL,
         stopped_at="index",
     ),
+    Case(
+        "doc_edits", follow_edits, editable_index.read_index, EDITED_INDEX_SQL, stopped_at="terms"
+    ),
     Case("doc_edits", follow_alerts, text.read_alerts, streams.ALERTS_SQL, stopped_at="seen"),
     Case(
         "searches",
@@ -92,7 +104,7 @@ CASES = [
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case.follow.__name__)
 def test_a_stream_that_is_stopped_mid_batch_loses_and_doubles_nothing(spark, tmp_path, case):
     output = str(tmp_path / "out")
-    for name in ("saved_searches", "flight_store"):
+    for name in TABLES.keys() - {case.source}:
         add_rows(tmp_path, name, TABLES[name])
 
     def deliver_and_follow(part):

@@ -74,6 +74,7 @@ JOBS = (
     models.discover_topics,
     text_streams.follow_word_counts,
     text_streams.follow_index,
+    text_streams.follow_edits,
     text_streams.follow_alerts,
     text_streams.follow_search_trends,
     flight_streams.follow_carrier_months,

@@ -40,9 +40,15 @@ def create_index(spark: SparkSession, input_path: str, index_path: str) -> DataF
 
 
 def apply_edits(spark: SparkSession, edits_path: str, index_path: str) -> DataFrame:
+    """Merge a table of edits into a stored index, which then equals a full rebuild."""
+    merge_edits(read_as(spark, edits_path, "doc_edits"), index_path)
+    return read_index(spark, index_path)
+
+
+def merge_edits(edits: DataFrame, index_path: str) -> None:
     """Merge edits into a stored index. Of all edits ever applied to an id, the latest holds."""
-    documents, terms = _tables(spark, index_path)
-    edits = read_as(spark, edits_path, "doc_edits").select(
+    documents, terms = _tables(edits.sparkSession, index_path)
+    versions = edits.select(
         "doc_key",
         F.struct("edited_at", "edit_id").alias("edit"),
         F.col("body").isNull().alias("deleted"),
@@ -51,7 +57,7 @@ def apply_edits(spark: SparkSession, edits_path: str, index_path: str) -> DataFr
     edited = documents.read().where(F.col("edit").isNotNull())
     applied = edited.select("doc_key", F.col("edit").alias("applied"))
     fresh = (
-        latest_per_key(edits, ["doc_key"], by=["edit"])
+        latest_per_key(versions, ["doc_key"], by=["edit"])
         .join(applied, "doc_key", "left")
         .where(F.col("applied").isNull() | (F.col("edit") > F.col("applied")))
     )
@@ -59,7 +65,6 @@ def apply_edits(spark: SparkSession, edits_path: str, index_path: str) -> DataFr
     if changed.n_docs:
         documents.upsert(changed.forward)
     _catch_up(documents, terms)
-    return read_index(spark, index_path)
 
 
 def read_index(spark: SparkSession, index_path: str) -> DataFrame:

@@ -94,9 +94,13 @@ def _with_tfidf(entries: DataFrame) -> DataFrame:
     return entries.withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 
-def weighted_postings(corpus: Corpus) -> DataFrame:
-    """All postings that have a positive ``tfidf``: the documents' sparse vectors."""
-    weighted = lookup_join(postings(corpus.forward), dictionary(corpus), ["term"], counted_in="df")
+def weighted_postings(corpus: Corpus, terms: DataFrame | None = None) -> DataFrame:
+    """All postings that have a positive ``tfidf``: the documents' sparse vectors.
+
+    ``terms`` is the corpus's ``dictionary``, if the caller has it already.
+    """
+    terms = dictionary(corpus) if terms is None else terms
+    weighted = lookup_join(postings(corpus.forward), terms, ["term"], counted_in="df")
     return _with_tfidf(weighted).where(F.col("idf") > 0)
 
 

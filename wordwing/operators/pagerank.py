@@ -7,7 +7,9 @@ off by more than the share e, which is what ``tolerance`` bounds.
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,9 @@ DAMPING = 0.85
 TOLERANCE = 1e-10
 # A node's links are packed into rows of about this many.
 LINKS_PER_CHUNK = 10_000
+CHUNK_KEY = ["node", "chunk"]
+# A packed link is this much lighter than a row, so a task takes that many more of them.
+LINKS_PER_ROW = 10
 
 
 def airport_scores(flights: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -48,7 +53,8 @@ def airport_scores(flights: DataFrame, tolerance: float = TOLERANCE) -> DataFram
         return scores
     ends = [F.struct("month_start", F.col(end).alias("airport")) for end in ("origin", "dest")]
     graph = Graph.of(large.select(*ends, "weight").toDF("name", "target", "weight"))
-    solved = graph.named(_solve_directed(graph, tolerance)).select("name.*", "y")
+    with graph.in_place() as placed:
+        solved = graph.named(_solve_directed(placed, tolerance)).select("name.*", "y")
     scaled = with_group_totals(solved, ["month_start"], total=F.sum("y"))
     return scores.union(scaled.select("month_start", "airport", F.col("y") / F.col("total")))
 
@@ -62,7 +68,8 @@ def term_scores(neighbours: DataFrame, tolerance: float = TOLERANCE) -> DataFram
         .groupBy("name", "target")
         .agg(F.sum("n").cast("double").alias("weight"))
     )
-    solved = _solve_undirected(graph, tolerance)
+    with graph.in_place() as placed:
+        solved = _solve_undirected(placed, tolerance)
     score = F.col("y") / solved.select(F.sum("y")).scalar()
     scores = graph.named(solved).select("name", "n_links", score)
     return scores.toDF("term", "n_neighbours", "score")
@@ -91,6 +98,7 @@ class Graph:
     nodes: DataFrame
     chunks: DataFrame
     n_nodes: int
+    n_links: int
 
     @classmethod
     def of(cls, named_links: DataFrame) -> "Graph":
@@ -105,6 +113,7 @@ class Graph:
             .withColumn("node", F.xxhash64("name"))
             .withColumn("n_chunks", F.floor(F.col("n_links") / chunk_size) + 1),
             nodes=F.count("*"),
+            links=F.sum("n_links"),
         )
         hashed = links.select(F.xxhash64("name"), F.xxhash64("target"), "weight")
         cut = nodes.where(F.col("n_chunks") > 1).select("node", "n_links", "n_chunks")
@@ -115,7 +124,20 @@ class Graph:
             .agg(F.collect_list(F.struct("target", "weight")).alias("links"))
             .select("node", "chunk", "links.target", "links.weight")
         )
-        return cls(nodes, materialize(chunks), size["nodes"])
+        return cls(nodes, materialize(chunks), size["nodes"], size["links"])
+
+    @contextmanager
+    def in_place(self) -> Iterator["Graph"]:
+        """This graph with its chunks cached in join order, so that no pass shuffles the links.
+
+        Parts that are lost with an executor are rebuilt from the checkpoint.
+        """
+        n_tasks = limits.tasks_for(self.chunks.sparkSession, self.n_links // LINKS_PER_ROW)
+        placed = self.chunks.repartition(n_tasks, *CHUNK_KEY).sortWithinPartitions(*CHUNK_KEY)
+        try:
+            yield replace(self, chunks=placed.persist())
+        finally:
+            placed.unpersist()
 
     def start(self, **values: float) -> DataFrame:
         """A solver's first state: every node with the same ``values``."""
@@ -128,7 +150,7 @@ class Graph:
         rate = DAMPING * F.col(amount) / F.col("degree")
         rates = state.select("node", chunk.alias("chunk"), rate.alias("rate"))
         flows = (
-            self.chunks.join(self._join_side(rates), ["node", "chunk"])
+            self.chunks.join(self._join_side(rates), CHUNK_KEY)
             .select("rate", F.inline(F.arrays_zip("target", "weight")))
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("rate") * F.col("weight")).alias("inflow"))

@@ -46,7 +46,7 @@ def search_index(
     terms = phrases.select("digest", F.explode(_distinct_terms("phrase", analyzer)).alias("term"))
     listed = top_index.where(F.col("tfidf") > 0).select("term", "line_id", "tfidf")
     scores = (
-        salted_join(terms, listed, ["term"])
+        fan_out_join(listed, terms, ["term"])
         .groupBy("digest", "line_id")
         .agg(F.sum("tfidf").alias("score"))
     )
@@ -61,11 +61,12 @@ def cosine_search(
 
     A phrase weighs each of its known terms by idf.
     """
-    dictionary = index.dictionary(corpus).where(F.col("idf") > 0)
+    dictionary = materialize(index.dictionary(corpus))
+    telling = dictionary.where(F.col("idf") > 0)
     squared_idf = F.col("idf") * F.col("idf")
     phrase_length = F.sqrt(F.sum(squared_idf).over(Window.partitionBy("saved_id")))
     # What one unit of a document's tf adds to its dot product with the phrase's unit vector.
-    gains = salted_join(wanted_terms(saved, analyzer), dictionary, ["term"]).select(
+    gains = fan_out_join(telling, wanted_terms(saved, analyzer), ["term"]).select(
         "saved_id", "term", (squared_idf / phrase_length).alias("gain")
     )
     postings = index.postings(corpus.forward).select("line_id", "term", "tf")
@@ -75,7 +76,7 @@ def cosine_search(
         .agg(F.sum(F.col("tf") * F.col("gain")).alias("product"))
     )
     lengths = (
-        index.weighted_postings(corpus)
+        index.weighted_postings(corpus, dictionary)
         .groupBy("line_id")
         .agg(F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("length"))
     )

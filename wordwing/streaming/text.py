@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordwing.functions.text import STANDARD_ANALYZER
+from wordwing.jobs import editable_index
 from wordwing.operators import index, search, term_lists, words
 from wordwing.plans.ordering import top_per_group
 from wordwing.plans.skew import fill_cores
@@ -74,6 +75,19 @@ def read_followed_index(spark: SparkSession, output_path: str) -> DataFrame:
     return terms.select("term", "df", idf.alias("idf"), F.col("best.line_id").alias("top_line_ids"))
 
 
+def follow_edits(
+    spark: SparkSession, edits_path: str, index_path: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Keep an index made by ``create_index`` current while edits arrive, in any order."""
+
+    def apply_batch(edits: DataFrame, _batch_id: int) -> None:
+        # The index knows each id's latest edit, so a replayed batch changes nothing.
+        editable_index.merge_edits(edits, index_path)
+
+    edits = runner.table_stream(spark, edits_path, "doc_edits", pace)
+    return runner.start(edits, index_path, apply_batch, pace)
+
+
 def _alerts(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/alerts", ["edit_id", "saved_id"])
 
