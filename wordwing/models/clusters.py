@@ -59,8 +59,11 @@ def fit(matrix: TermMatrix, k: int = 12, settled_share: float = 0.98, seed: int
     while True:
         term_sums = cluster_sums(matrix, members, k)
         nearest = _cosines(matrix, term_sums, k).select("id", strongest().alias("nearest"))
+        # A join here would square Spark's size estimate in every pass, until planning crawls.
+        both = members.unionByName(nearest, allowMissingColumns=True).groupBy("id")
         compared, measured = materialize_and_measure(
-            members.join(nearest, "id"), settled=F.count_if(F.col("cluster") == F.col("nearest"))
+            both.agg(F.max("cluster").alias("cluster"), F.max("nearest").alias("nearest")),
+            settled=F.count_if(F.col("cluster") == F.col("nearest")),
         )
         if measured["settled"] >= settled_share * matrix.n_documents:
             return Clustering(compared.drop("nearest"), term_sums)

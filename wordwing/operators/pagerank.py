@@ -180,7 +180,7 @@ def _solve_directed(graph: Graph, tolerance: float) -> DataFrame:
 
 
 def _solve_undirected(graph: Graph, tolerance: float) -> DataFrame:
-    """The nodes with ``y``, by conjugate gradients, in about a third of the passes of plain flow.
+    """The nodes with ``y``, by conjugate gradients, in far fewer passes than plain flow needs.
 
     Dividing by the degrees makes an undirected graph's equations symmetric. The form used is that
     of Chronopoulos and Gear (1989), whose sums can all be taken while a pass is checkpointed.
