@@ -131,8 +131,18 @@ def fan_out_join(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> Da
 
 def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``rows``, one per key, whose key is ``wanted``; unshuffled if that measures small."""
-    wanted, small = _measured(wanted)
-    return rows.join(wanted.hint("broadcast" if small else "merge"), wanted.columns, "left_semi")
+    return unique_join(rows, wanted, wanted.columns, "left_semi")
+
+
+def anti_join(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The ``rows``, one per key, whose key is not ``unwanted``; unshuffled if that is small."""
+    return unique_join(rows, unwanted, unwanted.columns, "left_anti")
+
+
+def unique_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on keys that cannot be hot. ``rows`` stay where they are if ``other`` measures small."""
+    other, small = _measured(other)
+    return rows.join(other.hint("broadcast" if small else "merge"), list(keys), how)
 
 
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:

@@ -84,6 +84,18 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new, uniquely named folder under ``parent``, and remove it when the block ends."""
+    folder = make_temporary_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        fs, location = _locate(spark, folder)
+        fs.delete(location, True)
+        fs.cancelDeleteOnExit(location)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small text file, such as a commit record."""
     fs, location = _locate(spark, path)
