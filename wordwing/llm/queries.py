@@ -1,9 +1,19 @@
 """Ready-made queries over a folder of the corpus tables, with their meaning in DuckDB SQL."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordwing.llm import backoff, mixing, near_duplicates, repeats
+from wordwing.llm import (
+    backoff,
+    decontamination,
+    impact_search,
+    licences,
+    mixing,
+    near_duplicates,
+    repeats,
+    token_counts,
+    toxicity,
+)
 from wordwing.llm.corpus import WORD, read_table
 from wordwing.llm.minhash import Similarity
 
@@ -16,6 +26,35 @@ _WORDS_SQL = f"""
 """
 
 
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other numbers and names."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest quantised inner product."""
+    vector = impact_search.quantise("embedding", 1024).alias("vector")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector)
+    asking = vectors.where("vec_id % 100 = 0").withColumnRenamed("vec_id", "query_id")
+    return impact_search.search(impact_search.build_index(vectors), asking, k=10, skip_own=True)
+
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id WHERE q.vec_id % 100 = 0
+)
+SELECT query_id,
+    row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+    vec_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies: 80% of their two-word shingles link two documents."""
     docs = read_table(spark, data_dir, "documents")
@@ -51,6 +90,40 @@ FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
+    counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of the labelled documents, of which a fifth is held out for measuring it."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return toxicity.fit_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and offending spans, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity.score_toxicity(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "spans",
+    )
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document states."""
+    docs = read_table(spark, data_dir, "documents")
+    return licences.scan_licences(docs, licences.fit_licence_model(docs))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes of each document, beside its source's target."""
     docs = read_table(spark, data_dir, "documents")

@@ -27,9 +27,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wordwing.llm import tokens
-from wordwing.llm.corpus import WORD, document_texts
+from wordwing.llm.corpus import WORD, document_texts, one_row_per_id
 from wordwing.llm.tallies import CountedBlock, Ngrams
 from wordwing.plans.scratch import materialize
 from wordwing.plans.skew import lookup_join, unique_join
@@ -40,7 +41,6 @@ _VISITS = (
     " positions array<int>"
 )
 _PATHS = "doc_id bigint, digest binary, n_edges int, starts array<int>"
-_CUT = "doc_id bigint, text string, n_words bigint, n_removed bigint"
 
 _WORD_AND_GAP = re.compile(rf"{WORD}[\x20\x09-\x0D]*")
 
@@ -61,10 +61,41 @@ def remove_repeats(docs: DataFrame, window: int = 50, keep_first: bool = False)
     A word goes with the white space after it, and the rest of the layout stays. A text that loses
     every word becomes empty, as does a null one.
     """
-    texts = document_texts(docs)
-    spans = _repeated_spans(texts, window, keep_first)
+    return _cut_texts(document_texts(docs), window, keep_first)
+
+
+def without_repeats(docs: DataFrame, window: int = 50, keep_first: bool = False) -> DataFrame:
+    """``docs`` with all their columns after ``remove_repeats``, less those that lost every word.
+
+    Where a text was cut, a column ``n_chars`` is brought up to date. Other rows stay as they are.
+    """
+    docs = one_row_per_id(docs)
+    others = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text"))
+    boxed = docs.select(
+        F.col("doc_id").cast("bigint"),
+        F.coalesce("text", F.lit("")).alias("text"),
+        F.col("text").isNotNull().alias("has_text"),
+        others.alias("others"),
+    )
+    was_cut = F.col("n_removed") > 0
+    columns = {name: F.col("others")[name] for name in docs.columns}
+    columns["text"] = F.when(F.col("has_text"), F.col("text"))
+    if "n_chars" in columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(was_cut, length).otherwise(columns["n_chars"])
+    return (
+        _cut_texts(boxed, window, keep_first)
+        .where(~was_cut | (F.col("n_removed") < F.col("n_words")))
+        .select(*(column.alias(name) for name, column in columns.items()))
+    )
+
+
+def _cut_texts(rows: DataFrame, window: int, keep_first: bool) -> DataFrame:
+    """``rows`` with their ``text`` cut, and with ``n_words`` and ``n_removed``."""
+    spans = _repeated_spans(rows.select("doc_id", "text"), window, keep_first)
     cuts = spans.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
-    return unique_join(texts, cuts, ["doc_id"], "left").mapInArrow(_cut, _CUT)
+    schema = StructType(list(rows.schema)).add("n_words", "long").add("n_removed", "long")
+    return unique_join(rows, cuts, ["doc_id"], "left").mapInArrow(_cut, schema.toNullable())
 
 
 def _repeated_spans(texts: DataFrame, window: int, keep_first: bool) -> DataFrame:
@@ -177,11 +208,6 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pieces[start:end] = [""] * (end - start)
                 n_removed[row] = pieces.count("")
                 texts[row] = (indent if pieces[0] else "") + "".join(pieces)
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"],
-                "text": pa.array(texts, pa.string()),
-                "n_words": n_words,
-                "n_removed": n_removed,
-            }
-        )
+        columns = {name: block[name] for name in block.column_names if name != "spans"}
+        cut = {"text": pa.array(texts, pa.string()), "n_words": n_words, "n_removed": n_removed}
+        yield pa.record_batch(columns | cut)
