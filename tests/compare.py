@@ -5,8 +5,6 @@ from pathlib import Path
 
 import duckdb
 
-from wordwing.sources.schemas import TABLES
-
 DUCKDB_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -24,13 +22,11 @@ DUCKDB_TYPES = {
 
 
 def connect(data_dir):
-    """An in-process DuckDB with a view for each standard table in the folder."""
+    """An in-process DuckDB with a view for each Parquet table in the folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
