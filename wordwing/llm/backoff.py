@@ -55,19 +55,23 @@ def score_documents(docs: DataFrame, model: NgramModel, backoff: float = 0.4) ->
     ``log_score`` (the sum of natural logarithms) and ``perplexity``.
     """
     with workspace(docs.sparkSession) as work:
-        return _scores(_ngrams(docs, model.order, work), model, backoff, without_own=False)
+        ngrams = _ngrams(docs, model.order, work)
+        score = partial(_score_block, order=model.order, n_counted=model.n_words, backoff=backoff)
+        return _finished(ngrams.map_counted(ngrams.join_counts(model.counts), score, _SCORES))
 
 
 def score_against_rest(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
     """Score each document under the counts of all the others; columns as ``score_documents``.
 
-    A document's own n-grams are subtracted, or it would predict itself perfectly. That leaves
-    nothing of an n-gram that occurs once, so the count table can do without those.
+    The whole corpus is counted once, and a document's own n-grams are subtracted from what it
+    looks up. Otherwise it would predict itself perfectly.
     """
     with workspace(docs.sparkSession) as work:
         ngrams = _ngrams(docs, order, work)
-        model = NgramModel(ngrams.count_table(min_count=2), order, ngrams.n_words)
-        return _scores(ngrams, model, backoff, without_own=True)
+        score = partial(
+            _score_block, order=order, n_counted=ngrams.n_words, backoff=backoff, without_own=True
+        )
+        return _finished(ngrams.map_counted(ngrams.own_counts(), score, _SCORES))
 
 
 def _ngrams(docs: DataFrame, order: int, work: Workspace) -> Ngrams:
@@ -76,20 +80,13 @@ def _ngrams(docs: DataFrame, order: int, work: Workspace) -> Ngrams:
     return Ngrams(document_texts(docs), tuple(range(1, order + 1)), work)
 
 
-def _scores(ngrams: Ngrams, model: NgramModel, backoff: float, without_own: bool) -> DataFrame:
-    score = partial(
-        _score_block,
-        order=model.order,
-        n_counted=model.n_words,
-        backoff=backoff,
-        without_own=without_own,
-    )
-    scores = materialize(ngrams.map_counted(ngrams.join_counts(model.counts), score, _SCORES))
-    return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
+def _finished(scores: DataFrame) -> DataFrame:
+    perplexity = F.exp(-F.try_divide("log_score", "n_words"))
+    return materialize(scores).withColumn("perplexity", perplexity)
 
 
 def _score_block(
-    block: CountedBlock, order: int, n_counted: int, backoff: float, without_own: bool
+    block: CountedBlock, order: int, n_counted: int, backoff: float, without_own: bool = False
 ) -> pa.Table:
     """Go from short n-grams to long ones; each that was seen overrules the shorter ones."""
     words, owners = block.words, block.words.owners

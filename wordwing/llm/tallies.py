@@ -66,14 +66,13 @@ class Ngrams:
         self._widths, self._work = widths, work
         self.n_words = size["words"]
         self._n_buckets = limits.tasks_for(texts.sparkSession, self.n_words * len(widths))
-        self._n_passes = len(widths) + 1
+        self._n_passes = max(len(widths), 2)
 
-    def count_table(self, min_count: int = 1) -> CountTable:
-        """The counts of the n-grams that occur at least ``min_count`` times."""
+    def count_table(self) -> CountTable:
+        """How often each n-gram occurs."""
 
         def count(parcels: pa.Table) -> pa.Table:
             keys, counts = _tally(parcels)
-            keys, counts = keys[counts >= min_count], counts[counts >= min_count]
             bucket = parcels["bucket"][:1]
             return pa.table({"bucket": bucket, "keys": [_pack(keys)], "counts": [_pack(counts)]})
 
@@ -97,7 +96,10 @@ class Ngrams:
         return self._in_passes(one_pass)
 
     def own_counts(self) -> DataFrame:
-        """The answers of this corpus's own count table, in one shuffle instead of two."""
+        """The same as ``join_counts(count_table())``, in one shuffle instead of two.
+
+        The table is partitioned as the parcels are, so each bucket is joined where it is counted.
+        """
 
         def count_and_answer(parcels: pa.Table) -> pa.Table:
             return _answer(parcels, *_tally(parcels))
