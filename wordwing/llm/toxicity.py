@@ -135,7 +135,8 @@ def _find_cues(sample: DataFrame, max_cues: int) -> list[str]:
     """The stems that are used mostly in toxic documents, and more so than chance explains.
 
     Uses with the same neighbouring words count once. Otherwise every rare word of a much copied
-    toxic document would pass for a cue.
+    toxic document would pass for a cue. The documents that hold a stem must also be toxic far more
+    often than others, or one long document could make a cue of its language's common stems.
     """
     uses = sample.mapInArrow(_uses, _USES)
     size, toxic = F.octet_length("text"), F.col("toxic")
@@ -167,7 +168,8 @@ def _find_cues(sample: DataFrame, max_cues: int) -> list[str]:
         .groupBy("stem")
         .agg(F.count_if(toxic).alias("n_toxic"), F.count("*").alias("n"))
     )
-    cues = in_documents.where((F.col("n_toxic") > 1) & (F.col("n_toxic") >= mostly * F.col("n")))
+    often = (prior + mostly) / 2
+    cues = in_documents.where((F.col("n_toxic") > 1) & (F.col("n_toxic") >= often * F.col("n")))
     return [row["stem"] for row in cues.collect()]
 
 
