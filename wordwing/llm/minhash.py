@@ -13,7 +13,8 @@ import xxhash
 from wordwing.llm import tokens
 
 SIGNATURES = (
-    "doc_id bigint, n_shingles bigint, set_digest binary, signature array<bigint>, marks binary"
+    "doc_id bigint, n_shingles bigint, set_digest binary, signature array<bigint>,"
+    " marks binary, parities binary"
 )
 
 # How many pairs a task compares at a time, and how many shingles it permutes at a time.
@@ -68,7 +69,9 @@ def sign(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.Rec
     """Turn ``doc_id`` and ``text`` into ``SIGNATURES``.
 
     ``marks`` has one byte of each coordinate. Equal coordinates have equal marks, so counting
-    equal marks never counts too few.
+    equal marks never counts too few. ``parities`` is a bitmap in which each shingle flips one bit,
+    so two sets differ in at least as many shingles as their bitmaps do in bits (Sandes, Teodoro and
+    Melo, 2020).
     """
     random = np.random.default_rng(rule.seed)
     multipliers = random.integers(0, 2**64, (rule.n_coordinates, 1), np.uint64) | np.uint64(1)
@@ -87,15 +90,26 @@ def sign(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.Rec
                 "set_digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
                 "signature": tokens.list_column(signatures.view(np.int64).ravel(), rows),
                 "marks": [marks.tobytes() for marks in (signatures >> 16).astype(np.uint8)],
+                "parities": [_parities(shingles) for shingles in sets],
             }
         )
 
 
+def _parities(shingles: np.ndarray) -> bytes:
+    """Two to four bits per shingle, as a power of two, so that a longer bitmap can be folded."""
+    n_bits = max(64, 2 << len(shingles).bit_length())
+    flips = np.bincount((shingles % n_bits).astype(np.intp), minlength=n_bits)
+    return np.packbits(flips & 1).tobytes()
+
+
 def merge_tiles(postings: pa.Table, rule: Similarity) -> pa.Table:
     """The pairs of a probe and a target of one ``tile`` that collide on enough coordinates.
 
     A tile's postings are ordered by ``component``, null first. A probe scans the targets up to its
     own component and skips the rest, so that two components meet once and none meets itself.
+
+    Collisions cannot tell a link from a near miss, and the documents of one template make near
+    misses by the square. Pairs whose parities prove them too different are therefore dropped here.
     """
     postings = postings.sort_by(
         [("tile", "ascending"), ("component", "ascending")], null_placement="at_start"
@@ -103,15 +117,18 @@ def merge_tiles(postings: pa.Table, rule: Similarity) -> pa.Table:
     tiles, doc_ids, sizes = (postings[name].to_numpy() for name in ("tile", "doc_id", "n_shingles"))
     marks = np.frombuffer(b"".join(tokens.strings(postings["marks"])), np.uint8)
     marks = marks.reshape(len(postings), rule.n_coordinates)
+    parities = tokens.strings(postings["parities"])
 
     found = [np.empty((2, 0), np.int64)]
     for pairs in _meetings(postings):
         smaller, larger = np.sort(sizes[pairs], axis=0)
-        found.append(_colliding(pairs[:, 100 * smaller >= rule.percent * larger], marks, rule))
+        pairs = _colliding(pairs[:, 100 * smaller >= rule.percent * larger], marks, rule)
+        allowed = (100 - rule.percent) * sizes[pairs].sum(axis=0) // (100 + rule.percent)
+        found.append(pairs[:, _differing_bits(pairs, parities) <= allowed])
     pairs = np.concatenate(found, axis=1)
     low, high = np.sort(doc_ids[pairs], axis=0)
-    lists = postings["list"].take(pairs[0])
-    return pa.table({"high": high, "low": low, "list": lists, "tile": tiles[pairs[0]]})
+    bundles = postings["bundle"].take(pairs[0])
+    return pa.table({"high": high, "low": low, "bundle": bundles, "tile": tiles[pairs[0]]})
 
 
 def _meetings(postings: pa.Table) -> Iterator[np.ndarray]:
@@ -144,6 +161,20 @@ def _colliding(pairs: np.ndarray, marks: np.ndarray, rule: Similarity) -> np.nda
     return pairs
 
 
+def _differing_bits(pairs: np.ndarray, parities: np.ndarray) -> np.ndarray:
+    """In how many bits each pair's bitmaps differ, with the longer folded onto the shorter."""
+    rows, pairs = np.unique(pairs, return_inverse=True)
+    bitmaps = [np.frombuffer(bitmap, np.uint64) for bitmap in parities[rows]]
+    widths = np.array([len(bitmap) for bitmap in bitmaps], int)[pairs].min(axis=0)
+    differing = np.zeros(len(widths), np.int64)
+    for width in np.unique(widths):
+        used, (one, other) = np.unique(pairs[:, widths == width], return_inverse=True)
+        folded = [np.bitwise_xor.reduce(bitmaps[n].reshape(-1, width)) for n in used]
+        counts = (np.bitwise_count(word[one] ^ word[other]) for word in np.stack(folded, axis=1))
+        differing[widths == width] = sum(counts, np.int64(0))
+    return differing
+
+
 def confirm(pairs: pa.Table, texts: pa.Table, rule: Similarity) -> pa.Table:
     """The ``pairs`` that are linked, going by the whole shingle sets of their ``texts``."""
     sets = {}

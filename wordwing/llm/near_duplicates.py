@@ -7,9 +7,11 @@
    common phrases from the join (Li, Lu and Lu, 2008).
 4. *Skip merging.* The remaining lists are merged, counting each pair's collisions over the whole
    signature, but skipping documents that are known to be connected already. A long list is first
-   merged with one pivot only. That connects a large group of near copies at linear cost, so
-   that the full merge, which every list gets in the end, has just the outsiders left to compare.
-5. Pairs with enough collisions are confirmed on their whole shingle sets.
+   merged with one pivot only, its most typical document. That connects a large group of near
+   copies at linear cost, so that the full merge, which every list gets in the end, has just the
+   outsiders left to compare.
+5. Pairs with enough collisions, unless a lossless bound rules them out, are confirmed on their
+   whole shingle sets.
 
 Long lists are cut into tiles, and a text travels once per tile, not once per pair. No list and no
 document's number of partners is capped.
@@ -38,8 +40,10 @@ _FEW_OUTSIDERS = 8, 512
 _STALLED_SHARE = 0.75
 # In sizing tiles a document weighs its shingles, and at least this.
 _LEAST_WEIGHT = 1000
-# A posting carries a signature's marks, and so weighs as much as this many plain rows.
-_ROWS_PER_POSTING = 8
+# In a merge, the marks and parities of this much weight take the room of one plain row.
+_WEIGHT_PER_ROW = 100
+# So do this many bytes of text in a confirmation.
+_TEXT_BYTES_PER_ROW = 16
 
 
 def near_duplicate_classes(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -55,7 +59,7 @@ def near_duplicate_classes(docs: DataFrame, rule: Similarity = Similarity()) ->
         members = work.save(_with_first_copy(signed))
         copies = members.where(F.col("first_copy") != F.col("doc_id")).select("doc_id")
         originals = anti_join(signed.where("n_shingles > 0"), copies)
-        roots = _connect(_prefix_postings(originals, rule, work), texts, rule, work)
+        roots = _connect(_prefix_postings(originals, rule, work), signed, texts, rule, work)
 
         roots = roots.withColumnRenamed("high", "first_copy")
         component = F.coalesce("low", "first_copy")
@@ -83,36 +87,42 @@ def _with_first_copy(signed: DataFrame) -> DataFrame:
 
 
 def _prefix_postings(signed: DataFrame, rule: Similarity, work: Workspace) -> DataFrame:
-    """The postings that remain of each document without its longest lists and its lists of one."""
+    """The postings that remain of each document without its longest lists and its lists of one.
+
+    The longer a document's lists are, the higher is its ``typicality``.
+    """
     coordinates = signed.select("doc_id", F.posexplode("signature").alias("coordinate", "value"))
     postings = coordinates.select("doc_id", F.xxhash64("coordinate", "value").alias("list"))
     lengths = work.save(key_counts(postings, ["list"]).where("n_rows > 1"))
     longest_first = Window.partitionBy("doc_id").orderBy(F.col("n_rows").desc(), "list")
-    prefixes = (
+    all_lists = longest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    typicality = F.sum(F.log("n_rows")).over(all_lists).cast("bigint")
+    return work.save(
         salted_join(postings, lengths, ["list"], counts=lengths)
-        .withColumn("place", F.row_number().over(longest_first))
+        .withColumns({"place": F.row_number().over(longest_first), "typicality": typicality})
         .where(F.col("place") >= rule.min_matches)
-        .join(signed.select("doc_id", "n_shingles", "marks").hint("merge"), "doc_id")
+        .join(signed.select("doc_id", "n_shingles").hint("merge"), "doc_id")
+        .select("list", "doc_id", "n_shingles", "typicality")
     )
-    were_outside = F.lit(None).cast("bigint").alias("were_outside")
-    return work.save(prefixes.select("list", "doc_id", "n_shingles", "marks", were_outside))
 
 
-def _connect(postings: DataFrame, texts: DataFrame, rule: Similarity, work: Workspace) -> DataFrame:
+def _connect(
+    postings: DataFrame, signed: DataFrame, texts: DataFrame, rule: Similarity, work: Workspace
+) -> DataFrame:
     """Merge lists until none is open; returns links from ``high`` to its component's ``low``."""
     roots = postings.select(F.col("doc_id").alias("high"), F.col("doc_id").alias("low")).limit(0)
-    postings = postings.withColumn("component", F.col("doc_id"))
+    postings = postings.withColumns({"component": F.col("doc_id"), "were_outside": F.lit(None)})
     for attempt in itertools.count():
         lists, size = work.save_and_measure(
             _open_lists(postings, attempt),
             postings=F.sum("n_rows"),
-            tiled=F.sum(F.col("n_rows") * (F.col("probe_bands") + F.col("target_bands") - 1)),
+            tiled=F.sum(F.col("weight") * (F.col("probe_bands") + F.col("target_bands") - 1)),
             unfinished=F.count_if(~F.col("in_full")),
         )
         if not size["postings"]:
             return roots
         planned = salted_join(postings.drop("were_outside"), lists, ["list"], counts=lists)
-        candidates = work.save(_colliding_pairs(planned, size["tiled"], rule))
+        candidates = work.save(_colliding_pairs(planned, signed, size["tiled"], rule))
         links = work.save(_confirmed(candidates, texts, rule, work))
         if not links.isEmpty():
             roots = smallest_reachable(links.unionByName(roots))
@@ -125,13 +135,20 @@ def _open_lists(postings: DataFrame, attempt: int) -> DataFrame:
     """The lists that span several components, each with the plan for its next merge.
 
     Documents outside the ``anchor`` component probe. In a merge ``in_full`` the anchor is the
-    largest component and every document is a target; otherwise only a random ``pivot`` is.
+    largest component and every document is a target; otherwise only the ``pivot`` is. That is the
+    most typical document at the first attempt, and a random one later.
+
+    A group of similar documents fills dozens of lists with nearly the same members. Lists that
+    agree in their first and last draw, and in their plan, are one ``bundle`` and merged together.
     """
     draw = F.xxhash64("doc_id", F.lit(attempt))
+    if not attempt:
+        draw = F.shiftright(draw, 24) - F.shiftleft("typicality", 40)
     components = postings.groupBy("list", "component").agg(
         F.count("*").alias("size"),
         F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))).alias("weight"),
         F.min(draw).alias("draw"),
+        F.max(draw).alias("last_draw"),
         F.min_by("doc_id", draw).alias("drawn"),
         F.max("were_outside").alias("were_outside"),
     )
@@ -141,24 +158,34 @@ def _open_lists(postings: DataFrame, attempt: int) -> DataFrame:
     band_weight = max(limits.rows_per_task(postings.sparkSession), 4 * _LEAST_WEIGHT)
 
     def of_anchor(name: str) -> Column:
-        return F.when(in_full, F.max_by(name, "size")).otherwise(F.min_by(name, "draw"))
+        largest = F.when(in_full & (F.max("size") > 1), F.max_by(name, "size"))
+        return F.coalesce(largest, F.min_by(name, "draw"))
+
+    def bands_for(weight: Column) -> Column:
+        """A power of two, so that lists of about the same length get the same plan."""
+        return F.pow(2, F.ceil(F.log2(F.ceil(weight / band_weight)))).cast("bigint")
 
     lists = components.groupBy("list").agg(
         F.sum("size").alias("n_rows"),
+        F.sum("weight").alias("weight"),
+        F.max("last_draw").alias("last_draw"),
         n_outside.alias("n_outside"),
         in_full.alias("in_full"),
         of_anchor("component").alias("anchor"),
         F.min_by("drawn", "draw").alias("pivot"),
-        F.ceil((F.sum("weight") - of_anchor("weight")) / band_weight).alias("probe_bands"),
-        F.when(in_full, F.ceil(F.sum("weight") / band_weight)).otherwise(1).alias("target_bands"),
+        bands_for(F.sum("weight") - of_anchor("weight")).alias("probe_bands"),
+        F.when(in_full, bands_for(F.sum("weight"))).otherwise(1).alias("target_bands"),
     )
-    return lists.where("n_outside > 0")
+    bundle = F.xxhash64("pivot", "last_draw", "in_full", "anchor", "probe_bands", "target_bands")
+    return lists.where("n_outside > 0").withColumn("bundle", bundle).drop("last_draw")
 
 
-def _colliding_pairs(planned: DataFrame, n_tiled: int, rule: Similarity) -> DataFrame:
-    """Deal each list over a grid of probe bands by target bands, and merge these tiles.
+def _colliding_pairs(
+    planned: DataFrame, signed: DataFrame, tiled_weight: int, rule: Similarity
+) -> DataFrame:
+    """Deal each bundle over a grid of probe bands by target bands, and merge these tiles.
 
-    A pair that meets in several lists is credited to the lowest, so that the pairs of a group
+    A pair that meets in several bundles is credited to the lowest, so that the pairs of a group
     gather in few tiles.
     """
     row, column = (F.pmod(F.xxhash64("doc_id"), F.col(n)) for n in ("probe_bands", "target_bands"))
@@ -171,11 +198,10 @@ def _colliding_pairs(planned: DataFrame, n_tiled: int, rule: Similarity) -> Data
         F.when(probes, own_row).otherwise(nowhere), F.when(targeted, own_column).otherwise(nowhere)
     )
     tiles = planned.withColumn("cell", F.explode(cells)).select(
-        F.xxhash64("list", "cell").alias("tile"),
-        "list",
+        F.xxhash64("bundle", "cell").alias("tile"),
+        "bundle",
         "doc_id",
         "n_shingles",
-        "marks",
         F.when(probes, F.col("component")).alias("component"),
         (probes & (F.expr("cell div target_bands") == row)).alias("probes"),
         (targeted & (F.col("cell") % width == column)).alias("targeted"),
@@ -184,13 +210,16 @@ def _colliding_pairs(planned: DataFrame, n_tiled: int, rule: Similarity) -> Data
     def merge(postings: pa.Table) -> pa.Table:
         return minhash.merge_tiles(postings, rule)
 
-    n_batches = limits.tasks_for(planned.sparkSession, n_tiled * _ROWS_PER_POSTING)
+    n_batches = limits.tasks_for(planned.sparkSession, tiled_weight // _WEIGHT_PER_ROW)
     return (
-        tiles.withColumn("batch", F.pmod("tile", F.lit(n_batches)))
+        tiles.repartition("doc_id")
+        .distinct()
+        .join(signed.select("doc_id", "marks", "parities").hint("merge"), "doc_id")
+        .withColumn("batch", F.pmod("tile", F.lit(n_batches)))
         .groupBy("batch")
-        .applyInArrow(merge, "high bigint, low bigint, list bigint, tile bigint")
+        .applyInArrow(merge, "high bigint, low bigint, bundle bigint, tile bigint")
         .groupBy("high", "low")
-        .agg(F.min_by("tile", "list").alias("tile"))
+        .agg(F.min_by("tile", "bundle").alias("tile"))
     )
 
 
@@ -202,7 +231,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, rule: Similarity, work: Works
         unique_join(texts, key_counts(needs, ["doc_id"]), ["doc_id"], "inner"),
         bytes=F.sum(F.octet_length("text") * F.col("n_rows")),
     )
-    n_batches = limits.tasks_for(pairs.sparkSession, size["bytes"] // 16 + pairs.count())
+    n_rows = size["bytes"] // _TEXT_BYTES_PER_ROW + pairs.count()
+    n_batches = limits.tasks_for(pairs.sparkSession, n_rows)
     batch = F.pmod("tile", F.lit(n_batches)).alias("batch")
     delivered = salted_join(needs.select(batch, "doc_id"), needed, ["doc_id"], counts=needed)
 
@@ -224,7 +254,7 @@ def _still_open(postings: DataFrame, lists: DataFrame, roots: DataFrame) -> Data
         "list",
         "doc_id",
         "n_shingles",
-        "marks",
+        "typicality",
         F.col("n_outside").alias("were_outside"),
         F.coalesce("low", "doc_id").alias("component"),
     )
