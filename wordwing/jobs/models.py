@@ -55,12 +55,15 @@ def learn_connection_risk(
     output_path: str,
     cutoff: date = CUTOFF,
     safe_risk: float = 0.05,
+    layover_bounds: tuple[int, ...] = connection_risk.LAYOVER_BOUNDS,
 ) -> DataFrame:
     """Learn the chance of missing a connection, and the shortest safe layover per airport.
 
-    Writes ``model``, and its ``quality`` on the connections from ``cutoff`` on.
+    Layovers are judged in the ranges between ``layover_bounds``, in minutes. Writes ``model``, and
+    its ``quality`` on the connections from ``cutoff`` on.
     """
-    model = connection_risk.fit(read_as(spark, flights_path, "flights"), cutoff, safe_risk)
+    flights = read_as(spark, flights_path, "flights")
+    model = connection_risk.fit(flights, cutoff, safe_risk, layover_bounds)
     with files.new_output(spark, output_path) as draft:
         write_parquet(connection_risk.quality(_store(model, f"{draft}/model")), f"{draft}/quality")
     return read_parquet(spark, f"{output_path}/model", model.schema)
@@ -89,7 +92,11 @@ def _matrix_and_vocabulary(spark: SparkSession, input_path: str) -> tuple[TermMa
 
 
 def reduce_dimensions(
-    spark: SparkSession, input_path: str, output_path: str, dimensions: int = 20
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    dimensions: int = 20,
+    tolerance: float = latent.TOLERANCE,
 ) -> DataFrame:
     """Reduce the documents' tf-idf vectors to a few latent dimensions, for search by meaning.
 
@@ -97,7 +104,7 @@ def reduce_dimensions(
     """
     with files.new_output(spark, output_path) as draft:
         matrix, vocabulary = _matrix_and_vocabulary(spark, input_path)
-        space = latent.fit(matrix, dimensions)
+        space = latent.fit(matrix, dimensions, tolerance)
         directions = vocabulary.join(space.directions, "id").select("term", "vector")
         documents = space.coordinates.toDF("line_id", "latent")
         write_parquet(directions.toDF("term", "weights"), f"{draft}/directions")
@@ -124,7 +131,11 @@ def cluster_documents(
 
 
 def discover_topics(
-    spark: SparkSession, input_path: str, output_path: str, k: int = 12
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    k: int = 12,
+    tolerance: float = topics.TOLERANCE,
 ) -> DataFrame:
     """Discover ``k`` topics without labels.
 
@@ -133,7 +144,7 @@ def discover_topics(
     """
     with files.new_output(spark, output_path) as draft:
         matrix, vocabulary = _matrix_and_vocabulary(spark, input_path)
-        probabilities, mixes = topics.fit(matrix, k)
+        probabilities, mixes = topics.fit(matrix, k, tolerance)
         leading = clusters.leading_terms(probabilities, vocabulary, "topic")
         terms = vocabulary.join(probabilities, "id").select("term", "vector")
         documents = mixes.select("id", "vector", clusters.strongest())

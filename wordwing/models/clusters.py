@@ -20,6 +20,9 @@ from wordwing.operators.index import in_rank_order
 from wordwing.plans.ordering import top_per_group
 from wordwing.plans.scratch import materialize, materialize_and_measure
 
+# Spark's k-means wants a number of passes. With this one, only its tolerance ends it.
+NO_LIMIT = 2**31 - 1
+
 
 class Clustering(NamedTuple):
     """Each document's ``cluster``, and per term the vector of its summed weight in each."""
@@ -32,11 +35,11 @@ def latent_clusters(matrix: TermMatrix, k: int, seed: int = 0) -> DataFrame:
     """A first ``cluster`` for each document ``id``, by k-means on its latent direction."""
     if matrix.n_documents == 0 or k == 1:
         return matrix.documents.select(F.col("line_id").alias("id"), F.lit(0).alias("cluster"))
-    coordinates = latent.fit(matrix, k + k // 3, max_passes=2, seed=seed).coordinates
+    coordinates = latent.fit(matrix, k + k // 3, seed=seed).coordinates
     length = F.sqrt(F.aggregate("vector", F.lit(1e-300), lambda total, x: total + x * x))
     direction = let(length, lambda norm: F.transform("vector", lambda x: x / norm))
     points = materialize(coordinates.select("id", array_to_vector(direction).alias("features")))
-    model = KMeans(k=k, seed=seed, tol=0.01, predictionCol="cluster").fit(points)
+    model = KMeans(k=k, seed=seed, tol=0.01, maxIter=NO_LIMIT, predictionCol="cluster").fit(points)
     return model.transform(points).select("id", "cluster")
 
 

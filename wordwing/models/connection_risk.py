@@ -6,7 +6,9 @@ quiet ones borrow from the network. Cancelled and diverted flights are left out,
 protects against them.
 """
 
+from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 from wordwing.functions.numeric import sum_or_zero, sums
 from wordwing.operators import planned_connections
 
-# The ranges of planned layover, in minutes, both ends included.
-LAYOVERS = ((30, 44), (45, 59), (60, 89), (90, 119), (120, 149), (150, 180))
+# Where the ranges of planned layover begin, in minutes, and where the last one ends: after a day.
+LAYOVER_BOUNDS = (30, 45, 60, 90, 120, 150, 181, 240, 360, 720, 1441)
 # An estimate rests half on the expected rate when this many connections have been seen.
 PRIOR_CONNECTIONS = 100
 # An airport's overall factor rests half on 1 when this many misses were expected there.
@@ -23,17 +25,17 @@ PRIOR_MISSES = 20
 COUNTS = ("n_learned", "missed_learned", "n_held_out", "missed_held_out")
 
 
-def _counts(flights: DataFrame, cutoff: date) -> DataFrame:
+def _counts(flights: DataFrame, cutoff: date, layovers: Sequence[tuple[int, int]]) -> DataFrame:
     """Connections and misses before and from ``cutoff``, for every layover at every stop."""
     past = F.col("day") < F.lit(cutoff)
     values = [F.when(period, F.col(n)) for period in (past, ~past) for n in ("n_kept", "n_missed")]
     seen = (
-        planned_connections.daily_counts(flights, LAYOVERS)
+        planned_connections.daily_counts(flights, layovers)
         .groupBy("stop", "shortest")
         .agg(*(F.sum(value).alias(name) for name, value in zip(COUNTS, values)))
     )
     every_layover = F.inline(
-        F.array(*(F.struct(F.lit(shortest), F.lit(longest)) for shortest, longest in LAYOVERS))
+        F.array(*(F.struct(F.lit(shortest), F.lit(longest)) for shortest, longest in layovers))
     ).alias("layover_from", "layover_to")
     own = F.col("shortest") == F.col("layover_from")
     return (
@@ -43,12 +45,20 @@ def _counts(flights: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def fit(flights: DataFrame, cutoff: date, safe_risk: float = 0.05) -> DataFrame:
+def fit(
+    flights: DataFrame,
+    cutoff: date,
+    safe_risk: float = 0.05,
+    layover_bounds: Sequence[int] = LAYOVER_BOUNDS,
+) -> DataFrame:
     """Learn ``p_missed`` per stop and layover from the connections before ``cutoff``.
 
     The risk never rises with a longer layover. ``safe_layover`` is the stop's shortest layover
     with at most ``safe_risk``, or null if there is none. Later connections are only counted.
     """
+    layovers = [(start, end - 1) for start, end in pairwise(layover_bounds)]
+    if not layovers or any(not 0 <= shortest <= longest for shortest, longest in layovers):
+        raise ValueError(f"layover bounds must be two or more rising minutes, got {layover_bounds}")
     n, missed = F.col("n_learned"), F.col("missed_learned")
     layover, stop = Window.partitionBy("layover_from"), Window.partitionBy("stop")
     network_rate = (F.sum(missed).over(layover) + 0.5) / (F.sum(n).over(layover) + 1)
@@ -58,7 +68,7 @@ def fit(flights: DataFrame, cutoff: date, safe_risk: float = 0.05) -> DataFrame:
     rate = (missed + PRIOR_CONNECTIONS * expected_rate) / (n + PRIOR_CONNECTIONS)
     safe = F.when(F.col("p_missed") <= safe_risk, F.col("layover_from"))
     return (
-        _counts(flights, cutoff)
+        _counts(flights, cutoff, layovers)
         .withColumn("network_rate", network_rate)
         .withColumn("rate", rate)
         .withColumn("p_missed", F.max("rate").over(stop.orderBy(F.col("layover_from").desc())))

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,10 +14,10 @@ from wordwing.plans.scratch import materialize_and_measure
 
 # All are known before departure, and all are treated as categories.
 FEATURES = ("unique_carrier", "origin", "dest", "hour", "month", "weekday")
-# Hashing bounds the model's size and gives an unseen airport or carrier a place in it.
-N_HASHED_FEATURES = 2**14
 # A category's effect is shrunk as if this much evidence had spoken for none.
 PRIOR_STRENGTH = 20.0
+# A fit that has not converged after this many steps is an error.
+MAX_STEPS = 1000
 AUC_BINS = 10_000
 
 
@@ -31,38 +31,48 @@ def examples(flights: DataFrame) -> DataFrame:
     late = (F.col("arr_delay_minutes") >= LATE_MINUTES).alias("late")
     return (
         flown(flights)
-        .withColumns({name: value.cast("string") for name, value in planned.items()})
+        .withColumns(planned)
+        .withColumns({name: F.concat(F.lit(f"{name}="), name) for name in FEATURES})
         .select("record_id", "flight_date", *FEATURES, late)
         .distinct()
     )
 
 
-def fit(training: DataFrame) -> PipelineModel:
+def fit(training: DataFrame, max_steps: int = MAX_STEPS) -> PipelineModel:
     """Fit the model. Equal examples are merged into weighted ones, which are far fewer.
 
-    Half a late and half a punctual flight without features are added, so that there is a model
-    even if the examples are all alike or there are none.
+    Every category has a weight of its own; a null or unseen one has none. Half a late and half a
+    punctual flight of no real category are added, so that there is a model even if the examples
+    are all alike or there are none.
     """
     merged = training.groupBy(*FEATURES, F.col("late").cast("double").alias("label")).agg(
         F.count("*").cast("double").alias("weight")
     )
     both_outcomes = training.sparkSession.range(0, 2, 1, 1).select(
-        F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight")
+        F.col("id").cast("double").alias("label"),
+        F.lit(0.5).alias("weight"),
+        *(F.lit("none").alias(name) for name in FEATURES),
     )
     weighted, measured = materialize_and_measure(
-        merged.unionByName(both_outcomes, allowMissingColumns=True), weight=F.sum("weight")
-    )
-    hasher = FeatureHasher(
-        inputCols=list(FEATURES), outputCol="features", numFeatures=N_HASHED_FEATURES
+        merged.unionByName(both_outcomes), weight=F.sum("weight")
     )
+    numbers, flags = ([f"{name}_{suffix}" for name in FEATURES] for suffix in ("number", "flags"))
+    encoding = [
+        StringIndexer(inputCols=list(FEATURES), outputCols=numbers, handleInvalid="keep"),
+        OneHotEncoder(inputCols=numbers, outputCols=flags),
+        VectorAssembler(inputCols=flags, outputCol="features"),
+    ]
     regression = LogisticRegression(
         weightCol="weight",
         regParam=PRIOR_STRENGTH / measured["weight"],
         standardization=False,
-        maxIter=50,
+        maxIter=max_steps,
         tol=1e-4,
     )
-    return Pipeline(stages=[hasher, regression]).fit(weighted)
+    model = Pipeline(stages=[*encoding, regression]).fit(weighted)
+    if model.stages[-1].summary.totalIterations >= max_steps:
+        raise RuntimeError(f"the regression did not converge in {max_steps} steps")
+    return model
 
 
 def predict(model: PipelineModel, scored: DataFrame) -> DataFrame:
@@ -74,7 +84,8 @@ def predict(model: PipelineModel, scored: DataFrame) -> DataFrame:
 def quality(predictions: DataFrame) -> DataFrame:
     """One row: the share late, the mean prediction, the Brier score and the area under the ROC.
 
-    The area comes from a fine histogram of the predictions, which spares sorting them all.
+    The area is binned, which spares sorting the predictions: those that share one of ``AUC_BINS``
+    equal ranges count as tied.
     """
     late = F.col("late").cast("int")
     bins = predictions.groupBy(F.floor(F.col("p_late") * AUC_BINS).alias("bin")).agg(

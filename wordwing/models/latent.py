@@ -2,6 +2,7 @@
 
 import logging
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +24,8 @@ log = logging.getLogger(__name__)
 
 # Text has a flat spectrum, so this many times the wanted directions are carried along.
 OVERSAMPLING = 3
-# Passes go on while they raise the leading singular values by more than this share. That measure
-# lags a pass behind; on text the directions then hold 95% or more of the most that any can.
-MIN_GAIN = 0.12
+# The share by which a pass must raise the leading singular values for another to follow.
+TOLERANCE = 0.02
 
 
 class LatentSpace(NamedTuple):
@@ -36,9 +36,14 @@ class LatentSpace(NamedTuple):
 
 
 def fit(
-    matrix: TermMatrix, dimensions: int = 20, max_passes: int = 30, seed: int = 0
+    matrix: TermMatrix, dimensions: int = 20, tolerance: float = TOLERANCE, seed: int = 0
 ) -> LatentSpace:
-    """The directions that hold the most of the matrix, padded with zeros if it has fewer."""
+    """The directions that hold the most of the matrix, padded with zeros if it has fewer.
+
+    Passes go on, however many it takes, until one gains no more than the share ``tolerance``.
+    """
+    if tolerance <= 0:
+        raise ValueError(f"the tolerance must be positive, got {tolerance}")
     width = OVERSAMPLING * dimensions
     noise = F.transform(
         F.sequence(F.lit(1), F.lit(width)),
@@ -47,7 +52,7 @@ def fit(
     start = matrix.documents.select(F.col("line_id").alias("id"), noise.alias("vector"))
     basis = materialize(matrix.transposed_times(start, width))
     whitening, strength = _orthonormalizer(_gram(basis, width)), 0.0
-    for number in range(1, max_passes + 1):
+    for number in count(1):
         parts = matrix.with_terms(basis, width, partial(_power_step, whitening))
         basis = materialize(add_up(parts, width))
         gram = _gram(basis, width)
@@ -55,7 +60,7 @@ def fit(
         singular_values = np.sqrt(np.linalg.eigvalsh(gram).clip(0))
         last_strength, strength = strength, singular_values[-dimensions:].sum()
         log.debug("after pass %d the leading singular values add up to %g", number, strength)
-        if strength <= (1 + MIN_GAIN) * last_strength:
+        if strength <= (1 + tolerance) * last_strength:
             break
 
     projected = materialize(matrix.with_terms(basis, width, partial(_project, whitening)))

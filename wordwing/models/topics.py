@@ -5,13 +5,17 @@ document clusters and are refined by expectation-maximisation. In each pass a bl
 documents' mixes and reports how much weight each of its terms owes to each topic.
 """
 
+import logging
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wordwing.functions.numeric import sum_or_zero
 from wordwing.models import clusters
 from wordwing.models.term_matrix import (
     Block,
@@ -23,9 +27,12 @@ from wordwing.models.term_matrix import (
 )
 from wordwing.plans.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The share of every topic that follows the corpus as a whole, so that no term is impossible in it.
 BACKGROUND_SHARE = 0.2
-MIX_STEPS = 12
+# A step that moves no more than this share of the weight between topics is the last.
+TOLERANCE = 0.005
 
 
 class TopicModel(NamedTuple):
@@ -35,22 +42,32 @@ class TopicModel(NamedTuple):
     mixes: DataFrame
 
 
-def fit(matrix: TermMatrix, k: int = 12, n_passes: int = 3, seed: int = 0) -> TopicModel:
-    """Fit ``k`` topics."""
+def fit(matrix: TermMatrix, k: int = 12, tolerance: float = TOLERANCE, seed: int = 0) -> TopicModel:
+    """Fit ``k`` topics. The passes, and the steps of each mix, go on until within ``tolerance``."""
+    if tolerance <= 0:
+        raise ValueError(f"the tolerance must be positive, got {tolerance}")
     masses = clusters.cluster_sums(matrix, clusters.latent_clusters(matrix, k, seed), k)
-    for _ in range(n_passes):
-        parts = _with_topics(matrix, masses, _topic_sizes(masses, k), _term_masses)
-        masses = materialize(add_up(parts, k))
-    sizes = _topic_sizes(masses, k)
+    sizes, moved = _topic_sizes(masses, k), np.inf
+    while moved > tolerance * sizes.sum():
+        parts = _with_topics(matrix, masses, sizes, partial(_term_masses, tolerance=tolerance))
+        before, masses = masses, materialize(add_up(parts, k))
+        sizes, moved = _topic_sizes(masses, k), _moved_weight(before, masses)
+        log.debug("a pass moved %g of the weight %g between topics", moved, sizes.sum())
     mixes = _with_topics(
         matrix,
         masses,
         sizes,
-        lambda block, topics: vector_rows(block.line_ids, _fit_mixes(block, topics)),
+        lambda block, topics: vector_rows(block.line_ids, _fit_mixes(block, topics, tolerance)),
     )
     return TopicModel(transform(masses, np.diag(_reciprocal(sizes))), materialize(mixes))
 
 
+def _moved_weight(before: DataFrame, after: DataFrame) -> float:
+    changes = F.zip_with("vector", "earlier", lambda now, then: F.abs(now - then) / 2)
+    both = after.join(before.withColumnRenamed("vector", "earlier").hint("merge"), "id")
+    return both.select(F.explode(changes).alias("change")).agg(sum_or_zero("change")).first()[0]
+
+
 def _topic_sizes(masses: DataFrame, k: int) -> np.ndarray:
     return summarize(masses, k, lambda part: part.sum(axis=0))
 
@@ -80,15 +97,20 @@ def _misfit(block: Block, mixes: np.ndarray, entry_topics: np.ndarray) -> np.nda
     return block.weights / np.einsum("ik,ik->i", mixes[block.rows], entry_topics)
 
 
-def _fit_mixes(block: Block, topics: np.ndarray) -> np.ndarray:
+def _fit_mixes(block: Block, topics: np.ndarray, tolerance: float) -> np.ndarray:
+    """A mix that has settled is left alone, so it does not depend on the rest of its block."""
     mixes, entry_topics = np.ones((len(block.line_ids), topics.shape[1])), topics[block.columns]
-    for _ in range(MIX_STEPS):
-        mixes = mixes * block.times(topics, _misfit(block, mixes, entry_topics))
-        mixes /= mixes.sum(axis=1, keepdims=True)
+    moving = np.ones(len(mixes), bool)
+    while moving.any():
+        stepped = mixes * block.times(topics, _misfit(block, mixes, entry_topics))
+        stepped /= stepped.sum(axis=1, keepdims=True)
+        moved = np.abs(stepped - mixes).sum(axis=1) / 2
+        mixes[moving] = stepped[moving]
+        moving &= moved > tolerance
     return mixes
 
 
-def _term_masses(block: Block, topics: np.ndarray) -> pa.Table:
-    mixes = _fit_mixes(block, topics)
+def _term_masses(block: Block, topics: np.ndarray, tolerance: float) -> pa.Table:
+    mixes = _fit_mixes(block, topics, tolerance)
     misfit = _misfit(block, mixes, topics[block.columns])
     return vector_rows(block.term_ids, topics * block.transposed_times(mixes, misfit))

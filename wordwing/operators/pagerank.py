@@ -21,7 +21,7 @@ from wordwing.functions.clock import month_start
 from wordwing.functions.numeric import or_zero
 from wordwing.operators.flights import flown
 from wordwing.plans import limits
-from wordwing.plans.scratch import materialize, materialize_and_measure
+from wordwing.plans.scratch import in_join_order, materialize, materialize_and_measure
 from wordwing.plans.skew import lookup_join, split_by_group_size, with_group_totals
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,8 @@ def airport_scores(flights: DataFrame, tolerance: float = TOLERANCE) -> DataFram
     )
     small, large = split_by_group_size(routes, "month_start")
     scores = small.groupBy("month_start").applyInArrow(
-        _solve_month, "month_start date, airport string, score double"
+        lambda key, month: _solve_month(key[0], month, tolerance),
+        "month_start date, airport string, score double",
     )
     if large is None:
         return scores
@@ -75,15 +76,15 @@ def term_scores(neighbours: DataFrame, tolerance: float = TOLERANCE) -> DataFram
     return scores.toDF("term", "n_neighbours", "score")
 
 
-def _solve_month(key: tuple[pa.Scalar], routes: pa.Table) -> pa.Table:
+def _solve_month(start: pa.Scalar, routes: pa.Table, tolerance: float) -> pa.Table:
     airports, origins, dests = number_nodes(routes, "origin", "dest")
     weights = routes["weight"].to_numpy()
     shares = DAMPING * weights / np.bincount(origins, weights)[origins]
     y = still_to_flow = np.ones(len(airports))
-    while still_to_flow.max() > np.finfo(float).eps:
+    while still_to_flow.max() > tolerance:
         still_to_flow = np.bincount(dests, shares * still_to_flow[origins], len(airports))
         y = y + still_to_flow
-    month = pa.repeat(key[0], len(airports))
+    month = pa.repeat(start, len(airports))
     return pa.table({"month_start": month, "airport": airports, "score": y / y.sum()})
 
 
@@ -128,16 +129,10 @@ class Graph:
 
     @contextmanager
     def in_place(self) -> Iterator["Graph"]:
-        """This graph with its chunks cached in join order, so that no pass shuffles the links.
-
-        Parts that are lost with an executor are rebuilt from the checkpoint.
-        """
+        """This graph with its chunks cached in join order, so that no pass shuffles the links."""
         n_tasks = limits.tasks_for(self.chunks.sparkSession, self.n_links // LINKS_PER_ROW)
-        placed = self.chunks.repartition(n_tasks, *CHUNK_KEY).sortWithinPartitions(*CHUNK_KEY)
-        try:
-            yield replace(self, chunks=placed.persist())
-        finally:
-            placed.unpersist()
+        with in_join_order(self.chunks, CHUNK_KEY, n_tasks) as placed:
+            yield replace(self, chunks=placed)
 
     def start(self, **values: float) -> DataFrame:
         """A solver's first state: every node with the same ``values``."""

@@ -4,6 +4,8 @@ Nothing is held only on an executor, so losing one never loses a result.
 """
 
 import tempfile
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -43,3 +45,16 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
     observation = Observation()
     named = [or_zero(measure).alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def in_join_order(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> Iterator[DataFrame]:
+    """Cache checkpointed ``rows`` so that repeated joins on ``keys`` neither shuffle nor sort them.
+
+    Parts that are lost with an executor are rebuilt from the checkpoint.
+    """
+    placed = rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
+    try:
+        yield placed.persist()
+    finally:
+        placed.unpersist()
