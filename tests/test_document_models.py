@@ -61,7 +61,8 @@ def test_similar_pairs_among_many_copies(spark, awkward_dir):
     check_similar_pairs(spark, awkward_dir)
 
 
-def test_pairs_just_over_the_threshold_are_found(spark):
+@pytest.mark.parametrize("band_width", [None, 4, 5, 6, 7])
+def test_pairs_just_over_the_threshold_are_found(spark, band_width):
     # Each made-up pair shares 11 of its 14 words, which gives a cosine of about 0.74.
     words = map(made_up_word, range(10**6))
     lines = []
@@ -69,7 +70,18 @@ def test_pairs_just_over_the_threshold_are_found(spark):
         shared = [next(words) for _ in range(11)]
         lines += ["id\t" + " ".join(shared + [next(words) for _ in range(3)]) for _ in range(2)]
     corpus = index.Corpus.of(parse_documents(frame(spark, "doc_lines", numbered(lines))))
-    assert similarity.similar_pairs(vectors.unit_vectors(corpus), threshold=0.74).count() >= 285
+    pairs = similarity.similar_pairs(vectors.unit_vectors(corpus), 0.74, band_width=band_width)
+    assert pairs.count() >= 285
+
+
+def test_a_large_group_of_near_copies_is_paired_tile_by_tile(spark):
+    words = map(made_up_word, range(10**6))
+    shared = " ".join(next(words) for _ in range(60))
+    lines = [f"id\t{shared * (n < 200)} {next(words)}" for n in range(800)]
+    corpus = index.Corpus.of(parse_documents(frame(spark, "doc_lines", numbered(lines))))
+    with session_settings(spark, {limits.ROWS_PER_TASK: "8000"}):
+        pairs = similarity.similar_pairs(vectors.unit_vectors(corpus)).collect()
+    assert len({pair[:2] for pair in pairs}) == len(pairs) >= 0.99 * 200 * 199 / 2
 
 
 def check_latent_space(spark, data_dir, output):

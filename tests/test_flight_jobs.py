@@ -20,8 +20,8 @@ from tests.samples import (
     text_files,
 )
 from wordwing.jobs import connections, flights, store
+from wordwing.sources.delivery import open_quarantine
 from wordwing.sources.flight_store import open_store, read_store
-from wordwing.sources.lines import open_quarantine
 
 # A made-up line that is deliberately cut short.
 BROKEN = "2008,1,cut"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, assert_rows, rows_of, sql_rows
 from tests.samples import add_rows, flight, frame
 from wordwing.jobs import models as jobs
-from wordwing.models import delay_regression
+from wordwing.models import delay_regression, late_arrivals
 from wordwing.queries import connections, delays, models
 
 
@@ -135,10 +135,38 @@ def test_connection_risk_counts_exactly_and_predicts_a_later_year(spark, sample_
         FROM (SELECT *, leaves < epoch(DATE '2008-01-01') / 60 AS past FROM connections)
         WHERE NOT broken GROUP BY ALL"""
     seen = model.where("n_learned + n_held_out > 0").drop("layover_to", "p_missed", "safe_layover")
-    assert_rows(seen, sql_rows(sample_dir, counts))
+    assert_rows(seen.where("layover_from <= 180"), sql_rows(sample_dir, counts))
+    assert not seen.where("layover_from > 180").isEmpty()
 
     for _, stop in model.toPandas().sort_values("layover_from").groupby("stop"):
         assert stop.p_missed.is_monotonic_decreasing and stop.p_missed.between(0, 1).all()
         assert ((stop.p_missed <= 0.05) == (stop.layover_from >= stop.safe_layover)).all()
     quality = spark.read.parquet(f"{tmp_path}/out/quality").first()
     assert quality.brier_score < quality.brier_flat
+
+
+def test_a_late_arrival_fit_that_is_cut_short_is_an_error(spark, sample_dir):
+    examples = late_arrivals.examples(spark.read.parquet(f"{sample_dir}/flights.parquet"))
+    with pytest.raises(RuntimeError, match="did not converge"):
+        late_arrivals.fit(examples, max_steps=2)
+
+
+def test_adjusted_delays_solve_the_whole_ridge_regression(spark, awkward_dir):
+    sql = f"""
+        WITH {delays.FLOWN_CTE}
+        SELECT month_start, delay, 'c' || unique_carrier, 'o' || origin || flight_date,
+               'd' || dest || flight_date
+        FROM flown WHERE unique_carrier IS NOT NULL"""
+    flights, expected = sql_rows(awkward_dir, sql), []
+    for month in {row[0] for row in flights}:
+        own = [row for row in flights if row[0] == month]
+        names = sorted({name for row in own for name in row[2:]})
+        x = np.array([[name in row[2:] for name in names] for row in own], float)
+        y = np.array([row[1] for row in own], float)
+        effects = np.linalg.solve(x.T @ x + np.eye(len(names)), x.T @ (y - y.mean()))
+        expected += [
+            (month, name[1:], int(flew.sum()), float(y[flew].mean()), float(y.mean() + effect))
+            for name, flew, effect in zip(names, x.T > 0, effects)
+            if name[0] == "c"
+        ]
+    assert_rows(models.carrier_adjusted_delay(spark, awkward_dir), expected, 1e-7)

@@ -1,9 +1,12 @@
 """Terms, weights and the indexing jobs."""
 
 import math
+import zlib
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.faults import Stopped, stop_before_commit
@@ -88,14 +91,25 @@ def test_documents_per_term(spark, tmp_path, limit, n_listed):
     assert output_lines(tmp_path / "out") == ["\t".join(["cat", *entries])]
 
 
+def test_over_a_million_postings_make_one_line(spark):
+    ranked = spark.range(1, 1_000_002).selectExpr(
+        "'cat' term", "id rank", "string(id) doc_key", "1L freq", "1L max_freq"
+    )
+    expected = "\t".join(f"{n}:1.000000" for n in range(1, 1_000_002))
+    lines = index.posting_lines(ranked, k=0).select("term", F.crc32("postings"))
+    assert_rows(lines, [("cat", zlib.crc32(expected.encode()))])
+
+
+def test_a_list_too_long_for_one_value_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(index, "LONGEST_LINE", 20)
+    ranked = index.top_postings(index.forward_index(documents_of(spark, "a\tcat", "b\tcat")))
+    with pytest.raises(PySparkException, match="cat: too many postings .* build-full-index"):
+        index.posting_lines(ranked, k=0).collect()
+
+
 @pytest.mark.usefixtures("as_if_huge")
-def test_long_lists_continue_in_further_rows(spark):
+def test_full_lists_are_cut_into_blocks(spark):
     forward = index.forward_index(documents_of(spark, "a\tcat dog dog", "b\tcat", "c\tcat"))
-    lines = index.posting_lines(index.top_postings(forward, k=0), entries_per_line=2)
-    assert_rows(
-        lines.where("term = 'cat'"),
-        [("cat", 0, "b:1.000000\tc:1.000000"), ("cat", 1, "a:0.750000")],
-    )
     assert_rows(
         index.posting_blocks(forward, block_size=2).where("term = 'cat'"),
         [("cat", 0, 3, [(2, 1, 1.0), (3, 1, 1.0)]), ("cat", 1, 3, [(1, 1, 0.75)])],
@@ -124,11 +138,26 @@ def test_the_second_job_takes_its_count_from_the_first_and_reuses_it(spark, tmp_
     jobs.count_documents(spark, source, count)
     assert output_lines(count) == ["Count:\t3"]
 
-    text_files(tmp_path / "in", later=["d4\tbird"] * 7)
+    text_files(tmp_path / "in", later=["d4\tbird", "d5\tfish"] * 3)
     built = jobs.count_then_index(spark, source, count, str(tmp_path / "index"))
     assert_rows(built.where("term = 'dog'").select("idf"), [(math.log(3),)])
 
 
+def test_a_count_that_stopped_before_its_marker_is_resumed(spark, tmp_path):
+    source = text_files(tmp_path / "in", dump=DUMP)
+    unmarked = text_files(tmp_path / "count", part=["Count:\t3"])
+    assert jobs.count_then_index(spark, source, unmarked, f"{tmp_path}/index").count() == 3
+    assert jobs.read_document_count(spark, unmarked) == 3
+
+
+def test_a_count_below_a_document_frequency_is_an_error(spark, tmp_path):
+    source = text_files(tmp_path / "in", dump=DUMP)
+    count = text_files(tmp_path, count=["Count:\t1"]) + "/count.txt"
+    with pytest.raises(ValueError, match="counts 1 documents, but 2 hold 'cat'"):
+        jobs.build_index(spark, source, f"{tmp_path}/index", count)
+    assert not (tmp_path / "index").exists()
+
+
 def test_a_missing_or_unfinished_count_is_an_error(spark, tmp_path):
     unfinished = text_files(tmp_path / "count", part=["Count:\t3"])
     for path in (unfinished, str(tmp_path / "nowhere")):
@@ -173,10 +202,13 @@ def test_a_stopped_edit_leaves_the_old_index_and_is_finished_later(
     assert_rows(editable_index.apply_edits(spark, edits, index_path), EDITED_INDEX)
 
 
-def test_unlisted_documents_move_up_when_listed_ones_go(spark, tmp_path):
-    keys, path = [f"{n:02}" for n in range(22)], f"{tmp_path}/index"
+@pytest.mark.parametrize("n_deleted", [1, 30])
+def test_unlisted_documents_move_up_when_listed_ones_go(spark, tmp_path, n_deleted):
+    keys, path = [f"{n:02}" for n in range(60)], f"{tmp_path}/index"
     dump = text_files(tmp_path / "in", dump=[f"{key}\tcat" for key in keys])
-    editable_index.create_index(spark, dump, path)
-    edits = [(1, "00", MONDAY, None), (2, "01", MONDAY, "dog dog cat")]
+    editable_index.create_index(spark, dump, path, Analyzer(stop_words=("owl",)))
+    edits = [(0, "00", MONDAY, "the the cat owl")]
+    edits += [(n, keys[n], MONDAY, None) for n in range(1, n_deleted + 1)]
     edited = editable_index.apply_edits(spark, add_rows(tmp_path, "doc_edits", edits), path)
-    assert_rows(edited.drop("idf"), [("cat", 21, keys[2:]), ("dog", 1, ["01"])])
+    listed = keys[n_deleted + 1 :][:20]
+    assert_rows(edited.drop("idf"), [("cat", 60 - n_deleted, listed), ("the", 1, ["00"])])

@@ -23,7 +23,6 @@ from wordwing.queries import (
 CASES = [
     (words.word_count_job, words.WORD_COUNTS_SQL),
     (words.letter_word_count_job, words.LETTER_WORD_COUNTS_SQL),
-    (words.word_count_no_preagg, words.LETTER_WORD_COUNTS_SQL),
     (words.word_count_from_line_tallies, words.LETTER_WORD_COUNTS_SQL),
     (words.word_count_two_stage, words.LETTER_WORD_COUNTS_SQL),
     (words.line_word_tallies, words.LINE_WORD_TALLIES_SQL),
@@ -43,6 +42,8 @@ CASES = [
     (index.doc_keywords, index.KEYWORDS_SQL),
     (index.index_apply_edits, index.EDITED_INDEX_SQL),
     (search.index_search, search.INDEX_SEARCH_SQL),
+    (search.custom_reindex_job, search.SEARCH_REACH_SQL),
+    (search.unanswered_search_terms, search.UNANSWERED_TERMS_SQL),
     (search.cosine_ranked_search, search.COSINE_SEARCH_SQL),
     (search.all_terms_search, search.MATCH_COUNTS_SQL),
     (search.phrase_search, search.PHRASE_HITS_SQL),
@@ -56,6 +57,8 @@ CASES = [
     (flight_files.first_leg_export_job, flight_files.FIRST_LEGS_SQL),
     (store.store_replace_job, store.REPLACED_STORE_SQL),
     (store.store_upsert_job, store.UPSERTED_STORE_SQL),
+    (store.store_checked_load_job, store.CHECKED_LOAD_SQL),
+    (store.store_filter_export_job, store.EXPORTED_SCANS_SQL),
     (store.store_monthly_report_job, store.STORE_MONTHLY_REPORT_SQL),
     (store.store_unpack, store.UNPACKED_STORE_SQL),
     (store.store_range_scan, store.STORE_RANGE_SQL),
@@ -87,12 +90,14 @@ CASES = [
     (connections.three_leg_delay, connections.THREE_LEG_TOTALS_SQL),
     (connections.overnight_connections, connections.TIMED_CONNECTIONS_SQL),
     (connections.missed_connections, connections.MISSED_CONNECTIONS_SQL),
+    (connections.cancelled_flight_rebooking, connections.REPLACEMENTS_SQL),
     (networks.fewest_legs, networks.FEWEST_LEGS_SQL),
     (networks.earliest_arrival, networks.EARLIEST_ARRIVALS_SQL),
     (networks.any_leg_delay, networks.DELAY_BY_LEGS_SQL),
     (models.route_delay_forecast, models.ROUTE_FORECAST_SQL),
     (streams.stream_word_count, streams.STREAMED_WORD_COUNTS_SQL),
     (streams.stream_index_top_docs, streams.STREAMED_INDEX_SQL),
+    (streams.stream_index_edits, index.EDITED_INDEX_SQL),
     (streams.stream_saved_search_alerts, streams.ALERTS_SQL),
     (streams.stream_search_term_trends, streams.SEARCH_TRENDS_SQL),
     (streams.stream_carrier_month_delays, streams.CURRENT_CARRIER_MONTHS_SQL),

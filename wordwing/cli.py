@@ -7,16 +7,19 @@ positional, and the others are options.
 import argparse
 import importlib
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass
 from datetime import date
+from typing import get_args, get_origin
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wordwing.jobs import connections, editable_index, flights, index, models, store, words
+from wordwing.operators.scans import Condition, Scan
 from wordwing.session import build_session
 from wordwing.sources.outputs import publish_table
 from wordwing.streaming import flights as flight_streams
@@ -45,6 +48,7 @@ JOBS = (
     index.count_then_index,
     index.build_full_index,
     index.answer_searches,
+    index.reindex,
     editable_index.create_index,
     editable_index.apply_edits,
     editable_index.read_index,
@@ -59,7 +63,9 @@ JOBS = (
     store.import_store,
     store.replace_store,
     store.upsert_store,
+    store.checked_load,
     store.scan_store,
+    store.export_scans,
     store.store_monthly_report,
     store.unpack_store,
     store.log_changes,
@@ -92,7 +98,25 @@ JOBS = (
     flight_streams.read_followed_store,
 )
 
-CONVERTERS = {int: int, float: float, date: date.fromisoformat}
+
+def _conditions(text: str) -> list[Condition]:
+    return [Condition(*parts) for parts in json.loads(text)]
+
+
+def _scans(text: str) -> dict[str, Scan]:
+    return {
+        name: Scan([Condition(*parts) for parts in scan.get("conditions", ())], scan["fields"])
+        for name, scan in json.loads(text).items()
+    }
+
+
+CONVERTERS = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    Sequence[Condition]: _conditions,
+    Mapping[str, Scan]: _scans,
+}
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
@@ -107,6 +131,8 @@ def _add_argument(parser: argparse.ArgumentParser, name: str, kind: type, defaul
     elif is_dataclass(kind):
         for field in fields(kind):
             _add_argument(parser, field.name, field.type, getattr(default, field.name))
+    elif get_origin(kind) is tuple:
+        parser.add_argument(flag, type=get_args(kind)[0], nargs="*", default=default)
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
     else:
@@ -115,8 +141,9 @@ def _add_argument(parser: argparse.ArgumentParser, name: str, kind: type, defaul
 
 def _argument(options: argparse.Namespace, name: str, kind: type) -> object:
     if is_dataclass(kind):
-        return kind(*(getattr(options, field.name) for field in fields(kind)))
-    return getattr(options, name)
+        return kind(*(_argument(options, field.name, field.type) for field in fields(kind)))
+    value = getattr(options, name)
+    return tuple(value) if get_origin(kind) is tuple else value
 
 
 def build_parser() -> argparse.ArgumentParser:

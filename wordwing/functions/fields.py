@@ -61,6 +61,11 @@ def field_value(name: str) -> Column:
     return F.expr(_parse_sql(_text_sql(name), FLIGHT_FIELDS[name]))
 
 
+def field_number(name: str) -> Column:
+    """Any field read as a whole number, whatever its declared type; null if it is none."""
+    return F.expr(_parse_sql(_text_sql(name), "int"))
+
+
 def typed_fields(*names: str) -> list[Column]:
     """Some fields as typed columns under their names."""
     return [field_value(name).alias(name) for name in names]

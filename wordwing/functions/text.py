@@ -1,6 +1,7 @@
 """Splitting text into words (for counting) and into terms (for indexing)."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ STOP_WORDS = ("this", "the", "that", "are", "was", "will", "and", "not", "all")
 TOKEN_PATTERN = r"(?U)\w+"
 # Such runs joined by single hyphens or apostrophes, as in "all-in" or "don't".
 COMPOUND_TOKEN_PATTERN = r"(?U)\w+(?:['-]\w+)*+"
+# A run of letters and marks alone, which digits and underscores end.
+LETTERS_PATTERN = r"[\p{L}\p{M}]+"
 
 
 def words(text: Column | str) -> Column:
@@ -51,6 +54,16 @@ class Analyzer:
     stop_words: tuple[str, ...] = STOP_WORDS
     min_length: int = 3
 
+    @classmethod
+    def from_json(cls, text: str) -> "Analyzer":
+        """The analyzer that ``to_json`` described."""
+        settings = json.loads(text)
+        return cls(settings["pattern"], tuple(settings["stop_words"]), settings["min_length"])
+
+    def to_json(self) -> str:
+        """The settings, to be stored with an index so that searches split phrases alike."""
+        return json.dumps(asdict(self))
+
     def terms(self, text: Column | str) -> Column:
         """The terms of a text, in order and with repeats; none for a null text.
 

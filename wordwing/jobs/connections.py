@@ -1,4 +1,8 @@
-"""Two-leg trip jobs over raw flight files. Broken lines go to ``_rejected`` in the output."""
+"""Two-leg trip jobs over raw flight files.
+
+Broken lines go to ``_rejected`` in the output. With ``strict``, a broken line or an unreadable
+value fails the job instead.
+"""
 
 import json
 import logging
@@ -13,7 +17,13 @@ from wordwing.operators.flights import ORD_TO_JFK, Market, flown
 from wordwing.sources import files
 from wordwing.sources.flight_csv import sift
 from wordwing.sources.lines import read_lines
-from wordwing.sources.outputs import REJECTED, read_text, write_parquet, write_text
+from wordwing.sources.outputs import (
+    REJECTED,
+    escape_separators,
+    read_text,
+    write_parquet,
+    write_text,
+)
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +39,7 @@ def two_leg_delay(
     dest: str = ORD_TO_JFK.dest,
     start: date = ORD_TO_JFK.start,
     end: date = ORD_TO_JFK.end,
+    strict: bool = False,
 ) -> DataFrame:
     """Count the same-day two-leg trips between two airports and write their number and delay.
 
@@ -48,6 +59,7 @@ def two_leg_delay(
             [date_text, *typed_fields(*LEG_FIELDS, "cancelled", "diverted")],
             keep=(leaves | reaches) & market.covers(_date_from_parts()),
             mentioning=market.codes,
+            strict=strict,
         )
         legs = connections.tag_legs(flown(delivery.records), *market.codes)
         totals = connections.two_leg_totals(legs)
@@ -68,6 +80,7 @@ def two_leg_delay_between(
     last_day: date,
     origin: str = ORD_TO_JFK.origin,
     dest: str = ORD_TO_JFK.dest,
+    strict: bool = False,
 ) -> DataFrame:
     """Write the number, delay and average delay of the two-leg trips in a range of days.
 
@@ -82,6 +95,7 @@ def two_leg_delay_between(
             typed_fields("flight_date", *LEG_FIELDS),
             keep=in_market & in_range & _not_flagged(),
             mentioning=[origin, dest],
+            strict=strict,
         )
         legs = connections.tag_legs(delivery.records, origin, dest)
         totals = connections.with_whole_average(connections.two_leg_totals(legs))
@@ -96,8 +110,12 @@ def export_first_legs(
     output_path: str,
     origin: str = ORD_TO_JFK.origin,
     dest: str = ORD_TO_JFK.dest,
+    strict: bool = False,
 ) -> DataFrame:
-    """Export the flown departures that could start a two-leg trip, as 55 tab-separated fields."""
+    """Export the flown departures that could start a two-leg trip, as 55 tab-separated fields.
+
+    In the files, a tab, line end or backslash inside a field is escaped with a backslash.
+    """
     first_leg = (field_text("origin") == origin) & (field_value("dest") != dest)
     with files.new_output(spark, output_path) as draft:
         delivery = sift(
@@ -105,9 +123,10 @@ def export_first_legs(
             ["line_id", "fields"],
             keep=first_leg & _not_flagged(),
             mentioning=[origin],
+            strict=strict,
         )
         legs = with_types(delivery.records)
-        write_text(legs.drop("line_id"), draft)
+        write_text(escape_separators(legs.drop("line_id")), draft)
         write_parquet(delivery.rejects, f"{draft}/{REJECTED}")
     return legs
 

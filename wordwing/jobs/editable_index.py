@@ -9,6 +9,7 @@ index or the new one, and a run that stopped between the two writes is made good
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordwing.functions.text import STANDARD_ANALYZER, Analyzer
 from wordwing.operators import index, term_lists
 from wordwing.plans.ordering import latest_per_key
 from wordwing.plans.scratch import materialize_and_measure
@@ -25,8 +26,13 @@ def _tables(spark: SparkSession, index_path: str) -> tuple[KeyedTable, KeyedTabl
     )
 
 
-def create_index(spark: SparkSession, input_path: str, index_path: str) -> DataFrame:
-    """Index a dump so that it can take edits, in place of any index that is there."""
+def create_index(
+    spark: SparkSession, input_path: str, index_path: str, analyzer: Analyzer = STANDARD_ANALYZER
+) -> DataFrame:
+    """Index a dump so that it can take edits, in place of any index that is there.
+
+    The analyzer's settings are stored with the index, and edits are split by them.
+    """
     documents, terms = _tables(spark, index_path)
     dump = read_documents(spark, input_path, numbered=False).select(
         "doc_key",
@@ -34,7 +40,7 @@ def create_index(spark: SparkSession, input_path: str, index_path: str) -> DataF
         F.lit(False).alias("deleted"),
         "text",
     )
-    documents.replace(index.forward_index(dump))
+    documents.replace(index.forward_index(dump, analyzer), analyzer=analyzer.to_json())
     _catch_up(documents, terms)
     return read_index(spark, index_path)
 
@@ -54,14 +60,14 @@ def merge_edits(edits: DataFrame, index_path: str) -> None:
         F.col("body").isNull().alias("deleted"),
         F.col("body").alias("text"),
     )
-    edited = documents.read().where(F.col("edit").isNotNull())
+    edited = documents.read(matching=edits.select("doc_key")).where(F.col("edit").isNotNull())
     applied = edited.select("doc_key", F.col("edit").alias("applied"))
     fresh = (
         latest_per_key(versions, ["doc_key"], by=["edit"])
         .join(applied, "doc_key", "left")
         .where(F.col("applied").isNull() | (F.col("edit") > F.col("applied")))
     )
-    changed = index.Corpus.of(fresh)
+    changed = index.Corpus.of(fresh, Analyzer.from_json(documents.notes()["analyzer"]))
     if changed.n_docs:
         documents.upsert(changed.forward)
     _catch_up(documents, terms)
@@ -73,7 +79,8 @@ def read_index(spark: SparkSession, index_path: str) -> DataFrame:
     version = terms.version()
     present = terms.read(version).where(F.col("df") > 0)
     idf = index.idf(terms.commit(version).notes["n_docs"])
-    return present.select("term", "df", idf.alias("idf"), F.col("best.doc_key").alias("top_keys"))
+    top_keys = term_lists.shown("doc_key")
+    return present.select("term", "df", idf.alias("idf"), top_keys.alias("top_keys"))
 
 
 def _catch_up(documents: KeyedTable, terms: KeyedTable) -> None:
@@ -81,22 +88,23 @@ def _catch_up(documents: KeyedTable, terms: KeyedTable) -> None:
     version, noted = documents.version(), terms.notes()
     if noted.get("reflects") == version:
         return
-    current = _present(documents, version)
-    edited = documents.keys_upserted_since(noted.get("reflects", 0))
+    current = _present(documents.read(version))
+    edited = documents.rows_upserted_since(noted.get("reflects", 0))
     if edited is None:
         terms.replace(_lists(index.postings(current)), reflects=version, n_docs=current.count())
         return
 
-    earlier = _present(documents, noted["reflects"])
-    both = earlier.withColumn("sign", F.lit(-1)).union(current.withColumn("sign", F.lit(1)))
+    earlier = _present(documents.read(noted["reflects"], matching=edited.select("doc_key")))
     changed, growth = materialize_and_measure(
-        lookup_join(both, edited, ["doc_key"]), n_docs=F.sum("sign")
+        earlier.withColumn("sign", F.lit(-1)).union(_present(edited).withColumn("sign", F.lit(1))),
+        n_docs=F.sum("sign"),
     )
+    stored = terms.read(matching=index.postings(changed).select("term"))
     removed, added = (
         _lists(index.postings(changed.where(F.col("sign") == sign))) for sign in (-1, 1)
     )
     revised, found = materialize_and_measure(
-        term_lists.revise(terms.read(), removed, added), unsure=F.count_if("unsure")
+        term_lists.revise(stored, removed, added), unsure=F.count_if("unsure")
     )
     rows = revised.where(~F.col("unsure")).drop("unsure")
     if found["unsure"]:
@@ -106,8 +114,8 @@ def _catch_up(documents: KeyedTable, terms: KeyedTable) -> None:
     terms.upsert(rows, reflects=version, n_docs=noted["n_docs"] + growth["n_docs"])
 
 
-def _present(documents: KeyedTable, version: int) -> DataFrame:
-    return documents.read(version).where(~F.col("deleted")).select("doc_key", "counts")
+def _present(documents: DataFrame) -> DataFrame:
+    return documents.where(~F.col("deleted")).select("doc_key", "counts")
 
 
 def _lists(postings: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from wordwing.operators import delays, flights, monthly_report, quality
 from wordwing.operators.flights import REPORT_YEAR
 from wordwing.plans.scratch import materialize
 from wordwing.sources import files
+from wordwing.sources.delivery import LINE_KEY, Delivery, line_digest, open_quarantine
 from wordwing.sources.flight_csv import sift
 from wordwing.sources.keyed_table import KeyedTable
-from wordwing.sources.lines import LINE_KEY, open_quarantine, read_lines
+from wordwing.sources.lines import read_lines
 from wordwing.sources.outputs import REJECTED, publish_table, write_parquet, write_text
 from wordwing.sources.tables import read_as
 
@@ -25,20 +26,27 @@ def validate_files(spark: SparkSession, input_path: str, quarantine_path: str) -
     return quality.verdict_counts(verdicts)
 
 
-def load_typed(spark: SparkSession, input_path: str, table_path: str) -> DataFrame:
+def load_typed(
+    spark: SparkSession, input_path: str, table_path: str, strict: bool = False
+) -> DataFrame:
     """Load flight files into a typed table that is partitioned by year and month.
 
-    Unreadable values become null and broken lines go to the table's quarantine. Lines that
-    either holds already are skipped, so a load can be repeated.
+    Unreadable values become null and broken lines go to the table's quarantine; with ``strict``,
+    either fails the job. Lines that are held already are skipped, so a load can be repeated. The
+    lines of text files are numbered on from earlier loads, so a ``line_id`` is never used twice.
     """
     table = KeyedTable(spark, table_path, LINE_KEY, partition_by=["flight_year", "flight_month"])
     quarantine = open_quarantine(spark, table_path)
-    lines = read_lines(spark, input_path, numbered=True)
+    last_id = max(earlier.notes().get("last_line_id", 0) for earlier in (table, quarantine))
+    lines = delivered = read_lines(spark, input_path, numbered=True, after_line_id=last_id)
     for earlier in filter(KeyedTable.exists, (table, quarantine)):
-        lines = lines.join(earlier.read().select(*LINE_KEY), list(LINE_KEY), "left_anti")
-    delivery = sift(lines, [*LINE_KEY, "line_id", "fields"])
-    quarantine.upsert(delivery.rejects)
-    table.upsert(with_types(delivery.records).hint("rebalance", *table.partition_by))
+        held = earlier.read(matching=delivered.select("file_name")).select(*LINE_KEY)
+        lines = lines.select("*", line_digest()).join(held, list(LINE_KEY), "anti").drop("digest")
+    delivery = Delivery.of(lines, ["fields"], strict)
+    last_id = delivery.last_line_id(at_least=last_id)
+    quarantine.upsert(delivery.rejects, last_line_id=last_id)
+    by_month = with_types(delivery.records).hint("rebalance", *table.partition_by)
+    table.upsert(by_month, last_line_id=last_id)
     return table.read().drop(*LINE_KEY)
 
 
@@ -48,11 +56,12 @@ def carrier_monthly_report(
     output_path: str,
     year: int = REPORT_YEAR,
     numeric_flag: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """From flight files, write one line per airline with its average delay in each month.
 
     A flight is dropped as cancelled only if its flag is the text ``1``. With ``numeric_flag``,
-    ``1.00`` counts as well.
+    ``1.00`` counts as well. With ``strict``, a broken line or an unreadable value fails the job.
     """
     operated = monthly_report.in_year(year) & monthly_report.not_cancelled(numeric_flag)
     with files.new_output(spark, output_path) as draft:
@@ -61,6 +70,7 @@ def carrier_monthly_report(
             monthly_report.delay_columns(),
             keep=operated,
             mentioning=[str(year)],
+            strict=strict,
         )
         report = materialize(monthly_report.report_lines(monthly_report.totals(delivery.records)))
         write_text(report.orderBy("airline"), draft)

@@ -4,7 +4,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wordwing.functions.text import STANDARD_ANALYZER, Analyzer
 from wordwing.operators import index, search
 from wordwing.operators.index import DOCS_PER_TERM
 from wordwing.plans.skew import key_counts, salted_join
@@ -17,6 +19,8 @@ from wordwing.sources.tables import read_as
 # The count file's only line is this label, a tab and the number of documents.
 COUNT_LABEL = "Count:"
 INDEX_COLUMNS = ("term", "rank", "line_id", "doc_key", "freq", "tf", "idf", "tfidf")
+# The file in an index that tells how its text was split into terms.
+ANALYZER_FILE = "_analyzer.json"
 
 
 def validate_dump(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -65,6 +69,10 @@ def read_document_count(spark: SparkSession, count_path: str) -> int:
     """The number in a count file; fails if the file is missing, unfinished or malformed."""
     if not (files.is_file(spark, count_path) or files.is_complete(spark, count_path)):
         raise FileNotFoundError(f"there is no finished document count at {count_path}")
+    return _stored_count(spark, count_path)
+
+
+def _stored_count(spark: SparkSession, count_path: str) -> int:
     lines = [row.value for row in spark.read.text(count_path).take(2)]
     count = re.fullmatch(rf"{COUNT_LABEL}\t([0-9]+)", "\n".join(lines))
     if count is None:
@@ -75,16 +83,20 @@ def read_document_count(spark: SparkSession, count_path: str) -> int:
 
 
 def write_posting_text(
-    spark: SparkSession, input_path: str, output_path: str, docs_per_term: int = DOCS_PER_TERM
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    docs_per_term: int = DOCS_PER_TERM,
+    analyzer: Analyzer = STANDARD_ANALYZER,
 ) -> DataFrame:
-    """Write the inverted index as sorted text: a term and its best documents on each line.
+    """Write the inverted index as sorted text: one line per term, with its best documents.
 
-    ``docs_per_term`` 0 means no limit. A list of over a million entries then continues on the
-    following lines, under the same term, so that no task has to hold it whole.
+    ``docs_per_term`` 0 means no limit. The job then fails if a line would exceed 2 GB;
+    ``build_full_index`` has no such bound.
     """
-    forward = index.forward_index(read_documents(spark, input_path, numbered=False))
+    forward = index.forward_index(read_documents(spark, input_path, numbered=False), analyzer)
     ranked = index.top_postings(forward, docs_per_term, tie_break=["doc_key"])
-    lines = index.posting_lines(ranked).orderBy("term", "line_no").drop("line_no")
+    lines = index.posting_lines(ranked, docs_per_term).orderBy("term")
     with files.new_output(spark, output_path) as draft:
         write_text(lines, draft)
     return read_text(spark, output_path, lines.schema)
@@ -96,15 +108,42 @@ def build_index(
     output_path: str,
     count_path: str | None = None,
     docs_per_term: int = DOCS_PER_TERM,
+    analyzer: Analyzer = STANDARD_ANALYZER,
 ) -> DataFrame:
-    """Write the weighted index as a table, with the document count from a count file if given."""
-    files.require_unused(spark, output_path)
-    n_docs = read_document_count(spark, count_path) if count_path else None
-    corpus = index.Corpus.of(read_documents(spark, input_path))
-    if n_docs is not None:
-        corpus = index.Corpus(corpus.forward, n_docs)
-    weighted = index.weighted_index(corpus, docs_per_term)
-    return publish_table(weighted.select(*INDEX_COLUMNS), output_path)
+    """Write the weighted index as a table, with the document count from a count file if given.
+
+    The analyzer's settings are stored with the index, and searches use them.
+    """
+    with files.new_output(spark, output_path) as draft:
+        n_docs = read_document_count(spark, count_path) if count_path else None
+        corpus = index.Corpus.of(read_documents(spark, input_path), analyzer)
+        if n_docs is not None:
+            corpus = _with_stored_count(corpus, n_docs, count_path)
+        schema = _write_index(corpus, analyzer, docs_per_term, draft)
+    return spark.read.schema(schema).parquet(output_path)
+
+
+def _with_stored_count(corpus: index.Corpus, n_docs: int, count_path: str) -> index.Corpus:
+    if n_docs < corpus.n_docs:
+        beyond = index.term_totals(corpus.forward).where(F.col("df") > n_docs).first()
+        if beyond:
+            raise ValueError(
+                f"{count_path} counts {n_docs} documents, but {beyond.df} hold {beyond.term!r};"
+                " the count is not of this dump"
+            )
+    return index.Corpus(corpus.forward, n_docs)
+
+
+def _write_index(corpus: index.Corpus, analyzer: Analyzer, k: int, path: str) -> StructType:
+    weighted = index.weighted_index(corpus, k).select(*INDEX_COLUMNS)
+    write_parquet(weighted, path)
+    files.write_note(weighted.sparkSession, f"{path}/{ANALYZER_FILE}", analyzer.to_json())
+    return weighted.schema
+
+
+def _open_index(spark: SparkSession, path: str) -> tuple[DataFrame, Analyzer]:
+    entries = spark.read.parquet(path)
+    return entries, Analyzer.from_json(files.read_note(spark, f"{path}/{ANALYZER_FILE}"))
 
 
 def count_then_index(
@@ -113,24 +152,57 @@ def count_then_index(
     count_path: str,
     output_path: str,
     docs_per_term: int = DOCS_PER_TERM,
+    analyzer: Analyzer = STANDARD_ANALYZER,
 ) -> DataFrame:
-    """Count the documents, then index them from the stored count. A finished count is reused."""
+    """Count the documents, then index them from the stored count. A finished count is reused.
+
+    So is one whose run stopped just before marking it: its line reaches ``count_path`` only whole.
+    """
     files.require_unused(spark, output_path)
-    if not files.is_complete(spark, count_path):
+    if not files.exists(spark, count_path):
         count_documents(spark, input_path, count_path)
-    return build_index(spark, input_path, output_path, count_path, docs_per_term)
+    elif not (files.is_file(spark, count_path) or files.is_complete(spark, count_path)):
+        _stored_count(spark, count_path)
+        files.mark_complete(spark, count_path)
+    return build_index(spark, input_path, output_path, count_path, docs_per_term, analyzer)
 
 
 def build_full_index(
-    spark: SparkSession, input_path: str, output_path: str, block_size: int = 1000
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    block_size: int = 1000,
+    analyzer: Analyzer = STANDARD_ANALYZER,
 ) -> DataFrame:
     """Write the index with no limit per term, as a table of ranked blocks of postings."""
     files.require_unused(spark, output_path)
-    forward = index.Corpus.of(read_documents(spark, input_path)).forward
+    forward = index.Corpus.of(read_documents(spark, input_path), analyzer).forward
     return publish_table(index.posting_blocks(forward, block_size), output_path)
 
 
 def answer_searches(spark: SparkSession, index_path: str, searches_path: str) -> DataFrame:
-    """Answer a search log from an index that ``build_index`` wrote."""
+    """Answer a search log from an index that ``build_index`` wrote, splitting phrases as it did."""
+    entries, analyzer = _open_index(spark, index_path)
     searches = read_as(spark, searches_path, "searches")
-    return search.search_index(spark.read.parquet(index_path), searches)
+    return search.search_index(entries, searches, analyzer=analyzer)
+
+
+def reindex(
+    spark: SparkSession,
+    input_path: str,
+    searches_path: str,
+    output_path: str,
+    analyzer: Analyzer = STANDARD_ANALYZER,
+) -> DataFrame:
+    """Index a dump with another token pattern and stop words, and show what searches then find.
+
+    Writes the indexes ``standard`` and ``custom``. Returns, per logged search, the number of
+    documents that its terms list in each and in both.
+    """
+    analyzers = {"standard": STANDARD_ANALYZER, "custom": analyzer}
+    with files.new_output(spark, output_path) as draft:
+        documents = read_documents(spark, input_path)
+        for name, own in analyzers.items():
+            _write_index(index.Corpus.of(documents, own), own, DOCS_PER_TERM, f"{draft}/{name}")
+    stored = {name: _open_index(spark, f"{output_path}/{name}") for name in analyzers}
+    return search.compare_reach(read_as(spark, searches_path, "searches"), **stored)

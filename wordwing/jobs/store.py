@@ -1,15 +1,22 @@
 """Jobs that load the flight store, report from it and keep track of its changes."""
 
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwing.functions.fields import with_types
 from wordwing.operators import monthly_report, store
 from wordwing.operators.flights import REPORT_YEAR
+from wordwing.operators.scans import Condition, Scan, all_hold, may_hold
 from wordwing.plans.scratch import materialize
-from wordwing.plans.skew import lookup_join, semi_join
+from wordwing.plans.skew import lookup_join
 from wordwing.sources import files, flight_csv
+from wordwing.sources.delivery import LINE_KEY, Delivery, open_quarantine
 from wordwing.sources.flight_store import (
+    STORE_COLUMNS,
     key_piece,
     open_store,
     read_store,
@@ -19,15 +26,27 @@ from wordwing.sources.flight_store import (
     with_year,
 )
 from wordwing.sources.keyed_table import KeyedTable
-from wordwing.sources.lines import LINE_KEY, open_quarantine, read_lines
+from wordwing.sources.lines import read_lines
 from wordwing.sources.outputs import REJECTED, publish_table, write_parquet, write_text
+from wordwing.sources.tables import is_parquet
+
+OPERATED = (Condition("cancelled", "!=", "1"),)
 
 
-def _winning_rows(spark: SparkSession, input_path: str, store_path: str) -> DataFrame:
+def _winning_rows(spark: SparkSession, input_path: str, store_path: str, strict: bool) -> DataFrame:
     """A delivery's last record per row key, in stored form. Broken lines go to the quarantine."""
-    delivery = flight_csv.sift(read_lines(spark, input_path, numbered=True), stored_columns())
+    delivery = Delivery.read(spark, input_path, stored_columns(), strict=strict)
     open_quarantine(spark, store_path).upsert(delivery.rejects)
-    return with_year(store.last_writes(delivery.records))
+    return _stored_form(store.last_writes(delivery.records), input_path)
+
+
+def _stored_form(winners: DataFrame, input_path: str) -> DataFrame:
+    """The numbers of text lines hold within their delivery only, so the store does not keep them.
+
+    A stream would take them for ids, and hold back a later correction that has a lower one.
+    """
+    line_id = F.when(F.lit(is_parquet(input_path)), F.col("line_id")).alias("line_id")
+    return with_year(winners.select(*STORE_COLUMNS, line_id))
 
 
 def import_store(spark: SparkSession, export_path: str, store_path: str) -> DataFrame:
@@ -39,25 +58,97 @@ def import_store(spark: SparkSession, export_path: str, store_path: str) -> Data
     return read_store(spark, store_path)
 
 
-def replace_store(spark: SparkSession, input_path: str, store_path: str) -> DataFrame:
-    """Rebuild the store from flight files, dropping whatever it held."""
+def replace_store(
+    spark: SparkSession, input_path: str, store_path: str, strict: bool = False
+) -> DataFrame:
+    """Rebuild the store from flight files, dropping whatever it held.
+
+    With ``strict``, a broken line or an unreadable value fails the job and changes nothing.
+    """
     source = files.fingerprint(spark, input_path)
-    rows = _winning_rows(spark, input_path, store_path)
+    rows = _winning_rows(spark, input_path, store_path, strict)
     open_store(spark, store_path).replace(rows, built_from=source)
     return read_store(spark, store_path)
 
 
-def upsert_store(spark: SparkSession, input_path: str, store_path: str) -> DataFrame:
-    """Merge flight files into the store: new keys are added and known keys replaced."""
-    open_store(spark, store_path).upsert(_winning_rows(spark, input_path, store_path))
+def upsert_store(
+    spark: SparkSession, input_path: str, store_path: str, strict: bool = False
+) -> DataFrame:
+    """Merge flight files into the store: new keys are added and known keys replaced.
+
+    With ``strict``, a broken line or an unreadable value fails the job and changes nothing.
+    """
+    open_store(spark, store_path).upsert(_winning_rows(spark, input_path, store_path, strict))
     return read_store(spark, store_path)
 
 
+def checked_load(
+    spark: SparkSession,
+    input_path: str,
+    store_path: str,
+    max_bad_share: float = 0.01,
+    strict: bool = False,
+) -> DataFrame:
+    """Merge into the store the good records of those flight files that have few bad lines.
+
+    A line is bad if it is no record, or does not tell whether its flight took place and how late.
+    Bad lines go to the quarantine; with ``strict``, the first one fails the job before anything is
+    written. Returns, per file, its bad lines, whether it was accepted, and what it changed.
+    """
+    table = open_store(spark, store_path)
+    delivery = Delivery.read(spark, input_path, stored_columns(), flight_csv.outcome_problem())
+    if strict and (bad := delivery.rejects.orderBy("line_id").first()):
+        raise ValueError(f"{bad.file_name}, line {bad.position}: {bad.problem}: {bad.line[:200]}")
+    checks = materialize(store.file_checks(delivery.lines, max_bad_share))
+    verdicts = checks.select("file_name", "n_lines", "accepted")
+    judged = lookup_join(delivery.records, verdicts, ["file_name"], counted_in="n_lines")
+    winners = materialize(store.last_writes(judged.where("accepted")))
+    keys = winners.select("row_key")
+    stored_keys = table.read(matching=keys).select("row_key") if table.exists() else keys.limit(0)
+    open_quarantine(spark, store_path).upsert(delivery.rejects)
+    table.upsert(_stored_form(winners, input_path))
+    return store.load_report(checks, winners, stored_keys)
+
+
 def scan_store(
-    spark: SparkSession, store_path: str, start_key: str, end_key: str, year: int = REPORT_YEAR
+    spark: SparkSession,
+    store_path: str,
+    start_key: str,
+    end_key: str,
+    year: int = REPORT_YEAR,
+    conditions: Sequence[Condition] = OPERATED,
 ) -> DataFrame:
-    """Read a year's operated flights whose keys lie from ``start_key`` up to ``end_key``."""
-    return store.range_scan(read_store(spark, store_path, year), start_key, end_key)
+    """Read a year's flights with keys from ``start_key`` up to ``end_key`` that meet conditions.
+
+    By default those are the flights not marked as cancelled. On the command line, conditions are
+    JSON such as [["origin", "=", "ORD"], ["arr_delay_minutes", ">=", 15]].
+    """
+    return store.range_scan(read_store(spark, store_path, year), start_key, end_key, conditions)
+
+
+def export_scans(
+    spark: SparkSession, store_path: str, output_path: str, scans: Mapping[str, Scan]
+) -> DataFrame:
+    """Export chosen fields of the stored flights that pass each of several named scans.
+
+    The store is read once for all of them, and the output has a folder per ``scan_name``. Rows
+    that cannot be unpacked go to ``_rejected``. On the command line, scans are JSON such as
+    {"late": {"conditions": [["arr_delay_minutes", ">=", 15]], "fields": ["dest"]}}.
+    """
+    if not scans or "" in scans:
+        raise ValueError("there must be at least one scan, and each needs a name")
+    files.require_unused(spark, output_path)
+    wanted = reduce(operator.or_, (may_hold(scan.conditions) for scan in scans.values()))
+    hits = [
+        F.when(
+            all_hold(scan.conditions),
+            F.struct(F.lit(name).alias("scan_name"), "row_key", scan.texts().alias("field_texts")),
+        )
+        for name, scan in scans.items()
+    ]
+    rows = read_store(spark, store_path).where(wanted)
+    found, rejects = sift_stored(rows, [F.array_compact(F.array(*hits)).alias("hits")])
+    return publish_table(found.select(F.inline("hits")), output_path, ["scan_name"], rejects)
 
 
 def store_monthly_report(
@@ -104,26 +195,30 @@ def record_history(
 ) -> DataFrame:
     """Add a delivery to the version history of the row keys.
 
-    The first run takes the rows at ``store_path`` as the starting versions. Every write is kept
-    under its file and position, so a repeated delivery adds nothing, and only the keys that a
-    delivery touches have their versions worked out again.
+    The first run takes the rows at ``store_path`` as the starting versions. The lines of text
+    files are numbered on from earlier deliveries. Every write is kept under its file, position and
+    digest, so a repeated delivery adds nothing, and only the keys that a delivery touches have
+    their versions worked out again.
     """
     writes = KeyedTable(spark, f"{history_path}/writes", ["row_key", *LINE_KEY])
     history = KeyedTable(spark, f"{history_path}/versions", ["row_key"])
-    lines = read_lines(spark, input_path, numbered=True)
-    delivered, rejects = flight_csv.sift(lines, [*stored_columns(), *LINE_KEY])
-    open_quarantine(spark, history_path).upsert(rejects)
-    if not writes.exists():
-        no_line = {"file_name": F.lit(""), "position": F.lit(-1)}
+    last_id = writes.notes().get("last_line_id", 0)
+    delivery = Delivery.read(spark, input_path, stored_columns(), after_line_id=last_id)
+    open_quarantine(spark, history_path).upsert(delivery.rejects)
+    if writes.exists():
+        known = writes.read(matching=delivery.records.select(*writes.keys))
+        new = delivery.records.join(known, list(writes.keys), "left_anti")
+    else:
+        no_line = {"file_name": F.lit(""), "position": F.lit(-1), "digest": F.lit(0)}
         starting = read_store(spark, store_path).withColumns(no_line)
-        delivered = delivered.unionByName(starting, allowMissingColumns=True)
-    writes.upsert(delivered)
+        new = delivery.records.unionByName(starting, allowMissingColumns=True)
+    writes.upsert(new, last_line_id=delivery.last_line_id(at_least=last_id))
 
     written = writes.keys_upserted_since(history.notes().get("reflects", 0))
     if written is None:
         history.replace(store.version_history(writes.read()), reflects=writes.version())
     else:
-        touched = lookup_join(writes.read(), written.select("row_key").distinct(), ["row_key"])
+        touched = writes.read(matching=written.select("row_key"))
         history.upsert(store.version_history(touched), reflects=writes.version())
     return history.read()
 
@@ -174,7 +269,7 @@ def _catch_up_totals(table: KeyedTable, totals: KeyedTable, year: int) -> None:
         updated = monthly_report.year_totals(unpack(table.read(version)), year)
     else:
         removed, added = (
-            monthly_report.year_totals(unpack(semi_join(table.read(v), keys)), year)
+            monthly_report.year_totals(unpack(table.read(v, matching=keys)), year)
             for v in (reflected, version)
         )
         updated = monthly_report.adjusted_totals(totals.read(), removed, added)

@@ -7,7 +7,7 @@ the forward index, which has one row per document and is built without a shuffle
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordwing.functions.evaluation import once
@@ -21,8 +21,10 @@ from wordwing.plans.skew import lookup_join, with_group_totals
 DOCS_PER_TERM = 20
 # What orders documents of equal tf.
 TIE_BREAK = ("doc_key", "line_id")
-# The longest list that is put in one row; longer ones continue in further rows.
-MAX_ENTRIES_PER_LINE = 1_000_000
+# A long list is put together from pieces of this many entries, which different tasks make.
+ENTRIES_PER_PIECE = 100_000
+# The most bytes that one value can hold in Spark, less some room for the term.
+LONGEST_LINE = 2**31 - 2**20
 
 
 def forward_index(documents: DataFrame, analyzer: Analyzer = STANDARD_ANALYZER) -> DataFrame:
@@ -134,23 +136,26 @@ def in_rank_order(entry: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.struct("rank", value.alias("entry"))))["entry"]
 
 
-def posting_lines(ranked: DataFrame, entries_per_line: int = MAX_ENTRIES_PER_LINE) -> DataFrame:
-    """Ranked postings as text: per term, ``id:tf`` entries joined by tabs, in ``postings``.
+def posting_lines(ranked: DataFrame, k: int = DOCS_PER_TERM) -> DataFrame:
+    """The ``top_postings`` for ``k`` as text: one row per term, with all its ``postings``.
 
-    tf has six decimals and is worked out in integers, so that exact halves always go up. A list
-    longer than ``entries_per_line`` continues in further rows, numbered by ``line_no``.
+    These are ``id:tf`` entries joined by tabs. tf has six decimals and is worked out in integers,
+    so that exact halves always go up. A list that is too long for one value fails the job.
     """
     freq, max_freq = F.col("freq"), F.col("max_freq")
     millionths = whole_quotient((max_freq + freq) * 1_000_000 + max_freq, 2 * max_freq)
     tf_text = F.when(millionths < 1_000_000, F.concat(F.lit("0."), millionths.cast("string")))
-    entries = ranked.select(
-        "term",
-        "rank",
-        whole_quotient(F.col("rank") - 1, F.lit(entries_per_line)).alias("line_no"),
-        F.concat_ws(":", "doc_key", tf_text.otherwise("1.000000")).alias("entry"),
-    )
-    text = F.array_join(in_rank_order("entry"), "\t")
-    return entries.groupBy("term", "line_no").agg(text.alias("postings"))
+    entry = F.concat_ws(":", "doc_key", tf_text.otherwise("1.000000"))
+    parts = ranked.select("term", "rank", entry.alias("postings"))
+    joined = F.array_join(in_rank_order("postings"), "\t").alias("postings")
+    if not 0 < k <= ENTRIES_PER_PIECE:
+        piece = whole_quotient("rank", F.lit(ENTRIES_PER_PIECE)).alias("piece")
+        n_bytes = F.sum(F.octet_length("postings") + 1).over(Window.partitionBy("term"))
+        advice = F.lit(": too many postings for one line; build-full-index writes them in blocks")
+        checked = F.when(n_bytes > LONGEST_LINE, F.raise_error(F.concat("term", advice)))
+        pieces = parts.groupBy("term", piece).agg(joined).withColumnRenamed("piece", "rank")
+        parts = pieces.withColumn("postings", checked.otherwise(F.col("postings")))
+    return parts.groupBy("term").agg(joined)
 
 
 def posting_blocks(forward: DataFrame, block_size: int = 1000) -> DataFrame:
@@ -168,9 +173,9 @@ def posting_blocks(forward: DataFrame, block_size: int = 1000) -> DataFrame:
     )
 
 
-def keywords(forward: DataFrame, k: int = 10) -> DataFrame:
+def keywords(corpus: Corpus, k: int = 10) -> DataFrame:
     """Each document's ``k`` terms of highest positive tf-idf."""
-    weights = weighted_postings(forward).select("line_id", "term", "tfidf")
+    weights = weighted_postings(corpus).select("line_id", "term", "tfidf")
     best = top_per_group(weights, ["line_id"], [F.round("tfidf", 9).desc(), "term"], k)
     return best.select("line_id", "rank", "term", "tfidf")
 

@@ -11,17 +11,20 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordwing.functions.arrays import number_nodes
 from wordwing.functions.clock import month_start
 from wordwing.functions.numeric import sums
 from wordwing.operators.flights import ORD_TO_JFK, Market, flown
-from wordwing.plans.scratch import materialize
+from wordwing.plans import limits
+from wordwing.plans.scratch import in_join_order, materialize, materialize_and_measure
 from wordwing.plans.skew import salted_join, split_by_group_size, tiled_join
 
 NEVER = np.iinfo(np.int64).max
+# Hops that leave together, and so are open to the same travellers.
+GATE = ["flight_date", "origin", "dep_time"]
 
 
 def fewest_legs(flights: DataFrame) -> DataFrame:
@@ -219,36 +222,51 @@ def _trips_in_task(day: pa.Scalar, hops: pa.Table, start: str, end: str) -> pa.T
     return pa.table({"flight_date": pa.repeat(day, len(finished)), "n_legs": n_legs, **columns})
 
 
+def _combined() -> list[Column]:
+    return [*sums("n", "total"), F.min("least").alias("least")]
+
+
 def _trips_by_joins(hops: DataFrame, start: str, end: str) -> DataFrame:
-    combined = [*sums("n", "total"), F.min("least").alias("least")]
-    gate = ["flight_date", "origin", "dep_time"]
-    airport_day = Window.partitionBy("flight_date", "origin").orderBy("dep_time")
-    earlier = airport_day.rowsBetween(Window.unboundedPreceding, -1)
-    departures = materialize(hops.select(*gate).distinct())
+    """The hops are laid out by gate once, and a pass reads only those that can still be caught."""
     taken, finished = hops.where(F.col("origin") == start), []
-    for n_legs in count(1):
-        landed = materialize(taken.groupBy("flight_date", "dest", "arr_time").agg(*combined))
-        finished.append(landed.where(F.col("dest") == end).withColumn("n_legs", F.lit(n_legs)))
-        if landed.isEmpty():
-            break
-        waiting = (
-            landed.withColumnsRenamed({"dest": "origin", "arr_time": "dep_time"})
-            .unionByName(departures, allowMissingColumns=True)
-            .groupBy(*gate)
-            .agg(*combined)
-            .select(
-                *gate,
-                F.sum("n").over(earlier).alias("n_before"),
-                F.sum("total").over(earlier).alias("total_before"),
-                F.min("least").over(earlier).alias("least_before"),
+    with in_join_order(hops, GATE, limits.task_count(hops.sparkSession)) as placed:
+        gates = materialize(placed.select(*GATE).distinct())
+        for n_legs in count(1):
+            landed, arrivals = materialize_and_measure(
+                taken.groupBy("flight_date", "dest", "arr_time").agg(*_combined()),
+                rows=F.count("*"),
+                earliest=F.min("arr_time"),
             )
-            .where(F.col("n_before") > 0)
-        )
-        taken = hops.join(waiting, gate).withColumns(
-            {
-                "n": F.col("n_before") * F.col("n"),
-                "total": F.col("total_before") * F.col("n") + F.col("n_before") * F.col("total"),
-                "least": F.col("least_before") + F.col("least"),
-            }
+            finished.append(landed.where(F.col("dest") == end).withColumn("n_legs", F.lit(n_legs)))
+            if not arrivals["rows"]:
+                break
+            in_time = F.col("dep_time") > arrivals["earliest"]
+            taken = _continued(landed, gates.where(in_time), placed.where(in_time))
+    return reduce(DataFrame.union, finished).groupBy("flight_date", "n_legs").agg(*_combined())
+
+
+def _continued(landed: DataFrame, gates: DataFrame, hops: DataFrame) -> DataFrame:
+    """Each hop with the trips that it makes of those that have ``landed`` before it leaves."""
+    airport_day = Window.partitionBy("flight_date", "origin").orderBy("dep_time")
+    earlier = airport_day.rowsBetween(Window.unboundedPreceding, -1)
+    waiting = (
+        landed.withColumnsRenamed({"dest": "origin", "arr_time": "dep_time"})
+        .unionByName(gates, allowMissingColumns=True)
+        .repartition("flight_date", "origin")
+        .groupBy(*GATE)
+        .agg(*_combined())
+        .select(
+            *GATE,
+            F.sum("n").over(earlier).alias("n_before"),
+            F.sum("total").over(earlier).alias("total_before"),
+            F.min("least").over(earlier).alias("least_before"),
         )
-    return reduce(DataFrame.union, finished).groupBy("flight_date", "n_legs").agg(*combined)
+        .where(F.col("n_before") > 0)
+    )
+    return hops.join(waiting.hint("merge"), GATE).withColumns(
+        {
+            "n": F.col("n_before") * F.col("n"),
+            "total": F.col("total_before") * F.col("n") + F.col("n_before") * F.col("total"),
+            "least": F.col("least_before") + F.col("least"),
+        }
+    )

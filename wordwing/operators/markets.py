@@ -7,6 +7,8 @@ departures times the number of kinds. Both level off as traffic grows, while pai
 
 from collections.abc import Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from wordwing.operators.connections import (
     with_average,
 )
 from wordwing.operators.flights import ORD_TO_JFK, Market, flown, lower_codes
+from wordwing.plans import limits
 from wordwing.plans.ordering import histogram_percentiles
 from wordwing.plans.skew import key_counts, lookup_join, salted_join
 
@@ -167,11 +170,49 @@ def carrier_percentiles(legs: DataFrame) -> DataFrame:
 def hub_percentiles(flights: DataFrame) -> DataFrame:
     """The median and 90th percentile of combined delay over all connections at each airport.
 
-    Delays are whole minutes, so a histogram is a small summary that loses nothing.
+    Delays are whole minutes, so a histogram is a small summary that loses nothing. A stop's day is
+    reduced to counts per minute and delay, and its histogram is one matrix product of those.
     """
-    connections = connections_by_kind(
-        hub_movements(flown(flights)),
-        {"first_delay": "arr_delay_minutes"},
-        {"second_delay": "arr_delay_minutes"},
+    n_tasks = limits.tasks_for(flights.sparkSession, 2 * flights.count())
+    histogram = (
+        hub_movements(flown(flights))
+        .where(not_null("time"))
+        .groupBy(*STOP_TIME, "arriving", F.col("arr_delay_minutes").cast("bigint").alias("delay"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("task", F.pmod(F.hash(*STOP_DAY), F.lit(n_tasks)))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task")
+        .applyInPandas(_stop_histograms, "stop string, delay bigint, n bigint")
+        .groupBy("stop", "delay")
+        .agg(*sums("n"))
     )
-    return histogram_percentiles(_delay_histogram(connections, "stop"), ["stop"], "delay", [50, 90])
+    return histogram_percentiles(histogram, ["stop"], "delay", [50, 90])
+
+
+def _stop_histograms(cells: pd.DataFrame) -> pd.DataFrame:
+    """The connections per stop and combined delay, for many whole days at stops."""
+    counts, arriving = cells[["time", "delay", "n"]].to_numpy(np.int64), cells.arriving.to_numpy()
+    days = list(cells.groupby(list(STOP_DAY)).indices.values())
+    found = [_day_histogram(counts[day], arriving[day]) for day in days]
+    rows = np.repeat([day[0] for day in days], [len(delays) for delays, _ in found])
+    delay, n = np.concatenate(found, axis=1)
+    return pd.DataFrame({"stop": cells.stop.to_numpy()[rows], "delay": delay, "n": n})
+
+
+def _day_histogram(counts: np.ndarray, arriving: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Combined delays and their counts, from rows of time, delay and count."""
+    arrivals, departures = counts[arriving], counts[~arriving]
+    minutes = np.unique(departures[:, 0])
+
+    def by_minute(movements: np.ndarray, side: str) -> tuple[np.ndarray, np.ndarray]:
+        delays, columns = np.unique(movements[:, 1], return_inverse=True)
+        grid = np.zeros((len(minutes) + 1, len(delays)), np.int64)
+        np.add.at(grid, (np.searchsorted(minutes, movements[:, 0], side), columns), movements[:, 2])
+        return delays, grid
+
+    (first, landed), (second, leaving) = by_minute(arrivals, "right"), by_minute(departures, "left")
+    pairs = np.einsum("ta,td->ad", landed.cumsum(axis=0), leaving)
+    delays, places = np.unique(np.add.outer(first, second)[pairs > 0], return_inverse=True)
+    totals = np.zeros(len(delays), np.int64)
+    np.add.at(totals, places, pairs[pairs > 0])
+    return delays, totals

@@ -1,9 +1,11 @@
 """Answering searches. Phrases are split into terms exactly as documents are."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordwing.functions.numeric import not_null, or_zero
+from wordwing.functions.numeric import or_zero
 from wordwing.functions.text import STANDARD_ANALYZER, Analyzer
 from wordwing.operators import index
 from wordwing.plans.ordering import top_per_group
@@ -31,27 +33,64 @@ def wanted_terms(saved: DataFrame, analyzer: Analyzer = STANDARD_ANALYZER) -> Da
 def search_index(
     top_index: DataFrame, searches: DataFrame, k: int = 10, analyzer: Analyzer = STANDARD_ANALYZER
 ) -> DataFrame:
-    """Per logged search, the ``k`` documents with the highest summed tf-idf in ``top_index``.
+    """Per logged search, the ``k`` documents with the highest summed tf-idf in ``top_index``."""
+    listed = top_index.where(F.col("tfidf") > 0).select("term", "line_id", "tfidf")
+
+    def answer(phrases: DataFrame) -> DataFrame:
+        found = _listed_for(phrases, listed, analyzer).groupBy("digest", "line_id")
+        return _best_documents(found.agg(F.sum("tfidf").alias("score")), "digest", k)
+
+    return _once_per_phrase(searches, answer, "inner")
+
+
+def compare_reach(
+    searches: DataFrame, standard: tuple[DataFrame, Analyzer], custom: tuple[DataFrame, Analyzer]
+) -> DataFrame:
+    """Per logged search, how many documents its terms list in each of two indexes, and in both.
 
-    Popular phrases recur, so each distinct phrase is answered once, under its digest, and the
-    answers are then dealt out to the searches.
+    Each index comes with the analyzer that it was built with.
     """
+
+    def answer(phrases: DataFrame) -> DataFrame:
+        first, second = (
+            _listed_for(phrases, top_index.select("term", "line_id"), analyzer)
+            for top_index, analyzer in (standard, custom)
+        )
+        in_standard, in_custom = ~F.col("only_custom"), F.col("in_custom")
+        return (
+            first.withColumn("custom", F.lit(False))
+            .unionByName(second.withColumn("custom", F.lit(True)))
+            .groupBy("digest", "line_id")
+            .agg(F.bool_and("custom").alias("only_custom"), F.bool_or("custom").alias("in_custom"))
+            .groupBy("digest")
+            .agg(
+                F.count_if(in_standard).alias("n_standard"),
+                F.count_if(in_custom).alias("n_custom"),
+                F.count_if(in_standard & in_custom).alias("n_both"),
+            )
+        )
+
+    return _once_per_phrase(searches, answer, "left").fillna(0)
+
+
+def _once_per_phrase(
+    searches: DataFrame, answer: Callable[[DataFrame], DataFrame], how: str
+) -> DataFrame:
+    """Popular phrases recur, so each is answered once, under its digest, and then dealt out."""
     asked = materialize(
-        searches.where(not_null("phrase"))
-        .select("search_id", "phrase")
+        searches.select("search_id", F.coalesce("phrase", F.lit("")).alias("phrase"))
         .distinct()
         .withColumn("digest", F.unhex(F.sha2("phrase", 256)))
     )
     phrases = asked.groupBy("digest", "phrase").agg(F.count("*").alias("n_rows"))
+    answered = salted_join(asked.drop("phrase"), answer(phrases), ["digest"], how, counts=phrases)
+    return answered.drop("digest")
+
+
+def _listed_for(phrases: DataFrame, listed: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """The index entries of each phrase's distinct terms."""
     terms = phrases.select("digest", F.explode(_distinct_terms("phrase", analyzer)).alias("term"))
-    listed = top_index.where(F.col("tfidf") > 0).select("term", "line_id", "tfidf")
-    scores = (
-        fan_out_join(listed, terms, ["term"])
-        .groupBy("digest", "line_id")
-        .agg(F.sum("tfidf").alias("score"))
-    )
-    answers = _best_documents(scores, "digest", k)
-    return salted_join(asked.drop("phrase"), answers, ["digest"], counts=phrases).drop("digest")
+    return fan_out_join(listed, terms, ["term"])
 
 
 def cosine_search(
@@ -130,20 +169,23 @@ def phrase_hits(
 
     A phrase is matched as its chain of neighbouring pairs, which are far rarer than single terms.
     Each matching pair votes for the position where the phrase would start, and a start that gets
-    every vote is a hit.
+    every vote is a hit. A phrase of one term asks for the empty follower, which every term has too.
     """
     steps = (
         index.term_sequence(saved.select("saved_id", F.col("phrase").alias("text")), analyzer)
         .withColumn("n_steps", F.greatest(F.col("n_terms") - 1, F.lit(1)))
         .where(F.col("pos") <= F.col("n_steps"))
-        .withColumnsRenamed({"pos": "step", "next_term": "wanted_next"})
+        .withColumnRenamed("pos", "step")
+        .fillna({"next_term": ""})
         .drop("n_terms")
     )
-    sequence = index.term_sequence(documents.select("line_id", "text"), analyzer).drop("n_terms")
+    followers = F.array_compact(F.array("next_term", F.lit("")))
+    sequence = index.term_sequence(documents.select("line_id", "text"), analyzer).select(
+        "line_id", "pos", "term", F.explode(followers).alias("next_term")
+    )
     start = F.col("pos") - F.col("step") + 1
     return (
-        fan_out_join(sequence, steps, ["term"])
-        .where(F.col("wanted_next").isNull() | (F.col("wanted_next") == F.col("next_term")))
+        fan_out_join(sequence, steps, ["term", "next_term"])
         .groupBy("saved_id", "line_id", "n_steps", start.alias("start"))
         .count()
         .where(F.col("count") == F.col("n_steps"))

@@ -3,16 +3,27 @@
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wordwing.functions.numeric import or_zero
+from wordwing.functions.arrays import prefix_sums, to_lists
+from wordwing.plans import limits
 from wordwing.plans.ordering import top_per_group
 from wordwing.plans.scratch import materialize, materialize_and_measure
-from wordwing.plans.skew import fan_out_join, fill_cores, key_counts, lookup_join
+from wordwing.plans.skew import (
+    fan_out_join,
+    fill_cores,
+    key_counts,
+    lookup_join,
+    salted_join,
+    tile_side,
+    unique_join,
+)
 
 # The most min-hashes per document. Every band is a few of them, drawn at random.
 N_HASHES = 192
@@ -20,6 +31,8 @@ N_HASHES = 192
 CHANCE_AGREEMENT = 0.015
 # Bands are made wide enough that a document meets this many strangers in each, on average.
 STRANGERS_PER_BAND = 0.05
+# In sizing a task, this many terms of a vector, or marks of a document, weigh as one row.
+ENTRIES_PER_ROW = 4
 
 
 def related_documents(top_index: DataFrame, k: int = 5) -> DataFrame:
@@ -47,37 +60,48 @@ def related_documents(top_index: DataFrame, k: int = 5) -> DataFrame:
 
 
 def similar_pairs(
-    vectors: DataFrame, threshold: float = 0.7, recall: float = 0.97, seed: int = 0
+    vectors: DataFrame,
+    threshold: float = 0.7,
+    recall: float = 0.97,
+    band_width: int | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """Pairs of documents whose unit ``vectors`` have a ``cosine`` of at least ``threshold``.
 
     Candidates come from banded weighted min-hashing and each is then checked exactly, so no false
     pair appears. A pair just at the threshold is found with a chance of about ``recall``, closer
     pairs almost surely. Equal vectors are searched as one, and their documents put back last.
+
+    ``band_width`` trades hashing for chance candidates, and by default follows the corpus's size.
+    The number of bands is chosen to give the same ``recall`` at every width.
     """
     if not 0 < threshold <= 1 or not 0 < recall < 1:
         raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
-    digest = F.array(F.xxhash64("term_ids", "weights"), F.xxhash64("weights", "term_ids"))
+    halves = F.xxhash64("term_ids", "weights"), F.xxhash64("weights", "term_ids")
+    digest = F.unhex(F.format_string("%016x%016x", *halves))
     vectors = materialize(vectors.withColumn("digest", digest))
     distinct, size = materialize_and_measure(
         vectors.groupBy("digest", "term_ids", "weights")
         .agg(F.min("line_id").alias("id"), F.count("*").alias("n_copies")),
         vectors=F.count("*"),
     )
-    bands = choose_bands(size["vectors"], threshold, recall, seed)
-    close = _cosines(_candidates(distinct, bands), distinct).where(F.col("cosine") >= threshold)
+    bands = choose_bands(band_width or width_for(size["vectors"]), threshold, recall, seed)
+    close = _close_pairs(materialize(_candidates(distinct, bands)), distinct, threshold)
     equal = distinct.where(F.col("n_copies") > 1).select("digest", "digest", F.lit(1.0))
     return _document_pairs(close.union(equal), vectors.select("digest", "line_id"))
 
 
-def choose_bands(n_documents: int, threshold: float, recall: float, seed: int) -> np.ndarray:
+def width_for(n_documents: int) -> int:
+    """Bands widen as the corpus grows, which keeps chance candidates in proportion to it."""
+    strangers = math.log(STRANGERS_PER_BAND / max(n_documents, 1)) / math.log(CHANCE_AGREEMENT)
+    return max(2, math.ceil(strangers))
+
+
+def choose_bands(width: int, threshold: float, recall: float, seed: int) -> np.ndarray:
     """Which min-hashes make up each band, one band per row.
 
-    Bands widen as the corpus grows, which keeps chance candidates in proportion to the documents.
     Two vectors of cosine c agree on a min-hash with a chance of about c squared or more.
     """
-    strangers = math.log(STRANGERS_PER_BAND / max(n_documents, 1)) / math.log(CHANCE_AGREEMENT)
-    width = max(2, math.ceil(strangers))
     band_agreement = (0.95 * threshold**2) ** width
     n_bands = math.ceil(math.log1p(-recall) / math.log1p(-band_agreement))
     random = np.random.default_rng(seed)
@@ -114,38 +138,106 @@ def _min_hashes(batch: pa.RecordBatch, numbers: np.ndarray) -> np.ndarray:
 
 
 def _buckets(bands: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector's bucket in every band, and as its ``marks`` two bytes of each."""
     for batch in batches:
-        drawn = _min_hashes(batch, np.unique(bands))
-        for number, band in enumerate(bands):
-            bucket = np.full(batch.num_rows, number, np.uint64)
-            for row in band:
-                bucket = _scramble(bucket ^ drawn[row])
-            yield pa.record_batch({"id": batch["id"], "bucket": bucket.view(np.int64)})
+        drawn = _min_hashes(batch, np.unique(bands)).T
+        buckets = np.arange(len(bands), dtype=np.uint64)
+        for numbers in bands.T:
+            buckets = _scramble(buckets ^ drawn[:, numbers])
+        marks = [row.tobytes() for row in buckets.astype(np.uint16)]
+        yield pa.record_batch(
+            {"id": batch["id"], "buckets": to_lists(buckets.view(np.int64)), "marks": marks}
+        )
 
 
 def _candidates(distinct: DataFrame, bands: np.ndarray) -> DataFrame:
-    """The pairs of vectors, ``id`` below ``other_id``, that agree on a whole band."""
+    """The pairs of vectors that agree on a whole band, each once, with the ``tile`` it met in.
+
+    A large bucket is dealt into blocks, and every two blocks, the same one twice too, make a tile.
+    """
     vectors = fill_cores(distinct.select("id", "term_ids", "weights"), "id")
-    buckets = materialize(vectors.mapInArrow(partial(_buckets, bands), "id bigint, bucket bigint"))
-    sizes = key_counts(buckets, ["bucket"]).where(F.col("n_rows") > 1)
-    in_company = lookup_join(buckets, sizes, ["bucket"], counted_in="n_rows")
-    shared = materialize(in_company.drop("n_rows"))
-    met = fan_out_join(shared, shared.withColumnRenamed("id", "other_id"), ["bucket"])
-    return met.where(F.col("id") < F.col("other_id")).drop("bucket").distinct()
-
-
-def _dot(left: str, right: str) -> Column:
-    sides = (F.map_from_arrays(f"{side}.term_ids", f"{side}.weights") for side in (left, right))
-    products = F.map_values(F.map_zip_with(*sides, lambda _, a, b: a * b))
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + or_zero(product))
-
-
-def _cosines(candidates: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The exact cosine of every candidate pair, under the digests of its two vectors."""
-    vectors = distinct.select("id", "digest", F.struct("term_ids", "weights").alias("vector"))
-    others = vectors.toDF("other_id", "other_digest", "other_vector")
-    paired = fan_out_join(others, fan_out_join(vectors, candidates, ["id"]), ["other_id"])
-    return paired.select("digest", "other_digest", _dot("vector", "other_vector").alias("cosine"))
+    schema = "id bigint, buckets array<bigint>, marks binary"
+    hashed = materialize(vectors.mapInArrow(partial(_buckets, bands), schema))
+    members = hashed.select("id", F.posexplode("buckets").alias("band", "bucket"))
+    n_blocks = F.ceil(F.col("n_rows") / max(tile_side(distinct.sparkSession) // 4, 2))
+    sizes, size = materialize_and_measure(
+        key_counts(members, ["bucket"]).where("n_rows > 1").withColumn("n_blocks", n_blocks),
+        rows=F.sum(F.col("n_rows") * F.col("n_blocks")),
+    )
+    block, other = F.pmod(F.xxhash64("id"), F.col("n_blocks")), F.col("other_block")
+    tile = F.xxhash64("bucket", F.least(block, other), F.greatest(block, other))
+    tiles = (
+        lookup_join(members, sizes, ["bucket"], counted_in="n_rows")
+        .join(hashed.select("id", "marks").hint("merge"), "id")
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .select("id", "band", "marks", tile.alias("tile"), F.signum(block - other).alias("side"))
+    )
+    return _in_batches(tiles, size["rows"] * len(bands) // ENTRIES_PER_ROW).applyInArrow(
+        _first_meetings, "tile bigint, id bigint, other_id bigint"
+    )
+
+
+def _in_batches(rows: DataFrame, weight_in_rows: int) -> GroupedData:
+    """Group whole tiles into batches that one task can hold."""
+    n_batches = limits.tasks_for(rows.sparkSession, weight_in_rows)
+    n_tasks = min(n_batches, limits.task_count(rows.sparkSession))
+    batches = rows.withColumn("batch", F.pmod("tile", F.lit(n_batches)).cast("int"))
+    return batches.repartitionById(n_tasks, "batch").groupBy("batch")
+
+
+def _first_meetings(members: pa.Table) -> pa.Table:
+    """The pairs of each tile whose marks show that they shared no earlier band."""
+    members = members.sort_by([("tile", "ascending"), ("side", "ascending")])
+    ids, bands, tiles, sides = (members[name].to_numpy() for name in ("id", "band", "tile", "side"))
+    marks = np.frombuffer(b"".join(members["marks"].to_pylist()), np.uint16).reshape(len(ids), -1)
+    starts, n_first_side = np.searchsorted(tiles, tiles), prefix_sums(sides < 0)
+    rows = np.arange(len(ids))
+    ends = np.where(sides == 0, rows, starts + n_first_side[rows] - n_first_side[starts])
+    rows = rows[(sides >= 0) & (starts < ends)]
+    met = [np.empty(0, np.int64)]
+    for row, start, end, band in zip(rows, starts[rows], ends[rows], bands[rows]):
+        met.append(ids[start:end][(marks[start:end, :band] != marks[row, :band]).all(axis=1)])
+    rows = np.repeat(rows, [len(others) for others in met[1:]])
+    return pa.table({"tile": tiles[rows], "id": ids[rows], "other_id": np.concatenate(met)})
+
+
+def _close_pairs(candidates: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+    """The candidates that reach the cosine, by digest. A vector travels once per tile."""
+    both_ids = F.explode(F.array("id", "other_id")).alias("id")
+    # Naming the column anew lets Spark tell the two sides of the cogroup apart.
+    needs = materialize(candidates.select(F.col("tile").alias("tile"), both_ids).distinct())
+    needed, size = materialize_and_measure(
+        unique_join(distinct.drop("n_copies"), key_counts(needs, ["id"]), ["id"], "inner"),
+        entries=F.sum(F.size("term_ids") * F.col("n_rows")),
+    )
+    n_rows = size["entries"] // ENTRIES_PER_ROW + candidates.count()
+    pairs = _in_batches(candidates, n_rows)
+    vectors = _in_batches(salted_join(needs, needed, ["id"], counts=needed), n_rows)
+    return pairs.cogroup(vectors).applyInArrow(
+        lambda some_pairs, their_vectors: _cosines(some_pairs, their_vectors, threshold),
+        "digest binary, other_digest binary, cosine double",
+    )
+
+
+def _cosines(pairs: pa.Table, vectors: pa.Table, threshold: float) -> pa.Table:
+    """Each vector is spread out densely once, and its partners pick their terms from it."""
+    ids, first_rows = np.unique(vectors["id"], return_index=True)
+    vectors = vectors.select(["digest", "term_ids", "weights"]).take(first_rows)
+    digests, term_ids, weights = (column.combine_chunks() for column in vectors.columns)
+    terms, columns = np.unique(term_ids.flatten(), return_inverse=True)
+    cuts = np.cumsum(term_ids.value_lengths())[:-1]
+    columns, weights = np.split(columns, cuts), np.split(weights.flatten().to_numpy(), cuts)
+
+    pairs = pairs.sort_by("id")
+    ones, others = (np.searchsorted(ids, pairs[name]) for name in ("id", "other_id"))
+    dense, cosines = np.zeros(len(terms)), []
+    for one, partners in groupby(zip(ones.tolist(), others.tolist()), itemgetter(0)):
+        dense[columns[one]] = weights[one]
+        cosines += [dense[columns[other]] @ weights[other] for _, other in partners]
+        dense[columns[one]] = 0
+    close = np.flatnonzero(np.array(cosines) >= threshold)
+    found = [digests.take(ones[close]), digests.take(others[close]), np.array(cosines)[close]]
+    return pa.table(found, ["digest", "other_digest", "cosine"])
 
 
 def _document_pairs(vector_pairs: DataFrame, members: DataFrame) -> DataFrame:

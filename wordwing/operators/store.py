@@ -1,12 +1,15 @@
 """What a delivery does to the flight store: winners, collisions, changes and versions."""
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordwing.functions.evaluation import let
 from wordwing.functions.fields import field_names, field_text, typed_fields
 from wordwing.functions.numeric import or_zero
-from wordwing.operators.monthly_report import not_cancelled
+from wordwing.operators.scans import Condition, all_hold, may_hold
 from wordwing.plans.ordering import BLOCK, latest_per_key, range_blocks
 from wordwing.plans.scratch import materialize
 from wordwing.sources.flight_store import key_piece, row_key, split_packed, stored_columns, unpack
@@ -18,15 +21,17 @@ def last_writes(writes: DataFrame) -> DataFrame:
     return latest_per_key(writes, ["row_key"], by=["line_id"])
 
 
-def range_scan(rows: DataFrame, start_key: str, end_key: str) -> DataFrame:
-    """The operated flights whose row keys lie from ``start_key`` up to, not including, ``end_key``.
+def range_scan(
+    rows: DataFrame, start_key: str, end_key: str, conditions: Sequence[Condition]
+) -> DataFrame:
+    """The flights with keys from ``start_key`` up to, not including, ``end_key`` that qualify.
 
     Keys start with the date and the store is sorted by them, so the range skips row groups.
     """
     in_range = rows.where((F.col("row_key") >= start_key) & (F.col("row_key") < end_key))
     return (
-        unpack(in_range)
-        .where(not_cancelled())
+        unpack(in_range.where(may_hold(conditions)))
+        .where(all_hold(conditions))
         .select(
             "row_key",
             key_piece("unique_carrier").alias("carrier"),
@@ -37,6 +42,30 @@ def range_scan(rows: DataFrame, start_key: str, end_key: str) -> DataFrame:
     )
 
 
+def file_checks(lines: DataFrame, max_bad_share: float) -> DataFrame:
+    """Per file of a delivery, its bad lines, and whether they are few enough to be ``accepted``."""
+    bad_line = F.when(F.col("problem").isNotNull(), F.col("line_id"))
+    allowed = F.count("*") * F.lit(Decimal(str(max_bad_share)))
+    return lines.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"),
+        F.count(bad_line).alias("n_bad"),
+        F.min(bad_line).alias("first_bad_line_id"),
+        (F.count(bad_line) <= allowed).alias("accepted"),
+    )
+
+
+def load_report(checks: DataFrame, winners: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """The ``file_checks`` with how many of each file's winning records are added and replaced."""
+    known = stored_keys.withColumn("known", F.lit(True))
+    effects = (
+        winners.select("row_key", "file_name")
+        .join(known.hint("merge"), "row_key", "left")
+        .groupBy("file_name")
+        .agg(F.count_if(F.isnull("known")).alias("n_added"), F.count("known").alias("n_replaced"))
+    )
+    return checks.join(effects, "file_name", "left").fillna(0, ["n_added", "n_replaced"])
+
+
 def key_collisions(records: DataFrame) -> DataFrame:
     """The row keys under which a load would overwrite one record with a different one."""
     version = F.unhex(F.sha2(F.to_json("fields"), 256))
@@ -70,7 +99,7 @@ def change_log(stored: DataFrame, records: DataFrame) -> DataFrame:
     changed = F.when(F.col("change_kind") == "update", differing).otherwise(F.array())
     return (
         delivered.join(before, "row_key", "left")
-        .select(*stored_columns(), "fields", "old_year", "old_packed")
+        .select(*stored_columns(), "line_id", "fields", "old_year", "old_packed")
         .withColumn("change_kind", kind)
         .select("row_key", "line_id", "change_kind", changed.alias("changed_fields"))
     )

@@ -1,6 +1,9 @@
 """The top-20 index with one row per term, in a form that can be updated.
 
 A row is ``term``, ``df`` and ``best``: the term's top postings as structs that sort best first.
+The list is always a true beginning of the term's ranking. It holds a reserve beyond the entries
+that are shown, so that documents can leave it without the postings being read again (Yi and
+others, 2003).
 """
 
 from collections.abc import Sequence
@@ -12,21 +15,28 @@ from wordwing.functions.numeric import or_zero
 from wordwing.operators.index import DOCS_PER_TERM
 from wordwing.plans.ordering import top_per_group
 
+KEPT_PER_TERM = 2 * DOCS_PER_TERM
+
 
 def build(postings: DataFrame, tie_break: Sequence[str]) -> DataFrame:
     """The lists of some postings. An entry holds the negated tf and the ``tie_break`` columns."""
-    top = top_per_group(postings, ["term"], [F.col("tf").desc(), *tie_break], DOCS_PER_TERM)
+    top = top_per_group(postings, ["term"], [F.col("tf").desc(), *tie_break], KEPT_PER_TERM)
     entry = F.struct((-F.col("tf")).alias("minus_tf"), *tie_break)
     lists = top.groupBy("term").agg(F.sort_array(F.collect_list(entry)).alias("best"))
     return postings.groupBy("term").agg(F.count("*").alias("df")).join(lists.hint("merge"), "term")
 
 
+def shown(column: str) -> Column:
+    """One column of a term's top entries, without the reserve."""
+    return F.slice(f"best.{column}", 1, DOCS_PER_TERM)
+
+
 def _entries(name: str) -> Column:
     return F.coalesce(name, F.array())
 
 
 def _best_of(one: Column, other: Column) -> Column:
-    return F.slice(F.sort_array(F.concat(one, other)), 1, DOCS_PER_TERM)
+    return F.slice(F.sort_array(F.concat(one, other)), 1, KEPT_PER_TERM)
 
 
 def extend(stored: DataFrame, added: DataFrame) -> DataFrame:
@@ -41,8 +51,9 @@ def extend(stored: DataFrame, added: DataFrame) -> DataFrame:
 def revise(stored: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
     """The new rows for the terms of removed and added documents, which go by whole ``doc_key``.
 
-    A term is ``unsure`` if its list lost an entry while it has unlisted postings, one of which may
-    now belong there. Only such a term needs its postings read again.
+    While a term has unlisted postings, only entries that rank no lower than its old last one are
+    known to be in their place. If those are too few to show, the term is ``unsure``, and only then
+    must its postings be read again.
     """
     changed = (
         added.join(removed.toDF("term", "gone_df", "gone_best"), "term", "full")
@@ -51,9 +62,11 @@ def revise(stored: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame
     )
     kept = F.filter(_entries("old_best"), lambda old: ~F.array_contains("gone_keys", old.doc_key))
     n_left = or_zero("old_df") - or_zero("gone_df")
-    return changed.withColumn("kept", kept).select(
+    merged = _best_of(_entries("best"), F.col("kept"))
+    in_place = F.filter(merged, lambda entry: entry <= F.try_element_at("old_best", F.lit(-1)))
+    revised = changed.withColumn("kept", kept).select(
         "term",
         (n_left + or_zero("df")).alias("df"),
-        _best_of(_entries("best"), F.col("kept")).alias("best"),
-        (F.size("kept") < F.least(n_left, F.lit(DOCS_PER_TERM))).alias("unsure"),
+        F.when(F.size("kept") < n_left, in_place).otherwise(merged).alias("best"),
     )
+    return revised.withColumn("unsure", F.size("best") < F.least("df", F.lit(DOCS_PER_TERM)))

@@ -2,16 +2,24 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordwing.functions.numeric import or_zero, sum_or_zero
 from wordwing.functions.text import words
+from wordwing.plans import limits
+from wordwing.plans.scratch import materialize_and_measure
 
 # 2^14 registers: at most 16 KiB per sketch, with a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14
 
 
+def _merge_group(rows: DataFrame) -> Column:
+    """Groups tasks for a first level of merging, so that none takes a sketch from every task."""
+    n_groups = math.isqrt(limits.task_count(rows.sparkSession))
+    return F.spark_partition_id() % n_groups
+
+
 def vocabulary_sketches(lines: DataFrame) -> DataFrame:
     """Per file, its exact ``n_words`` and a mergeable HyperLogLog ``sketch`` of its words."""
     occurrences = lines.select("file_name", F.explode_outer(words("line")).alias("word"))
@@ -23,9 +31,9 @@ def vocabulary_sketches(lines: DataFrame) -> DataFrame:
 def vocabulary_sizes(sketches: DataFrame) -> DataFrame:
     """Estimated distinct words per file (scope ``file``) and in all files (scope ``all``)."""
     per_file = sketches.select(F.lit("file").alias("scope"), "file_name", "n_words", "sketch")
-    merged = sketches.select(
-        F.lit("all"), F.lit(""), sum_or_zero("n_words"), F.hll_union_agg("sketch")
-    )
+    merge = [sum_or_zero("n_words").alias("n_words"), F.hll_union_agg("sketch").alias("sketch")]
+    groups = sketches.withColumn("group", _merge_group(sketches)).groupBy("group").agg(*merge)
+    merged = groups.select(F.lit("all"), F.lit(""), *merge)
     estimate = or_zero(F.hll_sketch_estimate("sketch"))
     return per_file.union(merged).withColumn("approx_distinct", estimate).drop("sketch")
 
@@ -33,16 +41,26 @@ def vocabulary_sizes(sketches: DataFrame) -> DataFrame:
 def frequent_words(lines: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Every word with at least ``min_share`` of all occurrences, and none with under half of it.
 
-    A Misra-Gries summary of m counters overstates a count by less than 3.5/m of the total. With
-    14/min_share counters that is a quarter of ``min_share``, so a cut at three quarters of
-    ``min_share`` keeps both promises.
+    Each group of tasks makes a Misra-Gries summary of m counters, and the groups' counts are added
+    per word. A summary is off by less than 3.5/m of its words, and leaves out no word that has
+    twice as many. With 28/min_share counters a sum is thus off by under a quarter of ``min_share``,
+    so a cut at three quarters of it keeps both promises.
     """
     if not 1e-4 <= min_share <= 1:
         raise ValueError(f"min_share must be between 0.0001 and 1, got {min_share}")
-    n_counters, n_leading = math.ceil(14 / min_share), math.ceil(2 / min_share)
-    summary = lines.select(F.explode(words("line")).alias("word")).agg(
-        F.expr(f"approx_top_k(word, {n_leading}, {n_counters})").alias("leading"),
-        F.count("*").alias("n_total"),
+    n_counters = math.ceil(28 / min_share)
+    leading = F.expr(f"approx_top_k(word, {n_counters}, {n_counters})")
+    summaries, size = materialize_and_measure(
+        lines.withColumn("group", _merge_group(lines))
+        .select("group", F.explode(words("line")).alias("word"))
+        .groupBy("group")
+        .agg(leading.alias("leading"), F.count("*").alias("n")),
+        words=F.sum("n"),
+    )
+    return (
+        summaries.select(F.inline("leading").alias("word", "n"))
+        .groupBy("word")
+        .agg(F.sum("n").alias("approx_n"))
+        .withColumn("n_total", F.lit(size["words"]).cast("bigint"))
+        .where(F.col("approx_n") >= 0.75 * min_share * F.col("n_total"))
     )
-    leading = summary.select(F.inline("leading").alias("word", "approx_n"), "n_total")
-    return leading.where(F.col("approx_n") >= 0.75 * min_share * F.col("n_total"))

@@ -9,9 +9,9 @@ that guess. So a side is broadcast here only after it has been measured.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -24,14 +24,21 @@ from wordwing.plans.scratch import materialize, materialize_and_measure
 MAX_HOT_KEYS = 10_000
 # Emitting a match is this much cheaper than shuffling a row.
 MATCHES_PER_ROW = 8
+# The types whose range a ``key_filter`` passes on to the scan.
+RANGE_TYPES = ("int", "bigint", "date", "string")
 
 
-def _tile_grid(sizes: DataFrame, keys: Sequence[str], tile_side: int) -> DataFrame:
+def tile_side(spark: SparkSession) -> int:
+    """How many rows of one key may meet as many others in a single task."""
+    return math.isqrt(MATCHES_PER_ROW * limits.rows_per_task(spark))
+
+
+def _tile_grid(sizes: DataFrame, keys: Sequence[str], side: int) -> DataFrame:
     """For the heaviest keys, by hash, into how many bands their left and right rows are cut."""
     grid = sizes.select(
         F.xxhash64(*keys).alias("_key"),
-        F.ceil(F.col("n_left") / tile_side).alias("_left_bands"),
-        F.ceil(F.col("n_right") / tile_side).alias("_right_bands"),
+        F.ceil(F.col("n_left") / side).alias("_left_bands"),
+        F.ceil(F.col("n_right") / side).alias("_right_bands"),
     )
     n_tiles = F.col("_left_bands") * F.col("_right_bands")
     heaviest = grid.where(n_tiles > 1).orderBy(n_tiles.desc(), "_key").limit(MAX_HOT_KEYS)
@@ -96,7 +103,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         .groupBy(*keys)
         .agg(*sums("n_left", "n_right"))
     )
-    grid = _tile_grid(sizes, keys, math.isqrt(MATCHES_PER_ROW * limits.rows_per_task(spark)))
+    grid = _tile_grid(sizes, keys, tile_side(spark))
     tile, n_tasks = [*keys, "_left", "_right"], limits.task_count(spark)
     left = _deal(left, keys, grid, "left", "right").repartition(n_tasks, *tile)
     right = _deal(right, keys, grid, "right", "left").repartition(n_tasks, *tile)
@@ -114,7 +121,7 @@ def lookup_join(
 
     ``counted_in`` names a column of ``lookup`` that tells how many of ``rows`` have each key.
     """
-    lookup, small = _measured(lookup)
+    lookup, small, _ = _measured(lookup)
     if small:
         return rows.join(F.broadcast(lookup), list(keys), how)
     counts = lookup.select(*keys, F.col(counted_in).alias("n_rows")) if counted_in else None
@@ -122,16 +129,31 @@ def lookup_join(
 
 
 def fan_out_join(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join with many ``matches`` per key: by broadcast if they measure small, else in tiles."""
-    matches, small = _measured(matches)
-    if small:
+    """Join with many ``matches`` per key, in tiles unless they measure small and have no hot key.
+
+    Under a broadcast a row meets all matches of its key in the task that holds it.
+    """
+    matches, small, size = _measured(matches, rows=F.count("*"))
+    side = tile_side(rows.sparkSession)
+    hot_keys = key_counts(matches, keys).where(F.col("n_rows") > side)
+    if small and (size["rows"] <= side or hot_keys.isEmpty()):
         return rows.join(F.broadcast(matches), list(keys))
     return tiled_join(rows, matches, keys)
 
 
-def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``rows``, one per key, whose key is ``wanted``; unshuffled if that measures small."""
-    return unique_join(rows, wanted, wanted.columns, "left_semi")
+def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A semi join with ``wanted`` for stored tables, whose scans also get the keys' range."""
+    ranged = [name for name, kind in wanted.dtypes if kind in RANGE_TYPES]
+    wanted, small, _ = _measured(wanted.distinct())
+    bounds = wanted.select(*(F.array(F.min(name), F.max(name)) for name in ranged)).first()
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        for name, (low, high) in zip(ranged, bounds or ()):
+            rows = rows.where(F.col(name).between(F.lit(low), F.lit(high)))
+        kept = rows.join(wanted.hint("broadcast" if small else "merge"), wanted.columns, "semi")
+        return kept.select(*rows.columns)
+
+    return narrow
 
 
 def anti_join(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -141,15 +163,15 @@ def anti_join(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def unique_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on keys that cannot be hot. ``rows`` stay where they are if ``other`` measures small."""
-    other, small = _measured(other)
+    other, small, _ = _measured(other)
     return rows.join(other.hint("broadcast" if small else "merge"), list(keys), how)
 
 
-def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
-    """A table, checkpointed, and whether it turned out small enough to broadcast."""
+def _measured(table: DataFrame, **more: Column) -> tuple[DataFrame, bool, dict]:
+    """A table, checkpointed; whether it turned out small enough to broadcast; ``more`` measures."""
     row_bytes = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in table.schema)
-    table, size = materialize_and_measure(table, bytes=F.expr(f"sum({row_bytes})"))
-    return table, size["bytes"] <= limits.broadcast_bytes(table.sparkSession)
+    table, size = materialize_and_measure(table, bytes=F.expr(f"sum({row_bytes})"), **more)
+    return table, size["bytes"] <= limits.broadcast_bytes(table.sparkSession), size
 
 
 def _size_sql(value: str, kind: DataType) -> str:

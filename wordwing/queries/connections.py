@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordwing.operators import connections, layovers, markets, planned_connections
+from wordwing.operators import connections, layovers, markets, planned_connections, rebooking
 from wordwing.queries.delays import FLOWN_CTE, read_flights
 from wordwing.sources.tables import read_table
 
@@ -232,3 +232,41 @@ SELECT stop, unique_carrier, count(*) AS n_planned, count(*) FILTER (broken) AS
        count(*) FILTER (missed) AS n_missed
 FROM connections GROUP BY ALL
 """
+
+
+def cancelled_flight_rebooking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cancelled flight's best same-day replacement, and how much later that lands."""
+    return rebooking.replacements(read_flights(spark, data_dir))
+
+
+REPLACEMENTS_SQL = f"""
+WITH latest AS (
+    FROM flights
+    WHERE flight_date IS NOT NULL AND unique_carrier IS NOT NULL AND origin IS NOT NULL
+      AND flight_num IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY flight_date, unique_carrier, origin, flight_num
+                               ORDER BY received_at DESC, record_id DESC) = 1
+),
+timed AS (
+    SELECT * REPLACE (lower(origin) AS origin, lower(dest) AS dest), {PLANNED_MINUTE} AS planned
+    FROM latest WHERE lower(origin) <> lower(dest) AND planned IS NOT NULL
+),
+legs AS (
+    SELECT *, planned + dep_delay AS leaves, leaves + actual_elapsed_time AS lands FROM timed
+    WHERE cancelled = 0 AND diverted = 0 AND dep_delay IS NOT NULL AND actual_elapsed_time > 0
+),
+options AS (
+    SELECT flight_date, origin, dest, leaves, lands, record_id AS first_id, NULL AS second_id
+    FROM legs
+    UNION ALL
+    SELECT a.flight_date, a.origin, b.dest, a.leaves, b.lands, a.record_id, b.record_id
+    FROM legs a JOIN legs b
+      ON a.flight_date = b.flight_date AND a.dest = b.origin AND b.leaves > a.lands
+)
+SELECT record_id, first_id, second_id, lands - planned - crs_elapsed_time AS extra_minutes
+FROM timed c LEFT JOIN options o
+  ON c.flight_date = o.flight_date AND c.origin = o.origin AND c.dest = o.dest AND leaves >= planned
+WHERE cancelled = 1
+QUALIFY row_number() OVER (PARTITION BY record_id
+                           ORDER BY lands, second_id IS NOT NULL, first_id, second_id) = 1
+"""

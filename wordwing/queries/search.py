@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordwing.functions.text import LETTERS_PATTERN, STOP_WORDS, Analyzer
 from wordwing.jobs import index as jobs
-from wordwing.operators import index, search, similarity, vectors
+from wordwing.operators import index, missing_terms, search, similarity, vectors
 from wordwing.plans.scratch import scratch_path
 from wordwing.queries.index import INDEX_CTE, TERMS_OF_TEXT, dump_documents, dump_path
 from wordwing.sources.tables import read_table, table_path
@@ -41,6 +42,64 @@ FROM scores WHERE score > 0 QUALIFY rank <= 10
 """
 
 
+# Splits at digits and underscores too, and keeps "not", which changes what a phrase means.
+LETTERS_ONLY = Analyzer(LETTERS_PATTERN, tuple(word for word in STOP_WORDS if word != "not"))
+
+
+def custom_reindex_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents each logged search finds with the standard terms and with letters only."""
+    searches, output = table_path(data_dir, "searches"), scratch_path(spark, "indexes")
+    return jobs.reindex(spark, dump_path(data_dir), searches, output, LETTERS_ONLY)
+
+
+LETTER_TERMS = rf"""
+list_filter(list_transform(regexp_extract_all(coalesce(text, ''), '{LETTERS_PATTERN}'),
+                           lambda t: lower(t)),
+            lambda t: length(t) >= 3 AND t NOT IN {LETTERS_ONLY.stop_words}
+                      AND regexp_matches(t, '^\p{{L}}'))"""
+LISTED_DOCUMENTS = f"""
+WITH {INDEX_CTE},
+asked AS (
+    SELECT search_id, unnest({TERMS_OF_TEXT}) AS term FROM (SELECT *, phrase AS text FROM searches)
+)
+SELECT DISTINCT search_id, line_id, true AS found FROM asked JOIN weights USING (term)
+WHERE rank <= 20"""
+SEARCH_REACH_SQL = f"""
+WITH reach AS (
+    SELECT search_id, standard.found AS in_standard, custom.found AS in_custom
+    FROM ({LISTED_DOCUMENTS}) standard
+    FULL JOIN ({LISTED_DOCUMENTS.replace(TERMS_OF_TEXT, LETTER_TERMS)}) custom
+    USING (search_id, line_id)
+)
+SELECT search_id, count(in_standard) AS n_standard, count(in_custom) AS n_custom,
+       count(*) FILTER (in_standard AND in_custom) AS n_both
+FROM (SELECT DISTINCT search_id FROM searches) LEFT JOIN reach USING (search_id) GROUP BY search_id
+"""
+
+
+def unanswered_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searched terms that no document holds, most searched first."""
+    searches = read_table(spark, data_dir, "searches")
+    return missing_terms.unanswered_terms(dump_documents(spark, data_dir), searches)
+
+
+UNANSWERED_TERMS_SQL = f"""
+WITH {INDEX_CTE},
+asked AS (
+    SELECT DISTINCT search_id, unnest({TERMS_OF_TEXT}) AS term
+    FROM (SELECT search_id, phrase AS text FROM searches)
+)
+SELECT term, count(*) AS n_searches, row_number() OVER (ORDER BY count(*) DESC, term) AS rank
+FROM asked ANTI JOIN dictionary USING (term) GROUP BY term
+"""
+
+
+def search_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three indexed terms within two edits of each searched term that the index lacks."""
+    searches = read_table(spark, data_dir, "searches")
+    return missing_terms.spelling_suggestions(dump_documents(spark, data_dir), searches)
+
+
 def cosine_ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents closest by cosine to every saved search."""
     corpus = index.Corpus.of(dump_documents(spark, data_dir))

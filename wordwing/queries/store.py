@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordwing.jobs import store as jobs
 from wordwing.operators import store
+from wordwing.operators.scans import Condition, Scan
 from wordwing.plans.scratch import scratch_path
 from wordwing.queries.flight_files import (
     NAMED_TEXTS,
@@ -75,6 +76,80 @@ def store_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 UPSERTED_STORE_SQL = f"WITH {STORE_CTE} SELECT row_key, year_cell, packed FROM upserted"
 
 
+def store_checked_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivered file does to the store, if files with over 1% of bad lines stay out."""
+    return jobs.checked_load(spark, csv_path(data_dir), imported_store(spark, data_dir))
+
+
+CHECKED_LOAD_SQL = f"""
+WITH {RECORDS_CTE},
+judged AS (
+    SELECT line_id, file_name, fields[1] = 'flight_year' AS is_header,
+           concat_ws('_', fields[6], fields[7], fields[12], fields[11]) AS row_key,
+           {VALUE_OF["int"].format("fields[42]")} AS cancelled,
+           {VALUE_OF["int"].format("fields[44]")} AS diverted,
+           {VALUE_OF["int"].format("fields[38]")} AS delay,
+           NOT (well_quoted AND len(fields) = 55) OR NOT is_header AND (
+               cancelled IS NULL OR diverted IS NULL
+               OR cancelled = 0 AND diverted = 0 AND delay IS NULL) AS bad
+    FROM split_lines
+),
+checks AS (
+    SELECT file_name, count(*) AS n_lines, count(*) FILTER (bad) AS n_bad,
+           min(line_id) FILTER (bad) AS first_bad_line_id, 100 * n_bad <= n_lines AS accepted
+    FROM judged GROUP BY file_name
+),
+winners AS (
+    SELECT file_name, row_key IN (SELECT row_key FROM flight_store) AS known
+    FROM judged JOIN checks USING (file_name) WHERE accepted AND NOT bad AND NOT is_header
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY row_key)
+)
+SELECT checks.*, count(*) FILTER (NOT known) AS n_added, count(*) FILTER (known) AS n_replaced
+FROM checks LEFT JOIN winners USING (file_name) GROUP BY ALL
+"""
+
+SCANS = {
+    "late": Scan(
+        [
+            Condition("year_cell", "=", "2008"),
+            Condition("origin", "=", "ORD"),
+            Condition("cancelled", "!=", 1),
+            Condition("arr_delay_minutes", ">=", 15),
+        ],
+        ["dest", "arr_delay_minutes"],
+    ),
+    "grounded": Scan(
+        [
+            Condition("row_key", "<", "2008-06-01"),
+            Condition("cancelled", ">", 0),
+            Condition("cancellation_code", "!=", ""),
+            Condition("distance_miles", "<=", 1000),
+        ],
+        ["cancellation_code", "tail_num", "origin"],
+    ),
+    "all": Scan([], ["tail_num"]),
+}
+
+
+def store_filter_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late departures from ORD, short cancelled flights and all aircraft, in one store scan."""
+    return jobs.export_scans(spark, _export_path(data_dir), scratch_path(spark, "scans"), SCANS)
+
+
+EXPORTED_SCANS_SQL = f"""
+WITH {STORE_CTE}
+SELECT 'late' AS scan_name, row_key, [dest, arr_delay_minutes] AS field_texts FROM unpacked
+WHERE year_cell = '2008' AND origin = 'ORD' AND {VALUE_OF["int"].format("cancelled")} <> 1
+  AND {VALUE_OF["int"].format("arr_delay_minutes")} >= 15
+UNION ALL
+SELECT 'grounded', row_key, [cancellation_code, tail_num, origin] FROM unpacked
+WHERE row_key < '2008-06-01' AND {VALUE_OF["int"].format("cancelled")} > 0
+  AND cancellation_code <> '' AND {VALUE_OF["int"].format("distance_miles")} <= 1000
+UNION ALL
+SELECT 'all', row_key, [tail_num] FROM unpacked
+"""
+
+
 def store_monthly_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's average arrival delay per month of 2008, from the store."""
     output = scratch_path(spark, "monthly_report")

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordwing.jobs import editable_index
 from wordwing.plans.scratch import scratch_path
 from wordwing.queries.connections import PAIRS_CTE, PLANNED_MINUTE
 from wordwing.queries.delays import CURRENT_RECORDS_SQL
-from wordwing.queries.index import INDEX_CTE, TERMS_OF_TEXT
+from wordwing.queries.index import INDEX_CTE, TERMS_OF_TEXT, dump_path
 from wordwing.queries.store import STORE_CTE, imported_store
 from wordwing.queries.words import WORD_COUNTS_SQL
 from wordwing.sources.tables import table_path
@@ -36,6 +37,14 @@ FROM weights WHERE rank <= 20 GROUP BY ALL
 """
 
 
+def stream_index_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored index of the dump after all of ``doc_edits`` has arrived."""
+    index_path = scratch_path(spark, "editable_index")
+    editable_index.create_index(spark, dump_path(data_dir), index_path)
+    text.follow_edits(spark, table_path(data_dir, "doc_edits"), index_path).awaitTermination()
+    return editable_index.read_index(spark, index_path)
+
+
 def stream_saved_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised by all of ``doc_edits`` for the saved searches."""
     output = scratch_path(spark, "alerts")

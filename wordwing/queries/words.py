@@ -42,11 +42,6 @@ def letter_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.count_words_by_initial(spark, source, scratch_path(spark, "letter_counts"))
 
 
-def word_count_no_preagg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The m-to-q counts with every occurrence shuffled: the yardstick for tallying."""
-    return words.letter_word_counts(_lines(spark, data_dir), tally_per="none")
-
-
 def word_count_from_line_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The m-to-q counts summed from tallies per line."""
     return words.letter_word_counts(_lines(spark, data_dir), tally_per="line")

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -53,12 +54,10 @@ def row_group_count(spark: SparkSession, path: str) -> int:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when the files at ``path``, which may be a glob, do."""
-    fs, location = _locate(spark, path)
-    found = fs.globStatus(location) or []
-    n_bytes = sum(fs.getContentSummary(status.getPath()).getLength() for status in found)
-    changed_at = max((status.getModificationTime() for status in found), default=0)
-    return f"{path} {n_bytes} {changed_at}"
+    """A text that changes when any file at ``path`` comes, goes, or gets a new size or time."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return f"{path} {listing.agg(digest).first()[0]}"
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -121,6 +120,11 @@ def new_output(spark: SparkSession, folder: str) -> Iterator[str]:
     """
     with _draft_of(spark, folder) as draft:
         yield draft
+    mark_complete(spark, folder)
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Set the success marker of an output that is whole."""
     fs, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
     fs.create(marker, True).close()
 

@@ -40,7 +40,9 @@ def _contains_any(text: Column, parts: Sequence[str]) -> Column:
     return reduce(operator.or_, map(text.contains, parts))
 
 
-def parse_lines(lines: DataFrame, mentioning: Sequence[str] = ()) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, mentioning: Sequence[str] = (), strict: bool = False
+) -> DataFrame:
     """Add ``fields`` (the 55 unquoted texts) and ``problem`` (null for a record) to lines.
 
     ``problem`` is the first that applies of ``blank``, ``bad_quoting``, ``field_count`` and
@@ -48,9 +50,12 @@ def parse_lines(lines: DataFrame, mentioning: Sequence[str] = ()) -> DataFrame:
 
     With ``mentioning``, a record that holds none of those texts in any case is not split, and gets
     no fields. Splitting is the larger part of the cost.
+
+    With ``strict``, every record is split, and the first broken line or ``value_problem`` that a
+    task meets fails the job and is named in the error.
     """
     line, fields = F.col("line"), _fields()
-    if mentioning:
+    if mentioning and not strict:
         mentions = _contains_any(F.lower(line), [text.lower() for text in mentioning])
         fields = F.when(mentions, fields).otherwise(F.array())
     header = F.when(field_text("flight_year") == HEADER_START, "header")
@@ -61,6 +66,11 @@ def parse_lines(lines: DataFrame, mentioning: Sequence[str] = ()) -> DataFrame:
         .otherwise("field_count")
     )
     parsed = lines.withColumn("fields", once(F.when(line.rlike(WHOLE_RECORD), fields)))
+    if strict:
+        fault = F.coalesce(problem, value_problem())
+        failure = F.raise_error(F.concat_ws(": ", fault, "file_name", "line"))
+        checked = F.when(fault != "header", failure).otherwise(F.col("fields"))
+        parsed = parsed.withColumn("fields", once(checked))
     return parsed.withColumn("problem", problem)
 
 
@@ -78,11 +88,12 @@ def sift(
     columns: Sequence[Column | str],
     keep: Column | None = None,
     mentioning: Sequence[str] = (),
+    strict: bool = False,
 ) -> Sifted:
     """``columns`` of the records to ``keep``, and the lines that are neither record nor header."""
     wanted = _is_record() if keep is None else _is_record() & keep
     reject = F.when(F.col("fields").isNull(), F.struct(*lines.columns, "problem"))
-    return set_aside(parse_lines(lines, mentioning), reject, wanted, columns)
+    return set_aside(parse_lines(lines, mentioning, strict), reject, wanted, columns)
 
 
 def value_problem() -> Column:
@@ -95,16 +106,18 @@ def value_problem() -> Column:
     )
 
 
+def outcome_problem() -> Column:
+    """Why a record does not tell whether its flight took place and how late; null if it does."""
+    cancelled, diverted = field_value("cancelled"), field_value("diverted")
+    no_delay = (cancelled == 0) & (diverted == 0) & field_value("arr_delay_minutes").isNull()
+    return F.when(cancelled.isNull() | diverted.isNull(), "bad_flag").when(no_delay, "bad_delay")
+
+
 def read_flight_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Flight files as ``file_name`` and 55 typed columns, without their headers.
 
     Broken lines are skipped and unreadable values become null. With ``strict``, the first of
     either fails the job and is named in the error.
     """
-    parsed = parse_lines(read_lines(spark, path))
-    if strict:
-        problem = F.coalesce("problem", value_problem())
-        message = F.concat_ws(": ", problem, "file_name", "line")
-        checked = F.when(problem != "header", F.raise_error(message)).otherwise(F.col("fields"))
-        parsed = parsed.withColumn("fields", once(checked))
+    parsed = parse_lines(read_lines(spark, path), strict=strict)
     return with_types(parsed.where(_is_record()).select("file_name", "fields"))

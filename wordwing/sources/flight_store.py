@@ -39,7 +39,7 @@ def stored_columns() -> list[Column]:
     """A delivered record in the store's form."""
     packed = F.concat(F.array_join("fields", FIELD_SEPARATOR), F.lit(PACKED_END))
     year_cell = field_text("flight_year")
-    return [row_key(), year_cell.alias("year_cell"), packed.alias("packed"), F.col("line_id")]
+    return [row_key(), year_cell.alias("year_cell"), packed.alias("packed")]
 
 
 def split_packed(packed: str = "packed") -> Column:

@@ -8,7 +8,7 @@ just the changed rows; reading lays them over the base with an anti join.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from itertools import count
@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wordwing.plans.skew import key_filter
 from wordwing.sources import files
 
-# Change folders are merged into one when there are this many,
-MAX_CHANGE_FOLDERS = 8
-# and into the base when they have also grown to this share of its size.
+# Change folders are merged into the base when they have grown to this share of its size,
 MAX_CHANGE_SHARE = 0.25
+# and otherwise into one when there are this many.
+MAX_CHANGE_FOLDERS = 8
 
 
 @dataclass(frozen=True)
@@ -82,12 +83,18 @@ class KeyedTable:
         commit = self.commit()
         return commit.notes if commit else {}
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table's rows, now or as of an earlier version."""
+    def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table's rows, now or as of an earlier version.
+
+        With ``matching``, which has some of the key columns, only the rows with those values. The
+        work then follows their number: files outside their range are skipped, and the others are
+        filtered where they lie unless the values are too many to broadcast.
+        """
         commit = self.commit(version)
         if commit is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._overlay([commit.base, *commit.changes], commit.schema)
+        narrow = None if matching is None else key_filter(matching)
+        return self._overlay([commit.base, *commit.changes], commit.schema, narrow)
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -101,21 +108,24 @@ class KeyedTable:
             return
         upserted = self._write(self._conform(rows, last.schema))
         base, changes = last.base, [*last.changes, upserted]
-        if len(changes) >= MAX_CHANGE_FOLDERS:
-            if sum(map(self._size, changes)) >= MAX_CHANGE_SHARE * self._size(base):
-                base, changes = self._write(self._overlay([base, *changes], last.schema)), []
-            else:
-                changes = [self._write(self._overlay(changes, last.schema))]
+        if sum(map(self._size, changes)) >= MAX_CHANGE_SHARE * self._size(base):
+            base, changes = self._write(self._overlay([base, *changes], last.schema)), []
+        elif len(changes) >= MAX_CHANGE_FOLDERS:
+            changes = [self._write(self._overlay(changes, last.schema))]
         notes = last.notes | notes
         self._record(Commit(last.version + 1, last.schema, base, changes, upserted, notes))
 
-    def keys_upserted_since(self, version: int) -> DataFrame | None:
-        """The keys written after an earlier ``version``; ``None`` if the table was replaced."""
+    def rows_upserted_since(self, version: int) -> DataFrame | None:
+        """The current rows written after an earlier ``version``; ``None`` if it was replaced."""
         commits = [self.commit(later) for later in range(version + 1, self.version() + 1)]
         if not all(commit.upserted for commit in commits):
             return None
-        written = [self._overlay([commit.upserted], commit.schema) for commit in commits]
-        return reduce(DataFrame.union, written).select(*self.keys).distinct()
+        return self._overlay([commit.upserted for commit in commits], commits[-1].schema)
+
+    def keys_upserted_since(self, version: int) -> DataFrame | None:
+        """The distinct keys of ``rows_upserted_since``."""
+        rows = self.rows_upserted_since(version)
+        return None if rows is None else rows.select(*self.keys).distinct()
 
     def unused_folders(self) -> list[str]:
         """Data folders that only earlier versions or stopped writes need, for housekeeping."""
@@ -128,12 +138,16 @@ class KeyedTable:
         version = last.version + 1 if last else 1
         self._record(Commit(version, rows.schema.jsonValue(), self._write(rows), [], None, notes))
 
-    def _overlay(self, folders: list[str], schema: dict) -> DataFrame:
-        """For every key, its rows in the last of ``folders`` that holds it."""
+    def _overlay(
+        self,
+        folders: list[str],
+        schema: dict,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """For every key that ``narrow`` keeps, its rows in the last of ``folders`` to hold it."""
         reader = self.spark.read.schema(StructType.fromJson(schema))
-        oldest, *later = [
-            self._conform(reader.parquet(self._data_path(folder)), schema) for folder in folders
-        ]
+        parts = [self._conform(reader.parquet(self._data_path(name)), schema) for name in folders]
+        oldest, *later = map(narrow, parts) if narrow else parts
         if not later:
             return oldest
         changes = reduce(

@@ -4,39 +4,33 @@ A path that ends in ``.parquet`` is a table of ``line_id``, ``file_name`` and ``
 path is a text file, a folder of text files or a glob. Every job takes both kinds.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwing.plans.ordering import running_totals
 from wordwing.plans.scratch import materialize
 from wordwing.plans.skew import lookup_join
-from wordwing.sources.keyed_table import KeyedTable
 from wordwing.sources.schemas import LINES
 from wordwing.sources.tables import is_parquet, spread
 
-# What identifies a line from one delivery to the next.
-LINE_KEY = ("file_name", "position")
-
-
-def open_quarantine(spark: SparkSession, table_path: str) -> KeyedTable:
-    """The lines that loads of a table have set aside, each once however often it was delivered."""
-    return KeyedTable(spark, f"{table_path}/quarantine", LINE_KEY)
 
-
-def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, numbered: bool = False, after_line_id: int = 0
+) -> DataFrame:
     """The lines at ``path`` as ``line_id``, ``file_name``, ``position`` and ``line``.
 
     ``line_id`` orders the whole delivery. ``position`` identifies a line within its file and
     stays the same when other files come or go. Numbering text files takes a checkpoint of
-    them, so there both are null unless ``numbered`` is set.
+    them, so there both are null unless ``numbered`` is set; see ``read_parsed``.
     """
     if is_parquet(path):
         return with_position(spread(spark.read.schema(LINES).parquet(path), "line_id"))
-    text = spark.read.text(path)
     if numbered:
-        return _number_lines(text)
+        return read_parsed(spark, path, lambda lines: lines, after_line_id)
     unknown = F.lit(None).cast("bigint")
-    return text.select(
+    return spark.read.text(path).select(
         unknown.alias("line_id"),
         _file_name(),
         unknown.alias("position"),
@@ -44,6 +38,21 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
     )
 
 
+def read_parsed(
+    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame], after_line_id: int = 0
+) -> DataFrame:
+    """Numbered lines, checkpointed as ``parse`` leaves them, in a single pass over the input.
+
+    ``parse`` must keep every row, and every column but ``line``. Text files are numbered on from
+    ``after_line_id``; a table of lines brings its own ids.
+    """
+    if is_parquet(path):
+        return materialize(parse(read_lines(spark, path)))
+    serial, line = F.monotonically_increasing_id().alias("serial"), F.col("value").alias("line")
+    text = spark.read.text(path).select(_file_name(), "_metadata.file_block_start", serial, line)
+    return _number_lines(materialize(parse(text)), after_line_id)
+
+
 def with_position(table: DataFrame) -> DataFrame:
     """A table of lines with ``position``. Its line ids never change, so they serve as that too."""
     return table.select("line_id", "file_name", F.col("line_id").alias("position"), "line")
@@ -58,22 +67,20 @@ def _file_name() -> Column:
     return F.url_decode(escaped).alias("file_name")
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Number lines from 1 by file path and place in the file, however the files are split.
+def _number_lines(lines: DataFrame, after_line_id: int) -> DataFrame:
+    """Number lines by file path and place in the file, however the files were split.
 
-    Rows of one split get consecutive serial numbers, so only the splits need to be ordered. The
-    lines are checkpointed because a second scan could be split differently.
+    Rows of one split have consecutive serial numbers, so only the splits need to be ordered. The
+    lines must be checkpointed, because a second scan could be split differently.
     """
     split = ["file_name", "file_block_start"]
-    serial, line = F.monotonically_increasing_id().alias("serial"), F.col("value").alias("line")
-    lines = materialize(text.select(_file_name(), "_metadata.file_block_start", serial, line))
     splits = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("serial").alias("last"))
     splits = running_totals(splits, [], split, {"last_id": F.col("n")})
     splits = running_totals(splits, split[:1], split[1:], {"last_position": F.col("n")})
     lines_after = F.col("last") - F.col("serial")
     return lookup_join(lines, splits, split).select(
-        (F.col("last_id") - lines_after).alias("line_id"),
+        (after_line_id + F.col("last_id") - lines_after).alias("line_id"),
         "file_name",
         (F.col("last_position") - lines_after).alias("position"),
-        "line",
+        *lines.drop(*split, "serial").columns,
     )

@@ -14,6 +14,8 @@ from wordwing.sources import files
 
 # Lines that a job set aside. Readers of the output skip folders that start with an underscore.
 REJECTED = "_rejected"
+# How a field that may hold separators is written, the escape character first.
+ESCAPES = {"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
@@ -40,6 +42,18 @@ def write_text(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     _writer(lines, partition_by).text(path)
 
 
+def escape_separators(rows: DataFrame) -> DataFrame:
+    """Rows with ``ESCAPES`` in their texts, so that each stays one field of one line."""
+    escaped = "`{}`"
+    for character, sequence in ESCAPES.items():
+        escaped = f"replace({escaped}, chr({ord(character)}), r'{sequence}')"
+    columns = [
+        f"{escaped.format(name)} as `{name}`" if kind == "string" else f"`{name}`"
+        for name, kind in rows.dtypes
+    ]
+    return rows.selectExpr(*columns)
+
+
 def publish_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), rejects: DataFrame | None = None
 ) -> DataFrame:

@@ -14,10 +14,10 @@ from wordwing.operators.flights import ORD_TO_JFK, RECENCY, Market
 from wordwing.plans.ordering import latest_per_key
 from wordwing.plans.scratch import materialize
 from wordwing.plans.skew import fill_cores
-from wordwing.sources.flight_csv import sift
+from wordwing.sources.delivery import Delivery, open_quarantine
 from wordwing.sources.flight_store import STORE_COLUMNS, open_store, stored_columns, with_year
 from wordwing.sources.keyed_table import KeyedTable
-from wordwing.sources.lines import open_quarantine, with_position
+from wordwing.sources.lines import with_position
 from wordwing.sources.schemas import FLIGHT_KEY
 from wordwing.streaming import runner
 from wordwing.streaming.runner import CATCH_UP, Pace
@@ -64,11 +64,8 @@ def _newer_reports(reports: DataFrame, current: KeyedTable) -> DataFrame:
     latest = latest_per_key(reports, FLIGHT_KEY, RECENCY)
     if not current.exists():
         return latest.withColumn("old_delay", F.lit(None).cast("int"))
-    first, last = reports.select(F.min("month_start"), F.max("month_start")).first()
-    stored = (
-        current.read()
-        .where(F.col("month_start").between(F.lit(first), F.lit(last)))
-        .select(*FLIGHT_KEY, F.struct(*RECENCY).alias("old"), F.col("delay").alias("old_delay"))
+    stored = current.read(matching=reports.select("month_start", *FLIGHT_KEY)).select(
+        *FLIGHT_KEY, F.struct(*RECENCY).alias("old"), F.col("delay").alias("old_delay")
     )
     is_newer = F.col("old").isNull() | (F.struct(*RECENCY) > F.col("old"))
     return latest.join(stored, list(FLIGHT_KEY), "left").where(is_newer).drop("old")
@@ -96,13 +93,14 @@ def follow_two_leg_totals(
     The stream maintains the stops' timelines rather than joining leg with leg, and each batch
     totals the days that it changed again from them.
     """
-    timelines = KeyedTable(spark, f"{output_path}/timelines", connections.STOP_TIME)
+    keys = ["month_start", *connections.STOP_TIME]
+    timelines = KeyedTable(spark, f"{output_path}/timelines", keys, ["month_start"])
     totals = _two_leg_totals(spark, output_path)
 
     def apply_batch(movements: DataFrame, batch_id: int) -> None:
-        increments = connections.timeline(movements)
+        increments = connections.timeline(movements).select(month_start(), "*")
         runner.upsert_once(timelines, runner.plus_stored(increments, timelines), batch_id)
-        days = runner.touched_rows(timelines, movements, "flight_date")
+        days = timelines.read(matching=movements.select(month_start(), "flight_date"))
         runner.upsert_once(totals, connections.pair_totals(days, "flight_date"), batch_id)
 
     legs = connections.market_legs(runner.table_stream(spark, input_path, "flights", pace), market)
@@ -118,7 +116,8 @@ def read_two_leg_totals(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def _airport_windows(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/windows", ["origin", "window_start"])
+    keys = ["month_start", "origin", "window_start"]
+    return KeyedTable(spark, f"{folder}/windows", keys, ["month_start"])
 
 
 def _late_reports(spark: SparkSession, folder: str) -> KeyedTable:
@@ -150,6 +149,7 @@ def follow_airport_windows(
             F.count(delay).alias("n_timed"),
             sum_or_zero(delay).alias("total_delay"),
         )
+        increments = increments.select(month_start("window_start"), "*")
         runner.upsert_once(late_reports, reports.where(late), batch_id)
         runner.upsert_once(windows, runner.plus_stored(increments, windows), batch_id)
 
@@ -165,7 +165,7 @@ def follow_airport_windows(
 
 def read_airport_windows(spark: SparkSession, output_path: str) -> DataFrame:
     """The windows that ``follow_airport_windows`` has stored so far."""
-    windows = _airport_windows(spark, output_path).read()
+    windows = _airport_windows(spark, output_path).read().drop("month_start")
     average = F.try_divide("total_delay", "n_timed")
     return windows.withColumn("avg_dep_delay", average).drop("n_timed", "total_delay")
 
@@ -180,17 +180,19 @@ def follow_store(
 ) -> StreamingQuery:
     """Keep the flight store current from a growing table of flight lines, even out of order.
 
-    A record replaces a stored row only if its ``line_id`` is higher than that row's.
+    A record replaces a stored row only if its ``line_id`` is higher than that row's. Rows that
+    were imported, or loaded from text files, have none and are always replaced.
     """
     table, quarantine = open_store(spark, store_path), open_quarantine(spark, store_path)
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
         if not runner.is_due(table, batch_id):
             return
-        delivery = sift(with_position(fill_cores(lines, "line_id")), stored_columns())
-        rows = store.last_writes(delivery.records)
+        delivery = Delivery.of(with_position(fill_cores(lines, "line_id")), stored_columns())
+        rows = store.last_writes(delivery.records.select(*STORE_COLUMNS, "line_id"))
         if table.exists():
-            stored = table.read().select("row_key", F.col("line_id").alias("stored_line"))
+            held = table.read(matching=delivery.records.select("row_key"))
+            stored = held.select("row_key", F.col("line_id").alias("stored_line"))
             rows = rows.join(stored.where(not_null("stored_line")), "row_key", "left").where(
                 F.col("stored_line").isNull() | (F.col("line_id") > F.col("stored_line"))
             )

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wordwing.functions.numeric import sums
 from wordwing.plans.scratch import materialize, materialize_and_measure
-from wordwing.plans.skew import lookup_join, semi_join
 from wordwing.sources import files
 from wordwing.sources.keyed_table import KeyedTable
 from wordwing.sources.schemas import TABLES
@@ -93,12 +92,8 @@ def is_due(table: KeyedTable, batch_id: int) -> bool:
 def upsert_once(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
     """Upsert a batch's rows, unless the table has taken that batch already."""
     if is_due(table, batch_id):
-        table.upsert(rows, batch=batch_id)
-
-
-def touched_rows(table: KeyedTable, batch: DataFrame, column: str) -> DataFrame:
-    """The table's rows whose value in ``column`` occurs in the batch."""
-    return lookup_join(table.read(), batch.select(column).distinct(), [column])
+        in_few_files = rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+        table.upsert(in_few_files, batch=batch_id)
 
 
 def plus_stored(increments: DataFrame, table: KeyedTable) -> DataFrame:
@@ -106,7 +101,7 @@ def plus_stored(increments: DataFrame, table: KeyedTable) -> DataFrame:
     if not table.exists():
         return increments
     keys = list(table.keys)
-    stored = semi_join(table.read(), increments.select(*keys))
+    stored = table.read(matching=increments.select(*keys))
     return increments.unionByName(stored).groupBy(*keys).agg(*sums(*stored.drop(*keys).columns))
 
 

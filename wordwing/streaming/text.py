@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordwing.functions.text import STANDARD_ANALYZER
+from wordwing.functions.text import STANDARD_ANALYZER, Analyzer
 from wordwing.jobs import editable_index
 from wordwing.operators import index, search, term_lists, words
 from wordwing.plans.ordering import top_per_group
@@ -44,7 +44,11 @@ def _index(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def follow_index(
-    spark: SparkSession, input_path: str, output_path: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    pace: Pace = CATCH_UP,
+    analyzer: Analyzer = STANDARD_ANALYZER,
 ) -> StreamingQuery:
     """Keep the top-20 index current while a table of dump lines grows.
 
@@ -56,10 +60,11 @@ def follow_index(
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
         if not runner.is_due(table, batch_id):
             return
-        forward, n_docs = index.Corpus.of(parse_documents(fill_cores(lines, "line_id")))
-        terms = term_lists.build(index.postings(forward), index.TIE_BREAK)
+        forward, n_docs = index.Corpus.of(parse_documents(fill_cores(lines, "line_id")), analyzer)
+        postings = index.postings(forward)
+        terms = term_lists.build(postings, index.TIE_BREAK)
         if table.exists():
-            terms = term_lists.extend(table.read(), terms)
+            terms = term_lists.extend(table.read(matching=postings.select("term")), terms)
         table.upsert(terms, batch=batch_id, n_docs=table.notes().get("n_docs", 0) + n_docs)
 
     lines = runner.table_stream(spark, input_path, "doc_lines", pace)
@@ -72,7 +77,8 @@ def read_followed_index(spark: SparkSession, output_path: str) -> DataFrame:
     version = table.version()
     terms = table.read(version)
     idf = index.idf(table.commit(version).notes["n_docs"])
-    return terms.select("term", "df", idf.alias("idf"), F.col("best.line_id").alias("top_line_ids"))
+    top_line_ids = term_lists.shown("line_id")
+    return terms.select("term", "df", idf.alias("idf"), top_line_ids.alias("top_line_ids"))
 
 
 def follow_edits(
@@ -127,7 +133,7 @@ def follow_search_trends(
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Keep the ``k`` most searched terms of every time window while the search log arrives."""
-    counts = KeyedTable(spark, f"{output_path}/counts", ["window_start", "term"])
+    counts = KeyedTable(spark, f"{output_path}/counts", ["day", "window_start", "term"], ["day"])
     trends = _trends(spark, output_path)
 
     def apply_batch(searches: DataFrame, batch_id: int) -> None:
@@ -135,12 +141,14 @@ def follow_search_trends(
         terms = searches.withColumn("term", term)
         increments = terms.groupBy(*counts.keys).agg(F.count("*").alias("n"))
         runner.upsert_once(counts, runner.plus_stored(increments, counts), batch_id)
-        windows = runner.touched_rows(counts, searches, "window_start")
+        windows = counts.read(matching=searches.select("day", "window_start"))
         best = top_per_group(windows, ["window_start"], [F.col("n").desc(), "term"], k)
         runner.upsert_once(trends, best.select("window_start", "rank", "term", "n"), batch_id)
 
-    searches = runner.table_stream(spark, input_path, "searches", pace).select(
-        "search_id", F.window("searched_at", window)["start"].alias("window_start"), "phrase"
+    searches = (
+        runner.table_stream(spark, input_path, "searches", pace)
+        .select("search_id", F.window("searched_at", window).start.alias("window_start"), "phrase")
+        .withColumn("day", F.to_date("window_start"))
     )
     return runner.start_without_repeats(searches, "search_id", output_path, apply_batch, pace)
 
