@@ -111,13 +111,16 @@ def chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` neighbouring hashes, made by doubling the width."""
+    """A hash of every ``width`` neighbouring hashes, made by doubling the width.
+
+    The last two halves may overlap, so the width is added to tell "a b c" from "a b b c".
+    """
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
         hashes = chain_hashes(hashes[:-step], hashes[step:])
         covered += step
-    return hashes
+    return hashes + np.uint64(width)
 
 
 def ngram_hashes(words: Sequences, width: int) -> np.ndarray:
