@@ -146,12 +146,12 @@ def _argument(options: argparse.Namespace, name: str, kind: type) -> object:
     return tuple(value) if get_origin(kind) is tuple else value
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser, with a command for every job."""
     parser = argparse.ArgumentParser(prog="wordwing")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             job.__name__.replace("_", "-"), help=description.split("\n")[0], description=description
@@ -166,9 +166,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
     """Run the job that the arguments name."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wordwing").setLevel(logging.INFO)
