@@ -2,8 +2,10 @@
 
 import os
 import random
+from functools import partial
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.compare import assert_rows
@@ -16,7 +18,8 @@ from wordwing.plans import limits
 PARTS = [
     *"word Word it's 'll '' 12 3.5 ! ?! _ é 木木 😀 ² ΟΔΟΣ <|endoftext|> <|endof".split(),
     *[" ", " ", " ", "  ", "\n", "\n\n", "\r\n", "\t", "-" * 90],
-    *map(chr, (0, 0x1C, 0x85, 0xA0, 0x301, 0x180E, 0x2028, 0x200B, 0x3000, 0xFEFF, 0x1E5D0)),
+    *map(chr, (0, 0x1C, 0x85, 0xA0, 0x301, 0x180E, 0x2028, 0x200B, 0x2581, 0x3000)),
+    *map(chr, (0xFEFF, 0x1E5D0)),
 ]
 
 
@@ -24,16 +27,22 @@ def tokenizer_path(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def encoder(path):
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode
+    return partial(Tokenizer.from_file(path).encode, add_special_tokens=False)
+
+
 @pytest.mark.usefixtures("in_small_pieces")
-@pytest.mark.parametrize("name, n_bytes", [("byte_bpe_50k.json", 3000), ("word_bpe_49k.json", 0)])
+@pytest.mark.parametrize(
+    "name, n_bytes",
+    [("byte_bpe_50k.json", 3000), ("word_bpe_49k.json", 0), ("piece_bpe_32k.model", 10**7)],
+)
 def test_counts_are_the_librarys(spark, name, n_bytes):
-    rng, library = random.Random(0), Tokenizer.from_file(tokenizer_path(name))
+    rng, encode = random.Random(0), encoder(tokenizer_path(name))
     garbled = ["".join(rng.choices(PARTS, k=rng.randrange(30))) for _ in range(1500)]
     docs, texts = with_odd_rows(spark, [*garbled, "x" * 20_000, " " * 20_000])
-    expected = [
-        (doc_id, len(text.encode()), len(library.encode(text, add_special_tokens=False)))
-        for doc_id, text in texts.items()
-    ]
+    expected = [(doc_id, len(text.encode()), len(encode(text))) for doc_id, text in texts.items()]
     with session_settings(spark, {limits.BROADCAST_BYTES: str(n_bytes)}):
         assert_rows(count_tokens(docs, tokenizer_path(name)), expected)
 

@@ -9,20 +9,18 @@ shuffle. That settles most of the rows and every hot key; the rest takes a salte
 """
 
 import os
-import re
 from collections.abc import Callable, Iterator
-from pathlib import Path
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from wordwing.functions.numeric import sum_or_zero
 from wordwing.llm import tokens
 from wordwing.llm.corpus import document_texts
+from wordwing.llm.pieces import Pieces, loader_for
 from wordwing.llm.tokens import Tokens
 from wordwing.plans import limits
 from wordwing.plans.scratch import materialize
@@ -31,31 +29,26 @@ from wordwing.plans.workspace import workspace
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Unicode's white space. No pre-token goes on from another character into one of these.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-# A text on which a tokenizer shows whether it has that property.
-_PROBE = "It's 1,024 o'clock:\n\n  don't  panic!\r\n\tÉté 42 km.\n) end "
-
 # A broadcast row takes at most this much, and its pre-token at most half of it.
 _BROADCAST_ROW_BYTES = 128
 
+_FREQUENCIES = "doc_id bigint, pre_token string, freq bigint"
+
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``.
 
-    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library, read where the application
-    starts; by default ``DEFAULT_TOKENIZER`` in the folder that TOKENIZER_DIR names. Counts are the
-    library's without added, truncated or padding tokens; a special string in a text is one token.
-    A tokenizer whose pre-tokens span white space is refused. A null text is empty and counts 0.
-    Documents follow ``corpus.document_texts``; other columns are ignored.
+    ``tokenizer_path`` is a ``.json`` file of the ``tokenizers`` library or a SentencePiece
+    ``.model``, read where the application starts; by default ``DEFAULT_TOKENIZER`` in the folder
+    that TOKENIZER_DIR names. Counts are the library's own, without added, truncated or padding
+    tokens. A null text is empty and counts 0. Documents follow ``corpus.document_texts``; other
+    columns are ignored.
     """
     spark, texts = docs.sparkSession, document_texts(docs)
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    definition = spark.sparkContext.broadcast(_checked(Path(path).read_text(encoding="utf-8")))
+    load = loader_for(tokenizer_path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}")
     n_tokens = (F.col("freq") * F.col("n_pieces")).alias("n_tokens")
     with workspace(spark) as work:
-        pieces = work.save(_piece_counts(texts, definition))
+        pieces = work.save(_piece_counts(texts, load))
         common = (
             pieces.where(F.octet_length("pre_token") <= _BROADCAST_ROW_BYTES // 2)
             .orderBy(F.col("n_rows").desc(), "pre_token")
@@ -63,7 +56,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
         )
         unsettled = F.when(F.col("n_pieces").isNull(), F.col("pre_token")).alias("pre_token")
         partly_summed = work.save(
-            _frequencies(texts, definition)
+            texts.mapInArrow(partial(_frequencies, load=load), _FREQUENCIES)
             .join(F.broadcast(common.drop("n_rows")), "pre_token", "left")
             .groupBy("doc_id", unsettled)
             .agg(F.sum("freq").alias("freq"), F.sum(n_tokens).alias("n_tokens"))
@@ -80,50 +73,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
         return materialize(counts)
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _n_pieces(tokenizer: Tokenizer, text: str) -> int:
-    return len(tokenizer.encode(text, add_special_tokens=False))
-
-
-def _checked(definition: str) -> str:
-    tokenizer = _load(definition)
-    split = _splitter(tokenizer)
-    parts = [pre_token for chunk in _CHUNK.findall(_PROBE) for pre_token in split(chunk)]
-    if sum(_n_pieces(tokenizer, part) for part in parts) != _n_pieces(tokenizer, _PROBE):
-        raise ValueError("this tokenizer's pieces depend on text beyond their own pre-token")
-    return definition
-
-
-def _splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
-    """Cuts a word, with the white space before it, by the tokenizer's own pre-tokenizer.
-
-    Leaving one uncut is always right, as the tokenizer cuts it when counting. That is done for
-    plain words, and where the tokenizer would first take out special strings or normalise.
-    """
-    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    has_special = re.compile("|".join(map(re.escape, specials)) or "(?!)").search
-    pre_tokenizer = None if tokenizer.normalizer else tokenizer.pre_tokenizer
-
-    def split(chunk: str) -> list[str]:
-        if pre_tokenizer is None or chunk.removeprefix(" ").isalpha() or has_special(chunk):
-            return [chunk]
-        return [chunk[start:end] for _, (start, end) in pre_tokenizer.pre_tokenize_str(chunk)]
-
-    return split
-
-
-def _tallies(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[pa.RecordBatch]:
-    """``doc_id``, ``pre_token`` and ``freq``, block by block."""
-    split = _splitter(_load(definition.value))
+def _frequencies(
+    batches: Iterator[pa.RecordBatch], load: Callable[[], Pieces]
+) -> Iterator[pa.RecordBatch]:
+    """How often each document holds each of its pre-tokens, block by block."""
+    pieces = load()
     for block in tokens.text_blocks(batches):
-        words = Tokens.of([_CHUNK.findall(text) for text in tokens.strings(block["text"])])
-        words = words.refined(split)
+        chunks = Tokens.of([pieces.chunks(text) for text in tokens.strings(block["text"])])
+        words = chunks.refined(pieces.pre_tokens)
         pairs, freqs = np.unique(words.owners << 32 | words.values, return_counts=True)
         yield pa.record_batch(
             {
@@ -134,23 +91,18 @@ def _tallies(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterat
         )
 
 
-def _frequencies(texts: DataFrame, definition: Broadcast) -> DataFrame:
-    schema = "doc_id bigint, pre_token string, freq bigint"
-    return texts.mapInArrow(lambda batches: _tallies(batches, definition), schema)
-
-
-def _piece_counts(texts: DataFrame, definition: Broadcast) -> DataFrame:
+def _piece_counts(texts: DataFrame, load: Callable[[], Pieces]) -> DataFrame:
     """Every distinct ``pre_token``, with the ``n_rows`` of documents and its ``n_pieces``."""
 
     def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tally in _tallies(batches, definition):
-            counted = tally["pre_token"].value_counts().flatten()
+        for frequencies in _frequencies(batches, load):
+            counted = frequencies["pre_token"].value_counts().flatten()
             yield pa.record_batch(counted, ["pre_token", "n_rows"])
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _load(definition.value)
+        pieces = load()
         for batch in batches:
-            counts = [_n_pieces(tokenizer, text) for text in tokens.strings(batch["pre_token"])]
+            counts = [pieces.count(text) for text in tokens.strings(batch["pre_token"])]
             yield batch.append_column("n_pieces", pa.array(counts, pa.int64()))
 
     return (
