@@ -1,25 +1,27 @@
 """Formatting conversations for training, with a loss flag on every segment of text.
 
 A template's state machine (see ``chat_templates``) checks the order of roles. Its state is the
-role that spoke last, so each turn needs only the one before it, and a conversation of any length
-is spread over tasks. Conversations that break the order are formatted too, and marked.
+role that spoke last, so each turn needs only the one before it, and a conversation too long for one
+task is spread over many. Conversations that break the order are formatted too, and marked.
 
 A control string inside a text gets a backslash after its first character, and a backslash is
 doubled. So no text can pose as a marker, and ``unescape`` restores it exactly.
 
 Input rows are ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored, as are rows
-without a ``conv_id``. Rows go by turn, nulls last, and then by role and text. A null role or text
-is empty, and repeated rows are repeated turns.
+without a ``conv_id``. Rows go by turn, nulls last, then by role, then by the beginning and the hash
+of their text. A null role or text is empty, and repeated rows are repeated turns.
 """
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordwing.llm.chat_templates import ESCAPE, INSTRUCT, START, ChatTemplate, Markers
+from wordwing.plans import limits
 from wordwing.plans.ordering import running_totals
 from wordwing.plans.scratch import materialize
+from wordwing.plans.skew import key_counts, lookup_join
 
 
 def format_turns(conversations: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
@@ -28,10 +30,6 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = INSTRUCT) ->
     ``allowed`` tells whether the role may speak at that point. The segments, each a ``text`` and a
     ``loss`` flag, make up the formatted conversation when joined in order.
     """
-    turns = _numbered(conversations)
-    states = turns.select(
-        "conv_id", (F.col("position") + 1).alias("position"), F.col("role").alias("state")
-    )
     role, state = F.col("role"), F.coalesce("state", F.lit(START))
     allowed = F.lit(False)
     for name, roles in template.transitions.items():
@@ -48,7 +46,7 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = INSTRUCT) ->
         segment(escape(F.col("text"), template), trained),
         segment(closing, trained & F.lit(template.train_on_closing)),
     )
-    return turns.join(states.hint("merge"), ["conv_id", "position"], "left").select(
+    return _in_sequence(conversations).select(
         "conv_id",
         "position",
         "role",
@@ -113,14 +111,34 @@ def read_turns(formatted: Column, template: ChatTemplate = INSTRUCT) -> Column:
     return F.transform(F.regexp_extract_all(formatted, any_turn, 0), read)
 
 
-def _numbered(conversations: DataFrame) -> DataFrame:
+def _in_sequence(conversations: DataFrame) -> DataFrame:
+    """The turns with their ``position``, and as their ``state`` the role before, if any."""
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     rows = conversations.where(F.col("conv_id").isNotNull()).select("conv_id", "turn", role, text)
-    # Equal rows are told apart by where they were read, so that a flood of them is spread too.
+    order = [F.col("turn").asc_nulls_last(), "role", F.substring("text", 1, 64), F.xxhash64("text")]
+    talk = Window.partitionBy("conv_id").orderBy(*order)
+    in_one_task = {
+        "position": F.row_number().over(talk).cast("bigint"),
+        "state": F.lag("role").over(talk),
+    }
+    limit = limits.rows_per_task(rows.sparkSession)
+    long = key_counts(rows, ["conv_id"]).where(F.col("n_rows") > limit)
+    if long.isEmpty():
+        return rows.withColumns(in_one_task)
+    marked = lookup_join(rows, long, ["conv_id"], "left", counted_in="n_rows")
+    short = marked.where("n_rows is null").withColumns(in_one_task)
+    return short.unionByName(_across_tasks(marked.where("n_rows is not null"), order))
+
+
+def _across_tasks(rows: DataFrame, order: list[Column | str]) -> DataFrame:
+    """Equal rows are told apart by where they were read, so that a flood of them is spread too."""
     rows = materialize(rows.withColumn("copy", F.monotonically_increasing_id()))
-    order = [F.col("turn").asc_nulls_last(), "role", "text", "copy"]
-    numbered = running_totals(rows, ["conv_id"], order, {"position": F.lit(1)})
-    return materialize(numbered.drop("turn", "copy"))
+    turns = running_totals(rows, ["conv_id"], [*order, "copy"], {"position": F.lit(1)})
+    turns = materialize(turns.drop("copy"))
+    states = turns.select(
+        "conv_id", (F.col("position") + 1).alias("position"), F.col("role").alias("state")
+    )
+    return turns.join(states.hint("merge"), ["conv_id", "position"], "left")
 
 
 def _markers_of(role: Column, template: ChatTemplate) -> tuple[Column, Column]:
