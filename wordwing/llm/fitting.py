@@ -15,6 +15,16 @@ def bounded_sample(rows: DataFrame, max_rows: int, *keys: str) -> DataFrame:
     return rows.orderBy(F.xxhash64(*keys), *keys).limit(max_rows)
 
 
+def sample_of_many(rows: DataFrame, max_rows: int, key: str) -> DataFrame:
+    """A ``bounded_sample`` of a table of any size, in which ``key`` is unique.
+
+    Only the range of hashes in which about twice as many rows are expected is ranked. Otherwise
+    every task would send its own ``max_rows`` to the one that picks the sample.
+    """
+    share = (2 * max_rows + 100) / max(rows.count(), 1)
+    return bounded_sample(rows.where(F.xxhash64(key) / 2.0**64 + 0.5 <= share), max_rows, key)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The probabilities with the given log odds."""
     return np.exp(-np.logaddexp(0, -logits))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wordwing.llm import licence_notices as notices
 from wordwing.llm import tokens
 from wordwing.llm.corpus import document_texts
-from wordwing.llm.fitting import bounded_sample, log_softmax, minimize
+from wordwing.llm.fitting import bounded_sample, log_softmax, minimize, sample_of_many
 from wordwing.llm.licence_notices import UNKNOWN, Family
 from wordwing.llm.tokens import Sequences
 from wordwing.plans.skew import unique_join
@@ -164,7 +164,7 @@ def _paragraphs(texts: DataFrame) -> DataFrame:
 
 def _sample_paragraphs(docs: DataFrame, max_paragraphs: int) -> pa.Array:
     texts = document_texts(docs)
-    drawn = F.broadcast(bounded_sample(texts.select("doc_id"), max_paragraphs, "doc_id"))
+    drawn = F.broadcast(sample_of_many(texts.select("doc_id"), max_paragraphs, "doc_id"))
     short = _paragraphs(texts.join(drawn, "doc_id")).where(F.length("text") <= _LONGEST_EXAMPLE)
     sample = bounded_sample(short, max_paragraphs, "doc_id", "paragraph")
     return pa.array([row["text"] for row in sample.collect()], pa.string())

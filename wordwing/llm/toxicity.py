@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wordwing.llm import crf, tokens
 from wordwing.llm.corpus import document_texts
-from wordwing.llm.fitting import bounded_sample, minimize, sigmoid
+from wordwing.llm.fitting import bounded_sample, minimize, sample_of_many, sigmoid
 from wordwing.llm.tokens import Tokens
 from wordwing.plans.workspace import workspace
 
@@ -73,7 +73,7 @@ def fit_toxicity_model(
     texts = document_texts(docs)
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     known = verdicts.dropna().join(texts.select("doc_id"), "doc_id")
-    drawn = F.broadcast(bounded_sample(known, bounds.max_documents, "doc_id"))
+    drawn = F.broadcast(sample_of_many(known, bounds.max_documents, "doc_id"))
     with workspace(docs.sparkSession) as work:
         sample = work.save(texts.join(drawn, "doc_id"))
         if labelled_tokens is None:
