@@ -2,8 +2,10 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql, sql_rows
+from tests.compare import assert_matches_sql, assert_rows, sql_rows
+from wordwing import cli
 from wordwing.llm import queries
+from wordwing.llm.__main__ import QUERIES
 
 
 @pytest.mark.parametrize(
@@ -47,3 +49,10 @@ def test_the_stated_licences_are_found_and_no_others(spark, sample_dir):
     stated = {doc_id: [name for name in signs if signs[name] in text] for doc_id, text in texts}
     found = queries.document_licences(spark, sample_dir).select("doc_id", "families")
     assert dict(found.collect()) == stated
+
+
+def test_training_texts_are_saved_from_the_command_line(spark, sample_dir, tmp_path):
+    cli.main(["chat-training-texts", sample_dir, "--save", f"{tmp_path}/out"], QUERIES)
+    saved = spark.read.parquet(f"{tmp_path}/out").select("conv_id", "n_turns", "first_violation")
+    turns = "SELECT conv_id, count(*), NULL FROM conversations GROUP BY conv_id"
+    assert_rows(saved, sql_rows(sample_dir, turns))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wordwing.llm import (
     backoff,
+    chat,
     decontamination,
     impact_search,
     licences,
@@ -16,6 +17,7 @@ from wordwing.llm import (
 )
 from wordwing.llm.corpus import WORD, read_table
 from wordwing.llm.minhash import Similarity
+from wordwing.plans.skew import lookup_join
 
 # The standard mix: sources weigh 5, 2 and 1 in turn, and share one and a half corpora.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -124,6 +126,12 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     return licences.scan_licences(docs, licences.fit_licence_model(docs))
 
 
+def chat_training_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as formatted text and segments, with the verdict on its order of roles."""
+    turns = chat.format_turns(read_table(spark, data_dir, "conversations"))
+    return lookup_join(chat.join_turns(turns), chat.verdicts(turns), ["conv_id"])
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes of each document, beside its source's target."""
     docs = read_table(spark, data_dir, "documents")
