@@ -127,7 +127,8 @@ def test_an_upsert_replaces_all_rows_of_a_key_even_in_another_partition(spark, t
     table.replace(rows(spark, ("c", 1, 5)))
     assert_rows(table.read(), [("c", 1, 5)])
     assert table.keys_upserted_since(1) is None
-    assert len(table.unused_folders()) == 2
+    # The first rows, the upserted ones, and the two merged because the change was large.
+    assert len(table.unused_folders()) == 3
 
 
 @pytest.mark.parametrize("change_share", [0, 1000])
