@@ -55,5 +55,11 @@ def test_a_tokenizer_that_looks_beyond_a_pre_token_is_refused(no_documents, tmp_
         count_tokens(no_documents, f"{tmp_path}/spaced.json")
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
+    docs = spark.sql("SELECT 1 AS doc_id, string(x'61FF') AS text")
+    encode = encoder(tokenizer_path("byte_bpe_50k.json"))
+    assert_rows(count_tokens(docs), [(1, 4, len(encode("a\N{REPLACEMENT CHARACTER}")))])
+
+
 def test_no_documents(no_documents):
     assert count_tokens(no_documents).collect() == []

@@ -1,6 +1,6 @@
 """The tables of a training corpus, and what counts as one document."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwing.plans.ordering import top_per_group
@@ -37,9 +37,11 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "t
     return top_per_group(boxed, ["id"], order, 1).select("row.*")
 
 
+def readable_text() -> Column:
+    """The column ``text``: empty for null, with U+FFFD for any bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
+
+
 def document_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of each document, by ``one_row_per_id``; a null text is empty."""
-    texts = docs.select(
-        F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")
-    )
-    return one_row_per_id(texts)
+    """``doc_id`` and ``readable_text`` of each document, by ``one_row_per_id``."""
+    return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), readable_text()))

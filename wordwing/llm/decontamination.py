@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wordwing.llm import canonical, tokens
 from wordwing.llm.bloom import bloom_filter
-from wordwing.llm.corpus import document_texts
+from wordwing.llm.corpus import document_texts, readable_text
 from wordwing.plans.scratch import materialize
 from wordwing.plans.skew import fan_out_join, unique_join
 
@@ -82,8 +82,7 @@ def flag_contaminated(
 
 def _leaks(texts: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     items = materialize(
-        benchmark.where(F.col("text").isNotNull())
-        .groupBy("text")
+        benchmark.groupBy(readable_text())
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("id", F.monotonically_increasing_id())
     )

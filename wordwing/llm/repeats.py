@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordwing.llm import tokens
-from wordwing.llm.corpus import WORD, document_texts, one_row_per_id
+from wordwing.llm.corpus import WORD, document_texts, one_row_per_id, readable_text
 from wordwing.llm.tallies import CountedBlock, Ngrams
 from wordwing.plans.scratch import materialize
 from wordwing.plans.skew import lookup_join, unique_join
@@ -73,7 +73,7 @@ def without_repeats(docs: DataFrame, window: int = 50, keep_first: bool = False)
     others = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text"))
     boxed = docs.select(
         F.col("doc_id").cast("bigint"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        readable_text(),
         F.col("text").isNotNull().alias("has_text"),
         others.alias("others"),
     )
