@@ -1,5 +1,6 @@
 """Similarity, latent vectors, clusters and topics, against dense linear algebra and labels."""
 
+import logging
 import random
 from collections import Counter, defaultdict
 
@@ -10,6 +11,8 @@ from tests.compare import assert_rows, rows_of, sql_rows
 from tests.samples import add_rows, frame, numbered, text_files
 from tests.settings import session_settings
 from wordwing.jobs import models as jobs
+from wordwing.models import latent, topics
+from wordwing.models.term_matrix import TermMatrix
 from wordwing.operators import index, similarity, vectors
 from wordwing.plans import limits
 from wordwing.queries import search
@@ -169,3 +172,21 @@ def test_topic_classifier_ignores_held_out_labels_and_labels_every_document(spar
     expected = [(4, "sea"), (5, "sea"), (6, "pets"), (7, "pets"), (8, "pets")]
     assert_rows(classify("misled", [*training, (4, "pets", True), (6, "other", True)]), expected)
     assert {topic for _, topic in rows_of(classify("unlabelled", [(1, "pets", True)]))} == {None}
+
+
+def test_fits_end_at_the_first_pass_that_is_within_their_tolerance(spark, caplog):
+    rng = random.Random(0)
+    lines = ["id\t" + " ".join(map(made_up_word, rng.sample(range(90), 12))) for _ in range(80)]
+    corpus = index.Corpus.of(parse_documents(frame(spark, "doc_lines", numbered(lines))))
+    matrix = TermMatrix.of(vectors.unit_vectors(corpus))
+
+    def logged(model, tolerance):
+        with caplog.at_level(logging.DEBUG, model.__name__):
+            model.fit(matrix, 2, tolerance)
+        return np.array([line.args for line in caplog.records if line.name == model.__name__]).T
+
+    _, strengths = logged(latent, 0.01)
+    *earlier, last = strengths[1:] / strengths[:-1] - 1
+    assert last <= 0.01 < min(earlier)
+    *earlier, last = np.divide(*logged(topics, 0.01))
+    assert last <= 0.01 < min(earlier)

@@ -61,6 +61,16 @@ def test_a_month_too_large_for_a_task_gets_the_same_scores(spark):
     assert_rows(scores, [*expected, (date(2008, 2, 1), "loop", 1.0)], pagerank.TOLERANCE)
 
 
+def test_a_loose_tolerance_means_the_same_for_months_of_any_size(spark):
+    links = [("a", "b"), ("b", "a"), ("b", "z"), ("c", "a")]
+    flights = frame(spark, "flights", [flight(n, *link) for n, link in enumerate(links)])
+    rough = pagerank.airport_scores(flights, tolerance=0.5).collect()
+    with session_settings(spark, {limits.ROWS_PER_TASK: "1"}):
+        assert_rows(pagerank.airport_scores(flights, tolerance=0.5), rough)
+    exact = solve_pagerank(Counter(links))
+    assert 1e-3 < max(abs(row.score / exact[row.airport] - 1) for row in rough) < 0.5
+
+
 def test_term_scores_solve_the_equations(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     expected = expected_term_scores(sql_rows(data_dir, f"WITH {NEIGHBOURS_CTE} FROM neighbours"))
