@@ -25,7 +25,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,7 +34,7 @@ from wordwing.llm.corpus import WORD, document_texts, one_row_per_id, readable_t
 from wordwing.llm.tallies import CountedBlock, Ngrams
 from wordwing.plans.scratch import materialize
 from wordwing.plans.skew import lookup_join, unique_join
-from wordwing.plans.workspace import workspace
+from wordwing.plans.workspace import Workspace, workspace
 
 _VISITS = (
     "doc_id bigint, node bigint, route bigint, arrives boolean, leaves boolean,"
@@ -93,11 +93,24 @@ def without_repeats(docs: DataFrame, window: int = 50, keep_first: bool = False)
 def _cut_texts(rows: DataFrame, window: int, keep_first: bool) -> DataFrame:
     """``rows`` with their ``text`` cut, and with ``n_words`` and ``n_removed``."""
     spans = _repeated_spans(rows.select("doc_id", "text"), window, keep_first)
-    cuts = spans.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    stretches = F.collect_list(F.array("start", "end")).alias("spans")
+    cuts = _united(spans).groupBy("doc_id").agg(stretches)
     schema = StructType(list(rows.schema)).add("n_words", "long").add("n_removed", "long")
     return unique_join(rows, cuts, ["doc_id"], "left").mapInArrow(_cut, schema.toNullable())
 
 
+def _united(spans: DataFrame) -> DataFrame:
+    """Join the spans of a document that overlap or touch."""
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("after_gap", F.col("start") > reached)
+        .withColumn("stretch", F.count_if("after_gap").over(in_order))
+        .groupBy("doc_id", "stretch")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )
+
+
 def _repeated_spans(texts: DataFrame, window: int, keep_first: bool) -> DataFrame:
     if window < 2:
         raise ValueError(f"a window needs at least two words, got {window}")
@@ -106,7 +119,7 @@ def _repeated_spans(texts: DataFrame, window: int, keep_first: bool) -> DataFram
             edges = Ngrams(texts, (window,), counting)
             walks = edges.map_counted(edges.own_counts(), partial(_visits, window=window), _VISITS)
             visits = work.save(walks)
-        cut_walks = unique_join(texts, _junction_stops(visits), ["doc_id"], "inner")
+        cut_walks = unique_join(texts, _junction_stops(visits, work), ["doc_id"], "inner")
         paths = work.save(cut_walks.mapInArrow(partial(_read_paths, window=window), _PATHS))
         return materialize(_verified(paths, window, keep_first))
 
@@ -141,11 +154,11 @@ def _visits(block: CountedBlock, window: int) -> pa.Table:
     )
 
 
-def _junction_stops(visits: DataFrame) -> DataFrame:
+def _junction_stops(visits: DataFrame, work: Workspace) -> DataFrame:
     """Per document, the positions of its junctions, and of those from which a path goes on."""
     branches = F.min("route") != F.max("route")
     is_end = ~F.bool_and(F.col("arrives") & F.col("leaves"))
-    junctions = (
+    junctions = work.save(
         visits.groupBy("node")
         .agg((branches | is_end).alias("is_junction"), F.count("*").alias("n_visits"))
         .where("is_junction")
