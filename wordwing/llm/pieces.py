@@ -1,23 +1,30 @@
 """What counting needs of a tokenizer: cutting a text into pre-tokens, and counting their pieces.
 
-A text is cut in two steps. ``chunks`` is cheap and cuts at white space. ``pre_tokens`` cuts a chunk
-further, and need only be called once for each distinct chunk.
+Texts are cut in two steps. ``chunks`` works on the bytes of many at once, and makes the cuts that
+are plain to see. ``pre_tokens`` cuts further, and is needed only for the few chunks that are no
+single word.
 """
 
 import re
+import string
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from wordwing.llm import tokens
+from wordwing.llm.tokens import Tokens
+
 # Unicode's white space. No pre-token goes on from another character into one of these.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+_WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_SPACE = string.whitespace + "".join(map(chr, _WIDE_SPACES))
 # SentencePiece knows only the plain space, and the mark that stands for it.
 _MARKS = " \N{LOWER ONE EIGHTH BLOCK}"
-_MARKED_CHUNK = re.compile(f"[{_MARKS}]*+[^{_MARKS}]+|[{_MARKS}]+")
 # A text on which a tokenizer shows whether it treats each pre-token on its own.
 _PROBE = "It's 1,024 o'clock:\n\n  don't  panic!\r\n\tÉté 42 km.\n) end "
 
@@ -32,18 +39,23 @@ class JsonPieces:
         specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self._splitter = None if self._tokenizer.normalizer else self._tokenizer.pre_tokenizer
+        self._closers = "".join(
+            mark
+            for mark in string.punctuation
+            if mark not in "".join(["'", *specials]) and self.pre_tokens(f"a{mark}") == ["a", mark]
+        )
 
-    def chunks(self, text: str) -> list[str]:
-        """Each word with the white space before it."""
-        return _CHUNK.findall(text)
+    def chunks(self, texts: pa.Array) -> Tokens:
+        """Each word with the white space before it, and apart from it the punctuation after it."""
+        return _cut(texts, _SPACE, self._closers)
 
     def pre_tokens(self, chunk: str) -> list[str]:
         """Cut by the tokenizer's own pre-tokenizer.
 
         Leaving a chunk uncut is always right, as the tokenizer cuts it when counting. That is done
-        for plain words, and where the tokenizer would first take out special strings or normalise.
+        where the tokenizer would first take out special strings or normalise.
         """
-        if not self._splitter or chunk.removeprefix(" ").isalpha() or self._special.search(chunk):
+        if not self._splitter or self._special.search(chunk):
             return [chunk]
         return [chunk[start:end] for _, (start, end) in self._splitter.pre_tokenize_str(chunk)]
 
@@ -60,9 +72,10 @@ class SentencePieces:
         self._anchor = self._model.encode("a")
         self._prefix = " " if self._model.encode("a a") == self._anchor * 2 else ""
 
-    def chunks(self, text: str) -> list[str]:
+    def chunks(self, texts: pa.Array) -> Tokens:
         """Each word with the spaces before it."""
-        return _MARKED_CHUNK.findall(text and self._prefix + text)
+        prefixed = pc.utf8_replace_slice(texts, 0, 0, self._prefix)
+        return _cut(pc.if_else(pc.equal(texts, ""), texts, prefixed), _MARKS)
 
     def pre_tokens(self, chunk: str) -> list[str]:
         """The model cuts nowhere but at spaces."""
@@ -78,6 +91,13 @@ class SentencePieces:
 Pieces = JsonPieces | SentencePieces
 
 
+def split(pieces: Pieces, texts: pa.Array) -> Tokens:
+    """The pre-tokens of some texts."""
+    chunks = pieces.chunks(texts)
+    is_word = pc.utf8_is_alpha(pc.replace_substring(chunks.vocabulary, " ", "", max_replacements=1))
+    return chunks.refined(pieces.pre_tokens, keep=is_word)
+
+
 def loader_for(path: str) -> Callable[[], Pieces]:
     """Read a ``.json`` or ``.model`` file, and return what a task calls to get its own tokenizer.
 
@@ -86,8 +106,30 @@ def loader_for(path: str) -> Callable[[], Pieces]:
     kind = SentencePieces if path.endswith(".model") else JsonPieces
     load = partial(kind, Path(path).read_bytes())
     pieces = load()
-    chunks = pieces.chunks(_PROBE)
-    parts = [pre_token for chunk in chunks for pre_token in pieces.pre_tokens(chunk)]
-    if sum(map(pieces.count, parts)) != pieces.count("".join(chunks)):
+    probed = split(pieces, pa.array([_PROBE]))
+    parts = probed.vocabulary.take(probed.values).to_pylist()
+    if sum(map(pieces.count, parts)) != pieces.count("".join(parts)):
         raise ValueError("this tokenizer's pieces depend on text beyond their own pre-token")
     return load
+
+
+def _cut(texts: pa.Array, spaces: str, closers: str = "") -> Tokens:
+    """Cut where ``spaces`` begin with an ASCII one, and between an ASCII letter and a closer."""
+    narrow = [ord(space) for space in spaces if space.isascii()]
+    between, ends_wide_space = np.zeros((2, 256, 256), bool)
+    between[:, narrow], between[narrow] = True, False
+    between[np.ix_(list(string.ascii_letters.encode()), list(closers.encode()))] = True
+    for space in set(spaces) - set(map(chr, narrow)):
+        ends_wide_space[tuple(space.encode()[-2:])] = True
+
+    joined = b"".join(tokens.strings(texts.cast(pa.large_binary())))
+    data = np.frombuffer(joined, np.uint8)
+    byte_pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+    places = np.flatnonzero(between.ravel()[byte_pairs])
+    text_starts = tokens.offsets_of(pc.binary_length(texts).to_numpy())
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[places + 1] = ~ends_wide_space.ravel()[byte_pairs[places - 1]]
+    is_start[text_starts] = True
+    starts = np.flatnonzero(is_start).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, joined)))
+    return Tokens.of(tokens.list_column(chunks, np.searchsorted(starts, text_starts[:-1])))

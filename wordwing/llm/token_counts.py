@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from wordwing.functions.numeric import sum_or_zero
 from wordwing.llm import tokens
 from wordwing.llm.corpus import document_texts
-from wordwing.llm.pieces import Pieces, loader_for
-from wordwing.llm.tokens import Tokens
+from wordwing.llm.pieces import Pieces, loader_for, split
 from wordwing.plans import limits
 from wordwing.plans.scratch import materialize
 from wordwing.plans.skew import salted_join
@@ -79,8 +78,7 @@ def _frequencies(
     """How often each document holds each of its pre-tokens, block by block."""
     pieces = load()
     for block in tokens.text_blocks(batches):
-        chunks = Tokens.of([pieces.chunks(text) for text in tokens.strings(block["text"])])
-        words = chunks.refined(pieces.pre_tokens)
+        words = split(pieces, block["text"])
         pairs, freqs = np.unique(words.owners << 32 | words.values, return_counts=True)
         yield pa.record_batch(
             {

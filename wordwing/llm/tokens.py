@@ -69,11 +69,18 @@ class Tokens(Sequences):
         offsets = offsets_of(lists.value_lengths().to_numpy())
         return cls(encoded.indices.to_numpy(), offsets, encoded.dictionary)
 
-    def refined(self, split: Callable[[str], list[str]]) -> "Tokens":
-        """Replace every token by the none, one or several tokens that ``split`` makes of it."""
-        parts = self.of([split(token) for token in strings(self.vocabulary)])
-        n_parts = parts.lengths[self.values]
-        values = parts.values[ranges(parts.offsets[self.values], n_parts)]
+    def refined(self, split: Callable[[str], list[str]], keep: pa.Array | None = None) -> "Tokens":
+        """Replace every token by the none, one or several tokens that ``split`` makes of it.
+
+        ``keep`` marks the entries of the vocabulary that are known to stay as they are.
+        """
+        kept = np.zeros(len(self.vocabulary), bool) if keep is None else np.asarray(keep, bool)
+        whole = list_column(self.vocabulary.filter(kept).cast(pa.string()), np.arange(kept.sum()))
+        cut = pa.array(list(map(split, strings(self.vocabulary.filter(~kept)))), whole.type)
+        parts = self.of(pa.concat_arrays([whole, cut]))
+        rows = (np.where(kept, np.cumsum(kept), len(whole) + np.cumsum(~kept)) - 1)[self.values]
+        n_parts = parts.lengths[rows]
+        values = parts.values[ranges(parts.offsets[rows], n_parts)]
         return type(self)(values, offsets_of(n_parts)[self.offsets], parts.vocabulary)
 
     def hashed(self) -> Sequences:
