@@ -11,6 +11,7 @@ shuffle. That settles most of the rows and every hot key; the rest takes a salte
 import os
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A broadcast row takes at most this much, and its pre-token at most half of it.
 _BROADCAST_ROW_BYTES = 128
+_BANDS_PER_DOUBLING = 4
 
 _FREQUENCIES = "doc_id bigint, pre_token string, freq bigint"
 
@@ -48,15 +50,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     n_tokens = (F.col("freq") * F.col("n_pieces")).alias("n_tokens")
     with workspace(spark) as work:
         pieces = work.save(_piece_counts(texts, load))
-        common = (
-            pieces.where(F.octet_length("pre_token") <= _BROADCAST_ROW_BYTES // 2)
-            .orderBy(F.col("n_rows").desc(), "pre_token")
-            .limit(limits.broadcast_bytes(spark) // _BROADCAST_ROW_BYTES)
-        )
         unsettled = F.when(F.col("n_pieces").isNull(), F.col("pre_token")).alias("pre_token")
         partly_summed = work.save(
             texts.mapInArrow(partial(_frequencies, load=load), _FREQUENCIES)
-            .join(F.broadcast(common.drop("n_rows")), "pre_token", "left")
+            .join(F.broadcast(_most_common(pieces)), "pre_token", "left")
             .groupBy("doc_id", unsettled)
             .agg(F.sum("freq").alias("freq"), F.sum(n_tokens).alias("n_tokens"))
         )
@@ -72,6 +69,16 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
         return materialize(counts)
 
 
+def _most_common(pieces: DataFrame) -> DataFrame:
+    """The highest bands of frequency that together are counted few enough to broadcast."""
+    room = limits.broadcast_bytes(pieces.sparkSession) // _BROADCAST_ROW_BYTES
+    short = pieces.where(F.octet_length("pre_token") <= _BROADCAST_ROW_BYTES // 2)
+    band = F.floor(F.log2("n_rows") * _BANDS_PER_DOUBLING)
+    sizes = dict(sorted(short.groupBy(band).count().collect(), reverse=True))
+    fitting = [number for number, total in zip(sizes, accumulate(sizes.values())) if total <= room]
+    return short.where(band.isin(fitting)).select("pre_token", "n_pieces")
+
+
 def _frequencies(
     batches: Iterator[pa.RecordBatch], load: Callable[[], Pieces]
 ) -> Iterator[pa.RecordBatch]:
