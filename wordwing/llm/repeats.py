@@ -119,7 +119,8 @@ def _repeated_spans(texts: DataFrame, window: int, keep_first: bool) -> DataFram
             edges = Ngrams(texts, (window,), counting)
             walks = edges.map_counted(edges.own_counts(), partial(_visits, window=window), _VISITS)
             visits = work.save(walks)
-        cut_walks = unique_join(texts, _junction_stops(visits, work), ["doc_id"], "inner")
+        affected = unique_join(texts, visits.select("doc_id").distinct(), ["doc_id"], "left_semi")
+        cut_walks = affected.join(_junction_stops(visits, work).hint("merge"), "doc_id")
         paths = work.save(cut_walks.mapInArrow(partial(_read_paths, window=window), _PATHS))
         return materialize(_verified(paths, window, keep_first))
 
