@@ -9,12 +9,12 @@ cogrouping answers with blocks puts a count beside every n-gram.
 
 However frequent a key is, a block sends it once. Buckets are sized from the number of keys, and
 are handled in several passes so that only a part of the keys is in shuffle files at a time.
+Parcels shrink as the corpus and its number of buckets grow, down to a plain row for each key.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordwing.llm import tokens
+from wordwing.llm.packing import pack_counts, pack_keys, unpack_counts, unpack_keys
 from wordwing.llm.tokens import Sequences
 from wordwing.plans import limits
 from wordwing.plans.workspace import Workspace
@@ -73,8 +74,9 @@ class Ngrams:
 
         def count(parcels: pa.Table) -> pa.Table:
             keys, counts = _tally(parcels)
-            bucket = parcels["bucket"][:1]
-            return pa.table({"bucket": bucket, "keys": [_pack(keys)], "counts": [_pack(counts)]})
+            whole = np.array([0, len(keys)])
+            cells = {"keys": pack_keys(keys, whole), "counts": pack_counts(counts, whole)}
+            return pa.table({"bucket": parcels["bucket"][:1]} | cells)
 
         def one_pass(number: int) -> DataFrame:
             parcels = self._parcels(self._n_buckets, number)
@@ -86,7 +88,8 @@ class Ngrams:
         """The answers of ``table``, which may be of another corpus; 0 for what it lacks."""
 
         def look_up(parcels: pa.Table, bucket: pa.Table) -> pa.Table:
-            return _answer(parcels, _unpack(bucket["keys"], np.uint64), _unpack(bucket["counts"]))
+            keys = unpack_keys(bucket["keys"]).values
+            return _answer(parcels, keys, unpack_counts(bucket["counts"]))
 
         def one_pass(number: int) -> DataFrame:
             parcels = self._parcels(table.n_buckets, number).drop("counts").groupBy("bucket")
@@ -119,7 +122,7 @@ class Ngrams:
         def reunite(block: pa.Table, answered: pa.Table) -> pa.Table:
             words = _decode(block)
             _, kinds = np.unique(_keys(words, widths), return_inverse=True)
-            counts = _unpack(answered.sort_by("bucket")["counts"])[kinds]
+            counts = unpack_counts(answered.sort_by("bucket")["counts"])[kinds]
             return finish(CountedBlock(_unpack(block["doc_ids"]), words, kinds, counts))
 
         blocks = self._blocks.groupBy("block")
@@ -143,16 +146,15 @@ class Ngrams:
                 keys, counts = np.unique(keys, return_counts=True)
                 buckets = bucket_of(keys).astype(np.int64)
                 starts = tokens.run_starts(buckets)
-                parts = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
-                if parts:
-                    yield pa.record_batch(
-                        {
-                            "block": pa.repeat(block["block"][0], len(parts)),
-                            "bucket": buckets[starts],
-                            "keys": [_pack(keys[part]) for part in parts],
-                            "counts": [_pack(counts[part]) for part in parts],
-                        }
-                    )
+                offsets = np.append(starts, len(keys))
+                yield pa.record_batch(
+                    {
+                        "block": pa.repeat(block["block"][0], len(starts)),
+                        "bucket": buckets[starts],
+                        "keys": pack_keys(keys, offsets),
+                        "counts": pack_counts(counts, offsets),
+                    }
+                )
 
         return self._blocks.mapInArrow(explode, _PARCEL)
 
@@ -182,22 +184,19 @@ def _keys(words: Sequences, widths: tuple[int, ...]) -> np.ndarray:
 
 def _tally(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct keys of a bucket's parcels, and their total counts."""
-    keys = _unpack(parcels["keys"], np.uint64)
+    keys = unpack_keys(parcels["keys"]).values
     order = np.argsort(keys)
     starts = tokens.run_starts(keys[order])
-    return keys[order[starts]], np.add.reduceat(_unpack(parcels["counts"])[order], starts)
+    return keys[order[starts]], np.add.reduceat(unpack_counts(parcels["counts"])[order], starts)
 
 
 def _answer(parcels: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
     """Replace the keys of each parcel by their ``counts`` among the sorted ``keys``."""
     keys, counts = np.append(keys, ~np.uint64(0)), np.append(counts, 0)
-    answers = []
-    for cell in parcels["keys"]:
-        asked = _unpack([cell], np.uint64)
-        places = np.searchsorted(keys, asked)
-        answers.append(_pack(counts[places] * (keys[places] == asked)))
-    answered = parcels.select(["block", "bucket"])
-    return answered.append_column("counts", pa.array(answers, pa.binary()))
+    asked = unpack_keys(parcels["keys"])
+    places = np.searchsorted(keys, asked.values)
+    answers = pack_counts(counts[places] * (keys[places] == asked.values), asked.offsets)
+    return parcels.select(["block", "bucket"]).append_column("counts", answers)
 
 
 def _pack(numbers: np.ndarray) -> bytes:
