@@ -1,5 +1,7 @@
 """The ready-made queries on the sample tables, against their SQL where they have one."""
 
+import zlib
+
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, sql_rows
@@ -15,6 +17,7 @@ from wordwing.llm.__main__ import QUERIES
         (queries.near_duplicate_documents, queries.NEAR_DUPLICATE_CLASSES_SQL),
         (queries.backoff_scores, queries.BACKOFF_SCORES_SQL),
         (queries.repeated_passages, queries.WITHOUT_REPEATS_SQL),
+        (queries.documents_for_items, queries.BM25_RANKING_SQL),
     ],
     ids=lambda case: getattr(case, "__name__", "sql"),
 )
@@ -37,6 +40,15 @@ def test_toxicity_is_predicted_for_held_out_documents(spark, sample_dir):
     assert 2 * outcomes.count((1, 1)) / sum(map(sum, outcomes)) >= 0.9
 
 
+def test_quality_is_predicted_for_held_out_documents(spark, sample_dir):
+    labels = dict(sql_rows(sample_dir, "SELECT doc_id, quality FROM labels"))
+    scores = queries.quality_scores(spark, sample_dir).collect()
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in scores)
+    for label in (0, 1):
+        rows = [row for row in scores if row.held_out and labels.get(row.doc_id) == label]
+        assert sum(row.predicted == label for row in rows) >= 0.9 * len(rows) > 0
+
+
 def test_the_stated_licences_are_found_and_no_others(spark, sample_dir):
     signs = {
         "All-Rights-Reserved": "all rights reserved",

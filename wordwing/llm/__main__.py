@@ -14,6 +14,10 @@ QUERIES = (
     queries.source_mix,
     queries.backoff_scores,
     queries.repeated_passages,
+    queries.quality_scores,
+    queries.documents_for_items,
+    queries.write_manifest,
+    queries.audit_documents,
 )
 
 if __name__ == "__main__":

@@ -8,9 +8,12 @@ from wordwing.llm import (
     chat,
     decontamination,
     impact_search,
+    lexical_search,
     licences,
+    manifest,
     mixing,
     near_duplicates,
+    quality,
     repeats,
     token_counts,
     toxicity,
@@ -98,8 +101,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
 
 
-def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+def _is_held_out(n_folds: int = 5, fold: int = 0) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds == fold
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
@@ -200,3 +203,60 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM split LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model from which a quarter of the labels is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _is_held_out(n_folds=4, fold=2)
+    model = quality.fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    scores = quality.score_quality(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    items = read_table(spark, data_dir, "benchmark").withColumnRenamed("item_id", "query_id")
+    ranked = lexical_search.rank_documents(read_table(spark, data_dir, "documents"), items)
+    return ranked.withColumnRenamed("query_id", "item_id")
+
+
+_TERMS_SQL = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+
+BM25_RANKING_SQL = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, {_TERMS_SQL} AS term FROM documents) GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS all_terms FROM counts
+), weighed AS (
+    SELECT doc_id, term, tf,
+        10 + (90 * sum(tf) OVER (PARTITION BY doc_id) * n_docs) // all_terms AS norm,
+        floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT
+            AS weight
+    FROM counts, corpus
+), scored AS (
+    SELECT item_id, doc_id,
+        sum(weight * ((1000000000 * tf) // (1000 * tf + 8 * norm)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_TERMS_SQL} AS term FROM benchmark) JOIN weighed USING (term)
+    GROUP BY ALL
+)
+SELECT item_id,
+    row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank,
+    doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
+def write_manifest(spark: SparkSession, data_dir: str, manifest_path: str) -> DataFrame:
+    """Store the Merkle manifest of the documents, and return each one's proof of membership."""
+    manifest.build_manifest(read_table(spark, data_dir, "documents")).save(manifest_path)
+    return manifest.Manifest.load(spark, manifest_path).proofs()
+
+
+def audit_documents(spark: SparkSession, data_dir: str, manifest_path: str) -> DataFrame:
+    """Whether each document that a stored manifest lists is still there and unchanged."""
+    stored = manifest.Manifest.load(spark, manifest_path)
+    return stored.audit(read_table(spark, data_dir, "documents")).drop("proof")
