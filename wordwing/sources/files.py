@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system, and from the top of that."""
+    fs, location = _locate(spark, path)
+    return fs.makeQualified(location).toString()
+
+
 def require_unused(spark: SparkSession, path: str) -> None:
     """Refuse an output path that exists. Jobs call this first, so that they waste no work."""
     if exists(spark, path):

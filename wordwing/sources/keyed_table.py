@@ -2,14 +2,15 @@
 
 Data folders are written once and never changed. A small numbered commit record names the folders
 that make up the table, and a write takes effect only when its record appears. An upsert writes
-just the changed rows; reading lays them over the base with an anti join.
+just the changed rows, and a marker for each deleted key; reading lays them over the base with an
+anti join.
 """
 
 import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 from itertools import count
 
@@ -17,13 +18,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wordwing.plans.scratch import materialize
 from wordwing.plans.skew import key_filter
-from wordwing.sources import files
+from wordwing.sources import files, layouts
+from wordwing.sources.layouts import Folder, Layout, layout_of
 
 # Change folders are merged into the base when they have grown to this share of its size,
 MAX_CHANGE_SHARE = 0.25
 # and otherwise into one when there are this many.
 MAX_CHANGE_FOLDERS = 8
+# The column that marks a deleted key. It is null, or absent from the file, for all other rows.
+_DELETED = "_deleted"
 
 
 @dataclass(frozen=True)
@@ -31,7 +36,8 @@ class Commit:
     """One state of a table.
 
     ``upserted`` is the folder of the rows that this commit brought, unless it replaced the table.
-    ``notes`` are the writer's own, such as the last batch applied.
+    ``notes`` are the writer's own, such as the last batch applied. ``founded`` is the version that
+    last replaced the table, and ``layout`` describes how its folders are arranged.
     """
 
     version: int
@@ -40,13 +46,20 @@ class Commit:
     changes: list[str]
     upserted: str | None
     notes: dict
+    founded: int = 1
+    layout: dict = field(default_factory=dict)
+
+    def followed_by(self, **changed) -> "Commit":
+        """The next commit, which differs in the given fields."""
+        return Commit(**asdict(self) | changed | {"version": self.version + 1})
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """The table at ``path``, for one writer at a time and any number of readers.
 
-    ``keys`` must not be null. A key may have several rows; an upsert replaces them together.
+    ``keys`` must not be null. A key may have several rows; an upsert replaces them together. In a
+    table without keys, an upsert only appends.
     """
 
     spark: SparkSession
@@ -74,6 +87,13 @@ class KeyedTable:
             return None
         return Commit(**json.loads(files.read_note(self.spark, self._commit_path(version))))
 
+    def existing_commit(self, version: int | None = None) -> Commit:
+        """The ``commit`` of a table that has to be there."""
+        commit = self.commit(version)
+        if commit is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return commit
+
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
         return self.version() > 0
@@ -88,68 +108,93 @@ class KeyedTable:
 
         With ``matching``, which has some of the key columns, only the rows with those values. The
         work then follows their number: files outside their range are skipped, and the others are
-        filtered where they lie unless the values are too many to broadcast.
+        filtered where they lie unless the values are too many to broadcast. The ``layouts`` that
+        are made for it also skip what lies between a few values of the first key.
         """
-        commit = self.commit(version)
-        if commit is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        narrow = None if matching is None else key_filter(matching)
-        return self._overlay([commit.base, *commit.changes], commit.schema, narrow)
+        commit = self.existing_commit(version)
+        return _live(self._overlay([commit.base, *commit.changes], commit, matching))
+
+    def replace(self, rows: DataFrame, layout: Layout | None = None, **notes) -> None:
+        """Make ``rows`` the whole content of the table, in a new ``layout`` or the one it has."""
+        self._replace(self.commit(), rows, layout, notes)
 
-    def replace(self, rows: DataFrame, **notes) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._replace(self.commit(), rows, notes)
+    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, **notes) -> None:
+        """Add ``rows`` in place of stored rows with the same keys; create the table if absent.
 
-    def upsert(self, rows: DataFrame, **notes) -> None:
-        """Add ``rows`` in place of stored rows with the same keys; create the table if absent."""
+        The keys of ``deleted``, which must be others than those of ``rows``, go in the same commit.
+        """
         last = self.commit()
         if last is None:
-            self._replace(None, rows, notes)
+            self._replace(None, rows, None, notes)
             return
-        upserted = self._write(self._conform(rows, last.schema))
+        layout, rows = layout_of(**last.layout), _conform(rows, last.schema)
+        if deleted is not None:
+            markers = deleted.select(*self.keys, F.lit(True).alias(_DELETED))
+            rows = rows.unionByName(markers, allowMissingColumns=True)
+        upserted = self._write(rows, layout)
         base, changes = last.base, [*last.changes, upserted]
         if sum(map(self._size, changes)) >= MAX_CHANGE_SHARE * self._size(base):
-            base, changes = self._write(self._overlay([base, *changes], last.schema)), []
+            base, changes = self._write(_live(self._overlay([base, *changes], last)), layout), []
         elif len(changes) >= MAX_CHANGE_FOLDERS:
-            changes = [self._write(self._overlay(changes, last.schema))]
+            changes = [self._write(self._overlay(changes, last), layout)]
         notes = last.notes | notes
-        self._record(Commit(last.version + 1, last.schema, base, changes, upserted, notes))
+        self._record(last.followed_by(base=base, changes=changes, upserted=upserted, notes=notes))
+
+    def rearrange(self, layout: Layout) -> None:
+        """Write the same rows anew in another layout, which all later writes keep."""
+        last = self.existing_commit()
+        rows = self.read(last.version)
+        base, nothing = self._write(rows, layout), self._write(rows.limit(0), layout)
+        self._record(
+            last.followed_by(base=base, changes=[], upserted=nothing, layout=layout.describe())
+        )
 
     def rows_upserted_since(self, version: int) -> DataFrame | None:
         """The current rows written after an earlier ``version``; ``None`` if it was replaced."""
-        commits = [self.commit(later) for later in range(version + 1, self.version() + 1)]
-        if not all(commit.upserted for commit in commits):
-            return None
-        return self._overlay([commit.upserted for commit in commits], commits[-1].schema)
+        changes = self._changes_since(version)
+        return None if changes is None else _live(changes)
 
     def keys_upserted_since(self, version: int) -> DataFrame | None:
-        """The distinct keys of ``rows_upserted_since``."""
-        rows = self.rows_upserted_since(version)
-        return None if rows is None else rows.select(*self.keys).distinct()
+        """The distinct keys of ``rows_upserted_since``, and those that were deleted since."""
+        changes = self._changes_since(version)
+        return None if changes is None else changes.select(*self.keys).distinct()
 
     def unused_folders(self) -> list[str]:
         """Data folders that only earlier versions or stopped writes need, for housekeeping."""
         commit = self.commit()
         used = {commit.base, *commit.changes} if commit else set()
         names = files.list_names(self.spark, f"{self.path}/data")
-        return [self._data_path(name) for name in names if name not in used]
+        return [self._folder(name).path for name in names if name not in used]
 
-    def _replace(self, last: Commit | None, rows: DataFrame, notes: dict) -> None:
-        version = last.version + 1 if last else 1
-        self._record(Commit(version, rows.schema.jsonValue(), self._write(rows), [], None, notes))
+    def _replace(
+        self, last: Commit | None, rows: DataFrame, layout: Layout | None, notes: dict
+    ) -> None:
+        version, earlier = (last.version + 1, last.layout) if last else (1, {})
+        layout = layout or layout_of(**earlier)
+        schema, base = rows.schema.jsonValue(), self._write(rows, layout)
+        self._record(Commit(version, schema, base, [], None, notes, version, layout.describe()))
+
+    def _changes_since(self, version: int) -> DataFrame | None:
+        commits = [self.commit(later) for later in range(version + 1, self.version() + 1)]
+        if not all(commit.upserted for commit in commits):
+            return None
+        # The layout may have changed on the way, and any folder can be read as a plain one.
+        plain = commits[-1].followed_by(layout={})
+        return self._overlay([commit.upserted for commit in commits], plain)
 
     def _overlay(
-        self,
-        folders: list[str],
-        schema: dict,
-        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        self, names: list[str], commit: Commit, matching: DataFrame | None = None
     ) -> DataFrame:
-        """For every key that ``narrow`` keeps, its rows in the last of ``folders`` to hold it."""
-        reader = self.spark.read.schema(StructType.fromJson(schema))
-        parts = [self._conform(reader.parquet(self._data_path(name)), schema) for name in folders]
-        oldest, *later = map(narrow, parts) if narrow else parts
-        if not later:
-            return oldest
+        """For every matching key, its rows or its marker in the last of the folders to hold it."""
+        layout = layout_of(**commit.layout)
+        schema = StructType.fromJson(commit.schema).add(_DELETED, "boolean")
+        probes, narrow = self._selection(matching, layout)
+        oldest, *later = (
+            narrow(_conform(layout.scan(self._folder(name), schema, probes), schema.jsonValue()))
+            for name in names
+        )
+        if not (later and self.keys):
+            return reduce(DataFrame.union, later, oldest)
         changes = reduce(
             DataFrame.union, [rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(later)]
         )
@@ -159,26 +204,44 @@ class KeyedTable:
             changes = changes.withColumn("_age", place).where(F.col("_age") == 1)
         return changes.drop("_age").unionByName(kept)
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
-        # Sorted files let a read of a key range skip most row groups.
-        in_order = rows.sortWithinPartitions(*self.partition_by, *self.keys)
-        in_order.write.partitionBy(*self.partition_by).parquet(self._data_path(folder))
-        return folder
+    def _selection(
+        self, matching: DataFrame | None, layout: Layout
+    ) -> tuple[list | None, Callable[[DataFrame], DataFrame]]:
+        """The probes for a layout, if there are few enough, and the filter for what it reads."""
+        if matching is None:
+            return None, lambda rows: rows
+        key = self.keys[0]
+        if not (layout.takes_probes and matching.columns == [key]):
+            return None, key_filter(matching)
+        wanted = materialize(matching.dropna().distinct())
+        probes = [value for (value,) in wanted.take(layouts.MAX_PROBES + 1)]
+        if len(probes) > layouts.MAX_PROBES:
+            return None, key_filter(wanted)
+        is_wanted = F.col(key).isin(probes)
+        return probes, lambda rows: rows.where(is_wanted)
+
+    def _write(self, rows: DataFrame, layout: Layout) -> str:
+        name = uuid.uuid4().hex
+        layout.write(rows, self._folder(name))
+        return name
 
     def _record(self, commit: Commit) -> None:
         files.write_note(self.spark, self._commit_path(commit.version), json.dumps(asdict(commit)))
 
-    def _size(self, folder: str) -> int:
-        return files.size_in_bytes(self.spark, self._data_path(folder))
+    def _size(self, name: str) -> int:
+        return files.size_in_bytes(self.spark, self._folder(name).path)
 
-    def _data_path(self, folder: str) -> str:
-        return f"{self.path}/data/{folder}"
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/data/{name}", self.keys, self.partition_by)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:012d}"
 
-    @staticmethod
-    def _conform(rows: DataFrame, schema: dict) -> DataFrame:
-        """``rows`` with the table's columns, in the table's order."""
-        return rows.selectExpr(*(f"`{field['name']}`" for field in schema["fields"]))
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(_DELETED).isNull()).drop(_DELETED)
+
+
+def _conform(rows: DataFrame, schema: dict) -> DataFrame:
+    """``rows`` with the table's columns, in the table's order."""
+    return rows.selectExpr(*(f"`{column['name']}`" for column in schema["fields"]))

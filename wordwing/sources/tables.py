@@ -1,7 +1,9 @@
 """Reading the standard Parquet tables with their declared schemas."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wordwing.sources import files
@@ -30,6 +32,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), name)
 
 
+def column_of(spark: SparkSession, name: str, texts: Sequence[str]) -> DataFrame:
+    """A caller's texts as a table of one column."""
+    return spark.createDataFrame(pa.table({name: pa.array(texts, pa.string())}))
+
+
 def spread(scan: DataFrame, id_column: str) -> DataFrame:
     """Give every core a share of a small Parquet scan whose rows are costly to parse.
 
