@@ -1,5 +1,7 @@
 """Small Arrow and numpy helpers for the code that runs inside tasks."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -30,6 +32,26 @@ def prefix_sums(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(values)])
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``range(start, start + length)`` for each pair, joined into one array."""
+    offsets = prefix_sums(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def stretches(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Cut items into stretches whose sizes stay within ``limit``, but for the last item of each."""
+    starts = np.unique(prefix_sums(sizes)[:-1] // limit, return_index=True)[1]
+    return [slice(*ends) for ends in pairwise([*starts.tolist(), len(sizes)])]
+
+
+def places_in_groups(groups: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Each row's place, from 0, among the rows of its group when those are sorted by ``keys``."""
+    order = np.lexsort([*reversed(keys), groups])
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return places - prefix_sums(np.bincount(groups))[groups]
+
+
 def weights_above(
     values: np.ndarray, weights: np.ndarray, ranges: np.ndarray, limits: np.ndarray
 ) -> np.ndarray:

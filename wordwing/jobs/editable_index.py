@@ -1,47 +1,79 @@
 """An index that takes new, changed and deleted documents without splitting old text again.
 
-It is two keyed tables. ``documents`` is the forward index, with a marker row for a deleted id.
-``terms`` has each term's ``df`` and best documents; its commit also notes the number of documents
-and the version of ``documents`` that it reflects. Readers need only ``terms``, so they see the old
-index or the new one, and a run that stopped between the two writes is made good by the next.
+It is three keyed tables. ``documents`` is the forward index, with a marker row for a deleted id.
+``postings`` has every posting, in blocks that are bucketed by term. ``terms`` has each term's
+``df`` and best documents. The last two each note the number of documents and the version of
+``documents`` that they reflect. A reader needs only one of them, so it sees the old index or the
+new one, and a run that stopped between the writes is made good by the next.
 """
 
+import logging
+from functools import cache, partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwing.functions.text import STANDARD_ANALYZER, Analyzer
-from wordwing.operators import index, term_lists
+from wordwing.operators import block_max, index, posting_blocks, search, term_lists
 from wordwing.plans.ordering import latest_per_key
-from wordwing.plans.scratch import materialize_and_measure
-from wordwing.plans.skew import lookup_join
+from wordwing.plans.scratch import materialize, materialize_and_measure
 from wordwing.sources.documents import read_documents
 from wordwing.sources.keyed_table import KeyedTable
-from wordwing.sources.tables import read_as
+from wordwing.sources.layouts import Bucketed
+from wordwing.sources.tables import column_of, read_as
+
+log = logging.getLogger(__name__)
+
+
+class _Tables(NamedTuple):
+    documents: KeyedTable
+    postings: KeyedTable
+    terms: KeyedTable
+
+
+class _Edited(NamedTuple):
+    """The documents that edits took out and put in, and by how many the corpus grew."""
+
+    removed: DataFrame
+    added: DataFrame
+    growth: int
 
 
-def _tables(spark: SparkSession, index_path: str) -> tuple[KeyedTable, KeyedTable]:
-    return (
+def _tables(spark: SparkSession, index_path: str) -> _Tables:
+    return _Tables(
         KeyedTable(spark, f"{index_path}/documents", ["doc_key"]),
+        KeyedTable(spark, f"{index_path}/postings", posting_blocks.KEY),
         KeyedTable(spark, f"{index_path}/terms", ["term"]),
     )
 
 
 def create_index(
-    spark: SparkSession, input_path: str, index_path: str, analyzer: Analyzer = STANDARD_ANALYZER
+    spark: SparkSession,
+    input_path: str,
+    index_path: str,
+    analyzer: Analyzer = STANDARD_ANALYZER,
+    postings_only: bool = False,
 ) -> DataFrame:
     """Index a dump so that it can take edits, in place of any index that is there.
 
-    The analyzer's settings are stored with the index, and edits are split by them.
+    The analyzer's settings are stored with the index, and edits and searches are split by them.
+    An index that only serves searches can be ``postings_only``, which spares it the upkeep of each
+    term's best documents.
     """
-    documents, terms = _tables(spark, index_path)
+    tables = _tables(spark, index_path)
     dump = read_documents(spark, input_path, numbered=False).select(
         "doc_key",
         F.lit(None).cast("struct<edited_at: timestamp_ntz, edit_id: bigint>").alias("edit"),
         F.lit(False).alias("deleted"),
         "text",
     )
-    documents.replace(index.forward_index(dump, analyzer), analyzer=analyzer.to_json())
-    _catch_up(documents, terms)
+    forward, size = materialize_and_measure(
+        posting_blocks.numbered(index.forward_index(dump, analyzer)), last_no=F.max("doc_no")
+    )
+    settings = {"analyzer": analyzer.to_json(), "postings_only": postings_only}
+    tables.documents.replace(forward, **settings, **size)
+    _catch_up(tables)
     return read_index(spark, index_path)
 
 
@@ -53,69 +85,153 @@ def apply_edits(spark: SparkSession, edits_path: str, index_path: str) -> DataFr
 
 def merge_edits(edits: DataFrame, index_path: str) -> None:
     """Merge edits into a stored index. Of all edits ever applied to an id, the latest holds."""
-    documents, terms = _tables(edits.sparkSession, index_path)
+    tables = _tables(edits.sparkSession, index_path)
     versions = edits.select(
         "doc_key",
         F.struct("edited_at", "edit_id").alias("edit"),
         F.col("body").isNull().alias("deleted"),
         F.col("body").alias("text"),
     )
-    edited = documents.read(matching=edits.select("doc_key")).where(F.col("edit").isNotNull())
-    applied = edited.select("doc_key", F.col("edit").alias("applied"))
+    stored = tables.documents.read(matching=edits.select("doc_key"))
+    applied = stored.where("edit is not null").select("doc_key", F.col("edit").alias("applied"))
     fresh = (
         latest_per_key(versions, ["doc_key"], by=["edit"])
         .join(applied, "doc_key", "left")
         .where(F.col("applied").isNull() | (F.col("edit") > F.col("applied")))
     )
-    changed = index.Corpus.of(fresh, Analyzer.from_json(documents.notes()["analyzer"]))
-    if changed.n_docs:
-        documents.upsert(changed.forward)
-    _catch_up(documents, terms)
+    notes = tables.documents.notes()
+    forward = index.forward_index(fresh, Analyzer.from_json(notes["analyzer"]))
+    changed, size = materialize_and_measure(
+        posting_blocks.numbered(forward, notes["last_no"]), n=F.count("*"), last=F.max("doc_no")
+    )
+    if size["n"]:
+        tables.documents.upsert(changed, last_no=size["last"])
+    _catch_up(tables)
 
 
 def read_index(spark: SparkSession, index_path: str) -> DataFrame:
     """Every term with its ``df``, ``idf`` and the ids of its best documents, ``top_keys``."""
-    _, terms = _tables(spark, index_path)
-    version = terms.version()
-    present = terms.read(version).where(F.col("df") > 0)
-    idf = index.idf(terms.commit(version).notes["n_docs"])
-    top_keys = term_lists.shown("doc_key")
-    return present.select("term", "df", idf.alias("idf"), top_keys.alias("top_keys"))
-
-
-def _catch_up(documents: KeyedTable, terms: KeyedTable) -> None:
-    """Bring ``terms`` in line with ``documents``, rewriting only the terms that edits touched."""
-    version, noted = documents.version(), terms.notes()
-    if noted.get("reflects") == version:
-        return
-    current = _present(documents.read(version))
-    edited = documents.rows_upserted_since(noted.get("reflects", 0))
-    if edited is None:
-        terms.replace(_lists(index.postings(current)), reflects=version, n_docs=current.count())
-        return
+    documents, postings, terms = _tables(spark, index_path)
+    if documents.notes().get("postings_only") or not terms.exists():
+        commit = postings.existing_commit()
+        lists = _lists(posting_blocks.postings(postings.read(commit.version)))
+    else:
+        commit = terms.existing_commit()
+        lists = terms.read(commit.version).where(F.col("df") > 0)
+    idf, top_keys = index.idf(commit.notes["n_docs"]), term_lists.shown("doc_key")
+    return lists.select("term", "df", idf.alias("idf"), top_keys.alias("top_keys"))
+
+
+def read_postings(spark: SparkSession, index_path: str, terms: tuple[str, ...]) -> DataFrame:
+    """All documents that hold the given terms, with their tf. Only their buckets are read."""
+    rows = _tables(spark, index_path).postings.read(matching=column_of(spark, "term", terms))
+    return posting_blocks.postings(rows)
+
+
+def rank_searches(
+    spark: SparkSession, index_path: str, searches_path: str, n_results: int = 20
+) -> DataFrame:
+    """Give every logged search its true best documents, from all postings of an editable index.
 
-    earlier = _present(documents.read(noted["reflects"], matching=edited.select("doc_key")))
+    A document scores the sum of tf times idf over the phrase's distinct terms that it holds. Scores
+    that agree to nine decimals go by document id. The log tells how many blocks stayed closed.
+    """
+    postings = _tables(spark, index_path).postings
+    commit = postings.existing_commit()
+    analyzer = Analyzer.from_json(commit.notes["analyzer"])
+
+    def answer(phrases: DataFrame) -> DataFrame:
+        asked = materialize(search.phrase_terms(phrases, analyzer).toDF("search", "term"))
+        blocks = postings.read(commit.version, matching=asked.select("term"))
+        ranking = block_max.best_documents(blocks, commit.notes["n_docs"], asked, n_results)
+        log.info("skipped %d of %d blocks of postings", ranking.n_skipped, ranking.n_blocks)
+        return ranking.hits.withColumnRenamed("search", "digest")
+
+    return search.once_per_phrase(read_as(spark, searches_path, "searches"), answer, "inner")
+
+
+def search_edited_dump(
+    spark: SparkSession,
+    input_path: str,
+    edits_path: str,
+    searches_path: str,
+    index_path: str,
+    n_results: int = 20,
+) -> DataFrame:
+    """Index a dump in full, merge its edits into that index, and rank the searches from it."""
+    create_index(spark, input_path, index_path, postings_only=True)
+    merge_edits(read_as(spark, edits_path, "doc_edits"), index_path)
+    return rank_searches(spark, index_path, searches_path, n_results)
+
+
+def _catch_up(tables: _Tables) -> None:
+    """Bring the other tables in line with ``documents``, rewriting only what edits touched."""
+    documents, postings, terms = tables
+    commit = documents.existing_commit()
+    edited_since = cache(partial(_edited_since, documents))
+    steps = [(postings, _rebuild_postings, _revise_postings)]
+    if not commit.notes["postings_only"]:
+        steps.append((terms, _rebuild_lists, _revise_lists))
+    for table, rebuild, revise in steps:
+        noted = table.notes()
+        if noted.get("reflects") == commit.version:
+            continue
+        if edited := edited_since(noted.get("reflects", 0)):
+            revise(tables, edited, reflects=commit.version, n_docs=noted["n_docs"] + edited.growth)
+        else:
+            rebuild(tables, reflects=commit.version, analyzer=commit.notes["analyzer"])
+
+
+def _edited_since(documents: KeyedTable, version: int) -> _Edited | None:
+    """What edits have changed after a version; ``None`` if a new dump came since."""
+    edited = documents.rows_upserted_since(version)
+    if edited is None:
+        return None
+    earlier = _present(documents.read(version, matching=edited.select("doc_key")))
     changed, growth = materialize_and_measure(
         earlier.withColumn("sign", F.lit(-1)).union(_present(edited).withColumn("sign", F.lit(1))),
         n_docs=F.sum("sign"),
     )
-    stored = terms.read(matching=index.postings(changed).select("term"))
-    removed, added = (
-        _lists(index.postings(changed.where(F.col("sign") == sign))) for sign in (-1, 1)
-    )
+    return _Edited(changed.where("sign < 0"), changed.where("sign > 0"), growth["n_docs"])
+
+
+def _rebuild_postings(tables: _Tables, **notes) -> None:
+    current = _present(tables.documents.read())
+    n_docs, n_postings = current.agg(F.count("*"), F.sum(F.size("counts.freq"))).first()
+    layout = Bucketed.for_entries(current.sparkSession, n_postings or 0)
+    tables.postings.replace(posting_blocks.build(current), layout, n_docs=n_docs, **notes)
+
+
+def _revise_postings(tables: _Tables, edited: _Edited, **notes) -> None:
+    """Added documents have blocks of their own, so only removed ones change stored rows."""
+    listing = tables.postings.read(matching=posting_blocks.keys_of(edited.removed))
+    thinned = materialize(posting_blocks.without(listing, edited.removed))
+    rows = thinned.where("df > 0").union(posting_blocks.build(edited.added))
+    tables.postings.upsert(rows, deleted=thinned.where("df = 0"), **notes)
+
+
+def _rebuild_lists(tables: _Tables, **notes) -> None:
+    lists = _lists(posting_blocks.postings(tables.postings.read()))
+    tables.terms.replace(lists, n_docs=tables.postings.notes()["n_docs"], **notes)
+
+
+def _revise_lists(tables: _Tables, edited: _Edited, **notes) -> None:
+    """A list that has lost too many of its documents is refilled from its own postings."""
+    touched = posting_blocks.keys_of(edited.removed.union(edited.added)).select("term")
+    removed, added = (_lists(index.postings(docs)) for docs in (edited.removed, edited.added))
     revised, found = materialize_and_measure(
-        term_lists.revise(stored, removed, added), unsure=F.count_if("unsure")
+        term_lists.revise(tables.terms.read(matching=touched), removed, added),
+        unsure=F.count_if("unsure"),
     )
     rows = revised.where(~F.col("unsure")).drop("unsure")
     if found["unsure"]:
-        unsure = revised.where("unsure").select("term", "df")
-        postings = lookup_join(index.postings(current), unsure, ["term"], counted_in="df")
-        rows = rows.unionByName(_lists(postings))
-    terms.upsert(rows, reflects=version, n_docs=noted["n_docs"] + growth["n_docs"])
+        blocks = tables.postings.read(matching=revised.where("unsure").select("term"))
+        rows = rows.unionByName(_lists(posting_blocks.postings(blocks)))
+    tables.terms.upsert(rows, **notes)
 
 
 def _present(documents: DataFrame) -> DataFrame:
-    return documents.where(~F.col("deleted")).select("doc_key", "counts")
+    return documents.where(~F.col("deleted")).select("doc_no", "doc_key", "counts")
 
 
 def _lists(postings: DataFrame) -> DataFrame:

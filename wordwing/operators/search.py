@@ -40,7 +40,7 @@ def search_index(
         found = _listed_for(phrases, listed, analyzer).groupBy("digest", "line_id")
         return _best_documents(found.agg(F.sum("tfidf").alias("score")), "digest", k)
 
-    return _once_per_phrase(searches, answer, "inner")
+    return once_per_phrase(searches, answer, "inner")
 
 
 def compare_reach(
@@ -70,10 +70,10 @@ def compare_reach(
             )
         )
 
-    return _once_per_phrase(searches, answer, "left").fillna(0)
+    return once_per_phrase(searches, answer, "left").fillna(0)
 
 
-def _once_per_phrase(
+def once_per_phrase(
     searches: DataFrame, answer: Callable[[DataFrame], DataFrame], how: str
 ) -> DataFrame:
     """Popular phrases recur, so each is answered once, under its digest, and then dealt out."""
@@ -87,10 +87,14 @@ def _once_per_phrase(
     return answered.drop("digest")
 
 
+def phrase_terms(phrases: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """One row for each phrase's ``digest`` and distinct ``term``."""
+    return phrases.select("digest", F.explode(_distinct_terms("phrase", analyzer)).alias("term"))
+
+
 def _listed_for(phrases: DataFrame, listed: DataFrame, analyzer: Analyzer) -> DataFrame:
     """The index entries of each phrase's distinct terms."""
-    terms = phrases.select("digest", F.explode(_distinct_terms("phrase", analyzer)).alias("term"))
-    return fan_out_join(listed, terms, ["term"])
+    return fan_out_join(listed, phrase_terms(phrases, analyzer), ["term"])
 
 
 def cosine_search(
