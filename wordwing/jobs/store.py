@@ -18,6 +18,7 @@ from wordwing.sources.delivery import LINE_KEY, Delivery, open_quarantine
 from wordwing.sources.flight_store import (
     STORE_COLUMNS,
     key_piece,
+    lasting_line_id,
     open_store,
     read_store,
     sift_stored,
@@ -26,9 +27,9 @@ from wordwing.sources.flight_store import (
     with_year,
 )
 from wordwing.sources.keyed_table import KeyedTable
+from wordwing.sources.layouts import Clustered
 from wordwing.sources.lines import read_lines
 from wordwing.sources.outputs import REJECTED, publish_table, write_parquet, write_text
-from wordwing.sources.tables import is_parquet
 
 OPERATED = (Condition("cancelled", "!=", "1"),)
 
@@ -41,20 +42,20 @@ def _winning_rows(spark: SparkSession, input_path: str, store_path: str, strict:
 
 
 def _stored_form(winners: DataFrame, input_path: str) -> DataFrame:
-    """The numbers of text lines hold within their delivery only, so the store does not keep them.
+    return with_year(winners.select(*STORE_COLUMNS, lasting_line_id(input_path)))
 
-    A stream would take them for ids, and hold back a later correction that has a lower one.
-    """
-    line_id = F.when(F.lit(is_parquet(input_path)), F.col("line_id")).alias("line_id")
-    return with_year(winners.select(*STORE_COLUMNS, line_id))
 
+def import_store(
+    spark: SparkSession, export_path: str, store_path: str, clustered: bool = False
+) -> DataFrame:
+    """Start a store from a Parquet export of row key, year and packed fields, unless it exists.
 
-def import_store(spark: SparkSession, export_path: str, store_path: str) -> DataFrame:
-    """Start a store from a Parquet export of row key, year and packed fields, unless it exists."""
+    A ``clustered`` store costs a shuffle with every load, and finds scattered keys much faster.
+    """
     table = open_store(spark, store_path)
     if not table.exists():
         rows = read_store(spark, export_path).withColumn("line_id", F.lit(None).cast("bigint"))
-        table.replace(with_year(rows))
+        table.replace(with_year(rows), Clustered() if clustered else None)
     return read_store(spark, store_path)
 
 

@@ -1,7 +1,9 @@
 """Loads of, and reports from, the keyed flight store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wordwing.jobs import journal, lookups
 from wordwing.jobs import store as jobs
 from wordwing.operators import store
 from wordwing.operators.scans import Condition, Scan
@@ -17,7 +19,7 @@ from wordwing.queries.flight_files import (
 from wordwing.sources import flight_csv
 from wordwing.sources.lines import read_lines
 from wordwing.sources.schemas import FLIGHT_FIELDS
-from wordwing.sources.tables import table_path
+from wordwing.sources.tables import read_table, table_path
 
 SPLIT_PACKED = r"string_split(regexp_replace(packed, '~\z', ''), '~~')"
 
@@ -287,3 +289,54 @@ SELECT carrier, flight_month,
        coalesce(sum(delay) FILTER (side = 'after'), 0)::BIGINT AS delay_after
 FROM qualifying GROUP BY ALL
 """
+
+
+def store_key_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the store holds under the row keys that each file of ``flight_csv`` asks for."""
+    store_path, output = scratch_path(spark, "store"), scratch_path(spark, "answers")
+    jobs.import_store(spark, _export_path(data_dir), store_path, clustered=True)
+    return lookups.look_up_records(spark, csv_path(data_dir), store_path, output)
+
+
+LOOKED_UP_KEYS_SQL = f"""
+WITH {STORE_CTE},
+asked AS (
+    SELECT file_name, row_key, count(*) AS n_asked
+    FROM writes JOIN flight_csv USING (line_id) GROUP BY ALL
+)
+SELECT asked.*, stored.row_key IS NOT NULL AS found, year_cell, packed
+FROM asked LEFT JOIN flight_store stored ON stored.row_key = asked.row_key
+"""
+
+# A pattern for the names of the two months of files that should not have been delivered.
+WRONG_FILES = "2007_10|2008_01"
+
+
+def store_undo_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each row key when two months of loaded files are taken out again."""
+    store_path = imported_store(spark, data_dir)
+    journal.load_files(spark, csv_path(data_dir), store_path)
+    wrong = read_table(spark, data_dir, "flight_csv").where(F.col("file_name").rlike(WRONG_FILES))
+    return journal.withdraw(wrong, store_path)
+
+
+UNDONE_KEYS_SQL = f"""
+WITH {STORE_CTE},
+history AS (
+    SELECT row_key, line_id, year_cell, packed, regexp_matches(file_name, '{WRONG_FILES}') AS wrong
+    FROM writes JOIN flight_csv USING (line_id)
+    UNION ALL SELECT row_key, NULL, year_cell, packed, false FROM flight_store
+),
+touched AS (
+    SELECT row_key, arg_max(wrong, line_id) AS lost FROM history GROUP BY ALL HAVING bool_or(wrong)
+),
+remaining AS (
+    FROM history WHERE NOT wrong
+    QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY line_id DESC NULLS LAST) = 1
+)
+SELECT row_key,
+       CASE WHEN NOT lost THEN 'kept' WHEN packed IS NULL THEN 'deleted' ELSE 'restored' END
+           AS outcome,
+       line_id, year_cell, packed
+FROM touched LEFT JOIN remaining USING (row_key)
+"""

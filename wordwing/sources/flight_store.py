@@ -42,6 +42,14 @@ def stored_columns() -> list[Column]:
     return [row_key(), year_cell.alias("year_cell"), packed.alias("packed")]
 
 
+def lasting_line_id(input_path: str) -> Column:
+    """The ``line_id`` to store. The numbers of text lines hold within their delivery only.
+
+    A stream would take them for ids, and hold back a later correction that has a lower one.
+    """
+    return F.when(F.lit(is_parquet(input_path)), F.col("line_id")).alias("line_id")
+
+
 def split_packed(packed: str = "packed") -> Column:
     """The texts in a packed value, however many they are."""
     n_closing = F.endswith(packed, F.lit(PACKED_END)).cast("int")
