@@ -15,6 +15,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "date": pa.date32(),
     "boolean": pa.bool_(),
+    "double": pa.float64(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 NO_BREAK_SPACE, NEXT_LINE, LINE_SEPARATOR, ACUTE = map(chr, (0xA0, 0x85, 0x2028, 0x301))
@@ -195,7 +196,8 @@ def awkward_tables(seed=7):
         return rng.sample(rows + rows[:1] * 20 + rng.sample(rows, 10), len(rows) + 30)
 
     def lines(texts):
-        return [(3 * n - 30, rng.choice(["a", "a", "b c"]), text) for n, text in enumerate(texts)]
+        names = ["a", "a", "b 2008_01"]
+        return [(3 * n - 30, rng.choice(names), text) for n, text in enumerate(texts)]
 
     def doc_key():
         return rng.choice(["7", "7", "", "a:b", "9", "10", str(rng.randrange(100))])
@@ -210,6 +212,13 @@ def awkward_tables(seed=7):
     def moment():
         return monday + timedelta(hours=3 * rng.randrange(6))
 
+    def event(event_id):
+        midnight = rng.choice([monday, monday, datetime(1970, 1, 1), datetime(1901, 2, 3)])
+        ts = midnight + timedelta(hours=6 * rng.randrange(-2, 3), microseconds=rng.randrange(-1, 2))
+        kind = rng.choice(["view", "view", "purchase", "purchase", "View", "purchase ", None])
+        user, value = rng.choice([1, 1, 1, 2, None]), rng.choice([0.25, 3.0, None])
+        return event_id, None if rng.random() < 0.05 else ts, user, kind, value
+
     codes, days = ["ORD", "ord", "JFK", "AAA", "ZZZ", "", None], [*DAYS, None, None]
     stored = {row[0]: row for row in (stored_row(_awkward_record(rng)) for _ in range(300))}
     good = stored_row(flight(delay=9))[2]
@@ -237,6 +246,7 @@ def awkward_tables(seed=7):
         "documents": [(n - 5, phrase()) for n in range(300)],
         "searches": with_copies([(n, moment(), phrase()) for n in range(100)]),
         "saved_searches": [(-1, "cat cat"), *((n, phrase()) for n in range(30))],
+        "events": with_copies([event(n // 2) for n in range(200)]),
     }
 
 

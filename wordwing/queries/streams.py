@@ -10,7 +10,7 @@ from wordwing.queries.index import INDEX_CTE, TERMS_OF_TEXT, dump_path
 from wordwing.queries.store import STORE_CTE, imported_store
 from wordwing.queries.words import WORD_COUNTS_SQL
 from wordwing.sources.tables import table_path
-from wordwing.streaming import flights, text
+from wordwing.streaming import events, flights, text
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,3 +147,22 @@ def stream_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAMED_STORE_SQL = f"WITH {STORE_CTE} FROM upserted"
+
+
+# More than all years of the calendar, so that no event is late.
+ANY_LATENESS = "4000000 days"
+
+
+def stream_event_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each view with its user's later purchases of that day, after all ``events`` have arrived."""
+    source, output = table_path(data_dir, "events"), scratch_path(spark, "event_pairs")
+    events.follow_event_pairs(spark, source, source, output, ANY_LATENESS).awaitTermination()
+    return events.read_event_pairs(spark, output)
+
+
+EVENT_PAIRS_SQL = """
+SELECT v.user_id, v.event_id AS view_id, p.event_id AS purchase_id,
+       v.ts AS view_ts, p.ts AS purchase_ts, v.value + p.value AS pair_value
+FROM events v JOIN events p ON p.user_id = v.user_id AND p.ts::DATE = v.ts::DATE AND p.ts > v.ts
+WHERE v.event_type = 'view' AND p.event_type = 'purchase'
+"""

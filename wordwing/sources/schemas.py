@@ -83,4 +83,5 @@ TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "searches": "search_id bigint, searched_at timestamp_ntz, phrase string",
     "saved_searches": "saved_id bigint, phrase string",
+    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double",
 }

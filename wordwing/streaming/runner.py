@@ -4,6 +4,7 @@ A job keeps its Spark checkpoint beside its tables. Spark replays the batch that
 when a job stopped, and each table notes the last batch that it took, so none is applied twice.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -63,14 +64,27 @@ def line_stream(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     return _reader(spark, pace).text(_watchable(spark, path)).toDF("line")
 
 
-def start(stream: DataFrame, folder: str, apply_batch: BatchFunction, pace: Pace) -> StreamingQuery:
+def start(
+    stream: DataFrame, folder: str, apply_batch: BatchFunction, pace: Pace, mode: str = "update"
+) -> StreamingQuery:
     """Pass a stream's new and updated rows to ``apply_batch``, from where it last stopped."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_batch).trigger(**trigger)
     with _state_on_disk(stream.sparkSession):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
+def late_limit_micros(spark: SparkSession, folder: str, batch_id: int) -> int:
+    """The event time up to which Spark's stateful operators take the rows of a batch for late.
+
+    That is the watermark of the batch before, which the checkpoint's log keeps across restarts.
+    """
+    if batch_id == 0:
+        return 0
+    entry = files.read_note(spark, f"{folder}/checkpoint/offsets/{batch_id - 1}")
+    return 1000 * json.loads(entry.splitlines()[1])["batchWatermarkMs"]
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Use RocksDB unless the session names a store, so that state is not bound by the heap."""
