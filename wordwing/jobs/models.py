@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwing.models import (
+    change_points,
     clusters,
     connection_risk,
     late_arrivals,
@@ -19,7 +20,7 @@ from wordwing.operators import index, vectors
 from wordwing.plans.skew import lookup_join
 from wordwing.sources import files
 from wordwing.sources.documents import read_documents
-from wordwing.sources.outputs import read_parquet, write_parquet
+from wordwing.sources.outputs import publish_table, read_parquet, write_parquet
 from wordwing.sources.tables import read_as
 
 # Flight models learn from the days before this one and are tested on the rest.
@@ -49,6 +50,22 @@ def predict_late_arrivals(
     return read_parquet(spark, f"{output_path}/predictions", predictions.schema)
 
 
+def find_delay_shifts(
+    spark: SparkSession,
+    flights_path: str,
+    output_path: str,
+    min_days: int = 7,
+    strictness: float = 2.0,
+) -> DataFrame:
+    """Write the periods between the dates on which an airline's average delay shifted for good.
+
+    A period lasts at least ``min_days`` days of flying. A higher ``strictness`` finds fewer shifts.
+    """
+    files.require_unused(spark, output_path)
+    flights = read_as(spark, flights_path, "flights")
+    return publish_table(change_points.delay_periods(flights, min_days, strictness), output_path)
+
+
 def learn_connection_risk(
     spark: SparkSession,
     flights_path: str,

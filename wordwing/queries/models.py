@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordwing.jobs import models as jobs
-from wordwing.models import carrier_effects, delay_regression, route_forecast
+from wordwing.models import carrier_effects, change_points, delay_regression, route_forecast
 from wordwing.plans.scratch import scratch_path
 from wordwing.queries.delays import FLOWN_CTE, read_flights
 from wordwing.queries.index import dump_path
@@ -26,6 +26,11 @@ def carrier_adjusted_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return carrier_effects.adjusted_delays(read_flights(spark, data_dir))
 
 
+def carrier_delay_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's periods of steady arrival delay, whatever the month boundaries."""
+    return change_points.delay_periods(read_flights(spark, data_dir))
+
+
 def route_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's expected delay on its next day of flying."""
     return route_forecast.forecast_routes(read_flights(spark, data_dir))
