@@ -21,6 +21,12 @@ from wordwing.queries import (
 )
 
 CASES = [
+    (search.edited_corpus_search_job, search.EDITED_CORPUS_SEARCH_SQL),
+    (search.search_snippets, search.SNIPPETS_SQL),
+    (index.frequent_term_sets, index.CLOSED_TERM_SETS_SQL),
+    (store.store_key_lookup_job, store.LOOKED_UP_KEYS_SQL),
+    (store.store_undo_delivery_job, store.UNDONE_KEYS_SQL),
+    (streams.stream_event_pairs, streams.EVENT_PAIRS_SQL),
     (words.word_count_job, words.WORD_COUNTS_SQL),
     (words.letter_word_count_job, words.LETTER_WORD_COUNTS_SQL),
     (words.word_count_no_preagg, words.LETTER_WORD_COUNTS_SQL),

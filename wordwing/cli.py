@@ -18,10 +18,23 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wordwing.jobs import connections, editable_index, flights, index, models, store, words
+from wordwing.jobs import (
+    bitmap_index,
+    connections,
+    editable_index,
+    flights,
+    index,
+    journal,
+    lookups,
+    models,
+    store,
+    text_mining,
+    words,
+)
 from wordwing.operators.scans import Condition, Scan
 from wordwing.session import build_session
 from wordwing.sources.outputs import publish_table
+from wordwing.streaming import events
 from wordwing.streaming import flights as flight_streams
 from wordwing.streaming import text as text_streams
 
@@ -52,6 +65,15 @@ JOBS = (
     editable_index.create_index,
     editable_index.apply_edits,
     editable_index.read_index,
+    editable_index.read_postings,
+    editable_index.rank_searches,
+    editable_index.search_edited_dump,
+    bitmap_index.build_bitmap_index,
+    bitmap_index.match_expressions,
+    bitmap_index.match_wildcards,
+    text_mining.write_snippets,
+    text_mining.find_term_sets,
+    text_mining.space_out_dump,
     flights.validate_files,
     flights.load_typed,
     flights.carrier_monthly_report,
@@ -72,8 +94,15 @@ JOBS = (
     store.record_history,
     store.reconcile_report,
     store.refresh_totals,
+    lookups.cluster_store,
+    lookups.get_rows,
+    lookups.look_up_records,
+    journal.load_files,
+    journal.list_loaded_files,
+    journal.undo_files,
     models.predict_late_arrivals,
     models.learn_connection_risk,
+    models.find_delay_shifts,
     models.classify_topics,
     models.reduce_dimensions,
     models.cluster_documents,
@@ -87,6 +116,7 @@ JOBS = (
     flight_streams.follow_two_leg_totals,
     flight_streams.follow_airport_windows,
     flight_streams.follow_store,
+    events.follow_event_pairs,
     text_streams.read_word_counts,
     text_streams.read_followed_index,
     text_streams.read_alerts,
@@ -96,6 +126,8 @@ JOBS = (
     flight_streams.read_airport_windows,
     flight_streams.read_late_reports,
     flight_streams.read_followed_store,
+    events.read_event_pairs,
+    events.read_late_events,
 )
 
 
@@ -127,7 +159,7 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
 def _add_argument(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
     flag, convert = f"--{name.replace('_', '-')}", CONVERTERS.get(kind, str)
     if default is inspect.Parameter.empty:
-        parser.add_argument(name, type=convert)
+        parser.add_argument(name, type=convert, nargs="+" if get_origin(kind) is tuple else None)
     elif is_dataclass(kind):
         for field in fields(kind):
             _add_argument(parser, field.name, field.type, getattr(default, field.name))

@@ -26,6 +26,8 @@ MAX_HOT_KEYS = 10_000
 MATCHES_PER_ROW = 8
 # The types whose range a ``key_filter`` passes on to the scan.
 RANGE_TYPES = ("int", "bigint", "date", "string")
+# The most words that a ``sieve`` has. It lets one row in a hundred through at ten million keys.
+SIEVE_WORDS = 2**21
 
 
 def tile_side(spark: SparkSession) -> int:
@@ -156,6 +158,22 @@ def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return narrow
 
 
+def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is among ``wanted``, and some others, without shuffling any of them.
+
+    This is a Bloom filter as a table, in which a key sets three bits of one word. The number of
+    words bounds its broadcast; too many keys only let more rows through.
+    """
+    key = F.xxhash64(*wanted.columns)
+    slot = F.pmod(F.shiftright(key, 18), SIEVE_WORDS).alias("_slot")
+    places = (F.pmod(F.shiftright(key, shift), 64).cast("int") for shift in (0, 6, 12))
+    one, two, three = (F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in places)
+    bits = one.bitwiseOR(two).bitwiseOR(three)
+    words = wanted.groupBy(slot).agg(F.bit_or(bits).alias("_word"))
+    tested = rows.select("*", slot, bits.alias("_bits")).join(F.broadcast(words), "_slot")
+    return tested.where("_word & _bits = _bits").select(*rows.columns)
+
+
 def anti_join(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The ``rows``, one per key, whose key is not ``unwanted``; unshuffled if that is small."""
     return unique_join(rows, unwanted, unwanted.columns, "left_anti")

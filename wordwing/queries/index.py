@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wordwing.functions.text import COMPOUND_TOKEN_PATTERN, STOP_WORDS, Analyzer
 from wordwing.jobs import editable_index
 from wordwing.jobs import index as jobs
-from wordwing.operators import index
+from wordwing.operators import index, term_sets
 from wordwing.plans.scratch import scratch_path
 from wordwing.sources.documents import read_documents
 from wordwing.sources.tables import read_table, spread, table_path
@@ -221,8 +221,7 @@ def index_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return editable_index.apply_edits(spark, table_path(data_dir, "doc_edits"), index_path)
 
 
-EDITED_INDEX_SQL = f"""
-WITH {DUMP_CTE},
+EDITED_CTE = f"""{DUMP_CTE},
 last_edits AS (
     FROM doc_edits
     QUALIFY row_number() OVER (PARTITION BY doc_key ORDER BY edited_at DESC, edit_id DESC) = 1
@@ -233,7 +232,36 @@ docs AS (
     UNION ALL
     SELECT 'edit ' || edit_id, doc_key, body FROM last_edits WHERE body IS NOT NULL
 ),
-{WEIGHTS_CTE}
+{WEIGHTS_CTE}"""
+
+EDITED_INDEX_SQL = f"""
+WITH {EDITED_CTE}
 SELECT term, df, idf, list(doc_key ORDER BY rank) AS top_keys
 FROM weights WHERE rank <= 20 GROUP BY ALL
 """
+
+
+def frequent_term_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed sets of terms that at least 20 documents and a tenth of all documents hold."""
+    return term_sets.closed_term_sets(dump_documents(spark, data_dir))
+
+
+CLOSED_TERM_SETS_SQL = f"""
+WITH RECURSIVE {INDEX_CTE},
+threshold AS (SELECT greatest(20, (count(*) + 9) // 10) AS least_docs FROM docs),
+frequent AS MATERIALIZED (
+    SELECT term, least_docs,
+           string_agg(if(list_contains(terms, term), '1', '0'), '' ORDER BY line_id)::BIT AS holders
+    FROM dictionary, threshold, sequences WHERE df >= least_docs GROUP BY ALL
+),
+sets(terms, holders) AS (
+    SELECT [term], holders FROM frequent
+    UNION ALL
+    SELECT list_append(terms, term), sets.holders & frequent.holders
+    FROM sets JOIN frequent ON term > terms[-1]
+    WHERE bit_count(sets.holders & frequent.holders) >= least_docs
+)
+SELECT array_to_string(terms, ' ') AS terms, len(sets.terms)::INT AS n_terms,
+       bit_count(holders) AS support
+FROM sets QUALIFY n_terms = max(len(sets.terms)) OVER (PARTITION BY holders)
+"""

@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordwing.functions.text import LETTERS_PATTERN, STOP_WORDS, Analyzer
+from wordwing.jobs import editable_index
 from wordwing.jobs import index as jobs
-from wordwing.operators import index, missing_terms, search, similarity, vectors
+from wordwing.operators import index, missing_terms, search, similarity, snippets, vectors
 from wordwing.plans.scratch import scratch_path
-from wordwing.queries.index import INDEX_CTE, TERMS_OF_TEXT, dump_documents, dump_path
+from wordwing.queries.index import (
+    EDITED_CTE,
+    INDEX_CTE,
+    TERMS_OF_TEXT,
+    WORD_RUN,
+    dump_documents,
+    dump_path,
+)
 from wordwing.sources.tables import read_table, table_path
 
 SAVED_CTE = f"""{INDEX_CTE},
@@ -42,6 +50,30 @@ FROM scores WHERE score > 0 QUALIFY rank <= 10
 """
 
 
+def edited_corpus_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true 20 best documents for every logged search, after ``doc_edits`` has been merged."""
+    inputs = (table_path(data_dir, name) for name in ("doc_lines", "doc_edits", "searches"))
+    return editable_index.search_edited_dump(spark, *inputs, scratch_path(spark, "index"))
+
+
+EDITED_CORPUS_SEARCH_SQL = f"""
+WITH {EDITED_CTE},
+asked AS (
+    SELECT DISTINCT search_id, unnest({TERMS_OF_TEXT}) AS term
+    FROM (SELECT search_id, phrase AS text FROM searches)
+),
+scores AS (
+    SELECT search_id, line_id, doc_key, sum(tfidf) AS score
+    FROM asked JOIN weights USING (term) GROUP BY ALL
+)
+SELECT search_id,
+       (row_number() OVER (PARTITION BY search_id ORDER BY round(score, 9) DESC, doc_key))::INT
+           AS rank,
+       doc_key, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
+
+
 # Splits at digits and underscores too, and keeps "not", which changes what a phrase means.
 LETTERS_ONLY = Analyzer(LETTERS_PATTERN, tuple(word for word in STOP_WORDS if word != "not"))
 
@@ -196,3 +228,38 @@ def approx_similar_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of documents whose tf-idf vectors have a cosine of 0.7 or more."""
     corpus = index.Corpus.of(dump_documents(spark, data_dir))
     return similarity.similar_pairs(vectors.unit_vectors(corpus))
+
+
+def search_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per saved search and document, the shortest passage with all the searched terms it holds."""
+    saved = read_table(spark, data_dir, "saved_searches")
+    return snippets.shortest_passages(dump_documents(spark, data_dir), saved)
+
+
+SNIPPETS_SQL = f"""
+WITH {SAVED_CTE},
+pieces AS (
+    SELECT line_id, unnest(runs) AS run, generate_subscripts(runs, 1) AS place
+    FROM (SELECT line_id, regexp_extract_all(text, '(?s){WORD_RUN}|.') AS runs FROM dump)
+),
+hits AS (
+    SELECT saved_id, line_id, term, last_pos - length(run)::INT + 1 AS first_pos, last_pos
+    FROM (SELECT *, (sum(length(run)) OVER (PARTITION BY line_id ORDER BY place))::INT AS last_pos
+          FROM pieces)
+    JOIN wanted ON term = lower(run)
+),
+nearest AS (
+    SELECT saved_id, line_id, a.first_pos AS start_pos, b.term, min(b.last_pos) AS last_pos
+    FROM hits a JOIN hits b USING (saved_id, line_id) WHERE b.first_pos >= a.first_pos GROUP BY ALL
+),
+passages AS (
+    SELECT saved_id, line_id, start_pos, count(*)::INT AS n_found, max(last_pos) AS end_pos
+    FROM nearest GROUP BY ALL
+),
+shortest AS (
+    FROM passages QUALIFY row_number() OVER (
+        PARTITION BY saved_id, line_id ORDER BY n_found DESC, end_pos - start_pos, start_pos) = 1
+)
+SELECT saved_id, line_id, n_found, start_pos, text[start_pos:end_pos] AS snippet
+FROM shortest JOIN dump USING (line_id)
+"""
