@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, sql_rows
 from tests.llm.samples import ODD_ROWS, ODD_TEXTS, rows_frame, table, words_of
 from tests.settings import AS_IF_HUGE, session_settings
+from wordwing.llm import queries
 from wordwing.llm.mixing import Recipe, cyclic_weights, mix_sources, plan_mix
 
 SIZES = {"a": 100, "b": 400, "": 1500, None: 2000}
@@ -76,3 +78,31 @@ def test_odd_rows_and_sources_without_words_or_weight(spark, no_documents):
         [(1, 0, 0), (2, 1, 0), *((n, len(words_of(text)), 2) for n, text in ODD_TEXTS.items())],
     )
     assert plan_mix(no_documents, weights).collect() == []
+
+
+def test_a_document_that_is_too_long_is_passed_over_and_a_callers_epoch_survives(spark):
+    rows = [(n, "w " * (3000 if n < 3 else 10), None, "a") for n in range(103)]
+    docs = table(spark, "documents", rows).withColumnRenamed("key", "Epoch")
+    mix = mix_sources(docs, weights_of(spark, ("a", 1)), Recipe(budget=0.0956))
+    assert_rows(mix.select("Epoch", "mix_epoch"), [("extra", 1)] * 96)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_the_standard_mix_equals_plain_water_filling_and_comes_near(spark, data_root, scale):
+    docs = sql_rows(f"{data_root}/{scale}", "SELECT doc_id, source, text FROM documents")
+    source_of, sizes = {doc_id: source for doc_id, source, _ in docs}, Counter()
+    for _, source, text in docs:
+        sizes[source] += len(words_of(text))
+    weights, targets = dict(zip(sorted(sizes), cycle((5, 2, 1)))), {}
+    while weights:
+        level = (1.5 * sizes.total() - sum(targets.values())) / sum(weights.values())
+        for source in [s for s in weights if level * weights[s] > 2 * sizes[s]] or list(weights):
+            targets[source] = min(level * weights.pop(source), 2 * sizes[source])
+
+    mix = queries.source_mix(spark, f"{data_root}/{scale}").collect()
+    for source, target in targets.items():
+        rows = [row for row in mix if source_of[row.doc_id] == source]
+        assert all(row.target == pytest.approx(target) and row.repeats <= 2 for row in rows)
+        gap = target - sum(row.taken for row in rows)
+        spare = [row.size for row in rows if row.repeats < target / sizes[source]]
+        assert all(abs(gap - size) >= abs(gap) for size in spare)

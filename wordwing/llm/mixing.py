@@ -3,12 +3,14 @@
 The sources share a budget of words by weight. One that would be repeated more than ``max_epochs``
 times stops there, and its excess is shared among the others, until none is above its cap. Each
 document is then taken for its source's whole epochs. For the fraction that remains, a source's
-documents line up in a seeded order and are taken while that brings it nearer to its target, so it
-ends within half a document of it. Neither partitioning nor row order affects the outcome.
+documents line up in a seeded order and are taken while they fit. The gap that is left, less than
+one document, is filled from the others, the largest that fits first, until no further document
+would bring the source nearer to its target. Neither partitioning nor row order affects the outcome.
 
 Documents follow ``corpus.one_row_per_id``. A null text has no words, and a null source is a source
 like any other. A source without words, or without a positive weight, gets nothing; weights given
-twice add up. If even the caps cannot hold the budget, every source stops at its cap.
+twice add up. If even the caps cannot hold the budget, every source stops at its cap. A very long
+text is counted whole in one task, and no documents give no rows.
 """
 
 from dataclasses import dataclass
@@ -20,7 +22,7 @@ from wordwing.functions.numeric import or_zero, sum_or_zero
 from wordwing.llm.corpus import WORD, one_row_per_id
 from wordwing.plans.ordering import running_totals
 from wordwing.plans.scratch import materialize, materialize_and_measure
-from wordwing.plans.skew import lookup_join
+from wordwing.plans.skew import key_counts, lookup_join
 
 
 @dataclass(frozen=True)
@@ -60,16 +62,18 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix itself: each document as often as ``plan_mix`` says, numbered from 1 in ``epoch``.
 
-    All columns are kept, but for one that is already called ``epoch``. Whether a document is taken
-    follows from its id and its source's quota, so texts are not shuffled unless quotas are many.
+    All columns are kept; while one has that name, ``mix_`` is put before it. Whether a document is
+    taken follows from its id and its source's quota, so texts stay put unless quotas are many.
     """
-    docs = one_row_per_id(docs).drop("epoch")
+    docs, epoch = one_row_per_id(docs), "epoch"
+    while epoch in map(str.lower, docs.columns):
+        epoch = f"mix_{epoch}"
     quotas = _quotas(*_sizes(docs), weights, recipe)
     boxed = docs.select(_source_key(), "doc_id", F.struct("*").alias("row"))
     return (
         lookup_join(boxed, quotas, ["source_key"], counted_in="n_docs")
         .where(_repeats(recipe) > 0)
-        .select("row.*", F.explode(F.sequence(F.lit(1), _repeats(recipe))).alias("epoch"))
+        .select("row.*", F.explode(F.sequence(F.lit(1), _repeats(recipe))).alias(epoch))
     )
 
 
@@ -84,7 +88,8 @@ def _draw(recipe: Recipe) -> Column:
 
 
 def _repeats(recipe: Recipe) -> Column:
-    return F.col("whole_epochs") + or_zero((_draw(recipe) <= F.col("last_draw")).cast("int"))
+    once_more = (_draw(recipe) <= F.col("last_draw")) | F.array_contains("fillers", _draw(recipe))
+    return F.col("whole_epochs") + or_zero(once_more.cast("int"))
 
 
 def _sizes(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -96,7 +101,10 @@ def _sizes(docs: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _quotas(sizes: DataFrame, n_words: int, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: its ``target``, its ``whole_epochs``, and the ``last_draw`` taken once more."""
+    """Per source: ``target``, ``whole_epochs``, and the draws that are taken once more.
+
+    Those are all up to ``last_draw``, and the ``fillers``.
+    """
     weights = weights.where(F.col("weight") > 0).groupBy(_source_key())
     sources = materialize(
         sizes.groupBy("source_key")
@@ -117,13 +125,54 @@ def _quotas(sizes: DataFrame, n_words: int, weights: DataFrame, recipe: Recipe)
     drawn = sizes.select("source_key", _draw(recipe).alias("draw"), "size")
     lined_up = running_totals(drawn, ["source_key"], ["draw"], {"so_far": F.col("size")})
     remainder = F.col("target") - F.col("whole_epochs") * F.col("source_size")
-    last_draws = (
+    fits = (F.col("so_far") <= remainder) & (remainder > 0)
+    quotas = materialize(
         lookup_join(lined_up, targets, ["source_key"], counted_in="n_docs")
-        .where(F.col("so_far") - F.col("size") / 2 < remainder)
-        .groupBy("source_key")
-        .agg(F.max("draw").alias("last_draw"))
+        .groupBy(*targets.columns)
+        .agg(
+            F.max(F.when(fits, F.col("draw"))).alias("last_draw"),
+            (remainder - or_zero(F.max(F.when(fits, F.col("so_far"))))).alias("gap"),
+        )
+    )
+    spare = lookup_join(drawn, quotas, ["source_key"], counted_in="n_docs").where(
+        "(last_draw is null or draw > last_draw) and size > 0 and size < 2 * gap"
+    )
+    return quotas.join(_fillers(spare), "source_key", "left")
+
+
+def _fillers(spare: DataFrame) -> DataFrame:
+    """The draws that close each source's ``gap``, which are fewer than the words of one document.
+
+    How many to take of each size is worked out from the counts of sizes. When nothing fits any
+    more, the smallest that is left is taken too if it overshoots by less than is missing.
+    """
+
+    def take(state: Column, stock: Column) -> Column:
+        n = F.least(stock["count"], F.floor(state["gap"] / stock["size"]))
+        return F.struct(
+            (state["gap"] - n * stock["size"]).alias("gap"),
+            F.concat(state["sizes"], F.array_repeat(stock["size"], n.cast("int"))).alias("sizes"),
+            F.when(n < stock["count"], stock["size"]).otherwise(state["left"]).alias("left"),
+        )
+
+    def round_up(state: Column) -> Column:
+        one_more = F.array_append(state["sizes"], state["left"])
+        return F.when(state["left"] < 2 * state["gap"], one_more).otherwise(state["sizes"])
+
+    kind = ["source_key", "size"]
+    stocks = F.sort_array(F.collect_list(F.struct("size", "count")), asc=False).alias("stocks")
+    start = F.expr("struct(gap, cast(array() as array<bigint>) as sizes, bigint(null) as left)")
+    wanted = (
+        key_counts(spare, [*kind, "gap"])
+        .withColumnRenamed("n_rows", "count")
+        .groupBy("source_key", "gap")
+        .agg(stocks)
+        .select("source_key", F.explode(F.aggregate("stocks", start, take, round_up)).alias("size"))
     )
-    return targets.join(last_draws, "source_key", "left")
+    eligible = lookup_join(spare.select(*kind, "draw"), key_counts(wanted, kind), kind)
+    ranked = running_totals(eligible, kind, ["draw"], {"place": F.lit(1)})
+    taken = ranked.where(F.col("place") <= F.col("n_rows")).groupBy("source_key")
+    return taken.agg(F.collect_list("draw").alias("fillers"))
 
 
 def _water_filled(sources: DataFrame, budget: float) -> Column:
