@@ -85,3 +85,10 @@ def test_digests_with_ties_repeats_and_nulls(spark):
 def test_a_template_that_could_not_be_read_back_is_refused(controls, opening):
     with pytest.raises(ValueError):
         ChatTemplate(controls, Markers(opening, controls[0]))
+
+
+def test_tied_turns_go_by_their_whole_text(spark):
+    texts = [f"{'x' * 200}{letter}" for letter in "abcdefgh"]
+    turns = table(spark, "conversations", [(1, 0, "user", text) for text in texts[::-1]])
+    formatted = chat.join_turns(chat.format_turns(turns))
+    assert formatted.select(chat.read_turns(F.col("text"))["text"]).first()[0] == texts

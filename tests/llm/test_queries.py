@@ -15,6 +15,7 @@ from wordwing.llm.__main__ import QUERIES
     [
         (queries.nearest_embeddings, queries.NEAREST_EMBEDDINGS_SQL),
         (queries.near_duplicate_documents, queries.NEAR_DUPLICATE_CLASSES_SQL),
+        (queries.conversation_digests, queries.CONVERSATION_DIGESTS_SQL),
         (queries.backoff_scores, queries.BACKOFF_SCORES_SQL),
         (queries.repeated_passages, queries.WITHOUT_REPEATS_SQL),
         (queries.documents_for_items, queries.BM25_RANKING_SQL),

@@ -8,8 +8,8 @@ A control string inside a text gets a backslash after its first character, and a
 doubled. So no text can pose as a marker, and ``unescape`` restores it exactly.
 
 Input rows are ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored, as are rows
-without a ``conv_id``. Rows go by turn, nulls last, then by role, then by the beginning and the hash
-of their text. A null role or text is empty, and repeated rows are repeated turns.
+without a ``conv_id``. Rows go by turn, nulls last, then by role, then by their whole text. A null
+role or text is empty, repeated rows are repeated turns, and no rows give no conversations.
 """
 
 import re
@@ -115,7 +115,7 @@ def _in_sequence(conversations: DataFrame) -> DataFrame:
     """The turns with their ``position``, and as their ``state`` the role before, if any."""
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     rows = conversations.where(F.col("conv_id").isNotNull()).select("conv_id", "turn", role, text)
-    order = [F.col("turn").asc_nulls_last(), "role", F.substring("text", 1, 64), F.xxhash64("text")]
+    order = [F.col("turn").asc_nulls_last(), "role", "text"]
     talk = Window.partitionBy("conv_id").orderBy(*order)
     in_one_task = {
         "position": F.row_number().over(talk).cast("bigint"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wordwing.llm import (
     backoff,
     chat,
+    chat_digests,
     decontamination,
     impact_search,
     lexical_search,
@@ -135,6 +136,34 @@ def chat_training_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(chat.join_turns(turns), chat.verdicts(turns), ["conv_id"])
 
 
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each conversation's turns and trained text, read back from its formatted form."""
+    return chat_digests.format_and_digest(read_table(spark, data_dir, "conversations"))
+
+
+CONVERSATION_DIGESTS_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+    FROM conversations
+), placed AS (
+    SELECT *, row_number() OVER talk AS place, lag(role, 1, '-') OVER talk || '>' || role AS step,
+        if(role = 'assistant', text, '') AS trained,
+        length(text) + len(regexp_extract_all(text, '\\|</?s>|\[(/?(SYS|INST|ROLE)|REPLY)\]'))
+            + CASE WHEN role IN ('system', 'assistant') THEN 11 WHEN role = 'user' THEN 13
+                ELSE 14 + length(role) + len(regexp_extract_all(role, '\W')) END AS n_chars
+    FROM turns WINDOW talk AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text)
+)
+SELECT conv_id, count(*) AS n_turns,
+    sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY place)) AS turns_sha256,
+    sum(length(trained))::BIGINT AS loss_chars,
+    sha256(string_agg(trained, '' ORDER BY place)) AS loss_sha256,
+    3 + sum(n_chars)::BIGINT AS formatted_chars,
+    bool_and(step IN ('->system', '->user', 'system>user', 'user>assistant', 'assistant>user',
+        'assistant>tool', 'tool>assistant', 'tool>tool')) AS valid_order
+FROM placed GROUP BY conv_id
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes of each document, beside its source's target."""
     docs = read_table(spark, data_dir, "documents")
