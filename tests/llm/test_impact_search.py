@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from tests.compare import assert_rows
 from tests.llm.samples import rows_frame, table
+from tests.settings import session_settings
 from wordwing.llm import impact_search
+from wordwing.plans import shards
 
 
 def frames(spark, vectors):
@@ -23,9 +26,9 @@ def best_by_brute_force(vectors, queries, k, skip_own):
 
 
 @pytest.mark.usefixtures("in_small_pieces")
-@pytest.mark.parametrize("k, skip_own", [(10, True), (1, False)])
-def test_signed_sparse_tied_ragged_and_huge_vectors(spark, monkeypatch, k, skip_own):
-    monkeypatch.setattr(impact_search, "_QUERIES_PER_BLOCK", 25)
+@pytest.mark.parametrize("k, skip_own, many", [(10, True, 4), (10, True, 1000), (1, False, 4)])
+def test_signed_sparse_tied_ragged_and_huge_vectors(spark, monkeypatch, k, skip_own, many):
+    monkeypatch.setattr(shards, "MANY_SHARDS", many)
     rng = np.random.default_rng(0)
     lists = rng.integers(-500, 500, (900, 8)).tolist()
     lists += (rng.integers(0, 4, (400, 8)) * (rng.random((400, 8)) < 0.3)).tolist()
@@ -36,9 +39,10 @@ def test_signed_sparse_tied_ragged_and_huge_vectors(spark, monkeypatch, k, skip_
     indexed, asking = frames(spark, [*vectors.items(), *unusable])
 
     index = impact_search.build_index(indexed)
-    found = impact_search.search(index, asking.where("query_id % 30 = 0"), k, skip_own)
     queries = {n: vector for n, vector in vectors.items() if n % 30 == 0}
-    assert_rows(found, best_by_brute_force(vectors, queries, k, skip_own))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        found = impact_search.search(index, asking.where("query_id % 30 = 0"), k, skip_own)
+        assert_rows(found, best_by_brute_force(vectors, queries, k, skip_own))
 
 
 def test_a_proof_ends_the_reading_early_where_impacts_are_skewed(spark):
@@ -64,3 +68,9 @@ def test_fewer_vectors_than_asked_for_and_none_at_all(spark):
     assert_rows(impact_search.search(index, asking, skip_own=True), [(1, 1, 2, -6), (2, 1, 1, -6)])
     assert impact_search.search(index, nobody).collect() == []
     assert impact_search.search(impact_search.build_index(none), asking).collect() == []
+
+
+def test_a_score_beyond_64_bits_is_an_error(spark):
+    huge, asking = frames(spark, [(1, [2**40])])
+    with pytest.raises(PythonException, match="OverflowError"):
+        impact_search.search(impact_search.build_index(huge), asking).collect()

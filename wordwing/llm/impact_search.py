@@ -4,35 +4,41 @@ Vectors are dealt over *shards* of bounded size. In a shard, the postings of one
 same quantised *impact* form a *segment*. A query takes segments by descending weight times impact,
 score at a time, and adds up an upper bound of each vector's score. The exact scores of the leaders
 give a lower bound of the k-th score. Once the unread segments provably cannot lift more than a few
-vectors to that bound, those few are scored exactly. Each block of queries visits each shard, and
-the shards' best are merged.
+vectors to that bound, those few are scored exactly.
+
+Each shard goes to a task of its own once, and the queries stream past it in batches. Where shards
+are many, a few are searched first, and each query's k-th score in those is the bound with which it
+comes to the others, so that they give out little.
 
 Vectors are arrays of integers; see ``quantise``. One that is null or holds a null takes no part,
 and a shorter one goes on with zeros. Ids follow ``corpus.one_row_per_id``; other columns are
-ignored. A score that 64 bits cannot hold is an error.
+ignored. A score that 64 bits cannot hold is an error. No vectors, or no queries, give no rows.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordwing.llm.corpus import one_row_per_id
 from wordwing.plans import limits
 from wordwing.plans.ordering import top_per_group
 from wordwing.plans.scratch import materialize, materialize_and_measure
+from wordwing.plans.shards import Answer, shards_ahead, stream_past
 
 # Impacts are logarithmic, so that they need no scale: this many steps for each doubling.
 _IMPACTS_PER_OCTAVE = 4
-_QUERIES_PER_BLOCK = 2048
 # The proof is tried after these shares of a shard's postings.
 _PROOF_POINTS = (0.1, 0.5, 0.8, 0.9)
 # It must rule out all but this share of the shard, beside the k best.
 _RESCORED_SHARE = 0.05
 
+_NO_FLOOR = -(2**63)
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -88,40 +94,46 @@ def search(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    queries, size = materialize_and_measure(_usable(queries, "query_id"), rows=F.count("*"))
-    n_blocks = size["rows"] // _QUERIES_PER_BLOCK + 1
-
-    def in_every(rows: DataFrame, name: str, n: int) -> DataFrame:
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-
-    def by_tile(rows: DataFrame) -> GroupedData:
-        tile = F.col("block").cast("bigint") * index.n_shards + F.col("shard")
-        n_tasks = limits.task_count(rows.sparkSession)
-        return rows.withColumn("tile", tile).repartition(n_tasks, "tile").groupBy("tile")
-
-    blocks = queries.withColumn("block", F.pmod(F.hash("id"), F.lit(n_blocks)))
-    asking = in_every(blocks, "shard", index.n_shards).withColumn("is_query", F.lit(True))
-    asked = in_every(index.vectors, "block", n_blocks).withColumn("is_query", F.lit(False))
-
-    def search_tile(vectors: pa.Table, segments: pa.Table) -> pa.Table:
-        is_query = vectors["is_query"].to_numpy()
-        ids, matrix = vectors["id"].to_numpy(), _dense(vectors["vector"].combine_chunks())
-        shard = Shard(ids[~is_query], matrix[~is_query], segments)
-        hits = [np.empty((0, 3), np.int64)]
-        for query_id, query in zip(ids[is_query], matrix[is_query]):
-            found, scores, _ = shard.top(query, k + skip_own)
+    queries = materialize(_usable(queries, "query_id"))
+    entries = index.vectors.unionByName(index.segments, allowMissingColumns=True)
+
+    def hits_in(first: int, end: int, asking: DataFrame) -> DataFrame:
+        hits = stream_past(
+            entries.where(F.col("shard").between(first, end - 1)),
+            asking.withColumn("shard", F.explode(F.sequence(F.lit(first), F.lit(end - 1)))),
+            end,
+            partial(_load_shard, k=k + skip_own),
+            _HITS,
+        )
+        return hits.where("query_id <> vec_id") if skip_own else hits
+
+    def best(hits: DataFrame) -> DataFrame:
+        return top_per_group(hits, ["query_id"], [F.col("score").desc(), "vec_id"], k)
+
+    n_ahead = shards_ahead(index.n_shards)
+    found = best(hits_in(0, n_ahead, queries.withColumn("floor", F.lit(_NO_FLOOR))))
+    if n_ahead < index.n_shards:
+        found = materialize(found)
+        floors = found.where(F.col("rank") == k).select("query_id", "score").toDF("id", "floor")
+        further = hits_in(n_ahead, index.n_shards, queries.join(floors.hint("merge"), "id", "left"))
+        found = best(found.drop("rank").unionByName(further))
+    return found.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+
+
+def _load_shard(entries: pa.RecordBatch, k: int) -> Answer:
+    vectors, segments = (entries.filter(entries[name].is_valid()) for name in ("id", "postings"))
+    matrix = _dense(vectors["vector"])
+    shard = Shard(vectors["id"].to_numpy(), matrix, pa.table(segments))
+
+    def answer(queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        asked, hits = _dense(queries["vector"], matrix.shape[1]), []
+        floors = queries["floor"].fill_null(_NO_FLOOR).to_pylist()
+        for query_id, query, floor in zip(queries["id"].to_pylist(), asked, floors):
+            found, scores, _ = shard.top(query, k, floor)
             hits.append(np.column_stack([np.full_like(found, query_id), found, scores]))
-        return pa.table(list(np.concatenate(hits).T), ["query_id", "vec_id", "score"])
+        yield pa.record_batch(list(np.concatenate(hits).T), ["query_id", "vec_id", "score"])
 
-    hits = (
-        by_tile(asked.unionByName(asking))
-        .cogroup(by_tile(in_every(index.segments, "block", n_blocks)))
-        .applyInArrow(search_tile, _HITS)
-    )
-    if skip_own:
-        hits = hits.where("query_id <> vec_id")
-    best = top_per_group(hits, ["query_id"], [F.col("score").desc(), "vec_id"], k)
-    return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+    return answer
 
 
 class Shard:
@@ -137,18 +149,20 @@ class Shard:
         self._postings = np.split(rows, np.cumsum(self._sizes)[:-1])
         self._largest = np.abs(vectors.astype(float)).max(axis=0, initial=0)
 
-    def top(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the ``k`` best vectors, and the number of postings read."""
+    def top(
+        self, query: np.ndarray, k: int, floor: int = _NO_FLOOR
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and scores of the ``k`` best that reach ``floor``, and the postings read."""
         reach = np.abs(query.astype(float)) @ self._largest
         possible, n_read = np.arange(len(self._ids)), 0
         if len(possible) > k and reach:
-            possible, n_read = self._possible_members(query.astype(float), k, rounding=reach * 1e-9)
+            possible, n_read = self._possible_members(query.astype(float), k, floor, reach * 1e-9)
         exact = query if reach < 2**62 else query.astype(object)
-        scores = self._vectors[possible] @ exact
-        best = np.argsort(-scores, kind="stable")[:k]
-        return self._ids[possible[best]], scores[best].astype(np.int64), n_read
+        scores = (self._vectors[possible] @ exact).astype(np.int64)
+        best = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores >= floor))]
+        return self._ids[possible[best]], scores[best], n_read
 
-    def _possible_members(self, query: np.ndarray, k: int, rounding: float):
+    def _possible_members(self, query: np.ndarray, k: int, floor: float, rounding: float):
         """Read segments until few vectors are left that no proof excludes from the ``k`` best."""
         ends = query[self._dimensions] * np.stack([self._low, self._high])
         gains, impacts = ends.max(axis=0), np.abs(ends).max(axis=0)
@@ -165,7 +179,7 @@ class Shard:
             # A vector has one posting per dimension, so it gains at most the best unread of each.
             to_come = np.zeros(len(query))
             np.maximum.at(to_come, self._dimensions[unread], gains[unread])
-            floor = (self._vectors[np.argpartition(ceilings, -k)[-k:]] @ query).min()
+            floor = max(floor, (self._vectors[np.argpartition(ceilings, -k)[-k:]] @ query).min())
             possible = np.flatnonzero(ceilings + to_come.sum() + rounding >= floor)
             if len(possible) <= k + _RESCORED_SHARE * len(ceilings):
                 break
@@ -179,8 +193,9 @@ def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     return one_row_per_id(vectors.where(F.forall("vector", F.isnotnull)), "id", "vector")
 
 
-def _dense(vectors: pa.ListArray) -> np.ndarray:
+def _dense(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
+    """The vectors as rows, filled with zeros or cut to ``width``, which defaults to the longest."""
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=0)), np.int64)
+    matrix = np.zeros((len(lengths), lengths.max(initial=width or 0)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+    return matrix[:, :width]
