@@ -1,9 +1,12 @@
 """Leaks of made-up benchmark questions, verbatim and with other parameters."""
 
+import random
+
 import pytest
 
 from tests.compare import assert_rows
-from tests.llm.samples import ODD_TEXTS, table, with_odd_rows
+from tests.llm.samples import ODD_TEXTS, prose, table, with_odd_rows
+from wordwing.llm import decontamination
 from wordwing.llm.decontamination import MatchRule, find_leaks, flag_contaminated
 
 QUESTION = (
@@ -22,8 +25,9 @@ ITEMS = [
 ]
 
 
-def leaks(spark, texts, rule=MatchRule()):
-    return find_leaks(with_odd_rows(spark, texts)[0], table(spark, "benchmark", ITEMS), rule)
+def leaks(spark, texts, rule=MatchRule(), items=ITEMS):
+    found = find_leaks(with_odd_rows(spark, texts)[0], table(spark, "benchmark", items), rule)
+    return found.where("not short").select("doc_id", "item_id", "coverage", "reparameterised")
 
 
 @pytest.mark.usefixtures("in_small_pieces")
@@ -34,12 +38,12 @@ def test_copies_and_consistent_changes_are_caught(spark):
         ITEM.upper().replace(" ", "!!\n "),
         ITEM.lower(),
         f"{changed} {ITEM}",
-        "Quiz: name the largest moon of Neptune",
+        "Quiz: name the largest moon of SATURN",
         "continue 2 4 8 16 32 64 128 256 512",
         " ".join(ITEM.split()[:13]),
     ]
     expected = [(0, 1, 1.0, False), (1, 1, 1.0, False), (2, 1, 1.0, False), (3, 1, 1.0, True)]
-    expected += [(4, 2, 1.0, True), (5, None, 1.0, False), (6, 1, 13 / 24, False)]
+    expected += [(4, 2, 1.0, False), (5, None, 1.0, False), (6, 1, 13 / 24, False)]
     assert_rows(leaks(spark, texts), expected)
 
 
@@ -52,6 +56,7 @@ def test_inconsistent_slots_fragments_and_other_figures_are_clean(spark):
         " ".join(ITEM.split()[:12]),
         "Continue: 1, 2, 3, 4, 5, 6, 7, 8, 9",
         "Yes or no?",
+        "Name the largest moon of Neptune.",
     ]
     assert leaks(spark, texts).collect() == []
 
@@ -62,8 +67,76 @@ def test_equal_numbers_can_be_required_to_stay_equal(spark):
 
 
 def test_every_document_gets_a_verdict(spark, no_documents):
-    docs, items = with_odd_rows(spark, [ITEM])[0], table(spark, "benchmark", ITEMS)
-    clean = [(doc_id, False, 0, None, 0.0, False) for doc_id in ODD_TEXTS]
-    assert_rows(flag_contaminated(docs, items), [(0, True, 1, 1, 1.0, False), *clean])
+    texts = [ITEM, f"{ITEMS[2][1]} {ITEM}", "Say yes or no."]
+    docs, items = with_odd_rows(spark, texts)[0], table(spark, "benchmark", ITEMS)
+    clean = [(doc_id, False, 0, None, 0.0, False, int(doc_id == 2)) for doc_id in (2, *ODD_TEXTS)]
+    holding = [(0, True, 1, 1, 1.0, False, 0), (1, True, 2, 2, 1.0, False, 0)]
+    assert_rows(flag_contaminated(docs, items), holding + clean)
     assert flag_contaminated(docs, items.limit(0)).where("contaminated").collect() == []
     assert flag_contaminated(no_documents, items).collect() == []
+
+
+def test_short_items_are_found_whole_and_reported_apart(spark):
+    items = table(spark, "benchmark", [(1, "Define quantum entanglement briefly."), (2, "Add 2")])
+    docs, _ = with_odd_rows(spark, ["So: define QUANTUM entanglement, briefly", "Add 4"])
+    assert_rows(find_leaks(docs, items), [(0, 1, 1.0, False, 1, True)])
+
+
+def test_an_unrelated_item_changes_no_verdict(spark):
+    question = "{0} has 12 apples and gives 5 of them to {1}. How many apples does {0} have?".format
+    items = [(1, question("Tom", "Sara")), (2, "Please mark the total on the restaurant bill.")]
+    for known in (items[:1], items):
+        assert_rows(leaks(spark, [question("Mark", "Bill")], items=known), [(0, 1, 1.0, True)])
+
+
+def test_joined_rows_grow_linearly_in_a_family_and_the_copied_item_is_named(spark, monkeypatch):
+    alignments, n_joined = decontamination._alignments, []
+
+    def counting(matches, rule):
+        n_joined.append(matches.count())
+        return alignments(matches, rule)
+
+    monkeypatch.setattr(decontamination, "_alignments", counting)
+    for size in (100, 200):
+        texts = [ITEM.replace("3", str(n)) for n in range(size)]
+        docs, items = (table(spark, name, enumerate(texts)) for name in ("documents", "benchmark"))
+        assert_rows(find_leaks(docs, items), [(n, n, 1.0, False, size, False) for n in range(size)])
+    assert n_joined[1] == 2 * n_joined[0]
+
+
+def test_random_rewrites_agree_with_a_plain_matcher(spark):
+    rng = random.Random(6)
+    fillers = [["Ann", "Bob", "Cy", "Di"], ["km", "kg", "hours"], ["3", "14", "ten"]]
+    kind_of = {word: kind for kind, words in enumerate(fillers) for word in words}
+
+    def slot_or_word(place):
+        return rng.choice(rng.choice(fillers)) if place % 3 == 1 else prose(rng, 1, 50)[0]
+
+    def rewritten(item):
+        swaps = {a: b for words in fillers for a, b in zip(words, rng.sample(words, len(words)))}
+        words = [swaps.get(word, word) for word in item]
+        for place in rng.sample(range(len(words)), rng.randrange(2)):
+            words[place] = slot_or_word(place)
+        for place in rng.sample(range(1, len(words), 3), rng.randrange(2)):
+            words[place] = rng.choice(fillers[kind_of[words[place]]])
+        return prose(rng, rng.randrange(4)) + words
+
+    def fills(item, words):
+        pairs = set(zip(item, words))
+        bound = [(a, b) for a, b in pairs if kind_of.get(a) in (0, 1)]
+        names = [b for a, b in bound if kind_of[a] == 0]
+        alike = all(kind_of.get(a, a) == kind_of.get(b, b) for a, b in pairs)
+        return alike and len(dict(bound)) == len(bound) and len(set(names)) == len(names)
+
+    items = [[slot_or_word(place) for place in range(rng.randrange(14, 25))] for _ in range(20)]
+    docs = [rewritten(rng.choice(items)) for _ in range(300)]
+    expected = [
+        (doc_id, item_id)
+        for doc_id, doc in enumerate(docs)
+        for item_id, item in enumerate(items)
+        if any(fills(item, doc[start:]) for start in range(len(doc) - len(item) + 1))
+    ]
+    whole = MatchRule(min_coverage=1, min_aligned=99)
+    found = leaks(spark, list(map(" ".join, docs)), whole, enumerate(map(" ".join, items)))
+    assert 50 < len(expected) < 250
+    assert_rows(found.select("doc_id", "item_id"), expected)

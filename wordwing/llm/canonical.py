@@ -1,7 +1,6 @@
 """Texts as templates: numbers, names and units become typed placeholders."""
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from wordwing.llm import tokens
-from wordwing.llm.tokens import Sequences, Tokens
+from wordwing.llm.tokens import Sequences
 
 # The kinds of token. All but the first are replaced by their kind.
 FIXED, NUMBER, NAME, UNIT, PRONOUN = range(5)
@@ -73,53 +72,42 @@ class Template(Sequences):
 
     kinds: np.ndarray
 
-    def window_keys(self, width: int) -> np.ndarray:
-        """A hash of each window's template, in the order of ``window_starts``.
+    def blanked(self, is_slot: np.ndarray) -> np.ndarray:
+        """The tokens, with their kind in place of those that are slots."""
+        return np.where(is_slot, self.kinds.astype(np.uint64), self.values)
 
-        A window of mostly placeholders would match any table of figures, so it keeps its values.
-        """
-        starts, is_fixed = self.window_starts(width), self.kinds == FIXED
-        n_fixed = tokens.offsets_of(is_fixed)
-        telling = 2 * (n_fixed[starts + width] - n_fixed[starts]) >= width - 2
-        blanked = np.where(is_fixed, self.values, self.kinds.astype(np.uint64))
-        as_template, verbatim = (tokens.window_hashes(v, width) for v in (blanked, self.values))
-        return np.where(telling, as_template[starts], verbatim[starts])
-
-
-def tokenize(texts: pa.Array) -> Tokens:
-    """Runs of letters, numbers and unit signs. Other punctuation is dropped."""
-    return tokens.split_words(texts).refined(_TOKEN.findall)
+    def window_keys(self, width: int) -> list[np.ndarray]:
+        """Three hashes of each window, in the order of ``window_starts``.
 
-
-def spellings(words: Tokens) -> np.ndarray:
-    """A key for each distinct word, telling its letters and whether it has a capital initial."""
-    hashes = tokens.string_hashes(_folded(words))
-    return np.where(_is_capitalised(words), ~hashes, hashes)
+        They are of its very words, of its template with the names kept, which does not depend on
+        case, and of its whole template. A window of mostly placeholders would match any table of
+        figures, so it keeps the hash before.
+        """
+        starts, is_slot = self.window_starts(width), self.kinds != FIXED
+        keys = [tokens.window_hashes(self.values, width)[starts]]
+        for blanks in (is_slot & (self.kinds != NAME), is_slot):
+            n_blanks = tokens.offsets_of(blanks)
+            telling = 2 * (n_blanks[starts + width] - n_blanks[starts]) <= width + 2
+            as_template = tokens.window_hashes(self.blanked(blanks), width)[starts]
+            keys.append(np.where(telling, as_template, keys[-1]))
+        return keys
 
 
-def canonicalise(words: Tokens, in_benchmark: Callable[[np.ndarray], np.ndarray]) -> Template:
-    """Give every token its kind. ``in_benchmark`` tests keys made by ``spellings``.
+def canonicalise(texts: pa.Array) -> Template:
+    """Cut texts into runs of letters, numbers and unit signs, and give every token its kind.
 
-    A name is a word that the benchmark never writes in lower case, and that has a capital either
-    here or there. So a benchmark item has the same template however it is re-cased.
+    That follows from the token alone: a name is any other word with a capital initial.
     """
-    folded = _folded(words)
+    words = tokens.split_words(texts).refined(_TOKEN.findall)
+    folded = pa.array([word.casefold() for word in tokens.strings(words.vocabulary)], pa.string())
     unit = pa.array(_UNIT_OF.values()).take(pc.index_in(folded, pa.array(list(_UNIT_OF))))
     hashes = tokens.string_hashes(pc.coalesce(unit, folded))
-    has_digit = pc.utf8_is_decimal(pc.utf8_slice_codeunits(folded, 0, 1))
+    initial = pc.utf8_slice_codeunits(words.vocabulary, 0, 1)
     tests = {
-        NUMBER: pc.or_(has_digit, pc.is_in(folded, pa.array(NUMBER_WORDS))),
+        NUMBER: pc.or_(pc.utf8_is_decimal(initial), pc.is_in(folded, pa.array(NUMBER_WORDS))),
         UNIT: unit.is_valid(),
         PRONOUN: pc.is_in(folded, pa.array(PRONOUNS)),
-        NAME: (_is_capitalised(words) | in_benchmark(~hashes)) & ~in_benchmark(hashes),
+        NAME: pc.utf8_is_upper(initial),
     }
     kinds = np.select([np.asarray(test, bool) for test in tests.values()], list(tests), FIXED)
     return Template(hashes[words.values], words.offsets, kinds.astype(np.int8)[words.values])
-
-
-def _folded(words: Tokens) -> pa.Array:
-    return pa.array([word.casefold() for word in tokens.strings(words.vocabulary)], pa.string())
-
-
-def _is_capitalised(words: Tokens) -> np.ndarray:
-    return np.asarray(pc.utf8_is_upper(pc.utf8_slice_codeunits(words.vocabulary, 0, 1)), bool)

@@ -5,56 +5,70 @@ are joined. Matches at the same distance form an *alignment*, whose slots must b
 each name of the item stands for one name of the document and the reverse, and each unit for one
 unit. An inconsistent alignment asks a different question, and counts only where it is verbatim.
 
+Items that have one template, with their slots repeated alike, are a *family* and are matched as
+one, so a document meets a thousand variants of a question only once. No family affects another.
+
 Only windows that pass a Bloom filter of the benchmark's leave a task, so the corpus is read once
-and not shuffled, and the benchmark may be of any size.
+and not shuffled, and the benchmark may be of any size. A very long text is held whole in one task.
+Without items nothing is found, and no documents give no rows.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordwing.functions.numeric import or_zero
 from wordwing.llm import canonical, tokens
 from wordwing.llm.bloom import bloom_filter
+from wordwing.llm.canonical import FIXED, NAME, NUMBER, UNIT, Template
 from wordwing.llm.corpus import document_texts, readable_text
 from wordwing.plans.scratch import materialize
-from wordwing.plans.skew import fan_out_join, unique_join
+from wordwing.plans.skew import fan_out_join, lookup_join, unique_join
 
-_WINDOWS = (
-    "id bigint, n_tokens bigint, position bigint, key bigint,"
-    " kinds array<tinyint>, values array<bigint>"
-)
+# How closely a key holds to the item's words, in the order of ``Template.window_keys``.
+_VERBATIM, _SAME_NAMES, _TEMPLATE = range(3)
 
-KeyTest = Callable[[np.ndarray], np.ndarray]
+_WANTED = (
+    "item_id bigint, family bigint, n_tokens bigint, position bigint, key bigint,"
+    " looseness bigint, kinds array<tinyint>, slots array<bigint>"
+)
+_SEEN = "doc_id bigint, seen_at bigint, key bigint, values array<bigint>"
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """When a document holds an item.
 
-    Matches are made of windows of ``window`` tokens. It takes ``min_coverage`` of the item's
-    tokens, or ``min_aligned`` tokens in one alignment. An item shorter than a window must match
-    whole, and one shorter than ``min_item_tokens`` proves nothing and is ignored. Equal numbers in
-    a question are often chance, so they must stay equal only with ``bind_numbers``.
+    Matches are made of windows of ``window`` tokens, or of the whole item if that is shorter. It
+    takes ``min_coverage`` of the item's tokens, or ``min_aligned`` tokens in one alignment. Other
+    names make another question, unless ``min_fixed`` of its ordinary words stand around them.
+    Equal numbers in a question are often chance, so they must stay equal only with
+    ``bind_numbers``. An item of fewer than ``telling_tokens`` is *short*: it has no slots, and as
+    anyone may write it, it is reported apart.
     """
 
     window: int = 8
     min_coverage: float = 0.7
     min_aligned: int = 13
-    min_item_tokens: int = 5
+    min_fixed: int = 8
+    telling_tokens: int = 5
     bind_numbers: bool = False
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
-    """A row for each ``benchmark`` item (``item_id``, ``text``) that a document holds.
-
-    Returns ``doc_id``, ``item_id``, the ``coverage`` of the item's tokens, and whether it was
-    ``reparameterised``. Case, punctuation and white space do not matter. Items with the same text
-    are reported under the smallest id, which may be null. Null and empty texts match nothing.
-    Documents follow ``corpus.document_texts``; other columns are ignored.
+    """A row for each family of ``benchmark`` items (``item_id``, ``text``) that a document holds.
+
+    Returns ``doc_id``, ``item_id``, the ``coverage`` of the item's tokens, whether it was
+    ``reparameterised``, the family's distinct texts as ``n_items``, and whether they are ``short``.
+    The item is the one whose words the document follows most closely; among equals the one with
+    the smallest id, which may be null. Case, punctuation and white space do not matter, but a
+    changed name needs its capital. Null and empty texts match nothing. Documents follow
+    ``corpus.document_texts``; other columns are ignored.
     """
     return _leaks(document_texts(docs), benchmark, rule)
 
@@ -66,91 +80,117 @@ def flag_contaminated(
 
     Returns ``doc_id``, ``contaminated``, ``n_items``, and of the best covered item (the highest id
     among equals) its ``item_id``, ``coverage`` and ``reparameterised``: null, 0 and false if none.
+    Short items are counted in ``n_short_items`` alone.
     """
-    texts = document_texts(docs)
-    best = F.max(F.struct("coverage", "item_id", "reparameterised")).alias("best")
-    found = _leaks(texts, benchmark, rule).groupBy("doc_id").agg(F.count("*").alias("n"), best)
+    texts, short = document_texts(docs), F.col("short")
+    found = _leaks(texts, benchmark, rule).groupBy("doc_id")
+    found = found.agg(
+        F.sum(F.when(~short, F.col("n_items"))).alias("n_items"),
+        F.sum(F.when(short, F.col("n_items"))).alias("n_short"),
+        F.max(F.when(~short, F.struct("coverage", "item_id", "reparameterised"))).alias("best"),
+    )
     return unique_join(texts.select("doc_id"), found, ["doc_id"], "left").select(
         "doc_id",
-        F.col("n").isNotNull().alias("contaminated"),
-        F.coalesce("n", F.lit(0)).alias("n_items"),
+        F.col("n_items").isNotNull().alias("contaminated"),
+        or_zero("n_items").alias("n_items"),
         "best.item_id",
         F.coalesce("best.coverage", F.lit(0.0)).alias("coverage"),
         F.coalesce("best.reparameterised", F.lit(False)).alias("reparameterised"),
+        or_zero("n_short").alias("n_short_items"),
     )
 
 
 def _leaks(texts: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    items = materialize(
-        benchmark.groupBy(readable_text())
-        .agg(F.min("item_id").alias("item_id"))
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    profile = materialize(items.mapInArrow(_profile, "lengths array<bigint>, keys array<bigint>"))
-    lexicon = bloom_filter(profile.select(F.explode("keys").alias("key")), "key")
-    lengths = profile.select(F.explode("lengths").alias("n")).where(f"n >= {rule.min_item_tokens}")
-    widths = [n for (n,) in lengths.select(F.least("n", F.lit(rule.window))).distinct().collect()]
-
-    wanted = materialize(
-        _windows(items, widths, lexicon)
-        .where(F.size("kinds") == F.least("n_tokens", F.lit(rule.window)))
-        .join(items.select("id", "item_id"), "id")
-    )
-    documents = texts.withColumnRenamed("doc_id", "id")
-    seen = _windows(documents, widths, lexicon, bloom_filter(wanted, "key")).select(
-        F.col("id").alias("doc_id"),
-        F.col("position").alias("seen_at"),
-        F.col("values").alias("seen_values"),
-        "key",
-    )
-    matches = fan_out_join(materialize(seen), wanted, ["key"])
-    return _judged(_alignments(matches, rule), rule)
-
-
-def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block of items, their distinct lengths and spellings."""
+    first_id = F.min("item_id").cast("bigint").alias("item_id")
+    items = benchmark.groupBy(readable_text()).agg(first_id)
+    windows = items.mapInArrow(partial(_item_windows, rule=rule), _WANTED)
+    shared = windows.groupBy(*windows.drop("item_id").columns)
+    wanted = materialize(shared.agg(first_id, F.count("*").alias("n_holders")))
+    firsts = wanted.where((F.col("position") == 0) & (F.col("looseness") == _VERBATIM))
+    families = firsts.groupBy("family").agg(F.sum("n_holders").alias("n_items"))
+
+    widths = [width for (width,) in firsts.select(F.size("kinds")).distinct().collect()]
+    sift = partial(_document_windows, widths=widths, is_wanted=bloom_filter(wanted, "key"))
+    matches = fan_out_join(materialize(texts.mapInArrow(sift, _SEEN)), wanted, ["key"])
+    leaks = lookup_join(_judged(_alignments(matches, rule), rule), families, ["family"])
+    short = (F.col("n_tokens") < rule.telling_tokens).alias("short")
+    return leaks.select("doc_id", "item_id", "coverage", "reparameterised", "n_items", short)
+
+
+def _item_windows(batches: Iterator[pa.RecordBatch], rule: MatchRule) -> Iterator[pa.RecordBatch]:
+    """The items' windows. A slot that is bound has the position at which its value first comes."""
     for block in tokens.text_blocks(batches):
-        words = canonical.tokenize(block["text"])
-        keys = canonical.spellings(words).view(np.int64)
-        yield pa.record_batch({"lengths": [np.unique(words.lengths)], "keys": [keys]})
+        items = canonical.canonicalise(block["text"])
+        owners, lengths = items.owners, items.lengths
+        items = replace(items, kinds=items.kinds * (lengths >= rule.telling_tokens)[owners])
+        positions = np.arange(len(owners)) - items.offsets[owners]
+        values = np.unique_all(tokens.chain_hashes(owners.astype(np.uint64), items.values))
+        is_bound = np.isin(items.kinds, [NAME, UNIT, *[NUMBER] * rule.bind_numbers])
+        slots = np.where(is_bound, positions[values.indices[values.inverse_indices]], -1)
+
+        places = tokens.chain_hashes(positions.astype(np.uint64), slots.astype(np.uint64))
+        families, blanked = np.zeros(len(block), np.uint64), items.blanked(items.kinds != FIXED)
+        np.add.at(families, owners, tokens.chain_hashes(places, blanked))
+        widths = np.minimum(lengths, rule.window)
+        for width in np.unique(widths[widths > 0]).tolist():
+            for looseness, (starts, keys) in enumerate(_distinct_keys(items, width)):
+                own = widths[owners[starts]] == width
+                starts, rows = starts[own], owners[starts[own]]
+                yield pa.record_batch(
+                    {
+                        "item_id": block["item_id"].take(rows),
+                        "family": families[rows].view(np.int64),
+                        "n_tokens": lengths[rows],
+                        "position": positions[starts],
+                        "key": keys[own].view(np.int64),
+                        "looseness": np.full(len(rows), looseness),
+                        "kinds": _windows_of(items.kinds, starts, width),
+                        "slots": _windows_of(slots, starts, width),
+                    }
+                )
 
 
-def _windows(
-    texts: DataFrame, widths: list[int], lexicon: KeyTest, is_wanted: KeyTest | None = None
-) -> DataFrame:
-    """The template windows of ``texts`` (``id``, ``text``), with the values in their slots."""
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in tokens.text_blocks(batches):
-            template = canonical.canonicalise(canonical.tokenize(block["text"]), lexicon)
-            for width in widths:
-                starts, keys = template.window_starts(width), template.window_keys(width)
-                if is_wanted:
-                    chosen = is_wanted(keys)
-                    starts, keys = starts[chosen], keys[chosen]
-                owners = np.searchsorted(template.offsets, starts, "right") - 1
-                inside = (starts[:, None] + np.arange(width)).ravel()
-                rows = np.arange(len(starts)) * width
+def _document_windows(
+    batches: Iterator[pa.RecordBatch],
+    widths: list[int],
+    is_wanted: Callable[[np.ndarray], np.ndarray],
+) -> Iterator[pa.RecordBatch]:
+    """The documents' windows whose key may be an item's, with the values of their tokens."""
+    for block in tokens.text_blocks(batches):
+        docs = canonical.canonicalise(block["text"])
+        for width in widths:
+            for starts, keys in _distinct_keys(docs, width):
+                chosen = is_wanted(keys)
+                starts = starts[chosen]
+                rows = np.searchsorted(docs.offsets, starts, "right") - 1
                 yield pa.record_batch(
                     {
-                        "id": block["id"].take(owners),
-                        "n_tokens": template.lengths[owners],
-                        "position": starts - template.offsets[owners],
-                        "key": keys.view(np.int64),
-                        "kinds": tokens.list_column(template.kinds[inside], rows),
-                        "values": tokens.list_column(template.values[inside].view(np.int64), rows),
+                        "doc_id": block["doc_id"].take(rows),
+                        "seen_at": starts - docs.offsets[rows],
+                        "key": keys[chosen].view(np.int64),
+                        "values": _windows_of(docs.values.view(np.int64), starts, width),
                     }
                 )
 
-    return texts.select("id", "text").mapInArrow(explode, _WINDOWS)
+
+def _distinct_keys(texts: Template, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From the closest key to the loosest, the windows for which it is a new one, and the keys."""
+    starts, closer = texts.window_starts(width), None
+    for keys in texts.window_keys(width):
+        is_new = slice(None) if closer is None else keys != closer
+        yield starts[is_new], keys[is_new]
+        closer = keys
+
+
+def _windows_of(values: np.ndarray, starts: np.ndarray, width: int) -> pa.ListArray:
+    inside = (starts[:, None] + np.arange(width)).ravel()
+    return tokens.list_column(values[inside], np.arange(len(starts)) * width)
 
 
 def _alignments(matches: DataFrame, rule: MatchRule) -> DataFrame:
     """Per alignment, the item's tokens that it has ``covered``. It is no longer than the item."""
-    bound = [canonical.NAME, canonical.UNIT, *[canonical.NUMBER] * rule.bind_numbers]
-    slots = F.arrays_zip("kinds", "values", "seen_values")
     span = F.sequence("position", F.col("position") + F.size("kinds") - 1)
-    is_verbatim = F.col("values") == F.col("seen_values")
+    filled = F.filter(F.arrays_zip("kinds", "slots", "values"), lambda token: token["slots"] >= 0)
 
     def union(arrays: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_list(arrays)))
@@ -158,24 +198,25 @@ def _alignments(matches: DataFrame, rule: MatchRule) -> DataFrame:
     def all_differ(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
 
-    aligned = matches.groupBy(
-        "doc_id", "id", "item_id", "n_tokens", F.col("seen_at") - F.col("position")
-    ).agg(
-        union(F.filter(slots, lambda slot: slot["kinds"].isin(bound))).alias("bindings"),
+    distance = F.col("seen_at") - F.col("position")
+    aligned = matches.groupBy("doc_id", "family", "n_tokens", distance).agg(
+        union(filled).alias("bindings"),
         union(span).alias("as_template"),
-        union(F.when(is_verbatim, span)).alias("verbatim"),
-        F.bool_and(is_verbatim).alias("unchanged"),
+        union(F.when(F.col("looseness") < _TEMPLATE, span)).alias("same_names"),
+        union(F.when(F.col("looseness") < _SAME_NAMES, span)).alias("verbatim"),
+        union(F.filter(span, lambda _, at: F.col("kinds")[at] == FIXED)).alias("fixed"),
+        F.min(F.struct("n_holders", "item_id")).alias("closest"),
     )
-    names = F.filter("bindings", lambda slot: slot["kinds"] == canonical.NAME)
-    consistent = all_differ(F.col("bindings")["values"]) & all_differ(names["seen_values"])
-    return aligned.select(
-        "doc_id",
-        "id",
-        "item_id",
-        "n_tokens",
-        F.when(consistent, F.col("as_template")).otherwise(F.col("verbatim")).alias("covered"),
-        (consistent & ~F.col("unchanged")).alias("reparameterised"),
+    names = F.filter("bindings", lambda token: token["kinds"] == NAME)
+    consistent = all_differ(F.col("bindings")["slots"]) & all_differ(names["values"])
+    covered = (
+        F.when(~consistent, F.col("verbatim"))
+        .when(F.size("fixed") < rule.min_fixed, F.col("same_names"))
+        .otherwise(F.col("as_template"))
     )
+    changed = (F.size("covered") > F.size("verbatim")).alias("reparameterised")
+    covering = aligned.withColumn("covered", covered)
+    return covering.select("doc_id", "family", "n_tokens", "closest", "covered", changed)
 
 
 def _judged(alignments: DataFrame, rule: MatchRule) -> DataFrame:
@@ -183,12 +224,12 @@ def _judged(alignments: DataFrame, rule: MatchRule) -> DataFrame:
     return (
         alignments.withColumn("n_aligned", F.size("covered"))
         .withColumn("covered", F.explode("covered"))
-        .groupBy("doc_id", "id", "item_id", "n_tokens")
+        .groupBy("doc_id", "family", "n_tokens")
         .agg(
             (F.size(F.collect_set("covered")) / F.col("n_tokens")).alias("coverage"),
             F.max("n_aligned").alias("n_aligned"),
             F.bool_or("reparameterised").alias("reparameterised"),
+            F.min("closest")["item_id"].alias("item_id"),
         )
         .where(long_enough | (F.col("coverage") >= rule.min_coverage))
-        .select("doc_id", "item_id", "coverage", "reparameterised")
     )
