@@ -77,3 +77,20 @@ def test_no_labels_and_no_documents(spark, no_documents):
     scores = toxicity.score_toxicity(with_odd_rows(spark, INSULTS)[0], untaught).collect()
     assert all(row.score < 0.5 and not row.spans for row in scores)
     assert toxicity.score_toxicity(no_documents, untaught).collect() == []
+
+
+@pytest.mark.parametrize("harmless", [["go", "boil", "rocks"], ["go boil", "boil rocks"]])
+def test_a_phrase_is_learnt_whose_parts_are_harmless(spark, harmless):
+    rng, phrase = random.Random(2), "Go boil rocks"
+
+    def text(number):
+        parts = prose(rng, 30, 300) + harmless * 2 + [phrase] * (number % 5 == 0)
+        return " ".join(f"{part} {prose(rng, 1, 300)[0]}" for part in rng.sample(parts, len(parts)))
+
+    texts = list(map(text, range(1000)))
+    docs = table(spark, "documents", enumerate(texts))
+    labels = table(spark, "labels", [(n, 0, int(n % 5 == 0)) for n in range(800)])
+    model = toxicity.fit_toxicity_model(docs, labels)
+    for row in toxicity.score_toxicity(docs.where("doc_id >= 800"), model).collect():
+        marked = [texts[row.doc_id][span.start : span.end] for span in row.spans]
+        assert marked == [phrase] * (row.doc_id % 5 == 0) and (row.score >= 0.5) == bool(marked)

@@ -1,9 +1,11 @@
 """A linear-chain conditional random field that tags each token as inside a span or outside.
 
 A tagging scores the feature weights of its inside tokens, plus ``coupling`` for every two inside
-tokens that are neighbours. With two tags, that one number expresses any transition matrix.
+tokens that are neighbours. With two tags, that one number expresses any transition matrix. A
+token's features are its word, its stems, its two neighbours, and the two pairs that it is part of.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,37 +25,43 @@ _SURE = 100.0
 
 @dataclass(frozen=True)
 class Tagger:
-    """A fitted field: for each feature template, the known ``forms`` and their ``weights``."""
+    """A fitted field: for each feature template, the known ``forms`` and their ``weights``.
+
+    Two more arrays of weights follow, for the first and for the second word of the known ``pairs``.
+    """
 
     forms: list[pa.Array]
+    pairs: pa.Array
     weights: list[np.ndarray]
     bias: float
     coupling: float
 
     def marginals(self, words: Tokens) -> np.ndarray:
         """The probability that each token is inside a span."""
-        by_shift = {}
-        for (shift, length), forms, weights in zip(_TEMPLATES, self.forms, self.weights):
-            known = pc.index_in(_forms(words, length), forms).fill_null(-1).to_numpy()
-            by_shift[shift] = by_shift.get(shift, 0) + np.append(weights, 0)[known]
-        joined = _joined(words)
+        features, joined = _features(words, self.forms, self.pairs), _joined(words)
         scores = self.bias + sum(
-            _from_neighbour(weights[words.values], shift, joined)
-            for shift, weights in by_shift.items()
+            _from_neighbour(np.append(weights, 0)[numbers], shift, joined)
+            for (shift, numbers), weights in zip(features, self.weights)
         )
         return forward_backward(scores, self.coupling, joined)[0]
 
 
 def fit_tagger(words: Tokens, tags: np.ndarray, penalty: float = 0.3) -> Tagger:
-    """Maximise the likelihood of ``tags``, which are true for the tokens inside a span."""
-    encoded = [_forms(words, length).dictionary_encode() for _, length in _TEMPLATES]
-    bounds = offsets_of([len(forms.dictionary) for forms in encoded])
+    """Maximise the likelihood of ``tags``, which are true for the tokens inside a span.
+
+    A pair of words becomes a feature if it lies inside a span more than once.
+    """
+    forms, joined = [_forms(words, length).unique() for _, length in _TEMPLATES], _joined(words)
+    inside = np.flatnonzero(tags[1:] & tags[:-1] & joined)
+    codes, counts = np.unique_counts(_pair_codes(_numbers(words, None, forms[0]), joined)[inside])
+    pairs = pa.array(codes[counts > 1])
+    bounds = offsets_of([*map(len, forms), len(pairs), len(pairs)])
+    # What a template does not know goes to one more weight, which stays 0.
     features = [
-        (shift, first + forms.indices.to_numpy()[words.values])
-        for (shift, _), first, forms in zip(_TEMPLATES, bounds, encoded)
+        (shift, np.where(numbers < 0, bounds[-1], first + numbers))
+        for (shift, numbers), first in zip(_features(words, forms, pairs), bounds)
     ]
-    joined = _joined(words)
-    n_neighbours = np.count_nonzero(tags[1:] & tags[:-1] & joined)
+    n_neighbours = len(inside)
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         bias, coupling = weights[-2:]
@@ -62,12 +70,12 @@ def fit_tagger(words: Tokens, tags: np.ndarray, penalty: float = 0.3) -> Tagger:
         errors, gradient = marginals - tags, np.zeros_like(weights)
         for shift, ids in features:
             gradient += np.bincount(ids, _from_neighbour(errors, -shift, joined), len(weights))
-        gradient[-2:] = errors.sum(), expected_neighbours - n_neighbours
+        gradient[-3:] = 0, errors.sum(), expected_neighbours - n_neighbours
         gold = np.minimum(scores[tags], _SURE).sum() + min(coupling, _SURE) * n_neighbours
         return log_total - gold, gradient
 
-    *weights, (bias, coupling) = np.split(minimize(loss, bounds[-1] + 2, penalty), bounds[1:])
-    return Tagger([forms.dictionary for forms in encoded], weights, bias, coupling)
+    *weights, (_, bias, coupling) = np.split(minimize(loss, bounds[-1] + 3, penalty), bounds[1:])
+    return Tagger(forms, pairs, weights, bias, coupling)
 
 
 def forward_backward(
@@ -102,6 +110,28 @@ def _sweep(odds: np.ndarray, links: np.ndarray) -> np.ndarray:
     return forward
 
 
+def _features(
+    words: Tokens, forms: list[pa.Array], pairs: pa.Array
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Per template, the neighbour that it reads and each token's number there; -1 if unknown."""
+    whole = _numbers(words, None, forms[0])
+    for (shift, length), known in zip(_TEMPLATES, forms):
+        yield shift, _numbers(words, length, known) if length else whole
+    opened = pc.index_in(_pair_codes(whole, _joined(words)), pairs).fill_null(-1).to_numpy()
+    yield from ((0, opened), (-1, opened))
+
+
+def _numbers(words: Tokens, length: int | None, known: pa.Array) -> np.ndarray:
+    return pc.index_in(_forms(words, length), known).fill_null(-1).to_numpy()[words.values]
+
+
+def _pair_codes(numbers: np.ndarray, joined: np.ndarray) -> np.ndarray:
+    """For each token, one number for its word and the next; negative if either is missing."""
+    codes = np.full(len(numbers), -1)
+    codes[:-1] = np.where(joined, numbers[:-1].astype(np.int64) << 32 | numbers[1:], -1)
+    return codes
+
+
 def _forms(words: Tokens, length: int | None) -> pa.Array:
     folded = pc.utf8_lower(words.vocabulary)
     return pc.utf8_slice_codeunits(folded, 0, length) if length else folded

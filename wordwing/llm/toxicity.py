@@ -1,20 +1,22 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 The field (see ``crf``) learns from labelled tokens. Where only whole documents are labelled,
-``label_tokens`` derives such tokens: it finds the *cues*, words and word stems that are
+``label_tokens`` derives such tokens: it finds the *cues*, words, stems and phrases that are
 significantly tied to toxic documents, and tags them there. A document's score is a logistic
 function of its tokens' forward-backward marginals, fitted to the document labels.
 
 Tokens are runs of letters and digits, in any case. A score depends on the text alone. Documents
 follow ``corpus.document_texts``; other columns are ignored. A null or empty text has no spans and
 the score of a text without evidence. Null labels are no labels, a document labelled both ways is
-toxic, and a model that has seen no toxic example scores every text below 0.5.
+toxic, and a model that has seen no toxic example scores every text below 0.5. A very long text is
+held whole in one task, and no documents give no rows.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +24,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordwing.functions.numeric import or_zero
 from wordwing.llm import crf, tokens
 from wordwing.llm.corpus import document_texts
 from wordwing.llm.fitting import bounded_sample, minimize, sample_of_many, sigmoid
 from wordwing.llm.tokens import Tokens
+from wordwing.plans.scratch import materialize
+from wordwing.plans.skew import anti_join, lookup_join, sieve, unique_join
 from wordwing.plans.workspace import workspace
 
 _TOKEN = re.compile(r"[^\W_]+")
 _EXCERPT_TOKENS = 12
-# The log likelihood ratio from which a cue is not put down to chance: about 1 in 100,000.
-_MIN_EVIDENCE = 9.0
+# By its number of words, the log likelihood ratio from which a cue is not put down to chance. That
+# is about 1 in 100,000 for a word, and less for phrases, of which far more are tried.
+_MIN_EVIDENCE = {1: 9.0, 2: 14.0, 3: 14.0}
 
 _USES = "doc_id bigint, toxic boolean, word string, context bigint"
 _EXCERPTS = "doc_id bigint, start bigint, cued boolean, tokens array<string>, tags array<boolean>"
@@ -44,10 +50,9 @@ _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "probability": pa.flo
 
 @dataclass(frozen=True)
 class TrainingBounds:
-    """How much a model learns from: labelled documents, cues, and excerpts of twelve tokens."""
+    """How much a model learns from: labelled documents, and excerpts of about twelve tokens."""
 
     max_documents: int = 20_000
-    max_cues: int = 10_000
     max_excerpts: int = 24_000
 
 
@@ -109,11 +114,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def label_tokens(sample: DataFrame, bounds: TrainingBounds = TrainingBounds()) -> DataFrame:
     """Tagged excerpts from documents with ``doc_id``, ``text`` and a boolean ``toxic``.
 
-    A token is tagged if it is a cue in a toxic document. Half of the excerpts hold a cue, whether
-    tagged or not, and half do not.
+    A token is tagged if it is part of a cue in a toxic document. Half of the excerpts hold a word
+    of some cue, whether tagged or not, and half do not.
     """
-    cues = pa.array(_find_cues(sample, bounds.max_cues), pa.string())
-    excerpts = sample.mapInArrow(partial(_excerpts, cues=cues), _EXCERPTS)
+    listed = F.collect_list(F.struct("stem", "is_cue")).alias("held")
+    held = _cues_by_document(sample).groupBy("doc_id").agg(listed)
+    excerpts = unique_join(sample, held, ["doc_id"], "left").mapInArrow(_excerpts, _EXCERPTS)
     with_cue, without = (
         bounded_sample(excerpts.where(kind), bounds.max_excerpts // 2, "doc_id", "start")
         for kind in ("cued", "not cued")
@@ -125,88 +131,136 @@ def _tokenize(block: pa.RecordBatch) -> Tokens:
     return tokens.split_words(block["text"]).refined(_TOKEN.findall)
 
 
-def _stems(word: Column) -> Column:
-    """What can be a cue: the word itself, closed by a space, and its beginnings."""
-    closed = F.concat(word, F.lit(" "))
-    return F.array_distinct(F.array(closed, *(closed.substr(1, n) for n in crf.STEM_LENGTHS)))
+def _stems(width: int) -> Column:
+    """A row for each possible cue: a word or phrase, closed by a space, and a word's beginnings."""
+    closed = F.col("word")
+    beginnings = [closed.substr(1, n) for n in crf.STEM_LENGTHS] if width == 1 else []
+    return F.explode(F.array_distinct(F.array(closed, *beginnings))).alias("stem")
 
 
-def _find_cues(sample: DataFrame, max_cues: int) -> list[str]:
-    """The stems that are used mostly in toxic documents, and more so than chance explains.
+def _cues_by_document(sample: DataFrame) -> DataFrame:
+    """Each ``stem`` that a document holds and that ``is_cue``, or is a word of a phrase that is.
+
+    Phrases are sought only among the documents that no shorter cue explains.
+    """
+    found, unexplained = [], sample
+    for width in _MIN_EVIDENCE:
+        cues = materialize(_find_cues(unexplained, width))
+        if found and cues.isEmpty():
+            continue
+        holders = materialize(_holders(sample, cues, width))
+        found.append(holders.withColumn("is_cue", F.lit(True)))
+        unexplained = anti_join(unexplained, holders.where("toxic").select("doc_id").distinct())
+        if width > 1:
+            parts = F.explode(F.regexp_extract_all("stem", F.lit("[^ ]+ "), 0)).alias("stem")
+            apart = _holders(sample, cues.select(parts).distinct(), 1)
+            found.append(apart.withColumn("is_cue", F.lit(False)))
+    return reduce(DataFrame.union, found)
+
+
+def _holders(sample: DataFrame, stems: DataFrame, width: int) -> DataFrame:
+    """The ``doc_id`` and ``toxic`` of the documents that hold each ``stem``."""
+    uses = sample.mapInArrow(partial(_uses, width=width), _USES)
+    return lookup_join(uses.select("doc_id", "toxic", _stems(width)), stems, ["stem"]).distinct()
+
+
+def _find_cues(sample: DataFrame, width: int) -> DataFrame:
+    """Each ``stem`` that is used mostly in toxic documents, and more so than chance explains.
 
     Uses with the same neighbouring words count once. Otherwise every rare word of a much copied
     toxic document would pass for a cue. The documents that hold a stem must also be toxic far more
     often than others, or one long document could make a cue of its language's common stems.
     """
-    uses = sample.mapInArrow(_uses, _USES)
     size, toxic = F.octet_length("text"), F.col("toxic")
+    nothing = sample.select(F.lit("").alias("stem")).limit(0)
     prior = sample.agg(F.try_divide(F.sum(F.when(toxic, size)), F.sum(size))).first()[0]
     if not prior or prior == 1:
-        return []
+        return nothing
+
+    def counted(documents: DataFrame, name: str, among: DataFrame | None = None) -> DataFrame:
+        uses = documents.mapInArrow(partial(_uses, width=width), _USES)
+        stems = uses.select("word", "context", _stems(width))
+        stems = stems if among is None else sieve(stems, among.select("stem"))
+        return stems.distinct().groupBy("stem").agg(F.count("*").alias(name))
 
     def surprise(count: Column, expected_share: float) -> Column:
-        return F.coalesce(count * F.log(count / F.sum("n") / expected_share), F.lit(0))
-
-    n_toxic, mostly = F.sum("n_toxic"), (1 + prior) / 2
-    evidence = surprise(n_toxic, prior) + surprise(F.sum("n") - n_toxic, 1 - prior)
-    candidates = (
-        uses.drop("doc_id")
-        .distinct()
-        .groupBy("word")
-        .agg(F.count("*").alias("n"), F.count_if(toxic).alias("n_toxic"))
-        .withColumn("stem", F.explode(_stems(F.col("word"))))
-        .groupBy("stem")
-        .agg(evidence.alias("evidence"), (n_toxic / F.sum("n")).alias("share"))
-        .where((F.col("evidence") >= _MIN_EVIDENCE) & (F.col("share") >= mostly))
-        .orderBy(F.col("evidence").desc(), "stem")
-        .limit(max_cues)
-    )
-    in_documents = (
-        uses.select("doc_id", "toxic", F.explode(_stems(F.col("word"))).alias("stem"))
-        .join(F.broadcast(candidates), "stem", "left_semi")
-        .distinct()
-        .groupBy("stem")
-        .agg(F.count_if(toxic).alias("n_toxic"), F.count("*").alias("n"))
+        return F.coalesce(count * F.log(count / (n_toxic + n_clean) / expected_share), F.lit(0))
+
+    n_toxic, n_clean, mostly = F.col("n_toxic"), or_zero("n_clean"), (1 + prior) / 2
+    could_suffice = n_toxic * -math.log(prior) >= _MIN_EVIDENCE[width]
+    in_toxic = materialize(counted(sample.where(toxic), "n_toxic").where(could_suffice))
+    if in_toxic.isEmpty():
+        return nothing
+    in_clean = counted(sample.where(~toxic), "n_clean", among=in_toxic)
+    candidates = materialize(
+        in_toxic.join(in_clean.hint("merge"), "stem", "left")
+        .where(surprise(n_toxic, prior) + surprise(n_clean, 1 - prior) >= _MIN_EVIDENCE[width])
+        .where(n_toxic >= mostly * (n_toxic + n_clean))
+        .select("stem")
     )
-    often = (prior + mostly) / 2
-    cues = in_documents.where((F.col("n_toxic") > 1) & (F.col("n_toxic") >= often * F.col("n")))
-    return [row["stem"] for row in cues.collect()]
+    if candidates.isEmpty():
+        return nothing
+    holders = _holders(sample, candidates, width).groupBy("stem")
+    often = (F.count_if(toxic) > 1) & (F.avg(toxic.cast("int")) >= (prior + mostly) / 2)
+    return holders.agg(often.alias("often")).where("often").select("stem")
 
 
-def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first use of each word in each document, with a hash of the words around it."""
+def _closed(words: Tokens, starts: np.ndarray, width: int) -> pa.Array:
+    """The phrases at ``starts`` in lower case, with a space after each word."""
+    folded = pc.utf8_lower(words.vocabulary)
+    parts = [folded.take(words.values[starts + n]) for n in range(width)]
+    return pc.binary_join_element_wise(*parts, "", " ")
+
+
+def _uses(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The first use of each word or phrase in each document, with a hash of the words around it."""
     for block in tokens.text_blocks(batches):
         words = _tokenize(block)
-        hashes, owners = words.hashed().values, words.owners
-        _, first = np.unique(owners * len(words.vocabulary) + words.values, return_index=True)
+        hashed, starts = words.hashed(), words.window_starts(width)
+        owners, phrases = words.owners, tokens.ngram_hashes(hashed, width)
+        in_documents = tokens.chain_hashes(owners[starts].astype(np.uint64), phrases)
+        first = starts[np.unique(in_documents, return_index=True)[1]]
         start, end = words.offsets[owners[first]], words.offsets[owners[first] + 1]
-        before, after = hashes[np.maximum(first - 1, start)], hashes[np.minimum(first + 1, end - 1)]
+        around = hashed.values[[np.maximum(first - 1, start), np.minimum(first + width, end - 1)]]
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"].take(owners[first]),
                 "toxic": block["toxic"].take(owners[first]),
-                "word": pc.utf8_lower(words.vocabulary).take(words.values[first]),
-                "context": tokens.chain_hashes(before, after).view(np.int64),
+                "word": _closed(words, first, width),
+                "context": tokens.chain_hashes(*around).view(np.int64),
             }
         )
 
 
-def _excerpts(batches: Iterator[pa.RecordBatch], cues: pa.Array) -> Iterator[pa.RecordBatch]:
+def _covered(words: Tokens, stems: pa.Array) -> np.ndarray:
+    """Whether each token has one of the stems, or lies in one that is a phrase."""
+    closed = pc.binary_join_element_wise(pc.utf8_lower(words.vocabulary), " ", "")
+    forms = [closed, *(pc.utf8_slice_codeunits(closed, 0, n) for n in crf.STEM_LENGTHS)]
+    has_stem = np.logical_or.reduce([np.asarray(pc.is_in(form, stems)) for form in forms])
+    covered = has_stem[words.values]
+    for width in set(pc.count_substring(stems, " ").to_pylist()) - {0, 1}:
+        starts = words.window_starts(width)
+        found = starts[np.asarray(pc.is_in(_closed(words, starts, width), stems))]
+        covered[found[:, None] + np.arange(width)] = True
+    return covered
+
+
+def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut documents that come with the stems they have ``held``, and seldom within a cue."""
     for block in tokens.text_blocks(batches):
-        words = _tokenize(block)
-        closed = pc.binary_join_element_wise(pc.utf8_lower(words.vocabulary), " ", "")
-        stems = [closed, *(pc.utf8_slice_codeunits(closed, 0, n) for n in crf.STEM_LENGTHS)]
-        is_cue = np.logical_or.reduce([np.asarray(pc.is_in(stem, cues)) for stem in stems])
-        cued, owners = is_cue[words.values], words.owners
+        words, held = _tokenize(block), block["held"].flatten()
+        stems, owners = held.field("stem"), words.owners
+        in_cue = _covered(words, stems.filter(held.field("is_cue")))
         positions = np.arange(len(owners)) - words.offsets[owners]
-        starts = np.flatnonzero(positions % _EXCERPT_TOKENS == 0)
+        may_cut = (positions % _EXCERPT_TOKENS == 0) & ~(in_cue & np.roll(in_cue, 1))
+        starts = np.flatnonzero(may_cut | (positions % (8 * _EXCERPT_TOKENS) == 0))
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"].take(owners[starts]),
                 "start": positions[starts],
-                "cued": np.logical_or.reduceat(cued, starts),
+                "cued": np.logical_or.reduceat(_covered(words, stems), starts),
                 "tokens": tokens.list_column(words.vocabulary.take(words.values), starts),
-                "tags": tokens.list_column(cued & np.asarray(block["toxic"])[owners], starts),
+                "tags": tokens.list_column(in_cue & np.asarray(block["toxic"])[owners], starts),
             }
         )
 
