@@ -1,11 +1,12 @@
 """Licence scans on notices in wordings that the classifier was not trained on. All are made up."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_rows
-from tests.llm.samples import ODD_TEXTS, prose, table, with_odd_rows
+from tests.llm.samples import LONG_TEXT, ODD_TEXTS, prose, table, with_odd_rows
 from wordwing.llm import licences
 
 NOTICES = {
@@ -22,6 +23,17 @@ NOTICES = {
     "This work is licensed under the Example Public License, version 3.": [],
     "They met at MIT, where an Apache helicopter was on show.": [],
     "Renew your license at the public counter.": [],
+    "license: mit": ["MIT"],
+    "Licence: BSD": ["BSD"],
+    "Everything here is licensed under the GPL.": ["GPL"],
+    "/* SPDX-License-Identifier: MIT OR Apache-2.0 */": ["Apache", "MIT"],
+    "We publish our tools under the ISC license.": ["ISC"],
+    "Please send me a cc by Friday.": [],
+    "This code is not available under the MIT License.": [],
+    "The icons aren't released under the Apache License.": [],
+    "The GNU General Public License is a well-known copyleft license.": [],
+    "How does the BSD License differ from the MIT License?": [],
+    "Wir gehen mit dem Hund.": [],
 }
 
 
@@ -43,7 +55,7 @@ def test_families_are_named_and_everything_else_is_unknown(corpus, model):
     assert {row.doc_id: row.families for row in rows} == expected
     for row in rows:
         assert row.licence in (row.families or ["unknown"])
-        assert 0.2 <= row.probability <= 1 if row.families else row.probability is None
+        assert 0.5 <= row.probability <= 1 if row.families else row.probability is None
 
 
 def test_a_prediction_that_no_template_bears_out_is_not_confirmed(spark, model):
@@ -57,3 +69,33 @@ def test_a_prediction_that_no_template_bears_out_is_not_confirmed(spark, model):
 def test_no_documents(no_documents):
     model = licences.fit_licence_model(no_documents)
     assert licences.scan_licences(no_documents, model).collect() == []
+
+
+def test_the_most_evidence_decides_and_then_the_first_name(spark, model):
+    quoted = (
+        "Redistribution and use in source and binary forms, with or without\nmodification,"
+        " are permitted provided that the following conditions are met:"
+    )
+    texts = [
+        "\n".join(["Released under the MIT License."] * 20 + [quoted]),
+        "Released under the MIT License.\nReleased under the ISC License.",
+        "All rights reserved.\nLicense: MIT",
+    ]
+    found = licences.scan_licences(table(spark, "documents", enumerate(texts)), model)
+    assert_rows(found.select("doc_id", "licence"), enumerate(["BSD", "ISC", "MIT"]))
+
+
+def test_whole_licence_texts_are_not_taken_for_those_that_they_cite(spark, model):
+    paths = sorted(Path("/usr/share/common-licenses").glob("*"))
+    if not paths:
+        pytest.skip("this system keeps no copies of the common licences")
+    docs = table(spark, "documents", enumerate(path.read_text() for path in paths))
+    other_names = {"Artistic": "unknown", "CC0": "Public-Domain", "GFDL": "unknown"}
+    families = [other_names.get(name, name) for name in (p.name.split("-")[0] for p in paths)]
+    found = licences.scan_licences(docs, model).select("doc_id", "licence")
+    assert_rows(found, enumerate(families))
+
+
+def test_very_long_paragraphs_are_learnt_from_too(spark):
+    docs = table(spark, "documents", [(1, f"{LONG_TEXT} reist mit Gepäck")])
+    assert licences.fit_licence_model(docs).weights["reist _"] < 0

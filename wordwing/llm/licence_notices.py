@@ -8,63 +8,158 @@ RESERVED = "All-Rights-Reserved"
 
 @dataclass(frozen=True)
 class Family:
-    """A licence family: the ``names`` by which notices cite it, and ``passages`` of its text."""
+    """A licence family: its ``names``, and ``passages`` that tell its texts from all others.
+
+    ``short_names`` also mean other things, so only the words around them can make them a licence.
+    """
 
     names: tuple[str, ...] = ()
+    short_names: tuple[str, ...] = ()
     passages: tuple[str, ...] = ()
 
 
 CATALOGUE = {
     "MIT": Family(
-        ("MIT License", "Expat License"),
+        ("MIT License", "MIT-style license", "Expat License"),
+        ("MIT",),
         (
-            "SPDX-License-Identifier: MIT",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
             " software and associated documentation files",
+            "The above copyright notice and this permission notice shall be included in all copies"
+            " or substantial portions of the Software",
         ),
     ),
     "Apache": Family(
         ("Apache License", "Apache Software License", "Apache-2.0"),
-        ("http://www.apache.org/licenses/LICENSE-2.0",),
+        ("Apache",),
+        (
+            "www.apache.org/licenses/LICENSE-2.0",
+            "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive,"
+            " no-charge, royalty-free, irrevocable copyright license",
+        ),
     ),
     "BSD": Family(
         ("BSD License", "BSD-style license", "BSD-2-Clause", "BSD-3-Clause"),
+        ("BSD",),
         (
             "Redistribution and use in source and binary forms, with or without modification, are"
             " permitted provided that the following conditions are met",
+            "Redistributions of source code must retain the above copyright notice, this list of"
+            " conditions and the following disclaimer",
         ),
     ),
     "ISC": Family(
         ("ISC License",),
+        ("ISC",),
         (
-            "SPDX-License-Identifier: ISC",
             "Permission to use, copy, modify, and/or distribute this software for any purpose with"
             " or without fee is hereby granted",
         ),
     ),
     "GPL": Family(
         ("GNU General Public License", "GNU GPL", "GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3"),
+        ("GPL",),
+        (
+            "does not permit incorporating your program into proprietary programs",
+            "If the modified program normally reads commands interactively when run, you must"
+            " cause it, when started running for such interactive use",
+            "Some devices are designed to deny users access to install or run modified versions of"
+            " the software inside them",
+        ),
+    ),
+    "LGPL": Family(
+        (
+            "GNU Lesser General Public License",
+            "GNU Library General Public License",
+            "GNU LGPL",
+            "LGPL-2.1",
+            "LGPL-3.0",
+            "LGPLv2",
+            "LGPLv3",
+        ),
+        ("LGPL",),
+        (
+            "A program that contains no derivative of any portion of the Library, but is designed"
+            " to work with the Library by being compiled or linked with it",
+            "You may place library facilities that are a work based on the Library side by side in"
+            " a single library together with other library facilities",
+        ),
+    ),
+    "AGPL": Family(
+        ("GNU Affero General Public License", "Affero GPL", "GNU AGPL", "AGPL-3.0", "AGPLv3"),
+        ("AGPL",),
+        (
+            "your modified version must prominently offer all users interacting with it remotely"
+            " through a computer network",
+            "specifically designed to ensure cooperation with the community in the case of network"
+            " server software",
+        ),
+    ),
+    "MPL": Family(
+        ("Mozilla Public License", "MPL-1.1", "MPL-2.0"),
+        ("MPL",),
+        (
+            "If a copy of the MPL was not distributed with this file",
+            "All distribution of Covered Software in Source Code Form, including any Modifications"
+            " that You create or to which You contribute",
+            "No one other than Netscape has the right to modify the terms",
+        ),
+    ),
+    "EPL": Family(
+        ("Eclipse Public License", "EPL-1.0", "EPL-2.0"),
+        ("EPL",),
+        (
+            "The Eclipse Foundation is the initial Agreement Steward",
+            "Any use, reproduction or distribution of the program constitutes recipient's"
+            " acceptance of this agreement",
+        ),
+    ),
+    "CC-BY": Family(
+        (
+            "Creative Commons Attribution",
+            "CC BY 3.0",
+            "CC BY 4.0",
+            "creativecommons.org/licenses/by",
+        ),
+        ("CC BY",),
+    ),
+    "CC-BY-SA": Family(
+        (
+            "Creative Commons Attribution-ShareAlike",
+            "Creative Commons Attribution-Share Alike",
+            "CC BY-SA",
+            "creativecommons.org/licenses/by-sa",
+        )
+    ),
+    "CC-BY-ND": Family(
+        (
+            "Creative Commons Attribution-NoDerivatives",
+            "Creative Commons Attribution-NoDerivs",
+            "CC BY-ND",
+            "creativecommons.org/licenses/by-nd",
+        )
     ),
-    "LGPL": Family(("GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0")),
-    "AGPL": Family(("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPLv3")),
-    "MPL": Family(("Mozilla Public License", "MPL-2.0")),
-    "EPL": Family(("Eclipse Public License", "EPL-1.0", "EPL-2.0")),
-    "CC-BY": Family(("Creative Commons Attribution", "CC BY")),
-    "CC-BY-SA": Family(("Creative Commons Attribution-ShareAlike", "CC BY-SA")),
-    "CC-BY-ND": Family(("Creative Commons Attribution-NoDerivatives", "CC BY-ND")),
     "CC-BY-NC": Family(
         (
             "Creative Commons Attribution-NonCommercial",
+            "Creative Commons Attribution-Non-Commercial",
             "Creative Commons Attribution-NonCommercial-ShareAlike",
             "Creative Commons Attribution-NonCommercial-NoDerivatives",
             "CC BY-NC",
             "CC BY-NC-SA",
             "CC BY-NC-ND",
-        )
+            "creativecommons.org/licenses/by-nc",
+        ),
+        passages=("in whole or in part, for NonCommercial purposes only",),
     ),
     "Public-Domain": Family(
         ("CC0", "Creative Commons Zero", "Unlicense"),
-        ("released into the public domain", "dedicated to the public domain"),
+        passages=(
+            "released into the public domain",
+            "dedicated to the public domain",
+            "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives,"
+            " abandons, and surrenders all of Affirmer's Copyright and Related Rights",
+        ),
     ),
     RESERVED: Family(
         passages=(
@@ -75,47 +170,160 @@ CATALOGUE = {
             "No part of this publication may be reproduced",
         )
     ),
+    # Licences of no family above. Their texts cite those, and must not be taken for them.
+    UNKNOWN: Family(
+        (
+            "Artistic License",
+            "Boost Software License",
+            "Business Source License",
+            "European Union Public License",
+            "GNU Free Documentation License",
+            "Microsoft Public License",
+            "Open Database License",
+            "Server Side Public License",
+            "SIL Open Font License",
+            "zlib License",
+        ),
+        passages=(
+            "The purpose of this License is to make a manual, textbook, or other",
+            "You may copy and distribute the Document in any medium, either commercially or"
+            " noncommercially",
+            "The intent of this document is to state the conditions under which a Package may be"
+            " copied",
+            "The origin of this software must not be misrepresented; you must not claim that you"
+            " wrote the original software",
+        ),
+    ),
 }
 
-# The sentences in which notices cite a licence, and what follows its name there.
-CITATIONS = (
-    "Licensed under {}.",
-    "Licensed under the {}.",
-    "Released under the {}.",
-    "Distributed under the terms of the {}.",
-    "This work is licensed under the {}.",
-    "This work is licensed under a {}.",
-    "Text is available under the {}; additional terms may apply.",
-    "Use of this source code is governed by a {} that can be found in the LICENSE file.",
-    "This Source Code Form is subject to the terms of the {}.",
+# What may follow a licence's name.
+VERSIONS = ("", "", "", ", Version 2.0", ", version 3", " v2", " 4.0", " 4.0 International License")
+
+# Sentences that put a work under the licence {0}, and perhaps under {1} too.
+GRANTS = (
+    "Licensed under {0}.",
+    "Licensed under the {0}.",
+    "Licensed under the {0} (the License); you may not use this file except in compliance.",
+    "Licensed under either of {0} or {1} at your option.",
+    "Dual licensed under the {0} and {1} licenses.",
+    "Released under the {0}.",
+    "Copyright 2019 The Authors, released under {0}.",
+    "Distributed under the terms of the {0}.",
+    "Distributed under the {0}, see the accompanying file for details.",
+    "This work is licensed under a {0}.",
+    "This project is licensed under the terms of the {0}.",
+    "This project is {0} licensed.",
+    "This package uses the {0}.",
+    "This software is provided under the {0} or, at your option, the {1}.",
+    "This file is covered by the {0}.",
+    "This is an open access article under the {0}.",
+    "This article is published under {0}, which permits use provided that the source is cited.",
+    "This Source Code Form is subject to the terms of the {0}.",
+    "The contents of this file are subject to the {0}.",
+    "The data are made available under {0}.",
+    "The source code is offered under the {0}, and the manual under the {1}.",
+    "The license of this repository is {0}.",
+    "Text is available under the {0}; additional terms may apply.",
+    "Content is available under {0} unless otherwise noted.",
+    "Except where noted, content on this site is shared under a {0}.",
+    "Use of this source code is governed by a {0} that can be found in the LICENSE file.",
     "This program is free software: you can redistribute it and/or modify it under the terms of"
-    " the {} as published by the Free Software Foundation.",
-    "SPDX-License-Identifier: {}",
-    "License: {}",
+    " the {0} as published by the Free Software Foundation.",
+    "Permission is granted to copy, distribute and/or modify this document under the terms of"
+    " the {0} or any later version.",
+    "You should have received a copy of the {0} along with this program.",
+    "You may reuse this material according to the {0}.",
+    "You can copy and adapt it as the {0} permits.",
+    "The {0} applies to all files in this directory.",
+    "SPDX-License-Identifier: {0}",
+    "SPDX-License-Identifier: {0}-or-later",
+    "SPDX-License-Identifier: {0} OR {1}",
+    "SPDX-License-Identifier: ({0} AND {1})",
+    "License: {0}",
+    "License: {0} or {1}",
+    "Author: A. Writer, License: {0}, Status: stable",
+    "@license {0}",
+    "Image credit: A. Painter, {0}",
+    "Photo by A. Walker / {0}",
+    "{0}",
+    "The {0}",
+    "Our library adopts the {0}.",
+    "The dataset comes with the {0}.",
 )
-VERSIONS = ("", "", ", Version 2.0", ", version 3", " v2", " 4.0", " 4.0 International License")
 
-# Licences outside the catalogue, and sentences that only sound like a notice. Both are unknown.
-OTHER_LICENCES = (
-    "Artistic License",
-    "Boost Software License",
-    "Business Source License",
-    "European Union Public License",
-    "GNU Free Documentation License",
-    "Microsoft Public License",
-    "Open Database License",
-    "Server Side Public License",
-    "SIL Open Font License",
-    "zlib License",
+# The parts from which further grants are put together, and the words that turn one into a denial.
+SUBJECTS = ("This work", "The code", "Our software", "The library", "All content", "The text", "It")
+PREDICATES = (
+    "licensed under",
+    "licensed as",
+    "released under",
+    "released as",
+    "distributed under",
+    "published under",
+    "provided under",
+    "shared under",
+    "available under",
+    "covered by",
+    "governed by",
+    "subject to",
 )
+NEGATIONS = ("not", "not", "never", "no longer")
+
+# Sentences that deny the licence {0}, or only speak of it.
+MENTIONS = (
+    "This file is not licensed under the {0}.",
+    "These images are not covered by the {0}.",
+    "The logo may not be used under {0}.",
+    "The program is no longer distributed under the {0}.",
+    "The manual was never released under the {0}.",
+    "It cannot be made available under the terms of the {0}.",
+    "The font isn't offered under a {0}.",
+    "It is licensed under neither the {0} nor the {1}.",
+    "The {0} does not apply to these files.",
+    "We do not use the {0}.",
+    "The {0} is a popular choice among developers.",
+    "The {0} was written long ago.",
+    "What is the difference between the {0} and the {1}?",
+    "Is the {0} compatible with the {1}?",
+    "Our terms are incompatible with the {0}.",
+    "Should I choose {0} or {1} for my project?",
+    "Unlike the {0}, it asks for little.",
+    "It is shorter than the {0}.",
+    "Many licenses, such as the {0}, require attribution.",
+    "The talk was about the history of the {0}.",
+    "Critics of the {0} say that it is vague.",
+    "The court found a violation of the {0}.",
+    "Lawyers often discuss the {0}.",
+)
+
+# Sentences that only sound like a notice.
 LOOK_ALIKES = (
     "She studied at MIT and later got her driving license.",
+    "The book was published by MIT Press.",
+    "He trained under MIT professors.",
     "The Apache web server was released under pressure from its users.",
-    "The general public may apply for a fishing license.",
+    "The site runs under Apache 2.4 on a BSD machine.",
     "All seats are reserved, and the rights of all passengers are protected.",
-    "The park is public, and the domain of creative people from the commons.",
+    "The fish were released into the public pond.",
     "A gnu, a BSD daemon and the Mozilla lizard watched the eclipse.",
+    "The club plays in the EPL.",
     "Permission to use the hall is granted free of charge to any person.",
-    "Send it by mail and cc the office.",
+    "Send it by mail, with a cc by 5 to the office.",
     "Er kommt mit einer Lizenz, und alle sind dabei.",
+    "Mit 2 Freunden fährt sie mit.",
+)
+
+# What has to stand around a short name for a template to confirm it.
+SHORT_NAME_TEMPLATES = (
+    "under {}",
+    "under the {}",
+    "terms of the {}",
+    "license {}",
+    "license is {}",
+    "identifier {}",
+    "{} license",
+    "{} licenses",
+    "{} licensed",
+    "{} version",
+    "{} 0 0",
 )

@@ -1,56 +1,69 @@
-"""Licence scans: a classifier names each paragraph's licence family, and a template confirms it.
+"""Licence scans: a classifier names each paragraph's licence families, and templates confirm them.
 
-The classifier is a multinomial logistic regression on the presence of words and word pairs. It
-knows only those of the catalogue (see ``licence_notices``), so text around a notice does not dilute
-it. It learns from notices set among real paragraphs, against an *unknown* class of ordinary
-paragraphs, uncatalogued licences and look-alikes. Held-out examples then calibrate the sharpness
-of its probabilities and the level of that class.
+The classifier is a logistic regression on sparse word n-grams, which scores each family that a
+paragraph could state against all else (see ``licence_claims``), so a paragraph may have several.
+It learns from grants and licence passages, against an *unknown* class of denials, mere mentions,
+fragments, look-alikes and the corpus's own paragraphs. Its probabilities are calibrated on wordings
+that were held out. A prediction is confirmed if a template of its family aligns with it in order.
 
 A paragraph ends at a blank line, or where a line ends with a sentence. Case and punctuation do not
-matter. This finds what texts state; it does not decide what may be done with them.
+matter. This finds what texts state; it does not decide what may be done with them. A very long text
+is held whole in one task, and no documents give no rows.
 """
 
 import random
-import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordwing.functions.numeric import sums
 from wordwing.llm import licence_notices as notices
 from wordwing.llm import tokens
 from wordwing.llm.corpus import document_texts
-from wordwing.llm.fitting import bounded_sample, log_softmax, minimize, sample_of_many
-from wordwing.llm.licence_notices import UNKNOWN, Family
-from wordwing.llm.tokens import Sequences
+from wordwing.llm.fitting import bounded_sample, minimize, sample_of_many, sigmoid
+from wordwing.llm.licence_claims import KINDS, Claim, ClaimReader
+from wordwing.llm.licence_notices import RESERVED, UNKNOWN, Family
+from wordwing.llm.tokens import Tokens
 from wordwing.plans.skew import unique_join
 
 _PARAGRAPH_END = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)"
-_WORD = re.compile(r"[^\W_]+")
-_EXAMPLES_PER_FAMILY = 300
-# Longer paragraphs are scanned like any other, but are not fetched as training examples.
-_LONGEST_EXAMPLE = 2000
+_EXAMPLES_PER_WORDING = 24
+_FOLDS = 5
 
-_PREDICTIONS = (
-    "doc_id bigint, paragraph int, family string, probability double, grams array<bigint>"
+_NOTICES = (
+    "doc_id bigint, paragraph bigint, family string, probability double, similarity double,"
+    " n_aligned bigint, template string"
 )
 
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """``weights`` has a row for each of the sorted n-gram hashes ``grams``, and one of biases.
+    """The ``reader`` of a catalogue, the log odds that each n-gram adds, and a ``calibration``.
 
-    Its columns are the ``classes``, the unknown class first. ``templates`` pairs a family with the
-    places in ``grams`` of one of its names or passages.
+    That gives the scale and the shift of the log odds for each kind of claim.
     """
 
-    classes: list[str]
-    grams: np.ndarray
-    weights: np.ndarray
-    templates: list[tuple[str, list[int]]]
+    reader: ClaimReader
+    weights: dict[str, float]
+    calibration: dict[str, tuple[float, float]]
+
+    def probability(self, claim: Claim) -> float:
+        """The chance that a claim holds; the rest is that of the unknown class."""
+        scale, shift = self.calibration[claim.grams[0]]
+        return float(sigmoid(scale * _log_odds(claim.grams, self.weights) + shift))
+
+
+class _Example(NamedTuple):
+    grams: list[str]
+    holds: bool
+    # The fold in which it is held out, with all others of its wording.
+    fold: int | None = None
 
 
 def fit_licence_model(
@@ -60,60 +73,59 @@ def fit_licence_model(
     seed: int = 0,
 ) -> LicenceModel:
     """Train on the ``catalogue``, and on up to ``max_paragraphs`` of ``docs`` as ordinary text."""
-    wordings = [
-        (name, wording)
-        for name, family in catalogue.items()
-        for wording in (*family.names, *family.passages)
+    reader, draw = ClaimReader(catalogue), random.Random(seed)
+    examples = [
+        *_worded_examples(reader, catalogue, draw),
+        *_quoted_examples(reader, catalogue, draw),
+        *_ordinary_examples(reader, docs, max_paragraphs),
     ]
-    known = [*notices.CITATIONS, *notices.OTHER_LICENCES, *notices.LOOK_ALIKES]
-    grams = np.unique(_ngrams(pa.array([*(wording for _, wording in wordings), *known]))[1])
-    templates = [(name, _features(pa.array([text]), grams).values) for name, text in wordings]
-
-    sampled = _sample_paragraphs(docs, max_paragraphs)
-    present = _features(sampled, grams)
-    cites = [present.sum_per_text(np.isin(present.values, own)) == len(own) for _, own in templates]
-    ordinary = sampled.filter(~np.any(cites, axis=0)).to_pylist()
-
-    classes = [UNKNOWN, *catalogue]
-    held_out = len(ordinary) // 4
-    training, calibration = (
-        _examples(catalogue, prose, grams, random.Random(2 * seed + part))
-        for part, prose in enumerate((ordinary[held_out:], ordinary[:held_out]))
-    )
-    weights = _calibrated(_fit_weights(*training, len(grams), len(classes)), *calibration)
-    return LicenceModel(classes, grams, weights, [(name, own.tolist()) for name, own in templates])
+    held_out = {kind: [] for kind in KINDS}
+    for fold in range(_FOLDS):
+        weights = _fit_weights([example for example in examples if example.fold != fold])
+        for grams, holds, _ in (example for example in examples if example.fold == fold):
+            held_out[grams[0]].append((_log_odds(grams, weights), holds))
+    calibration = {kind: _calibration(held_out[kind]) for kind in KINDS}
+    return LicenceModel(reader, _fit_weights(examples), calibration)
 
 
 def find_notices(
-    docs: DataFrame, model: LicenceModel, min_probability: float = 0.2, min_similarity: float = 0.8
+    docs: DataFrame, model: LicenceModel, min_probability: float = 0.5, min_similarity: float = 0.8
 ) -> DataFrame:
-    """The families that are likelier than the unknown class and reach ``min_probability``.
+    """The claims of all paragraphs that reach ``min_probability``.
 
-    Returns ``doc_id``, ``paragraph`` (from 0), ``family``, ``probability``, ``similarity`` and
-    ``confirmed``. The similarity is the largest share that the paragraph holds of the words and
-    word pairs of one of the family's templates; from ``min_similarity`` it confirms the family.
+    Returns ``doc_id``, ``paragraph`` (from 0), ``family``, ``probability``, the ``template`` that
+    aligns best, with ``n_aligned`` of its words and their share as ``similarity``, and whether that
+    reaches ``min_similarity``: ``confirmed``. A licence outside the families is called "unknown".
     """
     return _notices(document_texts(docs), model, min_probability, min_similarity)
 
 
 def scan_licences(
-    docs: DataFrame, model: LicenceModel, min_probability: float = 0.2, min_similarity: float = 0.8
+    docs: DataFrame, model: LicenceModel, min_probability: float = 0.5, min_similarity: float = 0.8
 ) -> DataFrame:
     """``find_notices`` summed up for every document.
 
-    Returns ``doc_id``, the likeliest confirmed family as ``licence`` with its ``probability``, all
-    confirmed ``families`` in order, and ``n_unconfirmed`` predictions. Without a confirmed notice,
-    as for a null or empty text, the licence is "unknown" and its probability null. Documents follow
-    ``corpus.document_texts``; other columns are ignored.
+    Returns ``doc_id``, its ``licence`` with the highest ``probability`` of that, all confirmed
+    ``families`` in order, and ``n_unconfirmed`` predictions. The licence is the family with most
+    aligned words in distinct templates, so a licence's text outweighs the others that it cites.
+    Any grant goes before a reservation of rights, and a tie goes to the first name. Without a
+    confirmed notice, as for a null or empty text, it is "unknown" and its probability null.
+    Documents follow ``corpus.document_texts``; other columns are ignored.
     """
-    texts, confirmed = document_texts(docs), F.col("confirmed")
+    texts, confirmed, family = document_texts(docs), F.col("confirmed"), F.col("family")
+    standing = F.struct(family == RESERVED, -F.col("n_aligned"), "family", "probability")
+    stated = F.collect_set(F.when(confirmed & (family != UNKNOWN), family))
     found = (
         _notices(texts, model, min_probability, min_similarity)
+        .groupBy("doc_id", "family", "confirmed", "template")
+        .agg(*(F.max(n).alias(n) for n in ("probability", "n_aligned")), F.count("*").alias("n"))
+        .groupBy("doc_id", "family", "confirmed")
+        .agg(F.max("probability").alias("probability"), *sums("n_aligned", "n"))
         .groupBy("doc_id")
         .agg(
-            F.max(F.when(confirmed, F.struct("probability", "family"))).alias("best"),
-            F.sort_array(F.collect_set(F.when(confirmed, F.col("family")))).alias("families"),
-            F.count_if(~confirmed).alias("n_unconfirmed"),
+            F.min(F.when(confirmed, standing)).alias("best"),
+            F.sort_array(stated).alias("families"),
+            F.sum(F.when(~confirmed, F.col("n"))).alias("n_unconfirmed"),
         )
     )
     return unique_join(texts.select("doc_id"), found, ["doc_id"], "left").select(
@@ -128,33 +140,21 @@ def scan_licences(
 def _notices(
     texts: DataFrame, model: LicenceModel, min_probability: float, min_similarity: float
 ) -> DataFrame:
+    def judge(paragraph: str) -> list[tuple]:
+        """A confirmed grant overrules a reservation of rights that stands beside it."""
+        scored = ((claim, model.probability(claim)) for claim in model.reader.claims(paragraph))
+        found = [(c.family, p, *c.best_template()) for c, p in scored if p >= min_probability]
+        grants = [notice for notice in found if notice[0] != RESERVED]
+        return grants if any(notice[2] >= min_similarity for notice in grants) else found
+
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in tokens.text_blocks(batches):
-            present = _features(block["text"], model.grams)
-            chances = np.exp(log_softmax(_logits(present, model.weights)))
-            rows, classes = np.nonzero((chances >= min_probability) & (chances > chances[:, :1]))
-            yield pa.record_batch(
-                {
-                    "doc_id": block["doc_id"].take(rows),
-                    "paragraph": block["paragraph"].take(rows),
-                    "family": pa.array(model.classes).take(classes),
-                    "probability": chances[rows, classes],
-                    "grams": tokens.list_column(present.values, present.offsets[:-1]).take(rows),
-                }
-            )
-
-    templates = texts.sparkSession.createDataFrame(
-        pa.table(list(map(pa.array, zip(*model.templates))), ["family", "template"])
-    )
-    similarity = F.size(F.array_intersect("template", "grams")) / F.size("template")
-    return (
-        _paragraphs(texts)
-        .mapInArrow(classify, _PREDICTIONS)
-        .join(F.broadcast(templates), "family")
-        .groupBy("doc_id", "paragraph", "family", "probability")
-        .agg(F.max(similarity).alias("similarity"))
-        .withColumn("confirmed", F.col("similarity") >= min_similarity)
-    )
+            suspects = zip(*block.take(model.reader.may_claim(block["text"])).to_pydict().values())
+            if rows := [(*place, *notice) for *place, text in suspects for notice in judge(text)]:
+                yield pa.record_batch(list(map(list, zip(*rows))), _NOTICES.split()[::2])
+
+    found = _paragraphs(texts).mapInArrow(classify, _NOTICES)
+    return found.withColumn("confirmed", F.col("similarity") >= min_similarity)
 
 
 def _paragraphs(texts: DataFrame) -> DataFrame:
@@ -162,100 +162,91 @@ def _paragraphs(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", split)
 
 
-def _sample_paragraphs(docs: DataFrame, max_paragraphs: int) -> pa.Array:
+def _worded_examples(
+    reader: ClaimReader, catalogue: Mapping[str, Family], draw: random.Random
+) -> Iterator[_Example]:
+    """Grants, denials and mentions with random names, and the look-alikes as they are."""
+    kinds = [family.names for family in catalogue.values()]
+    kinds = list(filter(None, kinds + [family.short_names for family in catalogue.values()]))
+
+    def examples(wording: str, holds: bool, number: int) -> Iterator[_Example]:
+        names = (draw.choice(draw.choice(kinds)) + draw.choice(notices.VERSIONS) for _ in range(2))
+        read = reader.namings if "{0}" in wording else reader.claims
+        for claim in read(wording.format(*names)):
+            yield _Example(claim.grams, holds, number % _FOLDS)
+
+    for _ in range(_EXAMPLES_PER_WORDING if kinds else 0):
+        for number, wording in enumerate(notices.GRANTS + notices.MENTIONS + notices.LOOK_ALIKES):
+            yield from examples(wording, wording in notices.GRANTS, number)
+        for number, predicate in enumerate(notices.PREDICATES):
+            subject, cited = draw.choice(notices.SUBJECTS), draw.choice(["{0}", "the {0}"])
+            for negation in ("", draw.choice(notices.NEGATIONS)):
+                wording = f"{subject} is {negation} {predicate} {cited}."
+                yield from examples(wording, not negation, number)
+
+
+def _quoted_examples(
+    reader: ClaimReader, catalogue: Mapping[str, Family], draw: random.Random
+) -> Iterator[_Example]:
+    """Most of a passage states its family and no other; a scrap of it states none."""
+    for name, family in catalogue.items():
+        for words in [passage.split() for passage in family.passages] * _EXAMPLES_PER_WORDING:
+            most = draw.randint(min(len(words), max(len(words) // 2, 8)), len(words))
+            for size in (most, min(draw.randint(3, 5), len(words) - 1)):
+                start = draw.randint(0, len(words) - size)
+                for claim in reader.quotations(" ".join(words[start : start + size])):
+                    holds = size == most and claim.family == name
+                    yield _Example(claim.grams, holds, draw.randrange(_FOLDS))
+
+
+def _ordinary_examples(reader: ClaimReader, docs: DataFrame, max_paragraphs: int) -> list[_Example]:
+    """From sampled paragraphs of any length, the first claim that no template comes near."""
+
+    def is_idle(claim: Claim) -> bool:
+        return claim.best_template()[0] < 0.5
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in tokens.text_blocks(batches):
+            texts = block["text"].take(reader.may_claim(block["text"])).to_pylist()
+            idle = (filter(is_idle, reader.claims(text)) for text in texts)
+            grams = [claim.grams for claims in idle for claim in islice(claims, 1)]
+            yield pa.record_batch({"grams": pa.array(grams, pa.list_(pa.string()))})
+
     texts = document_texts(docs)
     drawn = F.broadcast(sample_of_many(texts.select("doc_id"), max_paragraphs, "doc_id"))
-    short = _paragraphs(texts.join(drawn, "doc_id")).where(F.length("text") <= _LONGEST_EXAMPLE)
-    sample = bounded_sample(short, max_paragraphs, "doc_id", "paragraph")
-    return pa.array([row["text"] for row in sample.collect()], pa.string())
-
-
-def _words(chunk: str) -> list[str]:
-    return _WORD.findall(chunk.lower().replace("licence", "license"))
-
-
-def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text and the hash of each word and each pair of neighbouring words."""
-    words = tokens.split_words(texts).refined(_words).hashed()
-    owners = words.owners
-    return (
-        np.concatenate([owners, owners[words.window_starts(2)]]),
-        np.concatenate([words.values, tokens.ngram_hashes(words, 2)]),
-    )
-
-
-def _features(texts: pa.Array, grams: np.ndarray) -> Sequences:
-    """For each text, the places of the ``grams`` that it holds: the rows of a sparse matrix."""
-    owners, hashes = _ngrams(texts)
-    places = np.minimum(np.searchsorted(grams, hashes), len(grams) - 1)
-    cells = np.sort((owners * len(grams) + places)[grams[places] == hashes])
-    owners, places = np.divmod(cells[tokens.run_starts(cells)], len(grams))
-    return Sequences(places, np.searchsorted(owners, np.arange(len(texts) + 1)))
-
-
-def _logits(present: Sequences, weights: np.ndarray) -> np.ndarray:
-    filled = present.lengths > 0
-    logits = np.tile(weights[-1], (len(filled), 1))
-    logits[filled] += np.add.reduceat(weights[present.values], present.offsets[:-1][filled])
-    return logits
-
-
-def _examples(
-    catalogue: Mapping[str, Family], prose: list[str], grams: np.ndarray, draw: random.Random
-) -> tuple[Sequences, np.ndarray]:
-    """The features and class numbers of notices in varied settings, and of unknown paragraphs."""
-    uncatalogued = Family(notices.OTHER_LICENCES, notices.LOOK_ALIKES)
-    reservation = notices.CATALOGUE[notices.RESERVED]
-    grants = [family for name, family in catalogue.items() if name != notices.RESERVED]
-
-    def notice(family: Family) -> str:
-        wording = draw.choice([*family.names, *family.passages])
-        if wording in family.names:
-            return draw.choice(notices.CITATIONS).format(wording + draw.choice(notices.VERSIONS))
-        words = wording.split()
-        return " ".join(word for word in words if len(words) < 10 or draw.random() > 0.1)
+    described = _paragraphs(texts.join(drawn, "doc_id")).mapInArrow(describe, "grams array<string>")
+    sample = bounded_sample(described.distinct(), max_paragraphs, "grams")
+    return [_Example(row.grams, False) for row in sample.collect()]
 
-    def in_setting(family: Family) -> str:
-        """A grant may stand beside a reservation, which it overrules, or beside another grant."""
-        beside = [draw.choice(prose)] if prose and draw.random() < 0.5 else []
-        if family in grants and draw.random() < 0.2:
-            beside.append(notice(draw.choice([reservation, draw.choice(grants)])))
-        return " ".join([*beside, notice(family)])
 
-    families = [uncatalogued, *catalogue.values()]
-    labels = [0, 0, *range(len(families))] * _EXAMPLES_PER_FAMILY
-    texts = [*(in_setting(families[label]) for label in labels), *prose, ""]
-    return _features(pa.array(texts), grams), np.array(labels + [0] * (len(prose) + 1))
+def _log_odds(grams: list[str], weights: dict[str, float]) -> float:
+    return sum(weights.get(gram, 0) for gram in grams)
 
 
-def _cross_entropy(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """The loss, and its gradient by the logits."""
-    log_chances, truth = log_softmax(logits), np.eye(logits.shape[1])[labels]
-    return -np.sum(log_chances * truth), np.exp(log_chances) - truth
+def _log_loss(log_odds: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """The loss, and its gradient by the log odds."""
+    return np.logaddexp(0, log_odds).sum() - log_odds[labels].sum(), sigmoid(log_odds) - labels
 
 
-def _fit_weights(
-    present: Sequences, labels: np.ndarray, n_grams: int, n_classes: int
-) -> np.ndarray:
-    owners = present.owners
+def _fit_weights(examples: Sequence[_Example]) -> dict[str, float]:
+    present = Tokens.of([example.grams for example in examples])
+    owners, labels = present.owners, np.array([example.holds for example in examples], bool)
 
-    def loss(flat: np.ndarray) -> tuple[float, np.ndarray]:
-        value, errors = _cross_entropy(_logits(present, flat.reshape(-1, n_classes)), labels)
-        by_gram = [np.bincount(present.values, error[owners], n_grams) for error in errors.T]
-        return value, np.vstack([np.transpose(by_gram), errors.sum(axis=0)]).ravel()
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        value, errors = _log_loss(np.bincount(owners, weights[present.values]), labels)
+        return value, np.bincount(present.values, errors[owners])
 
-    return minimize(loss, (n_grams + 1) * n_classes, penalty=1.0).reshape(-1, n_classes)
+    weights = minimize(loss, len(present.vocabulary), penalty=1.0)
+    return dict(zip(present.vocabulary.to_pylist(), weights.tolist()))
 
 
-def _calibrated(weights: np.ndarray, present: Sequences, labels: np.ndarray) -> np.ndarray:
-    """Scale all logits and shift the unknown class's, to suit examples that were held out."""
-    logits, is_unknown = _logits(present, weights), np.arange(weights.shape[1]) == 0
+def _calibration(held_out: list[tuple[float, bool]]) -> tuple[float, float]:
+    """The scale and the shift of log odds that suit examples which were held out (Platt, 1999)."""
+    log_odds, labels = np.reshape(held_out, (-1, 2)).T
 
     def loss(change: np.ndarray) -> tuple[float, np.ndarray]:
-        value, errors = _cross_entropy(logits * (1 + change[0]) + change[1] * is_unknown, labels)
-        return value, np.array([np.sum(errors * logits), errors[:, 0].sum()])
+        value, errors = _log_loss(log_odds * (1 + change[0]) + change[1], labels > 0)
+        return value, np.array([np.sum(errors * log_odds), errors.sum()])
 
     sharpening, shift = minimize(loss, 2, penalty=1.0)
-    calibrated = weights * (1 + sharpening)
-    calibrated[-1, 0] += shift
-    return calibrated
+    return 1 + sharpening, shift
