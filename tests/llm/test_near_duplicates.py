@@ -7,6 +7,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.samples import prose, rows_frame, with_odd_rows
+from wordwing.llm import minhash, near_duplicates
 from wordwing.llm.components import smallest_reachable
 from wordwing.llm.minhash import Similarity
 from wordwing.llm.near_duplicates import near_duplicate_classes
@@ -40,7 +41,8 @@ def test_the_limit_is_inclusive_and_short_texts_are_one_shingle(spark):
 
 
 @pytest.mark.usefixtures("in_small_pieces")
-def test_large_groups_chains_and_families_that_fall_just_short(spark):
+def test_large_groups_chains_and_families_that_fall_just_short(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_FEW_OUTSIDERS", (8, 16))
     rng = random.Random(1)
     base, template, road = prose(rng, 100), prose(rng, 100), prose(rng, 200)
     near_copies = [base[:n] + prose(rng, 1) + base[n + 1 :] for n in range(60)]
@@ -51,6 +53,25 @@ def test_large_groups_chains_and_families_that_fall_just_short(spark):
     check(spark, texts, width=2)
 
 
+def test_the_pairs_compared_in_a_family_of_near_misses_grow_linearly(spark, monkeypatch):
+    n_compared, meetings, totals = spark.sparkContext.accumulator(0), minhash._meetings, []
+
+    def counting(postings):
+        for pairs in meetings(postings):
+            n_compared.add(pairs.shape[1])
+            yield pairs
+
+    monkeypatch.setattr(minhash, "_meetings", counting)
+    template = " ".join(prose(random.Random(3), 100))
+    for size in (1000, 2000):
+        texts = [" ".join([template, *(f"{n}.{at}" for at in range(16))]) for n in range(size)]
+        docs, n_compared.value = with_odd_rows(spark, [*texts, f"{texts[7]} more"])[0], 0
+        classes = near_duplicate_classes(docs, Similarity(shingle_words=2))
+        assert_rows(classes.where("not kept").select("doc_id", "component_id"), [(size, 7)])
+        totals.append(n_compared.value)
+    assert totals[1] < 2.5 * totals[0] < 1000**2 / 2
+
+
 def test_no_documents(no_documents):
     assert near_duplicate_classes(no_documents).collect() == []
 

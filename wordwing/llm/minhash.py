@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from wordwing.functions.arrays import ranges
 from wordwing.llm import tokens
 
 SIGNATURES = (
@@ -65,6 +66,17 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def shingle_holders(
+    batches: Iterator[pa.RecordBatch], rule: Similarity
+) -> Iterator[pa.RecordBatch]:
+    """Each ``shingle`` of a block of texts, with the number ``n`` that hold it and one's id."""
+    for block in tokens.text_blocks(batches):
+        sets = shingle_sets(block["text"], rule.shingle_words)
+        shingles, first, _, counts = np.unique_all(np.concatenate(sets))
+        holders = np.repeat(block["doc_id"], list(map(len, sets)))[first]
+        yield pa.record_batch({"shingle": shingles.view(np.int64), "doc_id": holders, "n": counts})
+
+
 def sign(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
     """Turn ``doc_id`` and ``text`` into ``SIGNATURES``.
 
@@ -146,7 +158,7 @@ def _meetings(postings: pa.Table) -> Iterator[np.ndarray]:
     n_met = last - first
     cuts = tokens.run_starts(np.cumsum(n_met) // _PAIRS_AT_ONCE)
     for part in (slice(*bounds) for bounds in pairwise([*cuts, len(probes)])):
-        met = targets[tokens.ranges(first[part], n_met[part])]
+        met = targets[ranges(first[part], n_met[part])]
         yield np.stack([np.repeat(probes[part], n_met[part]), met])
 
 

@@ -10,11 +10,15 @@
    merged with one pivot only, its most typical document. That connects a large group of near
    copies at linear cost, so that the full merge, which every list gets in the end, has just the
    outsiders left to compare.
-5. Pairs with enough collisions, unless a lossless bound rules them out, are confirmed on their
+5. Documents from one template fill lists without being linked. Where a list stays crowded, each
+   document's shingles that no other one has are counted. Two documents that both have too
+   many of those cannot be linked, and skip each other as if they were connected.
+6. Pairs with enough collisions, unless a lossless bound rules them out, are confirmed on their
    whole shingle sets.
 
 Long lists are cut into tiles, and a text travels once per tile, not once per pair. No list and no
-document's number of partners is capped.
+document's number of partners is capped. A very long text is held whole in one task, and no
+documents give no rows.
 """
 
 import itertools
@@ -24,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordwing.functions.numeric import sums
 from wordwing.llm import minhash
 from wordwing.llm.components import smallest_reachable
 from wordwing.llm.corpus import document_texts
@@ -113,12 +118,10 @@ def _connect(
     roots = postings.select(F.col("doc_id").alias("high"), F.col("doc_id").alias("low")).limit(0)
     postings = postings.withColumns({"component": F.col("doc_id"), "were_outside": F.lit(None)})
     for attempt in itertools.count():
-        lists, size = work.save_and_measure(
-            _open_lists(postings, attempt),
-            postings=F.sum("n_rows"),
-            tiled=F.sum(F.col("weight") * (F.col("probe_bands") + F.col("target_bands") - 1)),
-            unfinished=F.count_if(~F.col("in_full")),
-        )
+        lists, size = _planned_lists(postings, attempt, work)
+        if size["crowded"]:
+            postings = work.save(_with_loners_as_one(postings, lists, texts, rule, work))
+            lists, size = _planned_lists(postings, attempt, work)
         if not size["postings"]:
             return roots
         planned = salted_join(postings.drop("were_outside"), lists, ["list"], counts=lists)
@@ -131,6 +134,49 @@ def _connect(
         postings = work.save(_still_open(postings, lists, roots))
 
 
+def _is_crowded() -> Column:
+    return F.col("in_full") & (F.col("n_outside") > _FEW_OUTSIDERS[1])
+
+
+def _planned_lists(postings: DataFrame, attempt: int, work: Workspace) -> tuple[DataFrame, dict]:
+    return work.save_and_measure(
+        _open_lists(postings, attempt),
+        postings=F.sum("n_rows"),
+        tiled=F.sum(F.col("weight") * (F.col("probe_bands") + F.col("target_bands") - 1)),
+        unfinished=F.count_if(~F.col("in_full")),
+        crowded=F.count_if(_is_crowded()),
+    )
+
+
+def _with_loners_as_one(
+    postings: DataFrame, lists: DataFrame, texts: DataFrame, rule: Similarity, work: Workspace
+) -> DataFrame:
+    """Give one label to the documents in crowded lists that cannot be linked with each other.
+
+    Say that u of a document's shingles are in no other of these documents, and c are. Two of them
+    share at most the mean of their c, and differ in all their u. So if each has too small a c for
+    twice its own u, they fall short of the limit. The label is the id of one such *loner* that no
+    other document of these postings has as its component.
+    """
+    crowded = lists.where(_is_crowded()).select("list", "n_rows")
+    suspects = lookup_join(postings, crowded, ["list"], counted_in="n_rows")
+    suspects = work.save(suspects.select("doc_id", "n_shingles").distinct())
+    shingles = unique_join(texts, suspects.select("doc_id"), ["doc_id"], "semi").mapInArrow(
+        partial(minhash.shingle_holders, rule=rule), "shingle bigint, doc_id bigint, n bigint"
+    )
+    holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), *sums("n"))
+    counted = suspects.join(key_counts(holders.where("n = 1"), ["doc_id"]).hint("merge"), "doc_id")
+    n_own, n_common = F.col("n_rows"), F.col("n_shingles") - F.col("n_rows")
+    loners = counted.where((100 - rule.percent) * n_common < 2 * rule.percent * n_own)
+    loners = work.save(loners.select("doc_id", F.lit(True).alias("is_loner")))
+
+    taken = postings.where("component != doc_id").select(F.col("component").alias("doc_id"))
+    label = anti_join(loners, taken.distinct()).agg(F.min("doc_id")).first()[0]
+    relabelled = F.coalesce(F.when(F.col("is_loner"), label), "component")
+    marked = unique_join(postings, loners, ["doc_id"], "left")
+    return marked.withColumn("component", relabelled).drop("is_loner")
+
+
 def _open_lists(postings: DataFrame, attempt: int) -> DataFrame:
     """The lists that span several components, each with the plan for its next merge.
 

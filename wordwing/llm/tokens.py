@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from wordwing.functions.arrays import ranges
+
 # Tasks work on about this much text at a time, which bounds their memory.
 BLOCK_BYTES = 3 * 1024 * 1024
 
@@ -140,12 +142,6 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``range(start, start + length)`` for each pair, joined into one array."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The rows that differ from the row before them in any column, the first row included."""
     changed = np.ones(len(columns[0]), bool)
