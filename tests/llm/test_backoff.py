@@ -6,9 +6,11 @@ from collections import Counter
 
 import pytest
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.llm.samples import prose, table, with_odd_rows, words_of
-from wordwing.llm import backoff
+from tests.settings import session_settings
+from wordwing.llm import backoff, tokens
+from wordwing.plans import limits
 
 
 def ngram_counts(text, order):
@@ -70,3 +72,12 @@ def test_a_model_of_nothing_backs_off_all_the_way(spark, no_documents):
         [(1, 2, 2, 3, 3 * math.log(0.4), 0.4**-1.5), (2, 0, 0, 0, 0.0, None)],
     )
     assert backoff.score_against_rest(no_documents).collect() == []
+
+
+def test_a_word_may_be_in_more_blocks_than_a_task_can_hold(spark, monkeypatch):
+    docs = table(spark, "documents", [(n, f"hot w{n % 4} hot") for n in range(30)])
+    expected = rows_of(backoff.score_against_rest(docs))
+    monkeypatch.setattr(tokens, "BLOCK_BYTES", 1)
+    tight = {limits.ROWS_PER_TASK: "20", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
+    with session_settings(spark, tight):
+        assert_rows(backoff.score_against_rest(docs), expected)

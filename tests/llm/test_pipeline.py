@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from tests.compare import assert_rows, rows_of
 from tests.llm.samples import ODD_ROWS, ODD_TEXTS, prose, table
 from wordwing.llm.corpus import TABLES
 
@@ -36,7 +37,9 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
         assert sorted(row.doc_id for row in docs.collect()) == sorted(kept), name
     for row in docs.where("doc_id >= 0").collect():
         assert (row.text, row.n_chars) == (texts[row.doc_id], len(texts[row.doc_id]))
-    assert {row.epoch for row in mix(spark, docs, folder).collect()} == {1, 2}
+    mixed = rows_of(mix(spark, docs, folder).select("doc_id", "text", "epoch"))
+    assert {epoch for _, _, epoch in mixed} == {1, 2}
+    assert_rows(corpus_pipeline.run(spark, folder).select("doc_id", "text", "epoch"), mixed)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:-1])

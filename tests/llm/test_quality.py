@@ -79,8 +79,8 @@ def test_the_first_split_is_the_best_of_all_possible_ones():
 def test_junk_is_told_from_prose_in_unlabelled_documents(spark, in_small_pieces):
     rng = random.Random(4)
     # The junk is made up for the test: one word over and over, symbols, and shouting.
-    makers = [lambda w: w[:1] * len(w), lambda w: [x + "#$" for x in w], lambda w: map(str.upper, w)]
-    makers += [lambda w: w] * 3
+    makers = [lambda w: w[:1] * len(w), lambda w: [x + "#$" for x in w]]
+    makers += [lambda w: map(str.upper, w), *[list] * 3]
     texts = [" ".join(makers[n % 6](prose(rng, rng.randrange(20, 80)))) for n in range(360)]
     docs, texts = with_odd_rows(spark, texts)
     labels = [(n, int(n % 6 >= 3)) for n in range(240)] + [(3, 1), (4, None), (None, 0), (999, 0)]

@@ -9,8 +9,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.compare import assert_rows
-from tests.llm.samples import with_odd_rows
+from tests.llm.samples import table, with_odd_rows
 from tests.settings import session_settings
+from wordwing.llm.queries import document_token_counts
 from wordwing.llm.token_counts import count_tokens
 from wordwing.plans import limits
 
@@ -63,3 +64,10 @@ def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
 
 def test_no_documents(no_documents):
     assert count_tokens(no_documents).collect() == []
+
+
+def test_a_document_is_over_the_limit_from_1025_tokens_on(spark, tmp_path):
+    docs = table(spark, "documents", [(n, " the" * n) for n in (1024, 1025)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    counts = document_token_counts(spark, str(tmp_path))
+    assert_rows(counts.select("n_tokens", "over_limit"), [(1024, False), (1025, True)])

@@ -11,7 +11,8 @@ summed per document (see ``tallies``); nothing is broadcast or collected. N-gram
 64-bit hash.
 
 Documents follow ``corpus.document_texts``; other columns are ignored. A document without words has
-a ``log_score`` of 0 and a null ``perplexity``. Where nothing was counted, N is taken as 1.
+a ``log_score`` of 0 and a null ``perplexity``. Where nothing was counted, N is taken as 1. A very
+long text is held whole in one task, and no documents give no rows.
 """
 
 from dataclasses import dataclass

@@ -13,7 +13,8 @@ words to that of their last, and a document is a walk along edges.
 
 Words are split at ASCII white space and compared unchanged. Documents follow
 ``corpus.document_texts``: a repeated row is one document, not a repeat, and other columns are
-ignored. Null, empty and short texts have no windows and stay as they are.
+ignored. Null, empty and short texts have no windows and stay as they are. A very long text is held
+whole in one task, and no documents give no rows.
 """
 
 import hashlib

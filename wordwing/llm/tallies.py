@@ -4,11 +4,12 @@ A corpus has about as many distinct long n-grams as words, and a Spark row for e
 several times the text. So n-grams travel as 64-bit keys in *parcels*. The corpus is cut into
 *blocks* of whole documents, the key space into *buckets* of equal hash ranges, and one row holds
 the distinct keys that one block has in one bucket. Grouping parcels by bucket gives the count
-table; cogrouping them with that table gives *answers*, the counts in the order of the keys; and
+table; streaming them past that table gives *answers*, the counts in the order of the keys; and
 cogrouping answers with blocks puts a count beside every n-gram.
 
-However frequent a key is, a block sends it once. Buckets are sized from the number of keys, and
-are handled in several passes so that only a part of the keys is in shuffle files at a time.
+However frequent a key is, a block sends it once, and a task has to hold only the distinct keys of
+its bucket, however many blocks there are. Buckets are sized from the number of keys, and are
+handled in several passes so that only a part of the keys is in shuffle files at a time.
 Parcels shrink as the corpus and its number of buckets grow, down to a plain row for each key.
 """
 
@@ -22,10 +23,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordwing.functions.numeric import whole_quotient
 from wordwing.llm import tokens
 from wordwing.llm.packing import pack_counts, pack_keys, unpack_counts, unpack_keys
 from wordwing.llm.tokens import Sequences
 from wordwing.plans import limits
+from wordwing.plans.shards import Answer, stream_past
 from wordwing.plans.workspace import Workspace
 
 _BLOCK = "doc_ids binary, offsets binary, vocabulary binary, words binary, n_words bigint"
@@ -62,21 +65,25 @@ class Ngrams:
     def __init__(self, texts: DataFrame, widths: tuple[int, ...], work: Workspace):
         blocks = texts.mapInArrow(_encode, _BLOCK)
         self._blocks, size = work.save_and_measure(
-            blocks.withColumn("block", F.monotonically_increasing_id()), words=F.sum("n_words")
+            blocks.withColumn("block", F.monotonically_increasing_id()),
+            words=F.sum("n_words"),
+            blocks=F.count("*"),
         )
         self._widths, self._work = widths, work
-        self.n_words = size["words"]
+        self.n_words, self._n_blocks = size["words"], size["blocks"]
         self._n_buckets = limits.tasks_for(texts.sparkSession, self.n_words * len(widths))
         self._n_passes = max(len(widths), 2)
 
     def count_table(self) -> CountTable:
         """How often each n-gram occurs."""
 
-        def count(parcels: pa.Table) -> pa.Table:
-            keys, counts = _tally(parcels)
-            whole = np.array([0, len(keys)])
-            cells = {"keys": pack_keys(keys, whole), "counts": pack_counts(counts, whole)}
-            return pa.table({"bucket": parcels["bucket"][:1]} | cells)
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = []
+            for parcels in batches:
+                held.append(parcels.select(["bucket", "keys", "counts"]))
+                if sum(batch.nbytes for batch in held) > 2 * held[0].nbytes:
+                    held = [_merged(held)]
+            yield _merged(held)
 
         def one_pass(number: int) -> DataFrame:
             parcels = self._parcels(self._n_buckets, number)
@@ -86,26 +93,33 @@ class Ngrams:
 
     def join_counts(self, table: CountTable) -> DataFrame:
         """The answers of ``table``, which may be of another corpus; 0 for what it lacks."""
+        every_bucket = table.buckets.sparkSession.range(table.n_buckets)
+        buckets = table.buckets.union(every_bucket.select("id", F.lit(b""), F.lit(b"")))
+        shard = whole_quotient("bucket", F.lit(self._n_passes)).alias("shard")
 
-        def look_up(parcels: pa.Table, bucket: pa.Table) -> pa.Table:
-            keys = unpack_keys(bucket["keys"]).values
-            return _answer(parcels, keys, unpack_counts(bucket["counts"]))
+        def load(bucket: pa.RecordBatch) -> Answer:
+            look_up = _look_up(*_tally(pa.table(bucket)))
+            return lambda parcels: iter(look_up(pa.table(parcels)).to_batches())
 
         def one_pass(number: int) -> DataFrame:
-            parcels = self._parcels(table.n_buckets, number).drop("counts").groupBy("bucket")
-            counts = table.buckets.where(F.col("bucket") % self._n_passes == number)
-            return parcels.cogroup(counts.groupBy("bucket")).applyInArrow(look_up, _ANSWER)
+            parcels = self._parcels(table.n_buckets, number).drop("counts").select("*", shard)
+            counts = buckets.where(F.col("bucket") % self._n_passes == number).select("*", shard)
+            n_shards = table.n_buckets // self._n_passes + 1
+            return stream_past(counts, parcels, n_shards, load, _ANSWER)
 
         return self._in_passes(one_pass)
 
     def own_counts(self) -> DataFrame:
-        """The same as ``join_counts(count_table())``, in one shuffle instead of two.
+        """The same as ``join_counts(count_table())``, in one shuffle instead of two if possible.
 
-        The table is partitioned as the parcels are, so each bucket is joined where it is counted.
+        A bucket has at most one parcel of each block. While a task can hold that many, each bucket
+        is joined where it is counted.
         """
+        if self._n_blocks > limits.rows_per_task(self._blocks.sparkSession):
+            return self.join_counts(self.count_table())
 
         def count_and_answer(parcels: pa.Table) -> pa.Table:
-            return _answer(parcels, *_tally(parcels))
+            return _look_up(*_tally(parcels))(parcels)
 
         def one_pass(number: int) -> DataFrame:
             parcels = self._parcels(self._n_buckets, number)
@@ -190,13 +204,25 @@ def _tally(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys[order[starts]], np.add.reduceat(unpack_counts(parcels["counts"])[order], starts)
 
 
-def _answer(parcels: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """Replace the keys of each parcel by their ``counts`` among the sorted ``keys``."""
+def _merged(parcels: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Parcels of one bucket as a single one."""
+    keys, counts = _tally(pa.Table.from_batches(parcels))
+    whole = np.array([0, len(keys)])
+    cells = [parcels[0]["bucket"].take([0]), pack_keys(keys, whole), pack_counts(counts, whole)]
+    return pa.record_batch(cells, schema=parcels[0].schema)
+
+
+def _look_up(keys: np.ndarray, counts: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    """A function that replaces the keys of parcels by their ``counts`` among sorted ``keys``."""
     keys, counts = np.append(keys, ~np.uint64(0)), np.append(counts, 0)
-    asked = unpack_keys(parcels["keys"])
-    places = np.searchsorted(keys, asked.values)
-    answers = pack_counts(counts[places] * (keys[places] == asked.values), asked.offsets)
-    return parcels.select(["block", "bucket"]).append_column("counts", answers)
+
+    def answer(parcels: pa.Table) -> pa.Table:
+        asked = unpack_keys(parcels["keys"])
+        places = np.searchsorted(keys, asked.values)
+        answers = pack_counts(counts[places] * (keys[places] == asked.values), asked.offsets)
+        return parcels.select(["block", "bucket"]).append_column("counts", answers)
+
+    return answer
 
 
 def _pack(numbers: np.ndarray) -> bytes:

@@ -6,6 +6,8 @@ pre-token frequencies, and summed.
 
 The most common pre-tokens, a bounded number, are joined by broadcast and summed before any
 shuffle. That settles most of the rows and every hot key; the rest takes a salted shuffle join.
+
+A very long text is held whole in one task, and no documents give no rows.
 """
 
 import os
