@@ -4,7 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 and works on all that the stage before it kept. All stages keep the columns that they are given.
 Rows without a ``doc_id`` go, and rows that share one are a single document, as
 ``wordwing.llm.corpus.one_row_per_id`` describes. Nulls elsewhere and empty texts pass unchanged,
-and no documents in give no documents out.
+a very long text is held whole in one task, and no documents in give no documents out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +32,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every occurrence of a repeated passage, and drop the documents that were nothing else."""
+    """Cut every occurrence of a repeated passage, and drop the documents that were nothing else.
+
+    Copies of whole documents were reduced to one before, so what still repeats is boilerplate and
+    quotation. No document has a better claim to it than another, and none keeps it.
+    """
     return repeats.without_repeats(docs, PASSAGE_WORDS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
-    return _without(docs, decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that hold a benchmark item which is too long to be there by chance."""
+    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    return _without(docs, leaks.where("not short"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
