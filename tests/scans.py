@@ -2,9 +2,6 @@
 
 from collections import Counter
 
-# Spark prunes buckets in any case, but says so only in the plan of a scan that goes by bucket.
-SHOW_BUCKETS = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
-
 
 def _nodes(plan):
     name = plan.nodeName()

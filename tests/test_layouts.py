@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.scans import SHOW_BUCKETS, plan_of, scanned
+from tests.scans import plan_of, scanned
 from tests.settings import AS_IF_HUGE, session_settings
+from wordwing.plans import limits
 from wordwing.sources import layouts
 from wordwing.sources.keyed_table import KeyedTable
 from wordwing.sources.layouts import Bucketed, Clustered, Layout
@@ -65,13 +66,32 @@ def test_scattered_keys_skip_most_files_and_row_groups_once_clustered(spark, tmp
     assert scanned(found)["rows"] <= 20 * 1000
 
 
+def test_any_number_of_keys_opens_only_the_files_of_their_ranges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.replace(keyed_rows(spark, 40_000), Clustered())
+    at_both_ends = table.read(matching=keys(spark, *range(3000), 79_998))
+    assert scanned(at_both_ends)["files"] == 2 and at_both_ends.count() == 1501
+
+
 def test_a_key_is_read_from_its_bucket_and_many_join_without_an_exchange(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(keyed_rows(spark, 32_000), Bucketed(16))
-    assert 0 < scanned(table.read(matching=keys(spark, 30_000)))["rows"] < 2500
-    with session_settings(spark, SHOW_BUCKETS):
-        assert "SelectedBucketsCount: 1 out of 16" in plan_of(table.read(matching=keys(spark, 2)))
+    assert scanned(table.read().where("value = ''"))["files"] == 16
+    assert scanned(table.read(matching=keys(spark, 30_000)))["files"] == 1
     with session_settings(spark, AS_IF_HUGE):
         many = table.read(matching=keys(spark, *range(3000)))
         assert "Bucketed: true" in plan_of(many) and plan_of(many).count("Exchange") == 1
         assert many.count() == 1500
+
+
+@pytest.mark.parametrize("n_keys", [1, 3000])
+def test_a_hot_key_is_read_by_several_tasks(spark, tmp_path, n_keys):
+    table = KeyedTable(spark, str(tmp_path), ["key", "value"])
+    hot = keyed_rows(spark, 16_000).withColumn("key", F.lit("000001"))
+    table.replace(keyed_rows(spark, 32_000).union(hot), Bucketed(16))
+    small_tasks = {limits.ROWS_PER_TASK: "2000", "spark.sql.files.maxPartitionBytes": "100k"}
+    with session_settings(spark, AS_IF_HUGE | small_tasks):
+        found = table.read(matching=keys(spark, *range(1, n_keys + 1)))
+        assert found.count() == 16_000 + n_keys // 2
+        assert found.rdd.getNumPartitions() > min(n_keys, 16)

@@ -1,8 +1,8 @@
 """Fetching scattered row keys from the flight store, which none of these lookups changes.
 
-They work on any store. On one that is clustered, up to a thousand keys are found by opening only
-the files whose range holds one, and in those only the row groups whose Bloom filter knows one.
-Larger batches are joined with the stored range of their keys.
+They work on any store. Of one that is clustered, only the files are opened whose range holds one of
+the keys. For up to a thousand keys, only those of their row groups are read whose Bloom filter
+knows one.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -123,7 +123,7 @@ def lookup_join(
 
     ``counted_in`` names a column of ``lookup`` that tells how many of ``rows`` have each key.
     """
-    lookup, small, _ = _measured(lookup)
+    lookup, small, _ = measured(lookup)
     if small:
         return rows.join(F.broadcast(lookup), list(keys), how)
     counts = lookup.select(*keys, F.col(counted_in).alias("n_rows")) if counted_in else None
@@ -135,7 +135,7 @@ def fan_out_join(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> Da
 
     Under a broadcast a row meets all matches of its key in the task that holds it.
     """
-    matches, small, size = _measured(matches, rows=F.count("*"))
+    matches, small, size = measured(matches, rows=F.count("*"))
     side = tile_side(rows.sparkSession)
     hot_keys = key_counts(matches, keys).where(F.col("n_rows") > side)
     if small and (size["rows"] <= side or hot_keys.isEmpty()):
@@ -146,7 +146,7 @@ def fan_out_join(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> Da
 def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A semi join with ``wanted`` for stored tables, whose scans also get the keys' range."""
     ranged = [name for name, kind in wanted.dtypes if kind in RANGE_TYPES]
-    wanted, small, _ = _measured(wanted.distinct())
+    wanted, small, _ = measured(wanted.distinct())
     bounds = wanted.select(*(F.array(F.min(name), F.max(name)) for name in ranged)).first()
 
     def narrow(rows: DataFrame) -> DataFrame:
@@ -181,11 +181,11 @@ def anti_join(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def unique_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on keys that cannot be hot. ``rows`` stay where they are if ``other`` measures small."""
-    other, small, _ = _measured(other)
+    other, small, _ = measured(other)
     return rows.join(other.hint("broadcast" if small else "merge"), list(keys), how)
 
 
-def _measured(table: DataFrame, **more: Column) -> tuple[DataFrame, bool, dict]:
+def measured(table: DataFrame, **more: Column) -> tuple[DataFrame, bool, dict]:
     """A table, checkpointed; whether it turned out small enough to broadcast; ``more`` measures."""
     row_bytes = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in table.schema)
     table, size = materialize_and_measure(table, bytes=F.expr(f"sum({row_bytes})"), **more)

@@ -11,17 +11,16 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordwing.plans.scratch import materialize
 from wordwing.plans.skew import key_filter
-from wordwing.sources import files, layouts
-from wordwing.sources.layouts import Folder, Layout, layout_of
+from wordwing.sources import files
+from wordwing.sources.layouts import Bucketed, Clustered, Folder, Layout, Wanted, layout_of
 
 # Change folders are merged into the base when they have grown to this share of its size,
 MAX_CHANGE_SHARE = 0.25
@@ -109,7 +108,7 @@ class KeyedTable:
         With ``matching``, which has some of the key columns, only the rows with those values. The
         work then follows their number: files outside their range are skipped, and the others are
         filtered where they lie unless the values are too many to broadcast. The ``layouts`` that
-        are made for it also skip what lies between a few values of the first key.
+        are made for it also skip what lies between the values of the first key.
         """
         commit = self.existing_commit(version)
         return _live(self._overlay([commit.base, *commit.changes], commit, matching))
@@ -178,21 +177,15 @@ class KeyedTable:
         commits = [self.commit(later) for later in range(version + 1, self.version() + 1)]
         if not all(commit.upserted for commit in commits):
             return None
-        # The layout may have changed on the way, and any folder can be read as a plain one.
-        plain = commits[-1].followed_by(layout={})
-        return self._overlay([commit.upserted for commit in commits], plain)
+        return self._overlay([commit.upserted for commit in commits], commits[-1])
 
     def _overlay(
         self, names: list[str], commit: Commit, matching: DataFrame | None = None
     ) -> DataFrame:
         """For every matching key, its rows or its marker in the last of the folders to hold it."""
-        layout = layout_of(**commit.layout)
         schema = StructType.fromJson(commit.schema).add(_DELETED, "boolean")
-        probes, narrow = self._selection(matching, layout)
-        oldest, *later = (
-            narrow(_conform(layout.scan(self._folder(name), schema, probes), schema.jsonValue()))
-            for name in names
-        )
+        scan = self._scanner(layout_of(**commit.layout), schema, matching)
+        oldest, *later = (_conform(scan(self._folder(name)), schema.jsonValue()) for name in names)
         if not (later and self.keys):
             return reduce(DataFrame.union, later, oldest)
         changes = reduce(
@@ -204,21 +197,16 @@ class KeyedTable:
             changes = changes.withColumn("_age", place).where(F.col("_age") == 1)
         return changes.drop("_age").unionByName(kept)
 
-    def _selection(
-        self, matching: DataFrame | None, layout: Layout
-    ) -> tuple[list | None, Callable[[DataFrame], DataFrame]]:
-        """The probes for a layout, if there are few enough, and the filter for what it reads."""
+    def _scanner(
+        self, layout: Layout, schema: StructType, matching: DataFrame | None
+    ) -> Callable[[Folder], DataFrame]:
+        """How to read the matching rows of a folder."""
         if matching is None:
-            return None, lambda rows: rows
-        key = self.keys[0]
-        if not (layout.takes_probes and matching.columns == [key]):
-            return None, key_filter(matching)
-        wanted = materialize(matching.dropna().distinct())
-        probes = [value for (value,) in wanted.take(layouts.MAX_PROBES + 1)]
-        if len(probes) > layouts.MAX_PROBES:
-            return None, key_filter(wanted)
-        is_wanted = F.col(key).isin(probes)
-        return probes, lambda rows: rows.where(is_wanted)
+            return lambda folder: folder.read(schema)
+        if isinstance(layout, Bucketed | Clustered) and matching.columns == [self.keys[0]]:
+            return partial(layout.find, schema=schema, wanted=Wanted(matching))
+        narrow = key_filter(matching)
+        return lambda folder: narrow(folder.read(schema))
 
     def _write(self, rows: DataFrame, layout: Layout) -> str:
         name = uuid.uuid4().hex

@@ -1,8 +1,4 @@
-"""Ways to arrange a folder of Parquet files so that a read of some keys skips most of it.
-
-A read of a few values of the first key column hands them to the layout as ``probes``, and filters
-by them as literals, which is what Spark needs to prune buckets and to ask Bloom filters.
-"""
+"""Ways to arrange a folder of Parquet files so that a read of some keys skips most of it."""
 
 import uuid
 from collections.abc import Iterator, Sequence
@@ -10,17 +6,21 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordwing.plans import limits
+from wordwing.plans.ordering import running_totals
+from wordwing.plans.skew import lookup_join, measured
 from wordwing.sources import files
 
-# The most values that are looked up as literals. More are joined.
+# The most values that are looked up as literals, which Parquet can test row groups against.
 MAX_PROBES = 1000
+# A bucket is hot if it is this many times as large as the average one.
+HOT_BUCKET = 4
 # The lowest and highest key of each file. Spark does not take this folder for data.
-RANGES = "_ranges"
+_RANGES = "_ranges/files"
 
 
 @dataclass(frozen=True)
@@ -32,42 +32,50 @@ class Folder:
     keys: Sequence[str]
     partition_by: Sequence[str] = ()
 
+    def read(self, schema: StructType) -> DataFrame:
+        """All rows, whatever their layout."""
+        return self.spark.read.schema(schema).parquet(self.path)
+
+
+class Wanted:
+    """The distinct ``values`` of a table of one column; also as ``probes`` if they are few."""
+
+    def __init__(self, values: DataFrame):
+        (self.column,) = values.columns
+        self.values, small, size = measured(values.dropna().distinct(), n=F.count("*"))
+        few = size["n"] <= MAX_PROBES
+        self.probes = [value for (value,) in self.values.collect()] if few else None
+        self.can_travel = few or small
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the values. They stay put if the values ``can_travel``."""
+        if self.probes is not None:
+            return rows.where(F.col(self.column).isin(self.probes))
+        values = self.values.hint("broadcast" if self.can_travel else "merge")
+        return rows.join(values, self.column, "semi")
+
 
 @dataclass(frozen=True)
 class Layout:
     """Every task writes the rows that it has, sorted. That takes no shuffle and serves ranges."""
 
-    takes_probes = False
-
     def write(self, rows: DataFrame, folder: Folder) -> None:
         """Write a new folder."""
-        self._sorted_writer(rows, folder).parquet(folder.path)
-
-    def scan(self, folder: Folder, schema: StructType, probes: list | None = None) -> DataFrame:
-        """The folder's rows; with ``probes``, at least those that have one of them."""
-        return folder.spark.read.schema(schema).parquet(folder.path)
+        _sorted_writer(rows, folder).parquet(folder.path)
 
     def describe(self) -> dict:
         """What ``layout_of`` needs to restore the layout."""
         return {"kind": type(self).__name__, **asdict(self)}
 
-    @staticmethod
-    def _sorted_writer(rows: DataFrame, folder: Folder) -> DataFrameWriter:
-        order = [*folder.partition_by, *folder.keys]
-        in_order = rows.sortWithinPartitions(*order) if order else rows
-        return in_order.write.partitionBy(*folder.partition_by)
-
 
 @dataclass(frozen=True)
 class Clustered(Layout):
     """Files of separate key ranges, whose row groups have Bloom filters; for scattered keys.
 
-    A list of the ranges tells which files to open at all, and in those the filters tell which row
-    groups to read. They take four bytes a key and let about one absent key in 30,000 through.
+    The filters take four bytes a key, and are sized for one false hit in 100,000.
     """
 
     rows_per_group: int = 32_768
-    takes_probes = True
 
     def write(self, rows: DataFrame, folder: Folder) -> None:
         key = folder.keys[0]
@@ -79,35 +87,35 @@ class Clustered(Layout):
             f"parquet.bloom.filter.fpp#{key}": "0.00001",
         }
         ranged = rows.repartitionByRange(*folder.keys)
-        self._sorted_writer(ranged, folder).options(**options).parquet(folder.path)
+        _sorted_writer(ranged, folder).options(**options).parquet(folder.path)
         name = folder.path.rpartition("/")[2]
         file = F.substring_index("_metadata.file_path", f"/{name}/", -1).alias("file")
-        ranges = self.scan(folder, rows.schema).groupBy(file).agg(F.min(key), F.max(key))
-        ranges.toDF("file", "low", "high").write.parquet(f"{folder.path}/{RANGES}/files")
+        ranges = folder.read(rows.schema).groupBy(file).agg(F.min(key), F.max(key))
+        ranges.toDF("file", "low", "high").write.parquet(f"{folder.path}/{_RANGES}")
+
+    def find(self, folder: Folder, schema: StructType, wanted: Wanted) -> DataFrame:
+        """The rows with the wanted first keys, from just the files whose range holds one.
 
-    def scan(self, folder: Folder, schema: StructType, probes: list | None = None) -> DataFrame:
-        if probes is None:
-            return super().scan(folder, schema)
-        spark, kind = folder.spark, schema[folder.keys[0]].dataType.simpleString()
+        Of those files, probes read only the row groups whose Bloom filter knows one.
+        """
+        spark, kind = folder.spark, schema[wanted.column].dataType.simpleString()
         reader = spark.read.schema(f"file string, low {kind}, high {kind}")
-        ranges = reader.parquet(f"{folder.path}/{RANGES}/files")
-        is_hit = F.exists(F.lit(probes), lambda key: key.between(F.col("low"), F.col("high")))
-        paths = [f"{folder.path}/{unquote(hit.file)}" for hit in ranges.where(is_hit).collect()]
-        if not paths:
+        hits = _holding_any(reader.parquet(f"{folder.path}/{_RANGES}"), wanted).collect()
+        if not hits:
             return spark.createDataFrame([], schema).limit(0)
-        return spark.read.schema(schema).option("basePath", folder.path).parquet(*paths)
+        paths = (f"{folder.path}/{unquote(hit.file)}" for hit in hits)
+        reader = spark.read.schema(schema).option("basePath", folder.path)
+        return wanted.narrow(reader.parquet(*paths))
 
 
 @dataclass(frozen=True)
 class Bucketed(Layout):
     """Spark's hash buckets of the first key, each sorted; for tables without partitions.
 
-    A value is read from its own bucket alone, and a join on that column does not shuffle the table.
-    A hot bucket is written by several tasks, and read by several unless a join needs it whole.
+    A hot bucket is written by several tasks, and read by several too.
     """
 
     n_buckets: int
-    takes_probes = True
 
     @classmethod
     def for_entries(cls, spark: SparkSession, n_entries: int) -> "Bucketed":
@@ -117,19 +125,47 @@ class Bucketed(Layout):
 
     def write(self, rows: DataFrame, folder: Folder) -> None:
         key = folder.keys[0]
-        marked = rows.withColumn("_bucket", F.pmod(F.hash(key), self.n_buckets))
-        dealt = marked.hint("rebalance", "_bucket").drop("_bucket")
-        writer = dealt.write.bucketBy(self.n_buckets, key).sortBy(*folder.keys)
+        dealt = rows.withColumn("_bucket", self._bucket_of(key)).hint("rebalance", "_bucket")
+        writer = dealt.drop("_bucket").write.bucketBy(self.n_buckets, key).sortBy(*folder.keys)
         with _catalog_name(folder.spark) as name:
-            writer.saveAsTable(name, "parquet", path=_absolute(folder))
-
-    def scan(self, folder: Folder, schema: StructType, probes: list | None = None) -> DataFrame:
+            writer.saveAsTable(name, "parquet", path=files.qualified(folder.spark, folder.path))
+
+    def find(self, folder: Folder, schema: StructType, wanted: Wanted) -> DataFrame:
+        """The rows with the wanted first keys, from just their buckets and without a shuffle.
+
+        Keys that are too many to travel to every task are sent to their buckets, a task for each.
+        Hot buckets are kept out of that join, and meet their own keys apart.
+        """
+        bucket = self._bucket_of(wanted.column)
+        if wanted.can_travel:
+            needed = [number for (number,) in wanted.values.select(bucket).distinct().collect()]
+            return wanted.narrow(_of_buckets(folder.read(schema), needed))
+        hot = self._hot_buckets(folder)
+        others = set(range(self.n_buckets)).difference(hot)
+        found = wanted.narrow(_of_buckets(self._by_bucket(folder, schema), others))
+        if not hot:
+            return found
+        rows, keys = _of_buckets(folder.read(schema), hot), wanted.values.where(bucket.isin(hot))
+        return found.unionByName(lookup_join(rows, keys, [wanted.column]))
+
+    def _bucket_of(self, key: str) -> Column:
+        return F.pmod(F.hash(key), self.n_buckets)
+
+    def _hot_buckets(self, folder: Folder) -> list[int]:
+        listing = folder.spark.read.format("binaryFile").load(folder.path)
+        sizes = dict(listing.groupBy(F.expr(_bucket_sql("path"))).agg(F.sum("length")).collect())
+        limit = HOT_BUCKET * sum(sizes.values()) / self.n_buckets
+        return [bucket for bucket, size in sizes.items() if bucket is not None and size > limit]
+
+    def _by_bucket(self, folder: Folder, schema: StructType) -> DataFrame:
+        """The rows in such a way that Spark knows how they are partitioned."""
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-        location = _absolute(folder).replace("\\", "\\\\").replace("'", "\\'")
+        location = files.qualified(folder.spark, folder.path)
+        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         with _catalog_name(folder.spark) as name:
             folder.spark.sql(
                 f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{folder.keys[0]}`)"
-                f" INTO {self.n_buckets} BUCKETS LOCATION '{location}'"
+                f" INTO {self.n_buckets} BUCKETS LOCATION '{quoted}'"
             )
             return folder.spark.table(name)
 
@@ -139,9 +175,36 @@ def layout_of(kind: str = "Layout", **settings) -> Layout:
     return {known.__name__: known for known in (Layout, Clustered, Bucketed)}[kind](**settings)
 
 
-def _absolute(folder: Folder) -> str:
-    """The catalog would look for a relative path in the warehouse."""
-    return files.qualified(folder.spark, folder.path)
+def _sorted_writer(rows: DataFrame, folder: Folder) -> DataFrameWriter:
+    order = [*folder.partition_by, *folder.keys]
+    in_order = rows.sortWithinPartitions(*order) if order else rows
+    return in_order.write.partitionBy(*folder.partition_by)
+
+
+def _holding_any(ranges: DataFrame, wanted: Wanted) -> DataFrame:
+    """Each ``file`` with a wanted value between its ``low`` and its ``high``.
+
+    Many values are sorted in among those ends. A range holds one if their count rises within it.
+    """
+    low, high = F.col("low"), F.col("high")
+    if wanted.probes is not None:
+        return ranges.where(F.exists(F.lit(wanted.probes), lambda key: key.between(low, high)))
+    ends = ranges.select("file", low, F.lit(-1)).union(ranges.select("file", high, F.lit(1)))
+    marks = ends.union(wanted.values.select(F.lit(None), "*", F.lit(0))).toDF("file", "key", "side")
+    is_value = (F.col("side") == 0).cast("int")
+    counted = running_totals(marks, [], ["key", "side", "file"], {"n": is_value}).dropna()
+    return counted.groupBy("file").agg((F.max("n") > F.min("n")).alias("rises")).where("rises")
+
+
+def _bucket_sql(path: str) -> str:
+    """The bucket of a file, which Spark puts at the end of its name."""
+    return f"try_cast(regexp_extract({path}, '_([0-9]+)[.][^_/]*$') as int)"
+
+
+def _of_buckets(scan: DataFrame, buckets: Sequence[int] | set[int]) -> DataFrame:
+    """Leave all other files out of a scan. One text is far quicker to pass than many literals."""
+    listed = ", ".join(map(str, [-1, *buckets]))
+    return scan.where(f"{_bucket_sql('_metadata.file_name')} in ({listed})")
 
 
 @contextmanager
