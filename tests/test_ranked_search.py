@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows_of
 from tests.faults import Stopped, stop_before_commit
 from tests.samples import add_rows, text_files
-from tests.scans import SHOW_BUCKETS, plan_of
+from tests.scans import scanned
 from tests.settings import session_settings
 from wordwing import cli
 from wordwing.jobs import editable_index
@@ -82,10 +82,11 @@ def dump(tmp_path, documents):
     return text_files(tmp_path / "dump", dump=map("\t".join, documents))
 
 
-def test_postings_equal_a_rebuild_after_every_batch_of_edits(spark, tmp_path, dump, documents):
+def test_postings_equal_a_rebuild_after_all_edits(spark, tmp_path, monkeypatch, dump, documents):
+    monkeypatch.setattr("wordwing.sources.keyed_table.MAX_CHANGE_SHARE", 1)
     rng, path = random.Random(5), f"{tmp_path}/index"
     editable_index.create_index(spark, dump, path, postings_only=True)
-    for batch, size in enumerate((1, 3, 150)):
+    for batch, size in enumerate((3, 150, 2)):
         bodies = {str(rng.randrange(330)): skewed_text(rng, n % 9) or None for n in range(size)}
         rows = [(batch * 1000 + n, key, NOON, body) for n, (key, body) in enumerate(bodies.items())]
         edits = add_rows(tmp_path, "doc_edits", rows)
@@ -101,7 +102,7 @@ def test_postings_equal_a_rebuild_after_every_batch_of_edits(spark, tmp_path, du
 
     postings = KeyedTable(spark, f"{path}/postings", posting_blocks.KEY)
     editable_index.apply_edits(spark, edits, path)
-    assert postings.version() == 4
+    assert postings.version() == 4 and postings.commit().changes
     phrases = ["bbg", "bcd ggg bbf"]
     searches = add_rows(tmp_path, "searches", [(n, NOON, text) for n, text in enumerate(phrases)])
     cli.main(["rank-searches", path, searches, "--n-results", "3", "--save", f"{tmp_path}/hits"])
@@ -111,19 +112,31 @@ def test_postings_equal_a_rebuild_after_every_batch_of_edits(spark, tmp_path, du
 def test_a_list_is_refilled_from_its_own_bucket(spark, tmp_path, monkeypatch):
     path, lines = f"{tmp_path}/index", [f"{n:03}\tcat {TERMS[n]}" for n in range(120)]
     editable_index.create_index(spark, text_files(tmp_path / "dump", dump=lines), path)
-    plans, read = [], KeyedTable.read
+    reads, read = [], KeyedTable.read
 
     def recording(table, version=None, matching=None):
         rows = read(table, version, matching)
-        plans.append((table.path.rpartition("/")[2], matching is not None, plan_of(rows)))
+        reads.append((table.path.rpartition("/")[2], matching is not None, rows))
         return rows
 
     edits = add_rows(tmp_path, "doc_edits", [(n, f"{n:03}", NOON, None) for n in range(45)])
-    with monkeypatch.context() as patched, session_settings(spark, SHOW_BUCKETS):
+    with monkeypatch.context() as patched:
         patched.setattr(KeyedTable, "read", recording)
         editable_index.merge_edits(spark.read.parquet(edits), path)
-    assert all(narrowed for _, narrowed, _ in plans)
-    assert plans[-1][0] == "postings" and "SelectedBucketsCount: 1 out of 8" in plans[-1][2]
+    assert all(narrowed for _, narrowed, _ in reads)
+    name, _, refill = reads[-1]
+    postings = KeyedTable(spark, f"{path}/postings", posting_blocks.KEY)
+    assert name == "postings" and scanned(refill)["files"] == 1 + len(postings.commit().changes)
     rest = text_files(tmp_path / "rest", dump=lines[45:])
     rebuilt = editable_index.create_index(spark, rest, f"{tmp_path}/rebuilt", postings_only=True)
     assert_rows(editable_index.read_index(spark, path), rows_of(rebuilt))
+
+
+def test_an_index_that_grows_by_edits_gets_more_buckets(spark, tmp_path):
+    path = f"{tmp_path}/index"
+    editable_index.create_index(spark, text_files(tmp_path / "dump", dump=[]), path)
+    edits = add_rows(tmp_path, "doc_edits", [(n, str(n), NOON, " ".join(TERMS)) for n in range(13)])
+    with session_settings(spark, {limits.ROWS_PER_TASK: "5"}):
+        assert editable_index.apply_edits(spark, edits, path).count() == len(TERMS)
+    assert KeyedTable(spark, f"{path}/postings", ["term"]).commit().layout["n_buckets"] == 20
+    assert editable_index.read_postings(spark, path, ("bcd",)).count() == 13

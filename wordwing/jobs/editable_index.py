@@ -11,13 +11,15 @@ import logging
 from functools import cache, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordwing.functions.numeric import sum_or_zero
 from wordwing.functions.text import STANDARD_ANALYZER, Analyzer
 from wordwing.operators import block_max, index, posting_blocks, search, term_lists
 from wordwing.plans.ordering import latest_per_key
 from wordwing.plans.scratch import materialize, materialize_and_measure
+from wordwing.plans.workspace import workspace
 from wordwing.sources.documents import read_documents
 from wordwing.sources.keyed_table import KeyedTable
 from wordwing.sources.layouts import Bucketed
@@ -33,11 +35,11 @@ class _Tables(NamedTuple):
 
 
 class _Edited(NamedTuple):
-    """The documents that edits took out and put in, and by how many the corpus grew."""
+    """The documents that edits took out and put in, and by how much they changed the ``_size``."""
 
     removed: DataFrame
     added: DataFrame
-    growth: int
+    growth: dict[str, int]
 
 
 def _tables(spark: SparkSession, index_path: str) -> _Tables:
@@ -143,7 +145,10 @@ def rank_searches(
     def answer(phrases: DataFrame) -> DataFrame:
         asked = materialize(search.phrase_terms(phrases, analyzer).toDF("search", "term"))
         blocks = postings.read(commit.version, matching=asked.select("term"))
-        ranking = block_max.best_documents(blocks, commit.notes["n_docs"], asked, n_results)
+        with workspace(spark) as work:
+            # The search reads the blocks several times, and edits are laid over them just once.
+            blocks = work.save(blocks) if commit.changes else blocks
+            ranking = block_max.best_documents(blocks, commit.notes["n_docs"], asked, n_results)
         log.info("skipped %d of %d blocks of postings", ranking.n_skipped, ranking.n_blocks)
         return ranking.hits.withColumnRenamed("search", "digest")
 
@@ -177,7 +182,8 @@ def _catch_up(tables: _Tables) -> None:
         if noted.get("reflects") == commit.version:
             continue
         if edited := edited_since(noted.get("reflects", 0)):
-            revise(tables, edited, reflects=commit.version, n_docs=noted["n_docs"] + edited.growth)
+            size = {name: noted[name] + growth for name, growth in edited.growth.items()}
+            revise(tables, edited, reflects=commit.version, **size)
         else:
             rebuild(tables, reflects=commit.version, analyzer=commit.notes["analyzer"])
 
@@ -190,20 +196,26 @@ def _edited_since(documents: KeyedTable, version: int) -> _Edited | None:
     earlier = _present(documents.read(version, matching=edited.select("doc_key")))
     changed, growth = materialize_and_measure(
         earlier.withColumn("sign", F.lit(-1)).union(_present(edited).withColumn("sign", F.lit(1))),
-        n_docs=F.sum("sign"),
+        **_size(F.col("sign")),
     )
-    return _Edited(changed.where("sign < 0"), changed.where("sign > 0"), growth["n_docs"])
+    return _Edited(changed.where("sign < 0"), changed.where("sign > 0"), growth)
 
 
 def _rebuild_postings(tables: _Tables, **notes) -> None:
     current = _present(tables.documents.read())
-    n_docs, n_postings = current.agg(F.count("*"), F.sum(F.size("counts.freq"))).first()
-    layout = Bucketed.for_entries(current.sparkSession, n_postings or 0)
-    tables.postings.replace(posting_blocks.build(current), layout, n_docs=n_docs, **notes)
+    size = current.agg(*(total.alias(name) for name, total in _size(F.lit(1)).items())).first()
+    layout = Bucketed.for_entries(current.sparkSession, size.n_postings)
+    tables.postings.replace(posting_blocks.build(current), layout, **size.asDict(), **notes)
 
 
 def _revise_postings(tables: _Tables, edited: _Edited, **notes) -> None:
-    """Added documents have blocks of their own, so only removed ones change stored rows."""
+    """Added documents have blocks of their own, so only removed ones change stored rows.
+
+    An index that has outgrown its buckets twice over gets more of them first.
+    """
+    fitting = Bucketed.for_entries(edited.added.sparkSession, notes["n_postings"])
+    if fitting.n_buckets >= 2 * tables.postings.commit().layout["n_buckets"]:
+        tables.postings.rearrange(fitting)
     listing = tables.postings.read(matching=posting_blocks.keys_of(edited.removed))
     thinned = materialize(posting_blocks.without(listing, edited.removed))
     rows = thinned.where("df > 0").union(posting_blocks.build(edited.added))
@@ -212,7 +224,7 @@ def _revise_postings(tables: _Tables, edited: _Edited, **notes) -> None:
 
 def _rebuild_lists(tables: _Tables, **notes) -> None:
     lists = _lists(posting_blocks.postings(tables.postings.read()))
-    tables.terms.replace(lists, n_docs=tables.postings.notes()["n_docs"], **notes)
+    tables.terms.replace(lists, **tables.postings.notes() | notes)
 
 
 def _revise_lists(tables: _Tables, edited: _Edited, **notes) -> None:
@@ -230,6 +242,10 @@ def _revise_lists(tables: _Tables, edited: _Edited, **notes) -> None:
     tables.terms.upsert(rows, **notes)
 
 
+def _size(sign: Column) -> dict[str, Column]:
+    return {"n_docs": sum_or_zero(sign), "n_postings": sum_or_zero(sign * F.size("counts.freq"))}
+
+
 def _present(documents: DataFrame) -> DataFrame:
     return documents.where(~F.col("deleted")).select("doc_no", "doc_key", "counts")
 

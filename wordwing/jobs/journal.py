@@ -4,7 +4,7 @@ A journal beside the store keeps each file's last write to every row key, and th
 jobs had left under those keys. The store holds each key's latest write that is still ``live``.
 Loading and withdrawing both change the journal first, and then the store in a single commit, which
 notes the journal's version. So a run that stopped in between is finished by the next, and only the
-keys concerned are ever read. Replacing the store starts a new journal.
+rows of the keys concerned are moved. Replacing the store starts a new journal.
 """
 
 import logging
