@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordwing.functions.evaluation import let
+from wordwing.functions.evaluation import let, once
 from wordwing.functions.numeric import or_zero
 from wordwing.functions.text import STANDARD_ANALYZER, Analyzer
+from wordwing.plans import limits
 
 # A chunk has 2**6 words, and a word 2**6 bits.
 _SHIFT = 6
@@ -31,8 +32,8 @@ def term_bitmaps(documents: DataFrame, analyzer: Analyzer = STANDARD_ANALYZER) -
     """
     terms = F.array_append(F.array_distinct(analyzer.terms("text")), EVERY_DOCUMENT)
     chunk = F.shiftright("line_id", 2 * _SHIFT).alias("chunk")
-    placed = documents.select("line_id", chunk, terms.alias("terms")).repartition("chunk")
-    bits = placed.select(
+    split = documents.select("line_id", chunk, once(terms).alias("terms"))
+    bits = split.repartition(limits.task_count(documents.sparkSession), "chunk").select(
         F.explode("terms").alias("term"),
         "chunk",
         F.pmod(word_of("line_id"), _WIDTH).cast("int").alias("place"),

@@ -161,13 +161,15 @@ def _cheapest_split(
         joined[match["start"]].append((match["start"] + match["length"], match["cost"]))
     rest, ends = [0] * (len(text) + 1), [0] * len(text)
     for start in reversed(range(len(text))):
-        options = [(start + 1, unknown_cost), *joined.get(start, ())]
-        for end in range(start + 1, len(text) + 1):
-            if (cost := known.get(text[start:end])) is None:
-                break
-            options.append((end, cost))
-        rest[start], minus_end = min([(cost + rest[end], -end) for end, cost in options])
-        ends[start] = -minus_end
+        least, best_end, end = unknown_cost + rest[start + 1], start + 1, start + 1
+        while end < len(rest) and (cost := known.get(text[start:end])) is not None:
+            if cost + rest[end] <= least:
+                least, best_end = cost + rest[end], end
+            end += 1
+        for end, cost in joined.get(start, ()):
+            if (cost + rest[end], best_end) < (least, end):
+                least, best_end = cost + rest[end], end
+        rest[start], ends[start] = least, best_end
     pieces, start = [], 0
     while start < len(text):
         pieces.append(text[start : ends[start]])

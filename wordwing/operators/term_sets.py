@@ -6,7 +6,8 @@ of one long document give one set rather than all of its subsets.
 
 A pass counts, for all growing sets at once, how many of their documents hold each further term.
 Documents are cut into shards of bitmaps and the counts are added up, so that no task ever holds all
-documents of a term. Passes go on until no set can grow.
+documents of a term. Passes go on until no set can grow. A set carries the terms that are frequent
+with it, which are at most those of an average document divided by the share that is asked for.
 """
 
 import math
@@ -77,7 +78,7 @@ def closed_term_sets(
         passes.append(closed.select("items", "support"))
         if not size["pairs"]:
             return _spelled(reduce(DataFrame.union, passes), items)
-        grown = materialize(_grown(closed))
+        grown = _grown(closed)
         counts = _count_others(grown, words, n_shards, size["pairs"]).where(F.col("count") >= least)
         counted = grown.join(counts.groupBy("set_id").agg(further).hint("merge"), "set_id", "left")
         counted = counted.withColumn("further", F.coalesce("further", F.array()))
