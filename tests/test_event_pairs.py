@@ -1,11 +1,12 @@
 """The join of the two event streams against the batch join, across stops and with late events."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.faults import stop_before_commit
 from tests.samples import add_rows, awkward_tables
 from tests.settings import session_settings
@@ -56,3 +57,21 @@ def test_closed_days_leave_the_state_and_their_events_are_reported(spark, tmp_pa
     pairs = events.read_event_pairs(spark, f"{tmp_path}/out").select("view_id", "purchase_id")
     assert_rows(pairs, [(3, -1), (2, -4), (7, -2), (7, -4)])
     assert_rows(events.read_late_events(spark, f"{tmp_path}/out"), late)
+
+
+def test_every_event_either_gets_all_its_pairs_or_is_reported_late(spark, tmp_path, deliver):
+    rng = random.Random(8)
+
+    def event(n):
+        ts = datetime(2024, 1, 1) + timedelta(days=n // 60, hours=rng.uniform(-72, 24))
+        return n, ts, rng.randrange(2), rng.choice(["view", "purchase"]), 1.0
+
+    rows = list(map(event, range(300)))
+    for start in range(0, 240, 60):
+        add_rows(tmp_path, "events", rows[start : start + 60])
+    deliver(rows[240:], "2 hours", pace=Pace(files_per_batch=1))
+    late = rows_of(events.read_late_events(spark, f"{tmp_path}/out"))
+    add_rows(tmp_path / "in_time", "events", [row for row in rows if row not in late])
+    pairs = events.read_event_pairs(spark, f"{tmp_path}/out")
+    assert len(late) > 10
+    assert_matches_sql(pairs, tmp_path / "in_time", EVENT_PAIRS_SQL)
