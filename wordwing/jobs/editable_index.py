@@ -1,10 +1,11 @@
 """An index that takes new, changed and deleted documents without splitting old text again.
 
-It is three keyed tables. ``documents`` is the forward index, with a marker row for a deleted id.
-``postings`` has every posting, in blocks that are bucketed by term. ``terms`` has each term's
-``df`` and best documents. The last two each note the number of documents and the version of
-``documents`` that they reflect. A reader needs only one of them, so it sees the old index or the
-new one, and a run that stopped between the writes is made good by the next.
+It is three keyed tables. ``documents`` is the forward index, clustered by id, with a marker row for
+a deleted one. ``postings`` has every posting, in blocks that are bucketed by term. An edit reads
+only its own documents and their terms' buckets. ``terms`` has each term's ``df`` and best
+documents. The last two each note the number of documents and the version of ``documents`` that they
+reflect. A reader needs only one of them, so it sees the old index or the new one, and a run that
+stopped between the writes is made good by the next.
 """
 
 import logging
@@ -22,7 +23,7 @@ from wordwing.plans.scratch import materialize, materialize_and_measure
 from wordwing.plans.workspace import workspace
 from wordwing.sources.documents import read_documents
 from wordwing.sources.keyed_table import KeyedTable
-from wordwing.sources.layouts import Bucketed
+from wordwing.sources.layouts import Bucketed, Clustered
 from wordwing.sources.tables import column_of, read_as
 
 log = logging.getLogger(__name__)
@@ -74,7 +75,7 @@ def create_index(
         posting_blocks.numbered(index.forward_index(dump, analyzer)), last_no=F.max("doc_no")
     )
     settings = {"analyzer": analyzer.to_json(), "postings_only": postings_only}
-    tables.documents.replace(forward, **settings, **size)
+    tables.documents.replace(forward, Clustered(rows_per_group=4096), **settings, **size)
     _catch_up(tables)
     return read_index(spark, index_path)
 

@@ -201,12 +201,15 @@ class KeyedTable:
         self, layout: Layout, schema: StructType, matching: DataFrame | None
     ) -> Callable[[Folder], DataFrame]:
         """How to read the matching rows of a folder."""
+        scan, first_key = partial(Folder.read, schema=schema), list(self.keys[:1])
         if matching is None:
-            return lambda folder: folder.read(schema)
-        if isinstance(layout, Bucketed | Clustered) and matching.columns == [self.keys[0]]:
-            return partial(layout.find, schema=schema, wanted=Wanted(matching))
+            return scan
+        if isinstance(layout, Bucketed | Clustered) and first_key[0] in matching.columns:
+            scan = partial(layout.find, schema=schema, wanted=Wanted(matching.select(first_key)))
+            if matching.columns == first_key:
+                return scan
         narrow = key_filter(matching)
-        return lambda folder: narrow(folder.read(schema))
+        return lambda folder: narrow(scan(folder))
 
     def _write(self, rows: DataFrame, layout: Layout) -> str:
         name = uuid.uuid4().hex

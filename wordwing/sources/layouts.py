@@ -1,6 +1,7 @@
 """Ways to arrange a folder of Parquet files so that a read of some keys skips most of it."""
 
 import uuid
+from bisect import bisect, bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -38,20 +39,20 @@ class Folder:
 
 
 class Wanted:
-    """The distinct ``values`` of a table of one column; also as ``probes`` if they are few."""
+    """The distinct ``values`` of a table of one column, also ``listed`` if they measure small."""
 
     def __init__(self, values: DataFrame):
         (self.column,) = values.columns
         self.values, small, size = measured(values.dropna().distinct(), n=F.count("*"))
-        few = size["n"] <= MAX_PROBES
-        self.probes = [value for (value,) in self.values.collect()] if few else None
-        self.can_travel = few or small
+        self._few, self.listed = size["n"] <= MAX_PROBES, None
+        if self._few or small:
+            self.listed = sorted(self.values.toArrow()[0].to_pylist())
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the values. They stay put if the values ``can_travel``."""
-        if self.probes is not None:
-            return rows.where(F.col(self.column).isin(self.probes))
-        values = self.values.hint("broadcast" if self.can_travel else "merge")
+        """The rows that have one of the values. They stay put if the values are ``listed``."""
+        if self._few:
+            return rows.where(F.col(self.column).isin(self.listed))
+        values = self.values.hint("merge" if self.listed is None else "broadcast")
         return rows.join(values, self.column, "semi")
 
 
@@ -86,7 +87,8 @@ class Clustered(Layout):
             f"parquet.bloom.filter.expected.ndv#{key}": self.rows_per_group,
             f"parquet.bloom.filter.fpp#{key}": "0.00001",
         }
-        ranged = rows.repartitionByRange(*folder.keys)
+        # The hash lets a key with very many rows run on over several files.
+        ranged = rows.repartitionByRange(*folder.keys, F.xxhash64(*rows.columns))
         _sorted_writer(ranged, folder).options(**options).parquet(folder.path)
         name = folder.path.rpartition("/")[2]
         file = F.substring_index("_metadata.file_path", f"/{name}/", -1).alias("file")
@@ -96,14 +98,14 @@ class Clustered(Layout):
     def find(self, folder: Folder, schema: StructType, wanted: Wanted) -> DataFrame:
         """The rows with the wanted first keys, from just the files whose range holds one.
 
-        Of those files, probes read only the row groups whose Bloom filter knows one.
+        Of those files, a few keys read only the row groups whose Bloom filter knows one.
         """
         spark, kind = folder.spark, schema[wanted.column].dataType.simpleString()
         reader = spark.read.schema(f"file string, low {kind}, high {kind}")
-        hits = _holding_any(reader.parquet(f"{folder.path}/{_RANGES}"), wanted).collect()
+        hits = _files_holding(reader.parquet(f"{folder.path}/{_RANGES}"), wanted)
         if not hits:
             return spark.createDataFrame([], schema).limit(0)
-        paths = (f"{folder.path}/{unquote(hit.file)}" for hit in hits)
+        paths = (f"{folder.path}/{unquote(file)}" for file in hits)
         reader = spark.read.schema(schema).option("basePath", folder.path)
         return wanted.narrow(reader.parquet(*paths))
 
@@ -137,7 +139,7 @@ class Bucketed(Layout):
         Hot buckets are kept out of that join, and meet their own keys apart.
         """
         bucket = self._bucket_of(wanted.column)
-        if wanted.can_travel:
+        if wanted.listed is not None:
             needed = [number for (number,) in wanted.values.select(bucket).distinct().collect()]
             return wanted.narrow(_of_buckets(folder.read(schema), needed))
         hot = self._hot_buckets(folder)
@@ -181,19 +183,22 @@ def _sorted_writer(rows: DataFrame, folder: Folder) -> DataFrameWriter:
     return in_order.write.partitionBy(*folder.partition_by)
 
 
-def _holding_any(ranges: DataFrame, wanted: Wanted) -> DataFrame:
+def _files_holding(ranges: DataFrame, wanted: Wanted) -> list[str]:
     """Each ``file`` with a wanted value between its ``low`` and its ``high``.
 
     Many values are sorted in among those ends. A range holds one if their count rises within it.
+    As with any scan, the driver gets one entry for each file.
     """
+    if (keys := wanted.listed) is not None:
+        spans = ranges.collect()
+        return [file for file, low, high in spans if bisect_left(keys, low) < bisect(keys, high)]
     low, high = F.col("low"), F.col("high")
-    if wanted.probes is not None:
-        return ranges.where(F.exists(F.lit(wanted.probes), lambda key: key.between(low, high)))
     ends = ranges.select("file", low, F.lit(-1)).union(ranges.select("file", high, F.lit(1)))
     marks = ends.union(wanted.values.select(F.lit(None), "*", F.lit(0))).toDF("file", "key", "side")
     is_value = (F.col("side") == 0).cast("int")
     counted = running_totals(marks, [], ["key", "side", "file"], {"n": is_value}).dropna()
-    return counted.groupBy("file").agg((F.max("n") > F.min("n")).alias("rises")).where("rises")
+    rises = counted.groupBy("file").agg(F.max("n") > F.min("n")).collect()
+    return [file for file, holds_one in rises if holds_one]
 
 
 def _bucket_sql(path: str) -> str:
