@@ -3,13 +3,14 @@
 import fnmatch
 import random
 import re
+from functools import partial
 from itertools import product
 
 import pytest
 
 from tests.compare import assert_rows
 from tests.samples import add_rows
-from tests.scans import plan_of
+from tests.scans import plan_of, scanned
 from wordwing import cli
 from wordwing.jobs import bitmap_index
 from wordwing.operators import bitmaps, boolean_search, wildcards
@@ -112,7 +113,9 @@ def test_wildcards_equal_trying_every_term(spark, as_if_huge, index_path, docume
     assert_rows(bitmap_index.match_wildcards(spark, index_path, tuple(patterns)), reach)
 
 
-def test_a_leading_wildcard_is_tried_on_few_terms_and_stars_do_not_backtrack(spark):
-    terms = column_of(spark, "term", RARE)
-    assert wildcards.candidates(terms, column_of(spark, "pattern", ["*abéa"])).count() == 10
-    assert wildcards.matching_terms(terms, column_of(spark, "pattern", ["*aa" * 751])).isEmpty()
+def test_a_leading_wildcard_reads_one_bucket_and_stars_do_not_backtrack(spark, index_path):
+    grams = bitmap_index.BitmapIndex.open(spark, index_path).by_gram
+    tried = wildcards.candidates(column_of(spark, "pattern", ["*lan*"]), partial(grams.read, None))
+    assert scanned(tried)["files"] == 1 and tried.count() == 1
+    assert "Cartesian" not in plan_of(tried) and "NestedLoop" not in plan_of(tried)
+    assert bitmap_index.match_wildcards(spark, index_path, ("*aa" * 751,), listing=True).isEmpty()

@@ -1,4 +1,8 @@
-"""A stored index of which documents hold each term, for Boolean and wildcard searches."""
+"""A stored index of which documents hold each term, for Boolean and wildcard searches.
+
+It is two bucketed tables: ``bitmaps`` by term, and ``grams``, the vocabulary by character n-gram.
+The first is written last and notes the version of the other, so a reader always gets a pair.
+"""
 
 from dataclasses import dataclass
 
@@ -9,27 +13,31 @@ from wordwing.functions.text import STANDARD_ANALYZER, Analyzer
 from wordwing.operators import bitmaps, boolean_search, wildcards
 from wordwing.plans.scratch import materialize_and_measure
 from wordwing.sources.documents import read_documents
-from wordwing.sources.keyed_table import KeyedTable
+from wordwing.sources.keyed_table import Commit, KeyedTable
 from wordwing.sources.layouts import Bucketed
 from wordwing.sources.tables import column_of
 
 
-def _table(spark: SparkSession, index_path: str) -> KeyedTable:
-    return KeyedTable(spark, index_path, ["term", "chunk"])
+def _tables(spark: SparkSession, index_path: str) -> tuple[KeyedTable, KeyedTable]:
+    return (
+        KeyedTable(spark, f"{index_path}/bitmaps", ["term", "chunk"]),
+        KeyedTable(spark, f"{index_path}/grams", ["gram", "term"]),
+    )
 
 
 @dataclass(frozen=True)
 class BitmapIndex:
     """One version of a stored index, which answers whole tables of searches."""
 
-    table: KeyedTable
-    version: int
+    by_term: KeyedTable
+    by_gram: KeyedTable
+    commit: Commit
 
     @classmethod
     def open(cls, spark: SparkSession, index_path: str) -> "BitmapIndex":
         """The index that ``build_bitmap_index`` wrote last."""
-        table = _table(spark, index_path)
-        return cls(table, table.existing_commit().version)
+        by_term, by_gram = _tables(spark, index_path)
+        return cls(by_term, by_gram, by_term.existing_commit())
 
     def count_matches(self, searches: DataFrame) -> DataFrame:
         """Per row with an ``expression``, the number of matching documents, the first and last."""
@@ -41,33 +49,44 @@ class BitmapIndex:
 
     def pattern_reach(self, patterns: DataFrame) -> DataFrame:
         """Per distinct wildcard ``pattern``, its numbers of terms and documents, and top term."""
-        return wildcards.pattern_reach(self._vocabulary(), patterns, self._read_terms)
+        return wildcards.pattern_reach(patterns, self._read_grams, self._read_terms)
 
     def list_terms(self, patterns: DataFrame) -> DataFrame:
         """Per distinct wildcard ``pattern``, every matching ``term`` with its ``df``."""
-        return wildcards.matching_terms(self._vocabulary(), patterns)
-
-    def _vocabulary(self) -> DataFrame:
-        return bitmaps.vocabulary(self.table.read(self.version))
+        return wildcards.matching_terms(patterns, self._read_grams)
 
     def _read_terms(self, terms: DataFrame) -> DataFrame:
-        return self.table.read(self.version, matching=terms)
+        return self.by_term.read(self.commit.version, matching=terms)
+
+    def _read_grams(self, grams: DataFrame) -> DataFrame:
+        if "grams" not in self.commit.notes:
+            raise ValueError("this index was built without wildcards")
+        return self.by_gram.read(self.commit.notes["grams"], matching=grams)
 
 
 def build_bitmap_index(
-    spark: SparkSession, input_path: str, index_path: str, analyzer: Analyzer = STANDARD_ANALYZER
+    spark: SparkSession,
+    input_path: str,
+    index_path: str,
+    analyzer: Analyzer = STANDARD_ANALYZER,
+    without_wildcards: bool = False,
 ) -> DataFrame:
     """Store which documents of a dump hold each term, in place of any index that is there.
 
-    The index is bucketed by term, so a search reads only its own terms. Returns the vocabulary.
+    A search then reads only the buckets of its own terms or n-grams. Returns the vocabulary.
     """
+    (by_term, by_gram), notes = _tables(spark, index_path), {}
     rows, size = materialize_and_measure(
         bitmaps.term_bitmaps(read_documents(spark, input_path), analyzer),
         words=F.sum(F.size("words")),
     )
-    table = _table(spark, index_path)
-    table.replace(rows, Bucketed.for_entries(spark, size["words"]))
-    return bitmaps.vocabulary(table.read())
+    if not without_wildcards:
+        grams = wildcards.term_grams(bitmaps.vocabulary(rows))
+        grams, counted = materialize_and_measure(grams, rows=F.count("*"))
+        by_gram.replace(grams, Bucketed.for_entries(spark, counted["rows"]))
+        notes["grams"] = by_gram.version()
+    by_term.replace(rows, Bucketed.for_entries(spark, size["words"]), **notes)
+    return bitmaps.vocabulary(by_term.read())
 
 
 def match_expressions(

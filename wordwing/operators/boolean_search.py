@@ -63,6 +63,19 @@ def postfix(expression: str) -> list[str]:
     return steps + waiting[::-1]
 
 
+def _longer_first(steps: list[str]) -> list[str]:
+    """Put the longer of two operands first, so that the stack stays low however deep they nest."""
+    operands = []
+    for step in steps:
+        if step not in OPERATORS:
+            operands.append([])
+        elif step != "NOT":
+            shorter, operands[-1] = sorted((operands.pop(), operands[-1]), key=len)
+            operands[-1] += shorter
+        operands[-1].append(step)
+    return operands.pop()
+
+
 def _program(expression: str | None) -> tuple[list[str] | None, str | None]:
     """An expression's steps, or else what is wrong with it.
 
@@ -70,7 +83,7 @@ def _program(expression: str | None) -> tuple[list[str] | None, str | None]:
     terms, so they have to be cleared only if such a document matches.
     """
     try:
-        steps = postfix(expression or "")
+        steps = _longer_first(postfix(expression or ""))
     except ValueError as problem:
         return None, f"malformed expression {expression!r:.200}: {problem}"
     truths = []

@@ -8,6 +8,8 @@ like ``*q?``, and under longer ones, whose lists stay short as the vocabulary gr
 tried only on the list of its rarest gram, so a leading wildcard costs no more than any other.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,40 +22,51 @@ from wordwing.plans.skew import fan_out_join, fill_cores, key_counts, lookup_joi
 GRAM_WIDTHS = (1, 2, 3, 5)
 _WILDCARDS = r"[*?]+"
 
+# Gives the rows of ``term_grams`` for a table of ``gram``s, reading as little else as it can.
+GramReader = Callable[[DataFrame], DataFrame]
 
-def candidates(terms: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Each distinct ``pattern`` beside the rows of ``terms`` whose ``term`` has its rarest gram."""
-    widths = F.lit(list(GRAM_WIDTHS))
-    listed = _with_grams(
-        fill_cores(materialize(terms), "term").withColumns(
-            {"piece": _marked("term"), "width": F.explode(widths)}
-        )
-    )
-    pieces = F.explode(F.split(_marked("pattern"), _WILDCARDS)).alias("piece")
-    widest = F.array_max(F.filter(widths, lambda width: width <= F.length("piece")))
-    needed = _with_grams(_distinct(patterns).select("*", pieces).withColumn("width", widest))
+
+def term_grams(terms: DataFrame) -> DataFrame:
+    """The index: every ``term`` with its ``df``, once under each distinct ``gram``."""
+    spread = fill_cores(materialize(terms), "term")
+    widths = F.explode(F.lit(list(GRAM_WIDTHS)))
+    return _with_grams(spread.withColumns({"piece": _marked("term"), "width": widths}))
+
+
+def candidates(patterns: DataFrame, read_grams: GramReader) -> DataFrame:
+    """Each distinct ``pattern`` beside the terms that have its rarest gram.
+
+    Grams shorter than trigrams have long lists, and are read only for a pattern without others.
+    """
+    split = F.split(_marked("pattern"), _WILDCARDS)
+    least = F.least(F.array_max(F.transform(split, F.length)), F.lit(3))
+    pieces = _distinct(patterns).select("pattern", F.explode(split).alias("piece"))
+    fitting = F.filter(F.lit(list(GRAM_WIDTHS)), lambda width: width <= F.length("piece"))
+    telling = pieces.where(F.length("piece") >= least).withColumn("width", F.array_max(fitting))
+    needed = materialize(_with_grams(telling))
+    listed = read_grams(needed.select("gram"))
     sized = lookup_join(needed, key_counts(listed, ["gram"]), ["gram"], "left")
     rarest = F.min(F.struct(or_zero("n_rows"), "gram"))["gram"].alias("gram")
     chosen = sized.groupBy("pattern").agg(rarest).withColumn("test", _test(F.col("pattern")))
     return fan_out_join(listed, chosen, ["gram"]).drop("gram")
 
 
-def matching_terms(terms: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Each distinct ``pattern`` beside every row of ``terms`` whose ``term`` it matches."""
+def matching_terms(patterns: DataFrame, read_grams: GramReader) -> DataFrame:
+    """Each distinct ``pattern`` with every ``term`` that it matches, and that term's ``df``."""
     term, test = F.col("term"), F.col("test")
     may_match = term.startswith(test["head"]) & term.endswith(test["tail"])
     matches = may_match & term.contains(test["longest"]) & F.rlike(term, test["regex"])
-    return candidates(terms, patterns).where(matches).select("pattern", *terms.columns)
+    return candidates(patterns, read_grams).where(matches).select("pattern", "term", "df")
 
 
-def pattern_reach(terms: DataFrame, patterns: DataFrame, read_terms: TermReader) -> DataFrame:
+def pattern_reach(patterns: DataFrame, read_grams: GramReader, read_terms: TermReader) -> DataFrame:
     """Per distinct pattern: ``n_terms`` that match, ``n_docs`` that hold any, and the ``top_term``.
 
-    ``terms`` is the vocabulary with each ``df``. The top term is in most documents, the first in
-    byte order on a tie, and null if nothing matches. Only patterns with several terms read bitmaps.
+    The top term is in most documents, the first in byte order on a tie, and null if nothing
+    matches. Only patterns with several terms read bitmaps.
     """
     patterns = materialize(_distinct(patterns))
-    matches = materialize(matching_terms(terms, patterns))
+    matches = materialize(matching_terms(patterns, read_grams))
     top = F.min(F.struct((-F.col("df")).alias("minus_df"), "term")).alias("top")
     found = materialize(matches.groupBy("pattern").agg(F.count("*").alias("n_terms"), top))
     several = found.where("n_terms > 1").drop("top")
