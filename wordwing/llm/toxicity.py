@@ -30,7 +30,7 @@ from wordwing.llm.corpus import document_texts
 from wordwing.llm.fitting import bounded_sample, minimize, sample_of_many, sigmoid
 from wordwing.llm.tokens import Tokens
 from wordwing.plans.scratch import materialize
-from wordwing.plans.skew import anti_join, lookup_join, sieve, unique_join
+from wordwing.plans.skew import anti_join, key_counts, lookup_join, sieve, unique_join
 from wordwing.plans.workspace import workspace
 
 _TOKEN = re.compile(r"[^\W_]+")
@@ -117,7 +117,7 @@ def label_tokens(sample: DataFrame, bounds: TrainingBounds = TrainingBounds()) -
     A token is tagged if it is part of a cue in a toxic document. Half of the excerpts hold a word
     of some cue, whether tagged or not, and half do not.
     """
-    listed = F.collect_list(F.struct("stem", "is_cue")).alias("held")
+    listed = F.collect_set(F.struct("stem", "is_cue")).alias("held")
     held = _cues_by_document(sample).groupBy("doc_id").agg(listed)
     excerpts = unique_join(sample, held, ["doc_id"], "left").mapInArrow(_excerpts, _EXCERPTS)
     with_cue, without = (
@@ -131,11 +131,15 @@ def _tokenize(block: pa.RecordBatch) -> Tokens:
     return tokens.split_words(block["text"]).refined(_TOKEN.findall)
 
 
-def _stems(width: int) -> Column:
-    """A row for each possible cue: a word or phrase, closed by a space, and a word's beginnings."""
-    closed = F.col("word")
+def _stem_uses(documents: DataFrame, width: int) -> DataFrame:
+    """``_uses`` by each ``stem`` that can be a cue: the word or phrase, and a word's beginnings."""
+    closed, uses = F.col("word"), documents.mapInArrow(partial(_uses, width=width), _USES)
     beginnings = [closed.substr(1, n) for n in crf.STEM_LENGTHS] if width == 1 else []
-    return F.explode(F.array_distinct(F.array(closed, *beginnings))).alias("stem")
+    return uses.withColumn("stem", F.explode(F.array_distinct(F.array(closed, *beginnings))))
+
+
+def _uses_of(sample: DataFrame, stems: DataFrame, width: int) -> DataFrame:
+    return lookup_join(_stem_uses(sample, width), stems, ["stem"])
 
 
 def _cues_by_document(sample: DataFrame) -> DataFrame:
@@ -148,22 +152,16 @@ def _cues_by_document(sample: DataFrame) -> DataFrame:
         cues = materialize(_find_cues(unexplained, width))
         if found and cues.isEmpty():
             continue
-        holders = materialize(_holders(sample, cues, width))
+        holders = materialize(_uses_of(sample, cues, width))
         found.append(holders.withColumn("is_cue", F.lit(True)))
         unexplained = anti_join(unexplained, holders.where("toxic").select("doc_id").distinct())
         if width > 1:
             parts = F.explode(F.regexp_extract_all("stem", F.lit("[^ ]+ "), 0)).alias("stem")
-            apart = _holders(sample, cues.select(parts).distinct(), 1)
+            apart = _uses_of(sample, cues.select(parts).distinct(), 1)
             found.append(apart.withColumn("is_cue", F.lit(False)))
     return reduce(DataFrame.union, found)
 
 
-def _holders(sample: DataFrame, stems: DataFrame, width: int) -> DataFrame:
-    """The ``doc_id`` and ``toxic`` of the documents that hold each ``stem``."""
-    uses = sample.mapInArrow(partial(_uses, width=width), _USES)
-    return lookup_join(uses.select("doc_id", "toxic", _stems(width)), stems, ["stem"]).distinct()
-
-
 def _find_cues(sample: DataFrame, width: int) -> DataFrame:
     """Each ``stem`` that is used mostly in toxic documents, and more so than chance explains.
 
@@ -172,37 +170,40 @@ def _find_cues(sample: DataFrame, width: int) -> DataFrame:
     often than others, or one long document could make a cue of its language's common stems.
     """
     size, toxic = F.octet_length("text"), F.col("toxic")
-    nothing = sample.select(F.lit("").alias("stem")).limit(0)
     prior = sample.agg(F.try_divide(F.sum(F.when(toxic, size)), F.sum(size))).first()[0]
     if not prior or prior == 1:
-        return nothing
-
-    def counted(documents: DataFrame, name: str, among: DataFrame | None = None) -> DataFrame:
-        uses = documents.mapInArrow(partial(_uses, width=width), _USES)
-        stems = uses.select("word", "context", _stems(width))
-        stems = stems if among is None else sieve(stems, among.select("stem"))
-        return stems.distinct().groupBy("stem").agg(F.count("*").alias(name))
+        return sample.select(F.lit("").alias("stem")).limit(0)
+    mostly = (1 + prior) / 2
+    often = (prior + mostly) / 2
+    suspects = _suspects(sample, width, _MIN_EVIDENCE[width] / -math.log(prior), often)
+    if suspects.isEmpty():
+        return suspects
 
     def surprise(count: Column, expected_share: float) -> Column:
-        return F.coalesce(count * F.log(count / (n_toxic + n_clean) / expected_share), F.lit(0))
-
-    n_toxic, n_clean, mostly = F.col("n_toxic"), or_zero("n_clean"), (1 + prior) / 2
-    could_suffice = n_toxic * -math.log(prior) >= _MIN_EVIDENCE[width]
-    in_toxic = materialize(counted(sample.where(toxic), "n_toxic").where(could_suffice))
-    if in_toxic.isEmpty():
-        return nothing
-    in_clean = counted(sample.where(~toxic), "n_clean", among=in_toxic)
-    candidates = materialize(
-        in_toxic.join(in_clean.hint("merge"), "stem", "left")
-        .where(surprise(n_toxic, prior) + surprise(n_clean, 1 - prior) >= _MIN_EVIDENCE[width])
-        .where(n_toxic >= mostly * (n_toxic + n_clean))
-        .select("stem")
-    )
-    if candidates.isEmpty():
-        return nothing
-    holders = _holders(sample, candidates, width).groupBy("stem")
-    often = (F.count_if(toxic) > 1) & (F.avg(toxic.cast("int")) >= (prior + mostly) / 2)
-    return holders.agg(often.alias("often")).where("often").select("stem")
+        return or_zero(count * F.log(count / F.count("*") / expected_share))
+
+    def stems_where(holds: Column, *units: str) -> DataFrame:
+        distinct = uses.select("stem", "toxic", *units).distinct().groupBy("stem")
+        return distinct.agg(holds.alias("holds")).where("holds").select("stem")
+
+    uses, n_toxic = materialize(_uses_of(sample, suspects, width)), F.count_if(toxic)
+    evidence = surprise(n_toxic, prior) + surprise(F.count_if(~toxic), 1 - prior)
+    telling = (evidence >= _MIN_EVIDENCE[width]) & (n_toxic >= mostly * F.count("*"))
+    widespread = (n_toxic > 1) & (n_toxic >= often * F.count("*"))
+    return stems_where(telling, "word", "context").intersect(stems_where(widespread, "doc_id"))
+
+
+def _suspects(sample: DataFrame, width: int, least_uses: float, least_share: float) -> DataFrame:
+    """The stems with enough uses in toxic documents, both in number and as a share of all.
+
+    These plain counts add up before the shuffle, and leave few stems whose uses need a closer look.
+    """
+    in_toxic, in_clean = (_stem_uses(sample.where(kind), width) for kind in ("toxic", "not toxic"))
+    frequent = materialize(in_toxic.groupBy("stem").count().where(F.col("count") >= least_uses))
+    rivals = key_counts(sieve(in_clean, frequent.select("stem")), ["stem"])
+    enough = F.col("count") >= least_share * (F.col("count") + or_zero("n_rows"))
+    both = frequent.join(rivals.hint("merge"), "stem", "left")
+    return materialize(both.where(enough).select("stem"))
 
 
 def _closed(words: Tokens, starts: np.ndarray, width: int) -> pa.Array:
