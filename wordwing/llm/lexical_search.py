@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordwing.functions.arrays import places_in_groups
 from wordwing.functions.numeric import whole_quotient
 from wordwing.llm import tokens
 from wordwing.llm.corpus import document_texts, one_row_per_id, readable_text
@@ -173,24 +174,30 @@ def _weights(bags: DataFrame, n_terms: int, n_docs: int) -> np.ndarray:
 def _best_classes(
     batches: Iterator[pa.RecordBatch], asked: Tokens, weights: np.ndarray, scoring: Bm25, k: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's ``k`` best classes of a task, by score and then by their first member."""
-    best, to_beat = [], np.ones(len(asked.lengths), np.int64)
+    """Each query's ``k`` best classes of a task. Hits are weeded whenever they have doubled."""
+    n_queries = len(asked.lengths)
+    hits, n_hits, to_reach = [], 0, np.ones(n_queries, np.int64)
     step = CELLS_AT_ONCE // (len(asked.values) + len(asked.offsets)) + 1
     for batch in batches:
         for classes in (batch.slice(start, step) for start in range(0, len(batch), step)):
             scores = _scores(classes, asked, weights, scoring)
-            query, row = np.nonzero(scores >= to_beat[:, None])
-            if not len(query):
-                continue
-            found = [query.astype(np.int32), scores[query, row], classes["members"].take(row)]
-            hits = pa.concat_tables([*best, pa.table(found, ["query", "score", "members"])])
-            query, score = hits["query"].to_numpy(), hits["score"].to_numpy()
-            order = np.lexsort([pc.list_element(hits["members"], 0).to_numpy(), -score, query])
-            places = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-            last = order[places == k - 1]
-            best, to_beat[query[last]] = [hits.take(order[places < k])], score[last]
-    for hits in best:
-        yield from hits.to_batches()
+            query, row = np.nonzero(scores >= to_reach[:, None])
+            if len(query):
+                found = [query.astype(np.int32), scores[query, row], classes["members"].take(row)]
+                hits.append(pa.table(found, ["query", "score", "members"]))
+            if (n_hits := n_hits + len(query)) > 2 * k * n_queries:
+                best, kth = _weeded(pa.concat_tables(hits), k)
+                hits, n_hits = [best], len(best)
+                to_reach[kth["query"].to_numpy()] = kth["score"].to_numpy()
+    if hits:
+        yield from _weeded(pa.concat_tables(hits), k)[0].to_batches()
+
+
+def _weeded(hits: pa.Table, k: int) -> tuple[pa.Table, pa.Table]:
+    """Each query's ``k`` best hits, by score and then by their first member, and the k-th alone."""
+    first_member = pc.list_element(hits["members"], 0).to_numpy()
+    places = places_in_groups(hits["query"].to_numpy(), -hits["score"].to_numpy(), first_member)
+    return hits.filter(places < k), hits.filter(places == k - 1)
 
 
 def _scores(
