@@ -10,7 +10,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from itertools import count
 
@@ -50,7 +50,7 @@ class Commit:
 
     def followed_by(self, **changed) -> "Commit":
         """The next commit, which differs in the given fields."""
-        return Commit(**asdict(self) | changed | {"version": self.version + 1})
+        return replace(self, version=self.version + 1, **changed)
 
 
 @dataclass(frozen=True)
