@@ -26,7 +26,7 @@ from wordwing.sources.layouts import Bucketed, Clustered, Folder, Layout, Wanted
 MAX_CHANGE_SHARE = 0.25
 # and otherwise into one when there are this many.
 MAX_CHANGE_FOLDERS = 8
-# The column that marks a deleted key. It is null, or absent from the file, for all other rows.
+# The column that marks a deleted key. It is null for other rows, and a base never has it.
 _DELETED = "_deleted"
 
 
@@ -183,7 +183,9 @@ class KeyedTable:
         self, names: list[str], commit: Commit, matching: DataFrame | None = None
     ) -> DataFrame:
         """For every matching key, its rows or its marker in the last of the folders to hold it."""
-        schema = StructType.fromJson(commit.schema).add(_DELETED, "boolean")
+        schema = StructType.fromJson(commit.schema)
+        if names != [commit.base]:
+            schema = schema.add(_DELETED, "boolean")
         scan = self._scanner(layout_of(**commit.layout), schema, matching)
         oldest, *later = (_conform(scan(self._folder(name)), schema.jsonValue()) for name in names)
         if not (later and self.keys):
@@ -230,7 +232,7 @@ class KeyedTable:
 
 
 def _live(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col(_DELETED).isNull()).drop(_DELETED)
+    return rows.where(F.col(_DELETED).isNull()).drop(_DELETED) if _DELETED in rows.columns else rows
 
 
 def _conform(rows: DataFrame, schema: dict) -> DataFrame:
