@@ -95,3 +95,13 @@ def test_a_hot_key_is_read_by_several_tasks(spark, tmp_path, n_keys):
         found = table.read(matching=keys(spark, *range(1, n_keys + 1)))
         assert found.count() == 16_000 + n_keys // 2
         assert found.rdd.getNumPartitions() > min(n_keys, 16)
+
+
+@pytest.mark.parametrize("layout", [Clustered(), Bucketed(4)], ids=repr)
+def test_keys_need_not_be_valid_text(spark, tmp_path, layout):
+    # The first key is made up, and deliberately cut within a character.
+    rows = spark.sql("SELECT string(raw) AS key, n FROM VALUES (X'C3', 1), (X'C3A9', 2) t(raw, n)")
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(rows, layout)
+    for n in (1, 2):
+        assert_rows(table.read(matching=rows.where(f"n = {n}").select("key")).select("n"), [(n,)])

@@ -1,4 +1,7 @@
-"""Ways to arrange a folder of Parquet files so that a read of some keys skips most of it."""
+"""Ways to arrange a folder of Parquet files so that a read of some keys skips most of it.
+
+``Clustered`` and ``Bucketed`` go by the first key, which must be a text.
+"""
 
 import uuid
 from bisect import bisect, bisect_left
@@ -39,13 +42,17 @@ class Folder:
 
 
 class Wanted:
-    """The distinct ``values`` of a table of one column, also ``listed`` if they measure small."""
+    """The distinct ``values`` of a table of one text column.
+
+    They are also ``listed``, in order, if they measure small and are all valid UTF-8.
+    """
 
     def __init__(self, values: DataFrame):
         (self.column,) = values.columns
-        self.values, small, size = measured(values.dropna().distinct(), n=F.count("*"))
-        self._few, self.listed = size["n"] <= MAX_PROBES, None
-        if self._few or small:
+        n_raw = F.count_if(~F.is_valid_utf8(self.column))
+        self.values, small, size = measured(values.dropna().distinct(), n=F.count("*"), raw=n_raw)
+        self._few, self.listed = size["n"] <= MAX_PROBES and not size["raw"], None
+        if self._few or (small and not size["raw"]):
             self.listed = sorted(self.values.toArrow()[0].to_pylist())
 
     def narrow(self, rows: DataFrame) -> DataFrame:
@@ -100,8 +107,8 @@ class Clustered(Layout):
 
         Of those files, a few keys read only the row groups whose Bloom filter knows one.
         """
-        spark, kind = folder.spark, schema[wanted.column].dataType.simpleString()
-        reader = spark.read.schema(f"file string, low {kind}, high {kind}")
+        spark = folder.spark
+        reader = spark.read.schema("file string, low string, high string")
         hits = _files_holding(reader.parquet(f"{folder.path}/{_RANGES}"), wanted)
         if not hits:
             return spark.createDataFrame([], schema).limit(0)
@@ -189,8 +196,9 @@ def _files_holding(ranges: DataFrame, wanted: Wanted) -> list[str]:
     Many values are sorted in among those ends. A range holds one if their count rises within it.
     As with any scan, the driver gets one entry for each file.
     """
-    if (keys := wanted.listed) is not None:
-        spans = ranges.collect()
+    if wanted.listed is not None:
+        keys = [key.encode() for key in wanted.listed]
+        spans = ranges.selectExpr("file", "binary(low)", "binary(high)").collect()
         return [file for file, low, high in spans if bisect_left(keys, low) < bisect(keys, high)]
     low, high = F.col("low"), F.col("high")
     ends = ranges.select("file", low, F.lit(-1)).union(ranges.select("file", high, F.lit(1)))
