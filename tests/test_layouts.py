@@ -105,3 +105,47 @@ def test_keys_need_not_be_valid_text(spark, tmp_path, layout):
     table.replace(rows, layout)
     for n in (1, 2):
         assert_rows(table.read(matching=rows.where(f"n = {n}").select("key")).select("n"), [(n,)])
+
+
+@pytest.mark.parametrize("n_scans, most_rows", [(64, 60_000), (1, 200_000)])
+def test_thousands_of_keys_still_skip_row_groups(spark, tmp_path, monkeypatch, n_scans, most_rows):
+    monkeypatch.setattr(layouts, "MAX_SCANS", n_scans)
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.replace(keyed_rows(spark, 300_000), Clustered(rows_per_group=100))
+    present, absent = range(0, 600_000, 2000), range(1, 600_000, 500)
+    found = table.read(matching=keys(spark, *present, *absent))
+    assert scanned(found)["rows"] <= most_rows
+    assert_rows(found.select("key"), keys(spark, *present).collect())
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["few", "too many to list"])
+@pytest.mark.parametrize("layout", [Layout(), Clustered(500), Bucketed(4)], ids=repr)
+def test_prefixes_equal_trying_each_on_every_key(spark, tmp_path, monkeypatch, layout, settings):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.replace(keyed_rows(spark, 20_000), layout)
+    new = column_of(spark, "key", ["000102", "000103", "", "é😀", "it's\\%"])
+    table.upsert(new.withColumn("value", F.lit("new")), deleted=keys(spark, 104, 39_998))
+    assert table.commit().changes
+    stored = table.read().collect()
+    prefixes = ["0001", "00010", "00010", "000102", "0001020", "01", "0399", "é", "it's\\", "0_"]
+    monkeypatch.setattr(layouts, "MAX_PROBES", 0)
+    with session_settings(spark, settings | {limits.ROWS_PER_TASK: "1000"}):
+        found = table.read_prefixes(column_of(spark, "prefix", [*prefixes, None]))
+        expected = [(p, *row) for p in set(prefixes) for row in stored if row.key.startswith(p)]
+        assert_rows(found, expected)
+
+
+def test_prefixes_open_only_their_files_and_row_groups(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.replace(keyed_rows(spark, 80_000), Clustered(rows_per_group=1000))
+
+    def read(*prefixes):
+        return table.read_prefixes(column_of(spark, "prefix", prefixes))
+
+    touched = scanned(read("0031", "1572"))
+    assert touched["files"] == 2 and touched["rows"] <= 4 * 1000
+    assert scanned(read(*(f"{n:05}" for n in range(500))))["files"] == 1
+    assert read("").count() == 80_000 and read().isEmpty() and read("x").isEmpty()

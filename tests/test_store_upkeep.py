@@ -44,6 +44,14 @@ def test_keys_match_only_as_a_whole_and_a_clustered_store_takes_loads(spark, sto
     assert_rows(found, expected + [(key, False, None, None) for key in lacking])
 
 
+def test_prefixes_overlap_and_those_without_rows_are_kept(spark, tmp_path, store_path):
+    held = rows(START)
+    day, whole = held[0][0][:11], held[0][0]
+    cli.main(["scan-prefixes", store_path, day, day, whole, "19", "--save", f"{tmp_path}/out"])
+    expected = [*((day, *row) for row in held), (whole, *held[0]), ("19", None, None, None)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+
+
 def test_files_are_looked_up_without_changing_the_store(spark, tmp_path, store_path):
     # The last line is made up, and deliberately cut short.
     lines = [CSV_HEADER, *map(csv_line, (flight(1), flight(1, dest="X"), flight(5))), "2008,cut"]

@@ -1,17 +1,17 @@
-"""Fetching scattered row keys from the flight store, which none of these lookups changes.
+"""Fetching scattered row keys and prefixes from the flight store, which no lookup changes.
 
 They work on any store. Of one that is clustered, only the files are opened whose range holds one of
-the keys. For up to a thousand keys, only those of their row groups are read whose Bloom filter
-knows one.
+the keys. For up to some tens of thousands of keys, only those of their row groups are read whose
+Bloom filter knows one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwing.plans.scratch import materialize
-from wordwing.plans.skew import lookup_join
+from wordwing.plans.skew import anti_join, lookup_join
 from wordwing.sources import files, flight_csv
-from wordwing.sources.flight_store import open_store, read_store, row_key
+from wordwing.sources.flight_store import STORE_COLUMNS, key_prefix, open_store, read_store, row_key
 from wordwing.sources.layouts import Clustered
 from wordwing.sources.lines import read_lines
 from wordwing.sources.outputs import publish_table
@@ -57,3 +57,36 @@ def look_up_records(
     asked = records.groupBy("file_name", "row_key").agg(F.count("*").alias("n_asked"))
     answered = with_stored_rows(materialize(asked), store_path)
     return publish_table(answered, output_path, rejects=rejects)
+
+
+def with_rows_under(asked: DataFrame, store_path: str) -> DataFrame:
+    """Give each of any number of distinct ``prefix`` values all stored rows whose key begins so.
+
+    A row comes once for every prefix that it has, and a prefix without rows keeps one with nulls.
+    """
+    store = open_store(asked.sparkSession, store_path)
+    rows = materialize(store.read_prefixes(asked.select("prefix")).select("prefix", *STORE_COLUMNS))
+    unmatched = anti_join(asked, rows.select("prefix").distinct())
+    answers = lookup_join(rows, asked, ["prefix"]).unionByName(unmatched, allowMissingColumns=True)
+    return answers.select(*asked.columns, *STORE_COLUMNS)
+
+
+def scan_prefixes(spark: SparkSession, store_path: str, prefixes: tuple[str, ...]) -> DataFrame:
+    """Fetch the stored rows whose keys begin with the given texts, such as 2008-01-15_AA_."""
+    return with_rows_under(column_of(spark, "prefix", prefixes).distinct(), store_path)
+
+
+def look_up_departures(
+    spark: SparkSession, input_path: str, store_path: str, output_path: str, n_pieces: int = 3
+) -> DataFrame:
+    """Write the stored flights of the days, airlines and airports that flight files report on.
+
+    That shows a delivery's neighbours in the store, such as the same flight under another number.
+    With ``n_pieces`` of 2 any airport will do, and with 1 any airline too. Nothing is loaded, and
+    lines that are no records go to ``_rejected``.
+    """
+    files.require_unused(spark, output_path)
+    records, rejects = flight_csv.sift(read_lines(spark, input_path), [key_prefix(n_pieces)])
+    asked = records.groupBy("prefix").agg(F.count("*").alias("n_asked"))
+    answered = with_rows_under(materialize(asked), store_path)
+    return publish_table(answered, output_path, rejects=rejects)

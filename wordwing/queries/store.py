@@ -308,6 +308,24 @@ SELECT asked.*, stored.row_key IS NOT NULL AS found, year_cell, packed
 FROM asked LEFT JOIN flight_store stored ON stored.row_key = asked.row_key
 """
 
+
+def store_prefix_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored flights of every day, airline and airport that ``flight_csv`` reports on."""
+    store_path, output = scratch_path(spark, "store"), scratch_path(spark, "departures")
+    jobs.import_store(spark, _export_path(data_dir), store_path, clustered=True)
+    return lookups.look_up_departures(spark, csv_path(data_dir), store_path, output)
+
+
+STORED_DEPARTURES_SQL = f"""
+WITH {RECORDS_CTE},
+asked AS (
+    SELECT concat_ws('_', flight_date, unique_carrier, origin, '') AS prefix, count(*) AS n_asked
+    FROM records GROUP BY ALL
+)
+SELECT prefix, n_asked, row_key, year_cell, packed
+FROM asked LEFT JOIN flight_store ON starts_with(row_key, prefix)
+"""
+
 # A pattern for the names of the two months of files that should not have been delivered.
 WRONG_FILES = "2007_10|2008_01"
 

@@ -30,6 +30,14 @@ def row_key() -> Column:
     return F.concat_ws(KEY_SEPARATOR, *map(field_text, FLIGHT_KEY)).alias("row_key")
 
 
+def key_prefix(n_pieces: int) -> Column:
+    """The beginning of a record's row key, up to and including the separator after some pieces."""
+    if not 0 < n_pieces < len(FLIGHT_KEY):
+        raise ValueError(f"a prefix has 1 to {len(FLIGHT_KEY) - 1} pieces, got {n_pieces}")
+    pieces = map(field_text, FLIGHT_KEY[:n_pieces])
+    return F.concat_ws(KEY_SEPARATOR, *pieces, F.lit("")).alias("prefix")
+
+
 def key_piece(name: str) -> Column:
     """One of the flight key's fields, read back from ``row_key``; null if the key is too short."""
     return F.get(F.split("row_key", KEY_SEPARATOR), FLIGHT_KEY.index(name))

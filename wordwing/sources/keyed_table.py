@@ -20,7 +20,15 @@ from pyspark.sql.types import StructType
 
 from wordwing.plans.skew import key_filter
 from wordwing.sources import files
-from wordwing.sources.layouts import Bucketed, Clustered, Folder, Layout, Wanted, layout_of
+from wordwing.sources.layouts import (
+    Bucketed,
+    Clustered,
+    Folder,
+    Layout,
+    Prefixes,
+    Wanted,
+    layout_of,
+)
 
 # Change folders are merged into the base when they have grown to this share of its size,
 MAX_CHANGE_SHARE = 0.25
@@ -113,6 +121,16 @@ class KeyedTable:
         commit = self.existing_commit(version)
         return _live(self._overlay([commit.base, *commit.changes], commit, matching))
 
+    def read_prefixes(self, prefixes: DataFrame, version: int | None = None) -> DataFrame:
+        """Each value of a table of one text column, with the rows whose first key begins with it.
+
+        Keys that have none may be read in one folder and skipped in the next, so they are dropped
+        only after the folders have been laid over each other.
+        """
+        commit, asked = self.existing_commit(version), Prefixes(prefixes)
+        rows = _live(self._overlay([commit.base, *commit.changes], commit, asked))
+        return asked.attach(rows, self.keys[0])
+
     def replace(self, rows: DataFrame, layout: Layout | None = None, **notes) -> None:
         """Make ``rows`` the whole content of the table, in a new ``layout`` or the one it has."""
         self._replace(self.commit(), rows, layout, notes)
@@ -180,7 +198,7 @@ class KeyedTable:
         return self._overlay([commit.upserted for commit in commits], commits[-1])
 
     def _overlay(
-        self, names: list[str], commit: Commit, matching: DataFrame | None = None
+        self, names: list[str], commit: Commit, matching: DataFrame | Prefixes | None = None
     ) -> DataFrame:
         """For every matching key, its rows or its marker in the last of the folders to hold it."""
         schema = StructType.fromJson(commit.schema)
@@ -200,12 +218,14 @@ class KeyedTable:
         return changes.drop("_age").unionByName(kept)
 
     def _scanner(
-        self, layout: Layout, schema: StructType, matching: DataFrame | None
+        self, layout: Layout, schema: StructType, matching: DataFrame | Prefixes | None
     ) -> Callable[[Folder], DataFrame]:
         """How to read the matching rows of a folder."""
         scan, first_key = partial(Folder.read, schema=schema), list(self.keys[:1])
         if matching is None:
             return scan
+        if isinstance(matching, Prefixes):
+            return partial(layout.around, schema=schema, prefixes=matching)
         if isinstance(layout, Bucketed | Clustered) and first_key[0] in matching.columns:
             scan = partial(layout.find, schema=schema, wanted=Wanted(matching.select(first_key)))
             if matching.columns == first_key:

@@ -8,6 +8,8 @@ from bisect import bisect, bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -16,14 +18,18 @@ from pyspark.sql.types import StructType
 
 from wordwing.plans import limits
 from wordwing.plans.ordering import running_totals
-from wordwing.plans.skew import lookup_join, measured
+from wordwing.plans.skew import lookup_join, measured, sieve
 from wordwing.sources import files
 
 # The most values that are looked up as literals, which Parquet can test row groups against.
 MAX_PROBES = 1000
+# More values are dealt over up to this many scans. Any files beyond those are read whole.
+MAX_SCANS = 64
+# The most prefixes that Parquet is given to test row groups against.
+MAX_PREFIX_PROBES = 100
 # A bucket is hot if it is this many times as large as the average one.
 HOT_BUCKET = 4
-# The lowest and highest key of each file. Spark does not take this folder for data.
+# The lowest and highest key of each file, and its size. Spark does not take this folder for data.
 _RANGES = "_ranges/files"
 
 
@@ -63,6 +69,45 @@ class Wanted:
         return rows.join(values, self.column, "semi")
 
 
+class Prefixes:
+    """Beginnings of keys, from a table of one text column. They may overlap, or be empty."""
+
+    def __init__(self, values: DataFrame):
+        self.wanted = Wanted(values)
+        # Texts of n different sizes take about n * n / 2 bytes, so the sizes are always few.
+        sizes = self.wanted.values.select(F.octet_length(self.wanted.column)).distinct()
+        self._sizes = sorted(size for (size,) in sizes.collect())
+
+    def prefilter(self, rows: DataFrame, key: str) -> DataFrame:
+        """At least the rows whose ``key`` has a prefix. A few let a scan skip row groups."""
+        if not self.wanted.listed or len(self.wanted.listed) > MAX_PREFIX_PROBES:
+            return rows
+        tests = (f"startswith(`{key}`, {_literal(prefix)})" for prefix in self.wanted.listed)
+        return rows.where(" or ".join(tests))
+
+    def attach(self, rows: DataFrame, key: str) -> DataFrame:
+        """Each row once with every prefix of its ``key``, by an equi-join of the key cut to size.
+
+        If the prefixes are too many to broadcast, cuts that are none are sieved out on the spot.
+        """
+        column, values = self.wanted.column, self.wanted.values
+        sized = rows.withColumn("_size", F.explode(F.lit(self._sizes).cast("array<int>")))
+        cut = F.substring(F.col(key).cast("binary"), 1, F.col("_size")).cast("string")
+        cuts = sized.where(F.col("_size") <= F.octet_length(key)).withColumn(column, cut)
+        if self.wanted.listed is None:
+            cuts = sieve(cuts, values)
+        return lookup_join(cuts.drop("_size"), values, [column])
+
+
+class _Span(NamedTuple):
+    """A file whose range holds the listed values from ``start`` up to ``stop``."""
+
+    start: int
+    stop: int
+    file: str
+    n_rows: int
+
+
 @dataclass(frozen=True)
 class Layout:
     """Every task writes the rows that it has, sorted. That takes no shuffle and serves ranges."""
@@ -71,6 +116,10 @@ class Layout:
         """Write a new folder."""
         _sorted_writer(rows, folder).parquet(folder.path)
 
+    def around(self, folder: Folder, schema: StructType, prefixes: Prefixes) -> DataFrame:
+        """The rows whose first key has one of the prefixes, and any others that are read anyway."""
+        return prefixes.prefilter(folder.read(schema), folder.keys[0])
+
     def describe(self) -> dict:
         """What ``layout_of`` needs to restore the layout."""
         return {"kind": type(self).__name__, **asdict(self)}
@@ -99,22 +148,49 @@ class Clustered(Layout):
         _sorted_writer(ranged, folder).options(**options).parquet(folder.path)
         name = folder.path.rpartition("/")[2]
         file = F.substring_index("_metadata.file_path", f"/{name}/", -1).alias("file")
-        ranges = folder.read(rows.schema).groupBy(file).agg(F.min(key), F.max(key))
-        ranges.toDF("file", "low", "high").write.parquet(f"{folder.path}/{_RANGES}")
+        ranges = folder.read(rows.schema).groupBy(file).agg(F.min(key), F.max(key), F.count("*"))
+        ranges.toDF("file", "low", "high", "n_rows").write.parquet(f"{folder.path}/{_RANGES}")
 
     def find(self, folder: Folder, schema: StructType, wanted: Wanted) -> DataFrame:
         """The rows with the wanted first keys, from just the files whose range holds one.
 
-        Of those files, a few keys read only the row groups whose Bloom filter knows one.
+        Of those files, scattered keys read only the row groups whose Bloom filter knows one. Many
+        keys are dealt over several scans, so that a file is asked for its neighbours' keys at most.
         """
-        spark = folder.spark
-        reader = spark.read.schema("file string, low string, high string")
-        hits = _files_holding(reader.parquet(f"{folder.path}/{_RANGES}"), wanted)
-        if not hits:
-            return spark.createDataFrame([], schema).limit(0)
-        paths = (f"{folder.path}/{unquote(file)}" for file in hits)
-        reader = spark.read.schema(schema).option("basePath", folder.path)
-        return wanted.narrow(reader.parquet(*paths))
+        ranges, read = _ranges_of(folder), partial(_read_files, folder, schema)
+        if wanted.listed is None or len(wanted.listed) <= MAX_PROBES:
+            return wanted.narrow(read(_files_holding(ranges, wanted)))
+        batches, whole = self._batches(_spans(ranges, wanted.listed))
+        scans = [wanted.narrow(read([span.file for span in whole]))]
+        for batch in batches:
+            keys = wanted.listed[batch[0].start : max(span.stop for span in batch)]
+            probe = f"`{wanted.column}` in ({', '.join(map(_literal, keys))})"
+            scans.append(read([span.file for span in batch]).where(probe))
+        return reduce(DataFrame.unionByName, scans)
+
+    def around(self, folder: Folder, schema: StructType, prefixes: Prefixes) -> DataFrame:
+        """Only those files are opened whose range holds a prefix, or whose lowest key has one."""
+        ranges = _ranges_of(folder)
+        begun = prefixes.attach(ranges, "low").select("file").distinct().collect()
+        names = {file for (file,) in begun}.union(_files_holding(ranges, prefixes.wanted))
+        return prefixes.prefilter(_read_files(folder, schema, sorted(names)), folder.keys[0])
+
+    def _batches(self, spans: list[_Span]) -> tuple[list[list[_Span]], list[_Span]]:
+        """Runs of files that one scan can probe, and the files to read whole.
+
+        A file with more keys than row groups would skip too few of them to be worth probing.
+        """
+        batches, whole = [], []
+        for span in sorted(spans):
+            if span.stop - span.start > min(span.n_rows // self.rows_per_group, MAX_PROBES):
+                whole.append(span)
+            elif batches and span.stop - batches[-1][0].start <= MAX_PROBES:
+                batches[-1].append(span)
+            elif len(batches) < MAX_SCANS:
+                batches.append([span])
+            else:
+                whole.append(span)
+        return batches, whole
 
 
 @dataclass(frozen=True)
@@ -190,6 +266,31 @@ def _sorted_writer(rows: DataFrame, folder: Folder) -> DataFrameWriter:
     return in_order.write.partitionBy(*folder.partition_by)
 
 
+def _literal(text: str) -> str:
+    """A text in SQL, in a form that needs no escapes."""
+    return f"cast(X'{text.encode().hex()}' as string)"
+
+
+def _ranges_of(folder: Folder) -> DataFrame:
+    reader = folder.spark.read.schema("file string, low string, high string, n_rows bigint")
+    return reader.parquet(f"{folder.path}/{_RANGES}")
+
+
+def _read_files(folder: Folder, schema: StructType, names: Sequence[str]) -> DataFrame:
+    if not names:
+        return folder.spark.createDataFrame([], schema).limit(0)
+    paths = (f"{folder.path}/{unquote(name)}" for name in names)
+    return folder.spark.read.schema(schema).option("basePath", folder.path).parquet(*paths)
+
+
+def _spans(ranges: DataFrame, listed: Sequence[str]) -> list[_Span]:
+    """The files whose range holds some of the sorted values."""
+    keys = [key.encode() for key in listed]
+    ends = ranges.selectExpr("binary(low)", "binary(high)", "file", "coalesce(n_rows, 0)").collect()
+    spans = (_Span(bisect_left(keys, low), bisect(keys, high), *rest) for low, high, *rest in ends)
+    return [span for span in spans if span.start < span.stop]
+
+
 def _files_holding(ranges: DataFrame, wanted: Wanted) -> list[str]:
     """Each ``file`` with a wanted value between its ``low`` and its ``high``.
 
@@ -197,9 +298,7 @@ def _files_holding(ranges: DataFrame, wanted: Wanted) -> list[str]:
     As with any scan, the driver gets one entry for each file.
     """
     if wanted.listed is not None:
-        keys = [key.encode() for key in wanted.listed]
-        spans = ranges.selectExpr("file", "binary(low)", "binary(high)").collect()
-        return [file for file, low, high in spans if bisect_left(keys, low) < bisect(keys, high)]
+        return [span.file for span in _spans(ranges, wanted.listed)]
     low, high = F.col("low"), F.col("high")
     ends = ranges.select("file", low, F.lit(-1)).union(ranges.select("file", high, F.lit(1)))
     marks = ends.union(wanted.values.select(F.lit(None), "*", F.lit(0))).toDF("file", "key", "side")
