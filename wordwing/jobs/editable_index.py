@@ -29,7 +29,9 @@ from wordwing.sources.tables import column_of, read_as
 log = logging.getLogger(__name__)
 
 
-class _Tables(NamedTuple):
+class Tables(NamedTuple):
+    """The parts of an index."""
+
     documents: KeyedTable
     postings: KeyedTable
     terms: KeyedTable
@@ -43,14 +45,56 @@ class _Edited(NamedTuple):
     growth: dict[str, int]
 
 
-def _tables(spark: SparkSession, index_path: str) -> _Tables:
-    return _Tables(
+def open_tables(spark: SparkSession, index_path: str) -> Tables:
+    """The tables of the index at a path, which need not have been written yet."""
+    return Tables(
         KeyedTable(spark, f"{index_path}/documents", ["doc_key"]),
         KeyedTable(spark, f"{index_path}/postings", posting_blocks.KEY),
         KeyedTable(spark, f"{index_path}/terms", ["term"]),
     )
 
 
+class Snapshot:
+    """One version of a stored index, by default the latest. Later writes leave it as it is."""
+
+    def __init__(self, spark: SparkSession, index_path: str, version: int = 0):
+        self._documents, self._postings, _ = open_tables(spark, index_path)
+        self._commit = self._postings.existing_commit()
+        if not 0 <= version <= self._commit.version:
+            raise ValueError(f"the index has versions 1 to {self._commit.version}, not {version}")
+        if version:
+            self._commit = self._postings.commit(version)
+        self.version, notes = self._commit.version, self._commit.notes
+        self.n_docs, self.n_postings = notes["n_docs"], notes["n_postings"]
+        self.analyzer = Analyzer.from_json(notes["analyzer"])
+
+    def documents(self, doc_keys: DataFrame | None = None) -> DataFrame:
+        """The numbered forward index of all documents, or of those with the given ids."""
+        return _present(self._documents.read(self._commit.notes["reflects"], matching=doc_keys))
+
+    def blocks(self, terms: DataFrame | None = None) -> DataFrame:
+        """The ``posting_blocks`` of all terms, or of the given ones."""
+        return self._postings.read(self.version, matching=terms)
+
+    def dictionary(self, terms: DataFrame) -> DataFrame:
+        """The ``df`` of those of the terms that occur. No entries are read for it."""
+        return self.blocks(terms).groupBy("term").agg(F.sum("df").alias("df"))
+
+    def terms_of(self, phrases: DataFrame) -> DataFrame:
+        """A row for each ``term`` of a phrase, whose digest is its ``search``."""
+        return materialize(search.phrase_terms(phrases, self.analyzer).toDF("search", "term"))
+
+    def best_documents(self, asked: DataFrame, k: int) -> DataFrame:
+        """The hits of ``block_max.best_documents``. The log tells how many blocks stayed closed."""
+        blocks = self.blocks(asked.select("term"))
+        with workspace(asked.sparkSession) as work:
+            # The search reads the blocks several times, and edits are laid over them just once.
+            blocks = work.save(blocks) if self._commit.changes else blocks
+            ranking = block_max.best_documents(blocks, self.n_docs, asked, k)
+        log.info("skipped %d of %d blocks of postings", ranking.n_skipped, ranking.n_blocks)
+        return ranking.hits
+
+
 def create_index(
     spark: SparkSession,
     input_path: str,
@@ -64,7 +108,7 @@ def create_index(
     An index that only serves searches can be ``postings_only``, which spares it the upkeep of each
     term's best documents.
     """
-    tables = _tables(spark, index_path)
+    tables = open_tables(spark, index_path)
     dump = read_documents(spark, input_path, numbered=False).select(
         "doc_key",
         F.lit(None).cast("struct<edited_at: timestamp_ntz, edit_id: bigint>").alias("edit"),
@@ -76,7 +120,7 @@ def create_index(
     )
     settings = {"analyzer": analyzer.to_json(), "postings_only": postings_only}
     tables.documents.replace(forward, Clustered(rows_per_group=4096), **settings, **size)
-    _catch_up(tables)
+    catch_up(tables)
     return read_index(spark, index_path)
 
 
@@ -88,7 +132,7 @@ def apply_edits(spark: SparkSession, edits_path: str, index_path: str) -> DataFr
 
 def merge_edits(edits: DataFrame, index_path: str) -> None:
     """Merge edits into a stored index. Of all edits ever applied to an id, the latest holds."""
-    tables = _tables(edits.sparkSession, index_path)
+    tables = open_tables(edits.sparkSession, index_path)
     versions = edits.select(
         "doc_key",
         F.struct("edited_at", "edit_id").alias("edit"),
@@ -109,15 +153,15 @@ def merge_edits(edits: DataFrame, index_path: str) -> None:
     )
     if size["n"]:
         tables.documents.upsert(changed, last_no=size["last"])
-    _catch_up(tables)
+    catch_up(tables)
 
 
 def read_index(spark: SparkSession, index_path: str) -> DataFrame:
     """Every term with its ``df``, ``idf`` and the ids of its best documents, ``top_keys``."""
-    documents, postings, terms = _tables(spark, index_path)
+    documents, postings, terms = open_tables(spark, index_path)
     if documents.notes().get("postings_only") or not terms.exists():
         commit = postings.existing_commit()
-        lists = _lists(posting_blocks.postings(postings.read(commit.version)))
+        lists = best_lists(posting_blocks.postings(postings.read(commit.version)))
     else:
         commit = terms.existing_commit()
         lists = terms.read(commit.version).where(F.col("df") > 0)
@@ -127,31 +171,24 @@ def read_index(spark: SparkSession, index_path: str) -> DataFrame:
 
 def read_postings(spark: SparkSession, index_path: str, terms: tuple[str, ...]) -> DataFrame:
     """All documents that hold the given terms, with their tf. Only their buckets are read."""
-    rows = _tables(spark, index_path).postings.read(matching=column_of(spark, "term", terms))
+    rows = open_tables(spark, index_path).postings.read(matching=column_of(spark, "term", terms))
     return posting_blocks.postings(rows)
 
 
 def rank_searches(
-    spark: SparkSession, index_path: str, searches_path: str, n_results: int = 20
+    spark: SparkSession, index_path: str, searches_path: str, n_results: int = 20, version: int = 0
 ) -> DataFrame:
     """Give every logged search its true best documents, from all postings of an editable index.
 
     A document scores the sum of tf times idf over the phrase's distinct terms that it holds. Scores
-    that agree to nine decimals go by document id. The log tells how many blocks stayed closed.
+    that agree to nine decimals go by document id. The log tells how many blocks stayed closed. A
+    ``version`` other than 0 searches the index as it was then.
     """
-    postings = _tables(spark, index_path).postings
-    commit = postings.existing_commit()
-    analyzer = Analyzer.from_json(commit.notes["analyzer"])
+    stored = Snapshot(spark, index_path, version)
 
     def answer(phrases: DataFrame) -> DataFrame:
-        asked = materialize(search.phrase_terms(phrases, analyzer).toDF("search", "term"))
-        blocks = postings.read(commit.version, matching=asked.select("term"))
-        with workspace(spark) as work:
-            # The search reads the blocks several times, and edits are laid over them just once.
-            blocks = work.save(blocks) if commit.changes else blocks
-            ranking = block_max.best_documents(blocks, commit.notes["n_docs"], asked, n_results)
-        log.info("skipped %d of %d blocks of postings", ranking.n_skipped, ranking.n_blocks)
-        return ranking.hits.withColumnRenamed("search", "digest")
+        hits = stored.best_documents(stored.terms_of(phrases), n_results)
+        return hits.withColumnRenamed("search", "digest")
 
     return search.once_per_phrase(read_as(spark, searches_path, "searches"), answer, "inner")
 
@@ -170,7 +207,7 @@ def search_edited_dump(
     return rank_searches(spark, index_path, searches_path, n_results)
 
 
-def _catch_up(tables: _Tables) -> None:
+def catch_up(tables: Tables) -> None:
     """Bring the other tables in line with ``documents``, rewriting only what edits touched."""
     documents, postings, terms = tables
     commit = documents.existing_commit()
@@ -202,14 +239,14 @@ def _edited_since(documents: KeyedTable, version: int) -> _Edited | None:
     return _Edited(changed.where("sign < 0"), changed.where("sign > 0"), growth)
 
 
-def _rebuild_postings(tables: _Tables, **notes) -> None:
+def _rebuild_postings(tables: Tables, **notes) -> None:
     current = _present(tables.documents.read())
     size = current.agg(*(total.alias(name) for name, total in _size(F.lit(1)).items())).first()
     layout = Bucketed.for_entries(current.sparkSession, size.n_postings)
     tables.postings.replace(posting_blocks.build(current), layout, **size.asDict(), **notes)
 
 
-def _revise_postings(tables: _Tables, edited: _Edited, **notes) -> None:
+def _revise_postings(tables: Tables, edited: _Edited, **notes) -> None:
     """Added documents have blocks of their own, so only removed ones change stored rows.
 
     An index that has outgrown its buckets twice over gets more of them first.
@@ -223,15 +260,15 @@ def _revise_postings(tables: _Tables, edited: _Edited, **notes) -> None:
     tables.postings.upsert(rows, deleted=thinned.where("df = 0"), **notes)
 
 
-def _rebuild_lists(tables: _Tables, **notes) -> None:
-    lists = _lists(posting_blocks.postings(tables.postings.read()))
+def _rebuild_lists(tables: Tables, **notes) -> None:
+    lists = best_lists(posting_blocks.postings(tables.postings.read()))
     tables.terms.replace(lists, **tables.postings.notes() | notes)
 
 
-def _revise_lists(tables: _Tables, edited: _Edited, **notes) -> None:
+def _revise_lists(tables: Tables, edited: _Edited, **notes) -> None:
     """A list that has lost too many of its documents is refilled from its own postings."""
     touched = posting_blocks.keys_of(edited.removed.union(edited.added)).select("term")
-    removed, added = (_lists(index.postings(docs)) for docs in (edited.removed, edited.added))
+    removed, added = (best_lists(index.postings(docs)) for docs in (edited.removed, edited.added))
     revised, found = materialize_and_measure(
         term_lists.revise(tables.terms.read(matching=touched), removed, added),
         unsure=F.count_if("unsure"),
@@ -239,7 +276,7 @@ def _revise_lists(tables: _Tables, edited: _Edited, **notes) -> None:
     rows = revised.where(~F.col("unsure")).drop("unsure")
     if found["unsure"]:
         blocks = tables.postings.read(matching=revised.where("unsure").select("term"))
-        rows = rows.unionByName(_lists(posting_blocks.postings(blocks)))
+        rows = rows.unionByName(best_lists(posting_blocks.postings(blocks)))
     tables.terms.upsert(rows, **notes)
 
 
@@ -251,5 +288,5 @@ def _present(documents: DataFrame) -> DataFrame:
     return documents.where(~F.col("deleted")).select("doc_no", "doc_key", "counts")
 
 
-def _lists(postings: DataFrame) -> DataFrame:
+def best_lists(postings: DataFrame) -> DataFrame:
     return term_lists.build(postings, tie_break=["doc_key"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wordwing.functions.numeric import whole_quotient
 from wordwing.operators import index
+from wordwing.plans.skew import lookup_join
 
 DOCS_PER_BLOCK = 64
 KEY = ("term", "block")
@@ -26,7 +27,8 @@ def numbered(forward: DataFrame, last_no: int = -1) -> DataFrame:
     return alike.withColumn("doc_no", first_no + F.monotonically_increasing_id())
 
 
-def _block() -> Column:
+def block() -> Column:
+    """The block of a ``numbered`` document."""
     return whole_quotient("doc_no", F.lit(DOCS_PER_BLOCK)).alias("block")
 
 
@@ -35,21 +37,53 @@ def _with_summary(rows: DataFrame) -> DataFrame:
     return rows.select(*KEY, *summary, "entries")
 
 
-def build(forward: DataFrame) -> DataFrame:
-    """The rows of a ``numbered`` forward index. Its documents are shuffled, not their postings."""
-    postings = index.postings(forward.select("*", _block()).repartition("block"))
+def _gathered(postings: DataFrame) -> DataFrame:
     entries = F.sort_array(F.collect_list(F.struct("doc_no", "doc_key", "tf")))
     return _with_summary(postings.groupBy(*KEY).agg(entries.alias("entries")))
 
 
+def build(forward: DataFrame) -> DataFrame:
+    """The rows of a ``numbered`` forward index. Its documents are shuffled, not their postings."""
+    return _gathered(index.postings(forward.select("*", block()).repartition("block")))
+
+
+def build_for(terms: DataFrame, forward: DataFrame) -> DataFrame:
+    """The rows of some distinct terms. While those are few, only their postings are shuffled."""
+    return _gathered(lookup_join(index.postings(forward.select("*", block())), terms, ["term"]))
+
+
+def damaged_terms(rows: DataFrame, forward: DataFrame) -> DataFrame:
+    """The terms whose rows are not those of the forward index, with their numbers of postings.
+
+    A task sends one count and one checksum for each term, so no posting is shuffled. Right entries
+    cancel out in the checksum. A row with a false ``df`` or ``max_tf`` is damage too.
+    """
+    summary = F.struct(F.size("entries").alias("df"), F.array_max("entries.tf").alias("max_tf"))
+    sound = (F.struct("df", "max_tf").eqNullSafe(summary) & (F.col("df") > 0)).alias("sound")
+    stored = rows.select(*KEY, sound, F.inline_outer("entries"), F.lit(True).alias("stored"))
+    implied = index.postings(forward.select("*", block())).withColumn("stored", F.lit(False))
+    totals = (
+        stored.unionByName(implied, allowMissingColumns=True)
+        .groupBy("term")
+        .agg(
+            F.count_if("stored").alias("n_stored"),
+            F.count_if(~F.col("stored")).alias("n_expected"),
+            F.count_if("sound").alias("n_sound"),
+            F.bit_xor(F.xxhash64("block", "doc_no", "doc_key", "tf")).alias("checksum"),
+        )
+    )
+    damaged = totals.where("n_stored != n_expected OR n_sound != n_stored OR checksum != 0")
+    return damaged.select("term", "n_stored", "n_expected")
+
+
 def keys_of(forward: DataFrame) -> DataFrame:
     """The keys of the rows that list some of these numbered documents."""
-    return forward.select(F.explode("counts.term").alias("term"), _block())
+    return forward.select(F.explode("counts.term").alias("term"), block())
 
 
 def without(rows: DataFrame, documents: DataFrame) -> DataFrame:
     """The rows that list some of these numbered documents, without them. Some are left empty."""
-    gone = documents.groupBy(_block()).agg(F.collect_list("doc_no").alias("gone"))
+    gone = documents.groupBy(block()).agg(F.collect_list("doc_no").alias("gone"))
     kept = F.filter("entries", lambda entry: ~F.array_contains("gone", entry.doc_no))
     return _with_summary(rows.join(gone, "block").withColumn("entries", kept))
 

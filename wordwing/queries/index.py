@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwing.functions.text import COMPOUND_TOKEN_PATTERN, STOP_WORDS, Analyzer
-from wordwing.jobs import editable_index
+from wordwing.jobs import editable_index, index_upkeep
 from wordwing.jobs import index as jobs
-from wordwing.operators import index, term_sets
+from wordwing.operators import index, posting_blocks, term_sets
 from wordwing.plans.scratch import scratch_path
 from wordwing.sources.documents import read_documents
 from wordwing.sources.tables import read_table, spread, table_path
@@ -265,3 +265,15 @@ SELECT array_to_string(terms, ' ') AS terms, len(sets.terms)::INT AS n_terms,
        bit_count(holders) AS support
 FROM sets QUALIFY n_terms = max(len(sets.terms)) OVER (PARTITION BY holders)
 """
+
+
+def index_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every posting of the stored index, after it has taken ``doc_edits`` and been compacted."""
+    index_path = scratch_path(spark, "editable_index")
+    editable_index.create_index(spark, dump_path(data_dir), index_path, postings_only=True)
+    editable_index.apply_edits(spark, table_path(data_dir, "doc_edits"), index_path)
+    index_upkeep.compact_index(spark, index_path)
+    return posting_blocks.postings(editable_index.Snapshot(spark, index_path).blocks())
+
+
+EDITED_POSTINGS_SQL = f"WITH {EDITED_CTE} SELECT term, doc_key, tf FROM postings"
