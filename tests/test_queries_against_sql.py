@@ -21,6 +21,10 @@ from wordwing.queries import (
 )
 
 CASES = [
+    (search.search_ranking_changes, search.RANKING_CHANGES_SQL),
+    (search.feedback_search_job, search.FEEDBACK_SEARCH_SQL),
+    (index.index_compaction_job, index.EDITED_POSTINGS_SQL),
+    (store.store_prefix_scan_job, store.STORED_DEPARTURES_SQL),
     (search.edited_corpus_search_job, search.EDITED_CORPUS_SEARCH_SQL),
     (search.search_snippets, search.SNIPPETS_SQL),
     (index.frequent_term_sets, index.CLOSED_TERM_SETS_SQL),

@@ -71,6 +71,26 @@ def test_the_top_k_equals_full_scoring(spark, monkeypatch, k, n_shards, least_sk
     assert least_skipped * ranking.n_blocks <= ranking.n_skipped < ranking.n_blocks
 
 
+def test_weighted_terms_equal_full_scoring(spark, monkeypatch, documents):
+    monkeypatch.setattr(limits, "tasks_for", lambda *_: 25)
+    rng, weighed = random.Random(1), [(key, tfs_of(text)) for key, text in documents]
+    df = Counter(term for _, tfs in weighed for term in tfs)
+    asked, expected = [], []
+    for search in map(str, range(30)):
+        weights = {term: rng.choice([0.01, 0.3, 1.0, 7.0]) for term in rng.sample(sorted(df), 4)}
+        asked += [(search.encode(), *weighted) for weighted in weights.items()]
+        worth = {term: w * math.log(len(weighed) // df[term]) for term, w in weights.items()}
+        scores = [(sum(worth[t] * tfs.get(t, 0) for t in worth), key) for key, tfs in weighed]
+        scores.sort(key=lambda hit: (-round(hit[0], 9), hit[1]))
+        expected += [(search, n, key, s) for n, (s, key) in enumerate(scores[:5], 1)]
+    rows = spark.createDataFrame(documents, "doc_key string, text string")
+    blocks = posting_blocks.build(materialize(posting_blocks.numbered(index.forward_index(rows))))
+    asked = spark.createDataFrame(asked, "search binary, term string, weight double")
+    ranking = block_max.best_documents(materialize(blocks), len(documents), asked, 5)
+    assert_rows(ranking.hits.withColumn("search", F.col("search").cast("string")), expected)
+    assert ranking.n_skipped > 0
+
+
 @pytest.fixture
 def documents():
     rng = random.Random(3)

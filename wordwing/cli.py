@@ -24,9 +24,11 @@ from wordwing.jobs import (
     editable_index,
     flights,
     index,
+    index_upkeep,
     journal,
     lookups,
     models,
+    retrieval,
     store,
     text_mining,
     words,
@@ -68,6 +70,12 @@ JOBS = (
     editable_index.read_postings,
     editable_index.rank_searches,
     editable_index.search_edited_dump,
+    retrieval.expand_searches,
+    retrieval.compare_rankings,
+    index_upkeep.describe_index,
+    index_upkeep.compact_index,
+    index_upkeep.verify_index,
+    index_upkeep.repair_index,
     bitmap_index.build_bitmap_index,
     bitmap_index.match_expressions,
     bitmap_index.match_wildcards,
@@ -97,6 +105,8 @@ JOBS = (
     lookups.cluster_store,
     lookups.get_rows,
     lookups.look_up_records,
+    lookups.scan_prefixes,
+    lookups.look_up_departures,
     journal.load_files,
     journal.list_loaded_files,
     journal.undo_files,

@@ -54,8 +54,9 @@ def best_documents(blocks: DataFrame, n_docs: int, asked: DataFrame, k: int) ->
     """Each search's ``k`` best documents with a positive score, in a corpus of ``n_docs``.
 
     ``asked`` has a row for each binary ``search`` key and distinct ``term``, and ``blocks`` all
-    rows of those terms. A hit is ``search``, ``rank``, ``doc_key`` and ``score``; scores that agree
-    to nine decimals go by ``doc_key``.
+    rows of those terms. A term may have a positive ``weight`` in its search, which scales what it
+    adds. A hit is ``search``, ``rank``, ``doc_key`` and ``score``; scores that agree to nine
+    decimals go by ``doc_key``.
     """
     if k < 1:
         raise ValueError(f"the number of results must be at least 1, got {k}")
@@ -64,7 +65,7 @@ def best_documents(blocks: DataFrame, n_docs: int, asked: DataFrame, k: int) ->
     telling = lookup_join(blocks, terms.select("term", "n_blocks"), ["term"], counted_in="n_blocks")
     sharded = telling.drop("n_blocks").withColumn("shard", F.pmod(F.hash("block"), n_shards))
     weighed, full = materialize_and_measure(
-        _with_floors(lookup_join(asked, terms, ["term"])), blocks=F.sum("n_blocks")
+        _with_floors(_scaled(lookup_join(asked, terms, ["term"]))), blocks=F.sum("n_blocks")
     )
 
     def search(shards: DataFrame, n_tasks: int, searches: DataFrame) -> tuple[DataFrame, int]:
@@ -105,6 +106,14 @@ def _telling_terms(blocks: DataFrame, n_docs: int, k: int) -> DataFrame:
     )
 
 
+def _scaled(asked: DataFrame) -> DataFrame:
+    """Fold any ``weight`` into a term's idf and bounds, which then hold for its search alone."""
+    if "weight" not in asked.columns:
+        return asked
+    scaled = {name: F.col(name) * F.col("weight") for name in ("idf", "most", "kth")}
+    return asked.withColumns(scaled).drop("weight")
+
+
 def _with_floors(asked: DataFrame) -> DataFrame:
     """Add each search's ``floor``, and the most that the terms ``weaker`` than a row's can add."""
     search = Window.partitionBy("search")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordwing.functions.text import LETTERS_PATTERN, STOP_WORDS, Analyzer
-from wordwing.jobs import editable_index
+from wordwing.jobs import editable_index, retrieval
 from wordwing.jobs import index as jobs
 from wordwing.operators import index, missing_terms, search, similarity, snippets, vectors
 from wordwing.plans.scratch import scratch_path
@@ -56,8 +56,14 @@ def edited_corpus_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return editable_index.search_edited_dump(spark, *inputs, scratch_path(spark, "index"))
 
 
-EDITED_CORPUS_SEARCH_SQL = f"""
-WITH {EDITED_CTE},
+RANKED_SCORES = """
+SELECT search_id,
+       (row_number() OVER (PARTITION BY search_id ORDER BY round(score, 9) DESC, doc_key))::INT
+           AS rank,
+       doc_key, score
+FROM {} WHERE score > 0"""
+
+RANKED_CTE = f"""
 asked AS (
     SELECT DISTINCT search_id, unnest({TERMS_OF_TEXT}) AS term
     FROM (SELECT search_id, phrase AS text FROM searches)
@@ -65,12 +71,65 @@ asked AS (
 scores AS (
     SELECT search_id, line_id, doc_key, sum(tfidf) AS score
     FROM asked JOIN weights USING (term) GROUP BY ALL
-)
-SELECT search_id,
-       (row_number() OVER (PARTITION BY search_id ORDER BY round(score, 9) DESC, doc_key))::INT
-           AS rank,
-       doc_key, score
-FROM scores WHERE score > 0 QUALIFY rank <= 20
+),
+ranked AS ({RANKED_SCORES.format("scores")})"""
+
+EDITED_CORPUS_SEARCH_SQL = f"WITH {EDITED_CTE}, {RANKED_CTE} FROM ranked WHERE rank <= 20"
+
+
+def search_ranking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that ``doc_edits`` moves into, out of or within a logged search's best ten."""
+    index_path = scratch_path(spark, "index")
+    editable_index.create_index(spark, dump_path(data_dir), index_path, postings_only=True)
+    editable_index.apply_edits(spark, table_path(data_dir, "doc_edits"), index_path)
+    return retrieval.compare_rankings(spark, index_path, table_path(data_dir, "searches"), since=1)
+
+
+BEST_RANKS = f"""{RANKED_CTE}
+SELECT search_id, doc_key, min(rank) FROM ranked WHERE rank <= 10 GROUP BY ALL"""
+
+RANKING_CHANGES_SQL = f"""
+WITH earlier (search_id, doc_key, old_rank) AS (WITH {INDEX_CTE}, {BEST_RANKS}),
+later (search_id, doc_key, new_rank) AS (WITH {EDITED_CTE}, {BEST_RANKS})
+SELECT search_id, doc_key, old_rank, new_rank,
+       CASE WHEN old_rank IS NULL THEN 'entered' WHEN new_rank IS NULL THEN 'left'
+            WHEN new_rank < old_rank THEN 'rose' ELSE 'fell' END AS change
+FROM earlier FULL JOIN later USING (search_id, doc_key) WHERE old_rank IS DISTINCT FROM new_rank
+"""
+
+
+def feedback_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for every logged search, widened by its first results' keywords."""
+    index_path = scratch_path(spark, "index")
+    editable_index.create_index(spark, dump_path(data_dir), index_path, postings_only=True)
+    return retrieval.expand_searches(spark, index_path, table_path(data_dir, "searches"))
+
+
+FEEDBACK_SEARCH_SQL = f"""
+WITH {INDEX_CTE}, {RANKED_CTE},
+leaders AS (SELECT DISTINCT search_id, doc_key FROM ranked WHERE rank <= 5),
+keywords AS (
+    FROM (SELECT doc_key, term, round(max(freq * idf), 9) AS salience
+          FROM weights WHERE df > 1 AND idf > 0 GROUP BY ALL)
+    QUALIFY row_number() OVER (PARTITION BY doc_key ORDER BY salience DESC, term) <= 20
+),
+ballots AS (
+    SELECT search_id, term, count(*) AS votes, max(salience) AS salience
+    FROM leaders JOIN keywords USING (doc_key) GROUP BY ALL
+),
+added AS (
+    SELECT search_id, term, 0.5::DOUBLE * votes / 5 AS weight,
+           row_number() OVER (PARTITION BY search_id ORDER BY votes DESC, salience DESC, term) AS n
+    FROM ballots ANTI JOIN asked USING (search_id, term) QUALIFY n <= 5
+),
+widened AS (SELECT search_id, term, weight FROM added UNION ALL SELECT *, 1 FROM asked),
+rescored AS (
+    SELECT search_id, line_id, doc_key, sum(weight * tfidf) AS score
+    FROM widened JOIN weights USING (term) GROUP BY ALL
+),
+lists AS (SELECT search_id, list(term ORDER BY n) AS terms FROM added GROUP BY ALL)
+SELECT search_id, rank, doc_key, score, coalesce(terms, []) AS added_terms
+FROM ({RANKED_SCORES.format("rescored")}) LEFT JOIN lists USING (search_id) WHERE rank <= 10
 """
 
 
