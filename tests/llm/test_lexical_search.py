@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,19 @@ def test_equals_brute_force(spark, in_small_pieces, monkeypatch, k, k1, b, block
     assert_rows(ranked, brute_force(texts, dict(enumerate(asked)), k, k1, b))
 
 
+@pytest.mark.parametrize("vocabulary_bytes, n_passes", [(2**20, 1), (1, 4)])
+def test_blocks_of_queries_share_a_pass(spark, monkeypatch, vocabulary_bytes, n_passes):
+    monkeypatch.setattr(lexical_search, "QUERY_BLOCK_BYTES", 200)
+    monkeypatch.setattr(lexical_search, "VOCABULARY_BYTES", vocabulary_bytes)
+    monkeypatch.setattr(lexical_search, "bag_classes", grouping := Mock(wraps=bag_classes))
+    rng = random.Random(4)
+    docs, texts = with_odd_rows(spark, [" ".join(prose(rng, n % 20, 60)) for n in range(200)])
+    asked = {n: " ".join(prose(rng, 3, 70)).ljust(24) for n in range(20)}
+    ranked = rank_documents(docs, query_table(spark, asked.items()), 4)
+    assert_rows(ranked, brute_force(texts, asked, 4))
+    assert grouping.call_count == n_passes
+
+
 def test_bags_with_one_hash_stay_apart_unless_they_are_equal(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(0))
     rows = [(n, 100, [1], [2]) for n in (9, 3, 7)] + [(1, 101, [1], [2]), (2, 100, [2], [1])]

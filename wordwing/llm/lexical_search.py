@@ -4,8 +4,9 @@ A document matters only through its *bag*, the counts of those of its terms that
 and through its length norm. Documents that agree in both form a class, which is scored once, and
 whose members follow each other by id. Copies, and texts that differ in other terms, cost nothing.
 
-Queries are taken in blocks of bounded size, and every block meets the whole corpus. Bags are
-shuffled once, texts never, and a task gives out only each query's k best classes.
+Queries are taken in blocks of bounded size, and every block meets all classes. Blocks share their
+classes for as long as their joint vocabulary stays within a bound, so that texts are split once and
+bags shuffled once for all of them. A task gives out only each query's k best classes.
 
 A term is a run of ASCII letters and digits and of any characters beyond ASCII, with A to Z lowered.
 A null text has none, and a very long one is held whole in one task. The ids of documents and
@@ -30,10 +31,12 @@ from wordwing.llm.corpus import document_texts, one_row_per_id, readable_text
 from wordwing.llm.tokens import Tokens
 from wordwing.plans.ordering import running_totals, top_per_group
 from wordwing.plans.scratch import materialize, materialize_and_measure
-from wordwing.plans.workspace import workspace
+from wordwing.plans.workspace import Workspace, workspace
 
 # A block of queries has this much text, and at most one query more.
 QUERY_BLOCK_BYTES = 1024 * 1024
+# Blocks share classes until their distinct terms have this many bytes.
+VOCABULARY_BYTES = 4 * 1024 * 1024
 # A task scores so many pairs of a class and a query's term at a time.
 CELLS_AT_ONCE = 1_000_000
 
@@ -78,8 +81,10 @@ def rank_documents(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    texts = document_texts(docs)
-    ranked = [_rank_block(texts, block, k, scoring) for block in _query_blocks(queries)]
+    texts, ranked = document_texts(docs), []
+    with workspace(docs.sparkSession) as work:
+        for vocabulary, blocks in _by_vocabulary(_query_blocks(queries, work)):
+            ranked += _rank_blocks(texts, vocabulary, blocks, k, scoring)
     return reduce(DataFrame.union, ranked)
 
 
@@ -101,44 +106,84 @@ def bag_classes(bags: DataFrame, k: int) -> DataFrame:
     return classes.agg(F.sort_array(F.collect_list("doc_id")).alias("members")).drop("hash")
 
 
-def _query_blocks(queries: DataFrame) -> Iterator[pa.Table]:
-    """The queries, brought to the driver one block at a time."""
+def _query_blocks(queries: DataFrame, work: Workspace) -> list[DataFrame]:
+    """The queries in blocks, of which the driver can hold one at a time."""
     size = F.octet_length("text") + 16
     rows = one_row_per_id(queries.select("query_id", readable_text()), "query_id")
     rows, total = materialize_and_measure(rows, size=F.sum(size))
     if total["size"] <= QUERY_BLOCK_BYTES:
-        yield rows.toArrow()
-        return
-    with workspace(queries.sparkSession) as work:
-        placed = work.save(running_totals(rows, [], ["query_id"], {"end": size}))
-        for start in range(0, total["size"], QUERY_BLOCK_BYTES):
-            block = placed.where(F.col("end").between(start + 1, start + QUERY_BLOCK_BYTES))
-            if table := block.drop("end").toArrow():
-                yield table
-
-
-def _rank_block(texts: DataFrame, queries: pa.Table, k: int, scoring: Bm25) -> DataFrame:
+        return [rows]
+    placed = work.save(running_totals(rows, [], ["query_id"], {"end": size}))
+    in_use = placed.select(whole_quotient(F.col("end") - 1, F.lit(QUERY_BLOCK_BYTES))).distinct()
+    starts = sorted(number * QUERY_BLOCK_BYTES for (number,) in in_use.collect())
+    return [placed.where(F.col("end").between(n + 1, n + QUERY_BLOCK_BYTES)) for n in starts]
+
+
+def _by_vocabulary(blocks: list[DataFrame]) -> Iterator[tuple[pa.Array, list[DataFrame]]]:
+    """Runs of blocks, each with the distinct terms of all its queries."""
+    known, run = [], []
+    for block in blocks:
+        terms = split_terms(block.toArrow()["text"].combine_chunks()).vocabulary
+        vocabulary = pa.concat_arrays([*known, terms]).unique()
+        known, run = [vocabulary], [*run, block]
+        if vocabulary.nbytes >= VOCABULARY_BYTES or block is blocks[-1]:
+            yield vocabulary, run
+            known, run = [], []
+
+
+def _rank_blocks(
+    texts: DataFrame, vocabulary: pa.Array, blocks: list[DataFrame], k: int, scoring: Bm25
+) -> list[DataFrame]:
+    """The hits of each block of queries, from one pass over the texts."""
     spark = texts.sparkSession
-    asked, _ = _tally(split_terms(queries["text"].combine_chunks()))
     schema = "doc_id bigint, n_terms bigint, terms array<int>, tfs array<int>"
     with workspace(spark) as work:
         bags, corpus = work.save_and_measure(
-            texts.mapInArrow(partial(_bags, vocabulary=asked.vocabulary), schema),
+            texts.mapInArrow(partial(_bags, vocabulary=vocabulary), schema),
             n_docs=F.count_if(F.col("n_terms") > 0),
             all_terms=F.sum("n_terms"),
         )
-        weights = _weights(bags, len(asked.vocabulary), corpus["n_docs"])
+        weights = _weights(bags, len(vocabulary), corpus["n_docs"])
         norm = scoring.norm(F.col("n_terms"), **corpus).alias("norm")
         filled = bags.where(F.size("terms") > 0)
         classes = bag_classes(filled.select("doc_id", norm, "terms", "tfs"), k)
-        score = partial(_best_classes, asked=asked, weights=weights, scoring=scoring, k=k)
-        hits = classes.mapInArrow(score, _HITS).select(
-            "query", F.explode("members").alias("doc_id"), "score"
-        )
-        best = top_per_group(hits, ["query"], [F.col("score").desc(), "doc_id"], k)
-        ids = pa.table({"query": np.arange(len(queries)), "query_id": queries["query_id"]})
-        named = best.join(F.broadcast(spark.createDataFrame(ids)), "query")
-        return materialize(named.select("query_id", F.col("rank").cast("int"), "doc_id", "score"))
+        classes = work.save(classes) if len(blocks) > 1 else classes
+        prepared = (_Queries(block.toArrow(), vocabulary, weights, scoring) for block in blocks)
+        return [_hits(classes, queries, k) for queries in prepared]
+
+
+class _Queries:
+    """A block of queries, ready to score bags whose terms are numbers in a wider vocabulary."""
+
+    def __init__(self, rows: pa.Table, vocabulary: pa.Array, weights: np.ndarray, scoring: Bm25):
+        self.ids, self.scoring = rows["query_id"], scoring
+        self.asked, _ = _tally(split_terms(rows["text"].combine_chunks()))
+        self.own_number = pc.index_in(vocabulary, self.asked.vocabulary).fill_null(-1).to_numpy()
+        self.weights = weights[pc.index_in(self.asked.vocabulary, vocabulary).to_numpy()]
+
+    def scores(self, classes: pa.RecordBatch) -> np.ndarray:
+        """The score of every class for every query, which has a row."""
+        asked, terms = self.asked, self.own_number[classes["terms"].flatten().to_numpy()]
+        owners = np.repeat(np.arange(len(classes)), classes["terms"].value_lengths().to_numpy())
+        tfs, held = classes["tfs"].flatten().to_numpy().astype(np.int64), terms >= 0
+        owners, terms, tfs = owners[held], terms[held], tfs[held]
+        impacts = np.zeros((len(classes), len(self.weights)), np.int64)
+        norms = classes["norm"].to_numpy()[owners]
+        impacts[owners, terms] = self.weights[terms] * self.scoring.saturation(tfs, norms)
+        scores, has_terms = np.zeros((len(self.ids), len(classes)), np.int64), asked.lengths > 0
+        wanted = impacts.take(asked.values, axis=1)
+        scores[has_terms] = np.add.reduceat(wanted, asked.offsets[:-1][has_terms], axis=1).T
+        return scores
+
+
+def _hits(classes: DataFrame, queries: _Queries, k: int) -> DataFrame:
+    """The members of the best classes, ranked."""
+    found = classes.mapInArrow(partial(_best_classes, queries=queries, k=k), _HITS)
+    members = found.select("query", F.explode("members").alias("doc_id"), "score")
+    best = top_per_group(members, ["query"], [F.col("score").desc(), "doc_id"], k)
+    ids = pa.table({"query": np.arange(len(queries.ids)), "query_id": queries.ids})
+    named = best.join(F.broadcast(classes.sparkSession.createDataFrame(ids)), "query")
+    return materialize(named.select("query_id", F.col("rank").cast("int"), "doc_id", "score"))
 
 
 def _tally(terms: Tokens, vocabulary: pa.Array | None = None) -> tuple[Tokens, np.ndarray]:
@@ -172,15 +217,15 @@ def _weights(bags: DataFrame, n_terms: int, n_docs: int) -> np.ndarray:
 
 
 def _best_classes(
-    batches: Iterator[pa.RecordBatch], asked: Tokens, weights: np.ndarray, scoring: Bm25, k: int
+    batches: Iterator[pa.RecordBatch], queries: _Queries, k: int
 ) -> Iterator[pa.RecordBatch]:
     """Each query's ``k`` best classes of a task. Hits are weeded whenever they have doubled."""
-    n_queries = len(asked.lengths)
+    n_queries, asked = len(queries.ids), queries.asked
     hits, n_hits, to_reach = [], 0, np.ones(n_queries, np.int64)
     step = CELLS_AT_ONCE // (len(asked.values) + len(asked.offsets)) + 1
     for batch in batches:
         for classes in (batch.slice(start, step) for start in range(0, len(batch), step)):
-            scores = _scores(classes, asked, weights, scoring)
+            scores = queries.scores(classes)
             query, row = np.nonzero(scores >= to_reach[:, None])
             if len(query):
                 found = [query.astype(np.int32), scores[query, row], classes["members"].take(row)]
@@ -198,18 +243,3 @@ def _weeded(hits: pa.Table, k: int) -> tuple[pa.Table, pa.Table]:
     first_member = pc.list_element(hits["members"], 0).to_numpy()
     places = places_in_groups(hits["query"].to_numpy(), -hits["score"].to_numpy(), first_member)
     return hits.filter(places < k), hits.filter(places == k - 1)
-
-
-def _scores(
-    classes: pa.RecordBatch, asked: Tokens, weights: np.ndarray, scoring: Bm25
-) -> np.ndarray:
-    """The score of every class for every query, which has a row."""
-    terms, tfs = (classes[name].flatten().to_numpy().astype(np.int64) for name in ("terms", "tfs"))
-    owners = np.repeat(np.arange(len(classes)), classes["terms"].value_lengths().to_numpy())
-    impacts = np.zeros((len(classes), len(weights)), np.int64)
-    norms = classes["norm"].to_numpy()[owners]
-    impacts[owners, terms] = weights[terms] * scoring.saturation(tfs, norms)
-    scores, has_terms = np.zeros((len(asked.lengths), len(classes)), np.int64), asked.lengths > 0
-    wanted = impacts.take(asked.values, axis=1)
-    scores[has_terms] = np.add.reduceat(wanted, asked.offsets[:-1][has_terms], axis=1).T
-    return scores
