@@ -1,16 +1,17 @@
 """The Merkle manifest against trees that are built node by node."""
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, sql_rows
-from tests.llm.samples import ODD_ROWS, table
+from tests.llm.samples import ODD_ROWS, rows_frame, table
 from wordwing import cli
 from wordwing.llm import queries
 from wordwing.llm.__main__ import QUERIES
-from wordwing.llm.manifest import Manifest, Scheme, build_manifest
+from wordwing.llm.manifest import Manifest, Scheme, belongs, build_manifest
 
 
 def digest(*texts):
@@ -93,3 +94,44 @@ def test_a_stored_manifest_vouches_for_the_sample_documents(spark, sample_dir, t
     rows = sql_rows(sample_dir, "SELECT doc_id, text, lang, source, n_chars FROM documents")
     assert_rows(spark.read.parquet(proofs), expected_proofs(rows))
     assert queries.audit_documents(spark, sample_dir, stored).where("verified").count() == len(rows)
+
+
+def test_an_update_equals_a_new_build_and_its_changes_are_found(spark, in_small_pieces, tmp_path):
+    rows = grouped_rows({"en": 200, "de": 30, "fr": 1}) + ODD_ROWS
+    earlier = build_manifest(table(spark, "documents", rows), Scheme(arity=3, block_levels=2))
+    new = [(37, "edited", "en"), (74, "moved", "it"), (-6, None), (None, "also"), *[(2000, "")] * 2]
+    removed = [rows[230][0], -5, 37, 9999, None]
+    ids = rows_frame(spark, "doc_id bigint", zip(removed))
+    earlier.updated(table(spark, "documents", new), ids).save(f"{tmp_path}/later")
+    later = Manifest.load(spark, f"{tmp_path}/later")
+    gone = {*removed, *(row[0] for row in new)} - {None}
+    now = new + [row for row in rows if row[0] not in gone]
+    assert_rows(later.proofs(), expected_proofs(now, 3))
+    surplus = Counter((row[0], leaf_of(*row)) for row in now)
+    surplus.subtract((row[0], leaf_of(*row)) for row in rows)
+    assert_rows(later.changes_since(earlier), [(*key, n) for key, n in surplus.items() if n])
+    assert later.changes_since(later).isEmpty()
+    with pytest.raises(ValueError, match="different schemes"):
+        later.changes_since(Manifest(Scheme(), [], []))
+
+
+def test_chosen_rows_are_proved_and_checked_by_the_root_alone(spark):
+    rows = grouped_rows({"en": 100, "de": 9}) + ODD_ROWS
+    docs, ids = table(spark, "documents", rows), [0, 37, 37, rows[105][0], -5, 9999]
+    built = build_manifest(docs, Scheme(block_levels=1))
+    proofs = built.proofs_of(rows_frame(spark, "wanted bigint", zip([*ids, None])))
+    assert_rows(proofs, [proof for proof in expected_proofs(rows) if proof[0] in ids])
+    sent, is_member = docs.join(proofs, "doc_id", "left"), belongs(built.root())
+    assert sent.where(is_member).count() == 7 == sent.count() - sent.where(~is_member).count()
+    assert sent.withColumn("text", F.upper("text")).where(is_member).isEmpty()
+
+
+def test_a_release_is_derived_from_the_last_on_the_command_line(spark, tmp_path, no_documents):
+    rows, (first, second) = grouped_rows({"en": 12}), (f"{tmp_path}/{n}" for n in "12")
+    build_manifest(table(spark, "documents", rows)).save(first)
+    no_documents.write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, "documents", rows[:1]).write.parquet(f"{tmp_path}/removed")
+    options = ["--removed-path", f"{tmp_path}/removed", "--save", f"{tmp_path}/changes"]
+    cli.main(["update-manifest", str(tmp_path), first, second, *options], QUERIES)
+    assert_rows(spark.read.parquet(f"{tmp_path}/changes"), [(0, leaf_of(*rows[0]), -1)])
+    assert_rows(queries.prove_documents(spark, second, ("0", "37")), expected_proofs(rows[1:])[:1])

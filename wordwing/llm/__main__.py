@@ -15,9 +15,14 @@ QUERIES = (
     queries.backoff_scores,
     queries.repeated_passages,
     queries.quality_scores,
+    queries.quality_thresholds,
+    queries.quality_rejections,
     queries.documents_for_items,
     queries.write_manifest,
     queries.audit_documents,
+    queries.update_manifest,
+    queries.compare_manifests,
+    queries.prove_documents,
 )
 
 if __name__ == "__main__":

@@ -16,7 +16,7 @@ text is hashed whole. Columns outside ``fields`` are ignored. No rows give no le
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from wordwing.functions.numeric import whole_quotient
 from wordwing.plans.ordering import running_totals
 from wordwing.plans.scratch import materialize, materialize_and_measure
-from wordwing.plans.skew import key_counts, salted_join
+from wordwing.plans.skew import key_counts, lookup_join, salted_join, unique_join
 from wordwing.sources import files
 from wordwing.sources.outputs import write_parquet
 
@@ -56,16 +56,19 @@ class Scheme:
         """The nodes at the bottom of a full block."""
         return self.arity**self.block_levels
 
-    def leaves(self, rows: DataFrame) -> DataFrame:
-        """Each row's ``id``, ``leaf`` and ``tree``, a text that sorts as the groups' texts do.
+    def leaf(self) -> Column:
+        """A row's digest.
 
         A field is hashed as ``-`` if null, else as its number of bytes, a colon and its text.
         """
         texts = [F.col(name).cast("string") for name in self.fields]
         framed = [F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts]
-        leaf = F.sha2(F.concat(*(F.coalesce(field, F.lit("-")) for field in framed)), 256)
+        return F.sha2(F.concat(*(F.coalesce(field, F.lit("-")) for field in framed)), 256)
+
+    def leaves(self, rows: DataFrame) -> DataFrame:
+        """Each row's ``id``, ``leaf`` and ``tree``, a text that sorts as the groups' texts do."""
         tree = F.coalesce(F.concat(F.lit(":"), F.col(self.group_column).cast("string")), F.lit(""))
-        return rows.select(self.id_column, leaf, tree).toDF("id", "leaf", "tree")
+        return rows.select(self.id_column, self.leaf(), tree).toDF("id", "leaf", "tree")
 
 
 @dataclass(frozen=True)
@@ -89,6 +92,48 @@ class Manifest:
         """Per leaf, the row's id, ``leaf``, ``subroot``, ``root`` and ``proof``."""
         return self._with_proofs(self.group_tiers[0])
 
+    def proofs_of(self, ids: DataFrame) -> DataFrame:
+        """The ``proofs`` of the ids in a table of one column. Null and unknown ids have none.
+
+        Of the lowest blocks, which are nearly all, only those that hold such a leaf are shuffled.
+        """
+        leaves, blocks, *higher = self.group_tiers
+        asked = materialize(lookup_join(leaves, ids.toDF("id").distinct(), ["id"]))
+        holding = asked.select("tree", self._block().alias("position")).distinct()
+        tiers = [asked, unique_join(blocks, holding, holding.columns, "semi"), *higher]
+        return replace(self, group_tiers=tiers).proofs()
+
+    def updated(self, rows: DataFrame, removed_ids: DataFrame | None = None) -> "Manifest":
+        """The manifest once the ``removed_ids`` have gone and ``rows`` have replaced their ids'.
+
+        It equals a new build, but only ``rows`` are hashed: the others are known by their leaves,
+        and their texts need not be at hand. A null id replaces and removes nothing.
+        """
+        fresh = materialize(self.scheme.leaves(rows))
+        ids = fresh.select("id") if removed_ids is None else fresh.select("id").union(removed_ids)
+        gone = ids.distinct().withColumn("gone", F.lit(True))
+        kept = lookup_join(self.group_tiers[0], gone, ["id"], "left").where("gone is null")
+        return _of_leaves(fresh.union(kept.select("id", "node", "tree")), self.scheme)
+
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """The ``differences`` of this manifest's rows from those of another, without any rows.
+
+        Blocks with the same top in the same place have the same leaves, which are left out before
+        the shuffle. A row that comes or goes shifts the later ones of its group into other blocks.
+        """
+        if json.dumps(asdict(self.scheme)) != json.dumps(asdict(earlier.scheme)):
+            raise ValueError("manifests of different schemes cannot be compared")
+
+        def unshared(own: Manifest, other: Manifest, sign: int) -> DataFrame:
+            tops = [side.group_tiers[1].select("tree", "position", "node") for side in (own, other)]
+            blocks = tops[0].join(tops[1].hint("merge"), tops[0].columns, "left_anti")
+            places = blocks.select("tree", F.col("position").alias("block"))
+            placed = own.group_tiers[0].withColumn("block", own._block())
+            leaves = unique_join(placed, places, places.columns, "semi")
+            return leaves.select("id", F.col("node").alias("leaf"), F.lit(sign).alias("surplus"))
+
+        return self._net(unshared(self, earlier, 1).union(unshared(earlier, self, -1)))
+
     def audit(self, rows: DataFrame) -> DataFrame:
         """The ``proofs``, each with the ``folded_root`` that it gives for the row as it is now.
 
@@ -110,8 +155,7 @@ class Manifest:
         """The id and ``leaf`` of rows that came or went, with the ``surplus`` of their copies."""
         listed = self.group_tiers[0].select("id", "node", F.lit(-1))
         now = self.scheme.leaves(rows).select("id", "leaf", F.lit(1).alias("surplus"))
-        counts = now.union(listed).groupBy(F.col("id").alias(self.scheme.id_column), "leaf")
-        return counts.agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+        return self._net(now.union(listed))
 
     def save(self, path: str) -> None:
         """Write the manifest to a new folder. It takes about two digests a row, and no proofs."""
@@ -135,6 +179,13 @@ class Manifest:
         ]
         return cls(Scheme(**note["scheme"]), *tiers)
 
+    def _block(self) -> Column:
+        return whole_quotient("position", F.lit(self.scheme.block_size))
+
+    def _net(self, signed: DataFrame) -> DataFrame:
+        counts = signed.groupBy(F.col("id").alias(self.scheme.id_column), "leaf")
+        return counts.agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+
     def _with_proofs(self, leaves: DataFrame, *more: Column) -> DataFrame:
         def at_root(top: DataFrame) -> DataFrame:
             return top.withColumns({"root": F.col("node"), "proof": F.array().cast(PROOF)})
@@ -153,13 +204,15 @@ class Manifest:
 
 def build_manifest(rows: DataFrame, scheme: Scheme = Scheme()) -> Manifest:
     """Hash the rows once and build their trees."""
-    leaves = scheme.leaves(rows).withColumnRenamed("leaf", "node")
-    group_tiers = _ascend(leaves, scheme)
-    subroots = group_tiers[-1].select(F.col("tree").alias("id"), "node", F.lit("").alias("tree"))
-    return Manifest(scheme, group_tiers, _ascend(subroots, scheme))
+    return _of_leaves(scheme.leaves(rows), scheme)
 
 
-def fold(leaf: Column, proof: Column) -> Column:
+def belongs(root: str, proof: Column | str = "proof", scheme: Scheme = Scheme()) -> Column:
+    """Whether a row that comes with its proof is under a published root. No manifest is needed."""
+    return F.coalesce(fold(scheme.leaf(), proof) == root, F.lit(False))
+
+
+def fold(leaf: Column, proof: Column | str) -> Column:
     """The root to which a proof leads from a leaf."""
     return F.aggregate(
         proof, leaf, lambda node, step: F.sha2(F.concat(step.before, node, step.after), 256)
@@ -171,6 +224,12 @@ def siblings(proof: Column | str) -> Column:
     return F.array_join(F.transform(proof, lambda step: F.concat(step.before, step.after)), "")
 
 
+def _of_leaves(leaves: DataFrame, scheme: Scheme) -> Manifest:
+    group_tiers = _ascend(leaves.withColumnRenamed("leaf", "node"), scheme)
+    subroots = group_tiers[-1].select(F.col("tree").alias("id"), "node", F.lit("").alias("tree"))
+    return Manifest(scheme, group_tiers, _ascend(subroots, scheme))
+
+
 def _ascend(nodes: DataFrame, scheme: Scheme) -> list[DataFrame]:
     """The nodes with their ``position`` among the ``n`` of their tree, and the tiers above them."""
     distinct = materialize(nodes.withColumn("serial", F.monotonically_increasing_id()))

@@ -15,10 +15,12 @@ from wordwing.llm import (
     mixing,
     near_duplicates,
     quality,
+    quality_review,
     repeats,
     token_counts,
     toxicity,
 )
+from wordwing.llm.boosting import Forest
 from wordwing.llm.corpus import WORD, read_table
 from wordwing.llm.minhash import Similarity
 from wordwing.plans.skew import lookup_join
@@ -236,13 +238,31 @@ FROM split LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a model from which a quarter of the labels is held out."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _is_held_out(n_folds=4, fold=2)
-    model = quality.fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    docs, held_out, model = _fit_quality(spark, data_dir)
     predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
     scores = quality.score_quality(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def quality_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each quality threshold would keep, with its precision and recall on held-out labels."""
+    docs, held_out, model = _fit_quality(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").where(held_out)
+    return quality_review.threshold_report(quality.score_quality(docs, model), labels)
+
+
+def quality_rejections(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """The documents whose quality is below a threshold, and the statistics that put them there."""
+    docs, _, model = _fit_quality(spark, data_dir)
+    return quality_review.explain_rejections(docs, model, threshold)
+
+
+def _fit_quality(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column, Forest]:
+    docs, held_out = read_table(spark, data_dir, "documents"), _is_held_out(n_folds=4, fold=2)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return docs, held_out, quality.fit_quality_model(docs, labels)
+
+
 def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that BM25 ranks highest for each benchmark item."""
     items = read_table(spark, data_dir, "benchmark").withColumnRenamed("item_id", "query_id")
@@ -289,3 +309,29 @@ def audit_documents(spark: SparkSession, data_dir: str, manifest_path: str) -> D
     """Whether each document that a stored manifest lists is still there and unchanged."""
     stored = manifest.Manifest.load(spark, manifest_path)
     return stored.audit(read_table(spark, data_dir, "documents")).drop("proof")
+
+
+def update_manifest(
+    spark: SparkSession, data_dir: str, manifest_path: str, output_path: str, removed_path: str = ""
+) -> DataFrame:
+    """Store the next release's manifest from the last one, and list the rows that came or went.
+
+    The folder holds only the new and the changed documents. ``removed_path`` is a Parquet table
+    with the ``doc_id`` of those that go.
+    """
+    removed = spark.read.parquet(removed_path).select("doc_id") if removed_path else None
+    stored = manifest.Manifest.load(spark, manifest_path)
+    stored.updated(read_table(spark, data_dir, "documents"), removed).save(output_path)
+    return compare_manifests(spark, manifest_path, output_path)
+
+
+def compare_manifests(spark: SparkSession, earlier_path: str, later_path: str) -> DataFrame:
+    """The rows that came or went between two releases, from their stored manifests alone."""
+    earlier, later = (manifest.Manifest.load(spark, path) for path in (earlier_path, later_path))
+    return later.changes_since(earlier)
+
+
+def prove_documents(spark: SparkSession, manifest_path: str, doc_ids: tuple[str, ...]) -> DataFrame:
+    """The proofs of membership of some documents, from a stored manifest."""
+    ids = spark.createDataFrame([(int(doc_id),) for doc_id in doc_ids], "doc_id bigint")
+    return manifest.Manifest.load(spark, manifest_path).proofs_of(ids)
