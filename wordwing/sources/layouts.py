@@ -64,7 +64,7 @@ class Wanted:
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the values. They stay put if the values are ``listed``."""
         if self._few:
-            return rows.where(F.col(self.column).isin(self.listed))
+            return rows.where(_among(self.column, self.listed))
         values = self.values.hint("merge" if self.listed is None else "broadcast")
         return rows.join(values, self.column, "semi")
 
@@ -164,8 +164,7 @@ class Clustered(Layout):
         scans = [wanted.narrow(read([span.file for span in whole]))]
         for batch in batches:
             keys = wanted.listed[batch[0].start : max(span.stop for span in batch)]
-            probe = f"`{wanted.column}` in ({', '.join(map(_literal, keys))})"
-            scans.append(read([span.file for span in batch]).where(probe))
+            scans.append(read([span.file for span in batch]).where(_among(wanted.column, keys)))
         return reduce(DataFrame.unionByName, scans)
 
     def around(self, folder: Folder, schema: StructType, prefixes: Prefixes) -> DataFrame:
@@ -271,6 +270,11 @@ def _literal(text: str) -> str:
     return f"cast(X'{text.encode().hex()}' as string)"
 
 
+def _among(column: str, texts: Sequence[str]) -> str:
+    """A test of membership in SQL, which is far quicker to pass than many literals."""
+    return f"`{column}` in ({', '.join(map(_literal, texts))})" if texts else "false"
+
+
 def _ranges_of(folder: Folder) -> DataFrame:
     reader = folder.spark.read.schema("file string, low string, high string, n_rows bigint")
     return reader.parquet(f"{folder.path}/{_RANGES}")
