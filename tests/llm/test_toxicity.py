@@ -1,11 +1,12 @@
 """The conditional random field against enumerating taggings, and toxicity on held-out texts."""
 
 import random
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
 import pytest
 
+from tests.compare import assert_rows
 from tests.llm.samples import ODD_TEXTS, prose, rows_frame, table, with_odd_rows
 from wordwing.llm import crf, toxicity
 from wordwing.llm.tokens import Tokens
@@ -26,6 +27,32 @@ def test_forward_backward_sums_over_all_taggings(coupling):
     assert log_total == pytest.approx(np.log(weights.sum()))
 
 
+def test_scores_and_spans_follow_from_enumerating_all_taggings(spark):
+    own, bias, coupling = {"grobnik": 4.0, "vilpot": 2.2, "old": 0.9, "tree": -1.0}, -2.5, 1.5
+    shape = crf.fit_tagger(Tokens.of([list(own)]), np.zeros(len(own), bool))
+    weights = [np.array([own[word] for word in shape.forms[0].to_pylist()])]
+    weights += map(np.zeros_like, shape.weights[1:])
+    tagger = crf.Tagger(shape.forms, shape.pairs, weights, bias, coupling)
+    rng, expected = random.Random(6), []
+    texts = [rng.choices([*own, "unknown"], k=n % 9 + 1) for n in range(40)]
+    for doc_id, words in enumerate(texts):
+        taggings = np.array(list(product([0, 1], repeat=len(words))))
+        neighbours = (taggings[:, 1:] & taggings[:, :-1]).sum(axis=1)
+        odds = np.exp(taggings @ [bias + own.get(w, 0) for w in words] + coupling * neighbours)
+        chances = odds @ taggings / odds.sum()
+        starts, spans = np.cumsum([0, *(len(word) + 2 for word in words)]).tolist(), []
+        for inside, run in groupby(range(len(words)), lambda n: chances[n] > 0.5):
+            if inside and (run := list(run)):
+                spans.append((starts[run[0]], starts[run[-1] + 1] - 2, float(chances[run].max())))
+        amount = (chances**2).sum()
+        logit = np.log1p(amount) + np.log1p(100 * amount / (len(words) + 12)) / 2 + chances.max()
+        expected.append((doc_id, float(1 / (1 + np.exp(2 - logit))), float(chances.sum()), spans))
+    docs = table(spark, "documents", list(enumerate(map(", ".join, texts))))
+    model = toxicity.ToxicityModel(tagger, np.array([-2, 1, 0.5, 1]))
+    assert {len(spans) for *_, spans in expected} >= {0, 1, 2}
+    assert_rows(toxicity.score_toxicity(docs, model), expected)
+
+
 def test_the_tagger_tells_a_word_by_its_company():
     phrases = {"you old goat": [0, 1, 1], "an old house": [0, 0, 0], "a mountain goat": [0, 0, 0]}
     words = Tokens.of([phrase.split() for phrase in phrases] * 20)
