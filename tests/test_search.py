@@ -84,3 +84,14 @@ def test_suggestions_are_the_nearest_terms_however_long(spark):
     searches = frame(spark, "searches", [(n, None, term) for n, term in enumerate(asked)])
     documents = documents_of(spark, *map(" ".join, texts))
     assert_rows(missing_terms.spelling_suggestions(documents, searches), expected)
+
+
+def test_unanswered_terms_equal_plain_counting(spark):
+    rng, words = random.Random(2), ["ant", "bee", "cat", "dog", "élk", "fox", "gnu", "hen"]
+    phrases = [rng.choices(words, k=n % 4) for n in range(25)]
+    counts = Counter(word for phrase in phrases for word in set(phrase) - {"cat", "dog"})
+    ranked = sorted(counts, key=lambda word: (-counts[word], word.encode()))
+    rows = [(n, None, " ".join(phrase).upper()) for n, phrase in enumerate(phrases)]
+    searches = frame(spark, "searches", [*rows, rows[3], (99, None, None)])
+    found = missing_terms.unanswered_terms(documents_of(spark, "Cat", "dog dog"), searches)
+    assert_rows(found, [(word, counts[word], n) for n, word in enumerate(ranked, 1)])
