@@ -1,5 +1,6 @@
 """Small Arrow and numpy helpers for the code that runs inside tasks."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -44,6 +45,21 @@ def stretches(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(*ends) for ends in pairwise([*starts.tolist(), len(sizes)])]
 
 
+def padded_runs(lengths: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Stack consecutive runs of these positive lengths into grids of about ``limit`` cells.
+
+    A grid comes as the numbers of its runs, a row of positions for each, and which of those are
+    real. Its runs are of like length, and the shorter ones repeat their last position.
+    """
+    starts, order = prefix_sums(lengths), np.argsort(lengths, kind="stable")
+    grades = (4 * np.log2(lengths[order])).astype(int)
+    for alike in np.split(order, np.flatnonzero(np.diff(grades)) + 1):
+        for part in stretches(lengths[alike], limit):
+            runs = alike[part]
+            steps, sizes = np.arange(lengths[runs[-1]]), lengths[runs, None]
+            yield runs, starts[runs, None] + np.minimum(steps, sizes - 1), steps < sizes
+
+
 def places_in_groups(groups: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     """Each row's place, from 0, among the rows of its group when those are sorted by ``keys``."""
     order = np.lexsort([*reversed(keys), groups])

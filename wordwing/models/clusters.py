@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wordwing.functions.evaluation import let
 from wordwing.models import latent
-from wordwing.models.term_matrix import TermMatrix, summarize, vector_rows
+from wordwing.models.term_matrix import TermMatrix, summarize
 from wordwing.operators.index import in_rank_order
 from wordwing.plans.ordering import top_per_group
 from wordwing.plans.scratch import materialize, materialize_and_measure
@@ -35,7 +35,7 @@ def latent_clusters(matrix: TermMatrix, k: int, seed: int = 0) -> DataFrame:
     """A first ``cluster`` for each document ``id``, by k-means on its latent direction."""
     if matrix.n_documents == 0 or k == 1:
         return matrix.documents.select(F.col("line_id").alias("id"), F.lit(0).alias("cluster"))
-    coordinates = latent.fit(matrix, k + k // 3, seed=seed).coordinates
+    coordinates = matrix.spread(latent.fit(matrix, k + k // 3, seed=seed).coordinates)
     length = F.sqrt(F.aggregate("vector", F.lit(1e-300), lambda total, x: total + x * x))
     direction = let(length, lambda norm: F.transform("vector", lambda x: x / norm))
     points = materialize(coordinates.select("id", array_to_vector(direction).alias("features")))
@@ -77,9 +77,7 @@ def _cosines(matrix: TermMatrix, term_sums: DataFrame, k: int) -> DataFrame:
     """Per document, its cosine with each cluster's mean; 0 for an empty cluster."""
     lengths = np.sqrt(summarize(term_sums, k, lambda part: np.square(part).sum(axis=0)))
     lengths[lengths == 0] = 1
-    return matrix.with_terms(
-        term_sums, k, lambda block, sums: vector_rows(block.line_ids, block.times(sums) / lengths)
-    )
+    return matrix.to_documents(term_sums, k, lambda block, sums: block.times(sums) / lengths)
 
 
 def leading_terms(

@@ -6,18 +6,10 @@ from itertools import count
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordwing.models.term_matrix import (
-    Block,
-    TermMatrix,
-    add_up,
-    summarize,
-    transform,
-    vector_rows,
-)
+from wordwing.models.term_matrix import Block, TermMatrix, summarize, transform
 from wordwing.plans.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -53,8 +45,7 @@ def fit(
     basis = materialize(matrix.transposed_times(start, width))
     whitening, strength = _orthonormalizer(_gram(basis, width)), 0.0
     for number in count(1):
-        parts = matrix.with_terms(basis, width, partial(_power_step, whitening))
-        basis = materialize(add_up(parts, width))
+        basis = materialize(matrix.to_terms(basis, width, partial(_power_step, whitening)))
         gram = _gram(basis, width)
         whitening = _orthonormalizer(gram)
         singular_values = np.sqrt(np.linalg.eigvalsh(gram).clip(0))
@@ -63,7 +54,7 @@ def fit(
         if strength <= (1 + tolerance) * last_strength:
             break
 
-    projected = materialize(matrix.with_terms(basis, width, partial(_project, whitening)))
+    projected = materialize(matrix.to_documents(basis, width, partial(_project, whitening)))
     rotation = np.linalg.eigh(_gram(projected, width)).eigenvectors[:, ::-1][:, :dimensions]
     return LatentSpace(transform(basis, whitening @ rotation), transform(projected, rotation))
 
@@ -87,9 +78,9 @@ def _orthonormalizer(gram: np.ndarray) -> np.ndarray:
     return result
 
 
-def _project(whitening: np.ndarray, block: Block, basis: np.ndarray) -> pa.Table:
-    return vector_rows(block.line_ids, block.times(basis) @ whitening)
+def _project(whitening: np.ndarray, block: Block, basis: np.ndarray) -> np.ndarray:
+    return block.times(basis) @ whitening
 
 
-def _power_step(whitening: np.ndarray, block: Block, basis: np.ndarray) -> pa.Table:
-    return vector_rows(block.term_ids, block.transposed_times(block.times(basis) @ whitening))
+def _power_step(whitening: np.ndarray, block: Block, basis: np.ndarray) -> np.ndarray:
+    return block.transposed_times(_project(whitening, block, basis))

@@ -1,62 +1,108 @@
 """The document-term matrix, multiplied block by block.
 
-Documents are dealt into blocks of bounded size. The dense side of a product is a DataFrame with
-one row, ``id`` and ``vector``, per term or per document. Each block is sent just the rows that it
-needs and does its share in numpy. No dense matrix is ever collected or broadcast, and a common
-term is no heavier than others: it comes once per block.
+Documents are dealt once into parts of bounded size, and packed there into blocks. The dense side
+of a product is a DataFrame with one row, ``id`` and ``vector``, per term or per document. Each part
+is sent just the rows that it needs and works through its blocks in numpy. No dense matrix is ever
+collected or broadcast, and a common term is no heavier than others: it comes once per part.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordwing.functions.arrays import to_lists, to_matrix
+from wordwing.functions.arrays import padded_runs, stretches, to_lists, to_matrix
 from wordwing.plans import limits
 from wordwing.plans.scratch import materialize, materialize_and_measure
 
 VECTOR_ROWS = "id bigint, vector array<double>"
 # A matrix entry is this much lighter than a row, so a task takes that many more of them.
 ENTRIES_PER_ROW = 4
+# The same for a packed entry of twelve bytes. The larger the parts, the fewer term vectors travel.
+PACKED_ENTRIES_PER_ROW = 24
+FEWEST_PARTS = 4
+# A block has about this many entries, and this few are multiplied at once, which fit a CPU's cache.
+ENTRIES_PER_BLOCK = 500_000
+ENTRIES_AT_ONCE = 8192
+
+
+class Block(NamedTuple):
+    """Documents with the ``lengths`` of their runs of entries. ``columns`` index ``term_ids``."""
+
+    line_ids: np.ndarray
+    lengths: np.ndarray
+    term_ids: np.ndarray
+    columns: np.ndarray
+    weights: np.ndarray
+
+    def by_document(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """A few documents at a time: their rows, and their columns and zero-padded weights."""
+        for rows, entries, real in padded_runs(self.lengths, ENTRIES_AT_ONCE):
+            yield rows, self.columns[entries], self.weights[entries] * real
+
+    def by_term(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """A few terms at a time: their columns, and their rows and zero-padded weights."""
+        order = np.argsort(self.columns)
+        rows = np.repeat(np.arange(len(self.lengths)), self.lengths)[order]
+        weights = self.weights[order]
+        for columns, entries, real in padded_runs(np.bincount(self.columns), ENTRIES_AT_ONCE):
+            yield columns, rows[entries], weights[entries] * real
+
+    def times(self, per_term: np.ndarray) -> np.ndarray:
+        """The block times a matrix with a row per term."""
+        return _product(self.by_document(), per_term, len(self.line_ids))
+
+    def transposed_times(self, per_doc: np.ndarray) -> np.ndarray:
+        """The transposed block times a matrix with a row per document."""
+        return _product(self.by_term(), per_doc, len(self.term_ids))
 
 
-class Block:
-    """One task's part of the matrix. Entry i is ``weights[i]`` at ``rows[i]``, ``columns[i]``."""
+Step = Callable[[Block, np.ndarray], np.ndarray]
 
-    def __init__(self, documents: pa.Table):
-        documents = documents.sort_by("line_id")
-        term_ids = documents["term_ids"].combine_chunks()
-        self.line_ids = documents["line_id"].to_numpy()
-        self.term_ids, self.columns = np.unique(term_ids.flatten().to_numpy(), return_inverse=True)
-        self.rows = np.repeat(np.arange(len(documents)), term_ids.value_lengths().to_numpy())
-        self.weights = documents["weights"].combine_chunks().flatten().to_numpy()
+_BLOCKS = (
+    "part int, line_ids array<bigint>, lengths array<int>, term_ids array<bigint>,"
+    " columns binary, weights binary"
+)
 
-    def times(self, per_term: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-        """The block, or one like it with other ``weights``, times a matrix with a row per term."""
-        return self._product(per_term, weights, self.columns, self.rows, len(self.line_ids))
 
-    def transposed_times(
-        self, per_doc: np.ndarray, weights: np.ndarray | None = None
-    ) -> np.ndarray:
-        """The transposed block times a matrix with a row per document."""
-        return self._product(per_doc, weights, self.rows, self.columns, len(self.term_ids))
-
-    def _product(
-        self,
-        dense: np.ndarray,
-        weights: np.ndarray | None,
-        sources: np.ndarray,
-        targets: np.ndarray,
-        n_targets: int,
-    ) -> np.ndarray:
-        weights = self.weights if weights is None else weights
-        result = np.empty((dense.shape[1], n_targets))
-        for number, column in enumerate(np.ascontiguousarray(dense.T)):
-            result[number] = np.bincount(targets, weights * column[sources], n_targets)
-        return result.T
+def _product(grids: Iterator[tuple[np.ndarray, ...]], dense: np.ndarray, n_rows: int) -> np.ndarray:
+    result = np.empty((n_rows, dense.shape[1]))
+    for targets, sources, weights in grids:
+        result[targets] = (weights[:, None] @ dense.take(sources, axis=0))[:, 0]
+    return result
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of one part as a row for each block."""
+    for batch in batches:
+        lengths = batch["term_ids"].value_lengths().to_numpy()
+        for some in stretches(lengths, ENTRIES_PER_BLOCK):
+            documents = batch[some]
+            term_ids, columns = np.unique_inverse(documents["term_ids"].flatten().to_numpy())
+            yield pa.record_batch(
+                {
+                    "part": documents["part"][:1],
+                    "line_ids": to_lists(documents["line_id"].to_numpy()[None]),
+                    "lengths": to_lists(lengths[None, some]),
+                    "term_ids": to_lists(term_ids[None]),
+                    "columns": [columns.astype(np.int32).tobytes()],
+                    "weights": [documents["weights"].flatten().to_numpy().tobytes()],
+                }
+            )
+
+
+def _unpack(blocks: pa.Table) -> Iterator[Block]:
+    for *lists, columns, weights in zip(*(blocks[name] for name in Block._fields)):
+        yield Block(
+            *(numbers.values.to_numpy() for numbers in lists),
+            np.frombuffer(columns.as_buffer(), np.int32),
+            np.frombuffer(weights.as_buffer(), np.float64),
+        )
 
 
 def vector_rows(ids: np.ndarray, matrix: np.ndarray) -> pa.Table:
@@ -66,12 +112,13 @@ def vector_rows(ids: np.ndarray, matrix: np.ndarray) -> pa.Table:
 
 @dataclass(frozen=True)
 class TermMatrix:
-    """Sparse ``documents`` with their ``block``, and ``routes``: the term ids of every block."""
+    """Packed ``blocks`` with their ``part``, and ``routes``: the term ids of every part."""
 
-    documents: DataFrame
+    blocks: DataFrame
     routes: DataFrame
-    n_blocks: int
+    n_parts: int
     n_documents: int
+    n_entries: int
 
     @classmethod
     def of(cls, vectors: DataFrame) -> "TermMatrix":
@@ -79,66 +126,82 @@ class TermMatrix:
         vectors, size = materialize_and_measure(
             vectors, documents=F.count("*"), entries=F.sum(F.size("term_ids"))
         )
-        n_blocks = limits.tasks_for(vectors.sparkSession, size["entries"] // ENTRIES_PER_ROW)
-        documents = vectors.withColumn("block", _block_of("line_id", n_blocks))
-        routes = documents.select(F.explode("term_ids").alias("id"), "block").distinct()
-        return cls(documents, materialize(routes), n_blocks, size["documents"])
-
-    def with_terms(
-        self, per_term: DataFrame, width: int, step: Callable[[Block, np.ndarray], pa.Table]
-    ) -> DataFrame:
-        """The vector rows that ``step`` makes of each block and the vectors of its terms."""
-        routed = self.routes.join(per_term.hint("merge"), "id")
-        return self._per_block(routed, width, step, lambda block: block.term_ids)
-
-    def with_documents(
-        self, per_doc: DataFrame, width: int, step: Callable[[Block, np.ndarray], pa.Table]
-    ) -> DataFrame:
-        """The vector rows that ``step`` makes of each block and the vectors of its documents."""
-        routed = per_doc.withColumn("block", _block_of("id", self.n_blocks))
-        return self._per_block(routed, width, step, lambda block: block.line_ids)
-
-    def times(self, per_term: DataFrame, width: int) -> DataFrame:
-        """The matrix times term vectors: one vector per document."""
-        return self.with_terms(
-            per_term, width, lambda block, dense: vector_rows(block.line_ids, block.times(dense))
-        )
+        part_size = PACKED_ENTRIES_PER_ROW * limits.rows_per_task(vectors.sparkSession)
+        n_parts = max(size["entries"] // part_size + 1, FEWEST_PARTS)
+        documents = vectors.withColumn("part", _part_of("line_id", n_parts))
+        blocks = materialize(documents.repartitionById(n_parts, "part").mapInArrow(_pack, _BLOCKS))
+        routes = blocks.select(F.explode("term_ids").alias("id"), "part").distinct()
+        return cls(blocks, materialize(routes), n_parts, size["documents"], size["entries"])
+
+    @contextmanager
+    def in_place(self) -> Iterator["TermMatrix"]:
+        """This matrix with its blocks cached by part, so that no product shuffles them.
+
+        Parts that are lost with an executor are rebuilt from the checkpoint.
+        """
+        placed = self.blocks.repartitionById(self.n_parts, "part").sortWithinPartitions("part")
+        try:
+            # Spark knows how a cache is partitioned only once it is filled.
+            placed.persist().count()
+            yield replace(self, blocks=placed)
+        finally:
+            placed.unpersist()
+
+    @property
+    def documents(self) -> DataFrame:
+        """Every document's ``line_id``."""
+        return self.blocks.select(F.explode("line_ids").alias("line_id"))
+
+    def spread(self, per_doc: DataFrame) -> DataFrame:
+        """Rows with a document's ``id``, dealt over all cores in an order that reruns repeat."""
+        n_tasks = limits.tasks_for(per_doc.sparkSession, self.n_entries // ENTRIES_PER_ROW)
+        return per_doc.repartitionById(n_tasks, _part_of("id", n_tasks)).sortWithinPartitions("id")
+
+    def to_documents(self, per_term: DataFrame, width: int, step: Step = Block.times) -> DataFrame:
+        """A vector per document, which ``step`` makes of its block and that one's term vectors."""
+        return self._per_part(self._routed(per_term), width, step, "term_ids", "line_ids")
+
+    def to_terms(self, per_term: DataFrame, width: int, step: Step) -> DataFrame:
+        """A vector per term: the sum of what ``step`` makes of each block and its term vectors."""
+        parts = self._per_part(self._routed(per_term), width, step, "term_ids", "term_ids")
+        return add_up(parts, width)
 
     def transposed_times(self, per_doc: DataFrame, width: int) -> DataFrame:
         """The transposed matrix times document vectors: one vector per term."""
-        parts = self.with_documents(
-            per_doc,
-            width,
-            lambda block, dense: vector_rows(block.term_ids, block.transposed_times(dense)),
-        )
+        routed = per_doc.withColumn("part", _part_of("id", self.n_parts))
+        parts = self._per_part(routed, width, Block.transposed_times, "line_ids", "term_ids")
         return add_up(parts, width)
 
-    def _per_block(
-        self,
-        routed: DataFrame,
-        width: int,
-        step: Callable[[Block, np.ndarray], pa.Table],
-        ids_of: Callable[[Block], np.ndarray],
+    def _routed(self, per_term: DataFrame) -> DataFrame:
+        return self.routes.join(per_term.hint("merge"), "id")
+
+    def _per_part(
+        self, routed: DataFrame, width: int, step: Step, given: str, made: str
     ) -> DataFrame:
-        def run(documents: pa.Table, vectors: pa.Table) -> pa.Table:
-            block = Block(documents)
-            dense = np.zeros((len(ids_of(block)), width))
-            if vectors.num_rows:
-                places = np.searchsorted(ids_of(block), vectors["id"].to_numpy())
-                dense[places] = to_matrix(vectors["vector"], width)
-            return step(block, dense)
-
-        documents, vectors = (
-            side.withColumn("task", F.col("block"))
-            .repartitionById(self.n_blocks, "task")
-            .groupBy("task")
-            for side in (self.documents, routed)
-        )
-        return documents.cogroup(vectors).applyInArrow(run, VECTOR_ROWS)
+        """``given`` and ``made`` name a block's ids for the rows that ``step`` takes and gives."""
+
+        def run(packed: pa.Table, vectors: pa.Table) -> pa.Table:
+            blocks = list(_unpack(packed))
+            given_ids, made_ids = (
+                np.unique(np.concatenate([getattr(block, ids) for block in blocks]))
+                for ids in (given, made)
+            )
+            dense, total = np.zeros((len(given_ids), width)), np.zeros((len(made_ids), width))
+            for batch in vectors.to_batches():
+                dense[np.searchsorted(given_ids, batch["id"])] = to_matrix(batch["vector"], width)
+            for block in blocks:
+                own = dense[np.searchsorted(given_ids, getattr(block, given))]
+                total[np.searchsorted(made_ids, getattr(block, made))] += step(block, own)
+            return pa.Table.from_batches(vector_rows(made_ids, total).to_batches(ENTRIES_AT_ONCE))
+
+        # Naming the column anew lets Spark tell the two sides of the cogroup apart.
+        vectors = routed.withColumnRenamed("part", "task").repartitionById(self.n_parts, "task")
+        both = self.blocks.groupBy("part").cogroup(vectors.groupBy("task"))
+        return both.applyInArrow(run, VECTOR_ROWS)
 
 
-def _block_of(line_id: str, n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64(line_id), F.lit(n_blocks)).cast("int")
+def _part_of(line_id: str, n_parts: int) -> Column:
+    return F.pmod(F.xxhash64(line_id), F.lit(n_parts)).cast("int")
 
 
 def _vector_sum(width: int) -> Column:
@@ -146,9 +209,9 @@ def _vector_sum(width: int) -> Column:
 
 
 def add_up(parts: DataFrame, width: int) -> DataFrame:
-    """Add the vectors that several blocks gave for the same id.
+    """Add the vectors that several parts gave for the same id.
 
-    A block gives each id once, so there is nothing to combine before the shuffle.
+    A part gives each id once, so there is nothing to combine before the shuffle.
     """
     return parts.repartition("id").groupBy("id").agg(_vector_sum(width))
 

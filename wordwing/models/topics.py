@@ -6,24 +6,23 @@ documents' mixes and reports how much weight each of its terms owes to each topi
 """
 
 import logging
-from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordwing.functions.arrays import padded_runs
 from wordwing.functions.numeric import sum_or_zero
 from wordwing.models import clusters
 from wordwing.models.term_matrix import (
+    ENTRIES_AT_ONCE,
     Block,
+    Step,
     TermMatrix,
-    add_up,
     summarize,
     transform,
-    vector_rows,
 )
 from wordwing.plans.scratch import materialize
 
@@ -49,16 +48,12 @@ def fit(matrix: TermMatrix, k: int = 12, tolerance: float = TOLERANCE, seed: int
     masses = clusters.cluster_sums(matrix, clusters.latent_clusters(matrix, k, seed), k)
     sizes, moved = _topic_sizes(masses, k), np.inf
     while moved > tolerance * sizes.sum():
-        parts = _with_topics(matrix, masses, sizes, partial(_term_masses, tolerance=tolerance))
-        before, masses = masses, materialize(add_up(parts, k))
+        step = _with_topics(sizes, partial(_term_masses, tolerance=tolerance))
+        before, masses = masses, materialize(matrix.to_terms(masses, k, step))
         sizes, moved = _topic_sizes(masses, k), _moved_weight(before, masses)
         log.debug("a pass moved %g of the weight %g between topics", moved, sizes.sum())
-    mixes = _with_topics(
-        matrix,
-        masses,
-        sizes,
-        lambda block, topics: vector_rows(block.line_ids, _fit_mixes(block, topics, tolerance)),
-    )
+    step = _with_topics(sizes, partial(_fit_mixes, tolerance=tolerance))
+    mixes = matrix.to_documents(masses, k, step)
     return TopicModel(transform(masses, np.diag(_reciprocal(sizes))), materialize(mixes))
 
 
@@ -76,41 +71,42 @@ def _reciprocal(sizes: np.ndarray) -> np.ndarray:
     return 1 / np.where(sizes > 0, sizes, np.inf)
 
 
-def _with_topics(
-    matrix: TermMatrix,
-    masses: DataFrame,
-    sizes: np.ndarray,
-    step: Callable[[Block, np.ndarray], pa.Table],
-) -> DataFrame:
-    """Run ``step`` on each block with the smoothed probabilities of its terms in the topics."""
+def _with_topics(sizes: np.ndarray, step: Step) -> Step:
+    """Run ``step`` on a block with the smoothed probabilities of its terms in the topics."""
 
-    def run(block: Block, mass: np.ndarray) -> pa.Table:
+    def run(block: Block, mass: np.ndarray) -> np.ndarray:
         background = mass.sum(axis=1, keepdims=True) / sizes.sum() * (sizes > 0)
         own = mass * _reciprocal(sizes)
         return step(block, (1 - BACKGROUND_SHARE) * own + BACKGROUND_SHARE * background)
 
-    return matrix.with_terms(masses, len(sizes), run)
+    return run
 
 
-def _misfit(block: Block, mixes: np.ndarray, entry_topics: np.ndarray) -> np.ndarray:
-    """Each entry's weight over the probability that the model gives it."""
-    return block.weights / np.einsum("ik,ik->i", mixes[block.rows], entry_topics)
+def _step_mixes(mixes: np.ndarray, weights: np.ndarray, entry_topics: np.ndarray) -> np.ndarray:
+    """Share out each entry's weight among the topics that explain it, and add up by document."""
+    misfit = weights / (entry_topics @ mixes[:, :, None])[:, :, 0]
+    stepped = mixes * (misfit[:, None] @ entry_topics)[:, 0]
+    return stepped / stepped.sum(axis=1, keepdims=True)
 
 
 def _fit_mixes(block: Block, topics: np.ndarray, tolerance: float) -> np.ndarray:
-    """A mix that has settled is left alone, so it does not depend on the rest of its block."""
-    mixes, entry_topics = np.ones((len(block.line_ids), topics.shape[1])), topics[block.columns]
-    moving = np.ones(len(mixes), bool)
-    while moving.any():
-        stepped = mixes * block.times(topics, _misfit(block, mixes, entry_topics))
-        stepped /= stepped.sum(axis=1, keepdims=True)
-        moved = np.abs(stepped - mixes).sum(axis=1) / 2
-        mixes[moving] = stepped[moving]
-        moving &= moved > tolerance
+    """A mix that has settled drops out: it costs no more, and does not depend on its block."""
+    mixes = np.ones((len(block.line_ids), topics.shape[1]))
+    for rows, columns, weights in block.by_document():
+        entry_topics = topics.take(columns, axis=0)
+        while len(rows):
+            before = mixes[rows]
+            mixes[rows] = stepped = _step_mixes(before, weights, entry_topics)
+            moving = np.abs(stepped - before).sum(axis=1) / 2 > tolerance
+            if not moving.all():
+                rows, weights, entry_topics = rows[moving], weights[moving], entry_topics[moving]
     return mixes
 
 
-def _term_masses(block: Block, topics: np.ndarray, tolerance: float) -> pa.Table:
-    mixes = _fit_mixes(block, topics, tolerance)
-    misfit = _misfit(block, mixes, topics[block.columns])
-    return vector_rows(block.term_ids, topics * block.transposed_times(mixes, misfit))
+def _term_masses(block: Block, topics: np.ndarray, tolerance: float) -> np.ndarray:
+    """Each entry counts by its weight over the probability that the model gives it."""
+    mixes, modelled = _fit_mixes(block, topics, tolerance), np.empty(len(block.weights))
+    for rows, entries, _ in padded_runs(block.lengths, ENTRIES_AT_ONCE):
+        entry_topics = topics.take(block.columns[entries], axis=0)
+        modelled[entries] = (entry_topics @ mixes[rows, :, None])[:, :, 0]
+    return topics * block._replace(weights=block.weights / modelled).transposed_times(mixes)
