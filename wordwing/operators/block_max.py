@@ -1,13 +1,14 @@
 """The exact top k by summed tf-idf over ``posting_blocks``, opening as few of them as it can.
 
-A search starts with a *floor*, a score that k documents are known to reach by a single term. It is
-sent only to the shards in which a document could reach that too (Turtle and Flood, 1995). There
-its blocks are taken by falling upper bound, the floor rises with what they hold, and the blocks
-whose bound falls short stay closed (Ding and Suel, 2011). Where shards are many, what the first
-few of them hold raises the floors for all the others. All of that is lossless.
-
-The postings of the searched terms are shuffled once, however many searches share them, and a shard
-gives out at most k documents per search.
+A search starts with a *floor*, a score that k documents are known to reach by a single term. In a
+shard, a document is sought through the rarest searched term that it holds, and merely looked up
+under the commoner ones (Turtle and Flood, 1995). The floor rises with what is found. A block stays
+closed if its highest tf falls short even with all that those other terms can add, so the long lists
+of common terms are seldom walked. Where shards are many, what the first few of them hold raises the
+floors for all the others. All of that is lossless.
+
+The postings of the searched terms are shuffled once, however many searches share them. Searches
+reach the shards in compressed parcels, and a shard gives out at most k documents per search.
 """
 
 from collections.abc import Iterator
@@ -17,33 +18,41 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordwing.functions.arrays import places_in_groups, prefix_sums, ranges, stretches
 from wordwing.functions.numeric import or_zero
-from wordwing.operators import index
+from wordwing.operators import index, posting_blocks
 from wordwing.plans import limits
 from wordwing.plans.ordering import top_per_group
-from wordwing.plans.scratch import materialize, materialize_and_measure
+from wordwing.plans.scratch import materialize_and_measure
 from wordwing.plans.shards import shards_ahead, stream_past
-from wordwing.plans.skew import fan_out_join, lookup_join
+from wordwing.plans.skew import lookup_join
 
 # Scores are compared at nine decimals, so what lies this little below a floor may still tie.
 SLACK = 2e-9
-# A task works on searches whose terms have about this many postings at a time.
-POSTINGS_AT_ONCE = 1_000_000
+# A task walks about this many postings at a time.
+POSTINGS_AT_ONCE = 100_000
 # So many postings take about as much of a task's memory as an ordinary row.
-POSTINGS_PER_ROW = 4
+POSTINGS_PER_ROW = 12
+# With more terms than this, adding up all their postings is cheaper than the lookups.
+MANY_TERMS = 16
+# The filter that spares most lookups has at least this many bits for each posting.
+FILTER_BITS = 16
 
 _ANSWERS = (
     "search binary, n_opened bigint,"
     " hits array<struct<doc_key: string, score: double, billionths: bigint>>"
 )
+_LOW_HALF = 0xFFFFFFFF
 
 
 class Ranking(NamedTuple):
-    """The ``hits``, the rows that full scoring would open over all searches, and those skipped."""
+    """The ``hits``, the rows that full scoring would open over all searches, and those skipped.
+
+    None of a skipped row's postings is walked, though single documents may be looked up in it.
+    """
 
     hits: DataFrame
     n_blocks: int
@@ -63,14 +72,16 @@ def best_documents(blocks: DataFrame, n_docs: int, asked: DataFrame, k: int) ->
     terms, size = materialize_and_measure(_telling_terms(blocks, n_docs, k), postings=F.sum("df"))
     n_shards = limits.tasks_for(blocks.sparkSession, size["postings"] // POSTINGS_PER_ROW)
     telling = lookup_join(blocks, terms.select("term", "n_blocks"), ["term"], counted_in="n_blocks")
-    sharded = telling.drop("n_blocks").withColumn("shard", F.pmod(F.hash("block"), n_shards))
+    sharded = telling.select("term", "entries", F.pmod(F.hash("block"), n_shards).alias("shard"))
     weighed, full = materialize_and_measure(
-        _with_floors(_scaled(lookup_join(asked, terms, ["term"]))), blocks=F.sum("n_blocks")
+        _searches(_scaled(lookup_join(asked, terms, ["term"]))), blocks=F.sum("n_blocks")
     )
 
-    def search(shards: DataFrame, n_tasks: int, searches: DataFrame) -> tuple[DataFrame, int]:
-        visits = _visits(searches, shards)
-        answers = stream_past(shards, visits, n_tasks, partial(_Shard, k=k), _ANSWERS)
+    def search(first: int, end: int, searches: DataFrame) -> tuple[DataFrame, int]:
+        shards = sharded.where(F.col("shard").between(first, end - 1))
+        parcels = searches.select("search", "floor", "terms").mapInArrow(_pack, "parcel binary")
+        visits = parcels.withColumn("shard", F.explode(F.sequence(F.lit(first), F.lit(end - 1))))
+        answers = stream_past(shards, visits, end, partial(_Shard, k=k), _ANSWERS)
         answers, opened = materialize_and_measure(answers, blocks=F.sum("n_opened"))
         return answers.select("search", F.inline("hits")), opened["blocks"]
 
@@ -78,31 +89,25 @@ def best_documents(blocks: DataFrame, n_docs: int, asked: DataFrame, k: int) ->
         return top_per_group(hits, ["search"], [F.col("billionths").desc(), "doc_key"], k)
 
     n_ahead = shards_ahead(n_shards)
-    hits, n_opened = search(sharded.where(F.col("shard") < n_ahead), n_ahead, weighed)
+    hits, n_opened = search(0, n_ahead, weighed)
     if n_ahead < n_shards:
         reached = best(hits).where(F.col("rank") == k).select("search", "score")
         raised = weighed.join(reached.hint("merge"), "search", "left")
-        raised = materialize(raised.withColumn("floor", F.greatest("floor", "score")))
-        more_hits, n_more = search(sharded.where(F.col("shard") >= n_ahead), n_shards, raised)
+        raised = raised.withColumn("floor", F.greatest("floor", "score"))
+        more_hits, n_more = search(n_ahead, n_shards, raised)
         hits, n_opened = hits.union(more_hits), n_opened + n_more
     ranked = best(hits).select("search", F.col("rank").cast("int"), "doc_key", "score")
     return Ranking(ranked, full["blocks"], full["blocks"] - n_opened)
 
 
 def _telling_terms(blocks: DataFrame, n_docs: int, k: int) -> DataFrame:
-    """The terms of positive ``idf``, with the ``most`` and the ``kth`` most that they add."""
-    totals = blocks.groupBy("term").agg(
-        F.sum("df").alias("df"), F.count("*").alias("n_blocks"), F.max("max_tf").alias("max_tf")
-    )
-    tfs = blocks.select("term", "block", F.posexplode("entries.tf").alias("place", "tf"))
-    top = top_per_group(tfs, ["term"], [F.col("tf").desc(), "block", "place"], k)
-    kth = top.where(F.col("rank") == k).select("term", "tf")
+    """The terms of positive ``idf``, with the ``kth`` most that they add."""
     idf = index.idf(n_docs)
     return (
-        totals.where(idf > 0)
-        .join(kth.hint("merge"), "term", "left")
-        .withColumns({"idf": idf, "most": idf * F.col("max_tf"), "kth": idf * or_zero("tf")})
-        .drop("max_tf", "tf")
+        posting_blocks.term_totals(blocks, k)
+        .where(idf > 0)
+        .withColumns({"idf": idf, "kth": idf * or_zero("kth_tf")})
+        .drop("max_tf", "kth_tf")
     )
 
 
@@ -110,106 +115,260 @@ def _scaled(asked: DataFrame) -> DataFrame:
     """Fold any ``weight`` into a term's idf and bounds, which then hold for its search alone."""
     if "weight" not in asked.columns:
         return asked
-    scaled = {name: F.col(name) * F.col("weight") for name in ("idf", "most", "kth")}
+    scaled = {name: F.col(name) * F.col("weight") for name in ("idf", "kth")}
     return asked.withColumns(scaled).drop("weight")
 
 
-def _with_floors(asked: DataFrame) -> DataFrame:
-    """Add each search's ``floor``, and the most that the terms ``weaker`` than a row's can add."""
-    search = Window.partitionBy("search")
-    before = search.orderBy("most", "term").rowsBetween(Window.unboundedPreceding, -1)
-    return asked.withColumns(
-        {"floor": F.max("kth").over(search), "weaker": or_zero(F.sum("most").over(before))}
+def _searches(asked: DataFrame) -> DataFrame:
+    """Each search with its ``floor``, its ``terms``, rarest first, and their ``n_blocks``."""
+    rarest_first = F.sort_array(F.collect_list(F.struct("df", "term", "idf")))
+    return asked.groupBy("search").agg(
+        F.max("kth").alias("floor"),
+        F.transform(rarest_first, lambda term: term.dropFields("df")).alias("terms"),
+        F.sum("n_blocks").alias("n_blocks"),
     )
 
 
-def _visits(weighed: DataFrame, sharded: DataFrame) -> DataFrame:
-    """Each search with its ``floor`` and ``terms``, once for every ``shard`` that it has to see.
-
-    A document is sought through the strongest term that it holds. Weak terms, which are the common
-    ones, mostly cannot reach the floor even together, and then lead to no shard at all.
-    """
-    needed = F.col("floor") - F.col("weaker") - SLACK
-    peaks = sharded.groupBy("term", "shard").agg(F.max("max_tf").alias("peak"))
-    leads = fan_out_join(weighed.where(F.col("most") >= needed), peaks, ["term"])
-    promising = leads.where(F.col("idf") * F.col("peak") >= needed).select("search", "shard")
-    searches = weighed.groupBy("search").agg(
-        F.max("floor").alias("floor"),
-        F.sort_array(F.collect_list(F.struct("term", "idf"))).alias("terms"),
-    )
-    return promising.distinct().join(searches.hint("merge"), "search")
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as a single compressed value, which is cheap to copy to every shard."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch in batches:
+        parcel = pa.BufferOutputStream()
+        with pa.ipc.new_stream(parcel, batch.schema, options=options) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"parcel": [parcel.getvalue().to_pybytes()]})
 
 
 def _billionths(scores: np.ndarray) -> np.ndarray:
     return np.floor(scores * 1e9 + 0.5).astype(np.int64)
 
 
-class _Shard:
-    """A shard's rows as arrays, with its documents numbered in the order that breaks ties."""
+def _ranked(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in rising order, and the place of each value among them."""
+    coded = values.dictionary_encode()
+    distinct, places = np.unique_inverse(coded.dictionary.to_numpy())
+    return distinct, places.astype(np.int32)[coded.indices.to_numpy()]
 
-    def __init__(self, rows: pa.RecordBatch, k: int):
-        rows = rows.sort_by("term")
+
+class _Postings:
+    """A shard's postings, with its documents numbered in the order that breaks ties.
+
+    They are held twice: each term's by falling tf, to be walked, and by document, to be looked up.
+    """
+
+    def __init__(self, rows: pa.RecordBatch):
         terms, entries = rows["term"].dictionary_encode(), rows["entries"].flatten()
-        self.k, self.terms = k, terms.dictionary
-        self.df, self.max_tf = rows["df"].to_numpy(), rows["max_tf"].to_numpy()
-        # One more term, without rows, stands for those that the shard lacks.
-        self.first_row = prefix_sums(np.append(np.bincount(terms.indices), 0))
-        self.first_entry, self.tf = prefix_sums(self.df), entries.field("tf").to_numpy()
-        self.block = np.unique_inverse(rows["block"]).inverse_indices
-        _, sample, doc, _ = np.unique_all(entries.field("doc_no"))
+        self.terms, sizes = terms.dictionary, rows["entries"].value_lengths().to_numpy()
+        row_term = terms.indices.to_numpy()
+        term = np.repeat(row_term, sizes)
+        self.df = np.bincount(row_term, sizes).astype(np.int64)
+        self.first, self._first_row = prefix_sums(self.df), prefix_sums(np.bincount(row_term))
+        doc = self._number_documents(entries)
+        # A tf is held as its level, which is 0 for the shard's highest.
+        self._minus_tfs, level = _ranked(pc.negate(entries.field("tf")))
+        self._peaks = np.sort(_pair(row_term, np.minimum.reduceat(level, prefix_sums(sizes)[:-1])))
+        self.max_tf = self._tf(self._peaks[self._first_row[:-1]] & _LOW_HALF)
+        self._order_by_tf(term, doc, level)
+        self._order_by_document(term, doc, level)
+        self._fill_filter()
+
+    def _number_documents(self, entries: pa.StructArray) -> np.ndarray:
+        doc_nos, doc = _ranked(entries.field("doc_no"))
+        sample = np.empty(len(doc_nos), np.int32)
+        sample[doc] = np.arange(len(doc), dtype=np.int32)
         keys = entries.field("doc_key").take(sample)
         by_key = pc.sort_indices(keys)
-        self.doc_keys, self.doc = keys.take(by_key), np.argsort(by_key)[doc]
+        self.doc_keys = keys.take(by_key)
+        return np.argsort(by_key).astype(np.int32)[doc]
+
+    def _order_by_tf(self, term: np.ndarray, doc: np.ndarray, level: np.ndarray) -> None:
+        keys = _pair(term, level)
+        order = np.argsort(keys)
+        self._docs, self._levels = doc[order], level[order]
+        keys.sort()
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        self._runs, self._run_starts = keys[starts], np.append(starts, len(keys))
+
+    def _order_by_document(self, term: np.ndarray, doc: np.ndarray, level: np.ndarray) -> None:
+        self._held = _pair(term, doc)
+        self._held_levels = level[np.argsort(self._held)]
+        self._held.sort()
+
+    def _fill_filter(self) -> None:
+        """A term has a bit for each stretch of documents; the rarer it is, the longer they are."""
+        n_docs = len(self.doc_keys)
+        self._shift = np.log2(np.maximum(n_docs // (FILTER_BITS * self.df), 1)).astype(np.int64)
+        n_words = (n_docs >> self._shift) // 64 + 1
+        self._first_bit, self._filter = 64 * prefix_sums(n_words), np.empty(n_words.sum(), "<u8")
+        self._word_starts = np.empty(len(self._filter), np.int32)
+        for part in stretches(self.df, POSTINGS_AT_ONCE):
+            held = self._held[self.first[part.start] : self.first[part.stop]]
+            start, end = self._first_bit[[part.start, part.stop]]
+            bits, marked = np.zeros(end - start, bool), self._bit(held >> 32, held & _LOW_HALF)
+            bits[marked - start] = True
+            words, ahead = slice(start // 64, end // 64), self.first[part.start]
+            self._filter[words] = np.packbits(bits, bitorder="little").view("<u8")
+            self._word_starts[words] = ahead + np.searchsorted(marked, np.arange(start, end, 64))
+
+    def _bit(self, term: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        return self._first_bit[term] + (doc >> self._shift[term])
+
+    def _tf(self, level: np.ndarray) -> np.ndarray:
+        return -self._minus_tfs[level]
+
+    def reaching(self, term: np.ndarray, tf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many of each term's postings have at least that tf, and in how many blocks."""
+        end = _pair(term, np.searchsorted(self._minus_tfs, -tf, "right"))
+        n_postings = self._run_starts[np.searchsorted(self._runs, end)] - self.first[term]
+        return n_postings, np.searchsorted(self._peaks, end) - self._first_row[term]
+
+    def walk(self, term: np.ndarray, n_postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The documents and tfs of so many of each term's best postings."""
+        entry = ranges(self.first[term], n_postings)
+        return self._docs[entry], self._tf(self._levels[entry])
+
+    def look_up(self, term: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions at which the document holds the term, and its tf there.
+
+        The marks below its own in the filter tell where a posting lies, unless some share a mark.
+        """
+        bit = self._bit(term, doc)
+        marks = self._filter[bit >> 6] << (~bit & 63).view(np.uint64)
+        maybe = np.flatnonzero(marks.view(np.int64) < 0)
+        wanted = _pair(term[maybe], doc[maybe])
+        place = self._word_starts[bit[maybe] >> 6] + np.bitwise_count(marks[maybe]) - 1
+        beyond = np.flatnonzero(self._held[place] < wanted)
+        place[beyond] = np.searchsorted(self._held[:-1], wanted[beyond])
+        found = self._held[place] == wanted
+        return maybe[found], self._tf(self._held_levels[place[found]])
+
+
+def _pair(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Two 32-bit numbers as one that sorts by both."""
+    return high.astype(np.int64) << 32 | low
+
+
+class _Leaders:
+    """The best ``k`` hits so far of some searches, whose ``floor`` they raise."""
+
+    def __init__(self, floor: np.ndarray, k: int):
+        self.floor, self.k = floor, k
+        self.hits, self.scores = np.empty(0, np.int64), np.empty(0)
+
+    def best_of(self, hits: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each search's best ``k`` of some distinct hits, which pair a search with a document."""
+        rivals = np.flatnonzero(scores >= self._rough_kth(hits >> 32, scores) - SLACK)
+        hits, scores = hits[rivals], scores[rivals]
+        places = places_in_groups(hits >> 32, -_billionths(scores), hits)
+        np.maximum.at(self.floor, hits[places == self.k - 1] >> 32, scores[places == self.k - 1])
+        return hits[places < self.k], scores[places < self.k]
+
+    def _rough_kth(self, search: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """For each score, one just below the k-th of its search, else 0, from one plain sort.
+
+        Positive floats order as their bits do.
+        """
+        in_order = np.sort(_pair(search, scores.astype(np.float32).view(np.int32)))
+        counts = np.bincount(search)
+        kth, enough = np.zeros(len(counts), np.int32), counts >= self.k
+        kth[enough] = in_order[np.cumsum(counts)[enough] - self.k] & _LOW_HALF
+        return np.nextafter(kth.view(np.float32), 0).astype(np.float64)[search]
+
+    def admit(self, found: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """A document that is met again, through a commoner term, keeps its first and full score."""
+        hits, scores = map(np.concatenate, zip((self.hits, self.scores), *found))
+        if len(hits) == len(self.hits):
+            return
+        contested = np.zeros(len(self.floor), bool)
+        contested[hits[len(self.hits) :] >> 32] = True
+        open_to = contested[hits >> 32]
+        distinct, first = np.unique(hits[open_to], return_index=True)
+        best, best_scores = self.best_of(distinct, scores[open_to][first])
+        self.hits = np.append(hits[~open_to], best)
+        self.scores = np.append(scores[~open_to], best_scores)
+
+
+class _Shard:
+    """Answers parcels of searches from a shard's rows."""
+
+    def __init__(self, rows: pa.RecordBatch, k: int):
+        self.postings, self.k = _Postings(rows), k
 
     def __call__(self, visits: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        search, term, _ = self._terms_of(visits)
-        n_postings = np.diff(self.first_entry[self.first_row])[term]
-        for part in stretches(np.bincount(search, n_postings, len(visits)), POSTINGS_AT_ONCE):
-            yield self._answer(visits[part])
-
-    def _terms_of(self, visits: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every term of the searches: the number of its search, its own, and its idf."""
-        asked = visits["terms"].flatten()
-        search = np.repeat(np.arange(len(visits)), visits["terms"].value_lengths())
-        term = pc.index_in(asked.field("term"), self.terms).fill_null(len(self.terms))
-        return search, term.to_numpy(), asked.field("idf").to_numpy()
-
-    def _answer(self, visits: pa.RecordBatch) -> pa.RecordBatch:
-        """Open the blocks of all searches side by side, in waves that double in size."""
-        search, term, idf = self._terms_of(visits)
-        n_rows = np.diff(self.first_row)[term]
-        row = ranges(self.first_row[term], n_rows)
-        search, idf = np.repeat(search, n_rows), np.repeat(idf, n_rows)
-        cells, cell = np.unique_inverse(search << 32 | self.block[row])
-        bounds = np.bincount(cell, idf * self.max_tf[row])
-        bound, wave = bounds[cell], np.frexp(places_in_groups(cells >> 32, -bounds))[1][cell]
-
-        floor, n_opened = visits["floor"].to_numpy().copy(), np.zeros(len(visits), np.int64)
-        hits, scores = np.empty(0, np.int64), np.empty(0)
-        for number in np.unique(wave):
-            opened = (wave == number) & (bound >= floor[search] - SLACK)
-            n_opened += np.bincount(search[opened], minlength=len(visits))
-            more_hits, more_scores = self._score(search[opened], row[opened], idf[opened])
-            rivals = more_scores >= floor[more_hits >> 32] - SLACK
-            hits = np.append(hits, more_hits[rivals])
-            scores = np.append(scores, more_scores[rivals])
-            places = places_in_groups(hits >> 32, -_billionths(scores), hits)
-            np.maximum.at(floor, hits[places == self.k - 1] >> 32, scores[places == self.k - 1])
-            hits, scores = hits[places < self.k], scores[places < self.k]
-
-        order = np.argsort(hits)
-        hits, scores = hits[order], scores[order]
-        columns = [self.doc_keys.take(hits & 0xFFFFFFFF), scores, _billionths(scores)]
+        at_once = max(POSTINGS_AT_ONCE // self.k, 1)
+        for parcel in visits["parcel"]:
+            for searches in pa.ipc.open_stream(parcel.as_buffer()).read_all().to_batches(at_once):
+                yield self._answer(searches)
+
+    def _terms_of(self, searches: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every searched term in the shard: the number of its search, its own, and its idf."""
+        asked = searches["terms"].flatten()
+        search = np.repeat(np.arange(len(searches)), searches["terms"].value_lengths())
+        term = pc.index_in(asked.field("term"), self.postings.terms).fill_null(-1).to_numpy()
+        held = term >= 0
+        return search[held], term[held].astype(np.int64), asked.field("idf").to_numpy()[held]
+
+    def _answer(self, searches: pa.RecordBatch) -> pa.RecordBatch:
+        search, term, idf = self._terms_of(searches)
+        leaders = _Leaders(searches["floor"].to_numpy().copy(), self.k)
+        long, opened = np.bincount(search)[search] > MANY_TERMS, np.zeros(len(search), np.int64)
+        for chosen, method in ((~long, self._seek), (long, self._add_up)):
+            opened[chosen] = method(search[chosen], term[chosen], idf[chosen], leaders)
+        n_opened = np.bincount(search, opened, len(searches)).astype(np.int64)
+
+        order = np.argsort(leaders.hits)
+        hits, scores = leaders.hits[order], leaders.scores[order]
+        columns = [self.postings.doc_keys.take(hits & _LOW_HALF), scores, _billionths(scores)]
         found = pa.StructArray.from_arrays(columns, ["doc_key", "score", "billionths"])
-        offsets = np.searchsorted(hits >> 32, np.arange(len(visits) + 1)).astype(np.int32)
-        answers = [visits["search"], n_opened, pa.ListArray.from_arrays(offsets, found)]
-        return pa.record_batch(answers, ["search", "n_opened", "hits"])
-
-    def _score(
-        self, search: np.ndarray, row: np.ndarray, idf: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Every search and document that the rows bring together, as one number, with its score."""
-        df = self.df[row]
-        entry = ranges(self.first_entry[row], df)
-        hits, hit = np.unique_inverse(np.repeat(search, df) << 32 | self.doc[entry])
-        return hits, np.bincount(hit, np.repeat(idf, df) * self.tf[entry])
+        offsets = np.searchsorted(hits >> 32, np.arange(len(searches) + 1)).astype(np.int32)
+        answers = [searches["search"], n_opened, pa.ListArray.from_arrays(offsets, found)]
+        return pa.record_batch(answers, ["search", "n_opened", "hits"]).filter(n_opened > 0)
+
+    def _seek(
+        self, search: np.ndarray, term: np.ndarray, idf: np.ndarray, leaders: _Leaders
+    ) -> np.ndarray:
+        """Walk the first terms of all searches, then the second, and count each term's blocks."""
+        places = np.arange(len(search)) - np.searchsorted(search, search)
+        turns = [np.flatnonzero(places == place) for place in range(places.max(initial=0) + 1)]
+        most, rest = idf * self.postings.max_tf[term], np.zeros(len(search))
+        for turn in reversed(turns[1:]):
+            rest[turn - 1] = rest[turn] + most[turn]
+
+        opened = np.zeros(len(search), np.int64)
+        for turn in turns:
+            # What a document needs up to each term, if all commoner ones add the most they can.
+            needed, found = leaders.floor[search] - SLACK - rest, []
+            n_walked, opened[turn] = self.postings.reaching(term[turn], needed[turn] / idf[turn])
+            for part in stretches(n_walked, POSTINGS_AT_ONCE):
+                at = np.repeat(turn[part], n_walked[part])
+                doc, tf = self.postings.walk(term[turn[part]], n_walked[part])
+                score, scored = idf[at] * tf, []
+                while len(at):
+                    alive, last = score >= needed[at], rest[at] == 0
+                    done, going = np.flatnonzero(alive & last), np.flatnonzero(alive & ~last)
+                    scored.append((_pair(search[at[done]], doc[done]), score[done]))
+                    at, doc, score = at[going] + 1, doc[going], score[going]
+                    holding, tf = self.postings.look_up(term[at], doc)
+                    score[holding] += idf[at[holding]] * tf
+                if scored:
+                    found.append(leaders.best_of(*map(np.concatenate, zip(*scored))))
+            leaders.admit(found)
+        return opened
+
+    def _add_up(
+        self, search: np.ndarray, term: np.ndarray, idf: np.ndarray, leaders: _Leaders
+    ) -> np.ndarray:
+        """Score one search after another from all its postings, and count each term's blocks."""
+        found = []
+        for number in np.unique(search):
+            own = slice(*np.searchsorted(search, [number, number + 1]))
+            df = self.postings.df[term[own]]
+            doc, tf = self.postings.walk(term[own], df)
+            scores = np.bincount(doc, np.repeat(idf[own], df) * tf)
+            rivals = np.flatnonzero((scores > 0) & (scores >= leaders.floor[number] - SLACK))
+            if len(rivals) > self.k:
+                kth = np.partition(scores[rivals], -self.k)[-self.k]
+                rivals = rivals[scores[rivals] >= kth - SLACK]
+            found.append((number << 32 | rivals, scores[rivals]))
+        leaders.admit(found)
+        return self.postings.reaching(term, np.zeros(len(term)))[1]

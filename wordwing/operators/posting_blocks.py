@@ -5,7 +5,7 @@ Documents are numbered, and ``DOCS_PER_BLOCK`` neighbouring numbers form a block
 ``max_tf``, which lets a search judge the row without opening it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordwing.functions.numeric import whole_quotient
@@ -88,6 +88,27 @@ def without(rows: DataFrame, documents: DataFrame) -> DataFrame:
     return _with_summary(rows.join(gone, "block").withColumn("entries", kept))
 
 
+def term_totals(rows: DataFrame, k: int) -> DataFrame:
+    """Each term's ``df``, ``n_blocks``, ``max_tf`` and, if it has that many, ``kth_tf`` highest.
+
+    A term has few distinct tfs, so they are counted and no posting is sorted.
+    """
+    from_top = Window.partitionBy("term").orderBy(F.desc("tf"))
+    return (
+        rows.select("term", F.posexplode("entries.tf").alias("place", "tf"))
+        .groupBy("term", "tf")
+        .agg(F.count("*").alias("n"), F.count_if(F.col("place") == 0).alias("n_blocks"))
+        .withColumn("reached", F.sum("n").over(from_top))
+        .groupBy("term")
+        .agg(
+            F.sum("n").alias("df"),
+            F.sum("n_blocks").alias("n_blocks"),
+            F.max("tf").alias("max_tf"),
+            F.max(F.when(F.col("reached") >= k, F.col("tf"))).alias("kth_tf"),
+        )
+    )
+
+
 def postings(rows: DataFrame) -> DataFrame:
     """One row per entry: ``term``, ``doc_key`` and ``tf``."""
     return rows.select("term", F.inline("entries")).drop("doc_no")
