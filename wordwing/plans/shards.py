@@ -20,6 +20,14 @@ def shards_ahead(n_shards: int) -> int:
     return math.isqrt(n_shards) if n_shards >= MANY_SHARDS else n_shards
 
 
+def _drain(held: list[pa.Array]) -> pa.RecordBatch:
+    """Join the pieces of a shard and let go of them, so that it is not in memory twice."""
+    rows = pa.RecordBatch.from_struct_array(pa.concat_arrays(held))
+    held.clear()
+    pa.default_memory_pool().release_unused()
+    return rows
+
+
 def stream_past(
     index: DataFrame,
     questions: DataFrame,
@@ -42,8 +50,8 @@ def stream_past(
         for batch in batches:
             if len(entries := batch["entry"].drop_null()):
                 held.append(entries)
-            if held and len(asked := batch["question"].drop_null()):
-                answer = answer or load(pa.RecordBatch.from_struct_array(pa.concat_arrays(held)))
+            if (held or answer) and len(asked := batch["question"].drop_null()):
+                answer = answer or load(_drain(held))
                 yield from answer(pa.RecordBatch.from_struct_array(asked))
 
     both = boxed(index, "entry").unionByName(boxed(questions, "question"), allowMissingColumns=True)
