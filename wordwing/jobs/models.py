@@ -1,5 +1,7 @@
 """Jobs that fit a model and write it, its results and a report into one new folder."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -103,9 +105,13 @@ def classify_topics(
     return read_parquet(spark, f"{output_path}/predictions", predictions.schema)
 
 
-def _matrix_and_vocabulary(spark: SparkSession, input_path: str) -> tuple[TermMatrix, DataFrame]:
+@contextmanager
+def _matrix_and_vocabulary(
+    spark: SparkSession, input_path: str
+) -> Iterator[tuple[TermMatrix, DataFrame]]:
     corpus = index.Corpus.of(read_documents(spark, input_path))
-    return TermMatrix.of(vectors.unit_vectors(corpus)), vectors.vocabulary(corpus).hint("merge")
+    with TermMatrix.of(vectors.unit_vectors(corpus)).in_place() as matrix:
+        yield matrix, vectors.vocabulary(corpus).hint("merge")
 
 
 def reduce_dimensions(
@@ -119,8 +125,10 @@ def reduce_dimensions(
 
     Writes ``directions``, as weights per term, and the ``documents`` with their coordinates.
     """
-    with files.new_output(spark, output_path) as draft:
-        matrix, vocabulary = _matrix_and_vocabulary(spark, input_path)
+    with (
+        files.new_output(spark, output_path) as draft,
+        _matrix_and_vocabulary(spark, input_path) as (matrix, vocabulary),
+    ):
         space = latent.fit(matrix, dimensions, tolerance)
         directions = vocabulary.join(space.directions, "id").select("term", "vector")
         documents = space.coordinates.toDF("line_id", "latent")
@@ -136,8 +144,10 @@ def cluster_documents(
 
     Writes the ``documents`` with their cluster, and ``clusters`` with size and leading terms.
     """
-    with files.new_output(spark, output_path) as draft:
-        matrix, vocabulary = _matrix_and_vocabulary(spark, input_path)
+    with (
+        files.new_output(spark, output_path) as draft,
+        _matrix_and_vocabulary(spark, input_path) as (matrix, vocabulary),
+    ):
         members, term_sums = clusters.fit(matrix, k)
         sizes = members.groupBy("cluster").agg(F.count("*").alias("n_documents"))
         leading = clusters.leading_terms(term_sums, vocabulary, "cluster")
@@ -159,8 +169,10 @@ def discover_topics(
     Writes the ``topics`` with their leading terms, the ``terms`` with their probability in each,
     and the ``documents`` with their mix. Returns the documents with their main topic's terms.
     """
-    with files.new_output(spark, output_path) as draft:
-        matrix, vocabulary = _matrix_and_vocabulary(spark, input_path)
+    with (
+        files.new_output(spark, output_path) as draft,
+        _matrix_and_vocabulary(spark, input_path) as (matrix, vocabulary),
+    ):
         probabilities, mixes = topics.fit(matrix, k, tolerance)
         leading = clusters.leading_terms(probabilities, vocabulary, "topic")
         terms = vocabulary.join(probabilities, "id").select("term", "vector")
