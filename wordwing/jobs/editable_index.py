@@ -1,11 +1,12 @@
 """An index that takes new, changed and deleted documents without splitting old text again.
 
 It is three keyed tables. ``documents`` is the forward index, clustered by id, with a marker row for
-a deleted one. ``postings`` has every posting, in blocks that are bucketed by term. An edit reads
-only its own documents and their terms' buckets. ``terms`` has each term's ``df`` and best
-documents. The last two each note the number of documents and the version of ``documents`` that they
-reflect. A reader needs only one of them, so it sees the old index or the new one, and a run that
-stopped between the writes is made good by the next.
+a deleted one. ``postings`` has every posting, in blocks that are bucketed by term. A few edits
+read only their own documents and their terms' buckets; many are merged into the buckets in one
+pass. ``terms`` has each term's ``df`` and best documents. The last two each note the number of
+documents and the version of ``documents`` that they reflect. A reader needs only one of them, so it
+sees the old index or the new one, and a run that stopped between the writes is made good by the
+next.
 """
 
 import logging
@@ -20,6 +21,7 @@ from wordwing.functions.text import STANDARD_ANALYZER, Analyzer
 from wordwing.operators import block_max, index, posting_blocks, search, term_lists
 from wordwing.plans.ordering import latest_per_key
 from wordwing.plans.scratch import materialize, materialize_and_measure
+from wordwing.plans.skew import measured
 from wordwing.plans.workspace import workspace
 from wordwing.sources.documents import read_documents
 from wordwing.sources.keyed_table import KeyedTable
@@ -28,6 +30,9 @@ from wordwing.sources.tables import column_of, read_as
 
 log = logging.getLogger(__name__)
 
+# Edits to this share of the documents reach most blocks, and with them the rows of common terms.
+WIDE_EDIT_SHARE = 2 / posting_blocks.DOCS_PER_BLOCK
+
 
 class Tables(NamedTuple):
     """The parts of an index."""
@@ -42,6 +47,7 @@ class _Edited(NamedTuple):
 
     removed: DataFrame
     added: DataFrame
+    n_touched: int
     growth: dict[str, int]
 
 
@@ -120,7 +126,7 @@ def create_index(
     )
     settings = {"analyzer": analyzer.to_json(), "postings_only": postings_only}
     tables.documents.replace(forward, Clustered(rows_per_group=4096), **settings, **size)
-    catch_up(tables)
+    catch_up(tables, forward)
     return read_index(spark, index_path)
 
 
@@ -207,12 +213,15 @@ def search_edited_dump(
     return rank_searches(spark, index_path, searches_path, n_results)
 
 
-def catch_up(tables: Tables) -> None:
-    """Bring the other tables in line with ``documents``, rewriting only what edits touched."""
+def catch_up(tables: Tables, numbered: DataFrame | None = None) -> None:
+    """Bring the other tables in line with ``documents``, changing only what edits touched.
+
+    A caller that has just ``numbered`` and stored all documents passes them, to spare a shuffle.
+    """
     documents, postings, terms = tables
     commit = documents.existing_commit()
     edited_since = cache(partial(_edited_since, documents))
-    steps = [(postings, _rebuild_postings, _revise_postings)]
+    steps = [(postings, partial(_rebuild_postings, numbered=numbered), _revise_postings)]
     if not commit.notes["postings_only"]:
         steps.append((terms, _rebuild_lists, _revise_lists))
     for table, rebuild, revise in steps:
@@ -234,29 +243,39 @@ def _edited_since(documents: KeyedTable, version: int) -> _Edited | None:
     earlier = _present(documents.read(version, matching=edited.select("doc_key")))
     changed, growth = materialize_and_measure(
         earlier.withColumn("sign", F.lit(-1)).union(_present(edited).withColumn("sign", F.lit(1))),
+        n_touched=F.count("*"),
         **_size(F.col("sign")),
     )
-    return _Edited(changed.where("sign < 0"), changed.where("sign > 0"), growth)
+    n_touched = growth.pop("n_touched")
+    return _Edited(changed.where("sign < 0"), changed.where("sign > 0"), n_touched, growth)
 
 
-def _rebuild_postings(tables: Tables, **notes) -> None:
-    current = _present(tables.documents.read())
+def _rebuild_postings(tables: Tables, numbered: DataFrame | None, **notes) -> None:
+    current = _present(tables.documents.read() if numbered is None else numbered)
+    build = posting_blocks.build if numbered is None else posting_blocks.build_in_place
     size = current.agg(*(total.alias(name) for name, total in _size(F.lit(1)).items())).first()
     layout = Bucketed.for_entries(current.sparkSession, size.n_postings)
-    tables.postings.replace(posting_blocks.build(current), layout, **size.asDict(), **notes)
+    tables.postings.replace(build(current), layout, **size.asDict(), **notes)
 
 
 def _revise_postings(tables: Tables, edited: _Edited, **notes) -> None:
     """Added documents have blocks of their own, so only removed ones change stored rows.
 
-    An index that has outgrown its buckets twice over gets more of them first.
+    An index that has outgrown its buckets twice over gets more of them first. Wide edits are merged
+    into the stored rows where those lie, as fetching them by key would shuffle the whole index.
     """
     fitting = Bucketed.for_entries(edited.added.sparkSession, notes["n_postings"])
     if fitting.n_buckets >= 2 * tables.postings.commit().layout["n_buckets"]:
         tables.postings.rearrange(fitting)
+    added = posting_blocks.build(edited.added)
+    gone, few, _ = measured(posting_blocks.by_block(edited.removed))
+    thin = partial(posting_blocks.without, gone=gone.hint("broadcast" if few else "merge"))
+    if few and edited.n_touched >= WIDE_EDIT_SHARE * notes["n_docs"]:
+        tables.postings.rewrite(lambda rows: thin(rows).where("df > 0"), added, **notes)
+        return
     listing = tables.postings.read(matching=posting_blocks.keys_of(edited.removed))
-    thinned = materialize(posting_blocks.without(listing, edited.removed))
-    rows = thinned.where("df > 0").union(posting_blocks.build(edited.added))
+    thinned = materialize(thin(listing))
+    rows = thinned.where("df > 0").union(added)
     tables.postings.upsert(rows, deleted=thinned.where("df = 0"), **notes)
 
 

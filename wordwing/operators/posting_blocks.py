@@ -5,15 +5,28 @@ Documents are numbered, and ``DOCS_PER_BLOCK`` neighbouring numbers form a block
 ``max_tf``, which lets a search judge the row without opening it.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordwing.functions.arrays import prefix_sums, stretches
 from wordwing.functions.numeric import whole_quotient
 from wordwing.operators import index
 from wordwing.plans.skew import lookup_join
 
 DOCS_PER_BLOCK = 64
 KEY = ("term", "block")
+# A task turns about this many postings into rows at a time.
+POSTINGS_AT_ONCE = 200_000
+
+_ROWS = (
+    "term string, block bigint, df int, max_tf double,"
+    " entries array<struct<doc_no: bigint, doc_key: string, tf: double>>"
+)
 
 
 def numbered(forward: DataFrame, last_no: int = -1) -> DataFrame:
@@ -44,7 +57,54 @@ def _gathered(postings: DataFrame) -> DataFrame:
 
 def build(forward: DataFrame) -> DataFrame:
     """The rows of a ``numbered`` forward index. Its documents are shuffled, not their postings."""
-    return _gathered(index.postings(forward.select("*", block()).repartition("block")))
+    return build_in_place(forward.repartition(block()).sortWithinPartitions("doc_no"))
+
+
+def build_in_place(forward: DataFrame) -> DataFrame:
+    """The rows of a forward index that still lies as ``numbered`` left it, without any shuffle."""
+    flat = forward.select("doc_no", "doc_key", "counts.term", "counts.freq")
+    return flat.where(F.size("term") > 0).mapInArrow(_invert, _ROWS)
+
+
+def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents come by number. A batch's last block may go on in the next, so it waits for it."""
+    waiting = []
+    for batch in batches:
+        documents = pa.Table.from_batches([*waiting, batch])
+        blocks = documents["doc_no"].to_numpy() // DOCS_PER_BLOCK
+        starts = np.unique(blocks, return_index=True)[1]
+        sizes = np.add.reduceat(pc.list_value_length(documents["term"]).to_numpy(), starts)
+        for part in stretches(sizes[:-1], POSTINGS_AT_ONCE):
+            yield _rows_of(documents[starts[part.start] : starts[part.stop]])
+        waiting = documents[starts[-1] :].to_batches()
+    if waiting:
+        yield _rows_of(pa.Table.from_batches(waiting))
+
+
+def _rows_of(documents: pa.Table) -> pa.RecordBatch:
+    """The rows of whole blocks. They go block by block, as ids that recur compress well."""
+    doc_nos, doc_keys, terms, freqs = (column.combine_chunks() for column in documents.columns)
+    lengths, freq = terms.value_lengths().to_numpy(), freqs.flatten().to_numpy()
+    doc, coded = np.repeat(np.arange(len(lengths)), lengths), terms.flatten().dictionary_encode()
+    tf = 0.5 + 0.5 * freq / np.maximum.reduceat(freq, prefix_sums(lengths)[:-1])[doc]
+    blocks, own_block = np.unique_inverse(doc_nos.to_numpy() // DOCS_PER_BLOCK)
+    key = own_block[doc] << 32 | coded.indices.to_numpy()
+    order = np.argsort(key, kind="stable")
+    key, doc, tf = key[order], doc[order], tf[order]
+    starts = np.flatnonzero(np.diff(key, prepend=-1))
+    offsets = np.append(starts, len(key)).astype(np.int32)
+    entries = [doc_nos.take(doc), doc_keys.take(doc), tf]
+    return pa.record_batch(
+        {
+            "term": coded.dictionary.take(key[starts] & 0xFFFFFFFF),
+            "block": blocks[key[starts] >> 32],
+            "df": np.diff(offsets),
+            "max_tf": np.maximum.reduceat(tf, starts),
+            "entries": pa.ListArray.from_arrays(
+                offsets, pa.StructArray.from_arrays(entries, ["doc_no", "doc_key", "tf"])
+            ),
+        }
+    )
 
 
 def build_for(terms: DataFrame, forward: DataFrame) -> DataFrame:
@@ -81,11 +141,17 @@ def keys_of(forward: DataFrame) -> DataFrame:
     return forward.select(F.explode("counts.term").alias("term"), block())
 
 
-def without(rows: DataFrame, documents: DataFrame) -> DataFrame:
-    """The rows that list some of these numbered documents, without them. Some are left empty."""
-    gone = documents.groupBy(block()).agg(F.collect_list("doc_no").alias("gone"))
-    kept = F.filter("entries", lambda entry: ~F.array_contains("gone", entry.doc_no))
-    return _with_summary(rows.join(gone, "block").withColumn("entries", kept))
+def by_block(documents: DataFrame) -> DataFrame:
+    """Each ``block`` of some numbered documents, with their ``doc_nos``."""
+    return documents.groupBy(block()).agg(F.collect_list("doc_no").alias("doc_nos"))
+
+
+def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows without some documents, which are given ``by_block``. Some are left empty."""
+    listing = F.arrays_overlap("entries.doc_no", "doc_nos")
+    kept = F.filter("entries", lambda entry: ~F.array_contains("doc_nos", entry.doc_no))
+    entries = F.when(listing, kept).otherwise(F.col("entries"))
+    return _with_summary(rows.join(gone, "block", "left").withColumn("entries", entries))
 
 
 def term_totals(rows: DataFrame, k: int) -> DataFrame:

@@ -157,6 +157,23 @@ class KeyedTable:
         notes = last.notes | notes
         self._record(last.followed_by(base=base, changes=changes, upserted=upserted, notes=notes))
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], added: DataFrame, **notes) -> None:
+        """Replace the rows by what ``change`` makes of them, and add some with new keys.
+
+        This takes one pass, where an upsert of much of the table takes several. ``change`` should
+        neither alter keys nor shuffle rows, or they are written to many small files.
+        """
+        last, base = self.existing_commit(), uuid.uuid4().hex
+        stored = change(_live(self._overlay([last.base, *last.changes], last)))
+        stored, added = _conform(stored, last.schema), _conform(added, last.schema)
+        layout, notes = layout_of(**last.layout), last.notes | notes
+        if last.changes:
+            layout.write(stored.union(added), self._folder(base))
+        else:
+            layout.rewrite(stored, added, self._folder(base))
+        version = last.version + 1
+        self._record(Commit(version, last.schema, base, [], None, notes, version, last.layout))
+
     def rearrange(self, layout: Layout) -> None:
         """Write the same rows anew in another layout, which all later writes keep."""
         last = self.existing_commit()

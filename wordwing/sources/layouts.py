@@ -29,6 +29,8 @@ MAX_SCANS = 64
 MAX_PREFIX_PROBES = 100
 # A bucket is hot if it is this many times as large as the average one.
 HOT_BUCKET = 4
+# The row groups of a bucket are this small, so that several tasks can share the reading of a file.
+ROW_GROUP_BYTES = 8 * 1024 * 1024
 # The lowest and highest key of each file, and its size. Spark does not take this folder for data.
 _RANGES = "_ranges/files"
 
@@ -116,6 +118,10 @@ class Layout:
         """Write a new folder."""
         _sorted_writer(rows, folder).parquet(folder.path)
 
+    def rewrite(self, stored: DataFrame, added: DataFrame, folder: Folder) -> None:
+        """Write a new folder, in part of rows that lie as they were read from one like it."""
+        self.write(stored.union(added), folder)
+
     def around(self, folder: Folder, schema: StructType, prefixes: Prefixes) -> DataFrame:
         """The rows whose first key has one of the prefixes, and any others that are read anyway."""
         return prefixes.prefilter(folder.read(schema), folder.keys[0])
@@ -208,9 +214,19 @@ class Bucketed(Layout):
         return cls(min(max(n_entries // (16 * limits.rows_per_task(spark)), 8), most))
 
     def write(self, rows: DataFrame, folder: Folder) -> None:
-        key = folder.keys[0]
+        self._save(self._dealt(rows, folder.keys[0]), folder)
+
+    def rewrite(self, stored: DataFrame, added: DataFrame, folder: Folder) -> None:
+        """Stored rows are read bucket by bucket, so only the added ones are shuffled."""
+        self._save(stored.union(self._dealt(added, folder.keys[0])), folder)
+
+    def _dealt(self, rows: DataFrame, key: str) -> DataFrame:
         dealt = rows.withColumn("_bucket", self._bucket_of(key)).hint("rebalance", "_bucket")
-        writer = dealt.drop("_bucket").write.bucketBy(self.n_buckets, key).sortBy(*folder.keys)
+        return dealt.drop("_bucket")
+
+    def _save(self, dealt: DataFrame, folder: Folder) -> None:
+        writer = dealt.write.bucketBy(self.n_buckets, folder.keys[0]).sortBy(*folder.keys)
+        writer = writer.option("parquet.block.size", ROW_GROUP_BYTES)
         with _catalog_name(folder.spark) as name:
             writer.saveAsTable(name, "parquet", path=files.qualified(folder.spark, folder.path))
 
