@@ -23,6 +23,7 @@ from wordwing.operators.connections import (
 from wordwing.operators.flights import ORD_TO_JFK, Market, flown, lower_codes
 from wordwing.plans import limits
 from wordwing.plans.ordering import histogram_percentiles
+from wordwing.plans.scratch import materialize_and_measure
 from wordwing.plans.skew import key_counts, lookup_join, salted_join
 
 LAST_CLOCK_TIME = 2400
@@ -116,11 +117,32 @@ def all_markets(flights: DataFrame, period: Market = ORD_TO_JFK) -> DataFrame:
     return with_average(connecting).join(direct, ["origin", "dest"], "left").fillna({"n_direct": 0})
 
 
+def _until_next_end(trips: DataFrame, ends: DataFrame, market: list[str]) -> DataFrame:
+    """The trips that lie between two ``ends`` of their market, each with the next one's ``day``.
+
+    That one is found by bisecting the market's distinct days, which the calendar bounds.
+    """
+    asked, size = materialize_and_measure(
+        ends.where(not_null(*market))
+        .groupBy(*market)
+        .agg(F.sort_array(F.collect_set("day")).alias("days")),
+        most=F.max(F.size("days")),
+    )
+    day, passed = F.unix_date("flight_date"), F.col("n_passed")
+    between = (day >= F.get("days", 0)) & (day < F.get("days", F.size("days") - 1))
+    trips = lookup_join(trips, asked, market).where(between).withColumn("n_passed", F.lit(0))
+    for power in reversed(range(size["most"].bit_length())):
+        step = F.when(F.get("days", passed + (2**power - 1)) <= day, 2**power).otherwise(0)
+        trips = trips.withColumn("n_passed", passed + step)
+    return trips.select(*market, F.get("days", passed).alias("day"), "n_pairs", "total_delay")
+
+
 def answer_requests(flights: DataFrame, requests: DataFrame) -> DataFrame:
     """Two-leg totals for every request, each with its own airports and period.
 
     A period's totals are its market's running totals at the end less those at the start, so a
-    request costs two lookups however long the period is.
+    request costs two lookups however long the period is. Trips are summed from one such end to
+    the next, so there are at most two sums per request, however many markets and days have trips.
     """
     market = ["origin", "dest"]
     start = F.coalesce(F.unix_date("start_date"), F.lit(OPEN_START))
@@ -128,17 +150,14 @@ def answer_requests(flights: DataFrame, requests: DataFrame) -> DataFrame:
     both_ends = F.stack(F.lit(2), start, F.lit(-1), end, F.lit(1)).alias("day", "sign")
     ends = lower_codes(requests).select("request_id", *market, both_ends)
 
-    asked = ends.select(*market).where(not_null(*market)).distinct()
-    daily = lookup_join(_market_connections(flown(flights)), asked, market).select(
-        *market, F.unix_date("flight_date").alias("day"), "n_pairs", "total_delay"
-    )
-    earlier = Window.partitionBy(*market).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    trips = _until_next_end(_market_connections(flown(flights)), ends, market)
+    so_far = Window.partitionBy(*market).orderBy("day")
     measures = ("n_pairs", "total_delay")
     running = (
-        daily.unionByName(ends.drop("request_id"), allowMissingColumns=True)
+        trips.unionByName(ends.drop("request_id"), allowMissingColumns=True)
         .groupBy(*market, "day")
         .agg(*sums(*measures), F.count("sign").alias("n_ends"))
-        .withColumns({name: F.sum(name).over(earlier) for name in measures})
+        .withColumns({name: F.sum(name).over(so_far) for name in measures})
         .where(F.col("n_ends") > 0)
     )
     return with_average(
