@@ -98,7 +98,6 @@ class Graph:
 
     nodes: DataFrame
     chunks: DataFrame
-    n_nodes: int
     n_links: int
 
     @classmethod
@@ -113,7 +112,6 @@ class Graph:
             .agg(F.sum("weight").alias("degree"), F.count("weight").alias("n_links"))
             .withColumn("node", F.xxhash64("name"))
             .withColumn("n_chunks", F.floor(F.col("n_links") / chunk_size) + 1),
-            nodes=F.count("*"),
             links=F.sum("n_links"),
         )
         hashed = links.select(F.xxhash64("name"), F.xxhash64("target"), "weight")
@@ -125,13 +123,15 @@ class Graph:
             .agg(F.collect_list(F.struct("target", "weight")).alias("links"))
             .select("node", "chunk", "links.target", "links.weight")
         )
-        return cls(nodes, materialize(chunks), size["nodes"], size["links"])
+        return cls(nodes, materialize(chunks), size["links"])
 
     @contextmanager
     def in_place(self) -> Iterator["Graph"]:
         """This graph with its chunks cached in join order, so that no pass shuffles the links."""
         n_tasks = limits.tasks_for(self.chunks.sparkSession, self.n_links // LINKS_PER_ROW)
         with in_join_order(self.chunks, CHUNK_KEY, n_tasks) as placed:
+            # Spark knows how a cache is partitioned only once it is filled.
+            placed.count()
             yield replace(self, chunks=placed)
 
     def start(self, **values: float) -> DataFrame:
@@ -140,12 +140,16 @@ class Graph:
         return self.nodes.select("node", "degree", "n_chunks").withColumns(columns)
 
     def with_inflow(self, state: DataFrame, amount: str) -> DataFrame:
-        """Add the damped ``inflow`` that each node gets when all spread their ``amount``."""
+        """Add the damped ``inflow`` that each node gets when all spread their ``amount``.
+
+        The rates are shuffled to their chunks. A broadcast would take them all through the driver
+        in every pass.
+        """
         chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_chunks") - 1))
         rate = DAMPING * F.col(amount) / F.col("degree")
         rates = state.select("node", chunk.alias("chunk"), rate.alias("rate"))
         flows = (
-            self.chunks.join(self._join_side(rates), CHUNK_KEY)
+            self.chunks.join(rates.hint("merge"), CHUNK_KEY)
             .select("rate", F.inline(F.arrays_zip("target", "weight")))
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("rate") * F.col("weight")).alias("inflow"))
@@ -154,13 +158,7 @@ class Graph:
 
     def named(self, state: DataFrame) -> DataFrame:
         """The nodes' ``name`` and ``n_links`` with their ``y`` in a state."""
-        return self.nodes.join(self._join_side(state.select("node", "y")), "node")
-
-    def _join_side(self, per_node: DataFrame) -> DataFrame:
-        """A few numbers per node, to be broadcast if the counted nodes are few enough."""
-        n_bytes = self.n_nodes * 8 * len(per_node.columns)
-        small = n_bytes <= limits.broadcast_bytes(per_node.sparkSession)
-        return per_node.hint("broadcast" if small else "merge")
+        return self.nodes.join(state.select("node", "y").hint("merge"), "node")
 
 
 def _solve_directed(graph: Graph, tolerance: float) -> DataFrame:
