@@ -16,12 +16,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordwing.functions.numeric import sum_or_zero
+from wordwing.functions.numeric import or_zero, sum_or_zero
 from wordwing.functions.text import STANDARD_ANALYZER, Analyzer
 from wordwing.operators import block_max, index, posting_blocks, search, term_lists
 from wordwing.plans.ordering import latest_per_key
 from wordwing.plans.scratch import materialize, materialize_and_measure
-from wordwing.plans.skew import measured
+from wordwing.plans.skew import lookup_join, measured
 from wordwing.plans.workspace import workspace
 from wordwing.sources.documents import read_documents
 from wordwing.sources.keyed_table import KeyedTable
@@ -280,7 +280,16 @@ def _revise_postings(tables: Tables, edited: _Edited, **notes) -> None:
 
 
 def _rebuild_lists(tables: Tables, **notes) -> None:
-    lists = best_lists(posting_blocks.postings(tables.postings.read()))
+    """Only the postings whose tf is high enough for their term's list are sorted."""
+    blocks = tables.postings.read()
+    totals = materialize(posting_blocks.term_totals(blocks, term_lists.KEPT_PER_TERM))
+    bars = totals.dropna(subset="kth_tf").select("term", "n_blocks", "kth_tf")
+    contenders = (
+        lookup_join(blocks, bars, ["term"], "left", counted_in="n_blocks")
+        .select("term", "kth_tf", F.inline("entries"))
+        .where(F.col("tf") >= or_zero("kth_tf"))
+    )
+    lists = best_lists(contenders, totals.select("term", "df"))
     tables.terms.replace(lists, **tables.postings.notes() | notes)
 
 
@@ -307,5 +316,5 @@ def _present(documents: DataFrame) -> DataFrame:
     return documents.where(~F.col("deleted")).select("doc_no", "doc_key", "counts")
 
 
-def best_lists(postings: DataFrame) -> DataFrame:
-    return term_lists.build(postings, tie_break=["doc_key"])
+def best_lists(postings: DataFrame, dfs: DataFrame | None = None) -> DataFrame:
+    return term_lists.build(postings, ["doc_key"], dfs)

@@ -18,12 +18,17 @@ from wordwing.plans.ordering import top_per_group
 KEPT_PER_TERM = 2 * DOCS_PER_TERM
 
 
-def build(postings: DataFrame, tie_break: Sequence[str]) -> DataFrame:
-    """The lists of some postings. An entry holds the negated tf and the ``tie_break`` columns."""
+def build(postings: DataFrame, tie_break: Sequence[str], dfs: DataFrame | None = None) -> DataFrame:
+    """The lists of some postings. An entry holds the negated tf and the ``tie_break`` columns.
+
+    With ``dfs``, each ``term`` and its ``df``, postings that cannot be listed may be left out.
+    """
+    if dfs is None:
+        dfs = postings.groupBy("term").agg(F.count("*").alias("df"))
     top = top_per_group(postings, ["term"], [F.col("tf").desc(), *tie_break], KEPT_PER_TERM)
     entry = F.struct((-F.col("tf")).alias("minus_tf"), *tie_break)
     lists = top.groupBy("term").agg(F.sort_array(F.collect_list(entry)).alias("best"))
-    return postings.groupBy("term").agg(F.count("*").alias("df")).join(lists.hint("merge"), "term")
+    return dfs.join(lists.hint("merge"), "term")
 
 
 def shown(column: str) -> Column:
