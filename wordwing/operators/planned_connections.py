@@ -87,17 +87,20 @@ def daily_counts(
 
     They are by stop, carrier, ``day`` of departure and range of ``waits``, which is named by its
     ``shortest``. The rows that take back returns are negative.
+
+    A task counts its units in small batches.
     """
     reach = F.when(F.col("arriving"), max(longest for _, longest in waits)).otherwise(0)
-    n_tasks = limits.tasks_for(flights.sparkSession, ROWS_PER_FLIGHT * flights.count())
+    spark, n_rows = flights.sparkSession, ROWS_PER_FLIGHT * flights.count()
+    n_tasks, cell = limits.tasks_for(spark, n_rows), [*UNIT, "arriving", "minute", "slip"]
     counted = (
         by_day(_movements(flights), reach)
         .withColumn("far_end", F.explode(F.array(F.lit(None), "far_end")))
-        .groupBy(*UNIT, "arriving", "minute", "slip")
+        .groupBy(*cell)
         .agg(F.count("*").alias("n"), F.count_if("kept").alias("kept"))
-        .withColumn("task", F.pmod(F.hash(*UNIT), F.lit(n_tasks)))
-        .repartitionById(n_tasks, "task")
-        .groupBy("task")
+        .withColumn("batch", F.pmod(F.hash(*UNIT), F.lit(limits.batches_for(spark, n_rows))))
+        .repartitionById(n_tasks, "batch")
+        .groupBy("batch")
         .applyInPandas(
             lambda cells: _count_units(cells, waits),
             "stop string, unique_carrier string, far_end string, day int, shortest int, "

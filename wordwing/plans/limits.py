@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.wordwing.rowsPerTask"
 BROADCAST_BYTES = "spark.wordwing.broadcastBytes"
+# A task hands Python about this many rows at a time, where its work can be cut that finely.
+ROWS_PER_BATCH = 50_000
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -32,3 +34,9 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks that each can hold its share of ``n_rows``, in whole waves over the cores."""
     cores = spark.sparkContext.defaultParallelism
     return cores * (n_rows // (cores * rows_per_task(spark)) + 1)
+
+
+def batches_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough small batches for ``n_rows``, equally many for each of the ``tasks_for`` them."""
+    n_tasks = tasks_for(spark, n_rows)
+    return n_tasks * (n_rows // (n_tasks * ROWS_PER_BATCH) + 1)
