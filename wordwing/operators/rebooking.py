@@ -2,21 +2,31 @@
 
 "The best option that leaves at this minute or later" is a running minimum over a route's day, read
 from the evening back. It is used twice: to continue each first leg, and to answer each cancelled
-flight. So neither pairs of legs nor pairs of cancellations and options are ever listed.
+flight. So pairs of legs are never listed.
+
+A day that fits one task is solved there, and no option is shuffled. Larger days are solved by
+joins, which spread them over the cluster.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordwing.functions.arrays import number_nodes, ranges, stretches
 from wordwing.functions.clock import minute_of_day
 from wordwing.functions.numeric import not_null
 from wordwing.operators.flights import RECENCY, as_planned, lower_codes
 from wordwing.plans.ordering import latest_per_key
 from wordwing.plans.scratch import materialize
-from wordwing.plans.skew import fan_out_join, lookup_join
+from wordwing.plans.skew import fan_out_join, lookup_join, split_by_group_size
 from wordwing.sources.schemas import FLIGHT_KEY
 
 ROUTE_DAY = ["flight_date", "origin", "dest"]
+# A task tries about this many first legs at a time.
+OPTIONS_AT_ONCE = 200_000
+# Later than any minute that a report's 32-bit delay and duration can add up to.
+NEVER = 2**34
 
 
 def replacements(flights: DataFrame) -> DataFrame:
@@ -26,7 +36,83 @@ def replacements(flights: DataFrame) -> DataFrame:
     first has landed. The best lands first, then has fewer legs, then lower ids. ``extra_minutes``
     is how much later than planned it lands. Only each flight's latest report counts.
     """
-    reports = materialize(_timed_reports(flights))
+    reports = _timed_reports(flights).where((F.col("cancelled") == 1) | not_null("lands"))
+    small, large = split_by_group_size(reports, "flight_date")
+    solved = small.groupBy("flight_date").applyInArrow(
+        _solve_day, "record_id bigint, first_id bigint, second_id bigint, extra_minutes bigint"
+    )
+    return solved if large is None else solved.union(_solve_by_joins(large))
+
+
+class _Timetable:
+    """A day's legs, numbered best first: by landing, then id. One more number stands for none."""
+
+    def __init__(self, origins: np.ndarray, dests: np.ndarray, legs: pa.Table):
+        leaves, lands, ids = (
+            legs[name].to_numpy().astype(np.int64) for name in ("leaves", "lands", "record_id")
+        )
+        self.none, self.dests = len(legs), dests
+        self.lands, self.ids = np.append(lands, NEVER), np.append(ids, 0)
+        self.by_origin = np.argsort(_moment(origins, leaves))
+        self.at_origin = _moment(origins, leaves)[self.by_origin]
+        routes, route = np.unique_inverse(origins << 32 | dests)
+        by_route = np.argsort(_moment(route, leaves))
+        self._routes, self._on_route = np.append(routes, 2**62), _moment(route, leaves)[by_route]
+        from_then_on = np.minimum.accumulate((route[by_route] << 32 | by_route)[::-1])[::-1]
+        self._best = np.append(from_then_on, -1)
+
+    def best(self, origins: np.ndarray, dests: np.ndarray, ready: np.ndarray) -> np.ndarray:
+        """The best leg on each route that leaves at the minute ``ready`` or later."""
+        wanted = origins << 32 | dests
+        route = np.searchsorted(self._routes, wanted)
+        found = self._best[np.searchsorted(self._on_route, _moment(route, ready))]
+        exists = (self._routes[route] == wanted) & (found >> 32 == route)
+        return np.where(exists, found & 0xFFFFFFFF, self.none)
+
+
+def _moment(place: np.ndarray, minute: np.ndarray) -> np.ndarray:
+    """One number that sorts by airport or route, and then by minute."""
+    return place * (4 * NEVER) + minute
+
+
+def _solve_day(reports: pa.Table) -> pa.Table:
+    """Only the first legs that leave before the best direct flight lands are tried."""
+    reports = reports.sort_by([("lands", "ascending"), ("record_id", "ascending")])
+    _, origins, dests = number_nodes(reports, "origin", "dest")
+    n_legs = len(reports) - reports["lands"].null_count
+    legs = _Timetable(origins[:n_legs], dests[:n_legs], reports.slice(0, n_legs))
+    cancelled, origins, dests = reports.slice(n_legs), origins[n_legs:], dests[n_legs:]
+    ready = cancelled["planned"].to_numpy().astype(np.int64)
+
+    first, second = legs.best(origins, dests, ready), np.full(len(ready), legs.none)
+    lands = legs.lands[first]
+    starts, ends = np.searchsorted(legs.at_origin, _moment(origins, np.stack([ready, lands])))
+    n_options = ends - starts
+    for part in stretches(n_options, OPTIONS_AT_ONCE):
+        flight = np.repeat(np.arange(part.start, part.stop), n_options[part])
+        one = legs.by_origin[ranges(starts[part], n_options[part])]
+        two = legs.best(legs.dests[one], dests[flight], legs.lands[one] + 1)
+        sooner = legs.lands[two] < lands[flight]
+        flight, one, two = flight[sooner], one[sooner], two[sooner]
+        order = np.lexsort([legs.ids[one], legs.lands[two], flight])
+        best = order[np.unique(flight[order], return_index=True)[1]]
+        helped = flight[best]
+        first[helped], second[helped], lands[helped] = one[best], two[best], legs.lands[two[best]]
+
+    planned = cancelled["crs_elapsed_time"]
+    unknown = (first == legs.none) | planned.is_null().to_numpy()
+    extra = lands - ready - planned.fill_null(0).to_numpy()
+    return pa.table(
+        {
+            "record_id": cancelled["record_id"],
+            "first_id": pa.array(legs.ids[first], mask=first == legs.none),
+            "second_id": pa.array(legs.ids[second], mask=second == legs.none),
+            "extra_minutes": pa.array(extra, mask=unknown),
+        }
+    )
+
+
+def _solve_by_joins(reports: DataFrame) -> DataFrame:
     cancelled = reports.where("cancelled = 1").withColumnRenamed("planned", "ready")
     legs = materialize(
         reports.where(not_null("lands"))
