@@ -88,7 +88,8 @@ def daily_counts(
     They are by stop, carrier, ``day`` of departure and range of ``waits``, which is named by its
     ``shortest``. The rows that take back returns are negative.
 
-    A task counts its units in small batches.
+    Few flights share a cell, so cells are counted after they have been dealt to tasks of bounded
+    size. A task then counts its units in small batches.
     """
     reach = F.when(F.col("arriving"), max(longest for _, longest in waits)).otherwise(0)
     spark, n_rows = flights.sparkSession, ROWS_PER_FLIGHT * flights.count()
@@ -96,6 +97,7 @@ def daily_counts(
     counted = (
         by_day(_movements(flights), reach)
         .withColumn("far_end", F.explode(F.array(F.lit(None), "far_end")))
+        .repartition(n_tasks, *cell)
         .groupBy(*cell)
         .agg(F.count("*").alias("n"), F.count_if("kept").alias("kept"))
         .withColumn("batch", F.pmod(F.hash(*UNIT), F.lit(limits.batches_for(spark, n_rows))))
