@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wordwing.functions.arrays import prefix_sums, to_lists
+from wordwing.functions.arrays import prefix_sums, stretches, to_lists
 from wordwing.plans import limits
 from wordwing.plans.ordering import top_per_group
 from wordwing.plans.scratch import materialize, materialize_and_measure
@@ -137,9 +137,17 @@ def _min_hashes(batch: pa.RecordBatch, numbers: np.ndarray) -> np.ndarray:
     return drawn
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of vectors by their number of terms, which a number of rows does not bound."""
+    for batch in batches:
+        lengths = batch["term_ids"].value_lengths().to_numpy()
+        for part in stretches(lengths, ENTRIES_PER_ROW * limits.ROWS_PER_BATCH):
+            yield batch[part]
+
+
 def _buckets(bands: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each vector's bucket in every band, and as its ``marks`` two bytes of each."""
-    for batch in batches:
+    for batch in _in_slices(batches):
         drawn = _min_hashes(batch, np.unique(bands)).T
         buckets = np.arange(len(bands), dtype=np.uint64)
         for numbers in bands.T:
@@ -178,8 +186,8 @@ def _candidates(distinct: DataFrame, bands: np.ndarray) -> DataFrame:
 
 
 def _in_batches(rows: DataFrame, weight_in_rows: int) -> GroupedData:
-    """Group whole tiles into batches that one task can hold."""
-    n_batches = limits.tasks_for(rows.sparkSession, weight_in_rows)
+    """Group whole tiles into small batches, which a task works through one by one."""
+    n_batches = limits.batches_for(rows.sparkSession, weight_in_rows)
     n_tasks = min(n_batches, limits.task_count(rows.sparkSession))
     batches = rows.withColumn("batch", F.pmod("tile", F.lit(n_batches)).cast("int"))
     return batches.repartitionById(n_tasks, "batch").groupBy("batch")
