@@ -39,13 +39,13 @@ def fit(
     width = OVERSAMPLING * dimensions
     noise = F.transform(
         F.sequence(F.lit(1), F.lit(width)),
-        lambda i: F.xxhash64("line_id", i, F.lit(seed)) / 2.0**63,
+        lambda i: F.xxhash64("id", i, F.lit(seed)) / 2.0**63,
     )
-    start = matrix.documents.select(F.col("line_id").alias("id"), noise.alias("vector"))
-    basis = materialize(matrix.transposed_times(start, width))
+    basis = materialize(matrix.transposed_times_formula(noise, width))
     whitening, strength = _orthonormalizer(_gram(basis, width)), 0.0
     for number in count(1):
-        basis = materialize(matrix.to_terms(basis, width, partial(_power_step, whitening)))
+        step = partial(_power_step, whitening)
+        basis = materialize(matrix.to_addressed_terms(basis, width, step))
         gram = _gram(basis, width)
         whitening = _orthonormalizer(gram)
         singular_values = np.sqrt(np.linalg.eigvalsh(gram).clip(0))

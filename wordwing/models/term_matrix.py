@@ -1,14 +1,16 @@
 """The document-term matrix, multiplied block by block.
 
-Documents are dealt once into parts of bounded size, and packed there into blocks. The dense side
-of a product is a DataFrame with one row, ``id`` and ``vector``, per term or per document. Each part
-is sent just the rows that it needs and works through its blocks in numpy. No dense matrix is ever
-collected or broadcast, and a common term is no heavier than others: it comes once per part.
+Documents are packed into blocks where they lie, and blocks of neighbouring lines form parts of
+bounded size. The dense side of a product is a DataFrame with one row, ``id`` and ``vector``, per
+term or per document. Each part is sent just the rows that it needs and works through its blocks in
+numpy. No dense matrix is ever collected or broadcast, and a common term is no heavier than others:
+it comes once per part. The terms of one source or language reach only the parts with its lines.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordwing.functions.arrays import padded_runs, stretches, to_lists, to_matrix
+from wordwing.functions.arrays import padded_runs, prefix_sums, stretches, to_lists, to_matrix
+from wordwing.operators.vectors import ENTRIES_PER_ROW
 from wordwing.plans import limits
+from wordwing.plans.ordering import even_shares
 from wordwing.plans.scratch import materialize, materialize_and_measure
+from wordwing.plans.skew import unique_join
 
 VECTOR_ROWS = "id bigint, vector array<double>"
-# A matrix entry is this much lighter than a row, so a task takes that many more of them.
-ENTRIES_PER_ROW = 4
-# The same for a packed entry of twelve bytes. The larger the parts, the fewer term vectors travel.
+# So many packed entries count as a row. The larger the parts, the fewer term vectors travel.
 PACKED_ENTRIES_PER_ROW = 24
 FEWEST_PARTS = 4
 # A block has about this many entries, and this few are multiplied at once, which fit a CPU's cache.
@@ -65,7 +68,7 @@ class Block(NamedTuple):
 Step = Callable[[Block, np.ndarray], np.ndarray]
 
 _BLOCKS = (
-    "part int, line_ids array<bigint>, lengths array<int>, term_ids array<bigint>,"
+    "size bigint, line_ids array<bigint>, lengths array<int>, term_ids array<bigint>,"
     " columns binary, weights binary"
 )
 
@@ -78,7 +81,7 @@ def _product(grids: Iterator[tuple[np.ndarray, ...]], dense: np.ndarray, n_rows:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The documents of one part as a row for each block."""
+    """Documents as a row for each block."""
     for batch in batches:
         lengths = batch["term_ids"].value_lengths().to_numpy()
         for some in stretches(lengths, ENTRIES_PER_BLOCK):
@@ -86,7 +89,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             term_ids, columns = np.unique_inverse(documents["term_ids"].flatten().to_numpy())
             yield pa.record_batch(
                 {
-                    "part": documents["part"][:1],
+                    "size": [len(columns)],
                     "line_ids": to_lists(documents["line_id"].to_numpy()[None]),
                     "lengths": to_lists(lengths[None, some]),
                     "term_ids": to_lists(term_ids[None]),
@@ -119,19 +122,25 @@ class TermMatrix:
     n_parts: int
     n_documents: int
     n_entries: int
+    n_routes: int
 
     @classmethod
     def of(cls, vectors: DataFrame) -> "TermMatrix":
         """Checkpoint and lay out document vectors such as those of ``vectors.unit_vectors``."""
-        vectors, size = materialize_and_measure(
-            vectors, documents=F.count("*"), entries=F.sum(F.size("term_ids"))
+        packed, size = materialize_and_measure(
+            vectors.mapInArrow(_pack, _BLOCKS).withColumn("block", F.monotonically_increasing_id()),
+            documents=F.sum(F.size("line_ids")),
+            entries=F.sum("size"),
         )
         part_size = PACKED_ENTRIES_PER_ROW * limits.rows_per_task(vectors.sparkSession)
         n_parts = max(size["entries"] // part_size + 1, FEWEST_PARTS)
-        documents = vectors.withColumn("part", _part_of("line_id", n_parts))
-        blocks = materialize(documents.repartitionById(n_parts, "part").mapInArrow(_pack, _BLOCKS))
-        routes = blocks.select(F.explode("term_ids").alias("id"), "part").distinct()
-        return cls(blocks, materialize(routes), n_parts, size["documents"], size["entries"])
+        sizes = packed.select(F.array_min("line_ids").alias("first"), "block", "size")
+        places = even_shares(sizes, ["first", "block"], n_parts, "part")
+        blocks = unique_join(packed, places, ["block"], "inner").select("part", *Block._fields)
+        routes, routed = materialize_and_measure(
+            blocks.select(F.explode("term_ids").alias("id"), "part").distinct(), n=F.count("*")
+        )
+        return cls(blocks, routes, n_parts, size["documents"], size["entries"], routed["n"])
 
     @contextmanager
     def in_place(self) -> Iterator["TermMatrix"]:
@@ -155,7 +164,8 @@ class TermMatrix:
     def spread(self, per_doc: DataFrame) -> DataFrame:
         """Rows with a document's ``id``, dealt over all cores in an order that reruns repeat."""
         n_tasks = limits.tasks_for(per_doc.sparkSession, self.n_entries // ENTRIES_PER_ROW)
-        return per_doc.repartitionById(n_tasks, _part_of("id", n_tasks)).sortWithinPartitions("id")
+        task = F.pmod(F.xxhash64("id"), F.lit(n_tasks)).cast("int")
+        return per_doc.repartitionById(n_tasks, task).sortWithinPartitions("id")
 
     def to_documents(self, per_term: DataFrame, width: int, step: Step = Block.times) -> DataFrame:
         """A vector per document, which ``step`` makes of its block and that one's term vectors."""
@@ -163,17 +173,48 @@ class TermMatrix:
 
     def to_terms(self, per_term: DataFrame, width: int, step: Step) -> DataFrame:
         """A vector per term: the sum of what ``step`` makes of each block and its term vectors."""
-        parts = self._per_part(self._routed(per_term), width, step, "term_ids", "term_ids")
-        return add_up(parts, width)
+        return self.to_addressed_terms(per_term, width, step).drop("parts")
+
+    def to_addressed_terms(self, per_term: DataFrame, width: int, step: Step) -> DataFrame:
+        """``to_terms`` with the ``parts`` that hold each term, which spare a product its join."""
+        made = self._per_part(self._routed(per_term), width, step, "term_ids", "term_ids")
+        return self._add_up(made, width)
 
     def transposed_times(self, per_doc: DataFrame, width: int) -> DataFrame:
         """The transposed matrix times document vectors: one vector per term."""
-        routed = per_doc.withColumn("part", _part_of("id", self.n_parts))
-        parts = self._per_part(routed, width, Block.transposed_times, "line_ids", "term_ids")
-        return add_up(parts, width)
+        routed = self._dealt(self._homes().join(per_doc.hint("merge"), "id"))
+        return self._summed_by_term(routed, width).drop("parts")
+
+    def transposed_times_formula(self, vector: Column, width: int) -> DataFrame:
+        """The same, with ``parts``, for a ``vector`` that follows from a document's ``id``.
+
+        Those are worked out beside their blocks, so none of them travels.
+        """
+        return self._summed_by_term(self._homes().withColumn("vector", vector), width)
+
+    def _homes(self) -> DataFrame:
+        return self.blocks.select(F.explode("line_ids").alias("id"), "part")
+
+    def _summed_by_term(self, routed: DataFrame, width: int) -> DataFrame:
+        made = self._per_part(routed, width, Block.transposed_times, "line_ids", "term_ids")
+        return self._add_up(made, width)
 
     def _routed(self, per_term: DataFrame) -> DataFrame:
-        return self.routes.join(per_term.hint("merge"), "id")
+        if "parts" in per_term.columns:
+            return self._dealt(per_term.select("id", F.explode("parts").alias("part"), "vector"))
+        return self._dealt(self.routes.join(per_term.hint("merge"), "id"))
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.n_parts, "part")
+
+    def _add_up(self, made: DataFrame, width: int) -> DataFrame:
+        """Add the vectors that several ``parts`` gave for the same term, in tasks of bounded size.
+
+        A part gives each term once, so there is nothing to combine before the shuffle.
+        """
+        n_tasks = limits.tasks_for_bytes(made.sparkSession, self.n_routes * width * 8)
+        by_term = made.repartition(n_tasks, "id")
+        return by_term.mapInArrow(partial(_sum_by_id, width), f"{VECTOR_ROWS}, parts array<int>")
 
     def _per_part(
         self, routed: DataFrame, width: int, step: Step, given: str, made: str
@@ -192,28 +233,36 @@ class TermMatrix:
             for block in blocks:
                 own = dense[np.searchsorted(given_ids, getattr(block, given))]
                 total[np.searchsorted(made_ids, getattr(block, made))] += step(block, own)
-            return pa.Table.from_batches(vector_rows(made_ids, total).to_batches(ENTRIES_AT_ONCE))
+            part = pa.repeat(packed["part"][0], len(made_ids))
+            rows = vector_rows(made_ids, total).append_column("part", part)
+            return pa.Table.from_batches(rows.to_batches(ENTRIES_AT_ONCE))
 
         # Naming the column anew lets Spark tell the two sides of the cogroup apart.
-        vectors = routed.withColumnRenamed("part", "task").repartitionById(self.n_parts, "task")
+        vectors = routed.withColumnRenamed("part", "task")
         both = self.blocks.groupBy("part").cogroup(vectors.groupBy("task"))
-        return both.applyInArrow(run, VECTOR_ROWS)
-
-
-def _part_of(line_id: str, n_parts: int) -> Column:
-    return F.pmod(F.xxhash64(line_id), F.lit(n_parts)).cast("int")
-
-
-def _vector_sum(width: int) -> Column:
-    return F.expr(f"array({', '.join(f'sum(vector[{i}])' for i in range(width))}) as vector")
-
-
-def add_up(parts: DataFrame, width: int) -> DataFrame:
-    """Add the vectors that several parts gave for the same id.
-
-    A part gives each id once, so there is nothing to combine before the shuffle.
-    """
-    return parts.repartition("id").groupBy("id").agg(_vector_sum(width))
+        return both.applyInArrow(run, f"{VECTOR_ROWS}, part int")
+
+
+def _sum_by_id(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each id's vectors are added in the order of their parts, so a rerun gives the same bits."""
+    if not (batches := list(batches)):
+        return
+    rows = pa.Table.from_batches(batches)
+    ids, parts = rows["id"].to_numpy(), rows["part"].to_numpy()
+    vectors = to_matrix(rows["vector"], width)
+    order = np.lexsort([parts, ids])
+    ids, counts = np.unique(ids, return_counts=True)
+    starts = prefix_sums(counts)
+    for some in stretches(counts, ENTRIES_AT_ONCE):
+        own = order[starts[some.start] : starts[some.stop]]
+        offsets = prefix_sums(counts[some]).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "id": ids[some],
+                "vector": to_lists(np.add.reduceat(vectors[own], offsets[:-1])),
+                "parts": pa.ListArray.from_arrays(offsets, parts[own]),
+            }
+        )
 
 
 def summarize(

@@ -3,11 +3,29 @@
 A term's id is its 64-bit hash, so no dictionary has to be numbered or shipped.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordwing.functions.evaluation import let
+from wordwing.functions.arrays import stretches
+from wordwing.functions.numeric import whole_quotient
 from wordwing.operators import index
+from wordwing.plans import limits
+from wordwing.plans.ordering import even_shares
+from wordwing.plans.scratch import materialize_and_measure
+from wordwing.plans.shards import Answer, stream_past
+from wordwing.plans.skew import unique_join
+
+# An entry of a vector is this much lighter than a row, so a task takes that many more of them.
+ENTRIES_PER_ROW = 4
+# So many neighbouring line ids always go to the same task.
+LINES_PER_RUN = 64
+
+_VECTORS = "line_id bigint, term_ids array<bigint>, weights array<double>"
 
 
 def term_id(term: Column | str = "term") -> Column:
@@ -18,20 +36,52 @@ def term_id(term: Column | str = "term") -> Column:
 def unit_vectors(corpus: index.Corpus) -> DataFrame:
     """The non-zero tf-idf vectors, scaled to length 1, with ids ascending.
 
-    The length is summed in id order, so equal documents get bit-for-bit equal vectors.
+    Documents travel whole, to shards of neighbouring lines, and a shard gets the idf of its own
+    terms, so no posting is shuffled or sorted as a row. The length is summed in id order, so equal
+    documents get bit-for-bit equal vectors.
     """
-    entries = (
-        index.weighted_postings(corpus)
-        .select("line_id", F.struct(term_id().alias("id"), "tfidf").alias("entry"))
-        .groupBy("line_id")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-    )
-    length = F.sqrt(F.aggregate("entries.tfidf", F.lit(0.0), lambda total, w: total + w * w))
-    return entries.select(
-        "line_id",
-        F.col("entries.id").alias("term_ids"),
-        let(length, lambda norm: F.transform("entries.tfidf", lambda w: w / norm)).alias("weights"),
+    terms, size = materialize_and_measure(index.dictionary(corpus), entries=F.sum("df"))
+    n_shards = limits.tasks_for(terms.sparkSession, size["entries"] // ENTRIES_PER_ROW)
+    documents = corpus.forward.where(F.size("counts") > 0).withColumn(
+        "run", whole_quotient("line_id", F.lit(LINES_PER_RUN))
     )
+    runs = documents.groupBy("run").agg(F.sum(F.size("counts")).alias("size"))
+    shards = even_shares(runs, ["run"], n_shards, "shard")
+    sharded = unique_join(documents, shards, ["run"], "inner")
+    ids = F.transform("counts.term", lambda term: term_id(term)).alias("term_ids")
+    counts = sharded.select("shard", "line_id", ids, "counts.freq")
+    held = sharded.select("shard", F.explode("counts.term").alias("term")).distinct()
+    idfs = held.join(terms.hint("merge"), "term").select("shard", term_id().alias("id"), "idf")
+    return stream_past(idfs, counts, n_shards, _with_idfs, _VECTORS)
+
+
+def _with_idfs(terms: pa.RecordBatch) -> Answer:
+    terms = terms.sort_by("id")
+    return partial(_weigh, terms["id"].to_numpy(), terms["idf"].to_numpy())
+
+
+def _weigh(ids: np.ndarray, idfs: np.ndarray, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The unit vectors of documents whose terms are all among the ascending ``ids``."""
+    lengths = batch["term_ids"].value_lengths().to_numpy()
+    for some in stretches(lengths, limits.ROWS_PER_BATCH):
+        line_ids, term_ids, freqs = batch[some].columns
+        doc, freq = np.repeat(np.arange(len(line_ids)), lengths[some]), freqs.flatten().to_numpy()
+        max_freq = np.maximum.reduceat(freq, np.flatnonzero(np.diff(doc, prepend=-1)))
+        term = np.searchsorted(ids, term_ids.flatten().to_numpy())
+        weight = (0.5 + 0.5 * freq / max_freq[doc]) * idfs[term]
+        order = np.argsort(doc * len(ids) + term)
+        kept = order[weight[order] > 0]
+        doc, term, weight = doc[kept], term[kept], weight[kept]
+        weight /= np.sqrt(np.bincount(doc, weight * weight))[doc]
+        left, starts = np.unique(doc, return_index=True)
+        offsets = np.append(starts, len(doc)).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "line_id": line_ids.take(left),
+                "term_ids": pa.ListArray.from_arrays(offsets, ids[term]),
+                "weights": pa.ListArray.from_arrays(offsets, weight),
+            }
+        )
 
 
 def vocabulary(corpus: index.Corpus) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.wordwing.rowsPerTask"
 BROADCAST_BYTES = "spark.wordwing.broadcastBytes"
+BYTES_PER_TASK = "spark.wordwing.bytesPerTask"
 # A task hands Python about this many rows at a time, where its work can be cut that finely.
 ROWS_PER_BATCH = 50_000
 
@@ -21,6 +22,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
+def bytes_per_task(spark: SparkSession) -> int:
+    """How many bytes a task may be given to hold at once, which takes several times as many."""
+    return int(spark.conf.get(BYTES_PER_TASK, str(16 * 1024 * 1024)))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for a step that does much work on few bytes.
 
@@ -36,6 +42,12 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return cores * (n_rows // (cores * rows_per_task(spark)) + 1)
 
 
+def tasks_for_bytes(spark: SparkSession, n_bytes: int) -> int:
+    """Enough tasks that each can hold its share of ``n_bytes``, in whole waves over the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * (n_bytes // (cores * bytes_per_task(spark)) + 1)
+
+
 def batches_for(spark: SparkSession, n_rows: int) -> int:
     """Enough small batches for ``n_rows``, equally many for each of the ``tasks_for`` them."""
     n_tasks = tasks_for(spark, n_rows)

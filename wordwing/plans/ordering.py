@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordwing.functions.numeric import or_zero
-from wordwing.plans.scratch import materialize_and_measure
+from wordwing.functions.numeric import or_zero, whole_quotient
+from wordwing.plans.scratch import materialize, materialize_and_measure
 
 BLOCK = "_block"
 
@@ -78,6 +78,17 @@ def running_totals(
     )
 
 
+def even_shares(items: DataFrame, order: Sequence[str], n_shares: int, name: str) -> DataFrame:
+    """Cut items of a positive ``size`` into shares that follow each other in ``order``.
+
+    The shares are numbered from 0 in ``name``, and none exceeds the average by more than one item.
+    """
+    size = F.col("size")
+    summed = running_totals(materialize(items), [], order, {"_reached": size}, {"_total": size})
+    share = whole_quotient((2 * F.col("_reached") - size) * n_shares, 2 * F.col("_total"))
+    return summed.select(*order, share.cast("int").alias(name))
+
+
 def is_small_limit(spark: SparkSession, k: int) -> bool:
     """Whether Spark applies a limit of ``k`` rows per group before it shuffles."""
     return 0 < k <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
