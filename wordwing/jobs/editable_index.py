@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from wordwing.functions.numeric import or_zero, sum_or_zero
 from wordwing.functions.text import STANDARD_ANALYZER, Analyzer
 from wordwing.operators import block_max, index, posting_blocks, search, term_lists
+from wordwing.plans import limits
 from wordwing.plans.ordering import latest_per_key
 from wordwing.plans.scratch import materialize, materialize_and_measure
-from wordwing.plans.skew import lookup_join, measured
+from wordwing.plans.skew import anti_join, lookup_join, measured
 from wordwing.plans.workspace import workspace
 from wordwing.sources.documents import read_documents
 from wordwing.sources.keyed_table import KeyedTable
@@ -32,6 +33,8 @@ log = logging.getLogger(__name__)
 
 # Edits to this share of the documents reach most blocks, and with them the rows of common terms.
 WIDE_EDIT_SHARE = 2 / posting_blocks.DOCS_PER_BLOCK
+# Less text than this is not worth a task, a file and a block of its own.
+SMALLEST_RANGE_BYTES = 64 * 1024
 
 
 class Tables(NamedTuple):
@@ -50,6 +53,10 @@ class _Edited(NamedTuple):
     n_touched: int
     growth: dict[str, int]
 
+    def are_wide(self, n_docs: int) -> bool:
+        """Whether the edits reach so much of an index that it is best rewritten in one pass."""
+        return self.n_touched >= WIDE_EDIT_SHARE * n_docs
+
 
 def open_tables(spark: SparkSession, index_path: str) -> Tables:
     """The tables of the index at a path, which need not have been written yet."""
@@ -115,7 +122,7 @@ def create_index(
     term's best documents.
     """
     tables = open_tables(spark, index_path)
-    dump = read_documents(spark, input_path, numbered=False).select(
+    dump = _in_id_ranges(read_documents(spark, input_path, numbered=False)).select(
         "doc_key",
         F.lit(None).cast("struct<edited_at: timestamp_ntz, edit_id: bigint>").alias("edit"),
         F.lit(False).alias("deleted"),
@@ -125,7 +132,7 @@ def create_index(
         posting_blocks.numbered(index.forward_index(dump, analyzer)), last_no=F.max("doc_no")
     )
     settings = {"analyzer": analyzer.to_json(), "postings_only": postings_only}
-    tables.documents.replace(forward, Clustered(rows_per_group=4096), **settings, **size)
+    tables.documents.replace_ranged(forward, Clustered(rows_per_group=4096), **settings, **size)
     catch_up(tables, forward)
     return read_index(spark, index_path)
 
@@ -235,6 +242,14 @@ def catch_up(tables: Tables, numbered: DataFrame | None = None) -> None:
             rebuild(tables, reflects=commit.version, analyzer=commit.notes["analyzer"])
 
 
+def _in_id_ranges(documents: DataFrame) -> DataFrame:
+    """The texts, which are smaller than their term counts, in ranges that one task can sort."""
+    texts = documents.select("doc_key", "text")
+    n_bytes = texts.agg(sum_or_zero(F.octet_length("doc_key") + F.octet_length("text"))).first()[0]
+    n_tasks = limits.tasks_for_bytes(texts.sparkSession, n_bytes)
+    return Clustered.ranged(texts, ["doc_key"], min(n_tasks, n_bytes // SMALLEST_RANGE_BYTES + 1))
+
+
 def _edited_since(documents: KeyedTable, version: int) -> _Edited | None:
     """What edits have changed after a version; ``None`` if a new dump came since."""
     edited = documents.rows_upserted_since(version)
@@ -270,7 +285,7 @@ def _revise_postings(tables: Tables, edited: _Edited, **notes) -> None:
     added = posting_blocks.build(edited.added)
     gone, few, _ = measured(posting_blocks.by_block(edited.removed))
     thin = partial(posting_blocks.without, gone=gone.hint("broadcast" if few else "merge"))
-    if few and edited.n_touched >= WIDE_EDIT_SHARE * notes["n_docs"]:
+    if few and edited.are_wide(notes["n_docs"]):
         tables.postings.rewrite(lambda rows: thin(rows).where("df > 0"), added, **notes)
         return
     listing = tables.postings.read(matching=posting_blocks.keys_of(edited.removed))
@@ -305,7 +320,10 @@ def _revise_lists(tables: Tables, edited: _Edited, **notes) -> None:
     if found["unsure"]:
         blocks = tables.postings.read(matching=revised.where("unsure").select("term"))
         rows = rows.unionByName(best_lists(posting_blocks.postings(blocks)))
-    tables.terms.upsert(rows, **notes)
+    if edited.are_wide(notes["n_docs"]):
+        tables.terms.rewrite(partial(anti_join, unwanted=revised.select("term")), rows, **notes)
+    else:
+        tables.terms.upsert(rows, **notes)
 
 
 def _size(sign: Column) -> dict[str, Column]:

@@ -135,6 +135,12 @@ class KeyedTable:
         """Make ``rows`` the whole content of the table, in a new ``layout`` or the one it has."""
         self._replace(self.commit(), rows, layout, notes)
 
+    def replace_ranged(self, rows: DataFrame, layout: Clustered, **notes) -> None:
+        """``replace`` without a shuffle, for rows that lie as ``Clustered.ranged`` dealt them."""
+        last, base = self.commit(), uuid.uuid4().hex
+        layout.write_ranged(rows, self._folder(base))
+        self._found(last, rows.schema, base, layout, notes)
+
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, **notes) -> None:
         """Add ``rows`` in place of stored rows with the same keys; create the table if absent.
 
@@ -203,10 +209,14 @@ class KeyedTable:
     def _replace(
         self, last: Commit | None, rows: DataFrame, layout: Layout | None, notes: dict
     ) -> None:
-        version, earlier = (last.version + 1, last.layout) if last else (1, {})
-        layout = layout or layout_of(**earlier)
-        schema, base = rows.schema.jsonValue(), self._write(rows, layout)
-        self._record(Commit(version, schema, base, [], None, notes, version, layout.describe()))
+        layout = layout or layout_of(**(last.layout if last else {}))
+        self._found(last, rows.schema, self._write(rows, layout), layout, notes)
+
+    def _found(
+        self, last: Commit | None, schema: StructType, base: str, layout: Layout, notes: dict
+    ) -> None:
+        version, columns = last.version + 1 if last else 1, schema.jsonValue()
+        self._record(Commit(version, columns, base, [], None, notes, version, layout.describe()))
 
     def _changes_since(self, version: int) -> DataFrame | None:
         commits = [self.commit(later) for later in range(version + 1, self.version() + 1)]

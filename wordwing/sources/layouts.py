@@ -3,6 +3,7 @@
 ``Clustered`` and ``Bucketed`` go by the first key, which must be a text.
 """
 
+import re
 import uuid
 from bisect import bisect, bisect_left
 from collections.abc import Iterator, Sequence
@@ -29,6 +30,8 @@ MAX_SCANS = 64
 MAX_PREFIX_PROBES = 100
 # A bucket is hot if it is this many times as large as the average one.
 HOT_BUCKET = 4
+# A bucket of so many short entries fits the sort of one task.
+ENTRIES_PER_BUCKET = 500_000
 # The row groups of a bucket are this small, so that several tasks can share the reading of a file.
 ROW_GROUP_BYTES = 8 * 1024 * 1024
 # The lowest and highest key of each file, and its size. Spark does not take this folder for data.
@@ -140,7 +143,18 @@ class Clustered(Layout):
 
     rows_per_group: int = 32_768
 
+    @staticmethod
+    def ranged(rows: DataFrame, keys: Sequence[str], n_tasks: int | None = None) -> DataFrame:
+        """The rows dealt into key ranges, so many or as many as Spark sees fit."""
+        # The hash lets a key with very many rows run on over several files.
+        order = [*keys, F.xxhash64(*rows.columns)]
+        return rows.repartitionByRange(*([n_tasks, *order] if n_tasks else order))
+
     def write(self, rows: DataFrame, folder: Folder) -> None:
+        self.write_ranged(self.ranged(rows, folder.keys), folder)
+
+    def write_ranged(self, rows: DataFrame, folder: Folder) -> None:
+        """Write a new folder, without a shuffle, of rows that lie as ``ranged`` dealt them."""
         key = folder.keys[0]
         options = {
             "parquet.block.row.count.limit": self.rows_per_group,
@@ -149,9 +163,7 @@ class Clustered(Layout):
             f"parquet.bloom.filter.expected.ndv#{key}": self.rows_per_group,
             f"parquet.bloom.filter.fpp#{key}": "0.00001",
         }
-        # The hash lets a key with very many rows run on over several files.
-        ranged = rows.repartitionByRange(*folder.keys, F.xxhash64(*rows.columns))
-        _sorted_writer(ranged, folder).options(**options).parquet(folder.path)
+        _sorted_writer(rows, folder).options(**options).parquet(folder.path)
         name = folder.path.rpartition("/")[2]
         file = F.substring_index("_metadata.file_path", f"/{name}/", -1).alias("file")
         ranges = folder.read(rows.schema).groupBy(file).agg(F.min(key), F.max(key), F.count("*"))
@@ -211,7 +223,8 @@ class Bucketed(Layout):
     def for_entries(cls, spark: SparkSession, n_entries: int) -> "Bucketed":
         """Buckets of some ten megabytes, for a table with so many short entries."""
         most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        return cls(min(max(n_entries // (16 * limits.rows_per_task(spark)), 8), most))
+        per_bucket = min(16 * limits.rows_per_task(spark), ENTRIES_PER_BUCKET)
+        return cls(min(max(n_entries // per_bucket, 8), most))
 
     def write(self, rows: DataFrame, folder: Folder) -> None:
         self._save(self._dealt(rows, folder.keys[0]), folder)
@@ -221,13 +234,13 @@ class Bucketed(Layout):
         self._save(stored.union(self._dealt(added, folder.keys[0])), folder)
 
     def _dealt(self, rows: DataFrame, key: str) -> DataFrame:
-        dealt = rows.withColumn("_bucket", self._bucket_of(key)).hint("rebalance", "_bucket")
-        return dealt.drop("_bucket")
+        """Spark hashes partitions as it does buckets, so each partition here is one bucket."""
+        return rows.hint("rebalance", self.n_buckets, key)
 
     def _save(self, dealt: DataFrame, folder: Folder) -> None:
         writer = dealt.write.bucketBy(self.n_buckets, folder.keys[0]).sortBy(*folder.keys)
-        writer = writer.option("parquet.block.size", ROW_GROUP_BYTES)
-        with _catalog_name(folder.spark) as name:
+        writer = writer.option("parquet.block.size", ROW_GROUP_BYTES).option("compression", "zstd")
+        with _catalog_name(folder.spark) as name, _small_tasks(folder.spark):
             writer.saveAsTable(name, "parquet", path=files.qualified(folder.spark, folder.path))
 
     def find(self, folder: Folder, schema: StructType, wanted: Wanted) -> DataFrame:
@@ -339,6 +352,37 @@ def _of_buckets(scan: DataFrame, buckets: Sequence[int] | set[int]) -> DataFrame
     return scan.where(f"{_bucket_sql('_metadata.file_name')} in ({listed})")
 
 
+def _in_bytes(size: str) -> int:
+    """A size as Spark's settings give it, such as ``64m`` or ``128MB``."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+@contextmanager
+def _small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Have Spark cut shuffles and scans so finely that a task sorts its rows in memory.
+
+    Spark goes by compressed bytes, and rows take many times that, most of all those from Parquet.
+    It has only session settings for this, so other jobs get small tasks too for the time being.
+    """
+    most = limits.bytes_per_task(spark)
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": most,
+        "spark.sql.files.maxPartitionBytes": most // 2,
+    }
+    before = {name: spark.conf.get(name, None) for name in sizes}
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, min(size, _in_bytes(spark.conf.get(name))))
+        yield
+    finally:
+        for name, size in before.items():
+            if size is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, size)
+
+
 @contextmanager
 def _catalog_name(spark: SparkSession) -> Iterator[str]:
     """A short-lived name for an external table, since Spark knows buckets only from its catalog.
